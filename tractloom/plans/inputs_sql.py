@@ -130,7 +130,7 @@ cone AS (
            CASE WHEN srid = 2263 THEN degrees(list_reduce(range(12)::DOUBLE[], lambda phi, step:
                     pi() / 2 - 2 * atan(t * pow((1 - e * sin(phi)) / (1 + e * sin(phi)), e / 2))))
                 ELSE v[2] END AS lat
-    FROM (SELECT *, unnest((SELECT cone FROM cone)) FROM positions)
+    FROM (SELECT *, constants.* FROM (SELECT *, (SELECT cone FROM cone) AS constants FROM positions))
 ), edges AS (
     SELECT *, lead(x) OVER ring AS x2, lead(y) OVER ring AS y2, sqrt(pow(x2 - x, 2) + pow(y2 - y, 2)) AS feet,
            list_sort([[x, y], [x2, y2]]) AS segment
