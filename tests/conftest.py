@@ -27,3 +27,18 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir(request):
     return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables"))
+
+
+@pytest.fixture
+def settings(spark):
+    """A function that changes session settings until the test ends."""
+    earlier = {}
+
+    def change(values: dict[str, str]) -> None:
+        for key, value in values.items():
+            earlier.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in earlier.items():
+        spark.conf.set(key, value)

@@ -33,8 +33,8 @@ def history_shapes(series: DataFrame, value: str, years: Sequence[int]) -> DataF
 
 def cluster_shapes(shapes: DataFrame, n_clusters: int, seed: int = 1) -> tuple[DataFrame, DataFrame]:
     """``(geoid, cluster_no, distance)`` and ``(cluster_no, n_tracts, mean_shape)``."""
-    shapes, seen = materialize_and_measure(shapes, length="max(size(shape))")
-    if seen["length"] is None:
+    shapes, seen = materialize_and_measure(shapes, length="max(size(shape))", varied="min(shape) < max(shape)")
+    if not seen["varied"]:
         labelled = shapes.withColumn("cluster_no", F.lit(1))
     else:
         points = shapes.withColumn("features", array_to_vector(F.col("shape")))
