@@ -13,7 +13,8 @@ def pytest_addoption(parser):
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "3g",
+        "spark.buffer.pageSize": "2m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the session's time zone.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractloom.functions.documents import complete_json, evaluated_once
-from tractloom.functions.geometry import POLYGONS_TYPE, with_srid
+from tractloom.functions.geometry import POLYGON_TYPE, POLYGONS_TYPE, with_srid
 from tractloom.functions.projection import WGS84
 from tractloom.sources import landing
 from tractloom.storage.scratch import materialize
@@ -54,21 +54,21 @@ def parse_features(texts: DataFrame, properties: str) -> DataFrame:
     ``properties`` is a DDL schema. Only a Polygon or MultiPolygon with coordinates gives an
     outline. Third coordinates are dropped.
     """
-    envelope = "from_json(feature, 'properties string, geometry struct<type:string,coordinates:string>')"
-    nested = r"""CASE WHEN parts.geometry.type = 'MultiPolygon' THEN parts.geometry.coordinates
-        WHEN parts.geometry.type = 'Polygon' AND parts.geometry.coordinates NOT RLIKE r'^\[\s*\]'
-        THEN concat('[', parts.geometry.coordinates, ']') END"""
-    polygons = f"""transform(from_json({nested}, '{POLYGONS_TYPE}'), polygon ->
-        transform(coalesce(polygon, array()), ring ->
-          transform(coalesce(ring, array()), position -> array(get(position, 0), get(position, 1)))))"""
+    # The coordinates' depth depends on the type, so a first pass skips them and finds that out.
+    head = F.from_json("feature", f"properties struct<{properties}>, geometry struct<type:string>")
+    coordinates = "from_json(feature, 'geometry struct<coordinates:{}>').geometry.coordinates"
+    nested = f"""CASE head.geometry.type
+        WHEN 'MultiPolygon' THEN {coordinates.format(POLYGONS_TYPE)}
+        WHEN 'Polygon' THEN filter(array({coordinates.format(POLYGON_TYPE)}), rings -> size(rings) > 0) END"""
+    polygons = f"""transform({nested}, polygon -> transform(coalesce(polygon, array()), ring ->
+        transform(coalesce(ring, array()), position -> array(get(position, 0), get(position, 1)))))"""
     return (
-        texts.withColumn("parts", evaluated_once(F.expr(envelope)))
-        .withColumn("properties", evaluated_once(F.from_json("parts.properties", properties)))
+        texts.withColumn("head", evaluated_once(head))
         .withColumn("polygons", evaluated_once(F.expr(polygons)))
         .select(
             *(column for column in texts.columns if column != "feature"),
-            "properties.*",
-            F.expr("parts.geometry.type AS geometry_type"),
+            "head.properties.*",
+            F.expr("head.geometry.type AS geometry_type"),
             with_srid("polygons", WGS84).alias("geometry"),
         )
     )

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tractloom.storage.scratch import task_count
+
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -23,12 +25,14 @@ def read_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     Filters on ``name`` and its tags prune the listing, so the files they reject are never opened.
     """
     reader = spark.read.format("binaryFile").schema(_FILE_SCHEMA).option("recursiveFileLookup", True)
-    return reader.load(paths).selectExpr(
+    files = reader.load(paths).selectExpr(
         "path",
         "url_decode(replace(_metadata.file_name, '+', '%2B')) AS name",
         "modificationTime AS modified_at",
         "content",
     )
+    # Spark budgets megabytes for opening a file, and would give each task only a few dozen.
+    return files.coalesce(task_count(spark))
 
 
 def tag_sql(key: str) -> str:
