@@ -7,7 +7,7 @@ import pytest
 from tests.support.builders import ABSENT_OUTLINES, block, box, degrees, feet, frame, ring, tracts
 from tests.support.compare import assert_same_rows
 from tests.support.plain_geometry import Shape, ring_area, segment_distance
-from tractloom.functions.geometry import POLYGONS_TYPE
+from tractloom.functions.geometry import POLYGONS_TYPE, hole_count
 from tractloom.operators.adjacency import neighbor_pairs, shared_borders
 from tractloom.operators.dissolve import dissolve
 from tractloom.operators.outlines import measure_outlines
@@ -39,23 +39,45 @@ def district_blocks(spark, names):
 
 @pytest.fixture(scope="module")
 def dissolved(spark):
-    return dict(dissolve(district_blocks(spark, list(DISTRICTS)), "district").collect())
+    union = dissolve(district_blocks(spark, list(DISTRICTS)), "district")
+    return {row.district: row for row in union.outlines.join(union.measures, "district").collect()}
 
 
-@pytest.mark.parametrize("name", DISTRICTS)
-def test_dissolved_rings_are_simple_and_keep_the_area(dissolved, name):
-    drawing, ring_counts = DISTRICTS[name]
-    polygons = dissolved[name].polygons
-    assert sorted(map(len, polygons)) == ring_counts
+def assert_valid_with_area(polygons, drawing):
     assert Shape(polygons).area * 256**2 == "".join(drawing).count("#")
     for polygon in polygons:
         assert [ring_area(points) > 0 for points in polygon] == [True] + [False] * (len(polygon) - 1)
         assert all(len(set(map(tuple, points))) == len(points) - 1 for points in polygon)
 
 
-def test_a_scattered_district_is_dealt_out_to_several_rows(spark):
-    rows = dissolve(district_blocks(spark, ["diamond around nothing"]), "district", vertices_per_row=1).collect()
-    assert len(rows) > 1 and sum(len(row.geometry.polygons) for row in rows) == 4
+@pytest.mark.parametrize("name", DISTRICTS)
+def test_dissolved_rings_are_simple_and_agree_with_the_measures(dissolved, name):
+    (drawing, ring_counts), row = DISTRICTS[name], dissolved[name]
+    assert sorted(map(len, row.geometry.polygons)) == ring_counts
+    assert_valid_with_area(row.geometry.polygons, drawing)
+    assert (row.n_polygons, row.n_holes) == (len(ring_counts), sum(ring_counts) - len(ring_counts))
+    assert row.area_sqft == pytest.approx(float(Shape.in_plane(row.geometry.asDict()).area))
+
+
+def test_overlong_outlines_are_cut_into_rows_and_keep_their_measures(spark, dissolved):
+    names = ["diamond around nothing", "island in a hole"]
+    union = dissolve(district_blocks(spark, names), "district", vertices_per_row=12)
+    assert_same_rows(union.measures, [[dissolved[name][column] for column in union.measures.columns] for name in names])
+    rows = union.outlines.collect()
+    assert len(rows) > len(names)
+    for name in names:
+        polygons = [polygon for row in rows if row.district == name for polygon in row.geometry.polygons]
+        assert_valid_with_area(polygons, DISTRICTS[name][0])
+        assert max(len(Shape([polygon]).edges) for polygon in polygons) <= 12
+
+
+def test_a_members_own_holes_survive_unless_a_member_fills_them(spark):
+    pinched = degrees([ring((0, 0), (4, 0), (8, 0), (8, 8), (0, 8)), ring((4, 0), (5, 2), (3, 2)), box(5, 5, 6, 6)])
+    rows = [("alone", pinched), ("with enclave", pinched), ("with enclave", degrees([box(5, 5, 6, 6)]))]
+    union = dissolve(tracts(spark, rows), "geoid")
+    expected = [("alone", 2), ("with enclave", 1)]
+    assert_same_rows(union.measures.select("geoid", "n_holes"), expected)
+    assert_same_rows(union.outlines.select("geoid", hole_count()), expected)
 
 
 def test_touching_by_border_corner_and_enclave(spark):

@@ -49,11 +49,11 @@ def test_tract_map_from_files_then_rerun_then_failure(spark, landed, tmp_path):
         {"nta_code": "36081000100", "nta_name": "Tract 36081000100", "rent_2009": None, "rent_2023": None},
     ]
 
-    first = Store(spark, f"{out}.work")
+    first = Store(spark, f"{out}.work/boundaries")
     options = [word for pair in zip(("--responses", "--archives", "--index"), landed) for word in pair]
     assert cli.main(["tract-map", *options, "--out", out, "--mask", "-666666666"]) == 0
     assert properties(out)[1]["rent_2023"] == 1500
-    second = Store(spark, f"{out}.work")
+    second = Store(spark, f"{out}.work/boundaries")
     assert all(first.folders(name) == second.folders(name) for name in ("archives", "tracts", "crosswalk"))
 
     published = Path(out).read_bytes()

@@ -12,6 +12,7 @@ from tractloom.operators.nearest import nearest_outlines
 from tractloom.operators.outlines import Outlines, prepare_outlines
 from tractloom.operators.panel import ZONE_KEYS
 from tractloom.operators.spatial_join import covered_points, overlap_pairs, within_pairs
+from tractloom.parallel import side_by_side
 from tractloom.storage.scratch import materialize
 
 # Overlaps below this share are slivers along a border.
@@ -44,11 +45,11 @@ def build_crosswalk(tracts: DataFrame, zones: DataFrame | None = None) -> DataFr
     as one across a border, stays visible with a null code and name. Without ``zones``, every tract
     is a zone.
     """
-    inner = prepare_outlines(tract_outlines(tracts))
     if zones is None:
-        outer, labels = inner, as_own_zones(inner.attributes("b_id", "geoid"))
+        inner = outer = prepare_outlines(tract_outlines(tracts))
+        labels = as_own_zones(outer.attributes("b_id", "geoid"))
     else:
-        outer = prepare_outlines(_distinct_outlines(zones, *ZONE_KEYS))
+        inner, outer = _prepare_both(tracts, _distinct_outlines(zones, *ZONE_KEYS))
         labels = outer.attributes("b_id", *ZONE_KEYS)
     matches = within_pairs(inner, outer).join(labels, "b_id")
     crosswalk = inner.attributes("a_id", "geoid").join(matches, "a_id", "left")
@@ -57,8 +58,7 @@ def build_crosswalk(tracts: DataFrame, zones: DataFrame | None = None) -> DataFr
 
 def share_crosswalk(tracts: DataFrame, zones: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """``(geoid, zone_id, overlap_sqft, share)``: how much of each tract lies in each zone."""
-    left = prepare_outlines(tract_outlines(tracts))
-    right = _zones_by_id(zones)
+    left, right = _prepare_both(tracts, zones.select("zone_id", "geometry"))
     return (
         overlap_pairs(left, right)
         .withColumn("share", F.expr("try_divide(overlap, a_area)"))
@@ -95,8 +95,7 @@ def nearest_for_uncontained(tracts: DataFrame, zones: DataFrame) -> DataFrame:
 
     The distance runs from the internal point to the zone's area. The lowest id wins a tie.
     """
-    inner = prepare_outlines(tract_outlines(tracts))
-    outer = _zones_by_id(zones)
+    inner, outer = _prepare_both(tracts, zones.select("zone_id", "geometry"))
     contained = inner.attributes("a_id", "geoid").join(within_pairs(inner, outer), "a_id", "left_semi")
     points = materialize(_points_in_plane(tracts).join(contained, "geoid", "left_anti"))
     nearest = (
@@ -108,8 +107,10 @@ def nearest_for_uncontained(tracts: DataFrame, zones: DataFrame) -> DataFrame:
     return points.select("geoid").join(nearest, "geoid", "left")
 
 
-def _zones_by_id(zones: DataFrame) -> Outlines:
-    return prepare_outlines(zones.select("zone_id", "geometry"))
+def _prepare_both(tracts: DataFrame, zones: DataFrame) -> list[Outlines]:
+    return side_by_side(
+        tracts.sparkSession, lambda: prepare_outlines(tract_outlines(tracts)), lambda: prepare_outlines(zones)
+    )
 
 
 def _points_in_plane(tracts: DataFrame) -> DataFrame:

@@ -1,9 +1,18 @@
-"""The union of groups of tracts, with their inner borders removed."""
+"""The union of groups of tracts, with their inner borders removed.
+
+Members must come from one coverage, in which neighbours have identical vertices. An edge between
+two polygons of a group cancels out and links them into one *piece*; pieces that meet only at points
+stay separate. A union's measures are sums over edges and vertices, so they need no outline and are
+exact for groups of any size. Edges are gathered only to write the outlines, a bounded number at a
+time.
+"""
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -11,57 +20,148 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractloom.functions.geometry import POLYGONS_TYPE, ring_area_sql, with_srid
-from tractloom.functions.projection import WGS84, to_lonlat
+from tractloom.functions.projection import WGS84, point_to_plane, to_lonlat
 from tractloom.operators.components import connected_components
 from tractloom.operators.outlines import edges_of, upward
 from tractloom.operators.rings import polygons_to_arrow, signed_area
-from tractloom.storage.scratch import materialize
+from tractloom.operators.skew import join_groups
+from tractloom.storage.scratch import materialize, materialize_and_measure
 
 VERTICES_PER_ROW = 1_000_000
 
+_ENDS = ("x1", "y1", "x2", "y2")
+_IS_OUTER = "(on_left IS NULL OR on_right IS NULL)"
+
 
-def dissolve(members: DataFrame, key: str, vertices_per_row: int = VERTICES_PER_ROW) -> DataFrame:
-    """``(key, geometry)`` in EPSG:4326 for each group of distinct members of a coverage.
+@dataclass(frozen=True)
+class Union:
+    """``outlines`` has the key and a ``geometry`` in EPSG:4326.
 
-    An edge that two members share cancels out, and links them into one piece. Only the edges that
-    remain are gathered, piece by piece, and they are exactly the polygon to be returned. Pieces
-    that meet only at points stay separate. A group has one row, unless its pieces have more than
-    ``vertices_per_row`` vertices; they are then dealt out to several rows.
+    ``measures`` has one row per key: ``n_polygons``, ``n_holes``, ``area_sqft``, ``perimeter_ft``.
     """
-    parts = (
+
+    outlines: DataFrame
+    measures: DataFrame
+
+
+def dissolve(members: DataFrame, key: str, vertices_per_row: int = VERTICES_PER_ROW) -> Union:
+    """Unite the ``geometry`` of the distinct members of each group.
+
+    A group's outline is one row if it has at most ``vertices_per_row`` vertices. A longer one is
+    dealt out to rows of about that size, for which a single overlong piece is cut along the
+    borders of its members.
+    """
+    parts = materialize(
         members.select(key, to_lonlat().alias("geometry"))
         .selectExpr(key, "explode(geometry.polygons) AS polygon")
-        .selectExpr(key, "polygon", f"{_part_id_sql(key)} AS part")
+        .selectExpr("*", "monotonically_increasing_id() AS node")
     )
-    rings = parts.selectExpr(key, "part", "posexplode(polygon) AS (position, ring)").selectExpr(
-        key, "part", f"IF(({ring_area_sql('ring')} > 0) = (position = 0), ring, reverse(ring)) AS ring"
+    edges = materialize(_edges_between(parts, key))
+    pieces = _link(edges)
+    measured, seen = materialize_and_measure(
+        _measure_pieces(parts, edges, pieces, key),
+        n_overlong=f"sum(IF(n_outer > {vertices_per_row}, 2 * n_edges, 0))",
     )
-    borders = materialize(
-        upward(edges_of(rings, [key, "part"]))
-        .groupBy("x1", "y1", "x2", "y2", key)
-        .agg(F.expr("min(part) AS node"), F.expr("max(part) AS other"), F.expr("sum(way) AS way"))
+    totals = materialize(
+        measured.groupBy(key).agg(
+            F.expr("int(count(*)) AS n_polygons"),
+            F.expr("int(sum(n_holes)) AS n_holes"),
+            F.expr("sum(area_sqft) AS area_sqft"),
+            F.expr("sum(perimeter_ft) AS perimeter_ft"),
+            F.expr("sum(n_outer) AS n_outer"),
+        )
     )
-    pieces = connected_components(borders.select("node", "other").distinct())
-    trace = F.arrow_udf(_trace_pieces, POLYGONS_TYPE)
-    polygons = materialize(
-        borders.where("way != 0")
-        .join(pieces, "node")
+    if seen["n_overlong"]:
+        overlong = pieces.join(measured.where(f"n_outer > {vertices_per_row}"), "component", "left_semi")
+        n_strips = math.ceil(seen["n_overlong"] / vertices_per_row)
+        edges = materialize(_cut_into_strips(edges, parts.join(overlong, "node"), n_strips))
+        pieces = _link(edges)
+
+    polygons = join_groups(_trace(edges, pieces, key), totals, [key], "n_outer", "component", vertices_per_row)
+    outlines = (
+        polygons.groupBy(key, F.expr(f"pmod(xxhash64(polygon[0][0]), ceil(n_outer / {vertices_per_row}))"))
+        .agg(F.expr("sort_array(collect_list(polygon)) AS polygons"))
+        .select(key, with_srid("polygons", WGS84).alias("geometry"))
+    )
+    return Union(outlines, totals.drop("n_outer"))
+
+
+def _edges_between(parts: DataFrame, key: str) -> DataFrame:
+    """Each upward edge of a group once, with the parts ``on_left`` and ``on_right`` of it, if any."""
+    rings = parts.selectExpr(key, "node", "posexplode(polygon) AS (position, ring)").selectExpr(
+        key, "node", f"IF(({ring_area_sql('ring')} > 0) = (position = 0), ring, reverse(ring)) AS ring"
+    )
+    return (
+        upward(edges_of(rings, [key, "node"]))
+        .groupBy(*_ENDS, key)
+        .agg(F.expr("max(IF(way = 1, node, NULL)) AS on_left"), F.expr("max(IF(way = 1, NULL, node)) AS on_right"))
+    )
+
+
+def _link(edges: DataFrame) -> DataFrame:
+    links = edges.selectExpr("least(on_left, on_right)", "greatest(on_left, on_right)")
+    return connected_components(links.distinct())
+
+
+def _in_pieces(edges: DataFrame, pieces: DataFrame) -> DataFrame:
+    return edges.withColumn("node", F.expr("coalesce(on_left, on_right)")).join(pieces, "node")
+
+
+def _measure_pieces(parts: DataFrame, edges: DataFrame, pieces: DataFrame, key: str) -> DataFrame:
+    """Each piece's size, and its holes by Euler's formula: vertices - edges + faces = 1 - holes."""
+    edges = _in_pieces(edges, pieces)
+    # A part counts as one face less its own holes, except holes that touch another of its rings.
+    corners = "transform(flatten(polygon), vertex -> string(vertex))"
+    n_touches = f"size(flatten(polygon)) - size(polygon) - size(array_distinct({corners}))"
+    faces = (
+        parts.join(pieces, "node")
         .groupBy("component", key)
-        .agg(F.expr("collect_list(IF(way > 0, array(x1, y1, x2, y2), array(x2, y2, x1, y1))) AS edges"))
-        .select(key, F.expr("size(edges) AS n_edges"), trace("edges")[0].alias("polygon"))
+        .agg(F.expr(f"sum(IF(size(polygon) = 1, 1, 2 - size(polygon) + {n_touches})) AS n_faces"))
+    )
+    vertices = (
+        edges.selectExpr("component", "stack(2, x1, y1, x2, y2) AS (x, y)")
+        .groupBy("component")
+        .agg(F.expr("count(DISTINCT x, y) AS n_vertices"), F.expr("count(*) div 2 AS n_edges"))
+    )
+    borders = (
+        edges.where(_IS_OUTER)
+        .withColumns({"p": point_to_plane("x1", "y1"), "q": point_to_plane("x2", "y2")})
+        .groupBy("component")
+        .agg(
+            F.expr("count(*) AS n_outer"),
+            F.expr("sum(IF(on_left IS NULL, -1, 1) * (p[0] + q[0]) * (q[1] - p[1]) / 2) AS area_sqft"),
+            F.expr("sum(hypot(q[0] - p[0], q[1] - p[1])) AS perimeter_ft"),
+        )
     )
-    row_counts = polygons.groupBy(key).agg(F.expr(f"ceil(sum(n_edges) / {vertices_per_row}) AS n_rows"))
+    joined = faces.join(vertices, "component").join(borders, "component")
+    return joined.withColumn("n_holes", F.expr("1 - (n_vertices - n_edges + n_faces)"))
+
+
+def _cut_into_strips(edges: DataFrame, parts: DataFrame, n_strips: int) -> DataFrame:
+    """Sort ``parts`` into strips from west to east, and make the edges between strips outer ones."""
+    ranged = parts.selectExpr("node", "component", "polygon[0][0] AS corner")
+    ranged = ranged.repartitionByRange(n_strips, "component", "corner", "node")
+    strips = materialize(ranged.selectExpr("node", "spark_partition_id() AS strip"))
     return (
-        polygons.join(row_counts, key)
-        .groupBy(key, F.expr("pmod(xxhash64(polygon[0][0]), n_rows) AS row_no"))
-        .agg(F.expr("sort_array(collect_list(polygon)) AS polygons"))
-        .select(key, with_srid("polygons", WGS84).alias("geometry"))
+        edges.join(strips.toDF("on_left", "left_strip"), "on_left", "left")
+        .join(strips.toDF("on_right", "right_strip"), "on_right", "left")
+        .selectExpr("*", "explode(IF(left_strip != right_strip, array('left', 'right'), array('both'))) AS side")
+        .withColumn("on_left", F.expr("IF(side = 'right', NULL, on_left)"))
+        .withColumn("on_right", F.expr("IF(side = 'left', NULL, on_right)"))
+        .select(*edges.columns)
     )
 
 
-def _part_id_sql(key: str) -> str:
-    """A 128-bit name for one polygon of a group, which a retried task computes again unchanged."""
-    return f"concat(hex(xxhash64({key}, polygon)), '-', hex(xxhash64(polygon, {key})))"
+def _trace(edges: DataFrame, pieces: DataFrame, key: str) -> DataFrame:
+    """One ``polygon`` per piece, from its outer edges."""
+    directed = "IF(on_right IS NULL, array(x1, y1, x2, y2), array(x2, y2, x1, y1))"
+    trace = F.arrow_udf(_trace_pieces, POLYGONS_TYPE)
+    return (
+        _in_pieces(edges.where(_IS_OUTER), pieces)
+        .groupBy("component", key)
+        .agg(F.expr(f"collect_list({directed}) AS edges"))
+        .select(key, "component", trace("edges")[0].alias("polygon"))
+    )
 
 
 def _trace_pieces(pieces: pa.Array) -> pa.Array:

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from tractloom.operators.adjacency import both_ways
 from tractloom.operators.components import LINKS_PER_TASK, connected_components
-from tractloom.storage.scratch import materialize, materialize_and_measure, task_count
+from tractloom.operators.skew import join_groups
+from tractloom.parallel import task_count
+from tractloom.storage.scratch import materialize, materialize_and_measure
 
 
 def fill_from_neighbors(
@@ -39,9 +41,12 @@ def fill_from_neighbors(
     )
     patches = connected_components(inflows.selectExpr("node", "IF(value IS NULL, source, node)"))
     labelled = inflows.join(patches, "node")
-    sizes = labelled.groupBy("component").agg(F.expr(f"count(*) > {links_per_task} AS is_large"))
+    sizes = materialize(labelled.groupBy("component").agg(F.expr("count(*) AS n_links")))
+    sized = join_groups(labelled, sizes, ["component"], size="n_links", spread_by="node")
     sized, seen = materialize_and_measure(
-        labelled.join(sizes, "component"), n_links="count(*)", n_large="count_if(is_large)"
+        sized.withColumn("is_large", F.expr(f"n_links > {links_per_task}")),
+        n_links="count(*)",
+        n_large="count_if(is_large)",
     )
 
     n_bundles = max(task_count(values.sparkSession), math.ceil(seen["n_links"] / links_per_task))

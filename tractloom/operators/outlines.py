@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tractloom.functions.geometry import present_sql, ring_area_sql
 from tractloom.functions.projection import to_plane
 from tractloom.functions.values import double_literal
-from tractloom.storage.scratch import materialize_and_measure, task_count
+from tractloom.parallel import task_count
+from tractloom.storage.scratch import materialize_and_measure
 
 # Two positions this close, in feet, count as the same: ten times the rounding noise of projecting.
 NOISE = double_literal(1e-7)

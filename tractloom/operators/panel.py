@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractloom.functions.values import whole_dollars
+from tractloom.operators.prices import PriceIndex
 from tractloom.operators.quantiles import exact_median
+from tractloom.storage.scratch import materialize
 
 ZONE_KEYS = ("nta_code", "nta_name")
 
@@ -71,3 +74,32 @@ def attach_panel(
     return zones.join(wide.withColumns(rounded), list(on), "left").select(
         *zones.columns, *(name for name in wide.columns if name not in on)
     )
+
+
+@dataclass(frozen=True)
+class ZonePanel:
+    """Zone rows with a ``rent_<year>`` column for every year, and what is known about those."""
+
+    zones: DataFrame
+    n_zone_years: int
+    empty_columns: list[str]
+
+
+def zone_panel(
+    observations: DataFrame, crosswalk: DataFrame, zones: DataFrame, index: PriceIndex, years: Sequence[int]
+) -> ZonePanel:
+    """Roll ``(geoid, year, rent)`` up to whole base-year dollars on every zone row.
+
+    Fails, naming them, if the index lacks years that any zone has an observation for.
+    """
+    medians = zone_medians(observations, crosswalk)
+    per_year = medians.groupBy("year").agg(F.count("*"), F.count("median")).collect()
+    index.require(year for year, _, _ in per_year)
+    valued = {year for year, _, n_valued in per_year if n_valued}
+    # Against a stored table, unlike an aggregate, Spark can split a code that stands on many rows.
+    wide = materialize(widen(medians.withColumn("real_rent", index.real("median")), ZONE_KEYS, "real_rent", years))
+    return ZonePanel(
+        zones=attach_panel(zones, wide),
+        n_zone_years=sum(n_zones for _, n_zones, _ in per_year),
+        empty_columns=[f"rent_{year}" for year in years if year not in valued],
+    )

@@ -56,7 +56,7 @@ def exact_cuts(
     keys: Sequence[str],
     value: str,
     cuts: Mapping[str, Cut],
-    weight: str = "1L",
+    weight: str | None = None,
     counts: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """One row per group: its keys, ``n_values``, ``total_weight``, ``counts`` and ``cuts``.
@@ -68,7 +68,7 @@ def exact_cuts(
     values = rows.selectExpr(
         *keys,
         f"nanvl(double({value}), NULL) AS value",
-        f"{weight} AS weight",
+        *([f"{weight} AS weight"] if weight else []),
         *(f"IF({condition}, 1L, 0L) AS {name}" for name, condition in counts.items()),
     )
     hidden = "coalesce(" + " OR ".join(f"{name}_from < {name}" for name in cuts) + ", false)"
@@ -91,14 +91,12 @@ def _bracket_cuts(
 ) -> DataFrame:
     """Per group and cut, the range ``<cut>_from`` to ``<cut>`` that holds the cut's value."""
     summed = [f"sum({name}) AS {name}" for name in counts]
-    per_bucket = [
-        "count(value) AS n_values",
-        "sum(IF(value IS NULL, 0, weight)) AS weight",
-        "min(weight) AS lightest",
-        "min(value) AS smallest",
-        "max(value) AS largest",
-    ]
-    histogram = bucketed.groupBy(*keys, "bucket").agg(*map(F.expr, per_bucket + summed))
+    per_bucket = ["count(value) AS n_values", "min(value) AS smallest", "max(value) AS largest", *summed]
+    if "weight" in bucketed.columns:
+        per_bucket += ["sum(IF(value IS NULL, 0, weight)) AS weight", "min(weight) AS lightest"]
+    else:
+        per_bucket += ["count(value) AS weight", "1 AS lightest"]
+    histogram = bucketed.groupBy(*keys, "bucket").agg(*map(F.expr, per_bucket))
 
     order = (f"PARTITION BY {', '.join(keys)} " if keys else "") + "ORDER BY bucket"
     running = histogram.selectExpr(

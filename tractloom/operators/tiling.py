@@ -10,7 +10,7 @@ from tractloom.functions.geometry import has_outline, ring_area_sql
 from tractloom.functions.projection import to_lonlat
 from tractloom.functions.tiles import world_x_sql, world_y_sql
 from tractloom.operators.simplify import thin_polygons
-from tractloom.storage.scratch import task_count
+from tractloom.parallel import task_count
 
 # In tile units: a tile's side, the margin that hides seams, and how far thinning may move a border.
 EXTENT = 4096

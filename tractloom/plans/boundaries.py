@@ -22,7 +22,7 @@ from tractloom.sources.archives import (
     read_archive_files,
 )
 from tractloom.sources.tables import read_table
-from tractloom.storage.scratch import materialize, materialize_and_measure, task_count
+from tractloom.storage.scratch import materialize, materialize_and_measure
 from tractloom.storage.store import Store, open_store, publish
 
 # The value ranges that the published attribute catalogue gives for tracts.
@@ -38,18 +38,19 @@ def scan_shapefiles(spark: SparkSession, archives_dir: str) -> DataFrame:
     return records.select("archive_id", "record_no", *ATTRIBUTES, ring_sizes().alias("ring_sizes"), *bounds())
 
 
-def refresh_boundaries(archives: DataFrame, store: Store, strict: bool = False) -> None:
+def refresh_boundaries(archives: DataFrame, store: Store, strict: bool = False, sheet_groups: int = 16) -> None:
     """Bring the store's ``tracts`` up to date, decoding only archives that it has not seen.
 
     Afterwards each sheet has exactly the records of its newest readable archive. The table
     ``archives`` lists every download handled, and ``rejected_archives`` the unreadable ones. Sheets
-    are hashed into groups, and only groups with a new download are rewritten. With ``strict``, an
-    unreadable archive among those given is an error, raised after it has been quarantined.
+    are hashed into as many groups as the first call asked for, and only groups with a new download
+    are rewritten. With ``strict``, an unreadable archive among those given is an error, raised
+    after it has been quarantined.
     """
     unseen = archives
     if store.has("archives"):
         unseen = archives.join(store.read("archives").select("archive_id"), "archive_id", "left_anti")
-    n_groups = store.notes.get("sheet_groups") or task_count(store.spark)
+    n_groups = store.notes.get("sheet_groups", sheet_groups)
     group = f"int(pmod(xxhash64(file_name), {n_groups}))"
     decoded, seen = materialize_and_measure(
         decode_archives(unseen),

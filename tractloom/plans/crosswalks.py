@@ -14,6 +14,7 @@ from tractloom.operators.crosswalk import (
     point_crosswalk,
     share_crosswalk,
 )
+from tractloom.operators.skew import join_groups
 from tractloom.plans.inputs import read_estimates, read_real_rents, read_rents
 from tractloom.scope import NATION, REDRAWING_YEAR, Scope
 from tractloom.sources.tables import read_table
@@ -111,11 +112,16 @@ def stable_tract_groups(spark: SparkSession, data_dir: str, out: str | None = No
     """
     changes = read_table(spark, data_dir, "tract_changes").select("old_geoid", "new_geoid")
     components = connected_components(changes).withColumnRenamed("node", "geoid")
-    groups = (
+    groups = materialize(
         changes.selectExpr("stack(2, old_geoid, true, new_geoid, false) AS (geoid, is_old)")
         .distinct()
         .join(components, "geoid")
         .groupBy("component")
-        .agg(F.expr("min(geoid) AS group_id"), F.expr("count_if(is_old) AS n_old"), F.expr("count_if(NOT is_old) AS n_new"))
+        .agg(
+            F.expr("min(geoid) AS group_id"),
+            F.expr("count_if(is_old) AS n_old"),
+            F.expr("count_if(NOT is_old) AS n_new"),
+        )
     )
-    return publish(components.join(groups, "component").drop("component"), "tract_groups", out)
+    members = join_groups(components, groups, ["component"], size="greatest(n_old, n_new)", spread_by="geoid")
+    return publish(members.drop("component"), "tract_groups", out)

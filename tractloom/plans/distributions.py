@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tractloom.functions.values import whole_dollars
 from tractloom.operators.quantiles import Cut, exact_cuts, exact_median
+from tractloom.operators.skew import join_groups
 from tractloom.plans.inputs import load_index, read_real_rents, read_rents
 from tractloom.scope import NATION, Scope
 from tractloom.storage.scratch import materialize
@@ -33,13 +34,17 @@ def rent_outliers(spark: SparkSession, data_dir: str, min_score: float = 5.0) ->
     """
     keys = ["state", "county", "year"]
     rents = materialize(read_rents(spark, data_dir))
-    centres = exact_median(rents, keys, "ln(rent)").selectExpr(*keys, "median AS centre")
-    offsets = rents.join(centres, keys).withColumn("offset", F.expr("ln(rent) - centre"))
-    spreads = exact_median(offsets, keys, "abs(offset)").selectExpr(*keys, "median AS spread")
+
+    def with_median(rows: DataFrame, value: str, name: str) -> DataFrame:
+        medians = exact_median(rows, keys, value).withColumnRenamed("median", name)
+        return join_groups(rows, medians, keys, size="n_values", spread_by="geoid").drop("n_values")
+
+    offsets = with_median(rents, "ln(rent)", "centre").withColumn("offset", F.expr("ln(rent) - centre"))
     return (
-        offsets.join(spreads, keys)
-        .selectExpr("geoid", "year", "rent", "try_divide(abs(offset), spread) AS score", "IF(offset > 0, 'high', 'low') AS side")
+        with_median(offsets, "abs(offset)", "spread")
+        .withColumn("score", F.expr("try_divide(abs(offset), spread)"))
         .where(F.col("score") > min_score)
+        .selectExpr("geoid", "year", "rent", "score", "IF(offset > 0, 'high', 'low') AS side")
     )
 
 

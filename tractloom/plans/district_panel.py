@@ -81,7 +81,7 @@ def index_revision_restate(
         PriceIndex.from_table(parse_price_files(files.where(F.col("file_name") == name)), scope.base_year)
         for name in (first_file, final_file)
     )
-    estimates = read_estimates(spark, data_dir).where(scope.has_state() & scope.has_county())
+    estimates = read_estimates(spark, data_dir).where(scope.has_place())
     members = read_members(spark, data_dir)
     store = open_store(spark, out, "district-panel")
     update_panel(store, estimates, members, first, scope.years)

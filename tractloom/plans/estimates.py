@@ -25,7 +25,7 @@ def clean_observations(spark: SparkSession, data_dir: str, scope: Scope = CITY)
 
     ``rent`` keeps zero and the negative markers; ``masked_rent`` has only positive values.
     """
-    estimates = read_estimates(spark, data_dir).where(scope.has_state() & scope.has_county())
+    estimates = read_estimates(spark, data_dir).where(scope.has_place())
     rents = estimates.select("estimate_id", geoid().alias("geoid"), "year", number("rent").alias("rent"))
     return rents.withColumn("masked_rent", F.expr("IF(rent > 0, rent, NULL)"))
 

@@ -19,7 +19,7 @@ def load_index(spark: SparkSession, data_dir: str, base_year: int = NATION.base_
 def read_estimates(spark: SparkSession, data_dir: str, scope: Scope | None = None) -> DataFrame:
     """The landed estimate rows of a scope, or of all years and places."""
     estimates = read_table(spark, data_dir, "survey_estimates")
-    return estimates.where(scope.has_year() & scope.has_state() & scope.has_county()) if scope else estimates
+    return estimates.where(scope.has_year() & scope.has_place()) if scope else estimates
 
 
 def read_current(

@@ -13,6 +13,7 @@ from tractloom.operators.components import connected_components
 from tractloom.operators.fill import fill_from_neighbors
 from tractloom.operators.quantiles import Cut, exact_cuts, exact_median
 from tractloom.operators.series import sorted_median_sql
+from tractloom.operators.skew import join_groups
 from tractloom.operators.zoning import ZoneSizes, design_zones
 from tractloom.plans.inputs import read_rents
 from tractloom.scope import NATION, REDRAWING_YEAR, Scope
@@ -28,21 +29,57 @@ def tract_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     return shared_borders(read_table(spark, data_dir, "tract_shapes"))
 
 
-def neighbor_smoothed_rents(spark: SparkSession, data_dir: str) -> DataFrame:
+def _rents_by_tract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tract's ``rents`` as a map from year, so that a pair is joined once and not once a year."""
+    rents = read_rents(spark, data_dir)
+    return rents.groupBy("geoid").agg(F.expr("map_from_entries(collect_list(struct(year, rent))) AS rents"))
+
+
+def neighbor_smoothed_rents(spark: SparkSession, data_dir: str, most_listed: int = 1000) -> DataFrame:
     """The median of each tract's own rent and its neighbours', which evens out sampling noise.
 
-    A tract has at most one neighbour per edge, so its list of rents is smaller than its outline.
+    Up to ``most_listed`` rents are sorted within the tract's row. The rare tract with more
+    neighbours than that goes through the distributed median.
     """
     tracts = read_table(spark, data_dir, "tract_shapes")
     themselves = tracts.select("geoid").distinct().selectExpr("geoid", "geoid AS neighbor")
-    rents = read_rents(spark, data_dir).selectExpr("geoid AS neighbor", "year", "rent")
-    return (
+    gathered = materialize(
         both_ways(neighbor_pairs(tracts))
         .union(themselves)
-        .join(rents, "neighbor")
-        .groupBy("geoid", "year")
-        .agg(F.expr("max(IF(neighbor = geoid, rent, NULL)) AS own_rent"), F.expr("sort_array(collect_list(rent)) AS rents"))
-        .selectExpr("geoid", "year", "own_rent", "size(rents) AS n_rents", f"{sorted_median_sql('rents')} AS smoothed_rent")
+        .join(_rents_by_tract(spark, data_dir).withColumnRenamed("geoid", "neighbor"), "neighbor")
+        .selectExpr("geoid", "neighbor = geoid AS is_own", "rents")
+    )
+    hubs, seen = materialize_and_measure(
+        gathered.groupBy("geoid").count().where(f"count > {most_listed}"), n_hubs="count(*)"
+    )
+    if not seen["n_hubs"]:
+        return _smooth_in_rows(gathered)
+    ordinary, crowded = (gathered.join(hubs, "geoid", how) for how in ("left_anti", "left_semi"))
+    return _smooth_in_rows(ordinary).union(_smooth_across_tasks(crowded))
+
+
+def _smooth_in_rows(gathered: DataFrame) -> DataFrame:
+    return (
+        gathered.groupBy("geoid")
+        .agg(F.expr("first(IF(is_own, rents, NULL), true) AS own"), F.expr("collect_list(rents) AS series"))
+        .selectExpr("*", "explode(array_distinct(flatten(transform(series, rents -> map_keys(rents))))) AS year")
+        .withColumn("ordered", F.expr("sort_array(array_compact(transform(series, rents -> rents[year])))"))
+        .selectExpr(
+            "geoid",
+            "year",
+            "own[year] AS own_rent",
+            "size(ordered) AS n_rents",
+            f"{sorted_median_sql('ordered')} AS smoothed_rent",
+        )
+    )
+
+
+def _smooth_across_tasks(gathered: DataFrame) -> DataFrame:
+    rents = gathered.selectExpr("geoid", "is_own", "explode(rents) AS (year, rent)")
+    return (
+        exact_median(rents, ["geoid", "year"], "rent")
+        .join(rents.where("is_own"), ["geoid", "year"], "left")
+        .selectExpr("geoid", "year", "rent AS own_rent", "int(n_values) AS n_rents", "median AS smoothed_rent")
     )
 
 
@@ -50,11 +87,7 @@ def neighbor_rent_autocorrelation(spark: SparkSession, data_dir: str) -> DataFra
     """Moran's I per state and year: near 1 if neighbours have like rents, near 0 if unrelated."""
     tracts = read_table(spark, data_dir, "tract_shapes")
     states = tracts.selectExpr("geoid", "statefp AS state").distinct()
-    # With a tract's years in one row, each pair is joined once instead of once per year.
-    by_tract = read_rents(spark, data_dir).groupBy("geoid").agg(
-        F.expr("map_from_entries(collect_list(struct(year, rent))) AS rents")
-    )
-    series = materialize(by_tract.join(states, "geoid"))
+    series = materialize(_rents_by_tract(spark, data_dir).join(states, "geoid"))
     singles = (
         series.selectExpr("state", "explode(rents) AS (year, rent)")
         .groupBy("state", "year")
@@ -93,7 +126,7 @@ def _describe_groups(members: DataFrame, group: str) -> DataFrame:
     members = materialize(members)
     names = members.groupBy(group).agg(F.expr("min(geoid) AS group_id"))
     medians = exact_median(members, [group], "rent", counts={"n_tracts": "true"})
-    return members.join(medians.join(names, group), group)
+    return join_groups(members, materialize(medians.join(names, group)), [group], size="n_tracts", spread_by="geoid")
 
 
 def high_rent_regions(spark: SparkSession, data_dir: str, year: int = NATION.end) -> DataFrame:
@@ -115,7 +148,7 @@ def neighbor_rent_fill(spark: SparkSession, data_dir: str, scope: Scope = _SINCE
 
     ``fill_round`` is the number of steps to the nearest tract with a rent of its own.
     """
-    tracts = read_table(spark, data_dir, "tract_shapes").where(scope.has_state("statefp") & scope.has_county("countyfp"))
+    tracts = read_table(spark, data_dir, "tract_shapes").where(scope.has_place("statefp", "countyfp"))
     wanted = tracts.select("geoid").distinct().selectExpr("geoid", f"explode(sequence({scope.start}, {scope.end})) AS year")
     rents = read_rents(spark, data_dir, scope).selectExpr("geoid", "year", "rent AS value")
     filled = fill_from_neighbors(wanted.join(rents, ["geoid", "year"], "left"), neighbor_pairs(tracts))

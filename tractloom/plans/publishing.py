@@ -9,12 +9,13 @@ from tractloom.functions.geometry import bounds, has_outline, vertex_count
 from tractloom.functions.projection import to_lonlat
 from tractloom.functions.tiles import ZOOMS, each_zoom, tile_x, tile_y
 from tractloom.operators.crosswalk import as_own_zones, build_crosswalk, internal_points, tract_outlines
-from tractloom.operators.panel import ZONE_KEYS, attach_panel, widen
+from tractloom.operators.panel import ZONE_KEYS, attach_panel, widen, zone_panel
 from tractloom.operators.prices import PriceIndex
 from tractloom.operators.quantiles import exact_median
+from tractloom.operators.skew import join_groups
 from tractloom.operators.tiling import cut_into_tiles
+from tractloom.parallel import side_by_side
 from tractloom.plans.inputs import load_index, read_rents
-from tractloom.plans.rent_maps import zone_panel
 from tractloom.scope import NATION, Scope
 from tractloom.sinks.geojson import write_collection, write_feature_lines
 from tractloom.sinks.vector_tiles import encode_tiles
@@ -30,7 +31,7 @@ _MAP_LATITUDE = 85
 
 def _tract_features(tracts: DataFrame, rents: DataFrame, index: PriceIndex, scope: Scope) -> DataFrame:
     """Each tract of the scope as a zone, with its outline and its rounded real rent for every year."""
-    wanted = tracts.where(scope.has_state("statefp") & scope.has_county("countyfp"))
+    wanted = tracts.where(scope.has_place("statefp", "countyfp"))
     wide = widen(rents.withColumn("real_rent", index.real("rent")), ["geoid"], "real_rent", scope.years)
     return as_own_zones(attach_panel(tract_outlines(wanted), wide, on=["geoid"]))
 
@@ -45,8 +46,11 @@ def geojson_export(spark: SparkSession, data_dir: str, out: str | None = None, s
     features = materialize(_tract_features(tracts, read_rents(spark, data_dir, scope), index, scope))
     store = open_store(spark, out, "tract-features")
     path = f"{store.root}/tracts.geojson"
-    write_feature_lines(features, store, "features")
-    write_collection(features, path, ["nta_code"])
+    side_by_side(
+        spark,
+        lambda: write_feature_lines(features, store, "features"),
+        lambda: write_collection(features, path, ["nta_code"]),
+    )
     store.commit()
 
     rents = [f"rent_{year}" for year in scope.years]
@@ -79,7 +83,8 @@ def map_tile_index(spark: SparkSession, data_dir: str, zooms: range = ZOOMS) ->
         .withColumn("tile_y", F.explode(F.sequence(tile_y("north"), tile_y("south"))))
         .select(*_TILE, "zone_id")
     )
-    return covers.join(covers.groupBy(*_TILE).agg(F.expr("count(*) AS n_in_tile")), list(_TILE))
+    sizes = materialize(covers.groupBy(*_TILE).agg(F.expr("count(*) AS n_in_tile")))
+    return join_groups(covers, sizes, _TILE, size="n_in_tile", spread_by="zone_id")
 
 
 def tile_rent_pyramid(
@@ -117,11 +122,15 @@ def vector_tile_build(
     """
     index = load_index(spark, data_dir, scope.base_year)
     tracts, zones = (read_table(spark, data_dir, name) for name in ("tract_shapes", "zone_shapes"))
-    rents = materialize(read_rents(spark, data_dir, scope).select("geoid", "year", "rent"))
+    rents, crosswalk = side_by_side(
+        spark,
+        lambda: materialize(read_rents(spark, data_dir, scope).select("geoid", "year", "rent")),
+        lambda: materialize(build_crosswalk(tracts, zones)),
+    )
     properties = [*ZONE_KEYS, *(f"rent_{year}" for year in scope.years)]
     shared = [*properties, "geometry", f"{max(zooms)} AS max_zoom"]
 
-    panel = zone_panel(rents, materialize(build_crosswalk(tracts, zones)), zones, index, scope.years)
+    panel = zone_panel(rents, crosswalk, zones, index, scope.years)
     features = panel.zones.selectExpr(*shared, "layer", "concat('zone ', zone_id) AS feature_key", f"{min(zooms)} AS min_zoom")
     if tracts_from_zoom <= max(zooms):
         first_zoom = str(max(tracts_from_zoom, min(zooms)))

@@ -1,8 +1,11 @@
 """The whole job: tract rents become a map of yearly zone medians in base-year dollars.
 
-All variants share the same stages: observations, tracts, crosswalk, zone medians, conversion,
-pivot, GeoJSON. Outlines stay out of the shuffles in the middle and are joined back last. What is
-worth keeping between runs lies in a store, and a failed run leaves the earlier map in place.
+All variants have the same stages. Loading the observations runs side by side with loading the tracts
+and building the crosswalk. Zone medians, conversion, pivot and GeoJSON follow; outlines stay out of
+their shuffles and are joined back last. A failed run leaves the earlier map in place.
+
+A run's work folder holds three stores: ``history`` (observations and rejected responses),
+``boundaries`` (tracts, archives and the crosswalk) and ``map`` (the finished zones).
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +23,9 @@ from tractloom.functions.geometry import present_sql
 from tractloom.functions.projection import NAD83, PLANE, WGS84
 from tractloom.operators.crosswalk import as_own_zones, build_crosswalk
 from tractloom.operators.estimates import current_rents
-from tractloom.operators.panel import ZONE_KEYS, attach_panel, widen, zone_medians
+from tractloom.operators.panel import ZONE_KEYS, ZonePanel, zone_panel
 from tractloom.operators.prices import PriceIndex
+from tractloom.parallel import side_by_side
 from tractloom.plans.boundaries import refresh_boundaries, stored_tracts
 from tractloom.plans.history import load_observations, scoped_observations
 from tractloom.scope import CITY, NATION, Scope
@@ -52,34 +57,6 @@ class MapRun:
     paths: list[str]
 
 
-@dataclass(frozen=True)
-class ZonePanel:
-    """Zone rows with a ``rent_<year>`` column for every year, and what is known about those."""
-
-    zones: DataFrame
-    n_zone_years: int
-    empty_columns: list[str]
-
-
-def zone_panel(
-    observations: DataFrame, crosswalk: DataFrame, zones: DataFrame, index: PriceIndex, years: Sequence[int]
-) -> ZonePanel:
-    """Roll ``(geoid, year, rent)`` up to whole base-year dollars on every zone row.
-
-    Fails, naming them, if the index lacks years that any zone has an observation for.
-    """
-    medians = zone_medians(observations, crosswalk)
-    per_year = medians.groupBy("year").agg(F.expr("count(*) AS n_zones"), F.expr("count(median) AS n_valued")).collect()
-    index.require(row.year for row in per_year)
-    wide = widen(medians.withColumn("real_rent", index.real("median")), ZONE_KEYS, "real_rent", years)
-    valued = {row.year for row in per_year if row.n_valued}
-    return ZonePanel(
-        attach_panel(zones, wide),
-        sum(row.n_zones for row in per_year),
-        [f"rent_{year}" for year in years if year not in valued],
-    )
-
-
 def run_tract_map(
     spark: SparkSession,
     responses_dir: str,
@@ -98,14 +75,21 @@ def run_tract_map(
     A rerun decodes only the archives that are new.
     """
     index = read_price_index(spark, index_file, scope.base_year)
-    store = Store(spark, work_dir or f"{out_path}.work")
-    responses = read_response_files(spark, responses_dir, scope)
-    counts = {"observations": load_observations(responses, store, scope, masked=masked, strict=strict)}
-    refresh_boundaries(read_archive_files(spark, archives_dir, scope.state), store, strict)
-    tracts = stored_tracts(store, scope).select("geoid", "geometry")
-    counts["crosswalk"] = _update_crosswalk(store, tracts)
-    panel = zone_panel(store.read("observations"), store.read("crosswalk"), as_own_zones(tracts), index, scope.years)
-    return _publish_collection(panel, store, out_path, ["nta_code"], counts)
+    work_dir = work_dir or f"{out_path}.work"
+    history, boundaries = (Store(spark, f"{work_dir}/{name}") for name in ("history", "boundaries"))
+
+    def load_rents() -> int:
+        responses = read_response_files(spark, responses_dir, scope)
+        return load_observations(responses, history, scope, masked=masked, strict=strict)
+
+    def load_tracts() -> int:
+        refresh_boundaries(read_archive_files(spark, archives_dir, scope.state), boundaries, strict)
+        return _update_crosswalk(boundaries, stored_tracts(boundaries, scope))
+
+    counts = dict(zip(("observations", "crosswalk"), side_by_side(spark, load_rents, load_tracts)))
+    zones = as_own_zones(stored_tracts(boundaries, scope).select("geoid", "geometry"))
+    panel = zone_panel(history.read("observations"), boundaries.read("crosswalk"), zones, index, scope.years)
+    return _publish_collection(panel, work_dir, out_path, ["nta_code"], counts)
 
 
 def run_zone_map(
@@ -130,13 +114,17 @@ def run_zone_map(
     zones = checked("zone_shapes", "zone_id", *ZONE_KEYS, "geometry", path=zones_path)
     index = PriceIndex.from_table(checked("price_index", "year", "cpi"), scope.base_year)
 
-    store = Store(spark, work_dir or f"{out_path}.work")
-    tracts = tracts.where(scope.has_state("statefp") & scope.has_county("countyfp")).select("geoid", "geometry")
-    n_crosswalk = _update_crosswalk(store, tracts, zones.drop("zone_id"))
-    rents = current_rents(estimates.where(scope.has_state() & scope.has_county()), scope.years)
-    rents, seen = materialize_and_measure(rents.select("geoid", "year", "rent"), observations="count(*)")
-    panel = zone_panel(rents, store.read("crosswalk"), zones, index, scope.years)
-    return _publish_collection(panel, store, out_path, ["zone_id"], {**seen, "crosswalk": n_crosswalk})
+    work_dir = work_dir or f"{out_path}.work"
+    boundaries = Store(spark, f"{work_dir}/boundaries")
+    tracts = tracts.where(scope.has_place("statefp", "countyfp"))
+    current = current_rents(estimates.where(scope.has_place()), scope.years).select("geoid", "year", "rent")
+    (rents, counts), n_crosswalk = side_by_side(
+        spark,
+        lambda: materialize_and_measure(current, observations="count(*)"),
+        lambda: _update_crosswalk(boundaries, tracts, zones),
+    )
+    panel = zone_panel(rents, boundaries.read("crosswalk"), zones, index, scope.years)
+    return _publish_collection(panel, work_dir, out_path, ["zone_id"], {**counts, "crosswalk": n_crosswalk})
 
 
 def run_nationwide_map(
@@ -150,51 +138,45 @@ def run_nationwide_map(
 ) -> MapRun:
     """Map positive rents from raw files for all states, as feature lines in a folder per layer.
 
-    Every stage commits its table to the store at ``out_dir``. After a stop, a call with the same
-    arguments continues behind the last finished stage; after a finished run it starts afresh.
+    Every stage commits its table below ``out_dir``. After a stop, a call with the same arguments
+    skips the stages that were finished; after a finished run it starts afresh.
     """
     index = read_price_index(spark, index_file, scope.base_year)
     zones = read_checked(spark, zones_path, "zone_shapes", ["zone_id", "layer", *ZONE_KEYS, "geometry"])
-    store = Store(spark, out_dir)
-
-    def observations() -> dict[str, int]:
-        return {"observations": load_observations(read_response_files(spark, responses_dir, scope), store, scope)}
-
-    def tracts() -> dict[str, int]:
-        refresh_boundaries(read_archive_files(spark, archives_dir, scope.state), store)
-        return {"tracts": stored_tracts(store, scope).count()}
+    history, boundaries, published = (Store(spark, f"{out_dir}/{name}") for name in ("history", "boundaries", "map"))
+    # The published version moves on only when a run ends, so a restart has the same name.
+    run_name = repr((published.version, responses_dir, archives_dir, scope))
 
-    def crosswalk() -> dict[str, int]:
-        outlines = stored_tracts(store, scope).select("geoid", "geometry")
-        return {"crosswalk": _update_crosswalk(store, outlines, zones.select(*ZONE_KEYS, "geometry"))}
+    def stage(store: Store, load: Callable[[], int]) -> int:
+        if store.notes.get("loaded_for") != run_name:
+            store.commit(n_loaded=load(), loaded_for=run_name)
+        return store.notes["n_loaded"]
 
-    def features() -> dict[str, int]:
-        rents = store.read("observations").withColumn("rent", F.expr("IF(rent > 0, rent, NULL)"))
-        panel = zone_panel(rents, store.read("crosswalk"), zones, index, scope.years)
-        n_zones = store.replace("zone_rents", panel.zones)
-        write_feature_lines(store.read("zone_rents"), store, "features", by="layer")
-        return {"zone_years": panel.n_zone_years, "zones": n_zones}
+    def load_rents() -> int:
+        return load_observations(read_response_files(spark, responses_dir, scope), history, scope)
 
-    request = repr((responses_dir, archives_dir, zones_path, scope))
-    counts = _run_stages(store, request, [observations, tracts, crosswalk, features])
-    return _report(MapRun(store.read("zone_rents"), counts, store.folders("features")))
+    def load_tracts() -> int:
+        refresh_boundaries(read_archive_files(spark, archives_dir, scope.state), boundaries)
+        return stored_tracts(boundaries, scope).count()
 
+    def link_tracts() -> dict[str, int]:
+        n_tracts = stage(boundaries, load_tracts)
+        return {"tracts": n_tracts, "crosswalk": _update_crosswalk(boundaries, stored_tracts(boundaries, scope), zones)}
 
-def _run_stages(store: Store, request: str, stages: Sequence[Callable[[], dict[str, int]]]) -> dict[str, int]:
-    """Run the stages that an interrupted run of the same request has not finished."""
-    progress = store.notes.get("progress")
-    if not progress or progress["request"] != request or progress["finished"] == len(stages):
-        progress = {"request": request, "finished": 0, "row_counts": {}}
-    for stage in stages[progress["finished"] :]:
-        counts = {**progress["row_counts"], **stage()}
-        progress = {"request": request, "finished": progress["finished"] + 1, "row_counts": counts}
-        store.commit(progress=progress)
-    return progress["row_counts"]
+    n_observations, linked = side_by_side(spark, lambda: stage(history, load_rents), link_tracts)
+    rents = history.read("observations").withColumn("rent", F.expr("IF(rent > 0, rent, NULL)"))
+    panel = zone_panel(rents, boundaries.read("crosswalk"), zones, index, scope.years)
+    n_zones = published.replace("zone_rents", panel.zones)
+    write_feature_lines(published.read("zone_rents"), published, "features", by="layer")
+    counts = {"observations": n_observations, **linked, "zone_years": panel.n_zone_years, "zones": n_zones}
+    return _finish(published, counts, published.folders("features"))
 
 
 def _update_crosswalk(store: Store, tracts: DataFrame, zones: DataFrame | None = None) -> int:
     """Commit the table ``crosswalk`` unless it was built from the same rows. Returns its size."""
-    fingerprint = [_fingerprint(shapes) for shapes in (tracts, zones) if shapes is not None]
+    fingerprint = [_fingerprint(tracts.select("geoid", "geometry"))]
+    if zones is not None:
+        fingerprint.append(_fingerprint(zones.select(*ZONE_KEYS, "geometry")))
     if store.notes.get("crosswalk_inputs") != fingerprint:
         n_rows = store.replace("crosswalk", build_crosswalk(tracts, zones))
         store.commit(crosswalk_inputs=fingerprint, crosswalk_rows=n_rows)
@@ -214,20 +196,19 @@ def _fingerprint(shapes: DataFrame) -> str:
 
 
 def _publish_collection(
-    panel: ZonePanel, store: Store, out_path: str, order_by: Sequence[str], counts: dict[str, int]
+    panel: ZonePanel, work_dir: str, out_path: str, order_by: Sequence[str], counts: dict[str, int]
 ) -> MapRun:
+    store = Store(panel.zones.sparkSession, f"{work_dir}/map")
     n_zones = store.replace("zone_rents", panel.zones)
-    zones = store.read("zone_rents")
-    write_collection(zones.drop(*panel.empty_columns), out_path, order_by)
-    counts = {**counts, "zone_years": panel.n_zone_years, "zones": n_zones}
-    store.commit(row_counts=counts)
-    return _report(MapRun(zones, counts, [out_path]))
+    write_collection(store.read("zone_rents").drop(*panel.empty_columns), out_path, order_by)
+    return _finish(store, {**counts, "zone_years": panel.n_zone_years, "zones": n_zones}, [out_path])
 
 
-def _report(run: MapRun) -> MapRun:
-    for stage, n_rows in run.row_counts.items():
+def _finish(store: Store, counts: dict[str, int], paths: list[str]) -> MapRun:
+    store.commit(row_counts=counts)
+    for stage, n_rows in counts.items():
         log.log(logging.INFO if n_rows else logging.WARNING, "%s: %d rows", stage, n_rows)
-    return run
+    return MapRun(store.read("zone_rents"), counts, paths)
 
 
 def neighborhood_rent_map(spark: SparkSession, data_dir: str, out: str | None = None, scope: Scope = CITY) -> DataFrame:
@@ -239,19 +220,22 @@ def neighborhood_rent_map(spark: SparkSession, data_dir: str, out: str | None =
 def stage_row_counts(spark: SparkSession, data_dir: str, scope: Scope = CITY) -> DataFrame:
     """A dry run of the tract map that counts each stage's rows, so that silent losses show."""
     responses = read_table(spark, data_dir, "survey_responses").where(scope.has_year() & scope.has_state())
-    rents = scoped_observations(parse_responses(responses), scope).drop("rent")
-    rents, observed = materialize_and_measure(rents, n_rows="count(*)")
-
-    decoded = materialize(decode_archives(read_table(spark, data_dir, "tract_archives").where(scope.has_state())))
-    chosen = newest_readable(archive_reports(decoded)).select("archive_id")
-    tracts = archive_records(decoded).where(scope.has_county("countyfp")).join(chosen, "archive_id", "left_semi")
-    crosswalk, linked = materialize_and_measure(build_crosswalk(tracts), n_rows="count(*)")
-
-    zone_years = rents.join(crosswalk.dropna(), "geoid").select("nta_code", "year").distinct()
-    counts = {
-        "observations": observed["n_rows"],
-        "zones": tracts.count(),
-        "crosswalk": linked["n_rows"],
-        "zone_years": zone_years.count(),
+    archives = read_table(spark, data_dir, "tract_archives").where(scope.has_state())
+
+    def load_tracts() -> tuple[DataFrame, DataFrame]:
+        decoded = materialize(decode_archives(archives))
+        chosen = newest_readable(archive_reports(decoded)).select("archive_id")
+        records = archive_records(decoded).where(scope.has_county("countyfp")).join(chosen, "archive_id", "left_semi")
+        return records, materialize(build_crosswalk(records))
+
+    rents, (tracts, crosswalk) = side_by_side(
+        spark, lambda: materialize(scoped_observations(parse_responses(responses), scope).drop("rent")), load_tracts
+    )
+    stages = {
+        "observations": rents,
+        "zones": tracts,
+        "crosswalk": crosswalk,
+        "zone_years": rents.join(crosswalk.dropna(), "geoid").select("nta_code", "year").distinct(),
     }
-    return spark.createDataFrame(list(counts.items()), "stage string, n_rows bigint")
+    counts = (rows.selectExpr(f"'{stage}' AS stage", "count(*) AS n_rows") for stage, rows in stages.items())
+    return reduce(DataFrame.union, counts)

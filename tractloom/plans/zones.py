@@ -5,14 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractloom.functions.geometry import (
-    bounds,
-    has_outline,
-    hole_count,
-    polygon_count,
-    vertex_count,
-    with_srid,
-)
+from tractloom.functions.geometry import bounds, has_outline, polygon_count, vertex_count, with_srid
 from tractloom.functions.projection import PLANE, to_lonlat, to_plane
 from tractloom.operators.crosswalk import MIN_SHARE, as_own_zones, tract_outlines
 from tractloom.operators.dissolve import dissolve
@@ -70,7 +63,7 @@ def outline_validation(spark: SparkSession, data_dir: str, out: str | None = Non
 def identity_zones(spark: SparkSession, data_dir: str, out: str | None = None, scope: Scope = CITY) -> DataFrame:
     """Store each tract as a zone of its own in the plane, for runs that have no zone outlines."""
     tracts = read_table(spark, data_dir, "tract_shapes")
-    wanted = tract_outlines(tracts.where(scope.has_state("statefp") & scope.has_county("countyfp")))
+    wanted = tract_outlines(tracts.where(scope.has_place("statefp", "countyfp")))
     zones = _zone_table(as_own_zones(wanted).withColumn("geometry", to_plane()), "tract", "nta_code")
     return publish(zones, "zones", out).select(
         "nta_code",
@@ -107,24 +100,11 @@ def dissolve_districts(spark: SparkSession, data_dir: str, out: str | None = Non
         .groupBy("district_code")
         .agg(F.expr("min_by(district_name, struct(-count, district_name)) AS nta_name"))
     )
-    outlines = dissolve(members.join(tract_outlines(tracts), "geoid"), "district_code")
-    named = outlines.join(names, "district_code", "left").withColumnRenamed("district_code", "nta_code")
-    zones = publish(_zone_table(named, "district", "nta_code", "geometry"), "zones", out)
-
-    shapes = zones.select(
-        F.expr("nta_code AS district_code"),
-        polygon_count().alias("n_polygons"),
-        hole_count().alias("n_holes"),
-        "geometry",
-    )
-    measures = measure_outlines(shapes).groupBy("district_code").agg(
-        F.expr("int(sum(n_polygons)) AS n_polygons"),
-        F.expr("int(sum(n_holes)) AS n_holes"),
-        F.expr("sum(area_sqft) AS area_sqft"),
-        F.expr("sum(perimeter_ft) AS perimeter_ft"),
-    )
-    sizes = members.join(tracts, "geoid", "left_semi").groupBy("district_code").agg(F.expr("count(*) AS n_tracts"))
-    return sizes.join(measures, "district_code")
+    union = dissolve(members.join(tract_outlines(tracts), "geoid"), "district_code")
+    named = union.outlines.join(names, "district_code", "left").withColumnRenamed("district_code", "nta_code")
+    publish(_zone_table(named, "district", "nta_code", "geometry"), "zones", out)
+    outlined = members.join(tracts, "geoid", "left_semi")
+    return outlined.groupBy("district_code").agg(F.expr("count(*) AS n_tracts")).join(union.measures, "district_code")
 
 
 def zone_overlap_audit(spark: SparkSession, data_dir: str, min_share: float = MIN_SHARE) -> DataFrame:

@@ -49,6 +49,9 @@ class Scope:
     def has_county(self, column: str = "county") -> Column:
         return F.lit(True) if self.counties is None else F.col(column).isin(list(self.counties))
 
+    def has_place(self, state: str = "state", county: str = "county") -> Column:
+        return self.has_state(state) & self.has_county(county)
+
 
 NATION = Scope()
 CITY = Scope(state=CITY_STATE, counties=CITY_COUNTIES)

@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tractloom.operators.skew import join_groups
 from tractloom.operators.tiling import EXTENT
-from tractloom.storage.scratch import materialize, task_count
+from tractloom.parallel import task_count
+from tractloom.storage.scratch import materialize
 
 PIECES_PER_PART = 20_000
 
@@ -42,10 +44,10 @@ def encode_tiles(
     encoded as several parts, each a valid tile, to be drawn on top of one another.
     """
     pieces = materialize(pieces)
-    crowding = pieces.groupBy(*_TILE).agg(F.expr(f"ceil(count(*) / {pieces_per_part}) AS n_parts"))
-    parts = pieces.join(crowding.where("n_parts > 1"), list(_TILE), "left").selectExpr(
+    sizes = materialize(pieces.groupBy(*_TILE).agg(F.expr("count(*) AS n_pieces")))
+    parts = join_groups(pieces, sizes, _TILE, size="n_pieces", spread_by="feature_key").selectExpr(
         *_TILE,
-        "int(pmod(xxhash64(layer, feature_key), coalesce(n_parts, 1))) AS part",
+        f"int(pmod(xxhash64(layer, feature_key), ceil(n_pieces / {pieces_per_part}))) AS part",
         "layer",
         "feature_key",
         "transform(rings, ring -> flatten(slice(ring, 1, size(ring) - 1))) AS paths",

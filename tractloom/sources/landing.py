@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractloom.storage.scratch import task_count
+from tractloom.parallel import task_count
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 

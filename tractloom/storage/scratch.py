@@ -82,9 +82,3 @@ def materialize_and_measure(
     measures = (F.expr(f"{sql} AS {name}") for name, sql in aggregates.items())
     stored = materialize(rows.observe(observation, *measures), reader)
     return stored, observation.get
-
-
-def task_count(spark: SparkSession) -> int:
-    """How many tasks a step needs to keep the cluster busy."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)

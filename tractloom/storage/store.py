@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable
 from typing import Any
 
@@ -25,6 +26,8 @@ from tractloom.errors import InputError
 from tractloom.storage.files import Files
 from tractloom.storage.scratch import new_folder
 
+_MOST_APPENDS = 100
+
 
 class Store:
     """The last commit under ``root``, plus the changes made through this object since."""
@@ -33,15 +36,25 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
         self._files = Files(spark, self.root)
-        manifests = self._files.names(f"{self.root}/manifests")
-        self.version = int(manifests[-1].removesuffix(".json")) if manifests else 0
-        content = json.loads(self._files.read_text(self._manifest(self.version))) if manifests else {}
+        self.version = self._newest_version()
+        content = json.loads(self._files.read_text(self._manifest(self.version))) if self.version else {}
         self._tables: dict[str, dict] = content.get("tables", {})
         self.notes: dict[str, Any] = content.get("notes", {})
 
     def _manifest(self, version: int) -> str:
         return f"{self.root}/manifests/{version:010d}.json"
 
+    def _newest_version(self) -> int:
+        """Found by bisection, since a stream leaves more manifests than are worth listing."""
+
+        def is_missing(version: int) -> bool:
+            return not self._files.exists(self._manifest(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
+
     def has(self, name: str) -> bool:
         return name in self._tables
 
@@ -79,9 +92,11 @@ class Store:
         kept = [folder for folder in self._listed(name) if folder.split("/")[-1] not in replaced]
         return self._write(name, rows.where(F.col(by).isin(values)), kept, by, "parquet")
 
-    def append(self, name: str, rows: DataFrame) -> int:
-        """Add ``rows`` to an undivided table. Returns their count."""
-        return self._write(name, rows, self._listed(name), None, "parquet")
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add ``rows`` to an undivided table, gathering it anew once it lies in many folders."""
+        if len(self._listed(name)) >= _MOST_APPENDS:
+            self.replace(name, self.read(name).hint("rebalance"))
+        self._write(name, rows, self._listed(name), None, "parquet")
 
     def _write(
         self, name: str, rows: DataFrame, kept: list[str], by: str | None, file_format: str
