@@ -5,10 +5,6 @@ import pytest
 from tractloom.session import build_session
 
 
-def pytest_addoption(parser):
-    parser.addoption("--tables", default="sf0.01", help="the folder under TEST_DATA_DIR that whole jobs are run on")
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -26,8 +22,9 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir(request):
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables"))
+def data_dir():
+    """The tables that whole jobs are run on; TEST_TABLES picks another folder of them."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_TABLES", "sf0.01"))
 
 
 @pytest.fixture

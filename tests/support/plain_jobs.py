@@ -28,15 +28,20 @@ def latest(rows: list[dict], key, serial: str) -> dict:
     return {key(row): row for row in sorted(rows, key=lambda row: (row["fetched_at"], row[serial]))}
 
 
+def in_city(state: str, county: str) -> bool:
+    return state == "36" and county in COUNTIES
+
+
 @cache
-def current_rows(data_dir: str) -> dict[tuple[str, int], dict]:
+def current_rows(data_dir: str, city_only: bool = False) -> dict[tuple[str, int], dict]:
     keyed = [row for row in table_rows(data_dir, "survey_estimates") if None not in (row["county"], row["tract"])]
-    return latest(keyed, lambda row: (row["state"] + row["county"] + row["tract"], row["year"]), "estimate_id")
+    kept = [row for row in keyed if not city_only or in_city(row["state"], row["county"])]
+    return latest(kept, lambda row: (row["state"] + row["county"] + row["tract"], row["year"]), "estimate_id")
 
 
 @cache
-def rents(data_dir: str) -> dict[tuple[str, int], float]:
-    numbers = {key: to_number(row["rent"]) for key, row in current_rows(data_dir).items()}
+def rents(data_dir: str, city_only: bool = False) -> dict[tuple[str, int], float]:
+    numbers = {key: to_number(row["rent"]) for key, row in current_rows(data_dir, city_only).items()}
     return {key: rent for key, rent in numbers.items() if rent and rent > 0}
 
 
@@ -95,7 +100,7 @@ def response_rents(data_dir: str) -> list[tuple]:
     usable = []
     for row in table_rows(data_dir, "survey_responses"):
         try:
-            header, *lines = json.loads(row["body"])
+            header, *lines = json.loads(row["body"], parse_int=str)
             records = [dict(zip(header, line, strict=True)) for line in lines]
         except (TypeError, ValueError):
             continue
@@ -176,7 +181,7 @@ def city_records(data_dir: str) -> list[dict]:
 
 def city_observations(data_dir: str) -> list[tuple]:
     rows = response_rents(data_dir)
-    return [row[2:] for row in rows if row[0] == "36" and row[1] in COUNTIES and row[3] in YEARS]
+    return [row[2:] for row in rows if in_city(*row[:2]) and row[3] in YEARS]
 
 
 def fill_inward(values: dict, neighbors: dict) -> dict:

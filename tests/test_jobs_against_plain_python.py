@@ -2,8 +2,10 @@
 
 import json
 import math
+import statistics
 from collections import Counter, defaultdict
 from datetime import datetime, timezone
+from functools import cache
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -19,13 +21,15 @@ def outlined_zones(data_dir, layer=None):
     return [zone for zone in plain.zones(data_dir) if zone["shape"] and layer in (None, zone["layer"])]
 
 
-def overlaps(data_dir, layer=None):
-    candidates = outlined_zones(data_dir, layer)
-    for geoid, tract in plain.tracts(data_dir).items():
-        for zone in candidates if tract["shape"] else ():
-            common = tract["shape"].common_area(zone["shape"])
-            if common and common / tract["shape"].area >= 0.001:
-                yield geoid, zone["zone_id"], float(common), float(common / tract["shape"].area)
+@cache
+def overlaps(data_dir) -> list[tuple]:
+    shapes = {geoid: tract["shape"] for geoid, tract in plain.tracts(data_dir).items() if tract["shape"]}
+    return [
+        (geoid, zone["zone_id"], float(common), float(common / shape.area))
+        for zone in outlined_zones(data_dir)
+        for geoid, shape in shapes.items()
+        if (common := shape.common_area(zone["shape"])) and common / shape.area >= 0.001
+    ]
 
 
 def test_within_crosswalk(spark, data_dir):
@@ -38,18 +42,13 @@ def test_within_crosswalk(spark, data_dir):
 
 
 def test_neighborhood_rent_map(spark, data_dir, tmp_path):
-    def in_city(state, county):
-        return state == "36" and county in plain.COUNTIES
-
-    current, tracts = plain.current_rows(data_dir), plain.tracts(data_dir)
-    observations = [
-        (*key, rent) for key, rent in plain.rents(data_dir).items() if in_city(current[key]["state"], current[key]["county"])
-    ]
+    tracts = plain.tracts(data_dir)
+    observations = [(*key, rent) for key, rent in plain.rents(data_dir, city_only=True).items()]
     memberships = [
         (geoid, (zone["nta_code"], zone["nta_name"]))
         for geoid, around in plain.zones_around(data_dir).items()
         for zone in around
-        if in_city(tracts[geoid]["statefp"], tracts[geoid]["countyfp"])
+        if plain.in_city(tracts[geoid]["statefp"], tracts[geoid]["countyfp"])
     ]
     cells = plain.yearly_cells(observations, memberships, plain.price_factors(data_dir))
     labels = [(zone["zone_id"], zone["nta_code"], zone["nta_name"]) for zone in plain.zones(data_dir)]
@@ -60,6 +59,27 @@ def test_neighborhood_rent_map(spark, data_dir, tmp_path):
     assert_same_rows(result, [[feature["properties"].get(name) for name in result.columns] for feature in features])
 
 
+def test_zone_year_rents(spark, data_dir):
+    factors, pooled = plain.price_factors(data_dir), defaultdict(dict)
+    for (geoid, year), rent in plain.rents(data_dir).items():
+        for zone in plain.zones_around(data_dir).get(geoid, ()) if year in plain.YEARS else ():
+            pooled[zone["nta_code"], zone["nta_name"], year][geoid] = rent
+    medians = {key: statistics.median(rents.values()) for key, rents in pooled.items() if None not in key}
+    expected = [(*key, len(pooled[key]), median, median * factors[key[2]]) for key, median in medians.items()]
+    assert_same_rows(crosswalks.zone_year_rents(spark, data_dir), expected)
+
+
+def test_zone_coverage_audit(spark, data_dir):
+    areas, expected = defaultdict(list), []
+    for geoid, zone_id, area, _ in overlaps(data_dir):
+        areas[zone_id, any(zone["zone_id"] == zone_id for zone in plain.zones_around(data_dir)[geoid])].append(area)
+    for zone in plain.zones(data_dir):
+        kinds = areas[zone["zone_id"], True], areas[zone["zone_id"], False]
+        shares = (sum(kind) / float(zone["shape"].area) if kind else 0.0 for kind in kinds)
+        expected.append((zone["zone_id"], *map(len, kinds), *shares))
+    assert_same_rows(crosswalks.zone_coverage_audit(spark, data_dir), expected)
+
+
 def test_internal_point_crosswalk(spark, data_dir):
     candidates, expected = outlined_zones(data_dir), []
     for geoid, tract in plain.tracts(data_dir).items():
@@ -74,9 +94,10 @@ def test_overlap_share_crosswalk(spark, data_dir):
 
 def test_area_weighted_zone_rent(spark, data_dir):
     rents, factors, pooled = plain.rents(data_dir), plain.price_factors(data_dir), defaultdict(list)
-    for geoid, zone_id, area, _ in overlaps(data_dir, "market"):
+    markets = {zone["zone_id"] for zone in outlined_zones(data_dir, "market")}
+    for geoid, zone_id, area, _ in overlaps(data_dir):
         for year in plain.YEARS:
-            if (geoid, year) in rents:
+            if zone_id in markets and (geoid, year) in rents:
                 pooled[zone_id, year].append((rents[geoid, year] * factors[year], area))
     expected = [
         (*key, len(pairs), sum(rent * area for rent, area in pairs) / sum(area for _, area in pairs))

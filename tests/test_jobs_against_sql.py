@@ -75,6 +75,7 @@ STATED_RESULTS = {
     publishing.zone_feature_lines: publishing_sql.ZONE_FEATURES,
     publishing.map_tile_index: publishing_sql.ZONE_TILES,
     publishing.tile_rent_pyramid: publishing_sql.TILE_MEDIANS,
+    publishing.district_rent_map: publishing_sql.DISTRICT_FEATURES,
 }
 
 
@@ -83,6 +84,11 @@ def test_job_matches_sql(spark, data_dir, job):
     assert_matches_sql(job(spark, data_dir), data_dir, STATED_RESULTS[job])
 
 
+def test_smoothing_is_the_same_for_tracts_with_too_many_neighbors_to_list(spark, data_dir):
+    smoothed = neighbors.neighbor_smoothed_rents(spark, data_dir, most_listed=4)
+    assert_matches_sql(smoothed, data_dir, neighbors_sql.SMOOTHED_RENTS)
+
+
 def test_approximate_medians_are_within_one_percent_of_rank(spark, data_dir):
     groups = {row[:2]: np.array(row[2]) for row in run_sql(data_dir, districts_sql.DISTRICT_RENT_LISTS)[1]}
     for code, year, n_rents, median in districts.approx_district_median(spark, data_dir).collect():

@@ -29,7 +29,8 @@ def table_jobs() -> dict[str, Callable[..., DataFrame]]:
         for module in modules
         for name, job in inspect.getmembers(module, inspect.isfunction)
         if job.__module__ == module.__name__
-        and not name.startswith(("_", "run_"))
+        and not name.startswith("_")
+        and inspect.signature(job).return_annotation == "DataFrame"
         and list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
     }
 

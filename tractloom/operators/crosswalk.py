@@ -69,6 +69,25 @@ def share_crosswalk(tracts: DataFrame, zones: DataFrame, min_share: float = MIN_
     )
 
 
+def zone_coverage(tracts: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per ``zone_id``, the tracts within it and across its border, and the shares of it they cover."""
+    left, right = _prepare_both(tracts, zones.select("zone_id", "geometry"))
+    within = within_pairs(left, right).withColumn("is_within", F.lit(True))
+    covered = (
+        overlap_pairs(left, right)
+        .where(f"overlap >= {MIN_SHARE} * a_area")
+        .join(within, ["a_id", "b_id"], "left")
+        .groupBy("b_id")
+        .agg(
+            F.expr("count(is_within) AS n_within"),
+            F.expr("count_if(is_within IS NULL) AS n_straddling"),
+            F.expr("sum(IF(is_within, overlap / b_area, 0)) AS within_share"),
+            F.expr("sum(IF(is_within, 0, overlap / b_area)) AS straddling_share"),
+        )
+    )
+    return right.attributes("b_id", "zone_id").join(covered, "b_id", "left").drop("b_id").fillna(0)
+
+
 def has_valid_point(max_latitude: float = 90) -> Column:
     """Whether a tract's internal point is a pair of numbers within range; null counts as not."""
     return (F.abs(number("intptlon")) <= 180) & (F.abs(number("intptlat")) <= max_latitude)

@@ -111,6 +111,7 @@ def _measure_pieces(parts: DataFrame, edges: DataFrame, pieces: DataFrame, key:
     """Each piece's size, and its holes by Euler's formula: vertices - edges + faces = 1 - holes."""
     edges = _in_pieces(edges, pieces)
     # A part counts as one face less its own holes, except holes that touch another of its rings.
+    # The vertices are compared as text because array_distinct takes quadratic time on arrays.
     corners = "transform(flatten(polygon), vertex -> string(vertex))"
     n_touches = f"size(flatten(polygon)) - size(polygon) - size(array_distinct({corners}))"
     faces = (

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tractloom.errors import InputError
 from tractloom.functions.values import double_literal
 from tractloom.operators.versions import newest
+from tractloom.storage.scratch import materialize
 
 _UNUSABLE_YEAR = "the price index needs exactly one positive cpi for "
 _SOUND_CPI = "cpi > 0 AND cpi < double('inf')"
@@ -94,8 +95,8 @@ def with_regional_prices(
     Series have bases of their own, so both levels always come from one series: the state's if it
     has both years, else the nation's. A row that neither can convert fails the job.
     """
-    base = levels.where(F.col("year") == base_year).selectExpr("state", "cpi AS base_cpi")
-    factors = levels.join(base, "state").selectExpr("state", "year", "base_cpi / cpi AS own_factor")
+    base_level = f"max(IF(year = {base_year:d}, cpi, NULL)) OVER (PARTITION BY state)"
+    factors = materialize(levels.selectExpr("state", "year", f"{base_level} / cpi AS own_factor"))
     national = factors.where(F.col("state") == nation).selectExpr("year", "own_factor AS national_factor")
     unconvertible = f"raise_error(concat('no price series covers both {base_year} and ', year))"
     return (

@@ -60,28 +60,27 @@ def within_pairs(inner: Outlines, outer: Outlines) -> DataFrame:
     return within
 
 
-def overlap_pairs(left: Outlines, right: Outlines, condition: str = "true") -> DataFrame:
-    """``(a_id, b_id, a_area, b_area, overlap)`` for the outlines that have area in common.
-
-    ``condition`` is SQL on the columns of the sides ``a`` and ``b``. It is applied before any edge
-    is looked at.
-    """
+def overlap_pairs(left: Outlines, right: Outlines) -> DataFrame:
+    """``(a_id, b_id, a_area, b_area, overlap)`` for the outlines that have area in common."""
     # A pair meets on the level of its larger outline, and so exactly once.
     on_right = _meet_on_grid(left.present, "a", _BOX, right, "b", "cell_level >= level")
     on_left = _meet_on_grid(right.present, "b", _BOX, left, "a", "cell_level > level")
-    pairs = on_right.where(condition).selectExpr(*_PAIR).union(on_left.where(condition).selectExpr(*_PAIR))
-    return (
-        _compare_edges(pairs, left, right)
-        .where(f"overlap > {NOISE} * a_span")
-        .selectExpr(
-            "a_id",
-            "b_id",
-            "a_area",
-            "b_area",
-            f"""IF(overlap >= least(a_area, b_area) - {NOISE} * a_span, least(a_area, b_area), overlap)
-                AS overlap""",
-        )
-    )
+    return _common_areas(on_right.selectExpr(*_PAIR).union(on_left.selectExpr(*_PAIR)), left, right)
+
+
+def overlaps_among(outlines: Outlines, same: str) -> DataFrame:
+    """Like ``overlap_pairs`` within one set: each pair that is equal in the column ``same``, once."""
+    met = _meet_on_grid(outlines.present, "a", _BOX, outlines, "b", "cell_level >= level")
+    pairs = met.where(f"a.{same} = b.{same} AND (a.level < b.level OR a.outline_id < b.outline_id)")
+    return _common_areas(pairs.selectExpr(*_PAIR), outlines, outlines)
+
+
+def _common_areas(pairs: DataFrame, left: Outlines, right: Outlines) -> DataFrame:
+    """Overlaps within rounding noise of nothing, or of the whole smaller outline, count as that."""
+    whole = "least(a_area, b_area)"
+    overlap = f"IF(overlap >= {whole} - {NOISE} * a_span, {whole}, overlap)"
+    touching = _compare_edges(pairs, left, right).where(f"overlap > {NOISE} * a_span")
+    return touching.selectExpr("a_id", "b_id", "a_area", "b_area", f"{overlap} AS overlap")
 
 
 def covered_points(points: DataFrame, outlines: Outlines) -> DataFrame:

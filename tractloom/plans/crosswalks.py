@@ -13,11 +13,14 @@ from tractloom.operators.crosswalk import (
     nearest_for_uncontained,
     point_crosswalk,
     share_crosswalk,
+    zone_coverage,
 )
+from tractloom.operators.panel import ZONE_KEYS, zone_medians
 from tractloom.operators.skew import join_groups
-from tractloom.plans.inputs import read_estimates, read_real_rents, read_rents
+from tractloom.plans.inputs import load_index, read_estimates, read_real_rents, read_rents
 from tractloom.scope import NATION, REDRAWING_YEAR, Scope
 from tractloom.sources.tables import read_table
+from tractloom.storage.scratch import materialize
 from tractloom.storage.store import publish
 
 
@@ -31,6 +34,24 @@ def within_crosswalk(spark: SparkSession, data_dir: str, out: str | None = None)
     return publish(build_crosswalk(*_tracts_and_zones(spark, data_dir)), "crosswalk", out)
 
 
+def zone_year_rents(spark: SparkSession, data_dir: str, scope: Scope = NATION) -> DataFrame:
+    """The long table behind the map: each zone's yearly median, unrounded, and the tracts it rests on."""
+    index = load_index(spark, data_dir, scope.base_year)
+    crosswalk = materialize(build_crosswalk(*_tracts_and_zones(spark, data_dir)))
+    return zone_medians(read_rents(spark, data_dir, scope), crosswalk).select(
+        *ZONE_KEYS,
+        "year",
+        F.expr("n_values AS n_tracts"),
+        F.expr("median AS median_rent"),
+        index.real("median").alias("real_rent"),
+    )
+
+
+def zone_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each zone its median speaks for, since tracts across its border are left out."""
+    return zone_coverage(*_tracts_and_zones(spark, data_dir))
+
+
 def internal_point_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign tracts to zones by their internal point, which keeps those that cross a border."""
     return point_crosswalk(*_tracts_and_zones(spark, data_dir))

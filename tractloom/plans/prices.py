@@ -76,6 +76,6 @@ def annual_index_from_monthly(spark: SparkSession, data_dir: str, out: str | Non
 
 def regional_constant_rents(spark: SparkSession, data_dir: str, scope: Scope = NATION) -> DataFrame:
     """Current rents in base-year dollars by their own state's prices, or else the nation's."""
-    levels = materialize(annual_levels(read_table(spark, data_dir, "price_readings")))
+    levels = annual_levels(read_table(spark, data_dir, "price_readings"))
     converted = with_regional_prices(read_rents(spark, data_dir, scope), "rent", levels, scope.base_year)
     return converted.selectExpr("geoid", "year", "series", "real_amount AS rent_adj")

@@ -9,13 +9,14 @@ from tractloom.functions.geometry import bounds, has_outline, vertex_count
 from tractloom.functions.projection import to_lonlat
 from tractloom.functions.tiles import ZOOMS, each_zoom, tile_x, tile_y
 from tractloom.operators.crosswalk import as_own_zones, build_crosswalk, internal_points, tract_outlines
-from tractloom.operators.panel import ZONE_KEYS, attach_panel, widen, zone_panel
+from tractloom.operators.panel import ZONE_KEYS, attach_panel, widen, zone_medians, zone_panel
 from tractloom.operators.prices import PriceIndex
 from tractloom.operators.quantiles import exact_median
 from tractloom.operators.skew import join_groups
 from tractloom.operators.tiling import cut_into_tiles
 from tractloom.parallel import side_by_side
-from tractloom.plans.inputs import load_index, read_rents
+from tractloom.plans.inputs import load_index, read_members, read_rents
+from tractloom.plans.zones import unite_districts
 from tractloom.scope import NATION, Scope
 from tractloom.sinks.geojson import write_collection, write_feature_lines
 from tractloom.sinks.vector_tiles import encode_tiles
@@ -71,6 +72,26 @@ def zone_feature_lines(spark: SparkSession, data_dir: str, out: str | None = Non
     )
 
 
+def district_rent_map(spark: SparkSession, data_dir: str, out: str | None = None, scope: Scope = NATION) -> DataFrame:
+    """Write districts as feature lines, with outlines united from their tracts and yearly real rents.
+
+    Returns the properties of each district that has an outline.
+    """
+    index = load_index(spark, data_dir, scope.base_year)
+    members = read_members(spark, data_dir).withColumnRenamed("district_code", "nta_code")
+    districts, medians = side_by_side(
+        spark,
+        lambda: unite_districts(spark, data_dir).outlines.select(*ZONE_KEYS, "geometry"),
+        lambda: zone_medians(read_rents(spark, data_dir, scope), members, ["nta_code"]),
+    )
+    wide = widen(medians.withColumn("real_rent", index.real("median")), ["nta_code"], "real_rent", scope.years)
+    features = materialize(attach_panel(districts, wide, on=["nta_code"]))
+    store = open_store(spark, out, "district-features")
+    write_feature_lines(features, store, "features")
+    store.commit()
+    return features.drop("geometry").distinct()
+
+
 def map_tile_index(spark: SparkSession, data_dir: str, zooms: range = ZOOMS) -> DataFrame:
     """The tiles that each zone's bounding box covers, and how many zones each tile has."""
     zones = read_table(spark, data_dir, "zone_shapes").where(has_outline())

@@ -41,6 +41,22 @@ SELECT zone_id, nta_code, nta_name, layer, {_GEOMETRY_TYPE} AS geometry_type,
 FROM zone_shapes LEFT JOIN boxes USING (zone_id)
 """
 
+DISTRICT_FEATURES = f"""
+WITH {ESTIMATE_VIEWS},
+spellings AS (
+    SELECT district_code, district_name FROM district_members WHERE district_name IS NOT NULL
+    GROUP BY district_code, district_name
+    QUALIFY row_number() OVER (PARTITION BY district_code ORDER BY count(*) DESC, district_name) = 1
+), medians AS (
+    SELECT district_code, year, round_even(median(rent) * factor, 0) AS dollars
+    FROM real_rents JOIN members USING (geoid) GROUP BY district_code, year, factor
+)
+SELECT district_code AS nta_code, district_name AS nta_name, {year_columns('max(dollars)')}
+FROM (SELECT DISTINCT district_code FROM members JOIN tract_shapes USING (geoid) WHERE {HAS_OUTLINE})
+LEFT JOIN spellings USING (district_code) LEFT JOIN medians USING (district_code)
+GROUP BY district_code, district_name
+"""
+
 ZONE_TILES = f"""
 WITH {_ZONE_BOXES},
 zoomed AS (SELECT *, unnest(range(8, 15))::INT AS zoom FROM boxes),

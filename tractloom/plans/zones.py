@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tractloom.functions.geometry import bounds, has_outline, polygon_count, vertex_count, with_srid
 from tractloom.functions.projection import PLANE, to_lonlat, to_plane
 from tractloom.operators.crosswalk import MIN_SHARE, as_own_zones, tract_outlines
-from tractloom.operators.dissolve import dissolve
+from tractloom.operators.dissolve import Union, dissolve
 from tractloom.operators.outlines import measure_outlines, prepare_outlines, vertices_of
 from tractloom.operators.simplify import thin_polygons
-from tractloom.operators.spatial_join import overlap_pairs
+from tractloom.operators.spatial_join import overlaps_among
 from tractloom.operators.validity import judge_outlines
 from tractloom.plans.inputs import read_members
 from tractloom.scope import CITY, Scope
@@ -85,13 +85,11 @@ def outline_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_outlines(read_table(spark, data_dir, "zone_shapes").select("zone_id", "geometry"))
 
 
-def dissolve_districts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Unite each district's tracts into an outline, store those as zones, and measure them.
+def unite_districts(spark: SparkSession, data_dir: str) -> Union:
+    """The districts' outlines as a zone table, and their measures by ``district_code``.
 
-    A district is stored under the spelling of its name that the member list uses most.
+    A district goes by the spelling of its name that the member list uses most.
     """
-    tracts = read_table(spark, data_dir, "tract_shapes").where(has_outline())
-    members = read_members(spark, data_dir)
     names = (
         read_table(spark, data_dir, "district_members")
         .where("district_name IS NOT NULL")
@@ -100,11 +98,24 @@ def dissolve_districts(spark: SparkSession, data_dir: str, out: str | None = Non
         .groupBy("district_code")
         .agg(F.expr("min_by(district_name, struct(-count, district_name)) AS nta_name"))
     )
-    union = dissolve(members.join(tract_outlines(tracts), "geoid"), "district_code")
+    tracts = tract_outlines(read_table(spark, data_dir, "tract_shapes"))
+    union = dissolve(read_members(spark, data_dir).join(tracts, "geoid"), "district_code")
     named = union.outlines.join(names, "district_code", "left").withColumnRenamed("district_code", "nta_code")
-    publish(_zone_table(named, "district", "nta_code", "geometry"), "zones", out)
-    outlined = members.join(tracts, "geoid", "left_semi")
-    return outlined.groupBy("district_code").agg(F.expr("count(*) AS n_tracts")).join(union.measures, "district_code")
+    return Union(_zone_table(named, "district", "nta_code", "geometry"), union.measures)
+
+
+def dissolve_districts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Unite each district's tracts into an outline, store those as zones, and measure them."""
+    districts = unite_districts(spark, data_dir)
+    publish(districts.outlines, "zones", out)
+    outlined = read_table(spark, data_dir, "tract_shapes").where(has_outline())
+    return (
+        read_members(spark, data_dir)
+        .join(outlined, "geoid", "left_semi")
+        .groupBy("district_code")
+        .agg(F.expr("count(*) AS n_tracts"))
+        .join(districts.measures, "district_code")
+    )
 
 
 def zone_overlap_audit(spark: SparkSession, data_dir: str, min_share: float = MIN_SHARE) -> DataFrame:
@@ -114,12 +125,18 @@ def zone_overlap_audit(spark: SparkSession, data_dir: str, min_share: float = MI
     """
     zones = prepare_outlines(read_table(spark, data_dir, "zone_shapes").select("zone_id", "layer", "geometry"))
     return (
-        overlap_pairs(zones, zones, "a.layer = b.layer AND a.zone_id < b.zone_id")
+        overlaps_among(zones, same="layer")
         .withColumn("share", F.expr("try_divide(overlap, least(a_area, b_area))"))
         .where(F.col("share") >= min_share)
-        .join(zones.attributes("a_id", "zone_id AS zone_id_a", "layer"), "a_id")
-        .join(zones.attributes("b_id", "zone_id AS zone_id_b"), "b_id")
-        .selectExpr("zone_id_a", "zone_id_b", "layer", "overlap AS overlap_sqft", "share")
+        .join(zones.attributes("a_id", "zone_id AS one", "layer"), "a_id")
+        .join(zones.attributes("b_id", "zone_id AS other"), "b_id")
+        .selectExpr(
+            "least(one, other) AS zone_id_a",
+            "greatest(one, other) AS zone_id_b",
+            "layer",
+            "overlap AS overlap_sqft",
+            "share",
+        )
     )
 
 
