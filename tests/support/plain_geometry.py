@@ -83,7 +83,7 @@ class Shape:
 
     def common_area(self, other: Shape) -> Fraction:
         """Cut both into vertical strips in which nothing crosses, and measure each strip's middle."""
-        low, high = (list(map(pick, *ends)) for pick, ends in ((max, (self.low, other.low)), (min, (self.high, other.high))))
+        low, high = list(map(max, self.low, other.low)), list(map(min, self.high, other.high))
         if low[0] >= high[0] or low[1] >= high[1]:
             return Fraction(0)
         mine, theirs = (

@@ -170,7 +170,9 @@ def archives(data_dir: str) -> list[dict]:
 
 
 def chosen_archives(downloads: list[dict]) -> dict[str, dict]:
-    return latest([row for row in downloads if row["verdict"] == "readable"], lambda row: row["file_name"], "archive_id")
+    return latest(
+        [row for row in downloads if row["verdict"] == "readable"], lambda row: row["file_name"], "archive_id"
+    )
 
 
 def city_records(data_dir: str) -> list[dict]:

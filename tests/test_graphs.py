@@ -25,7 +25,9 @@ def grouped(pairs) -> list[set]:
 
 def grid_links(width, height):
     names = {(x, y): f"{x:02}-{y:02}" for x in range(width) for y in range(height)}
-    return [(name, names[other]) for (x, y), name in names.items() for other in ((x + 1, y), (x, y + 1)) if other in names]
+    return [
+        (name, names[other]) for (x, y), name in names.items() for other in ((x + 1, y), (x, y + 1)) if other in names
+    ]
 
 
 def as_neighbors(links):
@@ -58,10 +60,13 @@ def test_fill_equals_stepwise_flooding(spark, links_per_task):
     given = {2020: {"00-00": 100.0, "05-04": 900.0, "02-00": 350.0}, 2021: {"island a": 7.0}}
     rows = [(geoid, year, values.get(geoid)) for year, values in given.items() for geoid in neighbors]
     expected = [
-        (geoid, year, *result) for year, values in given.items() for geoid, result in plain.fill_inward(values, neighbors).items()
+        (
+            geoid, year, *result
+        ) for year, values in given.items() for geoid, result in plain.fill_inward(values, neighbors).items()
     ]
-    inputs = frame(spark, "geoid string, year int, value double", rows), frame(spark, "geoid_a string, geoid_b string", links)
-    assert_same_rows(fill_from_neighbors(*inputs, links_per_task), expected)
+    known = frame(spark, "geoid string, year int, value double", rows)
+    pairs = frame(spark, "geoid_a string, geoid_b string", links)
+    assert_same_rows(fill_from_neighbors(known, pairs, links_per_task), expected)
 
 
 def design(spark, rows, links, sizes):
@@ -78,7 +83,11 @@ def test_zones_follow_a_step_in_rents(spark):
 
 
 def test_a_crowded_region_is_cut_and_its_remnants_are_taken_in(spark):
-    rows = [(f"{x:02}-{y:02}", "county", x / 200, y / 200, None if x == y else x * y / 50) for x in range(19) for y in range(18)]
+    rows = [
+        (f"{x:02}-{y:02}", "county", x / 200, y / 200, None if x == y else x * y / 50)
+        for x in range(19)
+        for y in range(18)
+    ]
     rows += [("exclave", "other county", 0.0, 0.0, 1.0), ("no outline", "county", None, None, 1.0)]
     links = [*grid_links(19, 18), ("03-03", "exclave")]
     zones = design(spark, rows, links, ZoneSizes(least=4, most=9, block=40))
@@ -96,7 +105,9 @@ def test_designed_zones_are_contiguous_sized_and_more_even_than_counties(spark,
         return [rents[geoid, 2023] for geoid in group if (geoid, 2023) in rents]
 
     def squared_deviations(groups):
-        return sum(len(values) * statistics.pvariance(map(math.log, values)) for values in map(rents_of, groups) if values)
+        return sum(
+            len(values) * statistics.pvariance(map(math.log, values)) for values in map(rents_of, groups) if values
+        )
 
     expected = [
         (geoid, rents.get((geoid, 2023)), min(zone), len(zone), statistics.median(rents_of(zone) or [None]))

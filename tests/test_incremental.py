@@ -26,7 +26,12 @@ def stop(*_, **__):
 
 
 def test_upsert_ignores_late_and_replayed_rows_and_survives_a_stop(spark, reopen, monkeypatch):
-    first = [estimate(5, A, 2019, "100", 5), estimate(6, A, 2020, "200", 5), estimate(7, B, 2020, "300", 5), estimate(8, "36", 2020, "1")]
+    first = [
+        estimate(5, A, 2019, "100", 5),
+        estimate(6, A, 2020, "200", 5),
+        estimate(7, B, 2020, "300", 5),
+        estimate(8, "36", 2020, "1"),
+    ]
     second = [estimate(9, A, 2020, "late", 1), estimate(10, B, 2020, None, 5), first[-1]]
     first, second = (frame(spark, "survey_estimates", rows) for rows in (first, second))
 
@@ -56,7 +61,12 @@ def test_boundaries_are_replaced_sheet_by_sheet_and_never_decoded_twice(spark, r
     refresh_boundaries(frame(spark, "tract_archives", early), reopen())
     # If the known archives were decoded again, their made-up junk would be quarantined.
     spoiled = [(*row[:3], b"junk", row[4]) for row in early]
-    later = [archive(4, "shrinks", "b"), (5, "stays", "36", None, day(5)), archive(6, "empties"), archive(0, "stays", "old")]
+    later = [
+        archive(4, "shrinks", "b"),
+        (5, "stays", "36", None, day(5)),
+        archive(6, "empties"),
+        archive(0, "stays", "old"),
+    ]
     refresh_boundaries(frame(spark, "tract_archives", spoiled + later), reopen())
     assert_same_rows(reopen().read("tracts").select("archive_id", "geoid"), [(4, "b"), (2, "c")])
     assert_same_rows(reopen().read("rejected_archives").select("archive_id"), [(5,)])
@@ -70,7 +80,9 @@ def test_a_resumed_load_leaves_finished_years_alone(spark, reopen):
     load_unfinished_years(answers("1"), reopen(), Scope(2018, 2018))
     load_unfinished_years(answers("2"), reopen(), Scope(2018, 2021), years_per_commit=2)
     assert reopen().notes["finished_years"] == [2018, 2019, 2020, 2021]
-    assert_same_rows(reopen().read("observations").select("year", "rent", "run_no"), [(2018, 1.0, 1), (2019, 2.0, 2), (2021, 2.0, 2)])
+    assert_same_rows(
+        reopen().read("observations").select("year", "rent", "run_no"), [(2018, 1.0, 1), (2019, 2.0, 2), (2021, 2.0, 2)]
+    )
 
 
 def test_panel_gains_replaces_restates_and_refuses_years(spark, reopen):
@@ -96,4 +108,9 @@ def test_panel_gains_replaces_restates_and_refuses_years(spark, reopen):
 
     update("7", {2022: 1.0, 2023: 10.0, 2024: 5.0, 2025: 10.0}, [2024])
     assert_same_rows(panel(), [(2022, 1002.0, 3), (2023, 500.0, 2), (2024, 14.0, 3)])
-    assert reopen().read("wide").first().asDict() == {"district_code": "D", "rent_2022": 1002, "rent_2023": 500, "rent_2024": 14}
+    assert reopen().read("wide").first().asDict() == {
+        "district_code": "D",
+        "rent_2022": 1002,
+        "rent_2023": 500,
+        "rent_2024": 14,
+    }

@@ -107,7 +107,9 @@ def test_area_weighted_zone_rent(spark, data_dir):
 
 
 def test_nearest_zone_fallback(spark, data_dir):
-    candidates = {z["zone_id"]: z["shape"] for z in outlined_zones(data_dir, "neighborhood") if z["nta_code"] is not None}
+    candidates = {
+        z["zone_id"]: z["shape"] for z in outlined_zones(data_dir, "neighborhood") if z["nta_code"] is not None
+    }
     expected = []
     for geoid, tract in plain.tracts(data_dir).items():
         if tract["point"] and not any(zone["zone_id"] in candidates for zone in plain.zones_around(data_dir)[geoid]):
@@ -164,7 +166,9 @@ def test_dissolve_districts(spark, data_dir, tmp_path):
                 perimeter += math.dist(start, end)
             # By Euler's formula, the border's faces less the piece itself and the outside.
             n_holes += len(border) - len(links) + len(components_of(links, links)) - 1
-        expected.append((code, len(geoids), len(pieces), n_holes, float(sum(p.area for p in parts.values())), perimeter))
+        expected.append(
+            (code, len(geoids), len(pieces), n_holes, float(sum(p.area for p in parts.values())), perimeter)
+        )
     assert_same_rows(zones.dissolve_districts(spark, data_dir, str(tmp_path)), expected)
 
     for zone in Store(spark, str(tmp_path)).read("zones").collect():
@@ -288,5 +292,10 @@ def test_stage_row_counts(spark, data_dir):
         codes[record["geoid"]] |= {zone["geoid"] for zone in plain.containing(record["shape"], records)} or {None}
     n_pairs = sum(map(len, codes.values()))
     zone_years = {(code, year) for geoid, year, _ in observations for code in codes[geoid] if geoid and code}
-    expected = {"observations": len(observations), "zones": len(records), "crosswalk": n_pairs, "zone_years": len(zone_years)}
+    expected = {
+        "observations": len(observations),
+        "zones": len(records),
+        "crosswalk": n_pairs,
+        "zone_years": len(zone_years),
+    }
     assert_same_rows(rent_maps.stage_row_counts(spark, data_dir), expected.items())

@@ -34,7 +34,9 @@ def test_forecast_beats_repeating_the_last_rent_without_seeing_the_future(spark,
 
     notes, kept = Store(spark, str(tmp_path / "model")).notes, forecasts.select("geoid", "forecast_rent").collect()
     assert notes["errors"]["forecast"] == pytest.approx(error, rel=0.05)
-    assert_same_rows(RentForecaster(**notes["forecaster"]).predict(RentHistory.of(read_rents(spark, data_dir), 2022)), kept)
+    assert_same_rows(
+        RentForecaster(**notes["forecaster"]).predict(RentHistory.of(read_rents(spark, data_dir), 2022)), kept
+    )
     changed = with_other_rents(tmp_path / "tables", data_dir, lambda row: row["year"] > 2022)
     assert_same_rows(next_year_rent_forecast(spark, changed).select("geoid", "forecast_rent"), kept)
 
@@ -43,24 +45,37 @@ def test_imputed_rents_halve_the_error_without_seeing_the_held_out_ones(spark, d
     rents = plain.rents(data_dir)
     predictions = suppressed_rent_model(spark, data_dir, str(tmp_path / "model"))
     rows = predictions.collect()
-    keys = [key for key in plain.current_rows(data_dir) if key[1] in plain.YEARS and (key[0][-1] in "05" or key not in rents)]
+    keys = [
+        key
+        for key in plain.current_rows(data_dir)
+        if key[1] in plain.YEARS and (key[0][-1] in "05" or key not in rents)
+    ]
     assert_same_rows([row[:3] for row in rows], [(*key, rents.get(key)) for key in keys])
-    typical = {y: statistics.median(r for (g, year), r in rents.items() if year == y and g[-1] not in "05") for y in plain.YEARS}
+    typical = {
+        y: statistics.median(r for (g, year), r in rents.items() if year == y and g[-1] not in "05")
+        for y in plain.YEARS
+    }
     error = median_error((row.predicted_rent, row.actual_rent) for row in rows)
     assert error < 0.4 * median_error((typical[row.year], row.actual_rent) for row in rows)
 
     store = Store(spark, str(tmp_path / "model"))
     assert store.notes["errors"]["held_out"] == pytest.approx(error, rel=0.05)
-    stranger = spark.sql("SELECT '99' state, '999' county, 2020 year, 1e300 income, NULL renters, NULL rooms, NULL year_built")
+    stranger = spark.sql(
+        "SELECT '99' state, '999' county, 2020 year, 1e300 income, NULL renters, NULL rooms, NULL year_built"
+    )
     assert 0 < RentImputer.load(store).predict(stranger).first().predicted_rent < 1e5
     changed = with_other_rents(tmp_path / "tables", data_dir, lambda row: (row["tract"] or "").endswith(("0", "5")))
-    assert_same_rows(suppressed_rent_model(spark, changed).drop("actual_rent"), predictions.drop("actual_rent").collect())
+    assert_same_rows(
+        suppressed_rent_model(spark, changed).drop("actual_rent"), predictions.drop("actual_rent").collect()
+    )
 
 
 def test_clusters_explain_most_of_the_variation_in_shape(spark, data_dir, tmp_path):
     rents, factors = plain.rents(data_dir), plain.price_factors(data_dir)
     rows = rent_trajectory_clusters(spark, data_dir, str(tmp_path)).collect()
-    assert sorted(row.geoid for row in rows) == sorted({g for g, _ in rents if all((g, y) in rents for y in plain.YEARS)})
+    assert sorted(row.geoid for row in rows) == sorted(
+        {g for g, _ in rents if all((g, y) in rents for y in plain.YEARS)}
+    )
     logs = np.log([[rents[row.geoid, year] * factors[year] for year in plain.YEARS] for row in rows])
     shapes = (logs - np.median(logs, axis=1, keepdims=True)).clip(-0.5, 0.5)
     labels = np.array([row.cluster_no - 1 for row in rows])
@@ -76,7 +91,8 @@ def test_clusters_explain_most_of_the_variation_in_shape(spark, data_dir, tmp_pa
 
 
 def test_models_cope_with_a_single_flat_series(spark, tmp_path):
-    rows = [estimate(year, "36005000101", year, "1000") for year in plain.YEARS] + [estimate(1, "36005000100", 2020, None)]
+    rows = [estimate(year, "36005000101", year, "1000") for year in plain.YEARS]
+    rows.append(estimate(1, "36005000100", 2020, None))
     data_dir = write_tables(tmp_path, survey_estimates=rows, price_index=[(year, 1.0) for year in range(2009, 2026)])
     assert_same_rows(next_year_rent_forecast(spark, data_dir), [("36005000101", 1000.0, 1000.0, 1000.0)])
     assert_same_rows(suppressed_rent_model(spark, data_dir), [("36005000100", 2020, None, 1000.0)])

@@ -85,7 +85,9 @@ def test_touching_by_border_corner_and_enclave(spark):
     stutter = feet([ring((10, 0), (10, 0), (10, 10), (20, 10), (20, 0))])
     rows = [("host", host), ("host", host), ("east", stutter), ("enclave", feet([box(4, 4, 6, 6)])), ("none", None)]
     shapes = tracts(spark, [*rows, ("corner", feet([box(-5, -5, 0, 0)])), ("apart", feet([box(50, 50, 60, 60)]))])
-    assert_same_rows(shared_borders(shapes), [("east", "host", 10.0), ("enclave", "host", 8.0), ("corner", "host", 0.0)])
+    assert_same_rows(
+        shared_borders(shapes), [("east", "host", 10.0), ("enclave", "host", 8.0), ("corner", "host", 0.0)]
+    )
     assert_same_rows(neighbor_pairs(shapes), [("east", "host"), ("enclave", "host")])
 
 

@@ -29,12 +29,19 @@ def landed(tmp_path):
     answers = {
         2009: body(("36005000100", "1000"), ("36005000100", "1200"), ("36047000100", "N/A"), ("36061009900", "2000")),
         2022: body(("36005000100", None)),
-        2023: body(("36005000100", "1000"), ("36005000100", 1001), ("36047000100", "1500"), ("36047000100", "-666666666")),
+        2023: body(
+            ("36005000100", "1000"), ("36005000100", 1001), ("36047000100", "1500"), ("36047000100", "-666666666")
+        ),
         2024: body(("36005000100", None)),
     }
     for year, text in answers.items():
         write_file(tmp_path / "responses" / f"year={year}" / "state=36.json", text)
-    outlines = [("36047000100", block(1, 0)), ("36005000100", block(0, 0)), ("36081000100", None), ("36001000100", block(9, 9))]
+    outlines = [
+        ("36047000100", block(1, 0)),
+        ("36005000100", block(0, 0)),
+        ("36081000100", None),
+        ("36001000100", block(9, 9)),
+    ]
     write_file(tmp_path / "archives" / "tracts.zip", build.zip_bytes(build.layer_files(outlines)))
     return str(tmp_path / "responses"), str(tmp_path / "archives"), write_file(tmp_path / "index.csv", INDEX_CSV)
 
@@ -64,7 +71,10 @@ def test_tract_map_from_files_then_rerun_then_failure(spark, landed, tmp_path):
 
 
 def test_nationwide_map_continues_behind_the_last_finished_stage(spark, landed, tmp_path, monkeypatch):
-    zones = [(1, "A", "both", "market", degrees([block(-1, -1, 4, 3)])), (2, "B", "east", "borough", degrees([block(1, 0)]))]
+    zones = [
+        (1, "A", "both", "market", degrees([block(-1, -1, 4, 3)])),
+        (2, "B", "east", "borough", degrees([block(1, 0)])),
+    ]
     build.write_parquet(tmp_path / "zones.parquet", "zone_shapes", zones)
     arguments = (*landed[:2], str(tmp_path / "zones.parquet"), landed[2], str(tmp_path / "out"), Scope(2022, 2023))
 
@@ -79,7 +89,9 @@ def test_nationwide_map_continues_behind_the_last_finished_stage(spark, landed,
 
     assert run.row_counts == {"observations": 5, "tracts": 4, "crosswalk": 5, "zone_years": 3, "zones": 2}
     written = {
-        Path(folder).name: [json.loads(part.read_text())["properties"]["rent_2023"] for part in Path(folder).glob("part-*")]
+        Path(folder).name: [
+            json.loads(part.read_text())["properties"]["rent_2023"] for part in Path(folder).glob("part-*")
+        ]
         for folder in run.paths
     }
     assert written == {"layer=market": [1001], "layer=borough": [1500]}
@@ -99,8 +111,16 @@ def zone_map_tables(folder, zone_outline):
             estimate(4, "36005000100", 2023, "-666666666", fetched=1),
             estimate(6, "07005000100", 2009, "9000"),
         ],
-        tract_shapes=[tract("36005000100", block(0, 0)), tract("36005000200", block(2, 0)), tract("07005000100", block(0, 1))],
-        zone_shapes=[(1, "A", "a", "neighborhood", zone_outline), (2, "A", "a", "neighborhood", None), (3, "A", None, "x", zone_outline)],
+        tract_shapes=[
+            tract("36005000100", block(0, 0)),
+            tract("36005000200", block(2, 0)),
+            tract("07005000100", block(0, 1)),
+        ],
+        zone_shapes=[
+            (1, "A", "a", "neighborhood", zone_outline),
+            (2, "A", "a", "neighborhood", None),
+            (3, "A", None, "x", zone_outline),
+        ],
         price_index=LEVELS.items(),
     )
 
@@ -132,7 +152,16 @@ def test_any_table_job_runs_from_the_command_line(spark, tmp_path):
 
 
 def test_index_refuses_repeated_unsound_and_missing_years(spark):
-    rows = [(2019, 5.0), (2019, 5.0), (2020, 0.0), (2021, None), (2022, float("nan")), (2023, 4.0), (2025, 8.0), (None, 1.0)]
+    rows = [
+        (2019, 5.0),
+        (2019, 5.0),
+        (2020, 0.0),
+        (2021, None),
+        (2022, float("nan")),
+        (2023, 4.0),
+        (2025, 8.0),
+        (None, 1.0),
+    ]
     index = PriceIndex.from_table(frame(spark, "price_index", rows), 2025)
     with pytest.raises(InputError, match="for 2019, 2020, 2021, 2022, 2024$"):
         index.require(range(2019, 2026))
@@ -144,19 +173,31 @@ def test_index_refuses_repeated_unsound_and_missing_years(spark):
 def test_regional_prices_never_mix_two_series(spark):
     levels = [("00", 2020, 100.0), ("00", 2025, 200.0), ("36", 2020, 10.0), ("36", 2025, 30.0), ("07", 2020, 1.0)]
     readings = [(i, state, year, 1, cpi, build.day(0)) for i, (state, year, cpi) in enumerate(levels)]
-    withdrawn = [(8, "07", 2025, 1, 9.0, build.day(0)), (7, "07", 2025, 1, None, build.day(1)), (9, "07", 2025, 13, 9.0, build.day(0))]
+    withdrawn = [
+        (8, "07", 2025, 1, 9.0, build.day(0)),
+        (7, "07", 2025, 1, None, build.day(1)),
+        (9, "07", 2025, 13, 9.0, build.day(0)),
+    ]
     yearly = annual_levels(frame(spark, "price_readings", readings + withdrawn))
 
     def convert(*rows):
-        return with_regional_prices(frame(spark, "state string, year int, rent double", rows), "rent", yearly, 2025).collect()
+        return with_regional_prices(
+            frame(spark, "state string, year int, rent double", rows), "rent", yearly, 2025
+        ).collect()
 
-    assert_same_rows(convert(("36", 2020, 5.0), ("07", 2020, 5.0)), [("36", 2020, 5.0, "36", 15.0), ("07", 2020, 5.0, "00", 10.0)])
+    assert_same_rows(
+        convert(("36", 2020, 5.0), ("07", 2020, 5.0)), [("36", 2020, 5.0, "36", 15.0), ("07", 2020, 5.0, "00", 10.0)]
+    )
     with pytest.raises(Exception, match="covers both 2025 and 2019"):
         convert(("36", 2019, 5.0))
 
 
 def test_pivot_averages_cells_and_leaves_out_what_is_null_everywhere(spark):
-    rows = frame(spark, "zone string, year int, v double", [("a", 2011, 1.0), ("a", 2011, 2.0), ("a", 2009, 4.0), ("b", 2010, None)])
+    rows = frame(
+        spark,
+        "zone string, year int, v double",
+        [("a", 2011, 1.0), ("a", 2011, 2.0), ("a", 2009, 4.0), ("b", 2010, None)],
+    )
     wide = widen(rows, ["zone"], "v", prefix="y")
     assert wide.columns == ["zone", "y2009", "y2011"]
     assert_same_rows(wide, [("a", 4.0, 1.5)])

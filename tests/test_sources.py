@@ -32,7 +32,9 @@ def test_each_response_gets_the_first_verdict_that_applies(spark):
         (200, body(), "usable"),
     ]
     rows = [response(i, text, status=status) for i, (status, text, _) in enumerate(cases)]
-    found = parse_responses(frame(spark, "survey_responses", rows)).select("response_id", "verdict", "n_rows", "excerpt")
+    found = parse_responses(frame(spark, "survey_responses", rows)).select(
+        "response_id", "verdict", "n_rows", "excerpt"
+    )
     expected = [(i, verdict, None, text and text[:500]) for i, (_, text, verdict) in enumerate(cases[:-1])]
     assert_same_rows(found, [*expected, (len(cases) - 1, "usable", 0, None)])
 
@@ -54,7 +56,9 @@ def test_cells_are_found_by_each_files_own_header(spark, tmp_path):
 def test_history_takes_the_newest_usable_answer_and_warns_of_gaps(spark, tmp_path, caplog):
     files = {
         "year=2019/page=0&id=1&at=5.json": body(("36005000100", "1")),
-        "year=2019/page=0&id=2&at=5.json": body(("36005000100", "2"), ("36005000200", -666666666), ("36001000100", "3")),
+        "year=2019/page=0&id=2&at=5.json": body(
+            ("36005000100", "2"), ("36005000200", -666666666), ("36001000100", "3")
+        ),
         "year=2019/page=0&id=3&at=9.json": "<html>",
         "year=2019/state=07&page=0&id=4&at=9.json": body(("07005000100", "4")),
         "year=2020/page=0&id=5&status=404.json": "no data set",
@@ -63,7 +67,9 @@ def test_history_takes_the_newest_usable_answer_and_warns_of_gaps(spark, tmp_pat
     }
     for name, text in files.items():
         write_file(tmp_path / "in" / name, text)
-    folders, scope = (str(tmp_path / "in"), str(tmp_path / "out")), Scope(2018, 2021, state="36", counties=("005", "047"))
+    folders, scope = (str(tmp_path / "in"), str(tmp_path / "out")), Scope(
+        2018, 2021, state="36", counties=("005", "047")
+    )
     with caplog.at_level(logging.WARNING):
         loaded = ingest_history(spark, *folders, scope, masked=[-666666666])
     expected = [("36005000100", 2019, 2.0), ("36005000200", 2019, None), ("36047000100", 2021, None)]
@@ -85,14 +91,19 @@ def test_history_takes_the_newest_usable_answer_and_warns_of_gaps(spark, tmp_pat
 def test_price_files_are_read_by_header_name(spark, tmp_path):
     files = {
         "swapped.csv": "﻿cpi,year\r\n\r\n 1.5 , 2009\r\n0,2009\r\n",
-        "notes + more.csv": 'note,"year",cpi\n"two\nlines, ""quoted""","2010","2.5"\n,2011\n5" pipe,2012.5,x\n,10000,-1',
+        "notes + more.csv": 'note,"year",cpi\n"two\nlines, ""quoted""","2010","2.5"\n'
+        ',2011\n5" pipe,2012.5,x\n,10000,-1',
         "capitals.csv": "Year,CPI\n2009,1\n",
         "headless.csv": "2009,1\n",
     }
     for name, text in files.items():
         write_file(tmp_path / name, text)
     notes = [(1, 2010, 2.5), (2, 2011, None), (3, None, None), (4, None, -1.0)]
-    expected = [("swapped.csv", 1, 2009, 1.5), ("swapped.csv", 2, 2009, 0.0), *(("notes + more.csv", *row) for row in notes)]
+    expected = [
+        ("swapped.csv", 1, 2009, 1.5),
+        ("swapped.csv", 2, 2009, 0.0),
+        *(("notes + more.csv", *row) for row in notes),
+    ]
     assert_same_rows(scan_price_files(spark, str(tmp_path)), expected)
 
 
@@ -110,9 +121,13 @@ def test_damaged_archives_are_reported_not_raised(spark):
         (good[:45] + bytes(8) + good[53:], "bad_records"),
         (build.zip_bytes({"z_draft.shp": b"", **files}), "readable"),
     ]
-    archives = frame(spark, "tract_archives", [(i, "a.zip", "36", content, build.day(0)) for i, (content, _) in enumerate(cases)])
+    archives = frame(
+        spark, "tract_archives", [(i, "a.zip", "36", content, build.day(0)) for i, (content, _) in enumerate(cases)]
+    )
     found = archive_reports(decode_archives(archives)).select("archive_id", "verdict", "n_records", "n_null_shapes")
-    expected = [(i, verdict, *((2, 1) if verdict == "readable" else (None, None))) for i, (_, verdict) in enumerate(cases)]
+    expected = [
+        (i, verdict, *((2, 1) if verdict == "readable" else (None, None))) for i, (_, verdict) in enumerate(cases)
+    ]
     assert_same_rows(found, expected)
 
 
@@ -148,14 +163,22 @@ def test_a_zip_and_its_unpacked_folder_are_one_sheet(spark, tmp_path):
 def test_zone_files_are_loaded_feature_by_feature(spark, tmp_path):
     with_height = [[*point, 30.0] for point in box(0, 0, 1, 2)]
     features = [
-        {"geometry": {"coordinates": [with_height], "type": "Polygon"}, "properties": {"nta_name": '東 "q"\n', "nta_code": "A"}},
-        {"properties": None, "geometry": {"type": "MultiPolygon", "coordinates": [[box(0, 0, 1, 1)], [box(2, 2, 3, 3)[:3]]]}},
+        {
+            "geometry": {"coordinates": [with_height], "type": "Polygon"},
+            "properties": {"nta_name": '東 "q"\n', "nta_code": "A"},
+        },
+        {
+            "properties": None,
+            "geometry": {"type": "MultiPolygon", "coordinates": [[box(0, 0, 1, 1)], [box(2, 2, 3, 3)[:3]]]},
+        },
         {"properties": {"nta_code": "A"}, "geometry": {"type": "Point", "coordinates": [1, 2]}},
         {"geometry": {"type": "Polygon", "coordinates": []}},
         {"properties": {"nta_code": "B"}, "geometry": None},
     ]
     good = json.dumps({"features": features, "type": "FeatureCollection"}, indent=1)
-    for file_id, text in enumerate([good, good[:-40], '{"type":"Topology","features":[{}]}', '{"type":"FeatureCollection"}']):
+    for file_id, text in enumerate(
+        [good, good[:-40], '{"type":"Topology","features":[{}]}', '{"type":"FeatureCollection"}']
+    ):
         write_file(tmp_path / "in" / f"id={file_id}.geojson", text)
     expected = [
         (0, 1, "A", '東 "q"\n', "Polygon", 1, 5, 0.0, 0.0, 1.0, 2.0),

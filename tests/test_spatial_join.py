@@ -73,7 +73,9 @@ def test_crosswalk_keeps_every_tract_and_counts_copies_once(spark):
     ]
     zones = build.frame(spark, "zone_shapes", [(i, code, name, "x", g) for i, (code, name, g) in enumerate(rows)])
     unmatched = [(geoid, None, None) for geoid in ("split", *dict(absent))]
-    assert_same_rows(build_crosswalk(tracts, zones), [("in", "A", "a"), ("in", "A", None), ("in", "B", "in feet"), *unmatched])
+    assert_same_rows(
+        build_crosswalk(tracts, zones), [("in", "A", "a"), ("in", "A", None), ("in", "B", "in feet"), *unmatched]
+    )
 
 
 def test_without_zones_each_tract_contains_itself_and_those_inside_it(spark):
@@ -140,7 +142,9 @@ def test_nearest_outlines_equal_brute_force_at_any_distance(spark, scene):
     points = [*points, (4e6, -7e6), (45_000.0, 3.0), (-1e7, 0.0)]
     outlines = prepare_outlines(build.zones(spark, zones))
     located = build.frame(spark, "id int, x double, y double", [(i, *point) for i, point in enumerate(points)])
-    found = nearest_outlines(located, "id", outlines, tie_ft=0.001).join(outlines.attributes("b_id", "nta_code"), "b_id")
+    found = nearest_outlines(located, "id", outlines, tie_ft=0.001).join(
+        outlines.attributes("b_id", "nta_code"), "b_id"
+    )
     expected, shapes = [], {code: Shape.in_plane(zone) for code, zone in zones.items()}
     for i, point in enumerate(points):
         distances = {code: shape.distance_to(point) for code, shape in shapes.items()}

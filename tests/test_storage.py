@@ -40,6 +40,17 @@ def test_an_empty_table_keeps_its_columns(spark, tmp_path):
     assert store.read("panel").dtypes == [("year", "int"), ("label", "string")] and store.read("panel").isEmpty()
 
 
+def test_the_newest_of_many_commits_is_found_and_appends_are_gathered(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tractloom.storage.store._MOST_APPENDS", 3)
+    for version in range(10):
+        store = Store(spark, str(tmp_path))
+        assert store.version == version
+        store.append("log", yearly(spark, (version, "entry")))
+        store.commit()
+    assert len(store.folders("log")) <= 3
+    assert_same_rows(store.read("log"), [(version, "entry") for version in range(10)])
+
+
 def test_a_stale_writer_cannot_commit(spark, tmp_path):
     first, second = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
     first.commit()
@@ -94,6 +105,8 @@ def test_collection_is_valid_geojson_in_degrees(spark, tmp_path):
 def test_features_keep_their_order_across_parts_and_splits(spark, settings, tmp_path):
     settings({"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     target = str(tmp_path / "map.geojson")
-    write_collection(tracts(spark, {f"{i * 7 % 300:03}": degrees([block(i, 0)]) for i in range(300)}), target, ["geoid"])
+    write_collection(
+        tracts(spark, {f"{i * 7 % 300:03}": degrees([block(i, 0)]) for i in range(300)}), target, ["geoid"]
+    )
     found = read_written_collection(spark, target, "geoid string").select("geoid", "feature_no")
     assert_same_rows(found, [(f"{i:03}", i + 1) for i in range(300)])

@@ -59,17 +59,33 @@ def test_fetches_count_once_on_the_day_they_were_made(deliver):
 
 def test_a_revision_withdraws_the_rent_it_replaces(spark, deliver):
     members = frame(spark, "geoid string, district_code string", [(A, "both"), (B, "both"), (B, "one"), (C, "other")])
-    follow = partial(follow_district_rents, members=members, index=PriceIndex({2020: 1.0, 2025: 2.0}, 2025), years=range(2020, 2021))
-    first = [estimate(1, A, 2020, "100", 1), estimate(2, B, 2020, "200", 1), estimate(3, C, 2020, "5", 1), estimate(4, C, 2024, "5")]
+    follow = partial(
+        follow_district_rents, members=members, index=PriceIndex({2020: 1.0, 2025: 2.0}, 2025), years=range(2020, 2021)
+    )
+    first = [
+        estimate(1, A, 2020, "100", 1),
+        estimate(2, B, 2020, "200", 1),
+        estimate(3, C, 2020, "5", 1),
+        estimate(4, C, 2024, "5"),
+    ]
     store = deliver(follow, "survey_estimates", first)
-    assert_same_rows(store.read("district_rents"), [("both", 2020, 2, 300.0), ("one", 2020, 1, 400.0), ("other", 2020, 1, 10.0)])
-    store = deliver(follow, "survey_estimates", [estimate(5, B, 2020, "-666666666", 2), estimate(6, A, 2020, "9", 0), first[1]])
+    assert_same_rows(
+        store.read("district_rents"), [("both", 2020, 2, 300.0), ("one", 2020, 1, 400.0), ("other", 2020, 1, 10.0)]
+    )
+    store = deliver(
+        follow, "survey_estimates", [estimate(5, B, 2020, "-666666666", 2), estimate(6, A, 2020, "9", 0), first[1]]
+    )
     assert_same_rows(store.read("district_rents"), [("both", 2020, 1, 200.0), ("other", 2020, 1, 10.0)])
 
 
 def test_alerts_open_and_close_whatever_the_order_of_arrival(deliver):
     send = partial(deliver, follow_revision_alerts, "survey_estimates")
-    first = [estimate(1, A, 2020, "100", 1), estimate(2, A, 2020, "106", 2), estimate(3, B, 2020, "50", 5), estimate(4, C, 2019, "70", 1)]
+    first = [
+        estimate(1, A, 2020, "100", 1),
+        estimate(2, A, 2020, "106", 2),
+        estimate(3, B, 2020, "50", 5),
+        estimate(4, C, 2019, "70", 1),
+    ]
     assert_same_rows(send(first).read("alerts"), [(A, 2020, 2, 100.0, 106.0, "moved")])
     second = [estimate(5, A, 2020, "105", 3), estimate(6, B, 2020, "N/A", 0), estimate(7, C, 2019, "0", 1), *first]
     expected = [(B, 2020, 2, None, 50.0, "supplied"), (C, 2019, 2, 70.0, None, "withdrawn")]

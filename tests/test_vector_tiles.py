@@ -62,7 +62,8 @@ def decode(tile: bytes):
 
 def on_map(polygons, zoom) -> Shape:
     def place(lon, lat):
-        return (lon + 180) / 360 * EXTENT * 2**zoom, (1 - math.asinh(math.tan(math.radians(lat))) / math.pi) / 2 * EXTENT * 2**zoom
+        side = EXTENT * 2**zoom
+        return (lon + 180) / 360 * side, (1 - math.asinh(math.tan(math.radians(lat))) / math.pi) / 2 * side
 
     return Shape([[[place(*point) for point in points] for points in polygon] for polygon in polygons])
 
@@ -73,13 +74,21 @@ def assert_area_is_kept(drawn, shape: Shape):
 
 
 def tiles_of(spark, outlines, zooms, **options):
-    columns = {"layer": F.lit("test"), "feature_key": F.col("geoid"), "min_zoom": F.lit(zooms[0]), "max_zoom": F.lit(zooms[-1])}
+    columns = {
+        "layer": F.lit("test"),
+        "feature_key": F.col("geoid"),
+        "min_zoom": F.lit(zooms[0]),
+        "max_zoom": F.lit(zooms[-1]),
+    }
     return encode_tiles(cut_into_tiles(tracts(spark, outlines).withColumns(columns)), ["geoid"], **options).collect()
 
 
 def test_tiles_add_up_to_the_outline_at_every_zoom(spark):
     hook = ring((-74, 41), (-73.8, 41.01), (-73.8, 41.2), (-73.85, 41.2), (-73.86, 41.05), (-74, 41.1))
-    outlines = {"frame": degrees([block(0, 0, 40, 40)[::-1], block(5, 5, 30, 30)]), "hook": degrees([hook], [block(90, 0)])}
+    outlines = {
+        "frame": degrees([block(0, 0, 40, 40)[::-1], block(5, 5, 30, 30)]),
+        "hook": degrees([hook], [block(90, 0)]),
+    }
     drawn = Counter()
     for row in tiles_of(spark, {**outlines, "absent": None}, range(0, 15)):
         for _, properties, polygons in decode(row.tile):
@@ -111,7 +120,9 @@ def test_built_tiles_carry_every_tract_and_zone_with_its_rents(spark, data_dir):
                 drawn[code] += Shape(polygons).common_area(TILE_SQUARE)
                 real = {f"rent_{y}": round(rents[code, y] * factors[y]) for y in plain.YEARS if (code, y) in rents}
                 assert properties == {"nta_code": code, "nta_name": f"Tract {code}", **real}
-    assert zones_seen == {(zoom, z["layer"], z["nta_code"]) for z in plain.zones(data_dir) if z["shape"] for zoom in range(8, 15)}
+    assert zones_seen == {
+        (zoom, z["layer"], z["nta_code"]) for z in plain.zones(data_dir) if z["shape"] for zoom in range(8, 15)
+    }
     for geoid, tract in plain.tracts(data_dir).items():
         if tract["shape"]:
             assert_area_is_kept(drawn.pop(geoid), on_map(tract["geometry"]["polygons"], 14))

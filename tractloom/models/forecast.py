@@ -63,7 +63,9 @@ class RentForecaster:
     @classmethod
     def fit(cls, history: RentHistory) -> RentForecaster:
         origins = range(history.last_year - _TRAINING_YEARS, history.last_year)
-        cases = ", ".join(f"array({', '.join(history.terms(year))}), {history.lead_sql(year + 1, 1)}" for year in origins)
+        cases = ", ".join(
+            f"array({', '.join(history.terms(year))}), {history.lead_sql(year + 1, 1)}" for year in origins
+        )
         examples = history.tracts.selectExpr(f"stack({len(origins)}, {cases}) AS (terms, next_lead)")
         terms = [f"terms[{position}]" for position in range(len(_LOOKBACKS))]
         return cls(fit_weights(examples.where(f"abs(next_lead) < {_JUMP}"), terms, "next_lead"))

@@ -50,7 +50,9 @@ class RentImputer:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_rent``, in the dollars of each row's year."""
         offset = limited_sql(weighted_sum_sql(self._terms(), self.weights), 2 * _OUTLYING)
-        return self._with_means(rows).selectExpr(*rows.columns, dollars_sql(f"means[0] + {offset}") + " AS predicted_rent")
+        return self._with_means(rows).selectExpr(
+            *rows.columns, dollars_sql(f"means[0] + {offset}") + " AS predicted_rent"
+        )
 
     def save(self, store: Store) -> None:
         store.replace("place_means", self.places)

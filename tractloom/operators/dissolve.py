@@ -77,7 +77,7 @@ def dissolve(members: DataFrame, key: str, vertices_per_row: int = VERTICES_PER_
         edges = materialize(_cut_into_strips(edges, parts.join(overlong, "node"), n_strips))
         pieces = _link(edges)
 
-    polygons = join_groups(_trace(edges, pieces, key), totals, [key], "n_outer", "component", vertices_per_row)
+    polygons = join_groups(_trace(edges, pieces, key), totals, [key], size="n_outer", spread_by="component")
     outlines = (
         polygons.groupBy(key, F.expr(f"pmod(xxhash64(polygon[0][0]), ceil(n_outer / {vertices_per_row}))"))
         .agg(F.expr("sort_array(collect_list(polygon)) AS polygons"))

@@ -7,28 +7,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_TASK = 1_000_000
+from tractloom.parallel import task_count
+
+# No group below this many rows is worth splitting.
+_SMALLEST_HOT_GROUP = 20_000
 _MOST_HOT_GROUPS = 10_000
 
 
-def join_groups(
-    rows: DataFrame,
-    groups: DataFrame,
-    keys: Sequence[str],
-    size: str,
-    spread_by: str,
-    rows_per_task: int = ROWS_PER_TASK,
-) -> DataFrame:
+def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, spread_by: str) -> DataFrame:
     """Add to each row the columns of its group, or nulls if it has none.
 
-    ``groups`` should be a stored table with one row per group, and ``size`` is SQL for the
-    group's rows. A group too large for one task is salted by ``spread_by``, SQL that varies within
-    it. Only the keys of those groups are broadcast, and by their share of all rows there are fewer
-    than 10,000.
+    ``groups`` should be a stored table with one row per group, and ``size`` is SQL for how many
+    rows the group has. A group with more than one task's share of all rows is salted by
+    ``spread_by``, SQL that varies within it. Only the keys of those groups are broadcast, and
+    since each holds such a share there are fewer than 10,000.
     """
     keys = list(keys)
     largest, total = groups.selectExpr(f"coalesce(max({size}), 0)", f"coalesce(sum({size}), 0)").first()
-    limit = max(rows_per_task, total // _MOST_HOT_GROUPS)
+    limit = max(_SMALLEST_HOT_GROUP, total // min(task_count(rows.sparkSession), _MOST_HOT_GROUPS))
     if largest <= limit:
         return rows.join(groups, keys, "left")
     n_salts = f"greatest(ceil({size} / {limit}), 1)"

@@ -142,7 +142,8 @@ def tract_attribute_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per tract and catalogue rule that it breaks. A null breaks any rule that reads it."""
     lowest, highest = TRACT_CODE_RANGE
     sound_code = rf"tractce RLIKE r'^[0-9]{{6}}\z' AND tractce BETWEEN '{lowest}' AND '{highest}'"
-    number = "concat(trim(LEADING '0' FROM left(tractce, 4)), IF(tractce LIKE '%00', '', concat('.', right(tractce, 2))))"
+    suffix = "IF(tractce LIKE '%00', '', concat('.', right(tractce, 2)))"
+    number = f"concat(trim(LEADING '0' FROM left(tractce, 4)), {suffix})"
     rules = {
         "geoid": F.expr("geoid = concat(statefp, countyfp, tractce)"),
         "tract_code": F.expr(sound_code),

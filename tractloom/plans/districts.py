@@ -37,7 +37,10 @@ def approx_district_median(spark: SparkSession, data_dir: str, rank_error: float
         read_rents(spark, data_dir)
         .join(read_members(spark, data_dir), "geoid")
         .groupBy(*DISTRICT_YEAR)
-        .agg(F.expr("count(*) AS n_rents"), F.expr(f"percentile_approx(rent, 0.5, {round(1 / rank_error)}) AS approx_median"))
+        .agg(
+            F.expr("count(*) AS n_rents"),
+            F.expr(f"percentile_approx(rent, 0.5, {round(1 / rank_error)}) AS approx_median"),
+        )
     )
 
 

@@ -50,7 +50,9 @@ def next_year_rent_forecast(
     return forecasts
 
 
-def suppressed_rent_model(spark: SparkSession, data_dir: str, out: str | None = None, scope: Scope = NATION) -> DataFrame:
+def suppressed_rent_model(
+    spark: SparkSession, data_dir: str, out: str | None = None, scope: Scope = NATION
+) -> DataFrame:
     """Predict the missing rents, and for comparison those of the held-out tracts ending in 0 or 5.
 
     The store keeps the model, for ``RentImputer.load``, and notes its median relative error.

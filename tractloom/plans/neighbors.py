@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tractloom.functions.projection import to_lonlat
 from tractloom.operators.adjacency import both_ways, neighbor_pairs, shared_borders
 from tractloom.operators.components import connected_components
+from tractloom.operators.crosswalk import tract_outlines
 from tractloom.operators.fill import fill_from_neighbors
 from tractloom.operators.quantiles import Cut, exact_cuts, exact_median
 from tractloom.operators.series import sorted_median_sql
@@ -133,14 +134,17 @@ def high_rent_regions(spark: SparkSession, data_dir: str, year: int = NATION.end
     """The connected regions of the most expensive quarter of tracts, one row per such tract."""
     tracts = read_table(spark, data_dir, "tract_shapes")
     of_year = read_rents(spark, data_dir, Scope(year, year)).select("geoid", "rent")
-    rents = materialize(of_year.join(tracts, "geoid", "left_semi"))
+    rents = materialize(of_year.join(tracts.select("geoid").distinct(), "geoid"))
     threshold = exact_cuts(rents, [], "rent", {"threshold": Cut(3, 4)}).first().threshold
     expensive = rents.where(F.col("rent") >= threshold)
-    components = connected_components(neighbor_pairs(tracts.join(expensive, "geoid", "left_semi")))
+    outlines = tract_outlines(tracts).join(expensive, "geoid", "left_semi")
+    components = connected_components(neighbor_pairs(outlines))
     members = expensive.join(components.withColumnRenamed("node", "geoid"), "geoid", "left").selectExpr(
         "geoid", "rent", "coalesce(component, geoid) AS region"
     )
-    return _describe_groups(members, "region").selectExpr("geoid", "group_id AS region_id", "n_tracts", "median AS region_rent")
+    return _describe_groups(members, "region").selectExpr(
+        "geoid", "group_id AS region_id", "n_tracts", "median AS region_rent"
+    )
 
 
 def neighbor_rent_fill(spark: SparkSession, data_dir: str, scope: Scope = _SINCE_REDRAWING) -> DataFrame:
@@ -149,7 +153,8 @@ def neighbor_rent_fill(spark: SparkSession, data_dir: str, scope: Scope = _SINCE
     ``fill_round`` is the number of steps to the nearest tract with a rent of its own.
     """
     tracts = read_table(spark, data_dir, "tract_shapes").where(scope.has_place("statefp", "countyfp"))
-    wanted = tracts.select("geoid").distinct().selectExpr("geoid", f"explode(sequence({scope.start}, {scope.end})) AS year")
+    each_year = F.expr(f"explode(sequence({scope.start}, {scope.end}))")
+    wanted = tracts.select("geoid").distinct().withColumn("year", each_year)
     rents = read_rents(spark, data_dir, scope).selectExpr("geoid", "year", "rent AS value")
     filled = fill_from_neighbors(wanted.join(rents, ["geoid", "year"], "left"), neighbor_pairs(tracts))
     return filled.selectExpr("geoid", "year", "value AS rent", "step AS fill_round")
@@ -173,5 +178,7 @@ def contiguous_zone_design(
         .join(rents.selectExpr("geoid", "ln(rent) AS value"), "geoid", "left")
     )
     members = design_zones(located, neighbor_pairs(tracts), sizes).drop("value").join(rents, "geoid", "left")
-    zones = _describe_groups(members, "zone").selectExpr("geoid", "rent", "group_id AS zone_code", "n_tracts", "median AS zone_rent")
+    zones = _describe_groups(members, "zone").selectExpr(
+        "geoid", "rent", "group_id AS zone_code", "n_tracts", "median AS zone_rent"
+    )
     return publish(zones, "designed_zones", out)

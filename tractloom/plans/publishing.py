@@ -149,11 +149,14 @@ def vector_tile_build(
         lambda: materialize(build_crosswalk(tracts, zones)),
     )
     properties = [*ZONE_KEYS, *(f"rent_{year}" for year in scope.years)]
-    shared = [*properties, "geometry", f"{max(zooms)} AS max_zoom"]
+
+    def drawn(rows: DataFrame, layer: str, key: str, first_zoom: int) -> DataFrame:
+        shown = (f"{first_zoom} AS min_zoom", f"{max(zooms)} AS max_zoom")
+        return rows.selectExpr(*properties, "geometry", f"{layer} AS layer", f"{key} AS feature_key", *shown)
 
     panel = zone_panel(rents, crosswalk, zones, index, scope.years)
-    features = panel.zones.selectExpr(*shared, "layer", "concat('zone ', zone_id) AS feature_key", f"{min(zooms)} AS min_zoom")
+    features = drawn(panel.zones, "layer", "concat('Zone ', zone_id)", min(zooms))
     if tracts_from_zoom <= max(zooms):
-        first_zoom = str(max(tracts_from_zoom, min(zooms)))
-        features = features.union(_tract_features(tracts, rents, index, scope).selectExpr(*shared, "'tract'", "nta_name", first_zoom))
+        tract_rents = _tract_features(tracts, rents, index, scope)
+        features = features.union(drawn(tract_rents, "'tract'", "nta_name", max(tracts_from_zoom, min(zooms))))
     return publish(encode_tiles(cut_into_tiles(features), properties), "tiles", out, by="zoom")

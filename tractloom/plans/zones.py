@@ -108,10 +108,10 @@ def dissolve_districts(spark: SparkSession, data_dir: str, out: str | None = Non
     """Unite each district's tracts into an outline, store those as zones, and measure them."""
     districts = unite_districts(spark, data_dir)
     publish(districts.outlines, "zones", out)
-    outlined = read_table(spark, data_dir, "tract_shapes").where(has_outline())
+    outlined = read_table(spark, data_dir, "tract_shapes").where(has_outline()).select("geoid").distinct()
     return (
         read_members(spark, data_dir)
-        .join(outlined, "geoid", "left_semi")
+        .join(outlined, "geoid")
         .groupBy("district_code")
         .agg(F.expr("count(*) AS n_tracts"))
         .join(districts.measures, "district_code")

@@ -64,7 +64,9 @@ def follow_fetch_health(spark: SparkSession, inbox: Inbox, root: str) -> Streami
             F.expr("count_if(verdict = 'no_answer') AS n_no_answer"),
             F.expr("count_if(verdict = 'http_error') AS n_http_error"),
         )
-        .selectExpr("*", "n_responses - n_usable - n_no_answer - n_http_error AS n_unreadable", "year(fetch_day) AS year")
+        .selectExpr(
+            "*", "n_responses - n_usable - n_no_answer - n_http_error AS n_unreadable", "year(fetch_day) AS year"
+        )
     )
 
     def merge(store: Store, days: DataFrame, years: list[int]) -> None:
