@@ -1,8 +1,9 @@
 """Next year's rent of each tract.
 
 In logarithms, the forecast is the last rent, plus the market's latest growth, plus a weighted sum
-of how far the tract outran the market over the last one, two, three and five years. The weights are
-learned from the three years before. They pull last year's noise back and carry a long trend on.
+of how far the tract outran the market over the last one, two, three and five years. The weights
+pull last year's noise back and carry a long trend on. They are learned from the latest change alone:
+local booms end, and weights from earlier years go on extending them.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from tractloom.operators.panel import widen
 from tractloom.storage.scratch import materialize_and_measure
 
 _LOOKBACKS = (1, 2, 3, 5)
-_TRAINING_YEARS = 3
 # A logarithm that moves this much in a year is a slip, such as a misplaced digit, and no trend.
 _JUMP = 0.3
 
@@ -32,7 +32,7 @@ class RentHistory:
 
     @staticmethod
     def years_until(last_year: int) -> range:
-        return range(last_year - _TRAINING_YEARS - max(_LOOKBACKS), last_year + 1)
+        return range(last_year - 1 - max(_LOOKBACKS), last_year + 1)
 
     @classmethod
     def of(cls, rents: DataFrame, last_year: int) -> RentHistory:
@@ -50,8 +50,12 @@ class RentHistory:
         return f"(log_{year} - log_{year - lookback} - {double_literal(market)})"
 
     def terms(self, year: int) -> list[str]:
-        leads = ((self.lead_sql(year, lookback), lookback) for lookback in _LOOKBACKS)
-        return [f"IF(abs({lead}) < {_JUMP} * sqrt({lookback}), {lead}, 0)" for lead, lookback in leads]
+        """One lead per lookback. A shorter one stands in for a lead that is missing or a slip."""
+        terms = ["0D"]
+        for lookback in _LOOKBACKS:
+            lead = self.lead_sql(year, lookback)
+            terms.append(f"IF(abs({lead}) < {_JUMP} * sqrt({lookback}), {lead}, {terms[-1]})")
+        return terms[1:]
 
 
 @dataclass(frozen=True)
@@ -62,13 +66,9 @@ class RentForecaster:
 
     @classmethod
     def fit(cls, history: RentHistory) -> RentForecaster:
-        origins = range(history.last_year - _TRAINING_YEARS, history.last_year)
-        cases = ", ".join(
-            f"array({', '.join(history.terms(year))}), {history.lead_sql(year + 1, 1)}" for year in origins
-        )
-        examples = history.tracts.selectExpr(f"stack({len(origins)}, {cases}) AS (terms, next_lead)")
-        terms = [f"terms[{position}]" for position in range(len(_LOOKBACKS))]
-        return cls(fit_weights(examples.where(f"abs(next_lead) < {_JUMP}"), terms, "next_lead"))
+        latest = history.lead_sql(history.last_year, 1)
+        examples = history.tracts.where(f"abs({latest}) < {_JUMP}")
+        return cls(fit_weights(examples, history.terms(history.last_year - 1), latest))
 
     def predict(self, history: RentHistory) -> DataFrame:
         """``(geoid, forecast_rent)`` for the year after, for each tract with a rent in the last."""

@@ -154,6 +154,11 @@ def simplify_zone_outlines(
         .selectExpr("zone_id", "p", "posexplode(arrays_zip(rings, kept)) AS (r, ring)")
         .selectExpr("zone_id", "p", "r", "inline(arrays_zip(ring.rings, ring.kept)) AS (vertex, v)")
         .selectExpr(
-            "zone_id", "p + 1 AS polygon_no", "r + 1 AS ring_no", "v + 1 AS vertex_no", "vertex[0] AS x", "vertex[1] AS y"
+            "zone_id",
+            "p + 1 AS polygon_no",
+            "r + 1 AS ring_no",
+            "v + 1 AS vertex_no",
+            "vertex[0] AS x",
+            "vertex[1] AS y",
         )
     )
