@@ -35,7 +35,7 @@ def landed(tmp_path):
         2024: body(("36005000100", None)),
     }
     for year, text in answers.items():
-        write_file(tmp_path / "responses" / f"year={year}" / "state=36.json", text)
+        write_file(tmp_path / "responses" / f"year={year}" / "answer.json", text)
     outlines = [
         ("36047000100", block(1, 0)),
         ("36005000100", block(0, 0)),

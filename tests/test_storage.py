@@ -64,7 +64,7 @@ def test_only_steps_made_inside_the_block_are_released(spark):
         return Path(path.removeprefix("file:"))
 
     outside = file_of(materialize(spark.range(1, numPartitions=1)))
-    with releasing_steps(spark):
+    with releasing_steps():
         inside = file_of(materialize(spark.range(1, numPartitions=1)))
         assert inside.exists() and inside.is_relative_to(shared_folder(spark))
     assert outside.exists() and not inside.exists()

@@ -133,7 +133,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tractloom").setLevel(logging.INFO)
     spark = build_session()
     try:
-        with releasing_steps(spark):
+        with releasing_steps():
             print(*options.action(spark, options), sep="\n")
     except InputError as fault:
         print(f"error: {fault}", file=sys.stderr)

@@ -9,15 +9,6 @@ _STRICT_OPTIONS = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers',
                          'columnNameOfCorruptRecord', 'damaged')"""
 
 
-def evaluated_once(value: Column) -> Column:
-    """The same value as a one-row generator, for use in ``select`` or ``withColumn``.
-
-    The optimizer copies a plain expression into every filter that reads its result, which repeats
-    costly parsing. It leaves the output of a generator alone.
-    """
-    return F.explode(F.array(value))
-
-
 def complete_json(text: str, schema: str) -> Column:
     """The parsed document, or null unless the text is exactly one JSON value of that schema.
 

@@ -59,15 +59,23 @@ _LATITUDE_SERIES = (
 )
 
 
-def _projected(vertices: str) -> str:
-    """SQL that takes an array of [lon, lat] to feet, by way of polar coordinates at the apex."""
-    e_sine = f"{_d(_E)} * sin(radians(v[1]))"
-    radius = f"""{_d(_APEX_TO_EQUATOR)} * pow(tan(radians(45D - v[1] / 2))
+def _polar(lon: str, lat: str) -> tuple[str, str]:
+    """SQL for a point's distance from the cone's apex, in feet, and its angle there."""
+    e_sine = f"{_d(_E)} * sin(radians({lat}))"
+    radius = f"""{_d(_APEX_TO_EQUATOR)} * pow(tan(radians(45D - {lat} / 2))
         * pow((1 + {e_sine}) / (1 - {e_sine}), {_d(_E / 2)}), {_d(_CONE)})"""
-    angle = f"{_d(_CONE)} * radians(v[0] - {_d(ORIGIN_LONGITUDE)})"
-    return f"""transform(
-        transform({vertices}, v -> named_struct('radius', {radius}, 'angle', {angle})),
-        p -> array({_d(_APEX_X)} + p.radius * sin(p.angle), {_d(_APEX_Y)} - p.radius * cos(p.angle)))"""
+    return radius, f"{_d(_CONE)} * radians({lon} - {_d(ORIGIN_LONGITUDE)})"
+
+
+def _cartesian(radius: str, angle: str) -> tuple[str, str]:
+    return f"{_d(_APEX_X)} + {radius} * sin({angle})", f"{_d(_APEX_Y)} - {radius} * cos({angle})"
+
+
+def _projected(vertices: str) -> str:
+    """SQL that takes an array of [lon, lat] to feet, computing each radius only once."""
+    radius, angle = _polar("v[0]", "v[1]")
+    return f"""transform(transform({vertices}, v -> named_struct('radius', {radius}, 'angle', {angle})),
+                         p -> array({', '.join(_cartesian('p.radius', 'p.angle'))}))"""
 
 
 def _unprojected(vertices: str) -> str:
@@ -109,6 +117,7 @@ def to_lonlat(geometry: str = "geometry") -> Column:
     return _converted(geometry, WGS84, f"{geometry}.polygons", unprojected)
 
 
-def point_to_plane(lon: str, lat: str) -> Column:
-    """One point as ``[x, y]`` in EPSG:2263 feet."""
-    return F.expr(_projected(f"array(array({lon}, {lat}))") + "[0]")
+def point_to_plane(lon: str, lat: str) -> tuple[Column, Column]:
+    """One point's ``x`` and ``y`` in EPSG:2263 feet."""
+    x, y = _cartesian(*_polar(lon, lat))
+    return F.expr(x), F.expr(y)

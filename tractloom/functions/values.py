@@ -14,6 +14,15 @@ def double_literal(value: float) -> str:
     return f"({float(value)!r}D)"
 
 
+def evaluated_once(value: Column) -> Column:
+    """The same value as a one-row generator, for use in ``select`` or ``withColumn``.
+
+    The optimizer copies a plain expression into every filter that reads its result, which repeats
+    costly work. It leaves the output of a generator alone.
+    """
+    return F.explode(F.array(value))
+
+
 def _number_above(text: str, floor: str) -> Column:
     value = f"try_cast({text} AS double)"
     return F.expr(

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tractloom.functions.projection import to_plane
+from tractloom.functions.projection import to_lonlat
 from tractloom.operators.crosswalk import tract_outlines
-from tractloom.operators.outlines import edges_of, rings_of, upward
+from tractloom.operators.outlines import edges_of, edges_to_plane, rings_of, upward
 
 
 def neighbor_pairs(tracts: DataFrame) -> DataFrame:
@@ -41,27 +41,24 @@ def shared_borders(tracts: DataFrame) -> DataFrame:
     Tracts are joined on their vertices, and every match belongs to a pair of the result. Matching
     uses the stored coordinates, which no executor's arithmetic has touched.
     """
-    in_plane = tract_outlines(tracts).withColumn("plane", to_plane())
-    rings = in_plane.selectExpr(
-        "geoid", "inline(arrays_zip(flatten(geometry.polygons), flatten(plane.polygons))) AS (ring, feet)"
-    )
-    before = "ring[IF(i = 0, size(ring) - 2, i - 1)]"
+    rings = rings_of(tract_outlines(tracts).withColumn("geometry", to_lonlat()), ["geoid"])
     corners = rings.selectExpr(
         "geoid",
-        f"""inline(transform(sequence(0, size(ring) - 2), i -> named_struct(
-              'x', ring[i][0], 'y', ring[i][1],
-              'next_x', ring[i + 1][0], 'next_y', ring[i + 1][1],
-              'last_x', {before}[0], 'last_y', {before}[1],
-              'next_ft', hypot(feet[i + 1][0] - feet[i][0], feet[i + 1][1] - feet[i][1]))))""",
+        """inline(arrays_zip(slice(ring, 1, size(ring) - 1), slice(ring, 2, size(ring)),
+                             concat(slice(ring, 3, size(ring)), slice(ring, 2, 1)))) AS (last, here, next)""",
+    )
+    leaving = corners.selectExpr("geoid AS geoid_a", "here[0] AS x1", "here[1] AS y1", "next[0] AS x2", "next[1] AS y2")
+    passing = corners.selectExpr(
+        "geoid AS geoid_b",
+        "here[0] AS x1",
+        "here[1] AS y1",
+        *(f"{end}[{i}] AS {end}_{axis}" for end in ("last", "next") for i, axis in enumerate("xy")),
     )
-    # Packing the columns gives both sides the same shuffle, which Spark then runs only once.
-    packed = corners.selectExpr("x", "y", "array(struct(* EXCEPT (x, y))) AS corner").hint("merge")
-    same_edge = "(a.next_x = b.next_x AND a.next_y = b.next_y) OR (a.next_x = b.last_x AND a.next_y = b.last_y)"
+    # The hint keeps Spark from broadcasting a side whose size it judges before the vertices fan out.
+    met = leaving.join(passing.hint("merge"), ["x1", "y1"]).where("geoid_a < geoid_b")
+    is_shared = "(x2 = next_x AND y2 = next_y) OR (x2 = last_x AND y2 = last_y)"
     return (
-        packed.alias("one")
-        .join(packed.alias("other"), ["x", "y"])
-        .selectExpr("one.corner[0] AS a", "other.corner[0] AS b")
-        .where("a.geoid < b.geoid")
-        .groupBy(F.expr("a.geoid AS geoid_a"), F.expr("b.geoid AS geoid_b"))
-        .agg(F.expr(f"sum(IF({same_edge}, a.next_ft, 0)) AS shared_ft"))
+        edges_to_plane(met.withColumn("is_shared", F.expr(is_shared)))
+        .groupBy("geoid_a", "geoid_b")
+        .agg(F.expr("sum(IF(is_shared, hypot(x2 - x1, y2 - y1), 0)) AS shared_ft"))
     )

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tractloom.functions.documents import evaluated_once
 from tractloom.functions.projection import point_to_plane
 from tractloom.functions.values import number, tract_label
 from tractloom.operators.nearest import nearest_outlines
@@ -133,5 +132,5 @@ def _prepare_both(tracts: DataFrame, zones: DataFrame) -> list[Outlines]:
 
 
 def _points_in_plane(tracts: DataFrame) -> DataFrame:
-    projected = internal_points(tracts).withColumn("point", evaluated_once(point_to_plane("lon", "lat")))
-    return projected.selectExpr("geoid", "point[0] AS x", "point[1] AS y")
+    x, y = point_to_plane("lon", "lat")
+    return internal_points(tracts).select("geoid", x.alias("x"), y.alias("y"))

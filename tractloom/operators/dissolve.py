@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractloom.functions.geometry import POLYGONS_TYPE, ring_area_sql, with_srid
-from tractloom.functions.projection import WGS84, point_to_plane, to_lonlat
+from tractloom.functions.projection import WGS84, to_lonlat
 from tractloom.operators.components import connected_components
-from tractloom.operators.outlines import edges_of, upward
+from tractloom.operators.outlines import edges_of, edges_to_plane, upward
 from tractloom.operators.rings import polygons_to_arrow, signed_area
 from tractloom.operators.skew import join_groups
 from tractloom.storage.scratch import materialize, materialize_and_measure
@@ -125,13 +125,12 @@ def _measure_pieces(parts: DataFrame, edges: DataFrame, pieces: DataFrame, key:
         .agg(F.expr("count(DISTINCT x, y) AS n_vertices"), F.expr("count(*) div 2 AS n_edges"))
     )
     borders = (
-        edges.where(_IS_OUTER)
-        .withColumns({"p": point_to_plane("x1", "y1"), "q": point_to_plane("x2", "y2")})
+        edges_to_plane(edges.where(_IS_OUTER))
         .groupBy("component")
         .agg(
             F.expr("count(*) AS n_outer"),
-            F.expr("sum(IF(on_left IS NULL, -1, 1) * (p[0] + q[0]) * (q[1] - p[1]) / 2) AS area_sqft"),
-            F.expr("sum(hypot(q[0] - p[0], q[1] - p[1])) AS perimeter_ft"),
+            F.expr("sum(IF(on_left IS NULL, -1, 1) * (x1 + x2) * (y2 - y1) / 2) AS area_sqft"),
+            F.expr("sum(hypot(x2 - x1, y2 - y1)) AS perimeter_ft"),
         )
     )
     joined = faces.join(vertices, "component").join(borders, "component")

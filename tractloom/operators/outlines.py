@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractloom.functions.geometry import present_sql, ring_area_sql
-from tractloom.functions.projection import to_plane
+from tractloom.functions.projection import point_to_plane, to_plane
 from tractloom.functions.values import double_literal
 from tractloom.parallel import task_count
 from tractloom.storage.scratch import materialize_and_measure
@@ -56,6 +56,12 @@ def edges_of(rings: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
 
 
+def edges_to_plane(edges: DataFrame) -> DataFrame:
+    """Take the ends of edges from degrees to feet."""
+    ends = (*point_to_plane("x1", "y1"), *point_to_plane("x2", "y2"))
+    return edges.withColumns(dict(zip(("x1", "y1", "x2", "y2"), ends)))
+
+
 def upward(edges: DataFrame) -> DataFrame:
     """Turn edges to point up, or right if level, so that both sides of a border look the same.
 

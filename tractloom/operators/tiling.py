@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tractloom.functions.documents import evaluated_once
 from tractloom.functions.geometry import has_outline, ring_area_sql
 from tractloom.functions.projection import to_lonlat
 from tractloom.functions.tiles import world_x_sql, world_y_sql
+from tractloom.functions.values import evaluated_once
 from tractloom.operators.simplify import thin_polygons
 from tractloom.parallel import task_count
 

@@ -22,7 +22,7 @@ from tractloom.sources.archives import (
     read_archive_files,
 )
 from tractloom.sources.tables import read_table
-from tractloom.storage.scratch import materialize, materialize_and_measure
+from tractloom.storage.scratch import materialize, materialize_and_measure, releasing_steps
 from tractloom.storage.store import Store, open_store, publish
 
 # The value ranges that the published attribute catalogue gives for tracts.
@@ -38,6 +38,7 @@ def scan_shapefiles(spark: SparkSession, archives_dir: str) -> DataFrame:
     return records.select("archive_id", "record_no", *ATTRIBUTES, ring_sizes().alias("ring_sizes"), *bounds())
 
 
+@releasing_steps()
 def refresh_boundaries(archives: DataFrame, store: Store, strict: bool = False, sheet_groups: int = 16) -> None:
     """Bring the store's ``tracts`` up to date, decoding only archives that it has not seen.
 

@@ -20,7 +20,7 @@ from tractloom.operators.skew import join_groups
 from tractloom.plans.inputs import load_index, read_estimates, read_real_rents, read_rents
 from tractloom.scope import NATION, REDRAWING_YEAR, Scope
 from tractloom.sources.tables import read_table
-from tractloom.storage.scratch import materialize
+from tractloom.storage.scratch import materialize, releasing_steps
 from tractloom.storage.store import publish
 
 
@@ -29,6 +29,7 @@ def _tracts_and_zones(spark: SparkSession, data_dir: str, layer: str | None = No
     return read_table(spark, data_dir, "tract_shapes"), zones.where(F.col("layer") == layer) if layer else zones
 
 
+@releasing_steps()
 def within_crosswalk(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store which zones wholly contain each tract; a tract in none has a null code and name."""
     return publish(build_crosswalk(*_tracts_and_zones(spark, data_dir)), "crosswalk", out)
@@ -57,6 +58,7 @@ def internal_point_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     return point_crosswalk(*_tracts_and_zones(spark, data_dir))
 
 
+@releasing_steps()
 def overlap_share_crosswalk(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store the share of each tract's area that lies in each zone."""
     return publish(share_crosswalk(*_tracts_and_zones(spark, data_dir)), "weighted_crosswalk", out)
@@ -126,6 +128,7 @@ def harmonized_tract_rents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@releasing_steps()
 def stable_tract_groups(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store the smallest groups of old and new tracts whose outer border the redrawing kept.
 

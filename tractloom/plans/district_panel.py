@@ -20,9 +20,11 @@ from tractloom.plans.inputs import load_index, read_estimates, read_members
 from tractloom.scope import NATION, Scope
 from tractloom.sources.price_csv import parse_price_files
 from tractloom.sources.tables import read_table
+from tractloom.storage.scratch import releasing_steps
 from tractloom.storage.store import Store, open_store
 
 
+@releasing_steps()
 def update_panel(
     store: Store, estimates: DataFrame, members: DataFrame, index: PriceIndex, years: Sequence[int]
 ) -> None:

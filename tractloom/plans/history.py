@@ -22,7 +22,7 @@ from tractloom.sources.responses import (
     rejected_responses,
 )
 from tractloom.sources.tables import read_table
-from tractloom.storage.scratch import materialize, materialize_and_measure
+from tractloom.storage.scratch import materialize, materialize_and_measure, releasing_steps
 from tractloom.storage.store import Store, open_store, publish
 
 log = logging.getLogger(__name__)
@@ -32,7 +32,7 @@ YEARS_PER_COMMIT = 8
 
 def scan_response_files(spark: SparkSession, responses_dir: str) -> DataFrame:
     """The raw cells of every usable response file, whatever the order of its fields."""
-    fields = {"name": "NAME", "margin": RENT_MARGIN_VARIABLE, "state": "state"}
+    fields = {"name": "NAME", "margin": RENT_MARGIN_VARIABLE}
     parsed = parse_responses(read_response_files(spark, responses_dir), extra_fields=fields)
     return data_rows(parsed.select("response_id", "year", "records")).selectExpr(
         "response_id",
@@ -53,6 +53,7 @@ def scoped_observations(parsed: DataFrame, scope: Scope, masked: Sequence[float]
     return rows.where(scope.has_county()).select("geoid", "year", "rent")
 
 
+@releasing_steps()
 def load_observations(
     responses: DataFrame,
     store: Store,

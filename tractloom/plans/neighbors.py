@@ -19,7 +19,7 @@ from tractloom.operators.zoning import ZoneSizes, design_zones
 from tractloom.plans.inputs import read_rents
 from tractloom.scope import NATION, REDRAWING_YEAR, Scope
 from tractloom.sources.tables import read_table
-from tractloom.storage.scratch import materialize, materialize_and_measure
+from tractloom.storage.scratch import materialize, materialize_and_measure, releasing_steps
 from tractloom.storage.store import publish
 
 _SINCE_REDRAWING = replace(NATION, start=REDRAWING_YEAR)
@@ -160,6 +160,7 @@ def neighbor_rent_fill(spark: SparkSession, data_dir: str, scope: Scope = _SINCE
     return filled.selectExpr("geoid", "year", "value AS rent", "step AS fill_round")
 
 
+@releasing_steps()
 def contiguous_zone_design(
     spark: SparkSession, data_dir: str, out: str | None = None, year: int = NATION.end, sizes: ZoneSizes = ZoneSizes()
 ) -> DataFrame:

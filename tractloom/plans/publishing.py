@@ -22,7 +22,7 @@ from tractloom.sinks.geojson import write_collection, write_feature_lines
 from tractloom.sinks.vector_tiles import encode_tiles
 from tractloom.sources.geojson import read_feature_lines, read_written_collection
 from tractloom.sources.tables import read_table
-from tractloom.storage.scratch import materialize
+from tractloom.storage.scratch import materialize, releasing_steps
 from tractloom.storage.store import open_store, publish
 
 _TILE = ("zoom", "tile_x", "tile_y")
@@ -108,6 +108,7 @@ def map_tile_index(spark: SparkSession, data_dir: str, zooms: range = ZOOMS) ->
     return join_groups(covers, sizes, _TILE, size="n_in_tile", spread_by="zone_id")
 
 
+@releasing_steps()
 def tile_rent_pyramid(
     spark: SparkSession, data_dir: str, out: str | None = None, scope: Scope = NATION, zooms: range = ZOOMS
 ) -> DataFrame:
@@ -128,6 +129,7 @@ def tile_rent_pyramid(
     return publish(pyramid, "tile_rents", out, by="zoom")
 
 
+@releasing_steps()
 def vector_tile_build(
     spark: SparkSession,
     data_dir: str,

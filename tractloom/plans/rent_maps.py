@@ -40,7 +40,7 @@ from tractloom.sources.archives import (
 from tractloom.sources.price_csv import read_price_index
 from tractloom.sources.responses import parse_responses, read_response_files
 from tractloom.sources.tables import read_checked, read_table, table_path
-from tractloom.storage.scratch import materialize, materialize_and_measure, new_folder
+from tractloom.storage.scratch import materialize, materialize_and_measure, new_folder, releasing_steps
 from tractloom.storage.store import Store
 
 log = logging.getLogger(__name__)
@@ -57,6 +57,7 @@ class MapRun:
     paths: list[str]
 
 
+@releasing_steps()
 def run_tract_map(
     spark: SparkSession,
     responses_dir: str,
@@ -92,6 +93,7 @@ def run_tract_map(
     return _publish_collection(panel, work_dir, out_path, ["nta_code"], counts)
 
 
+@releasing_steps()
 def run_zone_map(
     spark: SparkSession,
     data_dir: str,
@@ -127,6 +129,7 @@ def run_zone_map(
     return _publish_collection(panel, work_dir, out_path, ["zone_id"], {**counts, "crosswalk": n_crosswalk})
 
 
+@releasing_steps()
 def run_nationwide_map(
     spark: SparkSession,
     responses_dir: str,

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractloom.functions.documents import complete_json, evaluated_once
+from tractloom.functions.documents import complete_json
 from tractloom.functions.geometry import POLYGON_TYPE, POLYGONS_TYPE, with_srid
 from tractloom.functions.projection import WGS84
+from tractloom.functions.values import evaluated_once
 from tractloom.sources import landing
 from tractloom.storage.scratch import materialize
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractloom.errors import InputError
-from tractloom.functions.documents import complete_json, evaluated_once
-from tractloom.functions.values import geoid, number
+from tractloom.functions.documents import complete_json
+from tractloom.functions.values import evaluated_once, geoid, number
 from tractloom.operators.versions import newest
 from tractloom.scope import RENT_VARIABLE, Scope
 from tractloom.sources import landing
@@ -26,11 +26,12 @@ def read_response_files(spark: SparkSession, root: str, scope: Scope | None = No
     A file without a ``status`` tag counts as status 200; ``status=none`` marks a timeout. A file
     without a ``page`` tag is a request of its own.
     """
-    folders = [name for name in Files(spark, root).names(root) if name.startswith("year=")]
+    storage = Files(spark, root)
+    if not storage.exists(root):
+        raise InputError(f"the response folder {root} does not exist")
+    folders = [name for name in storage.names(root) if name.startswith("year=")]
     if scope:
         folders = sorted(set(folders) & {f"year={year}" for year in scope.years})
-    if not folders:
-        raise InputError(f"no usable response: {root} has no folder for the wanted years")
     files = landing.read_files(spark, [f"{root}/{folder}" for folder in folders])
     responses = files.where("name ILIKE '%.json'").select(
         landing.file_id().alias("response_id"),
@@ -51,11 +52,11 @@ def parse_responses(
 
     A response is ``usable`` if it has status 200 and a rectangular body whose header names the
     variable, ``county`` and ``tract``. Its records hold those cells as ``value``, ``county`` and
-    ``tract``, plus ``extra_fields`` (record field to header name). Cells are found by each body's
-    own header, so their order doesn't matter. Other responses keep only an excerpt of the body.
+    ``tract``, plus ``state`` and ``extra_fields`` (record field to header name). Cells are found by
+    each body's own header, so their order doesn't matter. Other responses keep only an excerpt.
     """
     required = {"value": variable, "county": "county", "tract": "tract"}
-    fields = {**required, **(extra_fields or {})}
+    fields = {**required, "state": "state", **(extra_fields or {})}
     document = complete_json("IF(http_status = 200, body, NULL)", "array<array<string>>")
     header = F.expr("get(cells, 0)")
     located = responses.withColumn("cells", evaluated_once(document)).withColumns(
@@ -103,15 +104,16 @@ def data_rows(parsed: DataFrame) -> DataFrame:
 def observations(parsed: DataFrame, masked: Sequence[float] = ()) -> DataFrame:
     """Data rows with their ``county``, ``geoid`` and numeric ``rent``.
 
-    The geoid takes its state from the request. Text that is no number gives a null rent, and so do
-    the ``masked`` values; the service's negative markers stay unless they are listed there.
+    The geoid takes its state from the request, and from the body only if that is unknown. Text that
+    is no number gives a null rent, and so do the ``masked`` values; the service's negative markers
+    stay unless they are listed there.
     """
     rent = number("record.value")
     if masked:
         rent = F.when(~rent.isin([float(value) for value in masked]), rent)
     values = {
         "county": F.expr("record.county"),
-        "geoid": geoid("state", "record.county", "record.tract"),
+        "geoid": geoid("coalesce(state, record.state)", "record.county", "record.tract"),
         "rent": rent,
     }
     return data_rows(parsed).withColumns(values).drop("record")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tractloom.errors import InputError
 from tractloom.storage.files import Files
 
-_steps_to_release: ContextVar[list[str] | None] = ContextVar("steps_to_release", default=None)
+_steps_to_release: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("steps_to_release", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,25 +45,24 @@ def step_folder(spark: SparkSession) -> str:
     """A new folder for an intermediate result, which ``releasing_steps`` may later remove."""
     folder = new_folder(spark, "step")
     if (steps := _steps_to_release.get()) is not None:
-        steps.append(folder)
+        steps.append((spark, folder))
     return folder
 
 
 @contextmanager
-def releasing_steps(spark: SparkSession) -> Iterator[None]:
-    """Remove, at the end of the block, the intermediate results that were made inside it.
+def releasing_steps() -> Iterator[None]:
+    """Remove, at the end of a block or decorated function, the intermediate results made inside it.
 
     DataFrames built in the block may depend on those, so write their results out before it ends.
     """
-    steps: list[str] = []
+    steps: list[tuple[SparkSession, str]] = []
     token = _steps_to_release.set(steps)
     try:
         yield
     finally:
         _steps_to_release.reset(token)
-        files = Files(spark, shared_folder(spark))
-        for folder in steps:
-            files.remove_own_folder(folder)
+        for spark, folder in steps:
+            Files(spark, folder).remove_own_folder(folder)
 
 
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:

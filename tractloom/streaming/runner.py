@@ -42,7 +42,7 @@ def keep_updated(changes: DataFrame, inbox: Inbox, root: str, merge: Merge) -> S
     spark = changes.sparkSession
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        with releasing_steps(spark):
+        with releasing_steps():
             # Even a repeated batch is computed, because that is what advances Spark's own state.
             # It is read back in the caller's session, where adaptive execution is not switched off.
             rows, seen = materialize_and_measure(batch, spark, years="collect_set(year)")
