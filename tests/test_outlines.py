@@ -12,7 +12,7 @@ from tractloom.operators.adjacency import neighbor_pairs, shared_borders
 from tractloom.operators.dissolve import dissolve
 from tractloom.operators.outlines import measure_outlines
 from tractloom.operators.simplify import thin_polygons
-from tractloom.operators.validity import judge_outlines
+from tractloom.operators.validity import check_outlines
 
 # Districts drawn as rows of blocks, with the number of rings that each piece should have.
 DISTRICTS = {
@@ -136,5 +136,5 @@ def test_each_fault_of_an_outline_is_named(spark):
         "stray_hole": [degrees([square, box(8, 8, 11, 9)]), degrees([square, box(1, 70, 2, 80)])],
     }
     rows = [(f"{verdict} {i}", outline) for verdict, outlines in cases.items() for i, outline in enumerate(outlines)]
-    found = judge_outlines(tracts(spark, rows), ["geoid"]).select("geoid", "verdict")
+    found = check_outlines(tracts(spark, rows), ["geoid"]).select("geoid", "verdict")
     assert_same_rows(found, [(name, name.split()[0]) for name, _ in rows])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -12,10 +13,13 @@ from pyspark.sql import functions as F
 from tractloom.models.regression import limited_sql
 from tractloom.operators.panel import widen
 from tractloom.operators.series import sorted_median_sql
+from tractloom.parallel import side_by_side
 from tractloom.storage.scratch import materialize, materialize_and_measure
 
 # Holding logarithms within this of their median keeps one bad year from defining a shape.
 SHAPE_LIMIT = 0.5
+# k-means often settles in a poor optimum, so the best of several starts is taken.
+_STARTS = 3
 
 
 def history_shapes(series: DataFrame, value: str, years: Sequence[int]) -> DataFrame:
@@ -32,17 +36,20 @@ def history_shapes(series: DataFrame, value: str, years: Sequence[int]) -> DataF
 
 
 def cluster_shapes(shapes: DataFrame, n_clusters: int, seed: int = 1) -> tuple[DataFrame, DataFrame]:
-    """``(geoid, cluster_no, distance)`` and ``(cluster_no, n_tracts, mean_shape)``."""
+    """``(geoid, cluster_no, distance)`` and at most ``n_clusters`` rows ``(cluster_no, n_tracts, mean_shape)``."""
     shapes, seen = materialize_and_measure(shapes, length="max(size(shape))", varied="min(shape) < max(shape)")
     if not seen["varied"]:
         labelled = shapes.withColumn("cluster_no", F.lit(1))
     else:
         points = shapes.withColumn("features", array_to_vector(F.col("shape")))
-        model = KMeans(k=n_clusters, seed=seed, maxIter=40, tol=1e-3).fit(points)
+        starts = (KMeans(k=n_clusters, seed=seed + start, maxIter=40, tol=1e-3) for start in range(_STARTS))
+        fits = side_by_side(shapes.sparkSession, *(partial(start.fit, points) for start in starts))
+        model = min(fits, key=lambda fit: fit.summary.trainingCost)
         labelled = model.transform(points).selectExpr("geoid", "shape", "prediction + 1 AS cluster_no")
     mean = ", ".join(f"avg(shape[{i}])" for i in range(seen["length"] or 1))
     clusters = materialize(
         labelled.groupBy("cluster_no").agg(F.expr("count(*) AS n_tracts"), F.expr(f"array({mean}) AS mean_shape"))
     )
     distance = "sqrt(aggregate(zip_with(shape, mean_shape, (a, b) -> a - b), 0D, (total, d) -> total + d * d))"
-    return labelled.join(clusters, "cluster_no").selectExpr("geoid", "cluster_no", f"{distance} AS distance"), clusters
+    members = labelled.join(F.broadcast(clusters), "cluster_no")
+    return members.selectExpr("geoid", "cluster_no", f"{distance} AS distance"), clusters

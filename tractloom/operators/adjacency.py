@@ -54,7 +54,7 @@ def shared_borders(tracts: DataFrame) -> DataFrame:
         "here[1] AS y1",
         *(f"{end}[{i}] AS {end}_{axis}" for end in ("last", "next") for i, axis in enumerate("xy")),
     )
-    # The hint keeps Spark from broadcasting a side whose size it judges before the vertices fan out.
+    # The hint keeps Spark from broadcasting a side whose size it estimates before the vertices fan out.
     met = leaving.join(passing.hint("merge"), ["x1", "y1"]).where("geoid_a < geoid_b")
     is_shared = "(x2 = next_x AND y2 = next_y) OR (x2 = last_x AND y2 = last_y)"
     return (

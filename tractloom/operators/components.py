@@ -35,9 +35,9 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
 def _label(links: DataFrame, links_per_task: int, depth: int) -> DataFrame:
     kind = links.schema["a"].dataType.simpleString()
-    contract = partial(_contract_chunks, chunk_size=2 * links_per_task, seed=depth)
+    in_chunks = partial(_contract_chunks, chunk_size=2 * links_per_task, seed=depth)
     local, seen = materialize_and_measure(
-        links.mapInArrow(contract, f"node {kind}, root {kind}, opens_chunk boolean"),
+        links.mapInArrow(in_chunks, f"node {kind}, root {kind}, opens_chunk boolean"),
         n_chunks="count_if(opens_chunk)",
     )
     if seen["n_chunks"] <= 1:

@@ -155,7 +155,7 @@ class Outlines:
         salts = " ".join(f"WHEN {level} THEN {n}" for level, n in self.level_salts.items())
         return (
             self.rows.where("level IS NOT NULL")
-            .selectExpr("*", f"CASE level {salts} END AS cell_salts")
+            .selectExpr("*", f"CASE level {salts} END AS cell_salts", "xxhash64(outline_id) AS digest")
             .selectExpr("*", "ceil(cell_salts / (1 + (ymax - ymin) / band_height)) AS band_salts")
         )
 

@@ -88,11 +88,12 @@ def covered_points(points: DataFrame, outlines: Outlines) -> DataFrame:
 
     The rows of ``points`` must be distinct and have ``x`` and ``y`` in the plane.
     """
-    candidates = _meet_on_grid(points, "a", ("x", "y") * 2, outlines, "b").selectExpr(
+    visitors = points.withColumn("digest", F.xxhash64(*points.columns))
+    candidates = _meet_on_grid(visitors, "a", ("x", "y") * 2, outlines, "b").selectExpr(
         *(f"a.{column}" for column in points.columns),
         "b.outline_id AS b_id",
         "floor(a.y / b.band_height) AS band",
-        "pmod(xxhash64(a.x, a.y), b.band_salts) AS salt",
+        "pmod(a.digest, b.band_salts) AS salt",
     )
     return (
         candidates.join(_salted_bands(outlines), ["b_id", "band", "salt"])
@@ -145,7 +146,10 @@ def _meet_on_grid(
     host: str,
     visits_level: str = "true",
 ) -> DataFrame:
-    """Join ``visitors`` once to each host whose box meets their ``box``, under the given aliases."""
+    """Join ``visitors`` once to each host whose box meets their ``box``, under the given aliases.
+
+    A visitor's ``digest`` picks its salt, so even visitors at one and the same place are spread.
+    """
     levels = ", ".join(f"({level}, {salts})" for level, salts in hosts.level_salts.items())
     visiting = (
         visitors.selectExpr(
@@ -154,7 +158,7 @@ def _meet_on_grid(
             f"inline(array({levels})) AS (cell_level, level_salts)",
         )
         .where(visits_level)
-        .selectExpr("*", "int(pmod(xxhash64(reach_xmin, reach_ymin), level_salts)) AS cell_salt")
+        .selectExpr("*", "int(pmod(digest, level_salts)) AS cell_salt")
     )
     hosting = hosts.present.selectExpr(
         "*", "level AS cell_level", "explode(sequence(0, cell_salts - 1)) AS cell_salt"

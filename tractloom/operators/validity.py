@@ -28,15 +28,15 @@ _FAULT_OF_FORM = f"""CASE
     THEN 'out_of_range' END"""
 
 
-def judge_outlines(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
+def check_outlines(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add a ``verdict`` on each ``geometry`` in degrees; ``keys`` identify the rows.
 
     The verdict is the first that applies of ``no_polygon``, ``short_ring``, ``open_ring``,
     ``out_of_range``, ``self_crossing`` and ``stray_hole``, else ``ok``. The last two join edges
     within horizontal bands, so a long ring never has all its pairs of edges compared.
     """
-    judged = materialize(shapes.withColumn("verdict", F.expr(_FAULT_OF_FORM)))
-    well_formed = judged.where("verdict IS NULL")
+    checked = materialize(shapes.withColumn("verdict", F.expr(_FAULT_OF_FORM)))
+    well_formed = checked.where("verdict IS NULL")
     faults = (
         _self_crossings(well_formed, keys)
         .withColumn("crosses", F.lit(True))
@@ -44,7 +44,7 @@ def judge_outlines(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
         .groupBy(*keys)
         .agg(F.expr("IF(bool_or(crosses), 'self_crossing', 'stray_hole') AS fault"))
     )
-    return judged.join(faults, list(keys), "left").selectExpr(
+    return checked.join(faults, list(keys), "left").selectExpr(
         *shapes.columns, "coalesce(verdict, fault, 'ok') AS verdict"
     )
 

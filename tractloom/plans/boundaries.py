@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,8 @@ from tractloom.sources.tables import read_table
 from tractloom.storage.scratch import materialize, materialize_and_measure, releasing_steps
 from tractloom.storage.store import Store, open_store, publish
 
+log = logging.getLogger(__name__)
+
 # The value ranges that the published attribute catalogue gives for tracts.
 TRACT_CODE_RANGE = ("000100", "998999")
 TRACT_FEATURE_CLASS = "G5020"
@@ -57,7 +60,11 @@ def refresh_boundaries(archives: DataFrame, store: Store, strict: bool = False,
         decode_archives(unseen),
         groups=f"collect_set(IF(verdict = 'readable', {group}, NULL))",
         n_rows="count(*)",
+        n_rejected="count(problem)",
+        example="min(concat(file_name, ': ', problem))",
     )
+    if seen["n_rejected"]:
+        log.warning("quarantining %d unreadable archives, such as %s", seen["n_rejected"], seen["example"])
     if seen["n_rows"] or not store.has("tracts"):
         reports = archive_reports(decoded)
         store.append("archives", reports)

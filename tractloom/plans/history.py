@@ -75,7 +75,8 @@ def load_observations(
         fault="""min(IF(verdict IN ('usable', 'http_error'), NULL,
                         concat('response ', response_id, ' for ', year, ': ', verdict)))""",
     )
-    store.replace("rejected_responses", rejected_responses(parsed))
+    n_rejected = store.replace("rejected_responses", rejected_responses(parsed))
+    log.info("quarantining %d unusable responses", n_rejected)
     fault = seen["fault"] if strict else None
     if fault or not seen["years"]:
         store.commit()

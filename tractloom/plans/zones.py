@@ -12,7 +12,7 @@ from tractloom.operators.dissolve import Union, dissolve
 from tractloom.operators.outlines import measure_outlines, prepare_outlines, vertices_of
 from tractloom.operators.simplify import thin_polygons
 from tractloom.operators.spatial_join import overlaps_among
-from tractloom.operators.validity import judge_outlines
+from tractloom.operators.validity import check_outlines
 from tractloom.plans.inputs import read_members
 from tractloom.scope import CITY, Scope
 from tractloom.sources.geojson import parse_collections, read_zone_files, zone_features
@@ -55,9 +55,9 @@ def ingest_zone_files(spark: SparkSession, path: str, out: str | None = None) ->
 def outline_validation(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """A verdict on each feature of the users' zone files; the faulty ones are quarantined."""
     features = zone_features(parse_collections(read_table(spark, data_dir, "zone_files")))
-    judged = materialize(judge_outlines(features, _FEATURE_KEYS))
-    publish(judged.where("verdict != 'ok'"), "rejected_features", out)
-    return judged.select(*_FEATURE_KEYS, "verdict")
+    checked = materialize(check_outlines(features, _FEATURE_KEYS))
+    publish(checked.where("verdict != 'ok'"), "rejected_features", out)
+    return checked.select(*_FEATURE_KEYS, "verdict")
 
 
 def identity_zones(spark: SparkSession, data_dir: str, out: str | None = None, scope: Scope = CITY) -> DataFrame:

@@ -11,15 +11,14 @@ brought no content should be stored as a single line break.
 
 from __future__ import annotations
 
-from contextlib import suppress
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tractloom.session import with_settings
+
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 # Spark's default of 4 MB per file would give each task only a few dozen of these small files.
-_OPEN_COST = "256k"
+_SMALL_FILES = {"spark.sql.files.openCostInBytes": "256k"}
 
 
 def read_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -27,7 +26,7 @@ def read_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
     Filters on ``name`` and its tags prune the listing, so the files they reject are never opened.
     """
-    reader = _small_file_session(spark).read.format("binaryFile").schema(_FILE_SCHEMA)
+    reader = with_settings(spark, _SMALL_FILES).read.format("binaryFile").schema(_FILE_SCHEMA)
     files = reader.load(paths, recursiveFileLookup=True).selectExpr(
         "path",
         "url_decode(replace(_metadata.file_name, '+', '%2B')) AS name",
@@ -38,17 +37,6 @@ def read_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return spark.createDataFrame([], files.schema).limit(0).union(files)
 
 
-def _small_file_session(spark: SparkSession) -> SparkSession:
-    """A copy of the session that packs small files tightly, since a scan has no option for that."""
-    copy = spark.newSession()
-    for key, value in spark.conf.getAll.items() - copy.conf.getAll.items():
-        # Spark refuses the settings of the whole application, which both sessions share anyway.
-        with suppress(AnalysisException):
-            copy.conf.set(key, value)
-    copy.conf.set("spark.sql.files.openCostInBytes", _OPEN_COST)
-    return copy
-
-
 def tag_sql(key: str) -> str:
     """SQL for the value of a tag in the column ``name``, or null if the name lacks it."""
     value = f"regexp_extract_all(name, '(?:^|&){key}=([^&]*)(?:&|[.][A-Za-z]+$)')"

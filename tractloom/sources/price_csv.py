@@ -35,7 +35,7 @@ def _fields_sql(line: str) -> str:
 def parse_price_files(files: DataFrame) -> DataFrame:
     """``(file_name, line_no, year, cpi)`` for each data line; unreadable values are null.
 
-    A file whose header does not name both ``year`` and ``cpi`` gives no rows. Nothing is judged
+    A file whose header does not name both ``year`` and ``cpi`` gives no rows. Nothing is checked
     here: repeated years and zero or negative values stay.
     """
     text = r"regexp_replace(content, r'^\x{FEFF}', '')"

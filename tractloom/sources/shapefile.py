@@ -64,7 +64,7 @@ def _nest(rings: list[np.ndarray]) -> Polygons:
 
 
 def _encloses(shell: np.ndarray, hole: np.ndarray) -> bool:
-    """Judge by the hole's first vertex that is not on the shell, since the two may touch."""
+    """Decide by the hole's first vertex that is not on the shell, since the two may touch."""
     for vertex in hole:
         (x1, y1), (x2, y2) = (shell[:-1] - vertex).T, (shell[1:] - vertex).T
         turn = x1 * y2 - x2 * y1
