@@ -1,12 +1,12 @@
 import math
 import random
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pytest
 
 from tests.support.builders import ABSENT_OUTLINES, block, box, degrees, feet, frame, ring, tracts
 from tests.support.compare import assert_same_rows
-from tests.support.plain_geometry import Shape, ring_area, segment_distance
+from tests.support.plain_geometry import Shape, crossing_x, ring_area, segment_distance
 from tractloom.functions.geometry import POLYGONS_TYPE, hole_count
 from tractloom.operators.adjacency import neighbor_pairs, shared_borders
 from tractloom.operators.dissolve import dissolve
@@ -94,7 +94,7 @@ def test_touching_by_border_corner_and_enclave(spark):
 def test_measures_subtract_holes_whichever_way_rings_run(spark):
     outline = feet([box(0, 0, 4, 4)[::-1], box(2, 1, 3, 3)[::-1]], [box(10, 0, 12, 1)])
     expected = [("1", 16.0, 28.0, (32 - 5 + 22) / 16, (32 - 4 + 1) / 16), ("2", None, None, None, None)]
-    assert_same_rows(measure_outlines(tracts(spark, {"1": outline, "2": feet()})), expected)
+    assert_same_rows(measure_outlines(tracts(spark, {"1": outline, "2": feet()}), "geoid"), expected)
 
 
 def test_thinning_stays_within_tolerance_and_keeps_four_vertices(spark):
@@ -138,3 +138,20 @@ def test_each_fault_of_an_outline_is_named(spark):
     rows = [(f"{verdict} {i}", outline) for verdict, outlines in cases.items() for i, outline in enumerate(outlines)]
     found = check_outlines(tracts(spark, rows), ["geoid"]).select("geoid", "verdict")
     assert_same_rows(found, [(name, name.split()[0]) for name, _ in rows])
+
+
+def test_self_crossings_equal_brute_force(spark):
+    chance, rings = random.Random(4), {}
+    for name in map(str, range(150)):
+        points = [(round(80 * math.cos(i / 10)), round(80 * math.sin(i / 10))) for i in range(62)]
+        for moved in chance.sample(range(62), 2):
+            points[moved] = (chance.randint(-90, 90), chance.choice([points[moved - 1][1], chance.randint(-90, 90)]))
+        rings[name] = ring(*points)
+    crossed = [
+        (name,)
+        for name, points in rings.items()
+        if any(crossing_x(*edges) is not None for edges in combinations(pairwise(points), 2))
+    ]
+    found = check_outlines(tracts(spark, {name: degrees([points]) for name, points in rings.items()}), ["geoid"])
+    assert 30 < len(crossed) < 130
+    assert_same_rows(found.where("verdict = 'self_crossing'").select("geoid"), crossed)

@@ -17,7 +17,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tractloom.storage.scratch import materialize, materialize_and_measure
 
@@ -43,11 +42,14 @@ def _label(links: DataFrame, links_per_task: int, depth: int) -> DataFrame:
     if seen["n_chunks"] <= 1:
         return local.selectExpr("node", "root AS component")
 
-    labels = local.groupBy("node").agg(F.expr("min(root) AS label"))
-    bridges, seen = materialize_and_measure(
-        local.join(labels, "node").where("root != label").select("root", "label").distinct(),
-        n_bridges="count(*)",
+    # A node has at most one row per chunk, so its window is small even if it has most of the links.
+    by_root = "OVER (PARTITION BY node ORDER BY root)"
+    labelled, seen = materialize_and_measure(
+        local.selectExpr("node", "root", f"first(root) {by_root} AS label", f"row_number() {by_root} AS place"),
+        n_bridges="count_if(root != label)",
     )
+    labels = labelled.where("place = 1").select("node", "label")
+    bridges = labelled.where("root != label").select("root", "label").distinct()
     # Ranges keep a node's links together, yet split those of a node that has too many for one task.
     n_tasks = max(1, math.ceil(2 * seen["n_bridges"] / links_per_task))
     stars = bridges.selectExpr("stack(2, root, label, label, root) AS (a, b)")

@@ -78,53 +78,48 @@ def upward(edges: DataFrame) -> DataFrame:
 def in_bands(edges: DataFrame) -> DataFrame:
     """Copy upward edges to each horizontal ``band`` of ``band_height`` that they reach."""
     return edges.selectExpr("*", f"floor((y1 - {NOISE}) / band_height) AS first_band").selectExpr(
-        "* EXCEPT (band_height)",
-        f"explode(sequence(first_band, floor((y2 + {NOISE}) / band_height))) AS band",
+        "*", f"explode(sequence(first_band, floor((y2 + {NOISE}) / band_height))) AS band"
     )
 
 
-def ring_rise_sql(ring: str) -> str:
-    """SQL for the total height that a ring's edges climb and fall."""
+def ring_travel_sql(ring: str, axis: int) -> str:
+    """SQL for the total distance that a ring's edges move, back and forth, along one axis."""
     return f"""aggregate(sequence(1, size({ring}) - 1), 0D,
-                         (total, i) -> total + abs({ring}[i][1] - {ring}[i - 1][1]))"""
-
-
-def band_height_sql(rise: str, n_edges: str) -> str:
-    """SQL for a band height at which bands hold few edges and edges reach few bands."""
-    return f"greatest({_EDGES_PER_BAND} * {rise} / {n_edges}, {NOISE})"
-
-
-def measure_outlines(shapes: DataFrame) -> DataFrame:
-    """Replace ``geometry`` by its area, perimeter and centre of mass in the plane, row by row."""
-    u1, v1 = "(ring[i - 1][0] - origin[0])", "(ring[i - 1][1] - origin[1])"
-    u2, v2 = "(ring[i][0] - origin[0])", "(ring[i][1] - origin[1])"
-    triangle = f"({u1} * {v2} - {u2} * {v1}) / 2"
-    zero = "named_struct('area', 0D, 'length', 0D, 'moment_x', 0D, 'moment_y', 0D)"
-    ring_sums = f"""aggregate(sequence(1, size(ring) - 1), {zero}, (total, i) -> named_struct(
-        'area', total.area + {triangle},
-        'length', total.length + hypot({u2} - {u1}, {v2} - {v1}),
-        'moment_x', total.moment_x + {triangle} * ({u1} + {u2}) / 3,
-        'moment_y', total.moment_y + {triangle} * ({v1} + {v2}) / 3))"""
-    rings = f"""flatten(transform(geometry.polygons, polygon -> transform(polygon, (ring, position) ->
-        named_struct('role', IF(position = 0, 1, -1), 'sums', {ring_sums}))))"""
-    sign = "r.role * signum(r.sums.area)"
-    totals = f"""aggregate({rings}, {zero}, (total, r) -> named_struct(
-        'area', total.area + {sign} * r.sums.area,
-        'length', total.length + r.sums.length,
-        'moment_x', total.moment_x + {sign} * r.sums.moment_x,
-        'moment_y', total.moment_y + {sign} * r.sums.moment_y))"""
-    return (
-        shapes.withColumn("geometry", to_plane())
-        .withColumn("origin", F.expr("geometry.polygons[0][0][0]"))
-        .withColumn("totals", F.expr(totals))
-        .selectExpr(
-            "* EXCEPT (geometry, origin, totals)",
-            "totals.area AS area_sqft",
-            "totals.length AS perimeter_ft",
-            "origin[0] + try_divide(totals.moment_x, totals.area) AS centroid_x",
-            "origin[1] + try_divide(totals.moment_y, totals.area) AS centroid_y",
+                         (total, i) -> total + abs({ring}[i][{axis}] - {ring}[i - 1][{axis}]))"""
+
+
+def strip_size_sql(travel: str, n_edges: str) -> str:
+    """SQL for a size of bands or columns at which each holds few edges and edges reach few of them."""
+    return f"greatest({_EDGES_PER_BAND} * {travel} / {n_edges}, {NOISE})"
+
+
+def measure_outlines(shapes: DataFrame, key: str) -> DataFrame:
+    """Per unique ``key``, the area, perimeter and centre of mass in the plane; null if absent.
+
+    Each edge spans a triangle with its ring's first vertex. Their signed areas add up to the ring's.
+    """
+    ring_keys = [key, "polygon_no", "ring_no"]
+    rings = rings_of(shapes.withColumn("geometry", to_plane()), [key])
+    measures = (
+        edges_of(rings.selectExpr("*", "ring[0][0] AS x0", "ring[0][1] AS y0"), [*ring_keys, "x0", "y0"])
+        .withColumn("triangle", F.expr("((x1 - x0) * (y2 - y0) - (x2 - x0) * (y1 - y0)) / 2"))
+        .groupBy(*ring_keys)
+        .agg(
+            F.expr("sum(triangle) AS area"),
+            F.expr("sum(hypot(x2 - x1, y2 - y1)) AS length"),
+            F.expr("sum(triangle * (x0 + x1 + x2) / 3) AS moment_x"),
+            F.expr("sum(triangle * (y0 + y1 + y2) / 3) AS moment_y"),
+        )
+        .withColumn("sign", F.expr("IF(ring_no = 1, 1, -1) * signum(area)"))
+        .groupBy(key)
+        .agg(
+            F.expr("sum(sign * area) AS area_sqft"),
+            F.expr("sum(length) AS perimeter_ft"),
+            F.expr("try_divide(sum(sign * moment_x), sum(sign * area)) AS centroid_x"),
+            F.expr("try_divide(sum(sign * moment_y), sum(sign * area)) AS centroid_y"),
         )
     )
+    return shapes.select(key).join(measures, key, "left")
 
 
 @dataclass(frozen=True)
@@ -173,9 +168,9 @@ def prepare_outlines(shapes: DataFrame) -> Outlines:
     """Project and store the ``geometry`` of ``shapes``, failing on an unknown coordinate system."""
     measured = f"""flatten(transform(geometry.polygons, polygon -> transform(polygon, (ring, position) ->
         named_struct('ring', ring, 'role', IF(position = 0, 1, -1),
-                     'area', {ring_area_sql('ring')}, 'rise', {ring_rise_sql('ring')}))))"""
+                     'area', {ring_area_sql('ring')}, 'rise', {ring_travel_sql('ring', axis=1)}))))"""
     others = [column for column in shapes.columns if column != "geometry"]
-    band_height = band_height_sql("greatest(rise, ymax - ymin)", "n_vertices")
+    band_height = strip_size_sql("greatest(rise, ymax - ymin)", "n_vertices")
     level = f"least(ceil(log(4, greatest(xmax - xmin, ymax - ymin, 2) / 2)), {_LEVELS[-1]})"
     prepared = (
         shapes.withColumn("geometry", to_plane())

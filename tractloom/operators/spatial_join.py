@@ -186,7 +186,7 @@ def _in_cells(boxes: DataFrame, prefix: str) -> DataFrame:
 
 def _salted_bands(outlines: Outlines) -> DataFrame:
     return in_bands(upward(outlines.edges("band_height", "band_salts"))).selectExpr(
-        "* EXCEPT (outline_id, band_salts)",
+        "* EXCEPT (outline_id, band_height, band_salts)",
         "outline_id AS b_id",
         "explode(sequence(0, band_salts - 1)) AS salt",
     )

@@ -8,14 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractloom.functions.geometry import present_sql
-from tractloom.operators.outlines import (
-    band_height_sql,
-    edges_of,
-    in_bands,
-    ring_rise_sql,
-    rings_of,
-    upward,
-)
+from tractloom.operators.outlines import NOISE, edges_of, in_bands, ring_travel_sql, rings_of, strip_size_sql, upward
 from tractloom.operators.spatial_join import covers_point_sql, edges_cross_sql
 from tractloom.storage.scratch import materialize
 
@@ -33,7 +26,7 @@ def check_outlines(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     The verdict is the first that applies of ``no_polygon``, ``short_ring``, ``open_ring``,
     ``out_of_range``, ``self_crossing`` and ``stray_hole``, else ``ok``. The last two join edges
-    within horizontal bands, so a long ring never has all its pairs of edges compared.
+    within small cells or bands, so a long ring never has all its pairs of edges compared.
     """
     checked = materialize(shapes.withColumn("verdict", F.expr(_FAULT_OF_FORM)))
     well_formed = checked.where("verdict IS NULL")
@@ -49,22 +42,39 @@ def check_outlines(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _cell_size(ring: str, axis: int) -> str:
+    return strip_size_sql(ring_travel_sql(ring, axis), f"size({ring})")
+
+
 def _band_height(ring: str) -> str:
-    return band_height_sql(ring_rise_sql(ring), f"size({ring})") + " AS band_height"
+    return f"{_cell_size(ring, axis=1)} AS band_height"
 
 
-def _banded_edges(rings: DataFrame, ring_keys: Sequence[str]) -> DataFrame:
-    edges = edges_of(rings.selectExpr("*", _band_height("ring")), [*ring_keys, "band_height"])
-    return in_bands(upward(edges))
+def _banded_edges(rings: DataFrame, keep: Sequence[str]) -> DataFrame:
+    return in_bands(upward(edges_of(rings.selectExpr("*", _band_height("ring")), [*keep, "band_height"])))
 
 
 def _self_crossings(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
     ring_keys = [*keys, "polygon_no", "ring_no"]
-    edges = _banded_edges(rings_of(shapes, keys), ring_keys)
-    same_band = [f"a.{key} = b.{key}" for key in (*ring_keys, "band")]
+    rings = rings_of(shapes, keys).selectExpr("*", f"{_cell_size('ring', axis=0)} AS column_width")
+    edges = _in_columns(_banded_edges(rings, [*ring_keys, "column_width"]))
+    same_cell = [f"a.{key} = b.{key}" for key in (*ring_keys, "band", "column_no")]
     crossing = edges_cross_sql(("a.x1", "a.y1", "a.x2", "a.y2"), ("b.x1", "b.y1", "b.x2", "b.y2"), "0")
-    crossed = edges.alias("a").join(edges.alias("b"), F.expr(" AND ".join([*same_band, crossing])), "left_semi")
-    return crossed.select(*keys)
+    # A shuffled join deals the cells of a long ring out to all tasks.
+    others = edges.hint("merge").alias("b")
+    return edges.alias("a").join(others, F.expr(" AND ".join([*same_cell, crossing])), "left_semi").select(*keys)
+
+
+def _in_columns(edges: DataFrame) -> DataFrame:
+    """Copy banded edges to each column that they pass through within their band."""
+
+    def x_at(y: str, if_level: int) -> str:
+        return f"x1 + (x2 - x1) * greatest(least(coalesce(try_divide({y} - y1, y2 - y1), {if_level}), 1), 0)"
+
+    ends = f"{x_at(f'band * band_height - {NOISE}', 0)}, {x_at(f'(band + 1) * band_height + {NOISE}', 1)}"
+    first = f"floor((least({ends}) - {NOISE}) / column_width)"
+    last = f"floor((greatest({ends}) + {NOISE}) / column_width)"
+    return edges.selectExpr("*", f"explode(sequence({first}, {last})) AS column_no")
 
 
 def _stray_vertices(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:

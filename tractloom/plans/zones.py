@@ -82,7 +82,7 @@ def unproject_to_lonlat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outline_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's area, border length and centre of mass in feet, for densities and labels."""
-    return measure_outlines(read_table(spark, data_dir, "zone_shapes").select("zone_id", "geometry"))
+    return measure_outlines(read_table(spark, data_dir, "zone_shapes"), "zone_id")
 
 
 def unite_districts(spark: SparkSession, data_dir: str) -> Union:
