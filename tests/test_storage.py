@@ -1,11 +1,13 @@
 import json
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.builders import ABSENT_OUTLINES, block, degrees, feet, frame, tracts
 from tests.support.compare import assert_same_rows
+from tractloom.errors import InputError
 from tractloom.sinks.geojson import write_collection
 from tractloom.sources.geojson import read_written_collection
 from tractloom.storage.files import Files
@@ -70,6 +72,24 @@ def test_only_steps_made_inside_the_block_are_released(spark):
     assert outside.exists() and not inside.exists()
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(InputError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+    named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///scratch/"}, sparkContext=context)
+    assert shared_folder(named) == "hdfs:///scratch"
+
+
+def test_publishing_replaces_a_file_where_a_plain_rename_refuses_to(spark, tmp_path):
+    target = tmp_path / "map.geojson"
+    target.write_text("earlier")
+    files = Files(spark, str(target))
+    files._system.rename = lambda *_: False
+    with files.publishing(str(target)) as stream:
+        stream.write(b"later")
+    assert [path.read_text() for path in tmp_path.iterdir()] == ["later"]
+
+
 def test_a_failed_publication_leaves_the_earlier_file(spark, tmp_path):
     target = tmp_path / "map.geojson"
     target.write_text("earlier")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractloom.operators.adjacency import both_ways
+from tractloom.parallel import side_by_side
 from tractloom.storage.scratch import materialize
 
 # Each cut divides a block into four by four; after the last, blocks are a few centimetres wide.
@@ -36,9 +37,12 @@ def design_zones(tracts: DataFrame, pairs: DataFrame, sizes: ZoneSizes = ZoneSiz
     full zone across that border. Only places without such a neighbour, like islands, stay small.
     A tract without a value joins a neighbour at no cost. A zone is named after one of its tracts.
     """
-    pairs = materialize(pairs)
-    blocks = materialize(_in_blocks(materialize(tracts), sizes.block))
-    links = pairs.join(blocks.selectExpr("geoid AS geoid_a", "block AS link_block"), "geoid_a")
+    borders, blocks = side_by_side(
+        tracts.sparkSession,
+        lambda: materialize(pairs),
+        lambda: materialize(_in_blocks(materialize(tracts), sizes.block)),
+    )
+    links = borders.join(blocks.selectExpr("geoid AS geoid_a", "block AS link_block"), "geoid_a")
 
     def merge_block(members: pd.DataFrame, block_links: pd.DataFrame) -> pd.DataFrame:
         return _merge_block(members, block_links, sizes)
@@ -53,7 +57,7 @@ def design_zones(tracts: DataFrame, pairs: DataFrame, sizes: ZoneSizes = ZoneSiz
     )
     adoptions = (
         drafts.where(f"size < {sizes.least}")
-        .join(both_ways(pairs), "geoid")
+        .join(both_ways(borders), "geoid")
         .join(full, "neighbor")
         .groupBy("zone")
         .agg(F.expr("min_by(host, struct(coalesce(abs(level - host_level), 0), host)) AS host"))

@@ -13,6 +13,7 @@ from tractloom.functions.geometry import bounds, hole_count, polygon_count, ring
 from tractloom.functions.projection import to_plane
 from tractloom.operators.crosswalk import has_valid_point, tract_outlines
 from tractloom.operators.outlines import vertices_of
+from tractloom.parallel import side_by_side
 from tractloom.scope import CITY, Scope
 from tractloom.sources.archives import (
     ATTRIBUTES,
@@ -66,15 +67,7 @@ def refresh_boundaries(archives: DataFrame, store: Store, strict: bool = False,
     if seen["n_rejected"]:
         log.warning("quarantining %d unreadable archives, such as %s", seen["n_rejected"], seen["example"])
     if seen["n_rows"] or not store.has("tracts"):
-        reports = archive_reports(decoded)
-        store.append("archives", reports)
-        store.append("rejected_archives", reports.where("verdict != 'readable'"))
-        chosen = newest_readable(store.read("archives")).select("archive_id")
-        new = archive_records(decoded).selectExpr(
-            "archive_id", "file_name", "state", "record_no", "geoid", "countyfp", "geometry", f"{group} AS sheet_group"
-        )
-        tracts = store.read("tracts", like=new).unionByName(new).join(chosen, "archive_id", "left_semi")
-        store.replace_partitions("tracts", tracts, "sheet_group", seen["groups"])
+        _merge_decoded(store, decoded, group, seen["groups"])
         store.commit(sheet_groups=n_groups)
     if strict:
         given = store.read("rejected_archives").join(archives.select("archive_id"), "archive_id", "left_semi")
@@ -82,6 +75,21 @@ def refresh_boundaries(archives: DataFrame, store: Store, strict: bool = False,
             raise InputError(f"archive {rejected.file_name}: {rejected.problem}")
 
 
+def _merge_decoded(store: Store, decoded: DataFrame, group: str, touched_groups: list[int]) -> None:
+    reports = archive_reports(decoded)
+    chosen = newest_readable(store.read("archives", like=reports).union(reports)).select("archive_id")
+    new = archive_records(decoded).selectExpr(
+        "archive_id", "file_name", "state", "record_no", "geoid", "countyfp", "geometry", f"{group} AS sheet_group"
+    )
+    tracts = store.read("tracts", like=new).union(new).join(chosen, "archive_id", "left_semi")
+    side_by_side(
+        store.spark,
+        lambda: store.replace_partitions("tracts", tracts, "sheet_group", touched_groups),
+        lambda: store.append("archives", reports),
+        lambda: store.append("rejected_archives", reports.where("verdict != 'readable'")),
+    )
+
+
 def stored_tracts(store: Store, scope: Scope) -> DataFrame:
     """The decoded records of a scope's state and counties."""
     return store.read("tracts").where(scope.has_state() & scope.has_county("countyfp"))

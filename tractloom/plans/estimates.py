@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tractloom.functions.values import geoid, number, positive_number, utc_date
 from tractloom.operators.versions import newest
+from tractloom.parallel import side_by_side
 from tractloom.plans.inputs import read_estimates
 from tractloom.scope import CITY, Scope
 from tractloom.storage.scratch import materialize_and_measure, releasing_steps
@@ -66,8 +67,9 @@ def approx_tract_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rent_versions(estimates: DataFrame) -> DataFrame:
-    """Landed rows narrowed to their key, their place among the versions, and a numeric rent."""
-    return estimates.select(geoid().alias("geoid"), "year", "fetched_at", "estimate_id", number("rent").alias("rent"))
+    """The landed rows that have a key, narrowed to it, their place among the versions, and the rent."""
+    keyed = estimates.withColumn("geoid", geoid()).where("geoid IS NOT NULL")
+    return keyed.select("geoid", "year", "fetched_at", "estimate_id", number("rent").alias("rent"))
 
 
 def merge_current(store: Store, versions: DataFrame, years: Sequence[int]) -> None:
@@ -76,24 +78,20 @@ def merge_current(store: Store, versions: DataFrame, years: Sequence[int]) -> No
     The newest version wins whenever it lands, so replaying or reordering batches changes nothing.
     The files of other years are neither read nor written.
     """
-    keyed = versions.where("geoid IS NOT NULL")
-    both = store.read("current", like=keyed).unionByName(keyed)
+    both = store.read("current", like=versions).unionByName(versions)
     store.replace_partitions("current", newest(both, ["geoid", "year"], "fetched_at", "estimate_id"), "year", years)
 
 
 @releasing_steps()
 def upsert_estimates(batch: DataFrame, store: Store) -> None:
     """Merge one batch of landed rows and commit. Rows without a key go to ``unkeyed_estimates``."""
-    versions, seen = materialize_and_measure(
-        rent_versions(batch),
-        years="collect_set(IF(geoid IS NULL, NULL, year))",
-        n_unkeyed="count_if(geoid IS NULL)",
-    )
-    merge_current(store, versions, seen["years"])
-    if seen["n_unkeyed"]:
-        unkeyed = batch.where(geoid().isNull())
-        known = store.read("unkeyed_estimates", like=unkeyed).select("estimate_id")
-        store.append("unkeyed_estimates", unkeyed.join(known, "estimate_id", "left_anti").distinct())
+
+    def merge() -> None:
+        versions, seen = materialize_and_measure(rent_versions(batch), years="collect_set(year)")
+        merge_current(store, versions, seen["years"])
+
+    unkeyed = batch.where("state IS NULL OR county IS NULL OR tract IS NULL").distinct()
+    side_by_side(store.spark, merge, lambda: store.append_new("unkeyed_estimates", unkeyed, "estimate_id"))
     store.commit()
 
 

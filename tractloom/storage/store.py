@@ -7,7 +7,7 @@ make up each table, and only the newest manifest counts::
     <root>/<table>/write=<id>/year=2019/part-*.parquet
 
 Nothing is overwritten or removed, so a stop at any point leaves the last commit readable. A store
-has one writer at a time.
+has one writer at a time, which may write different tables side by side.
 """
 
 from __future__ import annotations
@@ -98,6 +98,10 @@ class Store:
             self.replace(name, self.read(name).hint("rebalance"))
         self._write(name, rows, self._listed(name), None, "parquet")
 
+    def append_new(self, name: str, rows: DataFrame, key: str) -> None:
+        """Like ``append``, but leave out the rows whose ``key`` the table has already."""
+        self.append(name, rows.join(self.read(name, like=rows).select(key), key, "left_anti"))
+
     def _write(
         self, name: str, rows: DataFrame, kept: list[str], by: str | None, file_format: str
     ) -> int:

@@ -22,7 +22,7 @@ _ALERT = """CASE WHEN first_rent IS NULL AND last_rent IS NOT NULL THEN 'supplie
 
 
 def _arriving_versions(spark: SparkSession, inbox: Inbox) -> DataFrame:
-    return rent_versions(inbox.read(spark, "survey_estimates")).where("geoid IS NOT NULL")
+    return rent_versions(inbox.read(spark, "survey_estimates"))
 
 
 def follow_district_rents(

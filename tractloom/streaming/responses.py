@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tractloom.functions.values import utc_date
+from tractloom.parallel import side_by_side
 from tractloom.sources.responses import (
     REQUEST_KEYS,
     newest_usable,
@@ -29,10 +30,6 @@ def follow_observations(spark: SparkSession, inbox: Inbox, root: str) -> Streami
 
 
 def _merge_responses(store: Store, parsed: DataFrame, years: list[int]) -> None:
-    rejected = rejected_responses(parsed)
-    known = store.read("rejected_responses", like=rejected).select("response_id")
-    store.append("rejected_responses", rejected.join(known, "response_id", "left_anti"))
-
     arrived = newest_usable(parsed)
     loaded = (
         store.read("requests", like=arrived.drop("records"))
@@ -47,8 +44,12 @@ def _merge_responses(store: Store, parsed: DataFrame, years: list[int]) -> None:
     )
     requests = newer.select(*REQUEST_KEYS)
     rows = observations(newer).select(*REQUEST_KEYS, "response_id", "row_no", "geoid", "rent")
-    replace_keys(store, "requests", requests, newer.drop("records"), seen["years"])
-    replace_keys(store, "observations", requests, rows, seen["years"])
+    side_by_side(
+        store.spark,
+        lambda: replace_keys(store, "observations", requests, rows, seen["years"]),
+        lambda: replace_keys(store, "requests", requests, newer.drop("records"), seen["years"]),
+        lambda: store.append_new("rejected_responses", rejected_responses(parsed), "response_id"),
+    )
 
 
 def follow_fetch_health(spark: SparkSession, inbox: Inbox, root: str) -> StreamingQuery:
