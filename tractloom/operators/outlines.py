@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -75,13 +75,6 @@ def upward(edges: DataFrame) -> DataFrame:
     )
 
 
-def in_bands(edges: DataFrame) -> DataFrame:
-    """Copy upward edges to each horizontal ``band`` of ``band_height`` that they reach."""
-    return edges.selectExpr("*", f"floor((y1 - {NOISE}) / band_height) AS first_band").selectExpr(
-        "*", f"explode(sequence(first_band, floor((y2 + {NOISE}) / band_height))) AS band"
-    )
-
-
 def ring_travel_sql(ring: str, axis: int) -> str:
     """SQL for the total distance that a ring's edges move, back and forth, along one axis."""
     return f"""aggregate(sequence(1, size({ring}) - 1), 0D,
@@ -133,6 +126,7 @@ class Outlines:
     rows: DataFrame
     level_counts: dict[int, int]
     extent: tuple[float, float, float, float]
+    usual_band_height: float
 
     @cached_property
     def level_salts(self) -> dict[int, int]:
@@ -154,10 +148,14 @@ class Outlines:
             .selectExpr("*", "ceil(cell_salts / (1 + (ymax - ymin) / band_height)) AS band_salts")
         )
 
-    def edges(self, *keep: str) -> DataFrame:
+    def banded_for(self, other: Outlines) -> Outlines:
+        """The same outlines, with bands so high that a chain of the other side reaches only a few."""
+        floor = double_literal(2 * other.usual_band_height)
+        return replace(self, rows=self.rows.withColumn("band_height", F.expr(f"greatest(band_height, {floor})")))
+
+    def edges(self) -> DataFrame:
         """The edges of every outline, running so that its inside is on their left."""
-        keep = ("outline_id", *keep)
-        return edges_of(self.present.selectExpr(*keep, "explode(rings) AS ring"), keep)
+        return edges_of(self.present.selectExpr("outline_id", "explode(rings) AS ring"), ["outline_id"])
 
     def attributes(self, id_column: str, *columns: str) -> DataFrame:
         """SQL ``columns`` of all rows, keyed by ``id_column`` for joining to the result of a join."""
@@ -202,6 +200,7 @@ def prepare_outlines(shapes: DataFrame) -> Outlines:
         prepared,
         counts=f"array({', '.join(f'count_if(level = {level})' for level in _LEVELS)})",
         extent="array(min(xmin), min(ymin), max(xmax), max(ymax))",
+        band_height="coalesce(exp(avg(IF(level IS NULL, NULL, ln(band_height)))), 0D)",
     )
     counts = {level: n for level, n in zip(_LEVELS, seen["counts"]) if n}
-    return Outlines(rows, counts, tuple(seen["extent"]))
+    return Outlines(rows, counts, tuple(seen["extent"]), seen["band_height"])

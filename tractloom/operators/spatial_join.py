@@ -4,9 +4,9 @@ Each join has two steps.
 
 1. **Boxes meet on a grid.** An outline lives on the grid level whose cells are about its size, so
    it covers at most nine cells however large it is. The other side visits each level in use.
-2. **Edges meet in bands.** The right-hand outline is cut into horizontal bands of a few edges, the
-   left-hand one into short chains, and a chain is joined only to the bands it crosses. Common area
-   and border crossings are sums over those pairs of edges.
+2. **Edges meet in bands.** Both outlines are cut into chains of a few edges, and chains are joined
+   only within the horizontal bands that they reach. Common area and border crossings are sums over
+   the resulting pairs of edges.
 
 No row ever holds two whole outlines, and a zone with a third of all tracts is spread over its
 cells, bands and salts. In every result, ``a_id`` and ``b_id`` are the left and right
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tractloom.operators.outlines import NOISE, Outlines, in_bands, upward
+from tractloom.operators.outlines import NOISE, Outlines, upward
 
 _EDGES_PER_CHAIN = 16
 _BOX = ("xmin", "ymin", "xmax", "ymax")
@@ -29,6 +29,7 @@ _PAIR = (
     "a.area AS a_area",
     "b.area AS b_area",
     "(a.xmax - a.xmin) + (a.ymax - a.ymin) AS a_span",
+    "a.xmin AS a_xmin",
     "b.ymin AS b_ymin",
     "b.ymax AS b_ymax",
     "b.band_height",
@@ -43,7 +44,8 @@ def within_pairs(inner: Outlines, outer: Outlines) -> DataFrame:
     area is common to both and the borders never cross; the second test catches a tip that pokes
     out too little to have a measurable area.
     """
-    nested = _meet_on_grid(inner.present, "a", _CENTRE, outer, "b").where(
+    banded = outer.banded_for(inner)
+    nested = _meet_on_grid(inner.present, "a", _CENTRE, banded, "b").where(
         f"""a.xmin >= b.xmin - {NOISE} AND a.xmax <= b.xmax + {NOISE}
             AND a.ymin >= b.ymin - {NOISE} AND a.ymax <= b.ymax + {NOISE}"""
     )
@@ -51,7 +53,7 @@ def within_pairs(inner: Outlines, outer: Outlines) -> DataFrame:
     if inner is outer:
         pairs = pairs.where("a_id != b_id")
     within = (
-        _compare_edges(pairs, inner, outer)
+        _compare_edges(pairs, inner, banded)
         .where(f"NOT borders_cross AND a_area - overlap <= least({NOISE} * a_span, a_area / 2)")
         .select("a_id", "b_id")
     )
@@ -62,6 +64,7 @@ def within_pairs(inner: Outlines, outer: Outlines) -> DataFrame:
 
 def overlap_pairs(left: Outlines, right: Outlines) -> DataFrame:
     """``(a_id, b_id, a_area, b_area, overlap)`` for the outlines that have area in common."""
+    right = right.banded_for(left)
     # A pair meets on the level of its larger outline, and so exactly once.
     on_right = _meet_on_grid(left.present, "a", _BOX, right, "b", "cell_level >= level")
     on_left = _meet_on_grid(right.present, "b", _BOX, left, "a", "cell_level > level")
@@ -95,8 +98,11 @@ def covered_points(points: DataFrame, outlines: Outlines) -> DataFrame:
         "floor(a.y / b.band_height) AS band",
         "pmod(a.digest, b.band_salts) AS salt",
     )
+    level = candidates.join(_banded_chains(outlines), ["b_id", "band", "salt"]).where(
+        "y BETWEEN b_low AND b_high AND b_left <= x"
+    )
     return (
-        candidates.join(_salted_bands(outlines), ["b_id", "band", "salt"])
+        _edges_of_chains(level, matters_from=f"x - {NOISE}")
         .where(f"y BETWEEN y1 - {NOISE} AND y2 + {NOISE}")
         .groupBy(*points.columns, "b_id")
         .agg(F.expr(f"{covers_point_sql(NOISE)} AS covered"))
@@ -184,22 +190,48 @@ def _in_cells(boxes: DataFrame, prefix: str) -> DataFrame:
     return cells
 
 
-def _salted_bands(outlines: Outlines) -> DataFrame:
-    return in_bands(upward(outlines.edges("band_height", "band_salts"))).selectExpr(
-        "* EXCEPT (outline_id, band_height, band_salts)",
-        "outline_id AS b_id",
-        "explode(sequence(0, band_salts - 1)) AS salt",
+def _chains(outlines: Outlines, side: str, *keep: str) -> DataFrame:
+    """The rings cut into runs of a few edges: ``<side>_id`` and the lists ``<side>_xs``, ``<side>_ys``."""
+    runs = f"""transform(sequence(1, size(ring) - 1, {_EDGES_PER_CHAIN}),
+                         start -> slice(ring, start, {_EDGES_PER_CHAIN + 1}))"""
+    return (
+        outlines.present.selectExpr("outline_id", *keep, "explode(rings) AS ring")
+        .selectExpr("outline_id", *keep, f"explode({runs}) AS run")
+        .selectExpr(
+            f"outline_id AS {side}_id",
+            f"transform(run, v -> v[0]) AS {side}_xs",
+            f"transform(run, v -> v[1]) AS {side}_ys",
+            *keep,
+        )
     )
 
 
-def _chains(outlines: Outlines) -> DataFrame:
-    """The rings cut into runs of a few edges, as coordinate lists ``xs`` and ``ys``."""
-    runs = f"""transform(sequence(1, size(ring) - 1, {_EDGES_PER_CHAIN}),
-                         start -> slice(ring, start, {_EDGES_PER_CHAIN + 1}))"""
+def _banded_chains(outlines: Outlines) -> DataFrame:
+    """The right side's chains, copied to each band that they reach and to each of its salts."""
     return (
-        outlines.present.selectExpr("outline_id AS a_id", "explode(rings) AS ring")
-        .selectExpr("a_id", f"explode({runs}) AS run")
-        .selectExpr("a_id", "transform(run, v -> v[0]) AS xs", "transform(run, v -> v[1]) AS ys")
+        _chains(outlines, "b", "band_height", "band_salts")
+        .selectExpr(
+            "*",
+            f"array_min(b_xs) - {NOISE} AS b_left",
+            "array_max(b_xs) AS b_right",
+            f"array_min(b_ys) - {NOISE} AS b_low",
+            f"array_max(b_ys) + {NOISE} AS b_high",
+        )
+        .selectExpr("*", "explode(sequence(floor(b_low / band_height), floor(b_high / band_height))) AS band")
+        .selectExpr("* EXCEPT (band_height, band_salts)", "explode(sequence(0, band_salts - 1)) AS salt")
+    )
+
+
+def _edges_of_chains(met: DataFrame, matters_from: str) -> DataFrame:
+    """The upward edges of the right side's chains.
+
+    A chain wholly left of ``matters_from`` is replaced by the one edge between its ends. That moves
+    the border only where nobody looks, and spares the inside of a zone the detail of its coast.
+    """
+    return upward(
+        met.selectExpr("*", f"IF(b_right < {matters_from}, size(b_xs) - 1, 1) AS stride")
+        .selectExpr("*", "explode(sequence(stride, size(b_xs) - 1, stride)) AS j")
+        .selectExpr("*", "b_xs[j - stride] AS x1", "b_ys[j - stride] AS y1", "b_xs[j] AS x2", "b_ys[j] AS y2")
     )
 
 
@@ -214,26 +246,27 @@ def _compare_edges(pairs: DataFrame, left: Outlines, right: Outlines) -> DataFra
     """
     keys = ("a_id", "b_id", "a_area", "b_area", "a_span")
     chains = (
-        pairs.join(_chains(left), "a_id")
+        pairs.join(_chains(left, "a"), "a_id")
         .selectExpr(
             "*",
-            "greatest(array_min(ys), b_ymin) AS chain_ymin",
-            "least(array_max(ys), b_ymax) AS chain_ymax",
-            "array_max(xs) AS chain_xmax",
+            "greatest(array_min(a_ys), b_ymin) AS a_low",
+            "least(array_max(a_ys), b_ymax) AS a_high",
+            "array_max(a_xs) AS a_right",
             "pmod(xxhash64(a_id), band_salts) AS salt",
         )
-        .where("chain_ymin <= chain_ymax")
-        .selectExpr("*", "floor(chain_ymin / band_height) AS chain_band")
-        .selectExpr("*", "explode(sequence(chain_band, floor(chain_ymax / band_height))) AS band")
+        .where("a_low <= a_high")
+        .selectExpr("*", "explode(sequence(floor(a_low / band_height), floor(a_high / band_height))) AS band")
+    )
+    # Chains may share several bands; only the one where their common height starts counts.
+    chain_pairs = chains.join(_banded_chains(right), ["b_id", "band", "salt"]).where(
+        """band = floor(greatest(a_low, b_low) / band_height)
+           AND b_low <= a_high AND b_high >= a_low AND b_left <= a_right"""
     )
     edge_pairs = (
-        chains.join(_salted_bands(right), ["b_id", "band", "salt"])
-        .where(
-            """band = greatest(chain_band, first_band)
-               AND y1 <= chain_ymax AND y2 >= chain_ymin AND least(x1, x2) <= chain_xmax"""
-        )
-        .selectExpr("*", "explode(sequence(1, size(xs) - 1)) AS i")
-        .selectExpr("*", "xs[i - 1] AS px", "ys[i - 1] AS py", "xs[i] AS qx", "ys[i] AS qy")
+        _edges_of_chains(chain_pairs, matters_from="a_xmin")
+        .where("y1 <= a_high AND y2 >= a_low AND least(x1, x2) <= a_right")
+        .selectExpr("*", "explode(sequence(1, size(a_xs) - 1)) AS i")
+        .selectExpr("*", "a_xs[i - 1] AS px", "a_ys[i - 1] AS py", "a_xs[i] AS qx", "a_ys[i] AS qy")
         .selectExpr("*", "greatest(least(py, qy), y1) AS low", "least(greatest(py, qy), y2) AS high")
         .where("low <= high")
     )

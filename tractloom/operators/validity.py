@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractloom.functions.geometry import present_sql
-from tractloom.operators.outlines import NOISE, edges_of, in_bands, ring_travel_sql, rings_of, strip_size_sql, upward
+from tractloom.operators.outlines import NOISE, edges_of, ring_travel_sql, rings_of, strip_size_sql, upward
 from tractloom.operators.spatial_join import covers_point_sql, edges_cross_sql
 from tractloom.storage.scratch import materialize
 
@@ -51,7 +51,9 @@ def _band_height(ring: str) -> str:
 
 
 def _banded_edges(rings: DataFrame, keep: Sequence[str]) -> DataFrame:
-    return in_bands(upward(edges_of(rings.selectExpr("*", _band_height("ring")), [*keep, "band_height"])))
+    """The upward edges of each ring, copied to each of its horizontal bands that they reach."""
+    edges = upward(edges_of(rings.selectExpr("*", _band_height("ring")), [*keep, "band_height"]))
+    return edges.selectExpr("*", "explode(sequence(floor(y1 / band_height), floor(y2 / band_height))) AS band")
 
 
 def _self_crossings(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
