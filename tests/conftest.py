@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from tests.support.odd_tables import write_odd_tables
 from tractloom.session import build_session
 
 
@@ -27,6 +28,12 @@ def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_TABLES", "sf0.01"))
 
 
+@pytest.fixture(scope="session", params=["handmade", "shared"])
+def tables(request, spark, data_dir, tmp_path_factory):
+    """First a few handmade tables full of odd rows, then the shared ones."""
+    return write_odd_tables(tmp_path_factory.mktemp("handmade")) if request.param == "handmade" else data_dir
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings until the test ends."""

@@ -1,4 +1,4 @@
-"""Whole jobs on the shared tables, against brute-force computations in plain Python."""
+"""Whole jobs on handmade and on the shared tables, against brute-force computations in plain Python."""
 
 import json
 import math
@@ -17,85 +17,85 @@ from tractloom.plans import boundaries, crosswalks, neighbors, rent_maps, series
 from tractloom.storage.store import Store
 
 
-def outlined_zones(data_dir, layer=None):
-    return [zone for zone in plain.zones(data_dir) if zone["shape"] and layer in (None, zone["layer"])]
+def outlined_zones(tables, layer=None):
+    return [zone for zone in plain.zones(tables) if zone["shape"] and layer in (None, zone["layer"])]
 
 
 @cache
-def overlaps(data_dir) -> list[tuple]:
-    shapes = {geoid: tract["shape"] for geoid, tract in plain.tracts(data_dir).items() if tract["shape"]}
+def overlaps(tables) -> list[tuple]:
+    shapes = {geoid: tract["shape"] for geoid, tract in plain.tracts(tables).items() if tract["shape"]}
     return [
         (geoid, zone["zone_id"], float(common), float(common / shape.area))
-        for zone in outlined_zones(data_dir)
+        for zone in outlined_zones(tables)
         for geoid, shape in shapes.items()
         if (common := shape.common_area(zone["shape"])) and common / shape.area >= 0.001
     ]
 
 
-def test_within_crosswalk(spark, data_dir):
+def test_within_crosswalk(spark, tables):
     expected = {
         (geoid, zone.get("nta_code"), zone.get("nta_name"))
-        for geoid, around in plain.zones_around(data_dir).items()
+        for geoid, around in plain.zones_around(tables).items()
         for zone in around or [{}]
     }
-    assert_same_rows(crosswalks.within_crosswalk(spark, data_dir), expected)
+    assert_same_rows(crosswalks.within_crosswalk(spark, tables), expected)
 
 
-def test_neighborhood_rent_map(spark, data_dir, tmp_path):
-    tracts = plain.tracts(data_dir)
-    observations = [(*key, rent) for key, rent in plain.rents(data_dir, city_only=True).items()]
+def test_neighborhood_rent_map(spark, tables, tmp_path):
+    tracts = plain.tracts(tables)
+    observations = [(*key, rent) for key, rent in plain.rents(tables, city_only=True).items()]
     memberships = [
         (geoid, (zone["nta_code"], zone["nta_name"]))
-        for geoid, around in plain.zones_around(data_dir).items()
+        for geoid, around in plain.zones_around(tables).items()
         for zone in around
         if plain.in_city(tracts[geoid]["statefp"], tracts[geoid]["countyfp"])
     ]
-    cells = plain.yearly_cells(observations, memberships, plain.price_factors(data_dir))
-    labels = [(zone["zone_id"], zone["nta_code"], zone["nta_name"]) for zone in plain.zones(data_dir)]
-    result = rent_maps.neighborhood_rent_map(spark, data_dir, str(tmp_path))
+    cells = plain.yearly_cells(observations, memberships, plain.price_factors(tables))
+    labels = [(zone["zone_id"], zone["nta_code"], zone["nta_name"]) for zone in plain.zones(tables)]
+    result = rent_maps.neighborhood_rent_map(spark, tables, str(tmp_path))
     assert_same_rows(result, [(*label, *cells[label[1:]]) for label in labels], tolerance=0)
 
     features = json.loads((tmp_path / "zones.geojson").read_text(encoding="utf-8"))["features"]
     assert_same_rows(result, [[feature["properties"].get(name) for name in result.columns] for feature in features])
 
 
-def test_zone_year_rents(spark, data_dir):
-    factors, pooled = plain.price_factors(data_dir), defaultdict(dict)
-    for (geoid, year), rent in plain.rents(data_dir).items():
-        for zone in plain.zones_around(data_dir).get(geoid, ()) if year in plain.YEARS else ():
+def test_zone_year_rents(spark, tables):
+    factors, pooled = plain.price_factors(tables), defaultdict(dict)
+    for (geoid, year), rent in plain.rents(tables).items():
+        for zone in plain.zones_around(tables).get(geoid, ()) if year in plain.YEARS else ():
             pooled[zone["nta_code"], zone["nta_name"], year][geoid] = rent
     medians = {key: statistics.median(rents.values()) for key, rents in pooled.items() if None not in key}
     expected = [(*key, len(pooled[key]), median, median * factors[key[2]]) for key, median in medians.items()]
-    assert_same_rows(crosswalks.zone_year_rents(spark, data_dir), expected)
+    assert_same_rows(crosswalks.zone_year_rents(spark, tables), expected)
 
 
-def test_zone_coverage_audit(spark, data_dir):
+def test_zone_coverage_audit(spark, tables):
     areas, expected = defaultdict(list), []
-    for geoid, zone_id, area, _ in overlaps(data_dir):
-        areas[zone_id, any(zone["zone_id"] == zone_id for zone in plain.zones_around(data_dir)[geoid])].append(area)
-    for zone in plain.zones(data_dir):
+    for geoid, zone_id, area, _ in overlaps(tables):
+        areas[zone_id, any(zone["zone_id"] == zone_id for zone in plain.zones_around(tables)[geoid])].append(area)
+    for zone in plain.zones(tables):
         kinds = areas[zone["zone_id"], True], areas[zone["zone_id"], False]
         shares = (sum(kind) / float(zone["shape"].area) if kind else 0.0 for kind in kinds)
         expected.append((zone["zone_id"], *map(len, kinds), *shares))
-    assert_same_rows(crosswalks.zone_coverage_audit(spark, data_dir), expected)
+    assert_same_rows(crosswalks.zone_coverage_audit(spark, tables), expected)
 
 
-def test_internal_point_crosswalk(spark, data_dir):
-    candidates, expected = outlined_zones(data_dir), []
-    for geoid, tract in plain.tracts(data_dir).items():
+def test_internal_point_crosswalk(spark, tables):
+    candidates, expected = outlined_zones(tables), []
+    for geoid, tract in plain.tracts(tables).items():
         around = [zone for zone in candidates if tract["point"] and zone["shape"].covers(tract["point"])]
         expected += [(geoid, zone.get("zone_id"), zone.get("nta_code")) for zone in around or [{}]]
-    assert_same_rows(crosswalks.internal_point_crosswalk(spark, data_dir), expected)
+    assert_same_rows(crosswalks.internal_point_crosswalk(spark, tables), expected)
 
 
-def test_overlap_share_crosswalk(spark, data_dir):
-    assert_same_rows(crosswalks.overlap_share_crosswalk(spark, data_dir), overlaps(data_dir), 1e-7)
+def test_overlap_share_crosswalk(spark, tables):
+    assert_same_rows(crosswalks.overlap_share_crosswalk(spark, tables), overlaps(tables), 1e-7)
 
 
-def test_area_weighted_zone_rent(spark, data_dir):
-    rents, factors, pooled = plain.rents(data_dir), plain.price_factors(data_dir), defaultdict(list)
-    markets = {zone["zone_id"] for zone in outlined_zones(data_dir, "market")}
-    for geoid, zone_id, area, _ in overlaps(data_dir):
+def test_area_weighted_zone_rent(spark, tables):
+    rents, factors, pooled = plain.rents(tables), plain.price_factors(tables), defaultdict(list)
+    markets = {zone["zone_id"] for zone in outlined_zones(tables, "market")}
+    for geoid, zone_id, area, _ in overlaps(tables):
         for year in plain.YEARS:
             if zone_id in markets and (geoid, year) in rents:
                 pooled[zone_id, year].append((rents[geoid, year] * factors[year], area))
@@ -103,55 +103,55 @@ def test_area_weighted_zone_rent(spark, data_dir):
         (*key, len(pairs), sum(rent * area for rent, area in pairs) / sum(area for _, area in pairs))
         for key, pairs in pooled.items()
     ]
-    assert_same_rows(crosswalks.area_weighted_zone_rent(spark, data_dir), expected)
+    assert_same_rows(crosswalks.area_weighted_zone_rent(spark, tables), expected)
 
 
-def test_nearest_zone_fallback(spark, data_dir):
+def test_nearest_zone_fallback(spark, tables):
     candidates = {
-        z["zone_id"]: z["shape"] for z in outlined_zones(data_dir, "neighborhood") if z["nta_code"] is not None
+        z["zone_id"]: z["shape"] for z in outlined_zones(tables, "neighborhood") if z["nta_code"] is not None
     }
     expected = []
-    for geoid, tract in plain.tracts(data_dir).items():
-        if tract["point"] and not any(zone["zone_id"] in candidates for zone in plain.zones_around(data_dir)[geoid]):
+    for geoid, tract in plain.tracts(tables).items():
+        if tract["point"] and not any(zone["zone_id"] in candidates for zone in plain.zones_around(tables)[geoid]):
             distances = {zone_id: shape.distance_to(tract["point"]) for zone_id, shape in candidates.items()}
             least = min(distances.values())
             expected.append((geoid, min(z for z, distance in distances.items() if distance <= least + 0.001), least))
-    assert_same_rows(crosswalks.nearest_zone_fallback(spark, data_dir), expected)
+    assert_same_rows(crosswalks.nearest_zone_fallback(spark, tables), expected)
 
 
-def test_dropped_observation_audit(spark, data_dir):
-    tracts = plain.tracts(data_dir)
+def test_dropped_observation_audit(spark, tables):
+    tracts = plain.tracts(tables)
 
     def fate(geoid):
         if geoid not in tracts:
             return "no_key" if geoid is None else "unknown_tract"
         if not tracts[geoid]["shape"]:
             return "no_outline"
-        around = (zone for zone in plain.zones_around(data_dir)[geoid] if zone["layer"] == "neighborhood")
+        around = (zone for zone in plain.zones_around(tables)[geoid] if zone["layer"] == "neighborhood")
         return "mapped" if any(None not in (zone["nta_code"], zone["nta_name"]) for zone in around) else "no_zone"
 
     groups = defaultdict(list)
-    for row in {row["estimate_id"]: row for row in table_rows(data_dir, "survey_estimates")}.values():
+    for row in {row["estimate_id"]: row for row in table_rows(tables, "survey_estimates")}.values():
         codes = (row["state"], row["county"], row["tract"])
         geoid = None if None in codes else "".join(codes)
         groups[row["state"], row["year"], fate(geoid)].append(geoid)
     expected = [(*key, len(geoids), len(set(geoids) - {None})) for key, geoids in groups.items()]
-    assert_same_rows(crosswalks.dropped_observation_audit(spark, data_dir), expected)
+    assert_same_rows(crosswalks.dropped_observation_audit(spark, tables), expected)
 
 
-def test_zone_overlap_audit(spark, data_dir):
+def test_zone_overlap_audit(spark, tables):
     expected = []
-    for a, b in combinations(sorted(outlined_zones(data_dir), key=lambda zone: zone["zone_id"]), 2):
+    for a, b in combinations(sorted(outlined_zones(tables), key=lambda zone: zone["zone_id"]), 2):
         if a["layer"] == b["layer"] and (common := a["shape"].common_area(b["shape"])):
             share = common / min(a["shape"].area, b["shape"].area)
             if share >= 0.001:
                 expected.append((a["zone_id"], b["zone_id"], a["layer"], float(common), float(share)))
-    assert_same_rows(zones.zone_overlap_audit(spark, data_dir), expected, 1e-7)
+    assert_same_rows(zones.zone_overlap_audit(spark, tables), expected, 1e-7)
 
 
-def test_dissolve_districts(spark, data_dir, tmp_path):
-    tracts, districts, expected = plain.tracts(data_dir), defaultdict(set), []
-    for row in table_rows(data_dir, "district_members"):
+def test_dissolve_districts(spark, tables, tmp_path):
+    tracts, districts, expected = plain.tracts(tables), defaultdict(set), []
+    for row in table_rows(tables, "district_members"):
         if row["district_code"] is not None and tracts.get(row["geoid"], {}).get("shape"):
             districts[row["district_code"]].add(row["geoid"])
     for code, geoids in districts.items():
@@ -169,7 +169,7 @@ def test_dissolve_districts(spark, data_dir, tmp_path):
         expected.append(
             (code, len(geoids), len(pieces), n_holes, float(sum(p.area for p in parts.values())), perimeter)
         )
-    assert_same_rows(zones.dissolve_districts(spark, data_dir, str(tmp_path)), expected)
+    assert_same_rows(zones.dissolve_districts(spark, tables, str(tmp_path)), expected)
 
     for zone in Store(spark, str(tmp_path)).read("zones").collect():
         for ring in (ring for polygon in zone.geometry.polygons for ring in polygon):
@@ -191,12 +191,12 @@ def fewest_vertices(ring, tolerance):
     return max(fewest[0], 4)
 
 
-def test_simplify_zone_outlines(spark, data_dir):
+def test_simplify_zone_outlines(spark, tables):
     kept = defaultdict(dict)
-    for row in zones.simplify_zone_outlines(spark, data_dir).collect():
+    for row in zones.simplify_zone_outlines(spark, tables).collect():
         kept[row.zone_id, row.polygon_no, row.ring_no][row.vertex_no - 1] = (row.x, row.y)
     n_kept, n_needed = sum(map(len, kept.values())), 0
-    for zone in outlined_zones(data_dir):
+    for zone in outlined_zones(tables):
         for polygon_no, polygon in enumerate(zone["shape"].polygons, start=1):
             for ring_no, ring in enumerate(polygon, start=1):
                 vertices = kept.pop((zone["zone_id"], polygon_no, ring_no))
@@ -209,7 +209,7 @@ def test_simplify_zone_outlines(spark, data_dir):
     assert n_kept <= 1.5 * n_needed
 
 
-def test_outline_validation(spark, data_dir):
+def test_outline_validation(spark, tables):
     def verdict(geometry):
         kind, coordinates = (geometry or {}).get("type"), (geometry or {}).get("coordinates")
         if kind not in ("Polygon", "MultiPolygon") or not coordinates:
@@ -226,28 +226,28 @@ def test_outline_validation(spark, data_dir):
         return next((name for name, found in faults.items() if any(found)), "ok")
 
     expected = []
-    for row in table_rows(data_dir, "zone_files"):
+    for row in table_rows(tables, "zone_files"):
         try:
             features = json.loads(row["content"])["features"]
         except (KeyError, TypeError, ValueError):
             continue
         expected += [(row["file_id"], i, verdict(f.get("geometry"))) for i, f in enumerate(features, start=1)]
-    assert_same_rows(zones.outline_validation(spark, data_dir), expected)
+    assert_same_rows(zones.outline_validation(spark, tables), expected)
 
 
-def test_neighbor_rent_fill(spark, data_dir):
-    links = neighbors_of({geoid: tract["shape"] for geoid, tract in plain.tracts(data_dir).items()})
+def test_neighbor_rent_fill(spark, tables):
+    links = neighbors_of({geoid: tract["shape"] for geoid, tract in plain.tracts(tables).items()})
     expected = []
     for year in range(2020, 2024):
-        filled = plain.fill_inward({geoid: plain.rents(data_dir).get((geoid, year)) for geoid in links}, links)
+        filled = plain.fill_inward({geoid: plain.rents(tables).get((geoid, year)) for geoid in links}, links)
         expected += [(geoid, year, *result) for geoid, result in filled.items()]
-    assert_same_rows(neighbors.neighbor_rent_fill(spark, data_dir), expected)
+    assert_same_rows(neighbors.neighbor_rent_fill(spark, tables), expected)
 
 
-def test_repeat_tract_rent_index(spark, data_dir):
+def test_repeat_tract_rent_index(spark, tables):
     counties, expected = defaultdict(list), []
-    for (geoid, year), rent in plain.rents(data_dir).items():
-        row = plain.current_rows(data_dir)[geoid, year]
+    for (geoid, year), rent in plain.rents(tables).items():
+        row = plain.current_rows(tables)[geoid, year]
         if year in plain.YEARS:
             counties[row["state"], row["county"]].append((geoid, year, math.log(rent)))
     for county, rows in counties.items():
@@ -261,32 +261,32 @@ def test_repeat_tract_rent_index(spark, data_dir):
         for year, n_tracts in counts.items():
             index = 100 * math.exp(effects[year] - effects[min(counts)])
             expected.append((*county, year, n_tracts, index if year in linked else None))
-    assert_same_rows(series.repeat_tract_rent_index(spark, data_dir), expected)
+    assert_same_rows(series.repeat_tract_rent_index(spark, tables), expected)
 
 
-def test_archive_validation(spark, data_dir):
-    chosen = {row["archive_id"] for row in plain.chosen_archives(plain.archives(data_dir)).values()}
+def test_archive_validation(spark, tables):
+    chosen = {row["archive_id"] for row in plain.chosen_archives(plain.archives(tables)).values()}
     expected = []
-    for row in plain.archives(data_dir):
+    for row in plain.archives(tables):
         counts = len(row["records"]), sum(record["shape"] is None for record in row["records"])
         counts = counts if row["verdict"] == "readable" else (None, None)
         expected.append((row["archive_id"], row["verdict"], *counts, row["archive_id"] in chosen))
-    assert_same_rows(boundaries.archive_validation(spark, data_dir), expected)
+    assert_same_rows(boundaries.archive_validation(spark, tables), expected)
 
 
-def test_boundary_cache_refresh(spark, data_dir):
-    downloads = plain.archives(data_dir)
+def test_boundary_cache_refresh(spark, tables):
+    downloads = plain.archives(tables)
     early = [row for row in downloads if row["fetched_at"] < datetime(2025, 3, 1, tzinfo=timezone.utc)]
     before, after = plain.chosen_archives(early), plain.chosen_archives(downloads)
     expected = {(row["file_name"], None, 0, "missing") for row in downloads if row["file_name"] not in after}
     for name, row in after.items():
         outcome = "added" if name not in before else "kept" if before[name] is row else "replaced"
         expected.add((name, row["archive_id"], len(row["records"]), outcome))
-    assert_same_rows(boundaries.boundary_cache_refresh(spark, data_dir), expected)
+    assert_same_rows(boundaries.boundary_cache_refresh(spark, tables), expected)
 
 
-def test_stage_row_counts(spark, data_dir):
-    records, observations = plain.city_records(data_dir), plain.city_observations(data_dir)
+def test_stage_row_counts(spark, tables):
+    records, observations = plain.city_records(tables), plain.city_observations(tables)
     codes = defaultdict(set)
     for record in records:
         codes[record["geoid"]] |= {zone["geoid"] for zone in plain.containing(record["shape"], records)} or {None}
@@ -298,4 +298,4 @@ def test_stage_row_counts(spark, data_dir):
         "crosswalk": n_pairs,
         "zone_years": len(zone_years),
     }
-    assert_same_rows(rent_maps.stage_row_counts(spark, data_dir), expected.items())
+    assert_same_rows(rent_maps.stage_row_counts(spark, tables), expected.items())

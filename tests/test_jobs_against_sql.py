@@ -89,18 +89,18 @@ def test_smoothing_is_the_same_for_tracts_with_too_many_neighbors_to_list(spark,
     assert_matches_sql(smoothed, data_dir, neighbors_sql.SMOOTHED_RENTS)
 
 
-def test_approximate_medians_are_within_one_percent_of_rank(spark, data_dir):
-    groups = {row[:2]: np.array(row[2]) for row in run_sql(data_dir, districts_sql.DISTRICT_RENT_LISTS)[1]}
-    for code, year, n_rents, median in districts.approx_district_median(spark, data_dir).collect():
+def test_approximate_medians_are_within_one_percent_of_rank(spark, tables):
+    groups = {row[:2]: np.array(row[2]) for row in run_sql(tables, districts_sql.DISTRICT_RENT_LISTS)[1]}
+    for code, year, n_rents, median in districts.approx_district_median(spark, tables).collect():
         rents = groups.pop((code, year))
         assert n_rents == len(rents)
         assert max((rents < median).mean(), (rents > median).mean()) <= 0.51
     assert not groups
 
 
-def test_legend_breaks_are_within_half_a_percent_of_rank(spark, data_dir):
-    years = {year: np.array(rents) for year, rents in run_sql(data_dir, distributions_sql.REAL_RENT_LISTS)[1]}
-    rows = distributions.approx_legend_breaks(spark, data_dir).collect()
+def test_legend_breaks_are_within_half_a_percent_of_rank(spark, tables):
+    years = {year: np.array(rents) for year, rents in run_sql(tables, distributions_sql.REAL_RENT_LISTS)[1]}
+    rows = distributions.approx_legend_breaks(spark, tables).collect()
     assert sorted(row[:2] for row in rows) == [(year, decile) for year in sorted(years) for decile in range(1, 10)]
     for year, decile, n_rents, value in rows:
         assert n_rents == len(years[year])
@@ -108,9 +108,9 @@ def test_legend_breaks_are_within_half_a_percent_of_rank(spark, data_dir):
         assert (years[year] <= value + 0.01).sum() >= (decile / 10 - 0.005) * n_rents - 1
 
 
-def test_tract_coverage_is_within_five_percent(spark, data_dir):
-    exact = {row[:2]: row[2:] for row in run_sql(data_dir, estimates_sql.EXACT_TRACT_COVERAGE)[1]}
-    for state, year, n_rows, approximate in estimates.approx_tract_coverage(spark, data_dir).collect():
+def test_tract_coverage_is_within_five_percent(spark, tables):
+    exact = {row[:2]: row[2:] for row in run_sql(tables, estimates_sql.EXACT_TRACT_COVERAGE)[1]}
+    for state, year, n_rows, approximate in estimates.approx_tract_coverage(spark, tables).collect():
         exact_rows, n_tracts = exact.pop((state, year))
         assert n_rows == exact_rows
         assert abs(approximate - n_tracts) <= max(2, 0.05 * n_tracts)

@@ -120,7 +120,8 @@ class Outlines:
     """Shapes projected to the plane and stored once, with what the spatial joins need to know.
 
     ``rows`` has the input's other columns, a unique ``outline_id``, the ``rings``, their box and
-    ``area``, and the grid ``level`` that fits the box. Absent outlines keep their row, with nulls.
+    ``area``, and the grid ``level`` that fits the box. A ring is a pair of lists ``xs`` and ``ys``,
+    running so that the inside is on its left. Absent outlines keep their row, with nulls.
     """
 
     rows: DataFrame
@@ -154,8 +155,8 @@ class Outlines:
         return replace(self, rows=self.rows.withColumn("band_height", F.expr(f"greatest(band_height, {floor})")))
 
     def edges(self) -> DataFrame:
-        """The edges of every outline, running so that its inside is on their left."""
-        return edges_of(self.present.selectExpr("outline_id", "explode(rings) AS ring"), ["outline_id"])
+        rings = self.present.selectExpr("outline_id", "inline(rings)")
+        return edges_of(rings.withColumn("ring", F.expr("zip_with(xs, ys, (x, y) -> array(x, y))")), ["outline_id"])
 
     def attributes(self, id_column: str, *columns: str) -> DataFrame:
         """SQL ``columns`` of all rows, keyed by ``id_column`` for joining to the result of a join."""
@@ -164,23 +165,25 @@ class Outlines:
 
 def prepare_outlines(shapes: DataFrame) -> Outlines:
     """Project and store the ``geometry`` of ``shapes``, failing on an unknown coordinate system."""
-    measured = f"""flatten(transform(geometry.polygons, polygon -> transform(polygon, (ring, position) ->
-        named_struct('ring', ring, 'role', IF(position = 0, 1, -1),
-                     'area', {ring_area_sql('ring')}, 'rise', {ring_travel_sql('ring', axis=1)}))))"""
+    # Flat lists of coordinates are much cheaper to store and to slice than lists of pairs.
+    parts = f"""flatten(transform(geometry.polygons, polygon -> transform(polygon, (ring, position) -> named_struct(
+        'xs', transform(ring, vertex -> vertex[0]),
+        'ys', transform(ring, vertex -> vertex[1]),
+        'role', IF(position = 0, 1, -1),
+        'area', {ring_area_sql('ring')},
+        'rise', {ring_travel_sql('ring', axis=1)}))))"""
+    rings = """transform(parts, p -> IF(p.area * p.role < 0,
+        named_struct('xs', reverse(p.xs), 'ys', reverse(p.ys)), named_struct('xs', p.xs, 'ys', p.ys)))"""
     others = [column for column in shapes.columns if column != "geometry"]
     band_height = strip_size_sql("greatest(rise, ymax - ymin)", "n_vertices")
     level = f"least(ceil(log(4, greatest(xmax - xmin, ymax - ymin, 2) / 2)), {_LEVELS[-1]})"
     prepared = (
         shapes.withColumn("geometry", to_plane())
-        .selectExpr(*others, f"{measured} AS parts")
-        .selectExpr(
-            "*",
-            "transform(flatten(parts.ring), vertex -> vertex[0]) AS xs",
-            "transform(flatten(parts.ring), vertex -> vertex[1]) AS ys",
-        )
+        .selectExpr(*others, f"{parts} AS parts")
+        .selectExpr("*", "flatten(parts.xs) AS xs", "flatten(parts.ys) AS ys")
         .selectExpr(
             *others,
-            "transform(parts, p -> IF(p.area * p.role < 0, reverse(p.ring), p.ring)) AS rings",
+            f"{rings} AS rings",
             "aggregate(parts, 0D, (total, p) -> total + abs(p.area) * p.role) AS area",
             "aggregate(parts, 0D, (total, p) -> total + p.rise) AS rise",
             "size(xs) AS n_vertices",

@@ -192,18 +192,11 @@ def _in_cells(boxes: DataFrame, prefix: str) -> DataFrame:
 
 def _chains(outlines: Outlines, side: str, *keep: str) -> DataFrame:
     """The rings cut into runs of a few edges: ``<side>_id`` and the lists ``<side>_xs``, ``<side>_ys``."""
-    runs = f"""transform(sequence(1, size(ring) - 1, {_EDGES_PER_CHAIN}),
-                         start -> slice(ring, start, {_EDGES_PER_CHAIN + 1}))"""
-    return (
-        outlines.present.selectExpr("outline_id", *keep, "explode(rings) AS ring")
-        .selectExpr("outline_id", *keep, f"explode({runs}) AS run")
-        .selectExpr(
-            f"outline_id AS {side}_id",
-            f"transform(run, v -> v[0]) AS {side}_xs",
-            f"transform(run, v -> v[1]) AS {side}_ys",
-            *keep,
-        )
-    )
+    n_vertices = _EDGES_PER_CHAIN + 1
+    runs = f"""transform(sequence(1, size(xs) - 1, {_EDGES_PER_CHAIN}),
+                         start -> struct(slice(xs, start, {n_vertices}), slice(ys, start, {n_vertices})))"""
+    rings = outlines.present.selectExpr("outline_id", *keep, "inline(rings)")
+    return rings.selectExpr(f"outline_id AS {side}_id", f"inline({runs}) AS ({side}_xs, {side}_ys)", *keep)
 
 
 def _banded_chains(outlines: Outlines) -> DataFrame:
