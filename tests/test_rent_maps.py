@@ -12,6 +12,7 @@ from tractloom.errors import InputError
 from tractloom.operators.panel import attach_panel, widen
 from tractloom.operators.prices import PriceIndex, annual_levels, with_regional_prices
 from tractloom.plans import rent_maps
+from tractloom.plans.boundaries import ingest_boundaries
 from tractloom.scope import CITY, Scope
 from tractloom.storage.store import Store
 
@@ -70,6 +71,13 @@ def test_tract_map_from_files_then_rerun_then_failure(spark, landed, tmp_path):
     assert Path(out).read_bytes() == published
 
 
+def test_a_replaced_archive_file_is_decoded_again(spark, landed, tmp_path):
+    folders = landed[1], str(tmp_path / "store")
+    assert ingest_boundaries(spark, *folders).count() == 3
+    write_file(tmp_path / "archives" / "tracts.zip", build.zip_bytes(build.layer_files([("36061000100", block(0, 0))])))
+    assert_same_rows(ingest_boundaries(spark, *folders).select("geoid"), [("36061000100",)])
+
+
 def test_nationwide_map_continues_behind_the_last_finished_stage(spark, landed, tmp_path, monkeypatch):
     zones = [
         (1, "A", "both", "market", degrees([block(-1, -1, 4, 3)])),

@@ -1,10 +1,11 @@
+import os
 from datetime import date
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support.builders import body, estimate, frame, response, write_parquet
+from tests.support.builders import body, day, estimate, frame, response, write_parquet
 from tests.support.compare import assert_same_rows
 from tractloom.operators.prices import PriceIndex
 from tractloom.storage.store import Store
@@ -26,7 +27,10 @@ def deliver(spark, tmp_path, monkeypatch):
                 commit(store, **notes)
             raise OSError("made-up crash")
 
-        write_parquet(inbox / f"{len(list(inbox.glob('*')))}.parquet", table, rows)
+        number = len(list(inbox.glob("*")))
+        write_parquet(inbox / f"{number}.parquet", table, rows)
+        # Each file is stamped a year before the last, as a late copy might be.
+        os.utime(inbox / f"{number}.parquet", (day(-365 * number).timestamp(),) * 2)
         if crash:
             with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up crash"):
                 patch.setattr(Store, "commit", crashing_commit)

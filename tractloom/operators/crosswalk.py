@@ -113,7 +113,11 @@ def nearest_for_uncontained(tracts: DataFrame, zones: DataFrame) -> DataFrame:
 
     The distance runs from the internal point to the zone's area. The lowest id wins a tie.
     """
-    inner, outer = _prepare_both(tracts, zones.select("zone_id", "geometry"))
+    # Of several copies of an outline only the lowest id can win.
+    candidates = zones.groupBy(F.xxhash64("geometry").alias("digest")).agg(
+        F.expr("min(zone_id) AS zone_id"), F.expr("first(geometry) AS geometry")
+    )
+    inner, outer = _prepare_both(tracts, candidates.drop("digest"))
     contained = inner.attributes("a_id", "geoid").join(within_pairs(inner, outer), "a_id", "left_semi")
     points = materialize(_points_in_plane(tracts).join(contained, "geoid", "left_anti"))
     nearest = (

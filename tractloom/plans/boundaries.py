@@ -52,9 +52,7 @@ def refresh_boundaries(archives: DataFrame, store: Store, strict: bool = False,
     are rewritten. With ``strict``, an unreadable archive among those given is an error, raised
     after it has been quarantined.
     """
-    unseen = archives
-    if store.has("archives"):
-        unseen = archives.join(store.read("archives").select("archive_id"), "archive_id", "left_anti")
+    unseen = _not_among(archives, store.read("archives")) if store.has("archives") else archives
     n_groups = store.notes.get("sheet_groups", sheet_groups)
     group = f"int(pmod(xxhash64(file_name), {n_groups}))"
     decoded, seen = materialize_and_measure(
@@ -75,6 +73,18 @@ def refresh_boundaries(archives: DataFrame, store: Store, strict: bool = False,
             raise InputError(f"archive {rejected.file_name}: {rejected.problem}")
 
 
+def _not_among(archives: DataFrame, handled: DataFrame) -> DataFrame:
+    """Find the new archives by their ids alone, so that the scan can skip the content of older ones."""
+    listed = archives.select("archive_id", "fetched_at")
+    new, seen = materialize_and_measure(
+        listed.join(handled.select("archive_id"), "archive_id", "left_anti"), earliest="min(unix_micros(fetched_at))"
+    )
+    if seen["earliest"] is None:
+        return archives.limit(0)
+    recent = archives.where(f"fetched_at >= timestamp_micros({seen['earliest']})")
+    return recent.join(new.select("archive_id"), "archive_id", "left_semi")
+
+
 def _merge_decoded(store: Store, decoded: DataFrame, group: str, touched_groups: list[int]) -> None:
     reports = archive_reports(decoded)
     chosen = newest_readable(store.read("archives", like=reports).union(reports)).select("archive_id")

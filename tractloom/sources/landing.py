@@ -24,13 +24,13 @@ _SMALL_FILES = {"spark.sql.files.openCostInBytes": "256k"}
 def read_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """``path``, ``name``, ``modified_at`` and binary ``content`` of every file under ``paths``.
 
-    Filters on ``name`` and its tags prune the listing, so the files they reject are never opened.
+    Filters on the name, its tags or the time prune the listing, so rejected files are never opened.
     """
     reader = with_settings(spark, _SMALL_FILES).read.format("binaryFile").schema(_FILE_SCHEMA)
     files = reader.load(paths, recursiveFileLookup=True).selectExpr(
         "path",
         "url_decode(replace(_metadata.file_name, '+', '%2B')) AS name",
-        "modificationTime AS modified_at",
+        "_metadata.file_modification_time AS modified_at",
         "content",
     )
     # The scan keeps its own session's settings; the empty union hands it to the caller's session.

@@ -29,7 +29,8 @@ class Inbox:
     poll_every: str | None = None
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        reader = spark.readStream.schema(SCHEMAS[table])
+        # By default Spark ignores a file that is stamped over a week before the newest one.
+        reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
         return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.path)
 
 
