@@ -37,7 +37,7 @@ def table_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def _scope(options: argparse.Namespace) -> Scope:
     counties = tuple(options.counties) if options.counties else None
-    return Scope(options.start, options.end, options.base_year, options.state, counties)
+    return Scope(options.start, options.end, options.base_year, options.state or None, counties)
 
 
 def _tract_map(spark: SparkSession, options: argparse.Namespace) -> list[str]:
@@ -98,7 +98,7 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("--start", type=int, default=scope.start, help="first year (default: %(default)s)")
             sub.add_argument("--end", type=int, default=scope.end, help="last year (default: %(default)s)")
             sub.add_argument("--base-year", type=int, default=scope.base_year, help="default: %(default)s")
-            sub.add_argument("--state", default=scope.state, help="state code (default: %(default)s)")
+            sub.add_argument("--state", default=scope.state, help="state code, or '' for all (default: %(default)s)")
             sub.add_argument("--counties", nargs="*", default=scope.counties, help="county codes; none means all")
         return sub
 
@@ -112,7 +112,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     zone_map.add_argument("--zones", help="Parquet zone table (default: zone_shapes)")
     nationwide = command(
-        "nationwide-map", _nationwide_map, "map all states from raw files, restartably", "store to write", NATION,
+        "nationwide-map", _nationwide_map, "map all states from raw files, restartably", "folder to write", NATION,
         "--responses", "--archives", "--index",
     )
     nationwide.add_argument("--zones", required=True, help="Parquet zone table")

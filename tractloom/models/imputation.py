@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tractloom.errors import InputError
 from tractloom.models.regression import dollars_sql, fit_weights, limited_sql, weighted_sum_sql
+from tractloom.operators.skew import broadcast_if_small
 from tractloom.storage.scratch import materialize_and_measure
 from tractloom.storage.store import Store
 
@@ -29,6 +30,7 @@ class RentImputer:
     """The means of each county and state, which stay a table, those of all tracts, and the weights."""
 
     places: DataFrame
+    n_places: int
     overall_means: list[float | None]
     years: list[int]
     weights: list[float]
@@ -40,10 +42,11 @@ class RentImputer:
         places, seen = materialize_and_measure(
             rows.rollup("state", "county").agg(F.expr(f"array({means}) AS means")),
             overall="max(IF(state IS NULL, means, NULL))",
+            n_places="count(*)",
         )
         if seen["overall"] is None:
             raise InputError("there are no rents to learn from")
-        model = cls(places, list(seen["overall"]), list(years), [])
+        model = cls(places, seen["n_places"], list(seen["overall"]), list(years), [])
         examples = model._with_means(rows).where(f"abs(ln(rent) - means[0]) < {_OUTLYING}")
         return replace(model, weights=fit_weights(examples, model._terms(), "ln(rent) - means[0]"))
 
@@ -56,7 +59,7 @@ class RentImputer:
 
     def save(self, store: Store) -> None:
         store.replace("place_means", self.places)
-        store.commit(imputer={"overall_means": self.overall_means, "years": self.years, "weights": self.weights})
+        store.commit(imputer={name: value for name, value in vars(self).items() if name != "places"})
 
     @classmethod
     def load(cls, store: Store) -> RentImputer:
@@ -67,8 +70,9 @@ class RentImputer:
         return measures + [f"IF(year = {year}, 1D, 0D)" for year in self.years]
 
     def _with_means(self, rows: DataFrame) -> DataFrame:
-        counties = self.places.withColumnRenamed("means", "county_means")
-        states = self.places.where("county IS NULL").selectExpr("state", "means AS state_means")
+        places = broadcast_if_small(self.places, self.n_places)
+        counties = places.withColumnRenamed("means", "county_means")
+        states = places.where("county IS NULL").selectExpr("state", "means AS state_means")
         return (
             rows.join(counties, ["state", "county"], "left")
             .join(states, "state", "left")

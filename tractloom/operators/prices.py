@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tractloom.errors import InputError
 from tractloom.functions.values import double_literal
+from tractloom.operators.skew import broadcast_if_small
 from tractloom.operators.versions import newest
-from tractloom.storage.scratch import materialize
+from tractloom.storage.scratch import materialize_and_measure
 
 _UNUSABLE_YEAR = "the price index needs exactly one positive cpi for "
 _SOUND_CPI = "cpi > 0 AND cpi < double('inf')"
@@ -96,7 +97,10 @@ def with_regional_prices(
     has both years, else the nation's. A row that neither can convert fails the job.
     """
     base_level = f"max(IF(year = {base_year:d}, cpi, NULL)) OVER (PARTITION BY state)"
-    factors = materialize(levels.selectExpr("state", "year", f"{base_level} / cpi AS own_factor"))
+    factors, seen = materialize_and_measure(
+        levels.selectExpr("state", "year", f"{base_level} / cpi AS own_factor"), n_rows="count(*)"
+    )
+    factors = broadcast_if_small(factors, seen["n_rows"])
     national = factors.where(F.col("state") == nation).selectExpr("year", "own_factor AS national_factor")
     unconvertible = f"raise_error(concat('no price series covers both {base_year} and ', year))"
     return (

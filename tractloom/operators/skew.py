@@ -12,6 +12,15 @@ from tractloom.parallel import task_count
 # No group below this many rows is worth splitting.
 _SMALLEST_HOT_GROUP = 20_000
 _MOST_HOT_GROUPS = 10_000
+_MOST_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(lookup: DataFrame, n_rows: int) -> DataFrame:
+    """Broadcast a stored table of narrow rows if it has few enough of them.
+
+    A larger one is joined by a shuffle, whose skewed partitions adaptive execution splits.
+    """
+    return F.broadcast(lookup) if n_rows <= _MOST_BROADCAST_ROWS else lookup
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, spread_by: str) -> DataFrame:

@@ -17,8 +17,12 @@ from pyspark.sql import functions as F
 from tractloom.session import with_settings
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-# Spark's default of 4 MB per file would give each task only a few dozen of these small files.
-_SMALL_FILES = {"spark.sql.files.openCostInBytes": "256k"}
+_SMALL_FILES = {
+    # Spark's default of 4 MB per file would give each task only a few dozen of them.
+    "spark.sql.files.openCostInBytes": "256k",
+    # A single folder may hold very many, so executors list even a few folders.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1",
+}
 
 
 def read_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
