@@ -16,11 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractloom.operators.adjacency import both_ways
-from tractloom.operators.components import LINKS_PER_TASK, connected_components
+from tractloom.operators.components import connected_components
 from tractloom.operators.skew import join_groups
 from tractloom.parallel import task_count
 from tractloom.storage.scratch import materialize, materialize_and_measure
 
+LINKS_PER_TASK = 2_000_000
+
 
 def fill_from_neighbors(
     values: DataFrame, pairs: DataFrame, links_per_task: int = LINKS_PER_TASK
@@ -63,18 +65,21 @@ def fill_from_neighbors(
 
 
 def _fill_patches(inflows: pd.DataFrame) -> pd.DataFrame:
+    """Fill a bundle of whole patches, following each link once."""
+    inflows = inflows.sort_values("source")
     nodes, target = np.unique(inflows["node"], return_inverse=True)
-    offered = inflows["value"].to_numpy()
-    source = np.searchsorted(nodes, inflows["source"])
+    first_out, end_out = (np.searchsorted(inflows["source"], nodes, side) for side in ("left", "right"))
     filled, steps, step = np.full(len(nodes), np.nan), np.zeros(len(nodes), np.int32), 0
-    while (ready := ~np.isnan(offered)).any():
+    on_rim = inflows["value"].notna().to_numpy()
+    takers, offers = target[on_rim], inflows["value"].to_numpy()[on_rim]
+    while len(takers):
         step += 1
-        reached, group = np.unique(target[ready], return_inverse=True)
-        filled[reached] = np.bincount(group, offered[ready]) / np.bincount(group)
-        steps[reached] = step
-        waiting = steps[target] == 0
-        target, source = target[waiting], source[waiting]
-        offered = filled[source]
+        front, group = np.unique(takers, return_inverse=True)
+        filled[front], steps[front] = np.bincount(group, offers) / np.bincount(group), step
+        n_out = end_out[front] - first_out[front]
+        onward = target[np.repeat(end_out[front] - n_out.cumsum(), n_out) + np.arange(n_out.sum())]
+        waiting = steps[onward] == 0
+        takers, offers = onward[waiting], np.repeat(filled[front], n_out)[waiting]
     return pd.DataFrame({"node": nodes, "filled": filled, "step": steps})[steps > 0]
 
 
