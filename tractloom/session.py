@@ -14,6 +14,9 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join partition even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Parquet packs these tables tightly, so a file's size is trusted less than a measured shuffle's.
+    "spark.sql.autoBroadcastJoinThreshold": "2m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     # Recording Python call sites takes several JVM calls for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A map job generates more classes than the default cache of 100 holds.
