@@ -81,13 +81,18 @@ def _contract(chunk: list[pa.RecordBatch], seed: int) -> pa.RecordBatch:
     order = np.argsort(pd.util.hash_array(digests + np.uint64(seed)))
     nodes = ends.dictionary.take(order)
     a, b = np.argsort(order)[ends.indices.to_numpy()].reshape(2, -1)
+    root = smallest_reachable(len(nodes), a, b)
+    opens_chunk = np.arange(len(nodes)) == 0
+    return pa.record_batch({"node": nodes, "root": nodes.take(root), "opens_chunk": opens_chunk})
+
 
-    root = np.arange(len(nodes))
+def smallest_reachable(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of the nodes ``0 .. n_nodes - 1``, the smallest one that the links ``a``-``b`` lead to."""
+    root = np.arange(n_nodes)
     while len(a):
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
         while not np.array_equal(root, shortened := root[root]):
             root = shortened
         apart = root[a] != root[b]
         a, b = root[a[apart]], root[b[apart]]
-    opens_chunk = np.arange(len(nodes)) == 0
-    return pa.record_batch({"node": nodes, "root": nodes.take(root), "opens_chunk": opens_chunk})
+    return root

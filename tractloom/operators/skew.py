@@ -1,4 +1,4 @@
-"""Joining a group's statistics back to its rows when a few groups hold most of them."""
+"""Joins in which a few keys hold most of the rows."""
 
 from __future__ import annotations
 
@@ -23,23 +23,44 @@ def broadcast_if_small(lookup: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(lookup) if n_rows <= _MOST_BROADCAST_ROWS else lookup
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, spread_by: str) -> DataFrame:
-    """Add to each row the columns of its group, or nulls if it has none.
+def hot_keys(loads: DataFrame, keys: Sequence[str], size: str) -> DataFrame | None:
+    """The keys that hold more than one task's share of all rows, with ``n_salts``; None if none does.
 
-    ``groups`` should be a stored table with one row per group, and ``size`` is SQL for how many
-    rows the group has. A group with more than one task's share of all rows is salted by
-    ``spread_by``, SQL that varies within it. Only the keys of those groups are broadcast, and
-    since each holds such a share there are fewer than 10,000.
+    ``loads`` should be a stored table with one row per key, and ``size`` is SQL for how many rows
+    the key has. Since each hot key holds such a share, there are fewer than 10,000.
     """
-    keys = list(keys)
-    largest, total = groups.selectExpr(f"coalesce(max({size}), 0)", f"coalesce(sum({size}), 0)").first()
-    limit = max(_SMALLEST_HOT_GROUP, total // min(task_count(rows.sparkSession), _MOST_HOT_GROUPS))
+    largest, total = loads.selectExpr(f"coalesce(max({size}), 0)", f"coalesce(sum({size}), 0)").first()
+    limit = max(_SMALLEST_HOT_GROUP, total // min(task_count(loads.sparkSession), _MOST_HOT_GROUPS))
     if largest <= limit:
-        return rows.join(groups, keys, "left")
-    n_salts = f"greatest(ceil({size} / {limit}), 1)"
-    hot = groups.where(f"{size} > {limit}").selectExpr(*keys, f"{n_salts} AS n_salts")
-    salted = rows.join(F.broadcast(hot), keys, "left").selectExpr(
-        *rows.columns, f"pmod(xxhash64({spread_by}), coalesce(n_salts, 1)) AS salt"
-    )
-    copies = groups.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS salt")
-    return salted.join(copies, [*keys, "salt"], "left").drop("salt")
+        return None
+    return loads.where(f"{size} > {limit}").selectExpr(*keys, f"ceil({size} / {limit}) AS n_salts")
+
+
+def salted_join(
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], hot: DataFrame | None, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """An equi-join in which the rows of ``hot`` keys are dealt out, and their partners copied, by salt.
+
+    ``spread_by`` is SQL that varies among the rows of one key. Only ``hot`` is broadcast.
+    """
+    keys = list(keys)
+    if hot is None:
+        return rows.join(partners, keys, how)
+
+    def with_salt(side: DataFrame, salt: str) -> DataFrame:
+        return side.join(F.broadcast(hot), keys, "left").selectExpr(*side.columns, f"{salt} AS salt")
+
+    dealt = with_salt(rows, f"pmod(xxhash64({spread_by}), coalesce(n_salts, 1))")
+    copies = with_salt(partners, "explode(sequence(0, coalesce(n_salts, 1) - 1))")
+    return dealt.join(copies, [*keys, "salt"], how).drop("salt")
+
+
+def join_groups(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, spread_by: str, how: str = "left"
+) -> DataFrame:
+    """Add to each row the columns of its group, or nulls if it has none. Hot groups are salted.
+
+    ``groups`` should be a stored table with one row per group, and ``size`` is SQL for how many
+    rows the group has.
+    """
+    return salted_join(rows, groups, keys, hot_keys(groups, keys, size), spread_by, how)

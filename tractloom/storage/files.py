@@ -25,6 +25,10 @@ class Files:
     def _hadoop(self, name: str):
         return getattr(self._spark.sparkContext._jvm, f"org.apache.hadoop.{name}")
 
+    def qualified(self, path: str) -> str:
+        """The absolute URI of a path, which means the same to readers other than Spark."""
+        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 

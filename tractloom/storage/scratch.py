@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from tractloom.errors import InputError
 from tractloom.storage.files import Files
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _steps_to_release: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("steps_to_release", default=None)
 
 
@@ -81,3 +83,20 @@ def materialize_and_measure(
     measures = (F.expr(f"{sql} AS {name}") for name, sql in aggregates.items())
     stored = materialize(rows.observe(observation, *measures), reader)
     return stored, observation.get
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of a computation of many steps, and keep nothing else of it on disk.
+
+    Each step's shuffle files go as soon as it has ended, and the intermediate tables at the end.
+    """
+    folder = step_folder(spark)
+    earlier = spark.conf.get(_FREE_SHUFFLES, "false")
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        with releasing_steps():
+            rows = compute()
+            rows.write.parquet(folder)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, earlier)
+    return spark.read.schema(rows.schema).parquet(folder)
