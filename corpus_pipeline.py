@@ -24,11 +24,13 @@ from tractloom.storage.scratch import materialize_result, new_folder
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the texts that resemble a language which the documents' own ``lang`` labels teach.
 
-    Null texts and those without letters go. A row without ``lang`` is judged like any other. If no
-    row has one, there is nothing to compare with, and every text with a letter stays.
+    Null texts, those without letters and those with a cosine below 0.2 go. A row without ``lang`` is
+    judged like any other. If no row has one, every text with a letter stays.
     """
     profiles = learn_languages(docs)
-    return keep_languages(docs, profiles) if profiles.languages else docs.where(docs["text"].rlike(r"\p{L}"))
+    if not profiles.languages:
+        return docs.where(docs["text"].rlike(r"\p{L}"))
+    return keep_languages(docs, profiles, min_score=0.2)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
