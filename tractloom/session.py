@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from contextlib import suppress
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, suppress
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
@@ -47,3 +47,14 @@ def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSess
     for key, value in settings.items():
         copy.conf.set(key, value)
     return copy
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change one SQL setting of the session until the block ends."""
+    earlier = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, earlier)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tractloom.errors import InputError
+from tractloom.session import setting
 from tractloom.storage.files import Files
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -91,12 +92,7 @@ def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) ->
     Each step's shuffle files go as soon as it has ended, and the intermediate tables at the end.
     """
     folder = step_folder(spark)
-    earlier = spark.conf.get(_FREE_SHUFFLES, "false")
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
-        with releasing_steps():
-            rows = compute()
-            rows.write.parquet(folder)
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, earlier)
+    with setting(spark, _FREE_SHUFFLES, "true"), releasing_steps():
+        rows = compute()
+        rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
