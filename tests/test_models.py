@@ -9,6 +9,7 @@ from tests.support.builders import estimate, write_tables
 from tests.support.compare import assert_same_rows, table_rows
 from tractloom.models.forecast import RentForecaster, RentHistory
 from tractloom.models.imputation import RentImputer
+from tractloom.models.regression import fit_weights
 from tractloom.plans.inputs import read_rents
 from tractloom.plans.modelling import next_year_rent_forecast, rent_trajectory_clusters, suppressed_rent_model
 from tractloom.storage.store import Store
@@ -98,3 +99,14 @@ def test_models_cope_with_a_single_flat_series(spark, tmp_path):
     assert_same_rows(suppressed_rent_model(spark, data_dir), [("36005000100", 2020, None, 1000.0)])
     (only,) = rent_trajectory_clusters(spark, data_dir).collect()
     assert math.isclose(only.distance, 0, abs_tol=1e-12)
+
+
+@pytest.mark.parametrize("n_rows", [1, 4, 500])
+def test_weights_are_fitted_from_any_number_of_rows(spark, n_rows):
+    rows = spark.range(1, n_rows + 1)
+    assert fit_weights(rows, ["id", "0"], "2 * id") == pytest.approx([2, 0], abs=1e-3)
+    assert fit_weights(rows, ["id", "id"], "2 * id") == pytest.approx([1, 1], abs=1e-3)
+
+
+def test_a_fit_without_examples_is_reported(spark, caplog):
+    assert fit_weights(spark.range(0), ["id"], "id") == [0] and "no examples" in caplog.text

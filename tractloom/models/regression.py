@@ -2,30 +2,36 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractloom.functions.values import double_literal
 
-# A slight ridge penalty keeps the fit defined when terms are collinear.
+log = logging.getLogger(__name__)
+
+# A slight ridge penalty, relative to each term's size, keeps the fit defined for any number of rows.
 _RIDGE = 1e-4
-_ROWS_PER_TERM = 5
 
 
 def fit_weights(rows: DataFrame, terms: Sequence[str], target: str) -> list[float]:
-    """The least-squares weights of ``terms``, without an intercept; zeros if rows are too few."""
-    examples = rows.select(
-        array_to_vector(F.expr(f"array({', '.join(terms)})")).alias("features"), F.expr(f"{target} AS label")
-    )
-    needed = _ROWS_PER_TERM * len(terms)
-    if examples.where("label != 0").limit(needed).count() < needed:
+    """The least-squares weights of ``terms``, without an intercept.
+
+    One aggregation sums the normal equations, which have a row per term. Without any example, there is
+    a warning and all weights are zero.
+    """
+    cells = ", ".join(f"double({cell})" for cell in (*terms, target))
+    examples = rows.selectExpr(f"array({cells}) AS cells").selectExpr("cells", "posexplode_outer(cells) AS (i, cell)")
+    products = examples.groupBy("i").agg(*(F.expr(f"sum(cell * cells[{j}])") for j in range(len(terms))))
+    sums = np.array([row[1:] for row in sorted(products.collect())], float)
+    if not len(sums):
+        log.warning("there are no examples to fit, so all weights are zero")
         return [0.0] * len(terms)
-    regression = LinearRegression(solver="normal", fitIntercept=False, regParam=_RIDGE)
-    return regression.fit(examples).coefficients.toArray().tolist()
+    gram, moments = sums[:-1], sums[-1]
+    return np.linalg.lstsq(gram + _RIDGE * np.diag(np.diag(gram)), moments)[0].tolist()
 
 
 def weighted_sum_sql(terms: Sequence[str], weights: Sequence[float]) -> str:
