@@ -7,6 +7,7 @@ import pytest
 from tests.support.builders import ABSENT_OUTLINES, block, box, degrees, feet, frame, ring, tracts
 from tests.support.compare import assert_same_rows
 from tests.support.plain_geometry import Shape, crossing_x, ring_area, segment_distance
+from tractloom.errors import InputError
 from tractloom.functions.geometry import POLYGONS_TYPE, hole_count
 from tractloom.operators.adjacency import neighbor_pairs, shared_borders
 from tractloom.operators.dissolve import dissolve
@@ -59,16 +60,16 @@ def test_dissolved_rings_are_simple_and_agree_with_the_measures(dissolved, name)
     assert row.area_sqft == pytest.approx(float(Shape.in_plane(row.geometry.asDict()).area))
 
 
-def test_overlong_outlines_are_cut_into_rows_and_keep_their_measures(spark, dissolved):
-    names = ["diamond around nothing", "island in a hole"]
-    union = dissolve(district_blocks(spark, names), "district", vertices_per_row=12)
-    assert_same_rows(union.measures, [[dissolved[name][column] for column in union.measures.columns] for name in names])
-    rows = union.outlines.collect()
-    assert len(rows) > len(names)
-    for name in names:
-        polygons = [polygon for row in rows if row.district == name for polygon in row.geometry.polygons]
-        assert_valid_with_area(polygons, DISTRICTS[name][0])
-        assert max(len(Shape([polygon]).edges) for polygon in polygons) <= 12
+def test_the_union_is_the_same_under_any_partitioning(spark, settings, dissolved):
+    settings({"spark.sql.shuffle.partitions": "5", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = dissolve(district_blocks(spark, list(DISTRICTS)[::-1]).repartition(7), "district").outlines.collect()
+    assert sorted(rows) == sorted((name, row.geometry) for name, row in dissolved.items())
+
+
+def test_an_outline_too_long_for_a_row_is_refused_by_name(spark, monkeypatch):
+    monkeypatch.setattr("tractloom.operators.dissolve.MOST_VERTICES", 12)
+    with pytest.raises(InputError, match="outline of frame"):
+        dissolve(district_blocks(spark, ["slab", "frame"]), "district")
 
 
 def test_a_members_own_holes_survive_unless_a_member_fills_them(spark):

@@ -3,15 +3,12 @@
 Members must come from one coverage, in which neighbours have identical vertices. An edge between
 two polygons of a group cancels out and links them into one *piece*; pieces that meet only at points
 stay separate. A union's measures are sums over edges and vertices, so they need no outline and are
-exact for groups of any size. Edges are gathered only to write the outlines, a bounded number at a
-time.
+exact for groups of any size. For the outlines, joins chain the outer edges into rings, and only
+finished rings are gathered.
 """
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,15 +16,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tractloom.functions.geometry import POLYGONS_TYPE, ring_area_sql, with_srid
+from tractloom.errors import InputError
+from tractloom.functions.geometry import RING_TYPE, ring_area_sql, with_srid
 from tractloom.functions.projection import WGS84, to_lonlat
 from tractloom.operators.components import connected_components
 from tractloom.operators.outlines import edges_of, edges_to_plane, upward
-from tractloom.operators.rings import polygons_to_arrow, signed_area
-from tractloom.operators.skew import join_groups
+from tractloom.operators.rings import nest
 from tractloom.storage.scratch import materialize, materialize_and_measure
 
-VERTICES_PER_ROW = 1_000_000
+# An outline is one row, and this many vertices come near the 2 GB at which Spark's rows end.
+MOST_VERTICES = 30_000_000
 
 _ENDS = ("x1", "y1", "x2", "y2")
 _IS_OUTER = "(on_left IS NULL OR on_right IS NULL)"
@@ -44,12 +42,10 @@ class Union:
     measures: DataFrame
 
 
-def dissolve(members: DataFrame, key: str, vertices_per_row: int = VERTICES_PER_ROW) -> Union:
+def dissolve(members: DataFrame, key: str) -> Union:
     """Unite the ``geometry`` of the distinct members of each group.
 
-    A group's outline is one row if it has at most ``vertices_per_row`` vertices. A longer one is
-    dealt out to rows of about that size, for which a single overlong piece is cut along the
-    borders of its members.
+    A group's outline is always one row. If it cannot fit one, the error names the group.
     """
     parts = materialize(
         members.select(key, to_lonlat().alias("geometry"))
@@ -58,28 +54,25 @@ def dissolve(members: DataFrame, key: str, vertices_per_row: int = VERTICES_PER_
     )
     edges = materialize(_edges_between(parts, key))
     pieces = _link(edges)
-    measured, seen = materialize_and_measure(
-        _measure_pieces(parts, edges, pieces, key),
-        n_overlong=f"sum(IF(n_outer > {vertices_per_row}, 2 * n_edges, 0))",
-    )
-    totals = materialize(
-        measured.groupBy(key).agg(
+    measured = _measure_pieces(parts, edges, pieces, key).groupBy(key)
+    totals, seen = materialize_and_measure(
+        measured.agg(
             F.expr("int(count(*)) AS n_polygons"),
             F.expr("int(sum(n_holes)) AS n_holes"),
             F.expr("sum(area_sqft) AS area_sqft"),
             F.expr("sum(perimeter_ft) AS perimeter_ft"),
             F.expr("sum(n_outer) AS n_outer"),
-        )
+        ),
+        overlong=f"min(IF(n_outer > {MOST_VERTICES}, {key}, NULL))",
     )
-    if seen["n_overlong"]:
-        overlong = pieces.join(measured.where(f"n_outer > {vertices_per_row}"), "component", "left_semi")
-        n_strips = math.ceil(seen["n_overlong"] / vertices_per_row)
-        edges = materialize(_cut_into_strips(edges, parts.join(overlong, "node"), n_strips))
-        pieces = _link(edges)
-
-    polygons = join_groups(_trace(edges, pieces, key), totals, [key], size="n_outer", spread_by="component")
+    if seen["overlong"] is not None:
+        raise InputError(f"the outline of {seen['overlong']} has over {MOST_VERTICES} vertices and cannot be one row")
+    shell_first = "transform(sort_array(collect_list(struct(-area, ring))), one -> one.ring)"
     outlines = (
-        polygons.groupBy(key, F.expr(f"pmod(xxhash64(polygon[0][0]), ceil(n_outer / {vertices_per_row}))"))
+        _rings(_in_pieces(edges.where(_IS_OUTER), pieces), key)
+        .groupBy(key, "piece")
+        .agg(F.expr(f"{shell_first} AS polygon"))
+        .groupBy(key)
         .agg(F.expr("sort_array(collect_list(polygon)) AS polygons"))
         .select(key, with_srid("polygons", WGS84).alias("geometry"))
     )
@@ -137,57 +130,39 @@ def _measure_pieces(parts: DataFrame, edges: DataFrame, pieces: DataFrame, key:
     return joined.withColumn("n_holes", F.expr("1 - (n_vertices - n_edges + n_faces)"))
 
 
-def _cut_into_strips(edges: DataFrame, parts: DataFrame, n_strips: int) -> DataFrame:
-    """Sort ``parts`` into strips from west to east, and make the edges between strips outer ones."""
-    ranged = parts.selectExpr("node", "component", "polygon[0][0] AS corner")
-    ranged = ranged.repartitionByRange(n_strips, "component", "corner", "node")
-    strips = materialize(ranged.selectExpr("node", "spark_partition_id() AS strip"))
-    return (
-        edges.join(strips.toDF("on_left", "left_strip"), "on_left", "left")
-        .join(strips.toDF("on_right", "right_strip"), "on_right", "left")
-        .selectExpr("*", "explode(IF(left_strip != right_strip, array('left', 'right'), array('both'))) AS side")
-        .withColumn("on_left", F.expr("IF(side = 'right', NULL, on_left)"))
-        .withColumn("on_right", F.expr("IF(side = 'left', NULL, on_right)"))
-        .select(*edges.columns)
-    )
-
+def _rings(outer: DataFrame, key: str) -> DataFrame:
+    """Each ``ring`` of each ``piece``, with its signed ``area``.
 
-def _trace(edges: DataFrame, pieces: DataFrame, key: str) -> DataFrame:
-    """One ``polygon`` per piece, from its outer edges."""
-    directed = "IF(on_right IS NULL, array(x1, y1, x2, y2), array(x2, y2, x1, y1))"
-    trace = F.arrow_udf(_trace_pieces, POLYGONS_TYPE)
+    Edges run with their piece on the left. Where several leave a vertex, the sharpest turn to the right
+    stays with the same gap, so a hole that touches the shell remains a ring of its own.
+    """
+    ends = (f"IF(on_right IS NULL, {own}, {other}) AS {own}" for own, other in zip(_ENDS, _ENDS[2:] + _ENDS[:2]))
+    edges = materialize(outer.selectExpr(key, "component AS piece", *ends, "monotonically_increasing_id() AS edge"))
+    exits = edges.selectExpr("piece", "x1 AS x2", "y1 AS y2", "x2 - x1 AS dx", "y2 - y1 AS dy", "edge AS following")
+    turn = "atan2((x2 - x1) * dy - (y2 - y1) * dx, (x2 - x1) * dx + (y2 - y1) * dy)"
+    chained = materialize(
+        edges.join(exits, ["piece", "x2", "y2"])
+        .groupBy(*edges.columns)
+        .agg(F.expr(f"min_by(following, {turn}) AS following"))
+    )
     return (
-        _in_pieces(edges.where(_IS_OUTER), pieces)
-        .groupBy("component", key)
-        .agg(F.expr(f"collect_list({directed}) AS edges"))
-        .select(key, "component", trace("edges")[0].alias("polygon"))
+        chained.join(connected_components(chained.select("edge", "following")).toDF("edge", "ring_id"), "edge")
+        .groupBy(key, "piece", "ring_id")
+        .agg(F.expr("sort_array(collect_list(struct(x1, y1, edge, following))) AS edges"))
+        .select(key, "piece", F.arrow_udf(_in_ring_order, RING_TYPE)("edges").alias("ring"))
+        .withColumn("area", F.expr(ring_area_sql("ring")))
     )
 
 
-def _trace_pieces(pieces: pa.Array) -> pa.Array:
-    shapes = []
-    for piece in pieces:
-        edges = piece.values.flatten().to_numpy().reshape(-1, 4)
-        shapes.append([sorted(_simple_rings(edges), key=signed_area, reverse=True)])
-    return polygons_to_arrow(shapes)
-
-
-def _simple_rings(edges: np.ndarray) -> Iterator[np.ndarray]:
-    """Walk the directed edges of one piece, closing a ring whenever a vertex comes up again.
-
-    The rings of a connected piece touch one another in a tree, so any walk finds the same ones.
-    """
-    exits = defaultdict(list)
-    for x1, y1, x2, y2 in sorted(edges.tolist()):
-        exits[x1, y1].append((x2, y2))
-    for start in list(exits):
-        path, position = [start], {start: 0}
-        while exits[path[-1]]:
-            vertex = exits[path[-1]].pop()
-            if vertex not in position:
-                position[vertex] = len(path)
-                path.append(vertex)
-                continue
-            yield np.array([*path[position[vertex] :], vertex])
-            while path[-1] != vertex:
-                del position[path.pop()]
+def _in_ring_order(rings: pa.Array) -> pa.Array:
+    """Each ring's vertices from its first edge on. Distances along the rings double with each pass."""
+    sizes = rings.value_lengths().to_numpy()
+    x, y, edge, following = (column.to_numpy() for column in rings.flatten().flatten())
+    by_id, firsts = np.argsort(edge), np.cumsum(sizes) - sizes
+    behind = np.argsort(by_id[np.searchsorted(edge, following, sorter=by_id)])
+    distance = np.ones(len(edge), np.int64)
+    behind[firsts], distance[firsts] = firsts, 0
+    for _ in range(int(sizes.max()).bit_length()):
+        distance, behind = distance + distance[behind], behind[behind]
+    closed = np.insert(np.argsort(behind + distance), firsts + sizes, firsts)
+    return nest(nest(pa.array(np.column_stack([x, y])[closed].ravel()), np.full(len(closed), 2)), sizes + 1)
