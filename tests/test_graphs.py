@@ -70,29 +70,28 @@ def test_fill_equals_stepwise_flooding(spark, links_per_task):
 
 
 def design(spark, rows, links, sizes):
-    tracts = frame(spark, "geoid string, region string, lon double, lat double, value double", rows)
+    tracts = frame(spark, "geoid string, region string, value double", rows)
     found = design_zones(tracts, frame(spark, "geoid_a string, geoid_b string", links), sizes).collect()
     assert sorted(row.geoid for row in found) == sorted(row[0] for row in rows)
     return grouped((row.geoid, row.zone) for row in found)
 
 
 def test_zones_follow_a_step_in_rents(spark):
-    rows = [(f"{x:02}-{y:02}", "county", x / 100, y / 100, (x >= 5) + y / 100) for x in range(10) for y in range(6)]
+    rows = [(f"{x:02}-{y:02}", "county", (x >= 5) + y / 100) for x in range(10) for y in range(6)]
     for zone in design(spark, rows, grid_links(10, 6), ZoneSizes(least=4, most=30)):
         assert len(zone) >= 4 and len({geoid < "05" for geoid in zone}) == 1
 
 
-def test_a_crowded_region_is_cut_and_its_remnants_are_taken_in(spark):
-    rows = [
-        (f"{x:02}-{y:02}", "county", x / 200, y / 200, None if x == y else x * y / 50)
-        for x in range(19)
-        for y in range(18)
-    ]
-    rows += [("exclave", "other county", 0.0, 0.0, 1.0), ("no outline", "county", None, None, 1.0)]
+def test_remnants_are_taken_in_and_partitioning_changes_nothing(spark, settings):
+    rows = [(f"{x:02}-{y:02}", "county", None if x == y else x * y / 50) for x in range(19) for y in range(18)]
+    rows += [("exclave", "other county", 1.0), ("no outline", "county", 1.0)]
     links = [*grid_links(19, 18), ("03-03", "exclave")]
-    zones = design(spark, rows, links, ZoneSizes(least=4, most=9, block=40))
+    zones = design(spark, rows, links, ZoneSizes(least=4, most=9))
     assert [zone for zone in zones if len(zone) < 4] == [{"no outline"}]
     assert all(len(components_of(zone, as_neighbors(links))) == 1 for zone in zones)
+    settings({"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    again = design(spark, rows[::-1], links[::-1], ZoneSizes(least=4, most=9))
+    assert set(map(frozenset, again)) == set(map(frozenset, zones))
 
 
 def test_designed_zones_are_contiguous_sized_and_more_even_than_counties(spark, data_dir):

@@ -1,142 +1,94 @@
-"""Contiguous zones of similar tracts, by Ward's merging under limits on size."""
+"""Contiguous zones of similar tracts, by rounds of Ward's merging under limits on size.
+
+In each round, every zone that is still too small proposes to its cheapest neighbour. Two that propose
+to each other unite, and so do the zones that propose to such a pair or to a finished zone, while
+there is room. Costs are compared by their order of magnitude and then by a hash, so that even a
+steady slope of rents has many cheapest pairs and the rounds stay few.
+"""
 
 from __future__ import annotations
 
-import heapq
 from dataclasses import dataclass
+from itertools import count
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractloom.operators.adjacency import both_ways
-from tractloom.parallel import side_by_side
-from tractloom.storage.scratch import materialize
+from tractloom.storage.scratch import materialize, materialize_and_measure
 
-# Each cut divides a block into four by four; after the last, blocks are a few centimetres wide.
-_MOST_CUTS = 15
+# Sums of decimals do not depend on the order of their terms, so neither does the design.
+_TOTAL_TYPE = "decimal(28, 9)"
+_ROUNDS_PER_PLAN = 8
 
 
 @dataclass(frozen=True)
 class ZoneSizes:
-    """Tract counts: a zone grows to ``least``, and beyond ``most`` only to take in a remnant.
-
-    ``block`` is the most tracts that one task merges.
-    """
+    """Tract counts: a zone grows to ``least``, and beyond ``most`` only to take in a remnant."""
 
     least: int = 8
     most: int = 20
-    block: int = 20_000
 
 
 def design_zones(tracts: DataFrame, pairs: DataFrame, sizes: ZoneSizes = ZoneSizes()) -> DataFrame:
-    """``(geoid, value, zone)`` for tracts given as ``(geoid, region, lon, lat, value)``.
+    """``(geoid, value, zone)`` for tracts given as ``(geoid, region, value)``.
 
-    Regions, such as counties, are designed side by side, and a crowded one is first cut into
-    blocks. Remnants that a region's or block's border leaves too small then join the most similar
-    full zone across that border. Only places without such a neighbour, like islands, stay small.
-    A tract without a value joins a neighbour at no cost. A zone is named after one of its tracts.
+    A zone stays within its region, such as a county, unless it is too small and has no neighbour
+    left there. Only places without any neighbour, like islands, stay small. A tract without a value
+    joins a neighbour at no cost. A zone is named after one of its tracts.
     """
-    borders, blocks = side_by_side(
-        tracts.sparkSession,
-        lambda: materialize(pairs),
-        lambda: materialize(_in_blocks(materialize(tracts), sizes.block)),
-    )
-    links = borders.join(blocks.selectExpr("geoid AS geoid_a", "block AS link_block"), "geoid_a")
-
-    def merge_block(members: pd.DataFrame, block_links: pd.DataFrame) -> pd.DataFrame:
-        return _merge_block(members, block_links, sizes)
-
-    drafts = materialize(
-        blocks.groupBy("block")
-        .cogroup(links.groupBy("link_block"))
-        .applyInPandas(merge_block, "geoid string, value double, zone string, size int, level double")
-    )
-    full = drafts.where(f"size >= {sizes.least}").selectExpr(
-        "geoid AS neighbor", "zone AS host", "level AS host_level"
+    tracts = materialize(tracts.select("geoid", "region", "value"))
+    alone = _zone("geoid", "region", "1L", "bigint(value IS NOT NULL)", "coalesce(value, 0)")
+    zones = tracts.selectExpr("geoid", f"{alone} AS zone")
+    links = both_ways(pairs).join(zones.toDF("geoid", "a"), "geoid").join(zones.toDF("neighbor", "b"), "neighbor")
+    members = tracts.selectExpr("geoid", "value", "geoid AS zone")
+    for round_no in count(1):
+        open_links = links.select("a", "b").where(f"a.id != b.id AND a.size < {sizes.least}").distinct()
+        links, seen = materialize_and_measure(open_links, n_links="count(*)")
+        if not seen["n_links"]:
+            return members
+        moves = materialize(_moves(_proposals(links, sizes), sizes))
+        for end in "ab":
+            moved = links.join(moves, F.expr(f"{end}.id = old_id"), "left")
+            links = moved.withColumn(end, F.coalesce("merged", end)).select("a", "b")
+        moved = members.join(moves, F.expr("zone = old_id"), "left")
+        members = moved.selectExpr("geoid", "value", "coalesce(merged.id, zone) AS zone")
+        if round_no % _ROUNDS_PER_PLAN == 0:
+            members = materialize(members)
+
+
+def _zone(name: str, region: str, size: str, n_values: str, total: str) -> str:
+    return f"""named_struct('id', {name}, 'region', {region}, 'size', {size}, 'n_values', {n_values},
+                            'total', CAST({total} AS {_TOTAL_TYPE}))"""
+
+
+def _proposals(links: DataFrame, sizes: ZoneSizes) -> DataFrame:
+    """Each small zone ``a`` with the neighbour ``b`` that it prefers. Both would ``rank`` the pair alike."""
+    gap = "try_divide(double(a.total), a.n_values) - try_divide(double(b.total), b.n_values)"
+    # By how much the union's sum of squared deviations exceeds that of the two apart.
+    cost = f"coalesce(pow({gap}, 2) * try_divide(a.n_values * b.n_values, a.n_values + b.n_values), 0)"
+    rank = f"""named_struct(
+        'strain', CASE WHEN NOT a.region <=> b.region THEN 2 WHEN a.size + b.size > {sizes.most} THEN 1 ELSE 0 END,
+        'cost', floor(log2({cost} + 1e-12)),
+        'draw', xxhash64(least(a.id, b.id), greatest(a.id, b.id)))"""
+    return links.groupBy("a").agg(F.expr(f"min(struct({rank} AS rank, b)) AS best")).select("a", "best.*")
+
+
+def _moves(proposals: DataFrame, sizes: ZoneSizes) -> DataFrame:
+    """``(old_id, merged)`` for every zone that unites with others in this round."""
+    choices = proposals.selectExpr("least(a.id, b.id) AS root", "greatest(a.id, b.id) AS other")
+    mutual = choices.groupBy("root", "other").count().where("count = 2")
+    paired = mutual.selectExpr("explode(array(root, other)) AS partner", "root")
+    heard = proposals.join(paired, F.expr("b.id = partner"), "left").where(
+        f"root IS NOT NULL OR b.size >= {sizes.least}"
     )
-    adoptions = (
-        drafts.where(f"size < {sizes.least}")
-        .join(both_ways(borders), "geoid")
-        .join(full, "neighbor")
-        .groupBy("zone")
-        .agg(F.expr("min_by(host, struct(coalesce(abs(level - host_level), 0), host)) AS host"))
-    )
-    return drafts.join(adoptions, "zone", "left").selectExpr("geoid", "value", "coalesce(host, zone) AS zone")
-
-
-def _in_blocks(tracts: DataFrame, limit: int) -> DataFrame:
-    """Give each tract the largest grid cell of its region that holds at most ``limit`` tracts."""
-    scale = "shiftleft(1L, 2 * int(cuts)) / 360"
-    cell = f"xxhash64(region, int(cuts), floor((lon + 180) * {scale}), floor((lat + 90) * {scale}))"
-    cells = (
-        tracts.where("lon IS NOT NULL")
-        .selectExpr("*", f"explode(sequence(0, {_MOST_CUTS - 1})) AS cuts")
-        .selectExpr("geoid", f"{cell} AS cell")
-    )
-    crowded = cells.groupBy("cell").count().where(f"count > {limit}")
-    depths = cells.join(crowded, "cell", "left_semi").groupBy("geoid").agg(F.expr("count(*) AS cuts"))
-    return (
-        tracts.join(depths, "geoid", "left")
-        .fillna({"cuts": 0})
-        .selectExpr("geoid", "value", f"IF(lon IS NULL, xxhash64(geoid), {cell}) AS block")
-    )
-
-
-@dataclass
-class _Zone:
-    members: list[int]
-    n_values: int
-    total: float
-    neighbors: set[int]
-
-    def cost_of_joining(self, other: _Zone) -> float:
-        """By how much the union's sum of squared deviations exceeds that of the two apart."""
-        if not (self.n_values and other.n_values):
-            return 0.0
-        gap = self.total / self.n_values - other.total / other.n_values
-        return gap * gap * self.n_values * other.n_values / (self.n_values + other.n_values)
-
-
-def _merge_block(tracts: pd.DataFrame, links: pd.DataFrame, sizes: ZoneSizes) -> pd.DataFrame:
-    tracts = tracts.sort_values("geoid")
-    geoids, values = tracts["geoid"].tolist(), tracts["value"].tolist()
-    zones = {
-        i: _Zone([i], 0, 0.0, set()) if pd.isna(value) else _Zone([i], 1, value, set())
-        for i, value in enumerate(values)
-    }
-    position = {geoid: i for i, geoid in enumerate(geoids)}
-    for a, b in zip(links["geoid_a"], links["geoid_b"]):
-        if b in position:
-            zones[position[a]].neighbors.add(position[b])
-            zones[position[b]].neighbors.add(position[a])
-    _merge_cheapest_first(zones, sizes.least, sizes.most)
-    _merge_cheapest_first(zones, sizes.least, len(geoids))
-    rows = []
-    for zone in zones.values():
-        name = geoids[min(zone.members)]
-        level = zone.total / zone.n_values if zone.n_values else None
-        rows += [(geoids[i], values[i], name, len(zone.members), level) for i in zone.members]
-    return pd.DataFrame(rows, columns=["geoid", "value", "zone", "size", "level"])
-
-
-def _merge_cheapest_first(zones: dict[int, _Zone], least: int, most: int) -> None:
-    """Merge neighbours while one has under ``least`` tracts and both have at most ``most``."""
-    queue = sorted(
-        (zone.cost_of_joining(zones[b]), a, b) for a, zone in zones.items() for b in zone.neighbors if a < b
+    # The zones proposed to have no rank, so they come first and always stay.
+    roles = heard.selectExpr("coalesce(root, b.id) AS root", "stack(2, a, rank, b, NULL) AS (zone, rank)")
+    queue = roles.groupBy("root", "zone").agg(F.expr("IF(count(rank) = count(*), min(rank), NULL) AS rank"))
+    in_turn = "OVER (PARTITION BY root ORDER BY rank NULLS FIRST, zone.id)"
+    accepted = queue.selectExpr("*", f"sum(zone.size) {in_turn} AS size_so_far").where(
+        f"rank IS NULL OR rank.strain > 0 OR size_so_far <= {sizes.most}"
     )
-    new = max(zones, default=0)
-    while queue:
-        _, a, b = heapq.heappop(queue)
-        if a not in zones or b not in zones:
-            continue
-        counts = len(zones[a].members), len(zones[b].members)
-        if min(counts) >= least or sum(counts) > most:
-            continue
-        one, other, new = zones.pop(a), zones.pop(b), new + 1
-        around = (one.neighbors | other.neighbors) - {a, b}
-        zones[new] = _Zone(one.members + other.members, one.n_values + other.n_values, one.total + other.total, around)
-        for neighbor in around:
-            zones[neighbor].neighbors -= {a, b}
-            zones[neighbor].neighbors.add(new)
-            heapq.heappush(queue, (zones[new].cost_of_joining(zones[neighbor]), neighbor, new))
+    sums = (f"sum(zone.{name}) OVER (PARTITION BY root)" for name in ("size", "n_values", "total"))
+    region = "max(IF(zone.id = root, zone.region, NULL)) OVER (PARTITION BY root)"
+    return accepted.selectExpr("zone.id AS old_id", f"{_zone('root', region, *sums)} AS merged")

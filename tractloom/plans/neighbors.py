@@ -7,7 +7,6 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractloom.functions.projection import to_lonlat
 from tractloom.operators.adjacency import both_ways, neighbor_pairs, shared_borders
 from tractloom.operators.components import connected_components
 from tractloom.operators.crosswalk import tract_outlines
@@ -173,8 +172,7 @@ def contiguous_zone_design(
     tracts = read_table(spark, data_dir, "tract_shapes")
     rents = materialize(read_rents(spark, data_dir, Scope(year, year)).select("geoid", "rent"))
     located = (
-        tracts.withColumn("corner", to_lonlat()["polygons"][0][0][0])
-        .selectExpr("geoid", "concat(statefp, countyfp) AS region", "corner[0] AS lon", "corner[1] AS lat")
+        tracts.selectExpr("geoid", "concat(statefp, countyfp) AS region")
         .distinct()
         .join(rents.selectExpr("geoid", "ln(rent) AS value"), "geoid", "left")
     )
