@@ -73,14 +73,14 @@ def assert_area_is_kept(drawn, shape: Shape):
     assert float(drawn) == pytest.approx(float(shape.area), abs=border * (TOLERANCE + 1) / 2)
 
 
-def tiles_of(spark, outlines, zooms, **options):
+def tiles_of(spark, outlines, zooms):
     columns = {
         "layer": F.lit("test"),
         "feature_key": F.col("geoid"),
         "min_zoom": F.lit(zooms[0]),
         "max_zoom": F.lit(zooms[-1]),
     }
-    return encode_tiles(cut_into_tiles(tracts(spark, outlines).withColumns(columns)), ["geoid"], **options).collect()
+    return encode_tiles(cut_into_tiles(tracts(spark, outlines).withColumns(columns)), ["geoid"]).collect()
 
 
 def test_tiles_add_up_to_the_outline_at_every_zoom(spark):
@@ -99,11 +99,16 @@ def test_tiles_add_up_to_the_outline_at_every_zoom(spark):
             assert_area_is_kept(drawn[name, zoom], on_map(outline["polygons"], zoom))
 
 
-def test_a_crowded_tile_is_split_and_loses_nothing(spark):
+def test_a_crowded_tile_is_one_tile_under_any_batch_size_or_else_refused(spark, settings, monkeypatch):
     outlines = {str(i): degrees([block(i % 6, i // 6)]) for i in range(30)}
-    rows = tiles_of(spark, outlines, [8], pieces_per_part=10)
-    assert len({row[:3] for row in rows}) == 1 and sorted(row.part for row in rows) == [0, 1, 2]
-    assert sorted(properties["geoid"] for row in rows for _, properties, _ in decode(row.tile)) == sorted(outlines)
+    rows = sorted(tiles_of(spark, outlines, [8, 14]))
+    assert len({row[:3] for row in rows}) == len(rows) and rows[0].zoom < rows[1].zoom
+    assert sorted(properties["geoid"] for _, properties, _ in decode(rows[0].tile)) == sorted(outlines)
+    settings({"spark.sql.shuffle.partitions": "3", "spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    assert sorted(tiles_of(spark, outlines, [8, 14])) == rows
+    monkeypatch.setattr("tractloom.sinks.vector_tiles.MOST_TILE_BYTES", 100)
+    with pytest.raises(Exception, match=f"tile 8/{rows[0].tile_x}/{rows[0].tile_y} is too large"):
+        tiles_of(spark, outlines, [8])
 
 
 def test_built_tiles_carry_every_tract_and_zone_with_its_rents(spark, data_dir):

@@ -1,29 +1,27 @@
-"""Encoding of cut polygons as vector tiles (MVT, version 2 of the open specification)."""
+"""Encoding of cut polygons as vector tiles (MVT, version 2 of the open specification).
+
+Outlines are encoded feature by feature, wherever those lie. Only their finished bytes are gathered
+by tile. Both steps work on whole Arrow columns, with no Python loop over features or vertices.
+"""
 
 from __future__ import annotations
 
-import struct
-from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
-from itertools import groupby
-from operator import itemgetter
+from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from tractloom.operators.skew import join_groups
+from tractloom.operators.rings import nest
 from tractloom.operators.tiling import EXTENT
 from tractloom.parallel import task_count
-from tractloom.storage.scratch import materialize
 
-PIECES_PER_PART = 20_000
+# A tile is one value of one row, and Spark's rows end at 2 GB.
+MOST_TILE_BYTES = 1 << 30
 
 _TILE = ("zoom", "tile_x", "tile_y")
-_SCHEMA = pa.schema(
-    [*((name, pa.int32()) for name in (*_TILE, "part", "n_features", "n_vertices")), ("tile", pa.binary())]
-)
 
 # Numbers from the specification: geometry commands, the polygon type, and protobuf fields.
 _MOVE_TO, _LINE_TO, _CLOSE_PATH = 1, 2, 7
@@ -34,99 +32,112 @@ _FEATURE_TAGS, _FEATURE_TYPE, _FEATURE_GEOMETRY = 2, 3, 4
 _VALUE_STRING, _VALUE_DOUBLE = 1, 3
 
 
-def encode_tiles(
-    pieces: DataFrame, properties: Sequence[str], pieces_per_part: int = PIECES_PER_PART
-) -> DataFrame:
-    """``(zoom, tile_x, tile_y, part, n_features, n_vertices, tile)`` from cut polygons.
+def encode_tiles(pieces: DataFrame, properties: Sequence[str]) -> DataFrame:
+    """``(zoom, tile_x, tile_y, n_features, n_vertices, tile)`` from cut polygons, one row per address.
 
     ``pieces`` comes from ``cut_into_tiles`` and has a ``layer``, a ``feature_key`` that is unique
-    within the layer, and the text or double ``properties``. A crowded tile loses no feature: it is
-    encoded as several parts, each a valid tile, to be drawn on top of one another.
+    within the layer, and the text or double ``properties``. No feature is ever left out: a tile too
+    large for a row fails the job with its address, and its layer needs a higher first zoom.
     """
-    pieces = materialize(pieces)
-    sizes = materialize(pieces.groupBy(*_TILE).agg(F.expr("count(*) AS n_pieces")))
-    parts = join_groups(pieces, sizes, _TILE, size="n_pieces", spread_by="feature_key").selectExpr(
-        *_TILE,
-        f"int(pmod(xxhash64(layer, feature_key), ceil(n_pieces / {pieces_per_part}))) AS part",
-        "layer",
-        "feature_key",
-        "transform(rings, ring -> flatten(slice(ring, 1, size(ring) - 1))) AS paths",
-        *properties,
+    paths = "transform(rings, ring -> flatten(slice(ring, 1, size(ring) - 1)))"
+    features = (
+        pieces.groupBy(*_TILE, "layer", "feature_key", F.struct(*properties).alias("properties"))
+        .agg(F.expr(f"flatten(sort_array(collect_list({paths}))) AS paths"))
+        .withColumns({"n_vertices": F.expr("size(flatten(paths)) DIV 2"), "outline": _udf(_outlines)("paths")})
+        .drop("paths")
+    )
+    n_bytes = f"sum(length(outline) + {16 * len(properties)}) OVER (PARTITION BY {', '.join(_TILE)})"
+    too_large = f"raise_error(concat('tile ', concat_ws('/', {', '.join(_TILE)}), ' is too large for one row'))"
+    layers = (
+        features.repartition(task_count(pieces.sparkSession), *_TILE)
+        .withColumn("outline", F.expr(f"IF({n_bytes} > {MOST_TILE_BYTES}, {too_large}, outline)"))
+        .groupBy(*_TILE, "layer")
+        .agg(
+            F.expr("sort_array(collect_list(struct(feature_key, outline, properties))) AS features"),
+            F.expr("sum(n_vertices) AS n_vertices"),
+        )
+        .withColumn("encoded", _udf(_layers)("layer", "features"))
     )
-    return (
-        parts.repartition(task_count(pieces.sparkSession), *_TILE, "part")
-        .sortWithinPartitions(*_TILE, "part", "layer", "feature_key", "paths")
-        .mapInArrow(partial(_encode_sorted, properties=list(properties)), from_arrow_schema(_SCHEMA))
+    in_order = "transform(sort_array(collect_list(struct(layer, encoded))), one -> one.encoded)"
+    return layers.groupBy(*_TILE).agg(
+        F.expr("int(sum(size(features))) AS n_features"),
+        F.expr("int(sum(n_vertices)) AS n_vertices"),
+        F.expr(f"aggregate({in_order}, X'', (tile, layer) -> concat(tile, layer)) AS tile"),
     )
 
 
-def _encode_sorted(batches: Iterator[pa.RecordBatch], properties: list[str]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in batch.to_pylist())
-    for address, in_tile in groupby(rows, itemgetter(*_TILE, "part")):
-        layers = {
-            name: [list(polygons) for _, polygons in groupby(in_layer, itemgetter("feature_key"))]
-            for name, in_layer in groupby(in_tile, itemgetter("layer"))
-        }
-        features = [feature for layer in layers.values() for feature in layer]
-        n_vertices = sum(len(path) // 2 for feature in features for path in _paths(feature))
-        tile = b"".join(_block(_TILE_LAYER, _layer(*layer, properties)) for layer in layers.items())
-        yield pa.record_batch([[cell] for cell in (*address, len(features), n_vertices, tile)], schema=_SCHEMA)
+def _udf(function):
+    return F.arrow_udf(function, "binary")
 
 
-def _paths(feature: list[dict]) -> Iterator[list[int]]:
-    return (path for polygon in feature for path in polygon["paths"])
+def _outlines(features: pa.Array) -> pa.Array:
+    """Pen commands for rings given as x, y, x, y, ...; each step is relative and zigzag-coded."""
+    rings = features.flatten()
+    n_rings, n_points = features.value_lengths().to_numpy(), rings.value_lengths().to_numpy() // 2
+    points = rings.flatten().to_numpy().astype(np.int64).reshape(-1, 2)
+    starts = np.cumsum(n_points) - n_points
+    openings = starts[np.cumsum(n_rings) - n_rings]
+    steps = np.diff(points, axis=0, prepend=0)
+    steps[openings] = points[openings]
+    places = 2 * np.column_stack([starts, starts + 1, starts + n_points])
+    commands = np.broadcast_arrays(_MOVE_TO | 1 << 3, _LINE_TO | (n_points - 1) << 3, _CLOSE_PATH | 1 << 3)
+    numbers = np.insert((steps << 1 ^ steps >> 63).ravel(), places.ravel(), np.column_stack(commands).ravel())
+    return _joined(_varints(numbers), 2 * np.diff(openings, append=len(points)) + 3 * n_rings)
+
+
+def _layers(names: pa.Array, layers: pa.Array) -> pa.Array:
+    """Each layer's message, whose features point into its own table of distinct values."""
+    features, n_features = layers.flatten(), layers.value_lengths().to_numpy()
+    properties = pc.struct_field(features, "properties")
+    by_key = pa.concat_arrays([_values(column) for column in properties.flatten()])
+    owner, key = np.nonzero(by_key.is_valid().to_numpy(zero_copy_only=False).reshape(-1, len(features)).T)
+    values, layer = by_key.take(key * len(features) + owner), np.repeat(np.arange(len(layers)), n_features)[owner]
+    rank = pc.rank(values, tiebreaker="dense").to_numpy().astype(np.int64)
+    _, distinct, value_no = np.unique(layer << 32 | rank, return_index=True, return_inverse=True)
+    n_values = np.bincount(layer[distinct], minlength=len(layers))
+    tags = _concat(_varints(key), _varints(value_no - (np.cumsum(n_values) - n_values)[layer]))
+    bodies = _concat(
+        _block(_FEATURE_TAGS, _joined(tags, np.bincount(owner, minlength=len(features)))),
+        _number(_FEATURE_TYPE, _POLYGON),
+        _block(_FEATURE_GEOMETRY, pc.struct_field(features, "outline")),
+    )
+    fields = (
+        _number(_LAYER_VERSION, 2),
+        _block(_LAYER_NAME, names),
+        _joined(_block(_LAYER_FEATURE, bodies), n_features),
+        b"".join(_block(_LAYER_KEY, pa.array(properties.type.names)).to_pylist()),
+        _joined(_block(_LAYER_VALUE, values.take(distinct)), n_values),
+        _number(_LAYER_EXTENT, EXTENT),
+    )
+    return _block(_TILE_LAYER, _concat(*fields))
 
 
-def _layer(name: str, features: list[list[dict]], properties: list[str]) -> bytes:
-    values: dict[str | float, int] = {}
-    fields = [_number(_LAYER_VERSION, 2), _block(_LAYER_NAME, name.encode())]
-    for feature in features:
-        tags = []
-        for key_no, key in enumerate(properties):
-            if (value := feature[0][key]) is not None:
-                tags += (key_no, values.setdefault(value, len(values)))
-        body = _packed(_FEATURE_TAGS, tags) + _number(_FEATURE_TYPE, _POLYGON)
-        fields.append(_block(_LAYER_FEATURE, body + _packed(_FEATURE_GEOMETRY, _commands(_paths(feature)))))
-    fields += (_block(_LAYER_KEY, key.encode()) for key in properties)
-    fields += (_block(_LAYER_VALUE, _value(value)) for value in values)
-    return b"".join(fields) + _number(_LAYER_EXTENT, EXTENT)
+def _values(column: pa.Array) -> pa.Array:
+    if pa.types.is_floating(column.type):
+        return _concat(bytes([_VALUE_DOUBLE << 3 | 1]), column.view(pa.binary(8)).cast(pa.binary()))
+    return pc.if_else(column.is_valid(), _block(_VALUE_STRING, column.fill_null("")), None)
 
 
-def _commands(paths: Iterable[list[int]]) -> list[int]:
-    """Pen commands for rings given as x, y, x, y, ...; each step is relative and zigzag-coded."""
-    commands, pen = [], [0, 0]
-    for path in paths:
-        moves = (now - before for now, before in zip(path, pen + path))
-        steps = [(move << 1) ^ (move >> 31) for move in moves]
-        commands += (_MOVE_TO | 1 << 3, *steps[:2])
-        commands += (_LINE_TO | (len(path) // 2 - 1) << 3, *steps[2:], _CLOSE_PATH | 1 << 3)
-        pen = path[-2:]
-    return commands
+def _varints(numbers: Sequence[int] | np.ndarray | pa.Array) -> pa.Array:
+    """Each 32-bit number in groups of seven bits, lowest first; the eighth bit says that more follow."""
+    groups = np.asarray(numbers, np.uint32)[:, None] >> np.arange(0, 32, 7, np.uint32)
+    used = (groups > 0) | (np.arange(5) == 0)
+    content = np.where(groups > 0x7F, groups | 0x80, groups).astype(np.uint8)[used]
+    offsets = np.append(0, np.cumsum(used.sum(axis=1))).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(groups), [None, pa.py_buffer(offsets), pa.py_buffer(content)])
 
 
-def _value(value: str | float) -> bytes:
-    if isinstance(value, str):
-        return _block(_VALUE_STRING, value.encode())
-    return _varints(_VALUE_DOUBLE << 3 | 1) + struct.pack("<d", value)
+def _concat(*parts: pa.Array | bytes) -> pa.Array:
+    return pc.binary_join_element_wise(*parts, b"")
 
 
-def _varints(*numbers: int) -> bytes:
-    encoded = bytearray()
-    for number in numbers:
-        while number >= 0x80:
-            encoded.append(number & 0x7F | 0x80)
-            number >>= 7
-        encoded.append(number)
-    return bytes(encoded)
+def _joined(items: pa.Array, sizes: np.ndarray) -> pa.Array:
+    return pc.binary_join(nest(items, sizes), b"")
 
 
 def _number(field: int, number: int) -> bytes:
-    return _varints(field << 3, number)
-
-
-def _block(field: int, content: bytes) -> bytes:
-    return _varints(field << 3 | 2, len(content)) + content
+    return b"".join(_varints([field << 3, number]).to_pylist())
 
 
-def _packed(field: int, numbers: Iterable[int]) -> bytes:
-    return _block(field, _varints(*numbers))
+def _block(field: int, content: pa.Array) -> pa.Array:
+    return _concat(bytes([field << 3 | 2]), _varints(pc.binary_length(content)), content.cast(pa.binary()))
