@@ -3,9 +3,18 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.builders import body, write_file
-from tractloom.operators.crosswalk import build_crosswalk, nearest_for_uncontained, point_crosswalk, share_crosswalk
+from tests.support.builders import body, box, feet, write_file, zones
+from tests.support.compare import assert_same_rows
+from tractloom.functions.geometry import with_srid
+from tractloom.operators.crosswalk import (
+    build_crosswalk,
+    nearest_for_uncontained,
+    point_crosswalk,
+    prepare_sides,
+    share_crosswalk,
+)
 from tractloom.operators.skew import join_groups
+from tractloom.operators.spatial_join import within_pairs
 from tractloom.parallel import side_by_side
 from tractloom.plans.inputs import read_real_rents
 from tractloom.scope import CITY
@@ -70,3 +79,34 @@ def test_steps_side_by_side_keep_the_job_group_and_all_finish(spark):
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     assert finished == ["nightly"]
+
+
+def test_a_hot_zone_among_many_is_split_by_its_load(spark, settings, monkeypatch):
+    settings({"spark.sql.shuffle.partitions": "64"})
+    outlines = {str(i): feet([box(5000 * i, 0, 5000 * i + 1000, 1000)]) for i in range(100)}
+    corners = ", ".join(f"array(x + {dx}, y + {dy})" for dx, dy in box(0, 0, 1, 1))
+    small = spark.range(40_000).selectExpr("string(id) AS geoid", "id % 200 + 10D AS x", "id DIV 200 + 10D AS y")
+    sides = prepare_sides(
+        small.select("geoid", with_srid(f"array(array(array({corners})))", 2263).alias("geometry")),
+        zones(spark, outlines),
+    )
+    largest, join = {}, type(small).join
+
+    def measuring_join(left, right, *arguments):
+        for keys in (("cell_level", "cell_x", "cell_y", "cell_salt"), ("b_id", "band", "salt")):
+            if set(keys) <= set(left.columns):
+                largest[keys[-1]] = left.groupBy(*keys).count().agg(F.max("count")).first()[0]
+        return join(left, right, *arguments)
+
+    monkeypatch.setattr(type(small), "join", measuring_join)
+    assert within_pairs(*sides).count() == 40_000
+    assert set(largest) == {"cell_salt", "salt"} and max(largest.values()) <= 2 * 40_000 / 64
+
+
+@pytest.mark.parametrize("join", [build_crosswalk, share_crosswalk, point_crosswalk])
+def test_salting_changes_no_spatial_join(spark, data_dir, settings, monkeypatch, join):
+    tables = read_table(spark, data_dir, "tract_shapes"), read_table(spark, data_dir, "zone_shapes")
+    unsalted = join(*tables).collect()
+    settings({"spark.sql.shuffle.partitions": "64"})
+    monkeypatch.setattr("tractloom.operators.spatial_join._SMALLEST_SHARE", 1)
+    assert_same_rows(join(*tables), unsalted)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tractloom.functions.geometry import bounds
 from tractloom.functions.projection import point_to_plane
 from tractloom.functions.values import number, tract_label
 from tractloom.operators.nearest import nearest_outlines
@@ -44,11 +45,21 @@ def build_crosswalk(tracts: DataFrame, zones: DataFrame | None = None) -> DataFr
     as one across a border, stays visible with a null code and name. Without ``zones``, every tract
     is a zone.
     """
+    return link_outlines(*prepare_sides(tracts, zones))
+
+
+def prepare_sides(tracts: DataFrame, zones: DataFrame | None = None) -> list[Outlines]:
+    """The distinct tracts and, if given, zones, ready for ``link_outlines``."""
     if zones is None:
-        inner = outer = prepare_outlines(tract_outlines(tracts))
-        labels = as_own_zones(outer.attributes("b_id", "geoid"))
+        return [prepare_outlines(tract_outlines(tracts))]
+    return _prepare_both(tracts, _distinct_outlines(zones, *ZONE_KEYS))
+
+
+def link_outlines(inner: Outlines, outer: Outlines | None = None) -> DataFrame:
+    """The second half of ``build_crosswalk``."""
+    if outer is None:
+        outer, labels = inner, as_own_zones(inner.attributes("b_id", "geoid"))
     else:
-        inner, outer = _prepare_both(tracts, _distinct_outlines(zones, *ZONE_KEYS))
         labels = outer.attributes("b_id", *ZONE_KEYS)
     matches = within_pairs(inner, outer).join(labels, "b_id")
     crosswalk = inner.attributes("a_id", "geoid").join(matches, "a_id", "left")
@@ -114,10 +125,10 @@ def nearest_for_uncontained(tracts: DataFrame, zones: DataFrame) -> DataFrame:
     The distance runs from the internal point to the zone's area. The lowest id wins a tie.
     """
     # Of several copies of an outline only the lowest id can win.
-    candidates = zones.groupBy(F.xxhash64("geometry").alias("digest")).agg(
+    candidates = zones.groupBy(F.xxhash64("geometry"), *bounds()).agg(
         F.expr("min(zone_id) AS zone_id"), F.expr("first(geometry) AS geometry")
     )
-    inner, outer = _prepare_both(tracts, candidates.drop("digest"))
+    inner, outer = _prepare_both(tracts, candidates.select("zone_id", "geometry"))
     contained = inner.attributes("a_id", "geoid").join(within_pairs(inner, outer), "a_id", "left_semi")
     points = materialize(_points_in_plane(tracts).join(contained, "geoid", "left_anti"))
     nearest = (

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-import math
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tractloom.errors import InputError
 from tractloom.functions.geometry import present_sql, ring_area_sql
 from tractloom.functions.projection import point_to_plane, to_plane
 from tractloom.functions.values import double_literal
-from tractloom.parallel import task_count
 from tractloom.storage.scratch import materialize_and_measure
 
 # Two positions this close, in feet, count as the same: ten times the rounding noise of projecting.
@@ -23,6 +24,8 @@ NOISE = double_literal(1e-7)
 _LEVELS = range(15)
 # A band is as high as this many average edges of its outline.
 _EDGES_PER_BAND = 8
+_ROW_HASH = "xxhash64(*) AS row_hash"
+_FINGERPRINT = "concat_ws(':', count(*), sum(CAST(row_hash AS decimal(20, 0))))"
 
 
 def rings_of(shapes: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -122,32 +125,20 @@ class Outlines:
     ``rows`` has the input's other columns, a unique ``outline_id``, the ``rings``, their box and
     ``area``, and the grid ``level`` that fits the box. A ring is a pair of lists ``xs`` and ``ys``,
     running so that the inside is on its left. Absent outlines keep their row, with nulls.
+    ``fingerprint`` is what ``fingerprint_of`` gives for the input.
     """
 
     rows: DataFrame
     level_counts: dict[int, int]
     extent: tuple[float, float, float, float]
     usual_band_height: float
-
-    @cached_property
-    def level_salts(self) -> dict[int, int]:
-        """Into how many parts the cells of each used level are split.
-
-        A level with few outlines has few cells, each of which may draw a large share of the other
-        side. Splitting gives every level at least one join key per task.
-        """
-        tasks = task_count(self.rows.sparkSession)
-        return {level: math.ceil(tasks / n) for level, n in self.level_counts.items()} or {0: 1}
+    n_rows: int
+    fingerprint: str
 
     @cached_property
     def present(self) -> DataFrame:
-        """The rows that have an outline, with the salt counts of their cells and of their bands."""
-        salts = " ".join(f"WHEN {level} THEN {n}" for level, n in self.level_salts.items())
-        return (
-            self.rows.where("level IS NOT NULL")
-            .selectExpr("*", f"CASE level {salts} END AS cell_salts", "xxhash64(outline_id) AS digest")
-            .selectExpr("*", "ceil(cell_salts / (1 + (ymax - ymin) / band_height)) AS band_salts")
-        )
+        """The rows that have an outline, each with a ``digest`` that picks its salt."""
+        return self.rows.where("level IS NOT NULL").selectExpr("*", "xxhash64(outline_id) AS digest")
 
     def banded_for(self, other: Outlines) -> Outlines:
         """The same outlines, with bands so high that a chain of the other side reaches only a few."""
@@ -174,6 +165,7 @@ def prepare_outlines(shapes: DataFrame) -> Outlines:
         'rise', {ring_travel_sql('ring', axis=1)}))))"""
     rings = """transform(parts, p -> IF(p.area * p.role < 0,
         named_struct('xs', reverse(p.xs), 'ys', reverse(p.ys)), named_struct('xs', p.xs, 'ys', p.ys)))"""
+    shapes = shapes.selectExpr("*", _ROW_HASH)
     others = [column for column in shapes.columns if column != "geometry"]
     band_height = strip_size_sql("greatest(rise, ymax - ymin)", "n_vertices")
     level = f"least(ceil(log(4, greatest(xmax - xmin, ymax - ymin, 2) / 2)), {_LEVELS[-1]})"
@@ -199,11 +191,23 @@ def prepare_outlines(shapes: DataFrame) -> Outlines:
             f"IF(xmin IS NULL, NULL, int({level})) AS level",
         )
     )
-    rows, seen = materialize_and_measure(
-        prepared,
-        counts=f"array({', '.join(f'count_if(level = {level})' for level in _LEVELS)})",
-        extent="array(min(xmin), min(ymin), max(xmax), max(ymax))",
-        band_height="coalesce(exp(avg(IF(level IS NULL, NULL, ln(band_height)))), 0D)",
-    )
+    try:
+        rows, seen = materialize_and_measure(
+            prepared,
+            counts=f"array({', '.join(f'count_if(level = {level})' for level in _LEVELS)})",
+            extent="array(min(xmin), min(ymin), max(xmax), max(ymax))",
+            band_height="coalesce(exp(avg(IF(level IS NULL, NULL, ln(band_height)))), 0D)",
+            n_rows="count(*)",
+            fingerprint=_FINGERPRINT,
+        )
+    except SparkRuntimeException as fault:
+        if unknown := re.search(r"unknown coordinate system EPSG:-?\d+", str(fault)):
+            raise InputError(unknown[0]) from fault
+        raise
     counts = {level: n for level, n in zip(_LEVELS, seen["counts"]) if n}
-    return Outlines(rows, counts, tuple(seen["extent"]), seen["band_height"])
+    return Outlines(rows, counts, tuple(seen["extent"]), seen["band_height"], seen["n_rows"], seen["fingerprint"])
+
+
+def fingerprint_of(shapes: DataFrame) -> str:
+    """A digest of the distinct rows, in any order."""
+    return shapes.selectExpr(_ROW_HASH).distinct().selectExpr(_FINGERPRINT).first()[0]

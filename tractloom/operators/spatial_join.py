@@ -8,19 +8,26 @@ Each join has two steps.
    only within the horizontal bands that they reach. Common area and border crossings are sums over
    the resulting pairs of edges.
 
-No row ever holds two whole outlines, and a zone with a third of all tracts is spread over its
-cells, bands and salts. In every result, ``a_id`` and ``b_id`` are the left and right
-``outline_id``.
+No row ever holds two whole outlines. The visitors of each cell are counted first; a cell that draws
+more than a task's share is salted by that count, and so are the bands of the outlines in it. In every
+result, ``a_id`` and ``b_id`` are the left and right ``outline_id``.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractloom.operators.outlines import NOISE, Outlines, upward
+from tractloom.parallel import task_count
 
 _EDGES_PER_CHAIN = 16
+# No cell with fewer visitors is worth splitting, and none is split into more parts.
+_SMALLEST_SHARE = 1000
+_MOST_SHARES = 4096
 _BOX = ("xmin", "ymin", "xmax", "ymax")
 _CENTRE = ("(xmin + xmax) / 2", "(ymin + ymax) / 2") * 2
 _PAIR = (
@@ -44,8 +51,8 @@ def within_pairs(inner: Outlines, outer: Outlines) -> DataFrame:
     area is common to both and the borders never cross; the second test catches a tip that pokes
     out too little to have a measurable area.
     """
-    banded = outer.banded_for(inner)
-    nested = _meet_on_grid(inner.present, "a", _CENTRE, banded, "b").where(
+    grid = _Grid.of(inner.present, inner.n_rows, _CENTRE, outer.banded_for(inner))
+    nested = grid.meet("a", "b").where(
         f"""a.xmin >= b.xmin - {NOISE} AND a.xmax <= b.xmax + {NOISE}
             AND a.ymin >= b.ymin - {NOISE} AND a.ymax <= b.ymax + {NOISE}"""
     )
@@ -53,7 +60,7 @@ def within_pairs(inner: Outlines, outer: Outlines) -> DataFrame:
     if inner is outer:
         pairs = pairs.where("a_id != b_id")
     within = (
-        _compare_edges(pairs, inner, banded)
+        _compare_edges(pairs, inner.present, grid.hosts)
         .where(f"NOT borders_cross AND a_area - overlap <= least({NOISE} * a_span, a_area / 2)")
         .select("a_id", "b_id")
     )
@@ -66,19 +73,20 @@ def overlap_pairs(left: Outlines, right: Outlines) -> DataFrame:
     """``(a_id, b_id, a_area, b_area, overlap)`` for the outlines that have area in common."""
     right = right.banded_for(left)
     # A pair meets on the level of its larger outline, and so exactly once.
-    on_right = _meet_on_grid(left.present, "a", _BOX, right, "b", "cell_level >= level")
-    on_left = _meet_on_grid(right.present, "b", _BOX, left, "a", "cell_level > level")
-    return _common_areas(on_right.selectExpr(*_PAIR).union(on_left.selectExpr(*_PAIR)), left, right)
+    on_right = _Grid.of(left.present, left.n_rows, _BOX, right, "cell_level >= level")
+    on_left = _Grid.of(on_right.hosts, right.n_rows, _BOX, left, "cell_level > level")
+    pairs = on_right.meet("a", "b").selectExpr(*_PAIR).union(on_left.meet("b", "a").selectExpr(*_PAIR))
+    return _common_areas(pairs, left.present, on_right.hosts)
 
 
 def overlaps_among(outlines: Outlines, same: str) -> DataFrame:
     """Like ``overlap_pairs`` within one set: each pair that is equal in the column ``same``, once."""
-    met = _meet_on_grid(outlines.present, "a", _BOX, outlines, "b", "cell_level >= level")
-    pairs = met.where(f"a.{same} = b.{same} AND (a.level < b.level OR a.outline_id < b.outline_id)")
-    return _common_areas(pairs.selectExpr(*_PAIR), outlines, outlines)
+    grid = _Grid.of(outlines.present, outlines.n_rows, _BOX, outlines, "cell_level >= level")
+    pairs = grid.meet("a", "b").where(f"a.{same} = b.{same} AND (a.level < b.level OR a.outline_id < b.outline_id)")
+    return _common_areas(pairs.selectExpr(*_PAIR), outlines.present, grid.hosts)
 
 
-def _common_areas(pairs: DataFrame, left: Outlines, right: Outlines) -> DataFrame:
+def _common_areas(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
     """Overlaps within rounding noise of nothing, or of the whole smaller outline, count as that."""
     whole = "least(a_area, b_area)"
     overlap = f"IF(overlap >= {whole} - {NOISE} * a_span, {whole}, overlap)"
@@ -92,13 +100,14 @@ def covered_points(points: DataFrame, outlines: Outlines) -> DataFrame:
     The rows of ``points`` must be distinct and have ``x`` and ``y`` in the plane.
     """
     visitors = points.withColumn("digest", F.xxhash64(*points.columns))
-    candidates = _meet_on_grid(visitors, "a", ("x", "y") * 2, outlines, "b").selectExpr(
+    grid = _Grid.of(visitors, points.count(), ("x", "y") * 2, outlines)
+    candidates = grid.meet("a", "b").selectExpr(
         *(f"a.{column}" for column in points.columns),
         "b.outline_id AS b_id",
         "floor(a.y / b.band_height) AS band",
         "pmod(a.digest, b.band_salts) AS salt",
     )
-    level = candidates.join(_banded_chains(outlines), ["b_id", "band", "salt"]).where(
+    level = candidates.join(_banded_chains(grid.hosts), ["b_id", "band", "salt"]).where(
         "y BETWEEN b_low AND b_high AND b_left <= x"
     )
     return (
@@ -144,42 +153,67 @@ def edges_cross_sql(
     return " AND ".join(tests)
 
 
-def _meet_on_grid(
-    visitors: DataFrame,
-    visitor: str,
-    box: tuple[str, ...],
-    hosts: Outlines,
-    host: str,
-    visits_level: str = "true",
-) -> DataFrame:
-    """Join ``visitors`` once to each host whose box meets their ``box``, under the given aliases.
+@dataclass(frozen=True)
+class _Grid:
+    """Both sides with a row per cell and salt, and the ``hosts`` with the salt count of their bands."""
+
+    visiting: DataFrame
+    hosting: DataFrame
+    hosts: DataFrame
+
+    @classmethod
+    def of(
+        cls, visitors: DataFrame, n_visitors: int, box: tuple[str, ...], outlines: Outlines, visits_level: str = "true"
+    ) -> _Grid:
+        """A visitor's ``digest`` picks its salt, so even visitors at one and the same place are spread."""
+        levels = ", ".join(map(str, outlines.level_counts or [0]))
+        reach = (f"{side} AS reach_{name}" for side, name in zip(box, _BOX))
+        on_levels = visitors.selectExpr("*", *reach, f"explode(array({levels})) AS cell_level").where(visits_level)
+        visits = _in_cells(on_levels, "reach_")
+        hot = _hot_cells(visits, n_visitors)
+
+        def salts(level: str, x: str, y: str) -> str:
+            cases = (f"IF(xxhash64({level}, {x}, {y}) IN ({cells}), {n_salts}, 0)" for n_salts, cells in hot.items())
+            return " + ".join(cases) or "0"
+
+        def summed(axis: str, term: str) -> str:
+            first, last = (f"floor({axis}{end} / shiftleft(1L, 2 * level))" for end in ("min", "max"))
+            return f"aggregate(sequence({first}, {last}), 0, (sum_{axis}, at_{axis}) -> sum_{axis} + {term})"
+
+        band_salts = f"greatest({summed('x', summed('y', salts('level', 'at_x', 'at_y')))}, 1)" if hot else "1"
+        cell_salts = f"greatest({salts('cell_level', 'cell_x', 'cell_y')}, 1)"
+        hosts = outlines.present.selectExpr("*", f"{band_salts} AS band_salts")
+        homes = _in_cells(hosts.selectExpr("*", "level AS cell_level"), "")
+        return cls(
+            visits.selectExpr("*", f"int(pmod(digest, {cell_salts})) AS cell_salt"),
+            homes.selectExpr("*", f"explode(sequence(0, {cell_salts} - 1)) AS cell_salt"),
+            hosts,
+        )
+
+    def meet(self, visitor: str, host: str) -> DataFrame:
+        """Join each visitor once to each host whose box it reaches, under the given aliases."""
+        meets = [f"{visitor}.{key} = {host}.{key}" for key in ("cell_level", "cell_x", "cell_y", "cell_salt")]
+        for axis in "xy":
+            start = f"greatest({visitor}.reach_{axis}min, {host}.{axis}min)"
+            end = f"least({visitor}.reach_{axis}max, {host}.{axis}max)"
+            # Boxes may share several cells; only the one where their common part starts reports them.
+            meets.append(f"{start} <= {end} AND floor({start} / {host}.cell_size) = {host}.cell_{axis}")
+        return self.visiting.alias(visitor).join(self.hosting.alias(host), F.expr(" AND ".join(meets)))
+
+
+def _hot_cells(visits: DataFrame, n_visitors: int) -> dict[int, str]:
+    """By salt count, a power of two, an SQL list of the hashes of the cells that need it.
 
-    A visitor's ``digest`` picks its salt, so even visitors at one and the same place are spread.
+    Each of them holds over a task's share of the visitors, so there are few, whatever the table's size.
     """
-    levels = ", ".join(f"({level}, {salts})" for level, salts in hosts.level_salts.items())
-    visiting = (
-        visitors.selectExpr(
-            "*",
-            *(f"{side} AS reach_{name}" for side, name in zip(box, _BOX)),
-            f"inline(array({levels})) AS (cell_level, level_salts)",
-        )
-        .where(visits_level)
-        .selectExpr("*", "int(pmod(digest, level_salts)) AS cell_salt")
-    )
-    hosting = hosts.present.selectExpr(
-        "*", "level AS cell_level", "explode(sequence(0, cell_salts - 1)) AS cell_salt"
-    )
-    meets = [f"{visitor}.{key} = {host}.{key}" for key in ("cell_level", "cell_x", "cell_y", "cell_salt")]
-    for axis in "xy":
-        start = f"greatest({visitor}.reach_{axis}min, {host}.{axis}min)"
-        end = f"least({visitor}.reach_{axis}max, {host}.{axis}max)"
-        # Boxes may share several cells; only the one where their common part starts reports them.
-        meets.append(f"{start} <= {end} AND floor({start} / {host}.cell_size) = {host}.cell_{axis}")
-    return (
-        _in_cells(visiting, "reach_")
-        .alias(visitor)
-        .join(_in_cells(hosting, "").alias(host), F.expr(" AND ".join(meets)))
-    )
+    share = max(_SMALLEST_SHARE, n_visitors // min(task_count(visits.sparkSession), _MOST_SHARES))
+    if n_visitors <= share:
+        return {}
+    loads = visits.groupBy(F.expr("xxhash64(cell_level, cell_x, cell_y)")).count()
+    cells = defaultdict(list)
+    for cell, load in loads.where(f"count > {share}").collect():
+        cells[1 << ((load - 1) // share).bit_length()].append(f"{cell}L")
+    return {n_salts: ", ".join(hashes) for n_salts, hashes in cells.items()}
 
 
 def _in_cells(boxes: DataFrame, prefix: str) -> DataFrame:
@@ -190,16 +224,16 @@ def _in_cells(boxes: DataFrame, prefix: str) -> DataFrame:
     return cells
 
 
-def _chains(outlines: Outlines, side: str, *keep: str) -> DataFrame:
+def _chains(outlines: DataFrame, side: str, *keep: str) -> DataFrame:
     """The rings cut into runs of a few edges: ``<side>_id`` and the lists ``<side>_xs``, ``<side>_ys``."""
     n_vertices = _EDGES_PER_CHAIN + 1
     runs = f"""transform(sequence(1, size(xs) - 1, {_EDGES_PER_CHAIN}),
                          start -> struct(slice(xs, start, {n_vertices}), slice(ys, start, {n_vertices})))"""
-    rings = outlines.present.selectExpr("outline_id", *keep, "inline(rings)")
+    rings = outlines.selectExpr("outline_id", *keep, "inline(rings)")
     return rings.selectExpr(f"outline_id AS {side}_id", f"inline({runs}) AS ({side}_xs, {side}_ys)", *keep)
 
 
-def _banded_chains(outlines: Outlines) -> DataFrame:
+def _banded_chains(outlines: DataFrame) -> DataFrame:
     """The right side's chains, copied to each band that they reach and to each of its salts."""
     return (
         _chains(outlines, "b", "band_height", "band_salts")
@@ -228,7 +262,7 @@ def _edges_of_chains(met: DataFrame, matters_from: str) -> DataFrame:
     )
 
 
-def _compare_edges(pairs: DataFrame, left: Outlines, right: Outlines) -> DataFrame:
+def _compare_edges(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
     """The ``overlap`` area of each pair, and whether their ``borders_cross``.
 
     On any horizontal line an outline is a set of intervals, opened by falling edges and closed by
