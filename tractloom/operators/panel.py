@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tractloom.functions.values import whole_dollars
 from tractloom.operators.prices import PriceIndex
 from tractloom.operators.quantiles import exact_median
-from tractloom.storage.scratch import materialize
+from tractloom.storage.scratch import materialize_and_measure
 
 ZONE_KEYS = ("nta_code", "nta_name")
 
@@ -90,16 +90,24 @@ def zone_panel(
 ) -> ZonePanel:
     """Roll ``(geoid, year, rent)`` up to whole base-year dollars on every zone row.
 
-    Fails, naming them, if the index lacks years that any zone has an observation for.
+    Fails, naming them, if the index lacks any of ``years`` for which a zone has an observation.
     """
-    medians = zone_medians(observations, crosswalk)
-    per_year = medians.groupBy("year").agg(F.count("*"), F.count("median")).collect()
-    index.require(year for year, _, _ in per_year)
-    valued = {year for year, _, n_valued in per_year if n_valued}
+    years = sorted(set(years))
+    columns = [f"rent_{year}" for year in years]
+    cells = (F.expr(f"max(median) FILTER (WHERE year = {year:d}) AS rent_{year}") for year in years)
+    per_zone = zone_medians(observations, crosswalk).groupBy(*ZONE_KEYS)
     # Against a stored table, unlike an aggregate, Spark can split a code that stands on many rows.
-    wide = materialize(widen(medians.withColumn("real_rent", index.real("median")), ZONE_KEYS, "real_rent", years))
+    nominal, seen = materialize_and_measure(
+        per_zone.agg(*cells, F.collect_list("year").alias("observed")),
+        n_zone_years="coalesce(sum(size(observed)), 0)",
+        n_observed=f"array({', '.join(f'count_if(array_contains(observed, {year:d}))' for year in years)})",
+        n_valued=f"array({', '.join(f'count({column})' for column in columns)})",
+    )
+    observed = [year for year, n_zones in zip(years, seen["n_observed"]) if n_zones]
+    index.require(observed)
+    real = {f"rent_{year}": F.col(f"rent_{year}") * index.factor(year) for year in observed}
     return ZonePanel(
-        zones=attach_panel(zones, wide),
-        n_zone_years=sum(n_zones for _, n_zones, _ in per_year),
-        empty_columns=[f"rent_{year}" for year in years if year not in valued],
+        zones=attach_panel(zones, nominal.drop("observed").withColumns(real)),
+        n_zone_years=seen["n_zone_years"],
+        empty_columns=[column for column, n_zones in zip(columns, seen["n_valued"]) if not n_zones],
     )

@@ -6,7 +6,8 @@ the histogram goes to one task. Buckets are narrow and know their smallest and l
 this nearly always gives the exact answer at once. A group whose answer is still hidden inside a
 bucket is counted again with that bucket subdivided, until it is found.
 
-These functions run Spark jobs when called, and may read their input more than once.
+These functions run Spark jobs when called, and read their input at most twice: the values of the
+groups that need further passes are stored.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tractloom.storage.scratch import materialize_and_measure
+from tractloom.operators.skew import broadcast_if_small
+from tractloom.storage.scratch import materialize, materialize_and_measure
 
 # Buckets per factor of e. All values from zero to a million fall into 453,000 buckets, and whole
 # numbers below 32,000 each have their own.
@@ -83,7 +85,8 @@ def exact_cuts(
         found.append(groups.where(f"NOT {hidden}"))
         if not seen["n_hidden"]:
             return reduce(DataFrame.union, found).drop(*(f"{name}_from" for name in cuts))
-        bucketed = _subdivide(values, groups.where(hidden), keys, list(cuts))
+        unresolved = broadcast_if_small(groups.where(hidden), seen["n_hidden"]) if keys else groups
+        bucketed = materialize(_subdivide(bucketed.drop("bucket"), unresolved, keys, list(cuts)))
 
 
 def _bracket_cuts(
