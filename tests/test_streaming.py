@@ -52,6 +52,15 @@ def test_a_newer_response_replaces_its_request_as_a_whole(deliver):
     assert_same_rows(store.read("rejected_responses").select("response_id", "excerpt"), [(3, "busy")])
 
 
+def test_one_new_response_writes_only_its_own_rows(deliver):
+    send = partial(deliver, follow_observations, "survey_responses")
+    before = send([response(page, body((A, "1")), page=page) for page in range(300)])
+    after = send([response(900, body((A, "2")), page=7, fetched=1)])
+    assert all(before.folders(name) == after.folders(name) for name in ("observations", "requests"))
+    assert after.read("observations.changes").count() == 2
+    assert_same_rows(after.read("observations").groupBy("rent").count(), [(1.0, 299), (2.0, 1)])
+
+
 def test_fetches_count_once_on_the_day_they_were_made(deliver):
     send = partial(deliver, follow_fetch_health, "survey_responses")
     good = response(1, body(), fetched=0.99)
@@ -59,6 +68,7 @@ def test_fetches_count_once_on_the_day_they_were_made(deliver):
     store = send([good, response(3, "[", fetched=0), response(4, "", status=500, fetched=0.5)], "before the commit")
     expected = [("36", date(2025, 1, 1), 3, 1, 0, 1, 1), ("36", date(2026, 2, 5), 1, 0, 1, 0, 0)]
     assert_same_rows(store.read("fetch_health").drop("year"), expected)
+    assert store.read("seen_ids").count() == 4 and not os.path.exists(f"{store.root}/checkpoint/state")
 
 
 def test_a_revision_withdraws_the_rent_it_replaces(spark, deliver):

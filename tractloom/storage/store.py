@@ -8,6 +8,9 @@ make up each table, and only the newest manifest counts::
 
 Nothing is overwritten or removed, so a stop at any point leaves the last commit readable. A store
 has one writer at a time, which may write different tables side by side.
+
+An upsert writes only its own rows and keys, to ``<table>.changes``, and readers apply those. They are
+merged into the table once they amount to half of it, so all writing stays in proportion to the input.
 """
 
 from __future__ import annotations
@@ -27,6 +30,7 @@ from tractloom.storage.files import Files
 from tractloom.storage.scratch import new_folder
 
 _MOST_APPENDS = 100
+_CHANGES = ".changes"
 
 
 class Store:
@@ -59,7 +63,7 @@ class Store:
         return name in self._tables
 
     def folders(self, name: str) -> list[str]:
-        """The folders whose files make up a table, for readers other than Spark."""
+        """The folders whose files make up a table, for readers other than Spark. ``compact`` it first."""
         return [f"{self.root}/{name}/{folder}" for folder in self._listed(name)]
 
     def _listed(self, name: str) -> list[str]:
@@ -71,39 +75,86 @@ class Store:
             if like is None:
                 raise InputError(f"{self.root} holds no table {name!r}")
             return like.limit(0)
+        rows = self._scan(name)
+        if not self._listed(name + _CHANGES):
+            return rows
+        key, changes = self._tables[name]["key"], self._scan(name + _CHANGES)
+        latest = changes.where("is_marker").groupBy(*key).agg(F.max("change_no").alias("change_no"))
+        current = changes.where("NOT is_marker").join(latest, [*key, "change_no"], "left_semi")
+        return current.select(*rows.columns).unionByName(rows.join(latest, key, "left_anti"))
+
+    def _scan(self, name: str, folders: list[str] | None = None) -> DataFrame:
         table = self._tables[name]
         schema = StructType.fromJson(table["schema"])
         if not table["folders"]:
             return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
-        rows = reader.load(self.folders(name), table["format"])
+        rows = reader.load([f"{self.root}/{name}/{folder}" for folder in folders or table["folders"]], table["format"])
         return rows.selectExpr(*(f"`{column}`" for column in schema.names))
 
     def replace(
         self, name: str, rows: DataFrame, by: str | None = None, file_format: str = "parquet"
     ) -> int:
         """Make ``rows`` the whole table, in one folder per value of ``by``. Returns their count."""
-        return self._write(name, rows, [], by, file_format)
+        n_rows = self._write(name, rows, [], by, file_format)
+        self.clear(name + _CHANGES)
+        return n_rows
+
+    def clear(self, name: str) -> None:
+        """Make a table empty, if it exists. Its files stay."""
+        for table in filter(self.has, (name, name + _CHANGES)):
+            self._tables[table] |= {"folders": [], "sizes": {}}
 
     def replace_partitions(self, name: str, rows: DataFrame, by: str, values: Iterable[int]) -> int:
         """Make ``rows`` the content of the listed partitions and leave all other files alone."""
         values = list(values)
         replaced = {f"{by}={value:d}" for value in values}
         kept = [folder for folder in self._listed(name) if folder.split("/")[-1] not in replaced]
-        return self._write(name, rows.where(F.col(by).isin(values)), kept, by, "parquet")
-
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add ``rows`` to an undivided table, gathering it anew once it lies in many folders."""
-        if len(self._listed(name)) >= _MOST_APPENDS:
-            self.replace(name, self.read(name).hint("rebalance"))
-        self._write(name, rows, self._listed(name), None, "parquet")
+        return self._write(name, rows.where(F.col(by).isin(values)), kept, by)
+
+    def append(self, name: str, rows: DataFrame, sorted_by: str | None = None) -> None:
+        """Add ``rows`` to an undivided table. Once it lies in many folders, the smaller half are gathered."""
+        folders = self._listed(name)
+        if len(folders) >= _MOST_APPENDS:
+            folders = sorted(folders, key=lambda folder: self._sizes(name).get(folder, 0))
+            n_small = len(folders) // 2 + 1
+            small = self._scan(name, folders[:n_small])
+            self._write(name, small.orderBy(sorted_by) if sorted_by else small.hint("rebalance"), folders[n_small:])
+        self._write(name, rows.sortWithinPartitions(sorted_by) if sorted_by else rows, self._listed(name))
+
+    def upsert(self, name: str, keys: DataFrame, rows: DataFrame, by: str | None = None) -> None:
+        """Put ``rows`` in place of all rows that match one of ``keys``, which are never null.
+
+        Every row has one of those keys, and a key without rows is a deletion.
+        """
+        if self._size(name):
+            markers = keys.withColumn("is_marker", F.lit(True))
+            changes = rows.withColumn("is_marker", F.lit(False)).unionByName(markers, allowMissingColumns=True)
+            self.append(name + _CHANGES, changes.selectExpr("*", f"{self._size(name + _CHANGES)}L AS change_no"))
+        else:
+            self.replace(name, rows, by)
+        self._tables[name] |= {"key": keys.columns, "by": by}
+        if 2 * self._size(name + _CHANGES) > self._size(name):
+            self.compact(name)
+
+    def compact(self, *names: str) -> None:
+        """Merge the pending upserts of these tables, or of all, into their folders."""
+        for name in names or list(self._tables):
+            if self._listed(name + _CHANGES):
+                self.replace(name, self.read(name), self._tables[name]["by"])
+
+    def _sizes(self, name: str) -> dict[str, int]:
+        return self._tables.get(name, {}).get("sizes", {})
+
+    def _size(self, name: str) -> int:
+        return sum(self._sizes(name).values())
 
     def append_new(self, name: str, rows: DataFrame, key: str) -> None:
         """Like ``append``, but leave out the rows whose ``key`` the table has already."""
         self.append(name, rows.join(self.read(name, like=rows).select(key), key, "left_anti"))
 
     def _write(
-        self, name: str, rows: DataFrame, kept: list[str], by: str | None, file_format: str
+        self, name: str, rows: DataFrame, kept: list[str], by: str | None = None, file_format: str = "parquet"
     ) -> int:
         write = f"write=w{uuid.uuid4().hex}"
         target = f"{self.root}/{name}/{write}"
@@ -113,10 +164,13 @@ class Store:
         counted = arranged.observe(written, F.expr("count(*) AS n_rows"))
         counted.write.save(target, file_format, partitionBy=by)
         added = [f"{write}/{folder}" for folder in self._files.names(target)] if by else [write]
+        writes = {folder.split("/")[0] for folder in kept}
+        sizes = {earlier: size for earlier, size in self._sizes(name).items() if earlier in writes}
         self._tables[name] = {
             "format": file_format,
             "schema": rows.schema.jsonValue(),
             "folders": kept + added,
+            "sizes": {**sizes, write: written.get["n_rows"]},
         }
         return written.get["n_rows"]
 

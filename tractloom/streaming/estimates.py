@@ -8,13 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tractloom.operators.prices import PriceIndex
 from tractloom.operators.quantiles import exact_median
-from tractloom.operators.versions import version_rank
+from tractloom.operators.versions import newest
+from tractloom.parallel import side_by_side
 from tractloom.plans.districts import DISTRICT_YEAR
-from tractloom.plans.estimates import merge_current, rent_versions
+from tractloom.plans.estimates import rent_versions
 from tractloom.storage.scratch import materialize
 from tractloom.storage.store import Store
-from tractloom.streaming.runner import Inbox, keep_updated, replace_keys
+from tractloom.streaming.runner import Inbox, first_deliveries, keep_updated, stored_rows
 
+_TRACT_YEAR = ["geoid", "year"]
 # A rent has moved if it changed by more than a twentieth.
 _ALERT = """CASE WHEN first_rent IS NULL AND last_rent IS NOT NULL THEN 'supplied'
                  WHEN first_rent IS NOT NULL AND last_rent IS NULL THEN 'withdrawn'
@@ -36,7 +38,9 @@ def follow_district_rents(
     """
 
     def merge(store: Store, versions: DataFrame, touched: list[int]) -> None:
-        merge_current(store, versions, touched)
+        both = stored_rows(store, "current", versions, _TRACT_YEAR, touched).union(versions)
+        current = newest(both, _TRACT_YEAR, "fetched_at", "estimate_id")
+        store.upsert("current", versions.select(*_TRACT_YEAR).distinct(), current, by="year")
         affected = materialize(versions.join(members, "geoid").select(*DISTRICT_YEAR).distinct())
         rents = (
             store.read("current")
@@ -47,7 +51,7 @@ def follow_district_rents(
         medians = exact_median(rents, DISTRICT_YEAR, "rent").select(
             *DISTRICT_YEAR, F.expr("n_values AS n_rents"), index.real_whole_dollars("median").alias("rent_adj")
         )
-        replace_keys(store, "district_rents", affected, medians, touched)
+        store.upsert("district_rents", affected, medians)
 
     return keep_updated(_arriving_versions(spark, inbox).where(F.col("year").isin(*years)), inbox, root, merge)
 
@@ -55,24 +59,29 @@ def follow_district_rents(
 def follow_revision_alerts(spark: SparkSession, inbox: Inbox, root: str) -> StreamingQuery:
     """Keep ``alerts``: the tract years whose rent a later fetch supplied, withdrew or moved.
 
-    Spark's state holds each tract year's first and last version. An alert closes when a later
+    The table ``ends`` holds each tract year's first and last version. An alert closes when a later
     version undoes it.
     """
-    ends = (
-        _arriving_versions(spark, inbox)
-        .dropDuplicates(["estimate_id"])
-        .selectExpr("geoid", "year", "IF(rent > 0, rent, NULL) AS rent", "fetched_at", "estimate_id")
-        .withColumn("rank", version_rank("fetched_at", "estimate_id"))
-        .groupBy("geoid", "year")
-        .agg(
-            F.expr("count(*) AS n_versions"),
-            F.expr("min_by(rent, rank) AS first_rent"),
-            F.expr("max_by(rent, rank) AS last_rent"),
-        )
-    )
+    return keep_updated(_arriving_versions(spark, inbox), inbox, root, _merge_ends)
 
-    def merge(store: Store, revised: DataFrame, years: list[int]) -> None:
-        alerts = revised.withColumn("alert", F.expr(_ALERT)).where("alert IS NOT NULL")
-        replace_keys(store, "alerts", revised.select("geoid", "year"), alerts, years)
 
-    return keep_updated(ends.where("n_versions > 1"), inbox, root, merge)
+def _merge_ends(store: Store, versions: DataFrame, years: list[int]) -> None:
+    version = "struct(fetched_at, estimate_id, IF(rent > 0, rent, NULL) AS rent)"
+    new = first_deliveries(store, versions, "estimate_id").selectExpr(
+        *_TRACT_YEAR, "1L AS n_versions", f"{version} AS oldest", f"{version} AS newest"
+    )
+    ends = materialize(
+        stored_rows(store, "ends", new, _TRACT_YEAR, years)
+        .union(new)
+        .groupBy(*_TRACT_YEAR)
+        .agg(F.sum("n_versions").alias("n_versions"), F.min("oldest").alias("oldest"), F.max("newest").alias("newest"))
+    )
+    revised = ends.where("n_versions > 1").selectExpr(
+        *_TRACT_YEAR, "n_versions", "oldest.rent AS first_rent", "newest.rent AS last_rent"
+    )
+    alerts = revised.withColumn("alert", F.expr(_ALERT)).where("alert IS NOT NULL")
+    side_by_side(
+        store.spark,
+        lambda: store.upsert("ends", ends.select(*_TRACT_YEAR), ends, by="year"),
+        lambda: store.upsert("alerts", revised.select(*_TRACT_YEAR), alerts),
+    )

@@ -15,9 +15,9 @@ from tractloom.sources.responses import (
     parse_responses,
     rejected_responses,
 )
-from tractloom.storage.scratch import materialize_and_measure
+from tractloom.storage.scratch import materialize
 from tractloom.storage.store import Store
-from tractloom.streaming.runner import Inbox, keep_updated, replace_keys
+from tractloom.streaming.runner import Inbox, first_deliveries, keep_updated, stored_rows
 
 
 def follow_observations(spark: SparkSession, inbox: Inbox, root: str) -> StreamingQuery:
@@ -36,41 +36,40 @@ def _merge_responses(store: Store, parsed: DataFrame, years: list[int]) -> None:
         .where(F.col("year").isin(years))
         .selectExpr(*REQUEST_KEYS, "struct(fetched_at, response_id) AS loaded")
     )
-    newer, seen = materialize_and_measure(
+    newer = materialize(
         arrived.join(loaded, list(REQUEST_KEYS), "left")
         .where("loaded IS NULL OR struct(fetched_at, response_id) > loaded")
-        .drop("loaded"),
-        years="collect_set(year)",
+        .drop("loaded")
     )
     requests = newer.select(*REQUEST_KEYS)
     rows = observations(newer).select(*REQUEST_KEYS, "response_id", "row_no", "geoid", "rent")
     side_by_side(
         store.spark,
-        lambda: replace_keys(store, "observations", requests, rows, seen["years"]),
-        lambda: replace_keys(store, "requests", requests, newer.drop("records"), seen["years"]),
+        lambda: store.upsert("observations", requests, rows, by="year"),
+        lambda: store.upsert("requests", requests, newer.drop("records"), by="year"),
         lambda: store.append_new("rejected_responses", rejected_responses(parsed), "response_id"),
     )
 
 
 def follow_fetch_health(spark: SparkSession, inbox: Inbox, root: str) -> StreamingQuery:
     """Keep ``fetch_health``: per state and UTC day, how many responses were good, failed or unreadable."""
-    counts = (
-        parse_responses(inbox.read(spark, "survey_responses"))
-        .select("response_id", "state", utc_date("fetched_at").alias("fetch_day"), "verdict")
-        .dropDuplicates(["response_id"])
-        .groupBy("state", "fetch_day")
-        .agg(
-            F.expr("count(*) AS n_responses"),
-            F.expr("count_if(verdict = 'usable') AS n_usable"),
-            F.expr("count_if(verdict = 'no_answer') AS n_no_answer"),
-            F.expr("count_if(verdict = 'http_error') AS n_http_error"),
-        )
-        .selectExpr(
-            "*", "n_responses - n_usable - n_no_answer - n_http_error AS n_unreadable", "year(fetch_day) AS year"
-        )
+    verdicts = parse_responses(inbox.read(spark, "survey_responses")).select(
+        "response_id", "state", utc_date("fetched_at").alias("fetch_day"), "verdict"
     )
+    return keep_updated(verdicts.withColumn("year", F.year("fetch_day")), inbox, root, _add_fetch_counts)
 
-    def merge(store: Store, days: DataFrame, years: list[int]) -> None:
-        replace_keys(store, "fetch_health", days.select("state", "fetch_day"), days, years)
 
-    return keep_updated(counts, inbox, root, merge)
+def _add_fetch_counts(store: Store, verdicts: DataFrame, years: list[int]) -> None:
+    key = ["state", "fetch_day", "year"]
+    counted = {
+        "n_responses": "true",
+        "n_usable": "verdict = 'usable'",
+        "n_no_answer": "verdict = 'no_answer'",
+        "n_http_error": "verdict = 'http_error'",
+        "n_unreadable": "verdict NOT IN ('usable', 'no_answer', 'http_error')",
+    }
+    new = first_deliveries(store, verdicts, "response_id").groupBy(*key)
+    added = materialize(new.agg(*(F.expr(f"count_if({condition}) AS {name}") for name, condition in counted.items())))
+    both = stored_rows(store, "fetch_health", added, key, years).union(added)
+    totals = both.groupBy(*key).agg(*(F.sum(name).alias(name) for name in counted))
+    store.upsert("fetch_health", added.select(*key), totals)

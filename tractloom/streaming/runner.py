@@ -1,4 +1,8 @@
-"""Reading an inbox as a stream, and applying each of its batches to a store exactly once."""
+"""Reading an inbox as a stream, and applying each of its batches to a store exactly once.
+
+What a stream has to remember lies in the store's tables, not in Spark's state. Nothing may be
+dropped for being late, so that memory only grows, and as Parquet it costs no executor anything.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +10,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tractloom.sources.tables import SCHEMAS
@@ -43,23 +48,33 @@ def keep_updated(changes: DataFrame, inbox: Inbox, root: str, merge: Merge) -> S
     spark = changes.sparkSession
 
     def apply(batch: DataFrame, batch_no: int) -> None:
+        store = Store(spark, root)
+        if batch_no <= store.notes.get("last_batch", -1):
+            return
         with releasing_steps():
-            # Even a repeated batch is computed, because that is what advances Spark's own state.
-            # It is read back in the caller's session, where adaptive execution is not switched off.
+            # Read back in the caller's session, where adaptive execution is not switched off.
             rows, seen = materialize_and_measure(batch, spark, years="collect_set(year)")
-            store = Store(spark, root)
-            if batch_no > store.notes.get("last_batch", -1):
-                merge(store, rows, sorted(seen["years"]))
-                store.commit(last_batch=batch_no)
+            merge(store, rows, sorted(seen["years"]))
+            store.commit(last_batch=batch_no)
 
     trigger = {"processingTime": inbox.poll_every} if inbox.poll_every else {"availableNow": True}
-    writer = changes.writeStream.outputMode("update").option("checkpointLocation", f"{root}/checkpoint")
+    writer = changes.writeStream.option("checkpointLocation", f"{root}/checkpoint")
     return writer.foreachBatch(apply).trigger(**trigger).start()
 
 
-def replace_keys(
-    store: Store, name: str, keys: DataFrame, rows: DataFrame, years: list[int]
-) -> None:
-    """In a table divided by year, put ``rows`` in place of all rows that match one of ``keys``."""
-    kept = store.read(name, like=rows).join(keys, keys.columns, "left_anti")
-    store.replace_partitions(name, rows.unionByName(kept), "year", years)
+def first_deliveries(store: Store, batch: DataFrame, serial: str) -> DataFrame:
+    """One row for each id in ``serial`` that no earlier batch had. The ids are added to ``seen_ids``.
+
+    That table's files are sorted, so a batch reads only the row groups that overlap its own ids.
+    """
+    lowest, highest = batch.agg(F.min(serial), F.max(serial)).first()
+    seen = store.read("seen_ids", like=batch.select(serial)).where(F.col(serial).between(lowest, highest))
+    new = batch.dropDuplicates([serial]).join(seen, serial, "left_anti")
+    store.append("seen_ids", new.select(serial), sorted_by=serial)
+    return new
+
+
+def stored_rows(store: Store, name: str, like: DataFrame, key: list[str], years: list[int]) -> DataFrame:
+    """The rows of a table that have the ``key`` of a row of ``like``, all of which lie in ``years``."""
+    stored = store.read(name, like=like).where(F.col("year").isin(years))
+    return stored.join(like.select(*key), key, "left_semi").select(*like.columns)
