@@ -18,7 +18,7 @@ from tractloom.parallel import side_by_side
 from tractloom.plans.inputs import load_index, read_members, read_rents
 from tractloom.plans.zones import unite_districts
 from tractloom.scope import NATION, Scope
-from tractloom.sinks.geojson import write_collection, write_feature_lines
+from tractloom.sinks.geojson import assemble_collection, write_feature_lines
 from tractloom.sinks.vector_tiles import encode_tiles
 from tractloom.sources.geojson import read_feature_lines, read_written_collection
 from tractloom.sources.tables import read_table
@@ -47,11 +47,8 @@ def geojson_export(spark: SparkSession, data_dir: str, out: str | None = None, s
     features = materialize(_tract_features(tracts, read_rents(spark, data_dir, scope), index, scope))
     store = open_store(spark, out, "tract-features")
     path = f"{store.root}/tracts.geojson"
-    side_by_side(
-        spark,
-        lambda: write_feature_lines(features, store, "features"),
-        lambda: write_collection(features, path, ["nta_code"]),
-    )
+    write_feature_lines(features.orderBy("nta_code"), store, "features")
+    assemble_collection(spark, *store.folders("features"), path)
     store.commit()
 
     rents = [f"rent_{year}" for year in scope.years]
@@ -89,7 +86,7 @@ def district_rent_map(spark: SparkSession, data_dir: str, out: str | None = None
     store = open_store(spark, out, "district-features")
     write_feature_lines(features, store, "features")
     store.commit()
-    return features.drop("geometry").distinct()
+    return features.drop("geometry")
 
 
 def map_tile_index(spark: SparkSession, data_dir: str, zooms: range = ZOOMS) -> DataFrame:

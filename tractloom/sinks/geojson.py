@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import os
+from collections.abc import Iterator, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession
 
+from tractloom.errors import InputError
 from tractloom.functions.projection import to_lonlat
 from tractloom.storage.files import Files
 from tractloom.storage.scratch import releasing_steps, step_folder
@@ -14,6 +18,7 @@ from tractloom.storage.store import Store
 
 _OPENING = b'{"type":"FeatureCollection","features":[\n'
 _CLOSING = b"]}\n"
+_BUFFER_BYTES = 8 << 20
 
 
 def encode_features(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -36,32 +41,69 @@ def encode_features(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def _lines(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Each line ends in a space, whose place a collection needs for the comma."""
+    return encode_features(rows, keep).selectExpr("concat(feature, ' ') AS value", *keep)
+
+
 def write_feature_lines(rows: DataFrame, store: Store, name: str, by: str | None = None) -> int:
     """Write one Feature per line, in a folder per value of ``by``. Returns the feature count.
 
-    Every task writes its own files, so this is the form for maps of any size. The files replace
-    earlier ones when the store is committed; ``store.folders(name)`` says where they are.
+    Every task writes its own files, so this form suits any file system. The files replace earlier
+    ones when the store is committed; ``store.folders(name)`` says where they are.
     """
-    lines = encode_features(rows, [by] if by else []).withColumnRenamed("feature", "value")
-    return store.replace(name, lines, by, file_format="text")
+    return store.replace(name, _lines(rows, [by] if by else []), by, file_format="text")
 
 
 @releasing_steps()
 def write_collection(rows: DataFrame, path: str, order_by: Sequence[str]) -> None:
-    """Write one FeatureCollection file, which replaces an earlier one only once it is complete.
+    """Write one ordered FeatureCollection file, which replaces an earlier one only once it is complete."""
+    folder = step_folder(rows.sparkSession)
+    _lines(rows.orderBy(*order_by)).write.text(folder, compression="none")
+    assemble_collection(rows.sparkSession, folder, path)
+
 
-    Executors sort and encode the features. A single file has a single writer, so their part files
-    are then copied into it byte for byte, through a buffer of fixed size.
+def assemble_collection(spark: SparkSession, folder: str, path: str) -> None:
+    """Make one FeatureCollection of a folder of feature lines, with one task per part file.
+
+    On a mounted file system, each task writes at its own offset of the file. On one that can
+    concatenate, such as HDFS, each writes a file of its own, and the file system then unites those.
     """
-    spark = rows.sparkSession
-    lines = encode_features(rows.orderBy(*order_by)).select(F.expr("concat(',', feature)"))
-    folder = step_folder(spark)
-    lines.write.text(folder, compression="none")
-    scratch = Files(spark, folder)
-    names = sorted(scratch.names(folder), key=lambda name: int(name.split("-")[1]))
-    parts = [f"{folder}/{name}" for name in names if scratch.size(f"{folder}/{name}")]
-    with Files(spark, path).publishing(path) as stream:
-        stream.write(_OPENING)
-        for position, part in enumerate(parts):
-            scratch.copy_into(stream, part, skip=len(",") if position == 0 else 0)
-        stream.write(_CLOSING)
+    source, target = Files(spark, folder), Files(spark, path)
+    in_place = target.is_mounted()
+    if not in_place and not target.can_concatenate(path):
+        raise InputError(f"many tasks cannot write the one file {path}; write feature lines there instead")
+    names = sorted(source.names(folder), key=lambda name: int(name.split("-")[1]))
+    sizes = {name: size for name in names if (size := source.size(f"{folder}/{name}"))}
+    if not sizes:
+        with target.publishing(path) as stream:
+            stream.write(_OPENING + _CLOSING)
+        return
+    with target.drafting(path) as draft:
+        uris = source.qualified(folder), target.qualified(draft)
+        place = partial(_place_parts, uris=uris, sizes=sizes, in_place=in_place)
+        spark.range(len(sizes), numPartitions=len(sizes)).mapInArrow(place, "id long").collect()
+        if not in_place:
+            target.concatenate(draft, [f"{draft}-{number}" for number in range(len(sizes))])
+
+
+def _place_parts(
+    batches: Iterator[pa.RecordBatch], uris: tuple[str, str], sizes: dict[str, int], in_place: bool
+) -> Iterator[pa.RecordBatch]:
+    """A repeated attempt writes the same bytes to the same place."""
+    (source, folder), (target, draft) = map(FileSystem.from_uri, uris)
+    for batch in batches:
+        for number in batch["id"].to_pylist():
+            if in_place:
+                out = open(os.open(draft, os.O_WRONLY | os.O_CREAT, 0o666), "wb")
+                out.seek(number and len(_OPENING) + sum(list(sizes.values())[:number]))
+            else:
+                out = target.open_output_stream(f"{draft}-{number}")
+            with out, source.open_input_stream(f"{folder}/{list(sizes)[number]}") as lines:
+                pending = b"" if number else _OPENING
+                while chunk := lines.read(_BUFFER_BYTES):
+                    pending = (pending + chunk).replace(b" \n", b",\n")
+                    out.write(pending[:-2])
+                    pending = pending[-2:]
+                out.write(b" \n" + _CLOSING if number == len(sizes) - 1 else pending)
+        yield batch

@@ -87,10 +87,10 @@ def read_written_collection(spark: SparkSession, path: str, properties: str) ->
     Such a file has one feature per line, so Spark can split it. A feature's number is its position
     in its split plus the size of the splits before; only one row per split is put in order.
     """
-    lines = spark.read.text(path).where("""value RLIKE '^,?[{]"type":"Feature",'""").selectExpr(
+    lines = spark.read.text(path).where("""value RLIKE '^[{]"type":"Feature",'""").selectExpr(
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS line_id",
-        "trim(LEADING ',' FROM value) AS feature",
+        "trim(TRAILING ', ' FROM value) AS feature",
     )
     features = materialize(parse_features(lines, properties))
     shifts = (

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_COPY_BUFFER_BYTES = 1 << 20
-
 
 class Files:
     """The Hadoop file system that holds ``location``."""
@@ -27,7 +26,11 @@ class Files:
 
     def qualified(self, path: str) -> str:
         """The absolute URI of a path, which means the same to readers other than Spark."""
-        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
+        return re.sub("^s3a:", "s3:", self._system.makeQualified(self._path(path)).toUri().toASCIIString())
+
+    def absolute(self, path: str) -> str:
+        """The path as Spark reports it for the files that it reads."""
+        return self._system.makeQualified(self._path(path)).toString()
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
@@ -54,33 +57,45 @@ class Files:
         finally:
             stream.close()
 
-    def copy_into(self, target, path: str, skip: int = 0) -> None:
-        """Stream a file's bytes, less the first ``skip``, into a stream from ``publishing``."""
-        source = self._system.open(self._path(path))
-        try:
-            source.seek(skip)
-            self._hadoop("io.IOUtils").copyBytes(source, target, _COPY_BUFFER_BYTES)
-        finally:
-            source.close()
+    def is_mounted(self) -> bool:
+        """Whether this is an ordinary file system, in which a file can be written at any offset."""
+        return self._system.getUri().getScheme() == "file"
+
+    def can_concatenate(self, path: str) -> bool:
+        return self._system.hasPathCapability(self._path(path), "fs.capability.paths.concat")
+
+    def concatenate(self, path: str, parts: Sequence[str]) -> None:
+        """Have the file system make a new file of ``parts``. HDFS does so without moving a byte."""
+        sources = self._spark.sparkContext._gateway.new_array(self._path, len(parts))
+        for position, part in enumerate(parts):
+            sources[position] = self._path(part)
+        self._system.create(self._path(path), False).close()
+        self._system.concat(self._path(path), sources)
 
     @contextmanager
-    def publishing(self, path: str) -> Iterator:
-        """Open a byte stream whose content appears at ``path`` only once it is complete.
+    def drafting(self, path: str) -> Iterator[str]:
+        """Name a draft, in a new hidden folder, that takes the place of ``path`` when the block ends.
 
         Missing folders are created. If the block fails, an earlier file stays as it was.
         """
         target = self._system.makeQualified(self._path(path))
-        draft = self._path(target.getParent(), f".draft-{uuid.uuid4().hex}")
-        stream = self._system.create(draft, False)
+        folder = self._path(target.getParent(), f".draft-{uuid.uuid4().hex}")
+        self._system.mkdirs(folder)
         try:
+            yield f"{folder.toString()}/file"
+            self._rename_over(self._path(folder, "file"), target)
+        finally:
+            self._system.delete(folder, True)
+
+    @contextmanager
+    def publishing(self, path: str) -> Iterator:
+        """Open a byte stream for a small file that appears at ``path`` only once it is complete."""
+        with self.drafting(path) as draft:
+            stream = self._system.create(self._path(draft), False)
             try:
                 yield stream
             finally:
                 stream.close()
-            self._rename_over(draft, target)
-        except BaseException:
-            self._system.delete(draft, False)
-            raise
 
     def _rename_over(self, draft, target) -> None:
         if self._system.isDirectory(target):
