@@ -6,7 +6,7 @@ from tests.support.compare import assert_same_rows
 from tractloom.errors import InputError
 from tractloom.operators.prices import PriceIndex
 from tractloom.plans.boundaries import refresh_boundaries
-from tractloom.plans.district_panel import update_panel
+from tractloom.plans.district_panel import index_revision_restate, update_panel
 from tractloom.plans.estimates import upsert_estimates
 from tractloom.plans.history import load_unfinished_years
 from tractloom.scope import Scope
@@ -73,6 +73,26 @@ def test_boundaries_are_replaced_sheet_by_sheet_and_never_decoded_twice(spark, r
     assert reopen().read("archives").count() == 7
 
 
+def test_one_new_sheet_writes_only_itself_and_its_withdrawal_brings_back_the_old(spark, reopen):
+    def archive(archive_id, name, geoid):
+        return (archive_id, name, "36", build.zip_bytes(build.layer_files([(geoid, block(0, 0))])), day(archive_id))
+
+    def stored(archives):
+        refresh_boundaries(frame(spark, "tract_archives", archives), reopen())
+        return sorted(row.geoid for row in reopen().read("tracts").collect()), reopen().folders("tracts")
+
+    many = [archive(i, f"{i}.zip", "old") for i in range(200)]
+    _, folders = stored(many)
+    assert stored([*many, archive(500, "7.zip", "new")]) == (["new"] + ["old"] * 199, folders)
+    assert reopen().read("tracts.changes").count() == 2
+    assert stored(many) == (["old"] * 200, folders)
+
+
+def test_a_restatement_can_be_retried(spark, data_dir, tmp_path):
+    first = index_revision_restate(spark, data_dir, str(tmp_path)).collect()
+    assert_same_rows(index_revision_restate(spark, data_dir, str(tmp_path)), first)
+
+
 def test_a_resumed_load_leaves_finished_years_alone(spark, reopen):
     def answers(rent):
         return frame(spark, "survey_responses", [response(year, body((A, rent)), year) for year in (2018, 2019, 2021)])

@@ -78,6 +78,14 @@ def test_a_replaced_archive_file_is_decoded_again(spark, landed, tmp_path):
     assert_same_rows(ingest_boundaries(spark, *folders).select("geoid"), [("36061000100",)])
 
 
+def test_a_rerun_maps_only_the_archives_that_it_is_given(spark, landed, tmp_path):
+    out, sheet = str(tmp_path / "tracts.geojson"), build.layer_files([("36005000100", block(0, 0))])
+    write_file(tmp_path / "fewer" / "one.zip", build.zip_bytes(sheet))
+    for archives, n_features in ((landed[1], 3), (str(tmp_path / "fewer"), 1), (landed[1], 3)):
+        rent_maps.run_tract_map(spark, landed[0], archives, landed[2], out)
+        assert len(properties(out)) == n_features
+
+
 def test_nationwide_map_continues_behind_the_last_finished_stage(spark, landed, tmp_path, monkeypatch):
     zones = [
         (1, "A", "both", "market", degrees([block(-1, -1, 4, 3)])),
@@ -90,7 +98,7 @@ def test_nationwide_map_continues_behind_the_last_finished_stage(spark, landed,
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(rent_maps, "build_crosswalk", stop)
+        patch.setattr(rent_maps, "link_outlines", stop)
         rent_maps.run_nationwide_map(spark, *arguments)
     monkeypatch.setattr(rent_maps, "load_observations", lambda *_: pytest.fail("a finished stage ran again"))
     run = rent_maps.run_nationwide_map(spark, *arguments)
@@ -144,6 +152,17 @@ def test_zone_map_rebuilds_its_crosswalk_when_the_zones_change(spark, tmp_path):
         ]
 
 
+def test_one_command_maps_the_zones_of_a_geojson_file(spark, tmp_path, capsys):
+    outline = {"type": "Polygon", "coordinates": [block(-1, -1, 5, 4)]}
+    feature = {"type": "Feature", "properties": {"nta_code": "Z", "nta_name": "z"}, "geometry": outline}
+    zones = write_file(tmp_path / "zones.geojson", json.dumps({"type": "FeatureCollection", "features": [feature]}))
+    command = ["zone-map", "--data", zone_map_tables(tmp_path / "in", None), "--out", str(tmp_path / "map.geojson")]
+    assert cli.main([*command, "--zones", zones]) == 0
+    assert properties(command[-1]) == [{"zone_id": 1, "nta_code": "Z", "nta_name": "z", "rent_2009": 2250}]
+    assert cli.main([*command, "--zones", write_file(tmp_path / "other.json", "{}")]) == 1
+    assert "not a FeatureCollection" in capsys.readouterr().err
+
+
 def test_zone_map_checks_schemas_and_coordinate_systems(spark, tmp_path):
     data_dir, out = zone_map_tables(tmp_path, {"srid": 3857, "polygons": [[block(0, 0)]]}), tmp_path / "zones.geojson"
     with pytest.raises(InputError, match="EPSG:3857"):

@@ -26,6 +26,7 @@ def test_each_response_gets_the_first_verdict_that_applies(spark):
         (None, None, "no_answer"),
         (502, good, "http_error"),
         *((200, text, "malformed") for text in (None, "", "[]", "{}", good[:-3], good + "x", '[["a"],null]')),
+        *((200, good + tail, "malformed") for tail in ('],"x":[1', '],"x":[', '],"values":[' + good, "]}}", ",[]")),
         (200, "😀" * 600, "malformed"),
         (200, '[["a"],["1","2"]]', "ragged"),
         (200, '[["B25064_001E","County","tract"]]', "missing_field"),
@@ -192,3 +193,43 @@ def test_zone_files_are_loaded_feature_by_feature(spark, tmp_path):
     assert_same_rows(store.read("rejected_files").select("file_id"), [(1,), (2,), (3,)])
     stored = {row.nta_code: row.geometry for row in store.read("zones").collect()}
     assert set(stored) == {"A", None} and tuple(stored["A"]) == (4326, [[box(0, 0, 1, 2)]])
+
+
+def test_plain_named_files_count_for_the_state_that_they_name(spark, tmp_path):
+    for folder, geoid, rent in (("wanted", "36005000100", "1000"), ("other", "34005000100", "3000")):
+        write_file(tmp_path / "responses" / "year=2020" / folder / "rents.json", body((geoid, rent)))
+        sheet = build.zip_bytes(build.layer_files([(geoid, block(0, 0))]))
+        write_file(tmp_path / "archives" / folder / "tracts.zip", sheet)
+    write_file(tmp_path / "responses" / "year=2020" / "both.json", body(("34005000200", "1"), ("36005000200", "2")))
+    stateless = '[["B25064_001E","county","tract"],["3","005","000300"]]'
+    write_file(tmp_path / "responses" / "year=2020" / "stateless.json", stateless)
+    expected = [("36005000100", 2020, 1000.0), ("36005000200", 2020, 2.0), ("36005000300", 2020, 3.0)]
+    assert_same_rows(ingest_history(spark, str(tmp_path / "responses")), expected)
+    assert_same_rows(ingest_boundaries(spark, str(tmp_path / "archives")).select("geoid"), [("36005000100",)])
+
+
+def test_empty_downloads_are_quarantined_and_stop_a_strict_run(spark, tmp_path):
+    landed, out = tmp_path / "landed files", str(tmp_path / "out")
+    write_file(landed / "year=2020" / "good.json", body(("36005000100", "1")))
+    for name in ("year=2020/id=7.json", "year=2020/state=34.json", "year=2020/_marker.json", "a b.zip", "z/id=9.json"):
+        write_file(landed / name, "")
+    with pytest.raises(InputError, match="response 7 for 2020: malformed"):
+        ingest_history(spark, str(landed), out, strict=True)
+    with pytest.raises(InputError, match="archive a b.zip"):
+        ingest_boundaries(spark, str(landed), out, strict=True)
+    assert ingest_zone_files(spark, str(landed / "z"), out).collect() == []
+    store = Store(spark, out)
+    assert [store.read(f"rejected_{name}").count() for name in ("responses", "archives", "files")] == [1, 1, 1]
+
+
+def test_a_sheet_is_read_in_its_declared_encoding_and_refused_in_another_system(spark, tmp_path):
+    dbf = build.dbf_bytes([{"NAME": "Do?a"}]).replace(b"Do?a", "Doña".encode("latin-1"))
+    members = {"t.shp": build.shp_bytes([None]), "t.dbf": dbf}
+    degrees = b'GEOGCS["NAD83",DATUM["NAD83",SPHEROID["GRS 1980",6378137.0,298.257222101]]]'
+    for i, cpg in enumerate([b"ISO-8859-1\n", b"ANSI 1252", b"88591"]):
+        write_file(tmp_path / f"{i}.zip", build.zip_bytes({**members, "t.cpg": cpg, "t.prj": degrees}))
+    in_feet = {**members, "t.cpg": b"1252", "t.prj": b'PROJCS["Island_Feet",' + degrees + b"]"}
+    write_file(tmp_path / "feet.zip", build.zip_bytes(in_feet))
+    assert_same_rows(scan_shapefiles(spark, str(tmp_path)).select("name"), [("Doña",)] * 3)
+    with pytest.raises(InputError, match="feet.zip: t.shp is in Island_Feet"):
+        ingest_boundaries(spark, str(tmp_path), strict=True)

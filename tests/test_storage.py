@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support.builders import ABSENT_OUTLINES, block, degrees, feet, frame, tracts
 from tests.support.compare import assert_same_rows
+from tractloom import cli
 from tractloom.errors import InputError
 from tractloom.sinks.geojson import write_collection
 from tractloom.sources.geojson import read_written_collection
@@ -53,6 +54,23 @@ def test_the_newest_of_many_commits_is_found_and_appends_are_gathered(spark, tmp
     assert_same_rows(store.read("log"), [(version, "entry") for version in range(10)])
 
 
+def test_upserts_leave_the_table_alone_until_it_is_compacted(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr("tractloom.storage.store._MOST_APPENDS", 3)
+    store, expected = Store(spark, str(tmp_path)), [(year, "old") for year in range(100)]
+    store.replace("panel", yearly(spark, *expected))
+    folders = store.folders("panel")
+    for year, labels in ((1, "ab"), (2, ""), (1, "c"), (200, "d"), (2, "e"), (200, "")):
+        rows = [(year, label) for label in labels]
+        store.upsert("panel", yearly(spark, (year, "")).select("year"), yearly(spark, *rows))
+        expected = [row for row in expected if row[0] != year] + rows
+    store.commit()
+    assert store.folders("panel") == folders
+    assert_same_rows(Store(spark, str(tmp_path)).read("panel"), expected)
+
+    assert cli.main(["compact", "--out", str(tmp_path)]) == 0 and folders[0] in capsys.readouterr().out.split()
+    assert_same_rows(spark.read.parquet(*Store(spark, str(tmp_path)).folders("panel")), expected)
+
+
 def test_a_stale_writer_cannot_commit(spark, tmp_path):
     first, second = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
     first.commit()
@@ -122,11 +140,15 @@ def test_collection_is_valid_geojson_in_degrees(spark, tmp_path):
     assert json.loads(target.read_text()) == {"type": "FeatureCollection", "features": []}
 
 
-def test_features_keep_their_order_across_parts_and_splits(spark, settings, tmp_path):
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_features_keep_their_order_across_parts_and_splits(spark, settings, tmp_path, monkeypatch, is_mounted):
+    monkeypatch.setattr(Files, "is_mounted", lambda _: is_mounted)
+    monkeypatch.setattr("tractloom.sinks.geojson._BUFFER_BYTES", 7)
     settings({"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     target = str(tmp_path / "map.geojson")
     write_collection(
         tracts(spark, {f"{i * 7 % 300:03}": degrees([block(i, 0)]) for i in range(300)}), target, ["geoid"]
     )
+    assert len(json.loads(Path(target).read_text())["features"]) == 300 and len(list(tmp_path.iterdir())) == 1
     found = read_written_collection(spark, target, "geoid string").select("geoid", "feature_no")
     assert_same_rows(found, [(f"{i:03}", i + 1) for i in range(300)])

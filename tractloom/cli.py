@@ -18,6 +18,7 @@ from tractloom.plans import history, rent_maps
 from tractloom.scope import CITY, NATION, RENT_VARIABLE, Scope
 from tractloom.session import build_session
 from tractloom.storage.scratch import releasing_steps
+from tractloom.storage.store import Store
 
 
 def table_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -72,6 +73,15 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> list[str]:
     return [options.out, *stores.values()]
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> list[str]:
+    store = Store(spark, options.out)
+    if not store.version:
+        raise InputError(f"{options.out} is not a store")
+    store.compact()
+    store.commit()
+    return store.superseded_folders()
+
+
 _OPTIONS = {
     "--responses": {"required": True, "help": "folder with a year=YYYY folder of JSON responses per year"},
     "--archives": {"required": True, "help": "folder of zipped or unpacked tract shapefiles"},
@@ -110,16 +120,17 @@ def _parser() -> argparse.ArgumentParser:
         "zone-map", _zone_map, "map zone medians from the tables", "GeoJSON file to write", CITY,
         "--data", "--work-dir",
     )
-    zone_map.add_argument("--zones", help="Parquet zone table (default: zone_shapes)")
+    zone_map.add_argument("--zones", help="GeoJSON zone file or Parquet zone table (default: zone_shapes)")
     nationwide = command(
         "nationwide-map", _nationwide_map, "map all states from raw files, restartably", "folder to write", NATION,
         "--responses", "--archives", "--index",
     )
-    nationwide.add_argument("--zones", required=True, help="Parquet zone table")
+    nationwide.add_argument("--zones", required=True, help="GeoJSON zone file or Parquet zone table")
     command(
         "load-history", _load_history, "load response files into a table", "store to write", CITY,
         "--responses", "--variable", "--mask", "--strict",
     )
+    command("compact", _compact, "merge a store's pending changes, and list the folders it can spare", "store", None)
     run = command("run", _run, "run any job on the tables", "new Parquet folder for the result", None, "--data")
     run.add_argument("job", choices=sorted(table_jobs()), metavar="job", help="one of: %(choices)s")
     run.add_argument("--store", help="where the job keeps what else it writes (default: <out>.store)")

@@ -13,13 +13,15 @@ def complete_json(text: str, schema: str) -> Column:
     """The parsed document, or null unless the text is exactly one JSON value of that schema.
 
     ``from_json`` stops at the end of the first value and keeps partial results. Parsing the text
-    inside an envelope exposes both: the envelope's last member is reached only if nothing is cut
-    off or left over.
+    inside an envelope exposes both: the envelope has exactly its two members only if nothing is cut
+    off or left over. The second is named by the text's hash, so the text cannot supply it.
     """
-    envelope = f"""from_json(concat('{{"values":[', {text}, '],"complete":true}}'),
-        'values array<{schema}>, complete boolean, damaged string', {_STRICT_OPTIONS})"""
+    seal = f"string(xxhash64({text}))"
+    envelope = f"""from_json(concat('{{"members":{{"values":[', {text}, '],"', {seal}, '":[]}}}}'),
+        'members map<string, array<{schema}>>, damaged string', {_STRICT_OPTIONS})"""
     return F.expr(
-        f"""transform(array({envelope}), parsed ->
-              IF(parsed.complete AND parsed.damaged IS NULL AND size(parsed.values) = 1,
-                 parsed.values[0], NULL))[0]"""
+        f"""transform(array({envelope}), parsed -> IF(
+              parsed.damaged IS NULL AND map_keys(parsed.members) = array('values', {seal})
+                  AND size(parsed.members['values']) = 1,
+              parsed.members['values'][0], NULL))[0]"""
     )

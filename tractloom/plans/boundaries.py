@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from tractloom.functions.geometry import bounds, hole_count, polygon_count, ring
 from tractloom.functions.projection import to_plane
 from tractloom.operators.crosswalk import has_valid_point, tract_outlines
 from tractloom.operators.outlines import vertices_of
+from tractloom.operators.skew import broadcast_if_small
 from tractloom.parallel import side_by_side
 from tractloom.scope import CITY, Scope
 from tractloom.sources.archives import (
@@ -43,66 +45,87 @@ def scan_shapefiles(spark: SparkSession, archives_dir: str) -> DataFrame:
 
 
 @releasing_steps()
-def refresh_boundaries(archives: DataFrame, store: Store, strict: bool = False, sheet_groups: int = 16) -> None:
-    """Bring the store's ``tracts`` up to date, decoding only archives that it has not seen.
-
-    Afterwards each sheet has exactly the records of its newest readable archive. The table
-    ``archives`` lists every download handled, and ``rejected_archives`` the unreadable ones. Sheets
-    are hashed into as many groups as the first call asked for, and only groups with a new download
-    are rewritten. With ``strict``, an unreadable archive among those given is an error, raised
-    after it has been quarantined.
+def refresh_boundaries(
+    archives: DataFrame, store: Store, strict: bool = False, counties: Sequence[str] | None = None
+) -> None:
+    """Make the store's ``tracts`` those of ``archives``, decoding only what it does not have yet.
+
+    Afterwards each sheet has exactly the records of its newest readable archive among those given,
+    as after a first run. Only sheets that change are written. The table ``archives`` lists every
+    download ever handled, and ``rejected_archives`` the unreadable ones. A store holds the records of
+    the given ``counties`` alone, and starts afresh if those change. With ``strict``, an unreadable
+    archive among those given is an error, raised after it has been quarantined.
     """
-    unseen = _not_among(archives, store.read("archives")) if store.has("archives") else archives
-    n_groups = store.notes.get("sheet_groups", sheet_groups)
-    group = f"int(pmod(xxhash64(file_name), {n_groups}))"
-    decoded, seen = materialize_and_measure(
-        decode_archives(unseen),
-        groups=f"collect_set(IF(verdict = 'readable', {group}, NULL))",
-        n_rows="count(*)",
-        n_rejected="count(problem)",
-        example="min(concat(file_name, ': ', problem))",
-    )
-    if seen["n_rejected"]:
-        log.warning("quarantining %d unreadable archives, such as %s", seen["n_rejected"], seen["example"])
-    if seen["n_rows"] or not store.has("tracts"):
-        _merge_decoded(store, decoded, group, seen["groups"])
-        store.commit(sheet_groups=n_groups)
+    counties = None if counties is None else sorted(counties)
+    if store.notes.get("counties", "unknown") == counties:
+        known = materialize(store.read("archives").join(archives.select("archive_id"), "archive_id", "left_semi"))
+        loaded = materialize(store.read("tracts").select("sheet", "archive_id").distinct())
+        _update_sheets(store, _decode(_still_needed(archives, known, loaded), counties), known, loaded)
+    else:
+        _load_sheets(store, _decode(archives, counties))
+    store.commit(counties=counties)
     if strict:
         given = store.read("rejected_archives").join(archives.select("archive_id"), "archive_id", "left_semi")
         if rejected := given.first():
             raise InputError(f"archive {rejected.file_name}: {rejected.problem}")
 
 
-def _not_among(archives: DataFrame, handled: DataFrame) -> DataFrame:
-    """Find the new archives by their ids alone, so that the scan can skip the content of older ones."""
-    listed = archives.select("archive_id", "fetched_at")
-    new, seen = materialize_and_measure(
-        listed.join(handled.select("archive_id"), "archive_id", "left_anti"), earliest="min(unix_micros(fetched_at))"
+def _decode(archives: DataFrame, counties: Sequence[str] | None) -> DataFrame:
+    decoded, seen = materialize_and_measure(
+        decode_archives(archives, counties), n_rejected="count(problem)", example="min(file_name || ': ' || problem)"
     )
-    if seen["earliest"] is None:
+    if seen["n_rejected"]:
+        log.warning("quarantining %d unreadable archives, such as %s", seen["n_rejected"], seen["example"])
+    return decoded
+
+
+def _still_needed(archives: DataFrame, known: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The new archives, and older ones that count again after a withdrawal. Their ids suffice to find them."""
+    revived = newest_readable(known).where("n_wanted > 0").join(loaded, "archive_id", "left_anti")
+    settled = known.join(revived, "archive_id", "left_anti")
+    needed, seen = materialize_and_measure(
+        archives.select("archive_id", "fetched_at").join(settled, "archive_id", "left_anti"),
+        earliest="min(unix_micros(fetched_at))",
+        n_rows="count(*)",
+    )
+    if not seen["n_rows"]:
         return archives.limit(0)
     recent = archives.where(f"fetched_at >= timestamp_micros({seen['earliest']})")
-    return recent.join(new.select("archive_id"), "archive_id", "left_semi")
+    return recent.join(broadcast_if_small(needed.select("archive_id"), seen["n_rows"]), "archive_id", "left_semi")
+
 
+def _tracts_of(decoded: DataFrame, chosen: DataFrame) -> DataFrame:
+    records = archive_records(decoded).join(chosen.select("archive_id"), "archive_id", "left_semi")
+    return records.select("archive_id", "file_name", "sheet", "state", "record_no", "geoid", "countyfp", "geometry")
 
-def _merge_decoded(store: Store, decoded: DataFrame, group: str, touched_groups: list[int]) -> None:
+
+def _load_sheets(store: Store, decoded: DataFrame) -> None:
     reports = archive_reports(decoded)
-    chosen = newest_readable(store.read("archives", like=reports).union(reports)).select("archive_id")
-    new = archive_records(decoded).selectExpr(
-        "archive_id", "file_name", "state", "record_no", "geoid", "countyfp", "geometry", f"{group} AS sheet_group"
-    )
-    tracts = store.read("tracts", like=new).union(new).join(chosen, "archive_id", "left_semi")
     side_by_side(
         store.spark,
-        lambda: store.replace_partitions("tracts", tracts, "sheet_group", touched_groups),
-        lambda: store.append("archives", reports),
-        lambda: store.append("rejected_archives", reports.where("verdict != 'readable'")),
+        lambda: store.replace("tracts", _tracts_of(decoded, newest_readable(reports))),
+        lambda: store.replace("archives", reports),
+        lambda: store.replace("rejected_archives", reports.where("verdict != 'readable'")),
     )
 
 
+def _update_sheets(store: Store, decoded: DataFrame, known: DataFrame, loaded: DataFrame) -> None:
+    unknown = archive_reports(decoded).join(known, "archive_id", "left_anti")
+    reports, new = materialize_and_measure(unknown, n="count(*)")
+    chosen = materialize(newest_readable(known.unionByName(reports)).select("sheet", "archive_id"))
+    tracts = _tracts_of(decoded, chosen)
+    outdated = loaded.join(chosen, "archive_id", "left_anti").select("sheet")
+    sheets, changed = materialize_and_measure(outdated.union(tracts.select("sheet")).distinct(), n="count(*)")
+    if changed["n"]:
+        store.upsert("tracts", sheets, tracts)
+    if new["n"]:
+        store.append("archives", reports)
+        store.append("rejected_archives", reports.where("verdict != 'readable'"))
+
+
 def stored_tracts(store: Store, scope: Scope) -> DataFrame:
     """The decoded records of a scope's state and counties."""
-    return store.read("tracts").where(scope.has_state() & scope.has_county("countyfp"))
+    return store.read("tracts").where(scope.may_have_state() & scope.has_county("countyfp"))
 
 
 def ingest_boundaries(
@@ -110,7 +133,7 @@ def ingest_boundaries(
 ) -> DataFrame:
     """Load zipped or unpacked shapefiles into the table ``tracts``, and describe each outline."""
     store = open_store(spark, out, "boundaries")
-    refresh_boundaries(read_archive_files(spark, archives_dir, scope.state), store, strict)
+    refresh_boundaries(read_archive_files(spark, archives_dir, scope.state), store, strict, scope.counties)
     return stored_tracts(store, scope).select(
         "archive_id",
         "record_no",

@@ -76,7 +76,8 @@ def index_revision_restate(
 ) -> DataFrame:
     """Publish the panel under a provisional index, restate it under the final one, and compare.
 
-    The final index also covers the year after the scope, which is added.
+    The final index also covers the year after the scope, which is added. A retry on the same store
+    finds the panel published, and gives the same result.
     """
     files = read_table(spark, data_dir, "price_files")
     first, final = (
@@ -86,12 +87,12 @@ def index_revision_restate(
     estimates = read_estimates(spark, data_dir).where(scope.has_place())
     members = read_members(spark, data_dir)
     store = open_store(spark, out, "district-panel")
-    update_panel(store, estimates, members, first, scope.years)
-    before = store.read("panel").selectExpr(*DISTRICT_YEAR, "rent_adj AS old_rent")
+    if not store.has("panel"):
+        update_panel(store, estimates, members, first, scope.years)
     update_panel(store, estimates, members, final, [scope.end + 1])
     outcome = "CASE WHEN old_rent IS NULL THEN 'added' WHEN old_rent = rent_adj THEN 'same' ELSE 'changed' END"
     return (
         store.read("panel")
-        .join(before, list(DISTRICT_YEAR), "left")
+        .withColumn("old_rent", F.when(scope.has_year(), first.real_whole_dollars("median")))
         .selectExpr(*DISTRICT_YEAR, "old_rent", "rent_adj AS new_rent", f"{outcome} AS outcome")
     )

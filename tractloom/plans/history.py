@@ -49,8 +49,8 @@ def scan_response_files(spark: SparkSession, responses_dir: str) -> DataFrame:
 
 def scoped_observations(parsed: DataFrame, scope: Scope, masked: Sequence[float] = ()) -> DataFrame:
     """``(geoid, year, rent)`` in the scope's counties, from each request's newest usable response."""
-    rows = observations(newest_usable(parsed), masked)
-    return rows.where(scope.has_county()).select("geoid", "year", "rent")
+    rows = observations(newest_usable(parsed, scope.state), masked, scope.state)
+    return rows.where(scope.has_place()).select("geoid", "year", "rent")
 
 
 @releasing_steps()
@@ -68,7 +68,7 @@ def load_observations(
     With ``strict``, a timeout or a damaged body is an error too. Either way the quarantine is
     committed, so that the cause can be looked up, and earlier observations stay as they were.
     """
-    wanted = responses.where(scope.has_year() & scope.has_state())
+    wanted = responses.where(scope.has_year() & scope.may_have_state())
     parsed, seen = materialize_and_measure(
         parse_responses(wanted, variable),
         years="collect_set(IF(verdict = 'usable', year, NULL))",
@@ -122,8 +122,8 @@ def load_unfinished_years(
 
 
 def _write_years(responses: DataFrame, store: Store, scope: Scope, years: list[int], run_no: int) -> None:
-    parsed = parse_responses(responses.where(F.col("year").isin(years) & scope.has_state()))
-    rows = observations(newest_usable(parsed)).where(scope.has_county())
+    parsed = parse_responses(responses.where(F.col("year").isin(years) & scope.may_have_state()))
+    rows = observations(newest_usable(parsed, scope.state), usual_state=scope.state).where(scope.has_place())
     tagged = rows.selectExpr("state", "geoid", "year", "rent", f"{run_no} AS run_no")
     store.replace_partitions("observations", tagged, "year", years)
 

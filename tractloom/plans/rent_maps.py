@@ -18,16 +18,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractloom.errors import InputError
-from tractloom.functions.geometry import present_sql
-from tractloom.functions.projection import NAD83, PLANE, WGS84
-from tractloom.operators.crosswalk import as_own_zones, build_crosswalk
+from tractloom.operators.crosswalk import as_own_zones, build_crosswalk, link_outlines, prepare_sides
 from tractloom.operators.estimates import current_rents
+from tractloom.operators.outlines import fingerprint_of
 from tractloom.operators.panel import ZONE_KEYS, ZonePanel, zone_panel
 from tractloom.operators.prices import PriceIndex
 from tractloom.parallel import side_by_side
 from tractloom.plans.boundaries import refresh_boundaries, stored_tracts
 from tractloom.plans.history import load_observations, scoped_observations
+from tractloom.plans.zones import read_zones
 from tractloom.scope import CITY, NATION, Scope
 from tractloom.sinks.geojson import write_collection, write_feature_lines
 from tractloom.sources.archives import (
@@ -73,7 +72,7 @@ def run_tract_map(
 
     Negative markers count as rents unless they are listed in ``masked``. Unreadable inputs are
     quarantined in ``work_dir``, by default ``<out_path>.work``; with ``strict`` they stop the run.
-    A rerun decodes only the archives that are new.
+    A rerun gives what a first run would, but decodes only the archives that are new.
     """
     index = read_price_index(spark, index_file, scope.base_year)
     work_dir = work_dir or f"{out_path}.work"
@@ -84,7 +83,7 @@ def run_tract_map(
         return load_observations(responses, history, scope, masked=masked, strict=strict)
 
     def load_tracts() -> int:
-        refresh_boundaries(read_archive_files(spark, archives_dir, scope.state), boundaries, strict)
+        refresh_boundaries(read_archive_files(spark, archives_dir, scope.state), boundaries, strict, scope.counties)
         return _update_crosswalk(boundaries, stored_tracts(boundaries, scope))
 
     counts = dict(zip(("observations", "crosswalk"), side_by_side(spark, load_rents, load_tracts)))
@@ -104,16 +103,17 @@ def run_zone_map(
 ) -> MapRun:
     """Map the current positive rents of the tables in ``data_dir`` onto real zone outlines.
 
-    ``zones_path`` names another zone table than ``zone_shapes``. The crosswalk is kept in
-    ``work_dir``, by default ``<out_path>.work``, and reused while tracts and zones stay the same.
+    ``zones_path`` names a Parquet table or a GeoJSON file to use in place of ``zone_shapes``. The
+    crosswalk is kept in ``work_dir``, by default ``<out_path>.work``, and reused while tracts and zones
+    stay the same.
     """
 
-    def checked(name: str, *columns: str, path: str | None = None) -> DataFrame:
-        return read_checked(spark, path or table_path(data_dir, name), name, columns)
+    def checked(name: str, *columns: str) -> DataFrame:
+        return read_checked(spark, table_path(data_dir, name), name, columns)
 
     estimates = checked("survey_estimates", *_ESTIMATE_COLUMNS)
     tracts = checked("tract_shapes", "geoid", "statefp", "countyfp", "geometry")
-    zones = checked("zone_shapes", "zone_id", *ZONE_KEYS, "geometry", path=zones_path)
+    zones = read_zones(spark, zones_path or table_path(data_dir, "zone_shapes"), ["zone_id", *ZONE_KEYS, "geometry"])
     index = PriceIndex.from_table(checked("price_index", "year", "cpi"), scope.base_year)
 
     work_dir = work_dir or f"{out_path}.work"
@@ -145,12 +145,12 @@ def run_nationwide_map(
     skips the stages that were finished; after a finished run it starts afresh.
     """
     index = read_price_index(spark, index_file, scope.base_year)
-    zones = read_checked(spark, zones_path, "zone_shapes", ["zone_id", "layer", *ZONE_KEYS, "geometry"])
+    zones = read_zones(spark, zones_path, ["zone_id", "layer", *ZONE_KEYS, "geometry"])
     history, boundaries, published = (Store(spark, f"{out_dir}/{name}") for name in ("history", "boundaries", "map"))
     # The published version moves on only when a run ends, so a restart has the same name.
     run_name = repr((published.version, responses_dir, archives_dir, scope))
 
-    def stage(store: Store, load: Callable[[], int]) -> int:
+    def stage(store: Store, load: Callable[[], int | None]) -> int | None:
         if store.notes.get("loaded_for") != run_name:
             store.commit(n_loaded=load(), loaded_for=run_name)
         return store.notes["n_loaded"]
@@ -158,13 +158,13 @@ def run_nationwide_map(
     def load_rents() -> int:
         return load_observations(read_response_files(spark, responses_dir, scope), history, scope)
 
-    def load_tracts() -> int:
-        refresh_boundaries(read_archive_files(spark, archives_dir, scope.state), boundaries)
-        return stored_tracts(boundaries, scope).count()
+    def load_tracts() -> None:
+        refresh_boundaries(read_archive_files(spark, archives_dir, scope.state), boundaries, counties=scope.counties)
 
     def link_tracts() -> dict[str, int]:
-        n_tracts = stage(boundaries, load_tracts)
-        return {"tracts": n_tracts, "crosswalk": _update_crosswalk(boundaries, stored_tracts(boundaries, scope), zones)}
+        stage(boundaries, load_tracts)
+        n_links = _update_crosswalk(boundaries, stored_tracts(boundaries, scope), zones)
+        return {"tracts": boundaries.notes["n_tracts"], "crosswalk": n_links}
 
     n_observations, linked = side_by_side(spark, lambda: stage(history, load_rents), link_tracts)
     rents = history.read("observations").withColumn("rent", F.expr("IF(rent > 0, rent, NULL)"))
@@ -177,27 +177,15 @@ def run_nationwide_map(
 
 def _update_crosswalk(store: Store, tracts: DataFrame, zones: DataFrame | None = None) -> int:
     """Commit the table ``crosswalk`` unless it was built from the same rows. Returns its size."""
-    fingerprint = [_fingerprint(tracts.select("geoid", "geometry"))]
-    if zones is not None:
-        fingerprint.append(_fingerprint(zones.select(*ZONE_KEYS, "geometry")))
-    if store.notes.get("crosswalk_inputs") != fingerprint:
-        n_rows = store.replace("crosswalk", build_crosswalk(tracts, zones))
-        store.commit(crosswalk_inputs=fingerprint, crosswalk_rows=n_rows)
+    inputs = [tracts.select("geoid", "geometry"), *([] if zones is None else [zones.select(*ZONE_KEYS, "geometry")])]
+    if not store.has("crosswalk") or store.notes["crosswalk_inputs"] != list(map(fingerprint_of, inputs)):
+        sides = prepare_sides(*inputs)
+        n_rows = store.replace("crosswalk", link_outlines(*sides))
+        fingerprints = [side.fingerprint for side in sides]
+        store.commit(crosswalk_inputs=fingerprints, crosswalk_rows=n_rows, n_tracts=sides[0].n_rows)
     return store.notes["crosswalk_rows"]
 
 
-def _fingerprint(shapes: DataFrame) -> str:
-    """A digest of the rows in any order. The same scan checks their coordinate systems."""
-    unknown = f"{present_sql('geometry')} AND geometry.srid NOT IN ({NAD83}, {WGS84}, {PLANE})"
-    summary = shapes.selectExpr(
-        "concat_ws(':', count(*), sum(CAST(xxhash64(*) AS decimal(20, 0)))) AS digest",
-        f"min(IF({unknown}, geometry.srid, NULL)) AS unknown_srid",
-    ).first()
-    if summary.unknown_srid is not None:
-        raise InputError(f"unknown coordinate system EPSG:{summary.unknown_srid}")
-    return summary.digest
-
-
 def _publish_collection(
     panel: ZonePanel, work_dir: str, out_path: str, order_by: Sequence[str], counts: dict[str, int]
 ) -> MapRun:

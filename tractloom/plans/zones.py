@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tractloom.errors import InputError
 from tractloom.functions.geometry import bounds, has_outline, polygon_count, vertex_count, with_srid
 from tractloom.functions.projection import PLANE, to_lonlat, to_plane
 from tractloom.operators.crosswalk import MIN_SHARE, as_own_zones, tract_outlines
@@ -16,8 +19,8 @@ from tractloom.operators.validity import check_outlines
 from tractloom.plans.inputs import read_members
 from tractloom.scope import CITY, Scope
 from tractloom.sources.geojson import parse_collections, read_zone_files, zone_features
-from tractloom.sources.tables import read_table
-from tractloom.storage.scratch import materialize
+from tractloom.sources.tables import read_checked, read_table
+from tractloom.storage.scratch import materialize, materialize_and_measure
 from tractloom.storage.store import open_store, publish
 
 _FEATURE_KEYS = ("file_id", "feature_no")
@@ -29,6 +32,20 @@ def _zone_table(zones: DataFrame, layer: str, *identity: str) -> DataFrame:
     return zones.selectExpr(zone_id, "nta_code", "nta_name", f"'{layer}' AS layer", "geometry")
 
 
+def read_zones(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """``columns`` of a zone table, or of the features of a file whose name ends in .geojson or .json.
+
+    A file's zones are numbered by position and form the layer ``submitted``. An unreadable file is an error.
+    """
+    if not path.lower().endswith((".geojson", ".json")):
+        return read_checked(spark, path, "zone_shapes", columns)
+    collections, seen = materialize_and_measure(parse_collections(read_zone_files(spark, path)), problem="min(problem)")
+    if seen["problem"]:
+        raise InputError(f"{path}: {seen['problem']}")
+    zones = zone_features(collections).selectExpr("*", "bigint(feature_no) AS zone_id", "'submitted' AS layer")
+    return materialize(zones.select(*columns).hint("rebalance"))
+
+
 def ingest_zone_files(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Load GeoJSON files into the table ``zones``, and describe every feature as it was sent.
 
@@ -101,7 +118,7 @@ def unite_districts(spark: SparkSession, data_dir: str) -> Union:
     tracts = tract_outlines(read_table(spark, data_dir, "tract_shapes"))
     union = dissolve(read_members(spark, data_dir).join(tracts, "geoid"), "district_code")
     named = union.outlines.join(names, "district_code", "left").withColumnRenamed("district_code", "nta_code")
-    return Union(_zone_table(named, "district", "nta_code", "geometry"), union.measures)
+    return Union(_zone_table(named, "district", "nta_code"), union.measures)
 
 
 def dissolve_districts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

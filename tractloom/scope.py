@@ -46,6 +46,10 @@ class Scope:
     def has_state(self, column: str = "state") -> Column:
         return F.lit(True) if self.state is None else F.col(column) == self.state
 
+    def may_have_state(self, column: str = "state") -> Column:
+        """Like ``has_state``, but also true where the state is not known."""
+        return self.has_state(column) | F.col(column).isNull()
+
     def has_county(self, column: str = "county") -> Column:
         return F.lit(True) if self.counties is None else F.col(column).isin(list(self.counties))
 

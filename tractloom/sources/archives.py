@@ -8,6 +8,7 @@ import zipfile
 import zlib
 from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass, field
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from tractloom.functions.projection import NAD83
 from tractloom.operators.rings import polygons_to_arrow
 from tractloom.operators.versions import newest
 from tractloom.sources import landing
-from tractloom.sources.shapefile import read_attributes, read_shapes
+from tractloom.sources.shapefile import declared_encoding, read_attributes, read_shapes, unsupported_system
 
 # The attributes of a tract shapefile; the .dbf names them in capitals.
 ATTRIBUTES = (
@@ -27,9 +28,9 @@ ATTRIBUTES = (
 )
 
 _ARCHIVE_COLUMNS = ("archive_id", "file_name", "state", "fetched_at")
-_REPORT_COLUMNS = ("verdict", "problem", "n_records", "n_null_shapes")
+_REPORT_COLUMNS = ("sheet", "verdict", "problem", "n_records", "n_null_shapes", "n_wanted")
 _DECODED_SCHEMA = f"""archive_id bigint, file_name string, state string, fetched_at timestamp,
-    verdict string, problem string, n_records int, n_null_shapes int, record_no int,
+    sheet string, verdict string, problem string, n_records int, n_null_shapes int, n_wanted int, record_no int,
     {', '.join(f'{name} string' for name in ATTRIBUTES)}, polygons {POLYGONS_TYPE}"""
 _RECORDS_PER_BATCH = 10_000
 _ZIP_FAULTS = (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError, ValueError)
@@ -46,12 +47,12 @@ def read_archive_files(spark: SparkSession, root: str, state: str | None = None)
     archives = zipped.unionByName(_unpacked_folders(files), allowMissingColumns=True).select(
         landing.file_id().alias("archive_id"),
         F.expr(f"coalesce({landing.tag_sql('name')}, name) AS file_name"),
-        landing.state_tag(state).alias("state"),
+        landing.state_tag().alias("state"),
         landing.fetch_time().alias("fetched_at"),
         "content",
         "members",
     )
-    return archives if state is None else archives.where(F.col("state") == state)
+    return archives if state is None else archives.where(F.col("state").isNull() | (F.col("state") == state))
 
 
 def _unpacked_folders(files: DataFrame) -> DataFrame:
@@ -75,14 +76,19 @@ def _unpacked_folders(files: DataFrame) -> DataFrame:
     )
 
 
-def decode_archives(archives: DataFrame) -> DataFrame:
+def decode_archives(archives: DataFrame, counties: Collection[str] | None = None) -> DataFrame:
     """Decode each archive once, into a report row and one row per record of its first layer.
 
     Take the result apart with ``archive_reports`` and ``archive_records``. Damaged content is
-    reported, never raised.
+    reported, never raised, and so is a layer whose ``.prj`` declares anything but degrees. With
+    ``counties``, the records of other counties are left out, and ``n_wanted`` counts the rest.
+
+    Where an archive's state is unknown, each record gives its own, and the first one's is part of the
+    name of the ``sheet``. So files of two states are two sheets even if they have one name.
     """
     payload = [column for column in ("content", "members") if column in archives.columns]
-    return archives.select(*_ARCHIVE_COLUMNS, *payload).mapInArrow(_decode_batches, _DECODED_SCHEMA)
+    decode = partial(_decode_batches, counties=counties)
+    return archives.select(*_ARCHIVE_COLUMNS, *payload).mapInArrow(decode, _DECODED_SCHEMA)
 
 
 def archive_reports(decoded: DataFrame) -> DataFrame:
@@ -96,13 +102,14 @@ def archive_records(decoded: DataFrame, srid: int = NAD83) -> DataFrame:
     return (
         decoded.where("record_no > 0")
         .withColumns({**areas, "geometry": with_srid("polygons", srid)})
-        .select("archive_id", "file_name", "state", "record_no", *ATTRIBUTES, "geometry")
+        .withColumn("state", F.expr("coalesce(state, statefp, left(geoid, 2))"))
+        .select("archive_id", "file_name", "sheet", "state", "record_no", *ATTRIBUTES, "geometry")
     )
 
 
 def newest_readable(reports: DataFrame) -> DataFrame:
     """The report of the archive to load for each sheet. A bad download never hides a good one."""
-    return newest(reports.where("verdict = 'readable'"), ["file_name"], "fetched_at", "archive_id")
+    return newest(reports.where("verdict = 'readable'"), ["sheet"], "fetched_at", "archive_id")
 
 
 @dataclass
@@ -112,9 +119,14 @@ class _Layer:
     shapes: list = field(default_factory=list)
     attributes: list = field(default_factory=lambda: [[] for _ in ATTRIBUTES])
 
-    def report(self) -> tuple:
+    def column(self, name: str) -> list:
+        return self.attributes[ATTRIBUTES.index(name)]
+
+    def report(self, file_name: str, state: str | None) -> tuple:
+        states = (code or (geoid or "")[:2] for code, geoid in zip(self.column("statefp"), self.column("geoid")))
+        sheet = file_name if state is not None else f"{next(states, '')}/{file_name}"
         counts = (len(self.shapes), self.shapes.count(None)) if self.problem is None else (None, None)
-        return (self.verdict, self.problem, *counts)
+        return (sheet, self.verdict, self.problem, *counts)
 
 
 def _open_archive(content: bytes | None, members: list[dict] | None) -> _Layer:
@@ -137,9 +149,20 @@ def _first_layer(names: Collection[str], read: Callable[[str], bytes]) -> _Layer
     dbf = shp.removesuffix(".shp") + ".dbf"
     if dbf not in names:
         return _Layer("no_dbf", f"{dbf} is missing")
+
+    def declaration(suffix: str) -> str:
+        name = shp.removesuffix(".shp") + suffix
+        try:
+            return read(name).decode("latin-1") if name in names else ""
+        except _ZIP_FAULTS:
+            return ""
+
+    if (system := unsupported_system(declaration(".prj"))) is not None:
+        return _Layer("other_system", f"{shp} is in {system}, not in NAD83 or WGS84 degrees")
+    encoding = declared_encoding(declaration(".cpg"))
     try:
         shapes = read_shapes(read(shp))
-        attributes = read_attributes(read(dbf), [name.upper() for name in ATTRIBUTES])
+        attributes = read_attributes(read(dbf), [name.upper() for name in ATTRIBUTES], encoding)
     except (struct.error, *_ZIP_FAULTS) as fault:
         return _Layer("bad_records", f"{shp} cannot be decoded: {fault}")
     if len(shapes) != len(attributes[0]):
@@ -147,7 +170,7 @@ def _first_layer(names: Collection[str], read: Callable[[str], bytes]) -> _Layer
     return _Layer("readable", None, shapes, attributes)
 
 
-def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decode_batches(batches: Iterator[pa.RecordBatch], counties: Collection[str] | None) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         contents = batch["content"]
         folders = batch["members"] if "members" in batch.schema.names else pa.nulls(len(batch))
@@ -156,23 +179,25 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             layers[position] = _open_archive(contents[position].as_py(), folders[position].as_py())
             n_records += len(layers[position].shapes)
             if n_records >= _RECORDS_PER_BATCH or position == len(batch) - 1:
-                yield _decoded_rows(batch, layers)
+                yield _decoded_rows(batch, layers, counties)
                 layers, n_records = {}, 0
 
 
-def _decoded_rows(archives: pa.RecordBatch, layers: dict[int, _Layer]) -> pa.RecordBatch:
+def _decoded_rows(
+    archives: pa.RecordBatch, layers: dict[int, _Layer], counties: Collection[str] | None
+) -> pa.RecordBatch:
     """Lay out the layers, keyed by their position in ``archives``; record 0 is the report."""
     sources, reports, record_nos, shapes = [], [], [], []
     attributes = [[] for _ in ATTRIBUTES]
     for position, layer in layers.items():
-        n_rows = len(layer.shapes) + 1
-        sources += [position] * n_rows
-        reports += [layer.report()] * n_rows
-        record_nos += range(n_rows)
-        shapes += [None, *layer.shapes]
-        for column, values in zip(attributes, layer.attributes):
-            column += [None, *values]
-    report_types = (pa.string(), pa.string(), pa.int32(), pa.int32())
+        wanted = [i for i, county in enumerate(layer.column("countyfp")) if counties is None or county in counties]
+        report = layer.report(archives["file_name"][position].as_py(), archives["state"][position].as_py())
+        sources += [position] * (len(wanted) + 1)
+        reports += [(*report, len(wanted))] * (len(wanted) + 1)
+        record_nos += [0, *(i + 1 for i in wanted)]
+        for column, values in zip([shapes, *attributes], [layer.shapes, *layer.attributes]):
+            column += [None, *(values[i] for i in wanted)]
+    report_types = (pa.string(), pa.string(), pa.string(), pa.int32(), pa.int32(), pa.int32())
     columns = [
         *archives.select(_ARCHIVE_COLUMNS).take(sources).columns,
         *(pa.array(values, kind) for values, kind in zip(zip(*reports), report_types)),

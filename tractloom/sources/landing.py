@@ -5,16 +5,24 @@ A fetcher records what it knows about a download in the file's name, in the form
     state=36&page=4&id=1017&status=200&at=1735689600000000.json
 
 Values are URL-encoded, and ``at`` is in microseconds since 1970. Every tag is optional, so files
-saved by hand under plain names work too. Spark does not list files of zero bytes; an attempt that
-brought no content should be stored as a single line break.
+saved by hand under plain names work too.
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Iterator
+from functools import partial
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractloom.session import with_settings
+from tractloom.storage.files import Files
+
+log = logging.getLogger(__name__)
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _SMALL_FILES = {
@@ -25,7 +33,7 @@ _SMALL_FILES = {
 }
 
 
-def read_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def read_files(spark: SparkSession, paths: str | list[str], with_empty: bool = True) -> DataFrame:
     """``path``, ``name``, ``modified_at`` and binary ``content`` of every file under ``paths``.
 
     Filters on the name, its tags or the time prune the listing, so rejected files are never opened.
@@ -37,8 +45,39 @@ def read_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         "_metadata.file_modification_time AS modified_at",
         "content",
     )
-    # The scan keeps its own session's settings; the empty union hands it to the caller's session.
-    return spark.createDataFrame([], files.schema).limit(0).union(files)
+    empty = spark.createDataFrame([], files.schema).limit(0)
+    if with_empty and (roots := _listable(spark, [paths] if isinstance(paths, str) else paths)):
+        tasks = spark.range(len(roots), numPartitions=min(len(roots), spark.sparkContext.defaultParallelism))
+        schema = "path string, name string, modified_at timestamp, content binary"
+        empty = tasks.mapInArrow(partial(_empty_files, roots=roots), schema)
+    # The scan keeps its own session's settings; the union hands it to the caller's session.
+    return empty.union(files)
+
+
+def _listable(spark: SparkSession, paths: list[str]) -> list[tuple[str, str]]:
+    """Each path as pyarrow and as Spark spell it."""
+    if not paths:
+        return []
+    storage = Files(spark, paths[0])
+    try:
+        fs.FileSystem.from_uri(storage.qualified(paths[0]))
+    except (pa.ArrowException, OSError) as fault:
+        log.warning("empty files under %s will go unnoticed: %s", paths[0], fault)
+        return []
+    return [(storage.qualified(path), storage.absolute(path)) for path in paths]
+
+
+def _empty_files(batches: Iterator[pa.RecordBatch], roots: list[tuple[str, str]]) -> Iterator[pa.RecordBatch]:
+    """The files of zero bytes, which Spark's scans skip although each is a download that failed."""
+    for uri, root in (roots[number] for batch in batches for number in batch["id"].to_pylist()):
+        system, base = fs.FileSystem.from_uri(uri)
+        top = system.get_file_info(base)
+        for entry in [top] if top.is_file else system.get_file_info(fs.FileSelector(base, True, recursive=True)):
+            below = entry.path[len(base) :] if entry.is_file and entry.size == 0 else None
+            if below is not None and "/_" not in below and "/." not in below:
+                modified_at = pa.array([entry.mtime_ns // 1000], pa.timestamp("us", "UTC"))
+                cells = {"path": [root + below], "name": [entry.base_name], "modified_at": modified_at}
+                yield pa.record_batch({**cells, "content": [b""]})
 
 
 def tag_sql(key: str) -> str:
@@ -57,6 +96,6 @@ def fetch_time() -> Column:
     return F.expr(f"coalesce(timestamp_micros(try_cast({tag_sql('at')} AS bigint)), modified_at)")
 
 
-def state_tag(default: str | None) -> Column:
-    """The ``state`` tag, or else the state that the caller says untagged files are about."""
-    return F.coalesce(F.expr(tag_sql("state")), F.lit(default))
+def state_tag() -> Column:
+    """The ``state`` tag. Without one, only a file's content can say which state it is about."""
+    return F.expr(tag_sql("state"))

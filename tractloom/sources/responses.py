@@ -22,7 +22,7 @@ EXCERPT_LENGTH = 500
 def read_response_files(spark: SparkSession, root: str, scope: Scope | None = None) -> DataFrame:
     """Read ``<root>/year=YYYY/*.json`` into the columns of the responses table.
 
-    With a scope, only the folders of its years are listed and only its state's files are opened.
+    With a scope, only the folders of its years are listed and files tagged for other states stay shut.
     A file without a ``status`` tag counts as status 200; ``status=none`` marks a timeout. A file
     without a ``page`` tag is a request of its own.
     """
@@ -36,13 +36,13 @@ def read_response_files(spark: SparkSession, root: str, scope: Scope | None = No
     responses = files.where("name ILIKE '%.json'").select(
         landing.file_id().alias("response_id"),
         F.expr("try_cast(regexp_extract(path, '.*/year=(-?[0-9]+)/') AS int) AS year"),
-        landing.state_tag(scope.state if scope else None).alias("state"),
+        landing.state_tag().alias("state"),
         F.expr(f"coalesce(try_cast({landing.tag_sql('page')} AS bigint), xxhash64(name)) AS page"),
         F.expr(f"try_cast(coalesce({landing.tag_sql('status')}, '200') AS int) AS http_status"),
         F.expr("string(content) AS body"),
         landing.fetch_time().alias("fetched_at"),
     )
-    return responses.where(scope.has_state()) if scope else responses
+    return responses.where(scope.may_have_state()) if scope else responses
 
 
 def parse_responses(
@@ -85,12 +85,16 @@ def rejected_responses(parsed: DataFrame) -> DataFrame:
     return parsed.where("verdict != 'usable'").drop("records", "n_rows").distinct()
 
 
-def newest_usable(parsed: DataFrame) -> DataFrame:
-    """The latest usable response of each request. A failed retry never hides a good answer."""
+def newest_usable(parsed: DataFrame, usual_state: str | None = None) -> DataFrame:
+    """The latest usable response of each request. A failed retry never hides a good answer.
+
+    A request whose state is unknown goes by that of its first data row, or else by ``usual_state``.
+    """
     usable = parsed.where("verdict = 'usable'").select(
         *REQUEST_KEYS, "response_id", "fetched_at", "records"
     )
-    return newest(usable, REQUEST_KEYS, "fetched_at", "response_id")
+    asked = usable.withColumn("about", F.coalesce("state", F.expr("get(records, 0).state"), F.lit(usual_state)))
+    return newest(asked, ["year", "about", "page"], "fetched_at", "response_id").select(*usable.columns)
 
 
 def data_rows(parsed: DataFrame) -> DataFrame:
@@ -101,10 +105,10 @@ def data_rows(parsed: DataFrame) -> DataFrame:
     return rows.where("position IS NOT NULL").selectExpr(*others, "position + 1 AS row_no", "record")
 
 
-def observations(parsed: DataFrame, masked: Sequence[float] = ()) -> DataFrame:
+def observations(parsed: DataFrame, masked: Sequence[float] = (), usual_state: str | None = None) -> DataFrame:
     """Data rows with their ``county``, ``geoid`` and numeric ``rent``.
 
-    The geoid takes its state from the request, and from the body only if that is unknown. Text that
+    The ``state`` is the request's, or if that is unknown the row's own, or else ``usual_state``. Text that
     is no number gives a null rent, and so do the ``masked`` values; the service's negative markers
     stay unless they are listed there.
     """
@@ -113,7 +117,8 @@ def observations(parsed: DataFrame, masked: Sequence[float] = ()) -> DataFrame:
         rent = F.when(~rent.isin([float(value) for value in masked]), rent)
     values = {
         "county": F.expr("record.county"),
-        "geoid": geoid("coalesce(state, record.state)", "record.county", "record.tract"),
+        "geoid": geoid("state", "record.county", "record.tract"),
         "rent": rent,
     }
-    return data_rows(parsed).withColumns(values).drop("record")
+    state = F.coalesce("state", F.expr("record.state"), F.lit(usual_state))
+    return data_rows(parsed).withColumn("state", state).withColumns(values).drop("record")

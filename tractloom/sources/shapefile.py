@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import codecs
+import re
 import struct
 from collections.abc import Sequence
 
 import numpy as np
 
+from tractloom.functions.projection import SEMI_MAJOR_AXIS_M
 from tractloom.operators.rings import Polygons, signed_area
 
 _FILE_CODE = 9994
@@ -73,8 +76,8 @@ def _encloses(shell: np.ndarray, hole: np.ndarray) -> bool:
     return True
 
 
-def read_attributes(dbf: bytes, names: Sequence[str]) -> list[list[str | None]]:
-    """One list of texts per wanted field of a UTF-8 ``.dbf``. Blanks and absent fields are None.
+def read_attributes(dbf: bytes, names: Sequence[str], encoding: str = "utf-8") -> list[list[str | None]]:
+    """One list of texts per wanted field of a ``.dbf``. Blanks and absent fields are None.
 
     Raises ``ValueError`` or ``struct.error`` if the file is damaged.
     """
@@ -91,6 +94,26 @@ def read_attributes(dbf: bytes, names: Sequence[str]) -> list[list[str | None]]:
         raise ValueError("the .dbf header is wrong or the file is cut off")
     records = range(first, end, record_size)
     return [
-        [dbf[at + start : at + stop].strip(b" \0").decode() or None for at in records]
+        [dbf[at + start : at + stop].strip(b" \0").decode(encoding) or None for at in records]
         for start, stop in (spans.get(name, (0, 0)) for name in names)
     ]
+
+
+def declared_encoding(cpg: str) -> str:
+    """The text encoding that a ``.cpg`` file names, by name or code page; UTF-8 if it names none."""
+    name = re.sub(r"^(ansi|oem)\s*", "", cpg.strip().lower())
+    name = re.sub(r"^(\d+)$", r"cp\1", re.sub(r"^8859-?(\d+)$", r"iso8859-\1", name))
+    try:
+        return codecs.lookup(name).name
+    except (LookupError, ValueError):
+        return "utf-8"
+
+
+def unsupported_system(prj: str) -> str | None:
+    """The name of the coordinate system in a ``.prj`` file, unless that is in NAD83 or WGS84 degrees."""
+    declared = re.search(r'\b(PROJ|GEOG|GEOD|GEOC)CR?S\s*\[\s*"([^"]*)"', prj)
+    if not declared:
+        return None
+    axis = re.search(r'(?:SPHEROID|ELLIPSOID)\s*\[\s*"[^"]*"\s*,\s*(\d+)', prj)
+    in_degrees = declared[1] in ("GEOG", "GEOD") and (not axis or int(axis[1]) == SEMI_MAJOR_AXIS_M)
+    return None if in_degrees else declared[2]
