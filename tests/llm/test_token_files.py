@@ -34,10 +34,10 @@ def test_encoder_gives_the_ids_of_whole_texts(name):
     rng, tokenizer = random.Random(0), Tokenizer.from_file(str(vocabulary(name)))
     columns = [["".join(rng.choices(FRAGMENTS, k=rng.randrange(12))) for _ in range(2000)] for _ in range(3)] + [[""]]
     encoder = Encoder(vocabulary(name).read_text())
-    for some in (columns, columns[-1:]):
-        for texts, (ids, sizes) in zip(some, encoder.encode(list(map(pa.array, some))), strict=True):
-            expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-            assert [list(part) for part in np.split(ids, np.cumsum(sizes)[:-1])] == expected
+    for texts in [columns[-1], *columns]:
+        ids, sizes = encoder.encode(pa.array(texts))
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [list(part) for part in np.split(ids, np.cumsum(sizes)[:-1])] == expected
 
 
 @pytest.mark.parametrize("end_id, dtype", [(0, "<u2"), (70_000, "<u4")])

@@ -1,4 +1,4 @@
-"""Turning many texts into token ids with the tokenizers library, each distinct word only once.
+"""Turning many texts into token ids with the tokenizers library, without encoding common words again.
 
 A byte-level tokenizer never merges across the point where white space follows something else. So
 texts are cut there, the library encodes the distinct cuttings, and the ids are put together again.
@@ -7,18 +7,19 @@ That gives the same ids several times faster. Any other kind of tokenizer gets t
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from tractloom.llm.arrays import binary_column, bytes_of, list_column, offsets_of, pieces
+from tractloom.llm.arrays import PIECE_BYTES, binary_column, bytes_of, list_column, offsets_of, pieces
 
 # The byte before the last in the UTF-8 of each white space character beyond ASCII.
 _IN_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
 _CUTTINGS_PER_CALL = 128
+_MOST_KNOWN_BYTES = 16 << 20
 
 
 class Encoder:
@@ -34,20 +35,29 @@ class Encoder:
         # A byte-level vocabulary spells each byte as one character.
         self._token_bytes = np.zeros(self.largest_id + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._known_cuttings = pa.array([], pa.binary())
+        self._known_ids = pa.array([], pa.list_(pa.uint32()))
 
-    def encode(self, columns: Sequence[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each column of texts, all its ids and how many each text has. More at once is faster."""
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and how many each has. Calls with a few megabytes of text are fastest."""
         if not self._cuts_safely:
-            yield from map(self._encode_whole, columns)
-            return
-        cuttings, firsts = zip(*map(_cut, columns))
-        numbered = pa.chunked_array(cuttings).dictionary_encode().combine_chunks()
-        encoded = [self._encode_cuttings(numbered.dictionary[piece]) for piece in pieces(numbered.dictionary)]
-        known, done = pa.chunked_array(encoded, pa.list_(pa.uint32())).combine_chunks(), 0
-        for first_cuttings in firsts:
-            ids = known.take(numbered.indices.slice(done, first_cuttings[-1]))
-            done += first_cuttings[-1]
-            yield ids.flatten().to_numpy(), np.diff(offsets_of(ids.value_lengths().to_numpy())[first_cuttings])
+            return self._encode_whole(texts)
+        cuttings, firsts = _cut(texts)
+        numbered = cuttings.dictionary_encode()
+        ids = self._ids_of(numbered.dictionary).take(numbered.indices)
+        return ids.values.to_numpy(), np.diff(ids.offsets.to_numpy()[firsts])
+
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        """The first cuttings seen, among which are the common ones, are remembered for later calls."""
+        places = pc.index_in(self._known_cuttings, distinct)
+        source = np.full(len(distinct), -1)
+        source[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        new = distinct.filter(source < 0)
+        source[source < 0] = len(self._known_ids) + np.arange(len(new))
+        ids = pa.concat_arrays([self._known_ids, *(self._encode_cuttings(new[piece]) for piece in pieces(new))])
+        if ids.nbytes + self._known_cuttings.nbytes + new.nbytes <= _MOST_KNOWN_BYTES:
+            self._known_cuttings, self._known_ids = pa.concat_arrays([self._known_cuttings, new]), ids
+        return ids.take(source)
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         strings = texts.cast(pa.string()).to_pylist()
@@ -89,9 +99,10 @@ def _may_cut(content: np.ndarray, places: np.ndarray) -> np.ndarray:
 def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The cuttings of all texts, and the offsets of each text's among them."""
     content, offsets = bytes_of(texts)
-    spaces = np.flatnonzero(content <= 32)
     is_cut = np.zeros(len(content) + 1, bool)
-    is_cut[spaces[_may_cut(content, spaces)]] = True
+    for first in range(0, len(content), PIECE_BYTES):
+        spaces = first + np.flatnonzero(content[first : first + PIECE_BYTES] <= 32)
+        is_cut[spaces[_may_cut(content, spaces)]] = True
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return binary_column(content, np.diff(cuts)), np.searchsorted(cuts, offsets)

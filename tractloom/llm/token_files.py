@@ -33,9 +33,10 @@ from tractloom.llm.arrays import binary_column, list_column, opens_run, pieces
 from tractloom.llm.documents import readable
 from tractloom.llm.encoding import Encoder
 from tractloom.llm.vocabularies import broadcast_vocabulary
+from tractloom.session import setting
 from tractloom.storage.files import Files
 
-_BYTES_PER_ENCODING = 64 << 20
+_BYTES_PER_ENCODING = 2 << 20
 _SMALLEST_SHARD_BYTES = 1 << 20
 _TOKENS_PER_READ = 1 << 20
 
@@ -70,7 +71,8 @@ def write_token_files(
         .mapInArrow(write, "shard long, name string, dtype string, n_documents long, n_tokens long")
     )
     manifest = shards.selectExpr("*", "sum(n_tokens) OVER (ORDER BY shard) - n_tokens AS base")
-    manifest.write.parquet(f"{folder}/manifest")
+    with setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(_BYTES_PER_ENCODING)):
+        manifest.write.parquet(f"{folder}/manifest")
     return spark.read.parquet(f"{folder}/manifest")
 
 
@@ -107,8 +109,9 @@ def _write_shard(
     n_documents = n_tokens = 0
     with _shard_files(system.open_output_stream, f"{folder}/{name}") as (tokens, offsets, docs):
         offsets.write(np.zeros(1, "<u8"))
-        for gathered in _gather(chain([first], batches)):
-            for rows, (ids, sizes) in zip(gathered, encoder.encode([rows["text"] for rows in gathered])):
+        for batch in chain([first], batches):
+            for rows in (batch[piece] for piece in pieces(batch["text"], _BYTES_PER_ENCODING)):
+                ids, sizes = encoder.encode(rows["text"])
                 tokens.write(np.insert(ids.astype(dtype), np.cumsum(sizes), end_id))
                 offsets.write((n_tokens + np.cumsum(sizes + 1)).astype("<u8"))
                 docs.write(rows["doc_id"].drop_null().to_numpy().astype("<i8"))
@@ -118,19 +121,6 @@ def _write_shard(
     yield pa.RecordBatch.from_pylist([entry])
 
 
-def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
-    """The rows in small pieces, as many of them at a time as are encoded together."""
-    gathered, n_bytes = [], 0
-    for rows in (batch[piece] for batch in batches for piece in pieces(batch["text"])):
-        gathered.append(rows)
-        n_bytes += rows.nbytes
-        if n_bytes >= _BYTES_PER_ENCODING:
-            yield gathered
-            gathered, n_bytes = [], 0
-    if gathered:
-        yield gathered
-
-
 def _read_shards(manifest: Iterator[pa.RecordBatch], uri: str, packed: bool) -> Iterator[pa.RecordBatch]:
     system, folder = fs.FileSystem.from_uri(uri)
     open_file = pa.memory_map if isinstance(system, fs.LocalFileSystem) else system.open_input_file
