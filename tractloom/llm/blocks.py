@@ -23,7 +23,8 @@ from tractloom.llm.documents import keyed_texts
 from tractloom.parallel import task_count
 
 BLOCK_BYTES = 4 << 20
-_SMALLEST_BLOCK_BYTES = 128 << 10
+# Smaller blocks would occupy more cores, but pack only a few dozen hashes into each row.
+_SMALLEST_BLOCK_BYTES = 512 << 10
 _BYTES_PER_ROW = 32
 _BLOCKS_PER_BUCKET = 2
 
