@@ -3,7 +3,8 @@
 Documents are grouped into blocks of a few megabytes. A block aggregates its own hashes and sends
 them, as one packed row per hash bucket, to a second grouping. There they are aggregated across the
 corpus and sent back in the same order, to be co-grouped with the block's texts. A hash thus costs a
-few bytes of shuffle, and however common it is, its bucket sees it only once per block.
+few bytes of shuffle, and however common it is, no group sees it more than a few thousand times (see
+``tallies``).
 """
 
 from __future__ import annotations
@@ -18,8 +19,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tractloom.llm.arrays import binary_column, bytes_of, opens_run
+from tractloom.llm.arrays import bytes_of, opens_run
 from tractloom.llm.documents import keyed_texts
+from tractloom.llm.tallies import ASKED, FAN_OUT, Tally, pack, relay_spans
 from tractloom.parallel import task_count
 
 BLOCK_BYTES = 4 << 20
@@ -37,8 +39,9 @@ class Blocks:
     All groupings of one query share a single shuffle of the texts.
     """
 
-    def __init__(self, documents: DataFrame, block_bytes: int = BLOCK_BYTES):
+    def __init__(self, documents: DataFrame, block_bytes: int = BLOCK_BYTES, fan_out: int = FAN_OUT):
         self._texts = keyed_texts(documents)
+        self._fan_out = fan_out
         n_bytes = self._texts.selectExpr(f"sum(coalesce(octet_length(text), 0) + {_BYTES_PER_ROW})").first()[0] or 1
         to_fill_cluster = min(2 * task_count(documents.sparkSession), n_bytes // _SMALLEST_BLOCK_BYTES)
         self._n_blocks = max(math.ceil(n_bytes / block_bytes), to_fill_cluster)
@@ -54,12 +57,12 @@ class Blocks:
         turns = range(len(answers))
 
         def with_answers(block: pa.Table, replies: pa.Table) -> pa.Table:
-            replies = replies.sort_by("bucket")
+            replies = replies.sort_by("receiver")
             by_turn = (replies["values"].filter(pc.equal(replies["turn"], turn)) for turn in turns)
             return function(block, *(bytes_of(values)[0] for values in by_turn))
 
         replies = reduce(DataFrame.union, (rows.withColumn("turn", F.lit(turn)) for turn, rows in enumerate(answers)))
-        return self._grouped().cogroup(replies.groupBy("block")).applyInArrow(with_answers, schema)
+        return self._grouped().cogroup(replies.groupBy("sender")).applyInArrow(with_answers, schema)
 
     def count(self, hashes_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
         """Answers of type uint32: how often all blocks together list each hash.
@@ -72,7 +75,7 @@ class Blocks:
             hashes, counts = np.unique(hashes_of(block), return_counts=True)
             return hashes, hashes.astype(np.uint32), counts.astype(np.uint32)
 
-        return self._aggregate(entries, np.uint32, np.uint32, np.add)
+        return self._aggregate(entries, Tally(np.uint32, np.uint32, np.add))
 
     def minimum(self, entries_of: Callable[..., tuple[np.ndarray, ...]], *answers: DataFrame) -> DataFrame:
         """Answers of type int64: the smallest value that any block lists for each hash.
@@ -87,40 +90,18 @@ class Blocks:
             firsts = np.flatnonzero(opens_run(hashes[order]))
             return hashes[order[firsts]], keys[order[firsts]], np.minimum.reduceat(values[order], firsts)
 
-        return self._aggregate(entries, np.uint64, np.int64, np.minimum, *answers)
+        return self._aggregate(entries, Tally(np.uint64, np.int64, np.minimum), *answers)
 
-    def _aggregate(
-        self, entries: Callable, key_type: type, value_type: type, combine: np.ufunc, *answers: DataFrame
-    ) -> DataFrame:
+    def _aggregate(self, entries: Callable, tally: Tally, *answers: DataFrame) -> DataFrame:
         n_buckets = math.ceil(self._n_blocks / _BLOCKS_PER_BUCKET)
+        first_span, *later_spans = relay_spans(n_buckets, self._fan_out)
 
         def ask(block: pa.Table, *earlier: np.ndarray) -> pa.Table:
             hashes, keys, values = entries(block, *earlier)
-            bucket = (hashes >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)
-            firsts = np.flatnonzero(opens_run(bucket))
-            sizes = np.diff(firsts, append=len(bucket))
-            return pa.table(
-                {
-                    "bucket": bucket[firsts].astype(np.int32),
-                    "block": pa.repeat(block["block"][0], len(firsts)),
-                    "keys": binary_column(keys, sizes),
-                    "values": binary_column(values, sizes),
-                }
-            )
-
-        def answer(asked: pa.Table) -> pa.Table:
-            keys = bytes_of(asked["keys"])[0].view(key_type).astype(np.uint64)
-            content, offsets = bytes_of(asked["values"])
-            order = np.argsort(keys)
-            opens = opens_run(keys[order])
-            totals = combine.reduceat(content.view(value_type)[order], np.flatnonzero(opens), dtype=np.int64)
-            values = np.empty(len(keys), value_type)
-            values[order] = np.minimum(totals, np.iinfo(value_type).max)[np.cumsum(opens) - 1]
-            packed = binary_column(values, np.diff(offsets) // values.itemsize)
-            return pa.table({"block": asked["block"], "bucket": asked["bucket"], "values": packed})
-
-        asked = self.apply(ask, "bucket int, block int, keys binary, values binary", *answers)
-        return asked.groupBy("bucket").applyInArrow(answer, "block int, bucket int, values binary")
+            buckets = (hashes >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)
+            return pack(block["block"][0].as_py(), buckets.astype(np.int32), keys, values, first_span)
+
+        return tally.answers(self.apply(ask, ASKED, *answers), later_spans)
 
 
 def look_up(answers: np.ndarray, value_type: type, hashes: np.ndarray) -> np.ndarray:

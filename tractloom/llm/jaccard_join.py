@@ -34,6 +34,7 @@ from tractloom.llm.arrays import ODD, binary_column, bytes_of, list_column, offs
 from tractloom.llm.blocks import BLOCK_BYTES, Blocks, look_up
 from tractloom.llm.documents import KEY_TYPE, keyed_rows
 from tractloom.llm.signatures import CLASS_LIMITS, least_overlap, prefix_signatures
+from tractloom.llm.tallies import FAN_OUT
 from tractloom.llm.words import Words
 from tractloom.operators.components import connected_components, smallest_reachable
 from tractloom.operators.skew import join_groups
@@ -53,6 +54,7 @@ class Tuning:
     class_limits: Sequence[int] = CLASS_LIMITS
     sets_per_slice: int = 256
     shingles_per_slice: int = 500_000
+    fan_out: int = FAN_OUT
 
 
 def similarity_classes(
@@ -126,7 +128,7 @@ def _shingle_sets(
     """Every input row with its ``set_id``, and the distinct sets that may have a partner."""
     if shingle_words < 1:
         raise InputError("a shingle needs at least one word")
-    blocks = Blocks(documents, tuning.block_bytes)
+    blocks = Blocks(documents, tuning.block_bytes, tuning.fan_out)
     frequencies = blocks.count(lambda block: _distinct_shingles(block["text"], shingle_words)[0])
     describe = partial(_describe, threshold=threshold, shingle_words=shingle_words, class_limits=tuning.class_limits)
     described = materialize(blocks.apply(describe, _SETS, frequencies))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from tractloom.errors import InputError
 from tractloom.llm.arrays import binary_column, covered, list_column, opens_run, ranges
 from tractloom.llm.blocks import BLOCK_BYTES, Blocks, look_up
+from tractloom.llm.tallies import FAN_OUT
 from tractloom.llm.words import Words
 
 # Perfect difference covers by period: every remainder is the difference of two members.
@@ -34,7 +35,9 @@ _RESULT = """doc_id long, n_words long, n_removed long, kept_text string,
     removed array<struct<first_word: long, n_words: long>>"""
 
 
-def remove_repeated_passages(documents: DataFrame, window_words: int = 50, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def remove_repeated_passages(
+    documents: DataFrame, window_words: int = 50, block_bytes: int = BLOCK_BYTES, fan_out: int = FAN_OUT
+) -> DataFrame:
     """``(doc_id, n_words, n_removed, kept_text, removed)`` for every input row.
 
     Words are runs of anything but ASCII white space, compared as they stand. A word is removed if it
@@ -43,7 +46,7 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = 50, block
 
     Repeats within a document stay, and so do those between rows with the same id. A row without an
     id neither loses words nor costs another any. A null text has no words. Other columns play no
-    part, and an empty table gives an empty result.
+    part, and an empty table gives an empty result. ``block_bytes`` and ``fan_out`` only divide the work.
     """
     if window_words < 1:
         raise InputError("a window needs at least one word")
@@ -64,7 +67,7 @@ def remove_repeated_passages(documents: DataFrame, window_words: int = 50, block
         repeats = starts[earliest < texts.ids_at(starts)]
         return texts.without(covered(len(texts.owners), repeats, repeats + window_words))
 
-    blocks = Blocks(documents, block_bytes)
+    blocks = Blocks(documents, block_bytes, fan_out)
     anchor_counts = blocks.count(anchor_hashes)
     earliest_ids = blocks.minimum(windows_with_ids, anchor_counts)
     return blocks.apply(without_repeats, _RESULT, anchor_counts, earliest_ids)
