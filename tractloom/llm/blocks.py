@@ -20,19 +20,19 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tractloom.llm.arrays import bytes_of, opens_run
-from tractloom.llm.documents import keyed_texts
+from tractloom.llm.documents import spread_texts
 from tractloom.llm.tallies import ASKED, FAN_OUT, Tally, pack, relay_spans
 from tractloom.parallel import task_count
 
 BLOCK_BYTES = 4 << 20
 # Smaller blocks would occupy more cores, but pack only a few dozen hashes into each row.
 _SMALLEST_BLOCK_BYTES = 512 << 10
-_BYTES_PER_ROW = 32
+_PARTS_PER_BLOCK = 2
 _BLOCKS_PER_BUCKET = 2
 
 
 class Blocks:
-    """The documents, dealt into blocks by their key, so that copies and hot sources spread evenly.
+    """The documents, dealt into blocks by their key, so that copies, repeats and hot sources spread evenly.
 
     The functions given to the methods take a block as an Arrow table of ``doc`` and ``text``,
     followed by one array of bytes for each table of answers passed along; ``look_up`` reads those.
@@ -40,14 +40,13 @@ class Blocks:
     """
 
     def __init__(self, documents: DataFrame, block_bytes: int = BLOCK_BYTES, fan_out: int = FAN_OUT):
-        self._texts = keyed_texts(documents)
+        self._texts, n_bytes = spread_texts(documents, block_bytes // _PARTS_PER_BLOCK)
         self._fan_out = fan_out
-        n_bytes = self._texts.selectExpr(f"sum(coalesce(octet_length(text), 0) + {_BYTES_PER_ROW})").first()[0] or 1
         to_fill_cluster = min(2 * task_count(documents.sparkSession), n_bytes // _SMALLEST_BLOCK_BYTES)
         self._n_blocks = max(math.ceil(n_bytes / block_bytes), to_fill_cluster)
 
     def _grouped(self) -> GroupedData:
-        block = f"int(pmod(xxhash64(doc), {self._n_blocks})) AS block"
+        block = f"int(pmod(xxhash64(doc, part), {self._n_blocks})) AS block"
         return self._texts.selectExpr(block, "doc AS doc", "text AS text").groupBy("block")
 
     def apply(self, function: Callable[..., pa.Table], schema: str, *answers: DataFrame) -> DataFrame:

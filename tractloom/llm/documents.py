@@ -14,10 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractloom.llm.arrays import PIECE_BYTES, pieces
+from tractloom.operators.skew import broadcast_if_small
+from tractloom.parallel import task_count
 from tractloom.sources.tables import table_path
+from tractloom.storage.scratch import materialize
 
 KEY_TYPE = "struct<unnumbered: boolean, doc_id: long, text_hash: long>"
 _KEY = f"CAST(struct(doc_id IS NULL, doc_id, xxhash64(string(text))) AS {KEY_TYPE})"
+_ROW_BYTES = "coalesce(octet_length(text), 0) + 32L"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,6 +34,28 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
     return documents.selectExpr(f"{_KEY} AS doc", "string(text) AS text")
 
 
+def spread_texts(documents: DataFrame, part_bytes: int) -> tuple[DataFrame, int]:
+    """``(doc, text, part)`` for every row, and about how many bytes they all hold.
+
+    A key's repeats are numbered in parts of at most ``part_bytes``, or of one row if that is larger. So
+    key and part together spread evenly, however often a row repeats. Since nothing tells repeats apart,
+    those that fill several parts are counted and made anew, which a retried task does the same way.
+    """
+    texts = keyed_texts(documents)
+    loads = texts.groupBy("doc").agg(F.expr("count(*) AS n_rows"), F.expr(f"max({_ROW_BYTES}) AS row_bytes"))
+    per_part = f"greatest({part_bytes:d} DIV row_bytes, 1)"
+    n_bytes, n_hot = loads.selectExpr("coalesce(sum(n_rows * row_bytes), 1)", f"count_if(n_rows > {per_part})").first()
+    if not n_hot:
+        return texts.selectExpr("*", "0L AS part"), n_bytes
+    hot = broadcast_if_small(materialize(loads.where(f"n_rows > {per_part}")), n_hot)
+    originals = texts.join(hot, "doc").dropDuplicates(["doc"])
+    parts = originals.selectExpr("*", f"explode(sequence(0L, (n_rows - 1) DIV {per_part})) AS part")
+    repeats = materialize(parts).repartition(task_count(texts.sparkSession), "doc", "part").selectExpr(
+        "doc", "text", f"explode(array_repeat(part, int(least({per_part}, n_rows - part * {per_part})))) AS part"
+    )
+    return texts.join(hot, "doc", "left_anti").selectExpr("*", "0L AS part").union(repeats), n_bytes
+
+
 def keyed_rows(documents: DataFrame) -> DataFrame:
     """``(doc, row)``. Inside ``row``, the caller's columns cannot clash with an operator's own."""
     return documents.selectExpr(f"{_KEY} AS doc", "struct(*) AS row")

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tractloom.errors import InputError
 from tractloom.llm.arrays import binary_column, list_column, opens_run, pieces
-from tractloom.llm.documents import readable
+from tractloom.llm.documents import readable, spread_texts
 from tractloom.llm.encoding import Encoder
 from tractloom.llm.vocabularies import broadcast_vocabulary
 from tractloom.session import setting
@@ -38,6 +38,7 @@ from tractloom.storage.files import Files
 
 _BYTES_PER_ENCODING = 2 << 20
 _SMALLEST_SHARD_BYTES = 1 << 20
+_PARTS_PER_SHARD = 4
 _TOKENS_PER_READ = 1 << 20
 
 
@@ -57,11 +58,10 @@ def write_token_files(
     if Files(spark, folder).exists(f"{folder}/manifest"):
         raise InputError(f"{folder} already holds a corpus")
     definition = broadcast_vocabulary(spark, tokenizer_file, "byte_bpe_50k.json")
-    texts = documents.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text")
-    n_bytes = texts.selectExpr("sum(octet_length(text) + 16)").first()[0] or 1
+    texts, n_bytes = spread_texts(documents, shard_bytes // _PARTS_PER_SHARD)
     to_fill_cluster = min(spark.sparkContext.defaultParallelism, n_bytes // _SMALLEST_SHARD_BYTES)
-    order = [F.asc_nulls_last("doc_id"), F.col("text_hash")]
-    ranged = texts.withColumn("text_hash", F.xxhash64("text")).repartitionByRange(
+    order = [F.asc_nulls_last("doc_id"), F.col("text_hash"), F.col("part")]
+    ranged = texts.select("doc.doc_id", "doc.text_hash", "part", "text").repartitionByRange(
         max(math.ceil(n_bytes / shard_bytes), to_fill_cluster), *order
     )
     write = partial(_write_shard, uri=Files(spark, folder).qualified(folder), definition=definition, end_id=end_id)
