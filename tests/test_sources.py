@@ -14,7 +14,9 @@ from tractloom.plans.prices import scan_price_files
 from tractloom.plans.zones import ingest_zone_files
 from tractloom.scope import Scope
 from tractloom.sources.archives import archive_reports, decode_archives
-from tractloom.sources.responses import parse_responses
+from tractloom.sources.landing import folder_batches
+from tractloom.sources.responses import parse_responses, read_response_files
+from tractloom.storage.files import Files
 from tractloom.storage.store import Store
 
 # All documents and archives in this module, the damaged ones too, are made up for the tests.
@@ -233,3 +235,16 @@ def test_a_sheet_is_read_in_its_declared_encoding_and_refused_in_another_system(
     assert_same_rows(scan_shapefiles(spark, str(tmp_path)).select("name"), [("Doña",)] * 3)
     with pytest.raises(InputError, match="feet.zip: t.shp is in Island_Feet"):
         ingest_boundaries(spark, str(tmp_path), strict=True)
+
+
+def test_many_response_files_are_listed_a_few_folders_at_a_time(spark, tmp_path):
+    pages = {2018: 1, 2019: 2, 2020: 4, 2021: 1}
+    for year, n_pages in pages.items():
+        for page in range(n_pages):
+            write_file(tmp_path / f"year={year}" / f"page={page}.json", body() if page else "")
+    folders = [f"{tmp_path}/year={year}" for year in pages]
+    assert folder_batches(Files(spark, str(tmp_path)), folders, 3) == [folders[:2], folders[2:3], folders[3:]]
+
+    batched, at_once = (read_response_files(spark, str(tmp_path), files_per_listing=n) for n in (3, 8))
+    assert all(name.endswith(".parquet") for name in batched.inputFiles())
+    assert sorted(batched.collect()) == sorted(at_once.collect()) and batched.count() == 8

@@ -24,6 +24,7 @@ from tractloom.storage.files import Files
 
 log = logging.getLogger(__name__)
 
+FILES_PER_LISTING = 100_000
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _SMALL_FILES = {
     # Spark's default of 4 MB per file would give each task only a few dozen of them.
@@ -54,6 +55,19 @@ def read_files(spark: SparkSession, paths: str | list[str], with_empty: bool = T
     return empty.union(files)
 
 
+def folder_batches(storage: Files, folders: list[str], max_files: int = FILES_PER_LISTING) -> list[list[str]]:
+    """The folders in at least one batch, each with ``max_files`` files at most or with a single folder."""
+    batches, n_batched = [[]], 0
+    for folder in folders:
+        n_files = storage.file_count(folder)
+        if n_batched and n_batched + n_files > max_files:
+            batches.append([])
+            n_batched = 0
+        batches[-1].append(folder)
+        n_batched += n_files
+    return batches
+
+
 def _listable(spark: SparkSession, paths: list[str]) -> list[tuple[str, str]]:
     """Each path as pyarrow and as Spark spell it."""
     if not paths:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,17 +15,23 @@ from tractloom.operators.versions import newest
 from tractloom.scope import RENT_VARIABLE, Scope
 from tractloom.sources import landing
 from tractloom.storage.files import Files
+from tractloom.storage.scratch import materialize
 
 REQUEST_KEYS = ("year", "state", "page")
 EXCERPT_LENGTH = 500
 
 
-def read_response_files(spark: SparkSession, root: str, scope: Scope | None = None) -> DataFrame:
+def read_response_files(
+    spark: SparkSession, root: str, scope: Scope | None = None, files_per_listing: int = landing.FILES_PER_LISTING
+) -> DataFrame:
     """Read ``<root>/year=YYYY/*.json`` into the columns of the responses table.
 
     With a scope, only the folders of its years are listed and files tagged for other states stay shut.
     A file without a ``status`` tag counts as status 200; ``status=none`` marks a timeout. A file
     without a ``page`` tag is a request of its own.
+
+    A scan keeps its whole listing in memory. So with more than ``files_per_listing`` files, a few
+    folders at a time are listed and copied to a table in the shared folder.
     """
     storage = Files(spark, root)
     if not storage.exists(root):
@@ -32,7 +39,12 @@ def read_response_files(spark: SparkSession, root: str, scope: Scope | None = No
     folders = [name for name in storage.names(root) if name.startswith("year=")]
     if scope:
         folders = sorted(set(folders) & {f"year={year}" for year in scope.years})
-    files = landing.read_files(spark, [f"{root}/{folder}" for folder in folders])
+    batches = landing.folder_batches(storage, [f"{root}/{folder}" for folder in folders], files_per_listing)
+    scans = (_responses_in(landing.read_files(spark, batch), scope) for batch in batches)
+    return next(scans) if len(batches) == 1 else reduce(DataFrame.union, map(materialize, scans))
+
+
+def _responses_in(files: DataFrame, scope: Scope | None) -> DataFrame:
     responses = files.where("name ILIKE '%.json'").select(
         landing.file_id().alias("response_id"),
         F.expr("try_cast(regexp_extract(path, '.*/year=(-?[0-9]+)/') AS int) AS year"),
