@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tractloom.errors import InputError
 from tractloom.operators.versions import version_rank
+from tractloom.parallel import side_by_side
 from tractloom.scope import CITY, NATION, RENT_MARGIN_VARIABLE, RENT_VARIABLE, Scope
 from tractloom.sources.responses import (
     REQUEST_KEYS,
@@ -75,15 +76,21 @@ def load_observations(
         fault="""min(IF(verdict IN ('usable', 'http_error'), NULL,
                         concat('response ', response_id, ' for ', year, ': ', verdict)))""",
     )
-    n_rejected = store.replace("rejected_responses", rejected_responses(parsed))
-    log.info("quarantining %d unusable responses", n_rejected)
+
+    def quarantine() -> None:
+        log.info("quarantining %d unusable responses", store.replace("rejected_responses", rejected_responses(parsed)))
+
+    def load() -> int:
+        return store.replace("observations", scoped_observations(parsed, scope, masked), by="year")
+
     fault = seen["fault"] if strict else None
     if fault or not seen["years"]:
+        quarantine()
         store.commit()
         raise InputError(fault or f"no usable response for {scope.start} to {scope.end}")
     for year in sorted(set(scope.years) - set(seen["years"])):
         log.warning("skipping %d: it has no usable response", year)
-    n_rows = store.replace("observations", scoped_observations(parsed, scope, masked), by="year")
+    n_rows, _ = side_by_side(store.spark, load, quarantine)
     store.commit()
     return n_rows
 

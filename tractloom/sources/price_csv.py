@@ -62,4 +62,5 @@ def parse_price_files(files: DataFrame) -> DataFrame:
 
 def read_price_index(spark: SparkSession, path: str, base_year: int) -> PriceIndex:
     """Load one ``year,cpi`` file, failing unless it has a sound value for the base year."""
-    return PriceIndex.from_table(parse_price_files(read_price_files(spark, path)), base_year)
+    # One task reads the file anyway, and saying so spares the grouping by year its shuffle.
+    return PriceIndex.from_table(parse_price_files(read_price_files(spark, path)).coalesce(1), base_year)
