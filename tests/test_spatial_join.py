@@ -2,6 +2,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import builders as build
 from tests.support.builders import ABSENT_OUTLINES, block, box, degrees, feet, ring
@@ -160,3 +161,15 @@ def test_nearest_zone_is_null_without_candidates(spark):
     ]
     found = nearest_for_uncontained(build.frame(spark, "tract_shapes", rows), build.zones(spark, {"A": None}))
     assert_same_rows(found, [("placed", None, None)])
+
+
+def test_zones_whose_hashes_collide_both_stay_candidates(spark, monkeypatch):
+    real_hash = F.xxhash64
+
+    def colliding_hash(*columns):
+        return F.lit("same") if str(columns[0]) == "geometry" else real_hash(*columns)
+
+    monkeypatch.setattr(F, "xxhash64", colliding_hash)
+    tracts = build.frame(spark, "tract_shapes", [{"geoid": "placed", "intptlon": "-74.0", "intptlat": "40.5"}])
+    zones = build.zones(spark, {"far": degrees([block(5, 5)]), "around": degrees([block(-1, -1, 2, 2)])})
+    assert_same_rows(nearest_for_uncontained(tracts, zones), [("placed", 1, 0.0)])
