@@ -5,9 +5,13 @@ import pytest
 
 from tests.llm.support import ODD_ROWS, corpus
 from tractloom.llm.blocks import Blocks
+from tractloom.llm.decontamination import find_contamination
 from tractloom.llm.documents import spread_texts
+from tractloom.llm.jaccard_join import Tuning, drop_near_duplicates
 from tractloom.llm.substring_dedup import remove_repeated_passages
 from tractloom.llm.token_files import read_token_files, write_token_files
+from tractloom.operators import skew
+from tractloom.storage.scratch import materialize
 
 ROWS = [(7, "one row again and again")] * 1001 + [(None, None)] * 700 + [(8, "again and again")] + ODD_ROWS
 
@@ -35,6 +39,23 @@ def test_repeats_in_different_blocks_get_the_same_result(documents):
     assert Counter((row.doc_id, row.n_removed) for row in cleaned.collect()) == {(7, 0): 1001, (8, 3): 1}
 
 
+def test_repeats_are_thinned_out_before_their_texts_are_shuffled(documents, settings, monkeypatch, capsys):
+    monkeypatch.setattr(skew, "_SMALLEST_HOT_GROUP", 5)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"})
+    kept = drop_near_duplicates(materialize(documents), tuning=Tuning(block_bytes=4000))
+    kept.explain()
+    plan = capsys.readouterr().out
+    before_shuffle = plan[plan.index("1, Partial") :].partition("FileScan")[0]
+    assert "Exchange" not in before_shuffle
+    assert Counter(row[:2] for row in kept.collect()) == {row: 1 for row in ROWS if row[0] != 2**63 - 1}
+
+
+def test_every_repeat_of_a_contaminated_row_is_reported(spark, documents):
+    benchmark = spark.createDataFrame([(1, "row again and")], "item_id long, text string")
+    found = find_contamination(documents, benchmark).where("size(hit_words) > 0")
+    assert Counter((row.doc_id, *row.hit_words) for row in found.collect()) == {(7, 1, 2, 3): 1001}
+
+
 def test_no_token_shard_gets_all_repeats_of_a_row(spark, documents, tmp_path):
     sizes = [shard.n_documents for shard in write_token_files(documents, str(tmp_path), shard_bytes=8000).collect()]
     assert sum(sizes) == len(ROWS) and max(sizes) < 500

@@ -97,7 +97,8 @@ def _contamination(
         sight = partial(_sight_shingles, wanted=wanted, widths=widths, reach=seen["longest"])
         scanned = materialize(texts.mapInArrow(sight, _SIGHTINGS))
 
-        sightings = scanned.selectExpr("doc", "n_words", "inline(sightings)")
+        # No salt could tell the sightings of a repeated row apart, so they are verified only once.
+        sightings = scanned.selectExpr("doc", "n_words", "inline(sightings)").distinct()
         hot = hot_keys(index.select("token", "frequency").distinct(), ["token"], "frequency")
         hits = _verified(salted_join(sightings, index, ["token"], hot, "doc, position"))
         per_document = hits.groupBy("doc").agg(

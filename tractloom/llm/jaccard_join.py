@@ -40,7 +40,7 @@ from tractloom.operators.components import connected_components, smallest_reacha
 from tractloom.operators.skew import join_groups
 from tractloom.storage.scratch import materialize, materialize_and_measure, materialize_result
 
-_SETS = f"doc {KEY_TYPE}, n_shingles long, set_id binary, shared binary, signatures array<long>"
+_SETS = f"doc {KEY_TYPE}, block int, n_shingles long, set_id binary, shared binary, signatures array<long>"
 _ALL_LINKS = "set_a binary, set_b binary, a long, b long, similarity double"
 _SPANNING_LINKS = "a binary, b binary"
 _COLUMNS_PER_PRODUCT = 2048
@@ -77,9 +77,10 @@ def drop_near_duplicates(
     Ties, such as repeated rows, are broken by content, so reruns keep the same row.
     """
     leaders = _classes(documents, threshold, shingle_words, tuning).where("doc = leader").select("doc")
+    # A row's repeats go before the join, since each task then sends on only its first one.
     repeats = Window.partitionBy("doc").orderBy(F.col("row").dropFields("text").cast("string"))
-    kept = keyed_rows(documents).join(leaders, "doc", "left_semi")
-    return kept.withColumn("place", F.row_number().over(repeats)).where("place = 1").select("row.*")
+    one_each = keyed_rows(documents).withColumn("place", F.row_number().over(repeats)).where("place = 1")
+    return one_each.join(leaders.distinct(), "doc").select("row.*")
 
 
 def similar_pairs(
@@ -96,7 +97,7 @@ def similar_pairs(
     everyone_visits = members.selectExpr("*", "set_id AS node", "slice AS party", "n_slices AS n_parties")
     links = _verify(_visits(everyone_visits), sets, partial(_all_links, threshold=limit), _ALL_LINKS)
     pairs = links.distinct().select("a", "b", "similarity")
-    known = join_groups(rows, sets.select("set_id", "first", "n_rows"), ["set_id"], "n_rows", "doc")
+    known = _with_sets(rows, sets.select("set_id", "first", "n_rows"))
     return pairs, known.selectExpr("doc.doc_id", "coalesce(first, doc).doc_id AS representative")
 
 
@@ -116,7 +117,7 @@ def _classes(documents: DataFrame, threshold: float, shingle_words: int, tuning:
         labelled = _with_nodes(sets.select("set_id", "first", "n_rows"), _components(sets, limit, tuning))
         classes = labelled.groupBy("node").agg(F.min("first").alias("leader"), F.count("*").alias("n_sets"))
         led = join_groups(labelled, materialize(classes), ["node"], "n_sets", "set_id")
-        known = join_groups(rows, materialize(led.select("set_id", "leader", "n_rows")), ["set_id"], "n_rows", "doc")
+        known = _with_sets(rows, materialize(led.select("set_id", "leader", "n_rows")))
         return known.selectExpr("doc", "n_shingles", "coalesce(leader, doc) AS leader")
 
     return materialize_result(documents.sparkSession, compute)
@@ -140,8 +141,13 @@ def _shingle_sets(
         F.first("signatures", ignorenulls=True).alias("signatures"),
     )
     # The many rows without a set get keys that match nothing, or they would all meet in one task.
-    rows = described.selectExpr("doc", "n_shingles", "coalesce(set_id, unhex(hex(xxhash64(doc)))) AS set_id")
-    return rows, materialize(sets)
+    set_id = "coalesce(set_id, unhex(hex(xxhash64(doc, block)))) AS set_id"
+    return described.selectExpr("doc", "block", "n_shingles", set_id), materialize(sets)
+
+
+def _with_sets(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add the columns of each row's set. A hot set's copies differ in their key, and its repeats in their block."""
+    return join_groups(rows, sets, ["set_id"], "n_rows", "doc, block")
 
 
 def _distinct_shingles(texts: pa.ChunkedArray, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -178,6 +184,7 @@ def _describe(
     return pa.table(
         {
             "doc": block["doc"],
+            "block": block["block"],
             "n_shingles": sizes,
             "set_id": pc.if_else(may_link, binary_column(digests, np.full(len(block), 2)), None),
             "shared": pc.if_else(carries, binary_column(shingles, np.bincount(owners, minlength=len(block))), None),
