@@ -25,7 +25,7 @@ _ROW_BYTES = "coalesce(octet_length(text), 0) + 32L"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan ``documents``, ``labels`` or ``benchmark``."""
+    """Scan ``documents``, ``labels``, ``benchmark`` or ``embeddings``."""
     return spark.read.parquet(table_path(data_dir, name))
 
 

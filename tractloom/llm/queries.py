@@ -1,7 +1,7 @@
 """Reports that run one corpus operator each over the whole tables in ``data_dir``.
 
-Each gives one row per document. Where the operator's real output is a text or a list, most hold a
-digest of it, which is enough to compare two runs.
+Each covers every document or vector. Where the operator's real output is a text or a list, most hold
+a digest of it, which is enough to compare two runs.
 """
 
 from __future__ import annotations
@@ -15,10 +15,13 @@ from tractloom.llm.jaccard_join import similarity_classes
 from tractloom.llm.language_id import identify_language, learn_languages
 from tractloom.llm.line_dedup import remove_repeated_lines
 from tractloom.llm.mixing import cyclic_weights, plan_mix, word_count
+from tractloom.llm.quality import score_quality, train_quality
 from tractloom.llm.secret_scan import KNOWN_SHAPES, RANDOM, find_secrets
 from tractloom.llm.substring_dedup import remove_repeated_passages
+from tractloom.llm.text_features import text_features
 from tractloom.llm.token_files import read_token_files, write_token_files
 from tractloom.llm.toxicity import score_toxicity, train_toxicity
+from tractloom.llm.whitening import fit_whitening, fixed_point, is_usable, whiten
 from tractloom.storage.scratch import materialize, new_folder
 
 
@@ -112,3 +115,40 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         "sha2(array_join(item_ids, ','), 256) AS items_sha256",
         "size(hit_words) > 0 AS contaminated",
     )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first four whitened components of each usable embedding, in steps of 1/256, with the fit's figures.
+
+    ``deviation`` is ``n`` squared times the vector's squared distance from the mean, exactly; it is null
+    where that exceeds 64 bits.
+    """
+    usable = read_corpus_table(spark, data_dir, "embeddings").where(is_usable(F.col("embedding")))
+    vectors = materialize(usable.select("vec_id", fixed_point(F.col("embedding")).alias("x")))
+    model = fit_whitening(vectors, "x", n_components=4)
+    totals = ", ".join(f"try_cast({total}BD AS long)" for total in model.totals)
+    gaps = f"zip_with(x, array({totals}), (own, total) -> try_subtract(try_multiply(nvl(own, 0), {model.n}L), total))"
+    deviation = f"aggregate({gaps}, 0L, (sum, gap) -> try_add(sum, try_multiply(gap, gap))) AS deviation"
+    measured = whiten(vectors, model, "x").selectExpr("vec_id", deviation, "whitened")
+    return measured.selectExpr("*", "posexplode_outer(whitened) AS (place, score)").where("place >= 0").select(
+        "vec_id",
+        F.expr("place + 1 AS component"),
+        F.expr(f"{model.n}L AS n"),
+        "deviation",
+        F.col("score").alias("whitened"),
+        F.get(F.lit(model.explained), "place").alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str, pass_mark: float = 0.3) -> DataFrame:
+    """Each document's quality, by a ranking that never saw the labels of one fifth of them."""
+    described = materialize(_documents(spark, data_dir).select("doc_id", text_features("text").alias("features")))
+    held_out = _in_fold(0, 5)
+    model = train_quality(described, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    return score_quality(described, model, pass_mark, into="score").select(
+        "doc_id",
+        held_out.eqNullSafe(True).alias("held_out"),
+        "score",
+        (F.col("score") >= pass_mark).cast("int").alias("predicted"),
+    )
