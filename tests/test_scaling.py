@@ -42,6 +42,14 @@ def test_spatial_joins_are_equi_joins_inside_the_jvm(spark, data_dir, plan_of, j
     assert not any(word in plan for word in ("Cartesian", "NestedLoop", "Broadcast", "Python", "Arrow"))
 
 
+@pytest.mark.parametrize("join", [build_crosswalk, share_crosswalk, point_crosswalk])
+def test_exploded_sides_are_broadcast_only_behind_their_count(spark, data_dir, plan_of, settings, monkeypatch, join):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    monkeypatch.setattr("tractloom.operators.skew._MOST_BROADCAST_ROWS", 0)
+    plan = plan_of(join(read_table(spark, data_dir, "tract_shapes"), read_table(spark, data_dir, "zone_shapes")))
+    assert not any("Generate" in below.partition("FileScan")[0] for below in plan.split("BroadcastExchange")[1:])
+
+
 def test_current_rents_are_pruned_filtered_and_reduced_before_their_only_shuffle(spark, data_dir, plan_of):
     plan = plan_of(read_real_rents(spark, data_dir, CITY))
     assert plan.count("Exchange") == 1 and "Join" not in plan and "Sort" not in plan

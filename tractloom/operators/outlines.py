@@ -20,8 +20,15 @@ from tractloom.storage.scratch import materialize_and_measure
 # Two positions this close, in feet, count as the same: ten times the rounding noise of projecting.
 NOISE = double_literal(1e-7)
 
+# No point on earth but the far pole is projected this many feet from the origin.
+FARTHEST = double_literal(1e9)
+
+ENDS = ("x1", "y1", "x2", "y2")
+BOX = ("xmin", "ymin", "xmax", "ymax")
+
 # Grid cells at level k are 4^k feet wide; the last level spans the earth.
 _LEVELS = range(15)
+_LEVEL_COUNTS = f"array({', '.join(f'count_if(level = {level})' for level in _LEVELS)})"
 # A band is as high as this many average edges of its outline.
 _EDGES_PER_BAND = 8
 _ROW_HASH = "xxhash64(*) AS row_hash"
@@ -89,6 +96,25 @@ def strip_size_sql(travel: str, n_edges: str) -> str:
     return f"greatest({_EDGES_PER_BAND} * {travel} / {n_edges}, {NOISE})"
 
 
+def in_bands(edges: DataFrame, margin: str = "0") -> DataFrame:
+    """Copy upward edges to each ``band``, of their ``band_height``, that comes within ``margin`` of them."""
+    first, last = f"floor((y1 - {margin}) / band_height)", f"floor((y2 + {margin}) / band_height)"
+    return edges.selectExpr("*", f"explode(sequence({first}, {last})) AS band")
+
+
+def in_cells(edges: DataFrame, margin: str = NOISE) -> DataFrame:
+    """Like ``in_bands``, and in a band to each such ``column_no`` of their ``column_width``, up to ``last_column``."""
+
+    def x_at(y: str, if_level: int) -> str:
+        return f"x1 + (x2 - x1) * greatest(least(coalesce(try_divide({y} - y1, y2 - y1), {if_level}), 1), 0)"
+
+    ends = f"{x_at(f'band * band_height - {margin}', 0)}, {x_at(f'(band + 1) * band_height + {margin}', 1)}"
+    first = f"floor((least({ends}) - {margin}) / column_width)"
+    last = f"floor((greatest({ends}) + {margin}) / column_width)"
+    banded = in_bands(edges, margin).selectExpr("*", f"{last} AS last_column")
+    return banded.selectExpr("*", f"explode(sequence({first}, last_column)) AS column_no")
+
+
 def measure_outlines(shapes: DataFrame, key: str) -> DataFrame:
     """Per unique ``key``, the area, perimeter and centre of mass in the plane; null if absent.
 
@@ -119,7 +145,34 @@ def measure_outlines(shapes: DataFrame, key: str) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class Outlines:
+class Boxes:
+    """Stored ``rows`` with a unique ``outline_id``, a box in the plane and the grid ``level`` that fits it."""
+
+    rows: DataFrame
+    level_counts: dict[int, int]
+    n_rows: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Boxes:
+        stored, seen = materialize_and_measure(rows, counts=_LEVEL_COUNTS, n_rows="count(*)")
+        return cls(stored, _levels_in_use(seen["counts"]), seen["n_rows"])
+
+    @cached_property
+    def present(self) -> DataFrame:
+        """The rows that have an outline, each with a ``digest`` that picks its salt."""
+        return self.rows.where("level IS NOT NULL").selectExpr("*", "xxhash64(outline_id) AS digest")
+
+    def attributes(self, id_column: str, *columns: str) -> DataFrame:
+        """SQL ``columns`` of all rows, keyed by ``id_column`` for joining to the result of a join."""
+        return self.rows.selectExpr(f"outline_id AS {id_column}", *columns)
+
+
+def _levels_in_use(counts: Sequence[int]) -> dict[int, int]:
+    return {level: n for level, n in zip(_LEVELS, counts) if n}
+
+
+@dataclass(frozen=True)
+class Outlines(Boxes):
     """Shapes projected to the plane and stored once, with what the spatial joins need to know.
 
     ``rows`` has the input's other columns, a unique ``outline_id``, the ``rings``, their box and
@@ -128,18 +181,11 @@ class Outlines:
     ``fingerprint`` is what ``fingerprint_of`` gives for the input.
     """
 
-    rows: DataFrame
-    level_counts: dict[int, int]
     extent: tuple[float, float, float, float]
     usual_band_height: float
-    n_rows: int
+    n_vertices: int
     fingerprint: str
 
-    @cached_property
-    def present(self) -> DataFrame:
-        """The rows that have an outline, each with a ``digest`` that picks its salt."""
-        return self.rows.where("level IS NOT NULL").selectExpr("*", "xxhash64(outline_id) AS digest")
-
     def banded_for(self, other: Outlines) -> Outlines:
         """The same outlines, with bands so high that a chain of the other side reaches only a few."""
         floor = double_literal(2 * other.usual_band_height)
@@ -149,13 +195,13 @@ class Outlines:
         rings = self.present.selectExpr("outline_id", "inline(rings)")
         return edges_of(rings.withColumn("ring", F.expr("zip_with(xs, ys, (x, y) -> array(x, y))")), ["outline_id"])
 
-    def attributes(self, id_column: str, *columns: str) -> DataFrame:
-        """SQL ``columns`` of all rows, keyed by ``id_column`` for joining to the result of a join."""
-        return self.rows.selectExpr(f"outline_id AS {id_column}", *columns)
-
 
 def prepare_outlines(shapes: DataFrame) -> Outlines:
-    """Project and store the ``geometry`` of ``shapes``, failing on an unknown coordinate system."""
+    """Project and store the ``geometry`` of ``shapes``.
+
+    An unknown coordinate system fails the job. So does an outline with an open ring or with a position
+    that is missing or not on earth, such as feet declared as degrees; the error gives its other columns.
+    """
     # Flat lists of coordinates are much cheaper to store and to slice than lists of pairs.
     parts = f"""flatten(transform(geometry.polygons, polygon -> transform(polygon, (ring, position) -> named_struct(
         'xs', transform(ring, vertex -> vertex[0]),
@@ -169,6 +215,9 @@ def prepare_outlines(shapes: DataFrame) -> Outlines:
     others = [column for column in shapes.columns if column != "geometry"]
     band_height = strip_size_sql("greatest(rise, ymax - ymin)", "n_vertices")
     level = f"least(ceil(log(4, greatest(xmax - xmin, ymax - ymin, 2) / 2)), {_LEVELS[-1]})"
+    is_sound = f"""isnotnull(area) AND greatest({', '.join(f'abs({side})' for side in BOX)}) < {FARTHEST}
+        AND forall(rings, ring -> ring.xs[0] = element_at(ring.xs, -1) AND ring.ys[0] = element_at(ring.ys, -1))"""
+    label = f"to_json(struct({', '.join(others[:-1])}))"
     prepared = (
         shapes.withColumn("geometry", to_plane())
         .selectExpr(*others, f"{parts} AS parts")
@@ -185,7 +234,8 @@ def prepare_outlines(shapes: DataFrame) -> Outlines:
             "array_max(ys) AS ymax",
         )
         .selectExpr(
-            "* EXCEPT (rise, n_vertices)",
+            "* EXCEPT (rise)",
+            f"IF(rings IS NULL OR {is_sound}, NULL, {label}) AS unsound",
             "monotonically_increasing_id() AS outline_id",
             f"{band_height} AS band_height",
             f"IF(xmin IS NULL, NULL, int({level})) AS level",
@@ -194,18 +244,22 @@ def prepare_outlines(shapes: DataFrame) -> Outlines:
     try:
         rows, seen = materialize_and_measure(
             prepared,
-            counts=f"array({', '.join(f'count_if(level = {level})' for level in _LEVELS)})",
+            counts=_LEVEL_COUNTS,
             extent="array(min(xmin), min(ymin), max(xmax), max(ymax))",
             band_height="coalesce(exp(avg(IF(level IS NULL, NULL, ln(band_height)))), 0D)",
             n_rows="count(*)",
+            n_vertices="coalesce(sum(greatest(n_vertices, 0)), 0)",
             fingerprint=_FINGERPRINT,
+            unsound="min(unsound)",
         )
     except SparkRuntimeException as fault:
         if unknown := re.search(r"unknown coordinate system EPSG:-?\d+", str(fault)):
             raise InputError(unknown[0]) from fault
         raise
-    counts = {level: n for level, n in zip(_LEVELS, seen["counts"]) if n}
-    return Outlines(rows, counts, tuple(seen["extent"]), seen["band_height"], seen["n_rows"], seen["fingerprint"])
+    if seen["unsound"]:
+        raise InputError(f"the outline of {seen['unsound']} has an open ring or a position that is not on earth")
+    sizes = _levels_in_use(seen["counts"]), seen["n_rows"], tuple(seen["extent"]), seen["band_height"]
+    return Outlines(rows.drop("unsound", "n_vertices"), *sizes, seen["n_vertices"], seen["fingerprint"])
 
 
 def fingerprint_of(shapes: DataFrame) -> str:

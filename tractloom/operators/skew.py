@@ -23,6 +23,16 @@ def broadcast_if_small(lookup: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(lookup) if n_rows <= _MOST_BROADCAST_ROWS else lookup
 
 
+def broadcast_or_shuffle(side: DataFrame, most_rows: int) -> DataFrame:
+    """Settle how an exploded side is joined, by a bound on its rows.
+
+    Left alone, Spark sizes a side as it was before the explosion, and may broadcast either one. A
+    session that has turned broadcasts off gets none.
+    """
+    is_allowed = not side.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return side.hint("broadcast" if is_allowed and most_rows <= _MOST_BROADCAST_ROWS else "merge")
+
+
 def hot_keys(loads: DataFrame, keys: Sequence[str], size: str) -> DataFrame | None:
     """The keys that hold more than one task's share of all rows, with ``n_salts``; None if none does.
 

@@ -9,8 +9,9 @@ Each join has two steps.
    the resulting pairs of edges.
 
 No row ever holds two whole outlines. The visitors of each cell are counted first; a cell that draws
-more than a task's share is salted by that count, and so are the bands of the outlines in it. In every
-result, ``a_id`` and ``b_id`` are the left and right ``outline_id``.
+more than a task's share is salted by that count, and so are the bands of the outlines in it. A side is
+broadcast only if its counted boxes or vertices, times its salts, are few. In every result, ``a_id`` and
+``b_id`` are the left and right ``outline_id``.
 """
 
 from __future__ import annotations
@@ -21,15 +22,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tractloom.operators.outlines import NOISE, Outlines, upward
+from tractloom.operators.outlines import BOX, NOISE, Boxes, Outlines, upward
+from tractloom.operators.skew import broadcast_or_shuffle
 from tractloom.parallel import task_count
 
 _EDGES_PER_CHAIN = 16
 # No cell with fewer visitors is worth splitting, and none is split into more parts.
 _SMALLEST_SHARE = 1000
 _MOST_SHARES = 4096
-_BOX = ("xmin", "ymin", "xmax", "ymax")
+_MOST_CELLS_PER_BOX = 9
 _CENTRE = ("(xmin + xmax) / 2", "(ymin + ymax) / 2") * 2
+_NESTED = f"""a.xmin >= b.xmin - {NOISE} AND a.xmax <= b.xmax + {NOISE}
+    AND a.ymin >= b.ymin - {NOISE} AND a.ymax <= b.ymax + {NOISE}"""
 _PAIR = (
     "a.outline_id AS a_id",
     "b.outline_id AS b_id",
@@ -52,15 +56,11 @@ def within_pairs(inner: Outlines, outer: Outlines) -> DataFrame:
     out too little to have a measurable area.
     """
     grid = _Grid.of(inner.present, inner.n_rows, _CENTRE, outer.banded_for(inner))
-    nested = grid.meet("a", "b").where(
-        f"""a.xmin >= b.xmin - {NOISE} AND a.xmax <= b.xmax + {NOISE}
-            AND a.ymin >= b.ymin - {NOISE} AND a.ymax <= b.ymax + {NOISE}"""
-    )
-    pairs = nested.selectExpr(*_PAIR)
+    pairs = grid.meet("a", "b").where(_NESTED).selectExpr(*_PAIR)
     if inner is outer:
         pairs = pairs.where("a_id != b_id")
     within = (
-        _compare_edges(pairs, inner.present, grid.hosts)
+        _compare_edges(pairs, inner, _banded_chains(grid, outer))
         .where(f"NOT borders_cross AND a_area - overlap <= least({NOISE} * a_span, a_area / 2)")
         .select("a_id", "b_id")
     )
@@ -69,28 +69,34 @@ def within_pairs(inner: Outlines, outer: Outlines) -> DataFrame:
     return within
 
 
+def nested_boxes(inner: Boxes, outer: Boxes) -> DataFrame:
+    """``(a_id, b_id)`` for the only pairs that can be ``within_pairs``: those whose boxes are."""
+    grid = _Grid.of(inner.present, inner.n_rows, _CENTRE, outer)
+    return grid.meet("a", "b").where(_NESTED).selectExpr(*_PAIR[:2])
+
+
 def overlap_pairs(left: Outlines, right: Outlines) -> DataFrame:
     """``(a_id, b_id, a_area, b_area, overlap)`` for the outlines that have area in common."""
     right = right.banded_for(left)
     # A pair meets on the level of its larger outline, and so exactly once.
-    on_right = _Grid.of(left.present, left.n_rows, _BOX, right, "cell_level >= level")
-    on_left = _Grid.of(on_right.hosts, right.n_rows, _BOX, left, "cell_level > level")
+    on_right = _Grid.of(left.present, left.n_rows, BOX, right, "cell_level >= level")
+    on_left = _Grid.of(on_right.hosts, right.n_rows, BOX, left, "cell_level > level")
     pairs = on_right.meet("a", "b").selectExpr(*_PAIR).union(on_left.meet("b", "a").selectExpr(*_PAIR))
-    return _common_areas(pairs, left.present, on_right.hosts)
+    return _common_areas(pairs, left, _banded_chains(on_right, right))
 
 
 def overlaps_among(outlines: Outlines, same: str) -> DataFrame:
     """Like ``overlap_pairs`` within one set: each pair that is equal in the column ``same``, once."""
-    grid = _Grid.of(outlines.present, outlines.n_rows, _BOX, outlines, "cell_level >= level")
+    grid = _Grid.of(outlines.present, outlines.n_rows, BOX, outlines, "cell_level >= level")
     pairs = grid.meet("a", "b").where(f"a.{same} = b.{same} AND (a.level < b.level OR a.outline_id < b.outline_id)")
-    return _common_areas(pairs.selectExpr(*_PAIR), outlines.present, grid.hosts)
+    return _common_areas(pairs.selectExpr(*_PAIR), outlines, _banded_chains(grid, outlines))
 
 
-def _common_areas(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
+def _common_areas(pairs: DataFrame, left: Outlines, right_chains: DataFrame) -> DataFrame:
     """Overlaps within rounding noise of nothing, or of the whole smaller outline, count as that."""
     whole = "least(a_area, b_area)"
     overlap = f"IF(overlap >= {whole} - {NOISE} * a_span, {whole}, overlap)"
-    touching = _compare_edges(pairs, left, right).where(f"overlap > {NOISE} * a_span")
+    touching = _compare_edges(pairs, left, right_chains).where(f"overlap > {NOISE} * a_span")
     return touching.selectExpr("a_id", "b_id", "a_area", "b_area", f"{overlap} AS overlap")
 
 
@@ -107,7 +113,7 @@ def covered_points(points: DataFrame, outlines: Outlines) -> DataFrame:
         "floor(a.y / b.band_height) AS band",
         "pmod(a.digest, b.band_salts) AS salt",
     )
-    level = candidates.join(_banded_chains(grid.hosts), ["b_id", "band", "salt"]).where(
+    level = candidates.join(_banded_chains(grid, outlines), ["b_id", "band", "salt"]).where(
         "y BETWEEN b_low AND b_high AND b_left <= x"
     )
     return (
@@ -120,13 +126,13 @@ def covered_points(points: DataFrame, outlines: Outlines) -> DataFrame:
     )
 
 
-def _turn_sql(edge: tuple[str, str, str, str], x: str, y: str) -> str:
+def turn_sql(edge: tuple[str, str, str, str], x: str, y: str) -> str:
     """SQL that is positive for a point left of the edge, negative right of it, and 0 in line."""
     x1, y1, x2, y2 = edge
     return f"(({x2} - {x1}) * ({y} - {y1}) - ({y2} - {y1}) * ({x} - {x1}))"
 
 
-def _margin_sql(edge: tuple[str, str, str, str], tolerance: str) -> str:
+def margin_sql(edge: tuple[str, str, str, str], tolerance: str) -> str:
     x1, y1, x2, y2 = edge
     return f"{tolerance} * (abs({x2} - {x1}) + abs({y2} - {y1}))"
 
@@ -134,8 +140,8 @@ def _margin_sql(edge: tuple[str, str, str, str], tolerance: str) -> str:
 def covers_point_sql(tolerance: str) -> str:
     """An SQL aggregate over the upward edges level with ``(x, y)``: is it inside or on them?"""
     edge = ("x1", "y1", "x2", "y2")
-    turn = _turn_sql(edge, "x", "y")
-    on_edge = f"""abs({turn}) <= {_margin_sql(edge, tolerance)}
+    turn = turn_sql(edge, "x", "y")
+    on_edge = f"""abs({turn}) <= {margin_sql(edge, tolerance)}
         AND x BETWEEN least(x1, x2) - {tolerance} AND greatest(x1, x2) + {tolerance}
         AND y BETWEEN y1 - {tolerance} AND y2 + {tolerance}"""
     return f"(count_if(y1 <= y AND y < y2 AND {turn} < 0) % 2 = 1 OR count_if({on_edge}) > 0)"
@@ -147,27 +153,28 @@ def edges_cross_sql(
     """SQL that is true if two edges meet in a single point that is interior to both."""
     tests = []
     for edge, other in ((first, second), (second, first)):
-        turns = f"{_turn_sql(edge, *other[:2])}, {_turn_sql(edge, *other[2:])}"
-        margin = _margin_sql(edge, tolerance)
+        turns = f"{turn_sql(edge, *other[:2])}, {turn_sql(edge, *other[2:])}"
+        margin = margin_sql(edge, tolerance)
         tests.append(f"least({turns}) < -{margin} AND greatest({turns}) > {margin}")
     return " AND ".join(tests)
 
 
 @dataclass(frozen=True)
 class _Grid:
-    """Both sides with a row per cell and salt, and the ``hosts`` with the salt count of their bands."""
+    """Both sides with a row per cell and salt, and the ``hosts`` with up to ``most_salts`` for their bands."""
 
     visiting: DataFrame
     hosting: DataFrame
     hosts: DataFrame
+    most_salts: int
 
     @classmethod
     def of(
-        cls, visitors: DataFrame, n_visitors: int, box: tuple[str, ...], outlines: Outlines, visits_level: str = "true"
+        cls, visitors: DataFrame, n_visitors: int, box: tuple[str, ...], outlines: Boxes, visits_level: str = "true"
     ) -> _Grid:
         """A visitor's ``digest`` picks its salt, so even visitors at one and the same place are spread."""
         levels = ", ".join(map(str, outlines.level_counts or [0]))
-        reach = (f"{side} AS reach_{name}" for side, name in zip(box, _BOX))
+        reach = (f"{side} AS reach_{name}" for side, name in zip(box, BOX))
         on_levels = visitors.selectExpr("*", *reach, f"explode(array({levels})) AS cell_level").where(visits_level)
         visits = _in_cells(on_levels, "reach_")
         hot = _hot_cells(visits, n_visitors)
@@ -184,10 +191,13 @@ class _Grid:
         cell_salts = f"greatest({salts('cell_level', 'cell_x', 'cell_y')}, 1)"
         hosts = outlines.present.selectExpr("*", f"{band_salts} AS band_salts")
         homes = _in_cells(hosts.selectExpr("*", "level AS cell_level"), "")
+        hosting = homes.selectExpr("*", f"explode(sequence(0, {cell_salts} - 1)) AS cell_salt")
+        most_salts = _MOST_CELLS_PER_BOX * max(hot) if hot else 1
         return cls(
             visits.selectExpr("*", f"int(pmod(digest, {cell_salts})) AS cell_salt"),
-            homes.selectExpr("*", f"explode(sequence(0, {cell_salts} - 1)) AS cell_salt"),
+            broadcast_or_shuffle(hosting, outlines.n_rows * max(_MOST_CELLS_PER_BOX, most_salts)),
             hosts,
+            most_salts,
         )
 
     def meet(self, visitor: str, host: str) -> DataFrame:
@@ -233,10 +243,13 @@ def _chains(outlines: DataFrame, side: str, *keep: str) -> DataFrame:
     return rings.selectExpr(f"outline_id AS {side}_id", f"inline({runs}) AS ({side}_xs, {side}_ys)", *keep)
 
 
-def _banded_chains(outlines: DataFrame) -> DataFrame:
-    """The right side's chains, copied to each band that they reach and to each of its salts."""
-    return (
-        _chains(outlines, "b", "band_height", "band_salts")
+def _banded_chains(grid: _Grid, outlines: Outlines) -> DataFrame:
+    """The right side's chains, copied to each band that they reach and to each of its salts.
+
+    A band is as high as eight edges rise, so one salt has fewer rows than half the vertices.
+    """
+    chains = (
+        _chains(grid.hosts, "b", "band_height", "band_salts")
         .selectExpr(
             "*",
             f"array_min(b_xs) - {NOISE} AS b_left",
@@ -247,6 +260,7 @@ def _banded_chains(outlines: DataFrame) -> DataFrame:
         .selectExpr("*", "explode(sequence(floor(b_low / band_height), floor(b_high / band_height))) AS band")
         .selectExpr("* EXCEPT (band_height, band_salts)", "explode(sequence(0, band_salts - 1)) AS salt")
     )
+    return broadcast_or_shuffle(chains, outlines.n_vertices // 2 * grid.most_salts)
 
 
 def _edges_of_chains(met: DataFrame, matters_from: str) -> DataFrame:
@@ -262,7 +276,7 @@ def _edges_of_chains(met: DataFrame, matters_from: str) -> DataFrame:
     )
 
 
-def _compare_edges(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
+def _compare_edges(pairs: DataFrame, left: Outlines, right_chains: DataFrame) -> DataFrame:
     """The ``overlap`` area of each pair, and whether their ``borders_cross``.
 
     On any horizontal line an outline is a set of intervals, opened by falling edges and closed by
@@ -273,7 +287,7 @@ def _compare_edges(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataF
     """
     keys = ("a_id", "b_id", "a_area", "b_area", "a_span")
     chains = (
-        pairs.join(_chains(left, "a"), "a_id")
+        pairs.join(broadcast_or_shuffle(_chains(left.present, "a"), left.n_vertices // 2), "a_id")
         .selectExpr(
             "*",
             "greatest(array_min(a_ys), b_ymin) AS a_low",
@@ -285,7 +299,7 @@ def _compare_edges(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataF
         .selectExpr("*", "explode(sequence(floor(a_low / band_height), floor(a_high / band_height))) AS band")
     )
     # Chains may share several bands; only the one where their common height starts counts.
-    chain_pairs = chains.join(_banded_chains(right), ["b_id", "band", "salt"]).where(
+    chain_pairs = chains.join(right_chains, ["b_id", "band", "salt"]).where(
         """band = floor(greatest(a_low, b_low) / band_height)
            AND b_low <= a_high AND b_high >= a_low AND b_left <= a_right"""
     )

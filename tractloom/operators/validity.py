@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractloom.functions.geometry import present_sql
-from tractloom.operators.outlines import NOISE, edges_of, ring_travel_sql, rings_of, strip_size_sql, upward
+from tractloom.operators.outlines import edges_of, in_bands, in_cells, ring_travel_sql, rings_of, strip_size_sql, upward
 from tractloom.operators.spatial_join import covers_point_sql, edges_cross_sql
 from tractloom.storage.scratch import materialize
 
@@ -50,16 +50,15 @@ def _band_height(ring: str) -> str:
     return f"{_cell_size(ring, axis=1)} AS band_height"
 
 
-def _banded_edges(rings: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The upward edges of each ring, copied to each of its horizontal bands that they reach."""
-    edges = upward(edges_of(rings.selectExpr("*", _band_height("ring")), [*keep, "band_height"]))
-    return edges.selectExpr("*", "explode(sequence(floor(y1 / band_height), floor(y2 / band_height))) AS band")
+def _upward_edges(rings: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The upward edges of each ring, with the height of its bands."""
+    return upward(edges_of(rings.selectExpr("*", _band_height("ring")), [*keep, "band_height"]))
 
 
 def _self_crossings(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
     ring_keys = [*keys, "polygon_no", "ring_no"]
     rings = rings_of(shapes, keys).selectExpr("*", f"{_cell_size('ring', axis=0)} AS column_width")
-    edges = _in_columns(_banded_edges(rings, [*ring_keys, "column_width"]))
+    edges = in_cells(_upward_edges(rings, [*ring_keys, "column_width"]))
     same_cell = [f"a.{key} = b.{key}" for key in (*ring_keys, "band", "column_no")]
     crossing = edges_cross_sql(("a.x1", "a.y1", "a.x2", "a.y2"), ("b.x1", "b.y1", "b.x2", "b.y2"), "0")
     # A shuffled join deals the cells of a long ring out to all tasks.
@@ -67,24 +66,12 @@ def _self_crossings(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return edges.alias("a").join(others, F.expr(" AND ".join([*same_cell, crossing])), "left_semi").select(*keys)
 
 
-def _in_columns(edges: DataFrame) -> DataFrame:
-    """Copy banded edges to each column that they pass through within their band."""
-
-    def x_at(y: str, if_level: int) -> str:
-        return f"x1 + (x2 - x1) * greatest(least(coalesce(try_divide({y} - y1, y2 - y1), {if_level}), 1), 0)"
-
-    ends = f"{x_at(f'band * band_height - {NOISE}', 0)}, {x_at(f'(band + 1) * band_height + {NOISE}', 1)}"
-    first = f"floor((least({ends}) - {NOISE}) / column_width)"
-    last = f"floor((greatest({ends}) + {NOISE}) / column_width)"
-    return edges.selectExpr("*", f"explode(sequence({first}, {last})) AS column_no")
-
-
 def _stray_vertices(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
     polygon_keys = [*keys, "polygon_no"]
     holed = shapes.selectExpr(*keys, "posexplode(geometry.polygons) AS (polygon_no, polygon)").where(
         "size(polygon) > 1"
     )
-    shell_edges = _banded_edges(holed.selectExpr(*polygon_keys, "polygon[0] AS ring"), polygon_keys)
+    shell_edges = in_bands(_upward_edges(holed.selectExpr(*polygon_keys, "polygon[0] AS ring"), polygon_keys))
     hole_vertices = (
         holed.selectExpr("*", _band_height("polygon[0]"))
         .selectExpr(*polygon_keys, "band_height", "explode(flatten(slice(polygon, 2, size(polygon)))) AS v")
