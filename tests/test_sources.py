@@ -14,9 +14,8 @@ from tractloom.plans.prices import scan_price_files
 from tractloom.plans.zones import ingest_zone_files
 from tractloom.scope import Scope
 from tractloom.sources.archives import archive_reports, decode_archives
-from tractloom.sources.landing import folder_batches
-from tractloom.sources.responses import parse_responses, read_response_files
-from tractloom.storage.files import Files
+from tractloom.sources.landing import read_files, scan_files
+from tractloom.sources.responses import parse_responses
 from tractloom.storage.store import Store
 
 # All documents and archives in this module, the damaged ones too, are made up for the tests.
@@ -237,14 +236,22 @@ def test_a_sheet_is_read_in_its_declared_encoding_and_refused_in_another_system(
         ingest_boundaries(spark, str(tmp_path), strict=True)
 
 
-def test_many_response_files_are_listed_a_few_folders_at_a_time(spark, tmp_path):
-    pages = {2018: 1, 2019: 2, 2020: 4, 2021: 1}
-    for year, n_pages in pages.items():
-        for page in range(n_pages):
-            write_file(tmp_path / f"year={year}" / f"page={page}.json", body() if page else "")
-    folders = [f"{tmp_path}/year={year}" for year in pages]
-    assert folder_batches(Files(spark, str(tmp_path)), folders, 3) == [folders[:2], folders[2:3], folders[3:]]
+def test_the_listing_is_a_table_that_filters_prune_before_any_file_is_opened(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tractloom.sources.listing._BYTES_PER_TASK", 100_000)
+    files = {"empty": "", "a b/100%+.json": "x", "a b/c/d/large": "y" * 200_000, "a b/c/unwanted": "z"}
+    for name, text in {**files, "_logs/hidden": "h", "a b/.draft": "h"}.items():
+        write_file(tmp_path / name, text)
+    listed = read_files(spark, str(tmp_path))
+    assert all(name.endswith(".parquet") for name in listed.inputFiles())
+    assert_same_rows(listed.where("length(content) > 0"), scan_files(spark, str(tmp_path)).collect())
+
+    def read_wanted(_, location):
+        if "unwanted" in location:
+            raise PermissionError(location)
+        return b""
 
-    batched, at_once = (read_response_files(spark, str(tmp_path), files_per_listing=n) for n in (3, 8))
-    assert all(name.endswith(".parquet") for name in batched.inputFiles())
-    assert sorted(batched.collect()) == sorted(at_once.collect()) and batched.count() == 8
+    monkeypatch.setattr("tractloom.sources.listing._read", read_wanted)
+    wanted = read_files(spark, str(tmp_path)).where("name != 'unwanted'")
+    assert sorted(row.name for row in wanted.collect()) == ["100%+.json", "empty", "large"]
+    with pytest.raises(InputError, match="nowhere does not exist"):
+        read_files(spark, str(tmp_path / "nowhere"))

@@ -1,5 +1,23 @@
 """Errors that jobs raise on purpose."""
 
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+
 
 class InputError(ValueError):
     """An input cannot be used as it is; the message says which one and why."""
+
+
+@contextmanager
+def raising_input_errors() -> Iterator[None]:
+    """Raise an ``InputError`` from a Python worker as itself, not as the failure of a Spark job."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as failure:
+        if message := re.search(rf"\b{InputError.__name__}: (.*)", str(failure)):
+            raise InputError(message[1]) from failure
+        raise

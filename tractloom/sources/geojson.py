@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tractloom.errors import InputError
 from tractloom.functions.documents import complete_json
 from tractloom.functions.geometry import POLYGON_TYPE, POLYGONS_TYPE, with_srid
 from tractloom.functions.projection import WGS84
 from tractloom.functions.values import evaluated_once
 from tractloom.sources import landing
-from tractloom.storage.scratch import materialize
+from tractloom.sources.json_ranges import RANGE_BYTES, WHOLE_FILE, array_elements, object_members
+from tractloom.sources.listing import list_files
+from tractloom.storage.scratch import materialize, materialize_and_measure
+
+_ZONE_PROPERTIES = "nta_code string, nta_name string"
 
 
 def read_zone_files(spark: SparkSession, path: str) -> DataFrame:
@@ -39,14 +46,41 @@ def parse_collections(files: DataFrame) -> DataFrame:
     )
 
 
-def zone_features(collections: DataFrame) -> DataFrame:
-    """One row per ``file_id`` and ``feature_no``, with code, name and unrepaired geometry."""
+def zone_features(collections: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per ``file_id`` and ``feature_no``, with the ``keep`` columns, code, name and unrepaired geometry."""
     texts = (
-        collections.selectExpr("file_id", "posexplode_outer(features) AS (position, feature)")
+        collections.selectExpr("file_id", *keep, "posexplode_outer(features) AS (position, feature)")
         .where("position IS NOT NULL")
-        .selectExpr("file_id", "position + 1 AS feature_no", "feature")
+        .selectExpr("file_id", "position + 1 AS feature_no", *keep, "feature")
+    )
+    return parse_features(texts, _ZONE_PROPERTIES)
+
+
+def read_large_zone_file(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """The ``zone_features`` of one GeoJSON file of any size, parsed by many tasks. An unreadable file is an error."""
+    listing = list_files(spark, [path])
+    members = object_members(listing.files.selectExpr(*WHOLE_FILE), listing.uri, range_bytes)
+    collections, seen = materialize_and_measure(
+        members.groupBy("path", "location").agg(
+            F.expr("""bool_or(name = 'type' AND opening LIKE '"FeatureCollection"%') AS is_collection"""),
+            F.expr("max(IF(name = 'features' AND opening LIKE '[%', struct(start, end), NULL)) AS features"),
+        ),
+        problem="""min(CASE WHEN is_collection IS NOT TRUE THEN 'not a FeatureCollection'
+                            WHEN features IS NULL THEN 'no features array' END)""",
     )
-    return parse_features(texts, "nta_code string, nta_name string")
+    if seen["problem"]:
+        raise InputError(f"{path}: {seen['problem']}")
+    elements = array_elements(collections.select("path", "location", "features.*"), listing.uri, range_bytes)
+    is_json = F.size(complete_json("concat('[', element, ']')", "array<string>")) == 1
+    texts = elements.withColumn("is_json", is_json).selectExpr(
+        "position + 1 AS feature_no", "is_json", "element AS feature"
+    )
+    features, seen = materialize_and_measure(
+        parse_features(texts, _ZONE_PROPERTIES), malformed="min(IF(is_json, NULL, feature_no))"
+    )
+    if seen["malformed"]:
+        raise InputError(f"{path}: feature {seen['malformed']} is not JSON")
+    return features.drop("is_json")
 
 
 def parse_features(texts: DataFrame, properties: str) -> DataFrame:
@@ -81,9 +115,11 @@ def read_feature_lines(spark: SparkSession, folders: str | list[str], properties
     return parse_features(lines.toDF("feature"), properties)
 
 
-def read_written_collection(spark: SparkSession, path: str, properties: str) -> DataFrame:
+def read_written_collection(spark: SparkSession, path: str, properties: str, with_text: bool = False) -> DataFrame:
     """Read a file from ``write_collection`` in parallel, adding each ``feature_no``, from 1.
 
+    ``with_text`` also adds ``geometry_text``, the geometry as the file has it.
+
     Such a file has one feature per line, so Spark can split it. A feature's number is its position
     in its split plus the size of the splits before; only one row per split is put in order.
     """
@@ -92,6 +128,9 @@ def read_written_collection(spark: SparkSession, path: str, properties: str) ->
         "monotonically_increasing_id() AS line_id",
         "trim(TRAILING ', ' FROM value) AS feature",
     )
+    if with_text:
+        tail = """substring_index(feature, ',"geometry":', -1)"""
+        lines = lines.withColumn("geometry_text", F.expr(f"nullif(left({tail}, length({tail}) - 1), 'null')"))
     features = materialize(parse_features(lines, properties))
     shifts = (
         features.groupBy("split")

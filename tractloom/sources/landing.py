@@ -11,92 +11,54 @@ saved by hand under plain names work too.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
-from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractloom.session import with_settings
+from tractloom.sources.listing import list_files
 from tractloom.storage.files import Files
 
 log = logging.getLogger(__name__)
 
-FILES_PER_LISTING = 100_000
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_SMALL_FILES = {
-    # Spark's default of 4 MB per file would give each task only a few dozen of them.
-    "spark.sql.files.openCostInBytes": "256k",
-    # A single folder may hold very many, so executors list even a few folders.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1",
-}
 
 
-def read_files(spark: SparkSession, paths: str | list[str], with_empty: bool = True) -> DataFrame:
-    """``path``, ``name``, ``modified_at`` and binary ``content`` of every file under ``paths``.
+def read_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """``path``, ``name``, ``modified_at`` and binary ``content`` of every file under ``paths``, however many.
 
-    Filters on the name, its tags or the time prune the listing, so rejected files are never opened.
+    Filters on the name, its tags or the time prune the listing, so rejected files are never opened. Files
+    of zero bytes are included, since each is a download that failed.
     """
-    reader = with_settings(spark, _SMALL_FILES).read.format("binaryFile").schema(_FILE_SCHEMA)
-    files = reader.load(paths, recursiveFileLookup=True).selectExpr(
+    paths = [paths] if isinstance(paths, str) else paths
+    if not paths or not _can_list(spark, paths[0]):
+        return scan_files(spark, paths)
+    return list_files(spark, paths).with_content().select("path", "name", "modified_at", "content")
+
+
+def scan_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The same through Spark's own scan, which is quicker for a few files but skips empty ones."""
+    return spark.read.format("binaryFile").schema(_FILE_SCHEMA).load(paths, recursiveFileLookup=True).selectExpr(
         "path",
         "url_decode(replace(_metadata.file_name, '+', '%2B')) AS name",
         "_metadata.file_modification_time AS modified_at",
         "content",
     )
-    empty = spark.createDataFrame([], files.schema).limit(0)
-    if with_empty and (roots := _listable(spark, [paths] if isinstance(paths, str) else paths)):
-        tasks = spark.range(len(roots), numPartitions=min(len(roots), spark.sparkContext.defaultParallelism))
-        schema = "path string, name string, modified_at timestamp, content binary"
-        empty = tasks.mapInArrow(partial(_empty_files, roots=roots), schema)
-    # The scan keeps its own session's settings; the union hands it to the caller's session.
-    return empty.union(files)
-
-
-def folder_batches(storage: Files, folders: list[str], max_files: int = FILES_PER_LISTING) -> list[list[str]]:
-    """The folders in at least one batch, each with ``max_files`` files at most or with a single folder."""
-    batches, n_batched = [[]], 0
-    for folder in folders:
-        n_files = storage.file_count(folder)
-        if n_batched and n_batched + n_files > max_files:
-            batches.append([])
-            n_batched = 0
-        batches[-1].append(folder)
-        n_batched += n_files
-    return batches
-
-
-def _listable(spark: SparkSession, paths: list[str]) -> list[tuple[str, str]]:
-    """Each path as pyarrow and as Spark spell it."""
-    if not paths:
-        return []
-    storage = Files(spark, paths[0])
+
+
+def _can_list(spark: SparkSession, path: str) -> bool:
     try:
-        fs.FileSystem.from_uri(storage.qualified(paths[0]))
+        fs.FileSystem.from_uri(Files(spark, path).qualified(path))
     except (pa.ArrowException, OSError) as fault:
-        log.warning("empty files under %s will go unnoticed: %s", paths[0], fault)
-        return []
-    return [(storage.qualified(path), storage.absolute(path)) for path in paths]
-
-
-def _empty_files(batches: Iterator[pa.RecordBatch], roots: list[tuple[str, str]]) -> Iterator[pa.RecordBatch]:
-    """The files of zero bytes, which Spark's scans skip although each is a download that failed."""
-    for uri, root in (roots[number] for batch in batches for number in batch["id"].to_pylist()):
-        system, base = fs.FileSystem.from_uri(uri)
-        top = system.get_file_info(base)
-        for entry in [top] if top.is_file else system.get_file_info(fs.FileSelector(base, True, recursive=True)):
-            below = entry.path[len(base) :] if entry.is_file and entry.size == 0 else None
-            if below is not None and "/_" not in below and "/." not in below:
-                modified_at = pa.array([entry.mtime_ns // 1000], pa.timestamp("us", "UTC"))
-                cells = {"path": [root + below], "name": [entry.base_name], "modified_at": modified_at}
-                yield pa.record_batch({**cells, "content": [b""]})
-
-
-def tag_sql(key: str) -> str:
-    """SQL for the value of a tag in the column ``name``, or null if the name lacks it."""
-    value = f"regexp_extract_all(name, '(?:^|&){key}=([^&]*)(?:&|[.][A-Za-z]+$)')"
+        log.warning("only Spark can list %s, and empty files there will go unnoticed: %s", path, fault)
+        return False
+    return True
+
+
+def tag_sql(key: str, name: str = "name") -> str:
+    """SQL for the value of a tag in a column of file names, or null if the name lacks it."""
+    value = f"regexp_extract_all({name}, '(?:^|&){key}=([^&]*)(?:&|[.][A-Za-z]+$)')"
     return f"try_url_decode(get({value}, 0))"
 
 

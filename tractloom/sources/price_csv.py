@@ -22,7 +22,7 @@ _FIELD_PATTERN = rf",((?:{_QUOTED})?[^,]*+)"
 
 def read_price_files(spark: SparkSession, path: str) -> DataFrame:
     """``file_name`` and text ``content`` of one CSV file or of all files in a folder."""
-    return landing.read_files(spark, path, with_empty=False).selectExpr(
+    return landing.scan_files(spark, path).selectExpr(
         f"coalesce({landing.tag_sql('name')}, name) AS file_name", "string(content) AS content"
     )
 

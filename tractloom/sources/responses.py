@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,43 +10,40 @@ from pyspark.sql import functions as F
 from tractloom.errors import InputError
 from tractloom.functions.documents import complete_json
 from tractloom.functions.values import evaluated_once, geoid, number
+from tractloom.operators.skew import broadcast_if_small
 from tractloom.operators.versions import newest
 from tractloom.scope import RENT_VARIABLE, Scope
 from tractloom.sources import landing
+from tractloom.sources.json_ranges import RANGE_BYTES, WHOLE_FILE, array_elements
+from tractloom.sources.listing import list_files
 from tractloom.storage.files import Files
-from tractloom.storage.scratch import materialize
+from tractloom.storage.scratch import materialize_and_measure
 
 REQUEST_KEYS = ("year", "state", "page")
 EXCERPT_LENGTH = 500
+_YEAR = "try_cast(regexp_extract(path, '.*/year=(-?[0-9]+)/') AS int) AS year"
 
 
-def read_response_files(
-    spark: SparkSession, root: str, scope: Scope | None = None, files_per_listing: int = landing.FILES_PER_LISTING
-) -> DataFrame:
+def _year_folders(spark: SparkSession, root: str, years: Collection[int] | None) -> list[str]:
+    storage = Files(spark, root)
+    if not storage.exists(root):
+        raise InputError(f"the response folder {root} does not exist")
+    names = [name for name in storage.names(root) if name.startswith("year=")]
+    wanted = names if years is None else {f"year={year}" for year in years}
+    return [f"{root}/{name}" for name in names if name in wanted]
+
+
+def read_response_files(spark: SparkSession, root: str, scope: Scope | None = None) -> DataFrame:
     """Read ``<root>/year=YYYY/*.json`` into the columns of the responses table.
 
     With a scope, only the folders of its years are listed and files tagged for other states stay shut.
     A file without a ``status`` tag counts as status 200; ``status=none`` marks a timeout. A file
     without a ``page`` tag is a request of its own.
-
-    A scan keeps its whole listing in memory. So with more than ``files_per_listing`` files, a few
-    folders at a time are listed and copied to a table in the shared folder.
     """
-    storage = Files(spark, root)
-    if not storage.exists(root):
-        raise InputError(f"the response folder {root} does not exist")
-    folders = [name for name in storage.names(root) if name.startswith("year=")]
-    if scope:
-        folders = sorted(set(folders) & {f"year={year}" for year in scope.years})
-    batches = landing.folder_batches(storage, [f"{root}/{folder}" for folder in folders], files_per_listing)
-    scans = (_responses_in(landing.read_files(spark, batch), scope) for batch in batches)
-    return next(scans) if len(batches) == 1 else reduce(DataFrame.union, map(materialize, scans))
-
-
-def _responses_in(files: DataFrame, scope: Scope | None) -> DataFrame:
+    files = landing.read_files(spark, _year_folders(spark, root, scope and scope.years))
     responses = files.where("name ILIKE '%.json'").select(
         landing.file_id().alias("response_id"),
-        F.expr("try_cast(regexp_extract(path, '.*/year=(-?[0-9]+)/') AS int) AS year"),
+        F.expr(_YEAR),
         landing.state_tag().alias("state"),
         F.expr(f"coalesce(try_cast({landing.tag_sql('page')} AS bigint), xxhash64(name)) AS page"),
         F.expr(f"try_cast(coalesce({landing.tag_sql('status')}, '200') AS int) AS http_status"),
@@ -57,6 +53,52 @@ def _responses_in(files: DataFrame, scope: Scope | None) -> DataFrame:
     return responses.where(scope.may_have_state()) if scope else responses
 
 
+def read_large_responses(
+    spark: SparkSession,
+    root: str,
+    years: Collection[int] | None = None,
+    range_bytes: int = RANGE_BYTES,
+    variable: str = RENT_VARIABLE,
+) -> DataFrame:
+    """The data rows of ``<root>/year=YYYY/*.json``, with every file split between many tasks.
+
+    Each has its ``year``, its ``row_no`` from 1, and the raw cells ``name``, ``value``, ``state``, ``county``
+    and ``tract``, found by its file's own header. A ``state`` tag in the file's name goes before that cell.
+    A file that is malformed, is ragged or lacks a needed field is an error that names it.
+    """
+    if not (folders := _year_folders(spark, root, years)):
+        raise InputError(f"{root} has no folder for any of the wanted years")
+    listing = list_files(spark, folders)
+    files = listing.files.where("name ILIKE '%.json'")
+    elements = array_elements(files.selectExpr(*WHOLE_FILE), listing.uri, range_bytes)
+    lines, seen = materialize_and_measure(
+        elements.select("path", "position", complete_json("element", "array<string>").alias("cells")),
+        fault="min(IF(cells IS NULL, concat(path, ' is malformed in row ', position), NULL))",
+    )
+    if seen["fault"]:
+        raise InputError(seen["fault"])
+
+    fields = {"name": "NAME", "value": variable, "state": "state", "county": "county", "tract": "tract"}
+    widths = lines.groupBy("path").agg(F.expr("min(size(cells)) < max(size(cells)) AS is_ragged"))
+    headers, seen = materialize_and_measure(
+        files.select("path", F.expr(_YEAR), landing.state_tag().alias("tagged_state"))
+        .join(widths, "path", "left")
+        .join(lines.where("position = 0"), "path", "left")
+        .withColumns({f"{field}_at": F.array_position("cells", name).cast("int") for field, name in fields.items()})
+        .drop("position", "cells"),
+        n_files="count(*)",
+        fault=f"""min(path || CASE WHEN is_ragged THEN ' has rows of unequal length'
+            WHEN nvl(least(value_at, county_at, tract_at), 0) = 0
+            THEN ' has no header that names {variable}, county and tract' END)""",
+    )
+    if seen["fault"]:
+        raise InputError(seen["fault"])
+    cells = (f"get(cells, {field}_at - 1) AS {field}" for field in fields)
+    rows = lines.where("position > 0").join(broadcast_if_small(headers, seen["n_files"]), "path")
+    named = rows.selectExpr("year", "position AS row_no", "tagged_state", *cells)
+    return named.withColumn("state", F.coalesce("tagged_state", "state")).drop("tagged_state")
+
+
 def parse_responses(
     responses: DataFrame, variable: str = RENT_VARIABLE, extra_fields: Mapping[str, str] | None = None
 ) -> DataFrame:

@@ -45,10 +45,6 @@ class Files:
     def size(self, path: str) -> int:
         return self._system.getFileStatus(self._path(path)).getLen()
 
-    def file_count(self, folder: str) -> int:
-        """How many files lie anywhere below a folder. No listing is kept, and HDFS needs none."""
-        return self._system.getContentSummary(self._path(folder)).getFileCount()
-
     def remove_own_folder(self, folder: str) -> None:
         """Remove a scratch folder that this run named and wrote itself."""
         self._system.delete(self._path(folder), True)
