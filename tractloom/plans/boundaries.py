@@ -44,6 +44,26 @@ def scan_shapefiles(spark: SparkSession, archives_dir: str) -> DataFrame:
     return records.select("archive_id", "record_no", *ATTRIBUTES, ring_sizes().alias("ring_sizes"), *bounds())
 
 
+@releasing_steps()
+def ingest_declared_shapefiles(spark: SparkSession, archives_dir: str, out: str | None = None) -> DataFrame:
+    """Load shapefiles from different producers into the one table ``tracts``, and describe each record.
+
+    Each archive is read as its own ``.cpg`` and ``.prj`` say; without them, as UTF-8 and EPSG:4269. The
+    table has all attributes, outlines in EPSG:4269, and the ``encoding`` and ``source_srid`` applied. Every
+    download counts, superseded ones too. An archive that is damaged, or whose encoding or coordinate
+    system is not recognised, gives no rows and goes to ``rejected_archives``, whose ``problem`` names it.
+    """
+    decoded, store = _decode(read_archive_files(spark, archives_dir), None), open_store(spark, out, "declared")
+    side_by_side(
+        spark,
+        lambda: store.replace("tracts", archive_records(decoded)),
+        lambda: store.replace("rejected_archives", archive_reports(decoded).where("verdict != 'readable'")),
+    )
+    store.commit()
+    described = ("archive_id", "record_no", "encoding", "source_srid", "geoid", "namelsad")
+    return store.read("tracts").select(*described, vertex_count().alias("n_vertices"), *bounds())
+
+
 @releasing_steps()
 def refresh_boundaries(
     archives: DataFrame, store: Store, strict: bool = False, counties: Sequence[str] | None = None

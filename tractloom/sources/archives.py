@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractloom.functions.geometry import POLYGONS_TYPE, with_srid
-from tractloom.functions.projection import NAD83
+from tractloom.functions.projection import NAD83, PLANE, to_lonlat
 from tractloom.operators.rings import polygons_to_arrow
 from tractloom.operators.versions import newest
 from tractloom.sources import landing
-from tractloom.sources.shapefile import declared_encoding, read_attributes, read_shapes, unsupported_system
+from tractloom.sources.declarations import UnknownEncoding, UnknownSystem, declared_encoding, declared_srid
+from tractloom.sources.shapefile import read_attributes, read_shapes
 
 # The attributes of a tract shapefile; the .dbf names them in capitals.
 ATTRIBUTES = (
@@ -29,9 +30,12 @@ ATTRIBUTES = (
 
 _ARCHIVE_COLUMNS = ("archive_id", "file_name", "state", "fetched_at")
 _REPORT_COLUMNS = ("sheet", "verdict", "problem", "n_records", "n_null_shapes", "n_wanted")
-_DECODED_SCHEMA = f"""archive_id bigint, file_name string, state string, fetched_at timestamp,
-    sheet string, verdict string, problem string, n_records int, n_null_shapes int, n_wanted int, record_no int,
+# A decoded record: what its layer declared, its number from 1, and its content as it stands in the files.
+RECORD_COLUMNS = ("encoding", "source_srid", "record_no", *ATTRIBUTES, "polygons")
+RECORD_SCHEMA = f"""encoding string, source_srid int, record_no int,
     {', '.join(f'{name} string' for name in ATTRIBUTES)}, polygons {POLYGONS_TYPE}"""
+_DECODED_SCHEMA = f"""archive_id bigint, file_name string, state string, fetched_at timestamp,
+    sheet string, verdict string, problem string, n_records int, n_null_shapes int, n_wanted int, {RECORD_SCHEMA}"""
 _RECORDS_PER_BATCH = 10_000
 _ZIP_FAULTS = (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError, ValueError)
 
@@ -80,7 +84,7 @@ def decode_archives(archives: DataFrame, counties: Collection[str] | None = None
     """Decode each archive once, into a report row and one row per record of its first layer.
 
     Take the result apart with ``archive_reports`` and ``archive_records``. Damaged content is
-    reported, never raised, and so is a layer whose ``.prj`` declares anything but degrees. With
+    reported, never raised, and so is a layer that declares an unknown encoding or system. With
     ``counties``, the records of other counties are left out, and ``n_wanted`` counts the rest.
 
     Where an archive's state is unknown, each record gives its own, and the first one's is part of the
@@ -97,16 +101,23 @@ def archive_reports(decoded: DataFrame) -> DataFrame:
 
 
 def archive_records(decoded: DataFrame, srid: int = NAD83) -> DataFrame:
-    """The records of readable archives, with their attributes and a geometry declared as ``srid``."""
-    areas = {name: F.expr(f"try_cast(try_cast({name} AS decimal(38, 0)) AS bigint)") for name in ("aland", "awater")}
+    """The records of readable archives, with their attributes and a geometry in degrees, declared as ``srid``."""
     return (
-        decoded.where("record_no > 0")
-        .withColumns({**areas, "geometry": with_srid("polygons", srid)})
+        typed_records(decoded.where("record_no > 0"), srid)
         .withColumn("state", F.expr("coalesce(state, statefp, left(geoid, 2))"))
-        .select("archive_id", "file_name", "sheet", "state", "record_no", *ATTRIBUTES, "geometry")
+        .select("archive_id", "file_name", "sheet", "state", *RECORD_COLUMNS[:-1], "geometry")
     )
 
 
+def typed_records(records: DataFrame, srid: int = NAD83) -> DataFrame:
+    """Make numbers of the areas, and replace ``polygons`` by a ``geometry`` in degrees, converting those in feet."""
+    areas = {name: F.expr(f"try_cast(try_cast({name} AS decimal(38, 0)) AS bigint)") for name in ("aland", "awater")}
+    unprojected = to_lonlat(f"named_struct('srid', {PLANE}, 'polygons', polygons)")["polygons"]
+    in_degrees = F.when(F.col("source_srid") == PLANE, unprojected).otherwise(F.col("polygons"))
+    converted = records.withColumns({**areas, "polygons": in_degrees})
+    return converted.withColumn("geometry", with_srid("polygons", srid)).drop("polygons")
+
+
 def newest_readable(reports: DataFrame) -> DataFrame:
     """The report of the archive to load for each sheet. A bad download never hides a good one."""
     return newest(reports.where("verdict = 'readable'"), ["sheet"], "fetched_at", "archive_id")
@@ -118,6 +129,8 @@ class _Layer:
     problem: str | None = None
     shapes: list = field(default_factory=list)
     attributes: list = field(default_factory=lambda: [[] for _ in ATTRIBUTES])
+    encoding: str | None = None
+    srid: int | None = None
 
     def column(self, name: str) -> list:
         return self.attributes[ATTRIBUTES.index(name)]
@@ -150,24 +163,23 @@ def _first_layer(names: Collection[str], read: Callable[[str], bytes]) -> _Layer
     if dbf not in names:
         return _Layer("no_dbf", f"{dbf} is missing")
 
-    def declaration(suffix: str) -> str:
+    def declaration(suffix: str) -> bytes:
         name = shp.removesuffix(".shp") + suffix
-        try:
-            return read(name).decode("latin-1") if name in names else ""
-        except _ZIP_FAULTS:
-            return ""
-
-    if (system := unsupported_system(declaration(".prj"))) is not None:
-        return _Layer("other_system", f"{shp} is in {system}, not in NAD83 or WGS84 degrees")
-    encoding = declared_encoding(declaration(".cpg"))
+        return read(name) if name in names else b""
+
     try:
+        srid, encoding = declared_srid(declaration(".prj")), declared_encoding(declaration(".cpg"))
         shapes = read_shapes(read(shp))
         attributes = read_attributes(read(dbf), [name.upper() for name in ATTRIBUTES], encoding)
+    except UnknownSystem as system:
+        return _Layer("other_system", f"{shp} is in {system}, not in NAD83 or WGS84 degrees or in EPSG:{PLANE}")
+    except UnknownEncoding as name:
+        return _Layer("other_encoding", f"{dbf} is encoded as {name}, which is no known code page")
     except (struct.error, *_ZIP_FAULTS) as fault:
         return _Layer("bad_records", f"{shp} cannot be decoded: {fault}")
     if len(shapes) != len(attributes[0]):
         return _Layer("bad_records", f"{shp} has {len(shapes)} records and {dbf} {len(attributes[0])}")
-    return _Layer("readable", None, shapes, attributes)
+    return _Layer("readable", None, shapes, attributes, encoding, srid)
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch], counties: Collection[str] | None) -> Iterator[pa.RecordBatch]:
@@ -193,11 +205,11 @@ def _decoded_rows(
         wanted = [i for i, county in enumerate(layer.column("countyfp")) if counties is None or county in counties]
         report = layer.report(archives["file_name"][position].as_py(), archives["state"][position].as_py())
         sources += [position] * (len(wanted) + 1)
-        reports += [(*report, len(wanted))] * (len(wanted) + 1)
+        reports += [(*report, len(wanted), layer.encoding, layer.srid)] * (len(wanted) + 1)
         record_nos += [0, *(i + 1 for i in wanted)]
         for column, values in zip([shapes, *attributes], [layer.shapes, *layer.attributes]):
             column += [None, *(values[i] for i in wanted)]
-    report_types = (pa.string(), pa.string(), pa.string(), pa.int32(), pa.int32(), pa.int32())
+    report_types = (pa.string(), pa.string(), pa.string(), pa.int32(), pa.int32(), pa.int32(), pa.string(), pa.int32())
     columns = [
         *archives.select(_ARCHIVE_COLUMNS).take(sources).columns,
         *(pa.array(values, kind) for values, kind in zip(zip(*reports), report_types)),
@@ -205,5 +217,4 @@ def _decoded_rows(
         *(pa.array(values, pa.string()) for values in attributes),
         polygons_to_arrow(shapes),
     ]
-    names = [*_ARCHIVE_COLUMNS, *_REPORT_COLUMNS, "record_no", *ATTRIBUTES, "polygons"]
-    return pa.RecordBatch.from_arrays(columns, names)
+    return pa.RecordBatch.from_arrays(columns, [*_ARCHIVE_COLUMNS, *_REPORT_COLUMNS, *RECORD_COLUMNS])

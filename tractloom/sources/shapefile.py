@@ -2,43 +2,47 @@
 
 from __future__ import annotations
 
-import codecs
-import re
 import struct
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 
-from tractloom.functions.projection import SEMI_MAJOR_AXIS_M
 from tractloom.operators.rings import Polygons, signed_area
 
 _FILE_CODE = 9994
-_HEADER_BYTES = 100
+HEADER_BYTES = 100
 _NULL_SHAPE = 0
 # Polygon, PolygonZ and PolygonM records all begin with the same plane coordinates.
 _POLYGON_SHAPES = (5, 15, 25)
 
 
+def stated_length(header: bytes, file_size: int, suffix: str) -> int:
+    """The length in bytes that a ``.shp`` or ``.shx`` header states, if the file is that long."""
+    code, length_in_words = struct.unpack_from(">i20xi", header)
+    if code != _FILE_CODE or not HEADER_BYTES <= 2 * length_in_words <= file_size:
+        raise ValueError(f"the {suffix} header is wrong or the file is cut off")
+    return 2 * length_in_words
+
+
 def read_shapes(shp: bytes) -> list[Polygons | None]:
     """The polygons of each ``.shp`` record, None for a null shape.
 
     Raises ``ValueError`` or ``struct.error`` if the file is damaged.
     """
-    code, length_in_words = struct.unpack_from(">i20xi", shp)
-    file_end = 2 * length_in_words
-    if code != _FILE_CODE or not _HEADER_BYTES <= file_end <= len(shp):
-        raise ValueError("the .shp header is wrong or the file is cut off")
-    shapes, offset, content = [], _HEADER_BYTES, memoryview(shp)
+    file_end = stated_length(shp, len(shp), ".shp")
+    shapes, offset, content = [], HEADER_BYTES, memoryview(shp)
     while offset < file_end:
         start = offset + 8
         offset = start + 2 * struct.unpack_from(">I", shp, start - 4)[0]
         if offset > file_end:
             raise ValueError("a .shp record is cut off")
-        shapes.append(_read_shape(content[start:offset]))
+        shapes.append(read_shape(content[start:offset]))
     return shapes
 
 
-def _read_shape(record: memoryview) -> Polygons | None:
+def read_shape(record: memoryview) -> Polygons | None:
+    """The polygons of one record, given without its eight bytes of number and length."""
     (kind,) = struct.unpack_from("<i", record)
     if kind == _NULL_SHAPE:
         return None
@@ -76,44 +80,41 @@ def _encloses(shell: np.ndarray, hole: np.ndarray) -> bool:
     return True
 
 
+@dataclass(frozen=True)
+class AttributeLayout:
+    """Where a ``.dbf`` has its equally long records, and where each field lies in a record."""
+
+    n_records: int
+    first: int
+    record_size: int
+    spans: dict[str, tuple[int, int]]
+
+    @classmethod
+    def of(cls, header: bytes, file_size: int) -> AttributeLayout:
+        """Raises ``ValueError`` or ``struct.error`` if the file is damaged."""
+        n_records, first, record_size = struct.unpack_from("<4xIHH", header)
+        spans, used = {}, 1
+        for descriptor in range(32, first - 32, 32):
+            name, width = struct.unpack_from("<11s5xB", header, descriptor)
+            if name.startswith(b"\r"):
+                break
+            spans.setdefault(name.partition(b"\0")[0].decode("latin-1"), (used, used + width))
+            used += width
+        if used > record_size or first + n_records * record_size > file_size:
+            raise ValueError("the .dbf header is wrong or the file is cut off")
+        return cls(n_records, first, record_size, spans)
+
+    def texts(self, content: bytes, records: Iterable[int], name: str, encoding: str) -> list[str | None]:
+        """One field of the records that begin at the given bytes. Blanks and absent fields are None."""
+        start, stop = self.spans.get(name, (0, 0))
+        return [content[at + start : at + stop].strip(b" \0").decode(encoding) or None for at in records]
+
+
 def read_attributes(dbf: bytes, names: Sequence[str], encoding: str = "utf-8") -> list[list[str | None]]:
-    """One list of texts per wanted field of a ``.dbf``. Blanks and absent fields are None.
+    """One list of texts per wanted field of a whole ``.dbf``.
 
     Raises ``ValueError`` or ``struct.error`` if the file is damaged.
     """
-    n_records, first, record_size = struct.unpack_from("<4xIHH", dbf)
-    spans, used = {}, 1
-    for descriptor in range(32, first - 32, 32):
-        name, width = struct.unpack_from("<11s5xB", dbf, descriptor)
-        if name.startswith(b"\r"):
-            break
-        spans.setdefault(name.partition(b"\0")[0].decode(), (used, used + width))
-        used += width
-    end = first + n_records * record_size
-    if used > record_size or end > len(dbf):
-        raise ValueError("the .dbf header is wrong or the file is cut off")
-    records = range(first, end, record_size)
-    return [
-        [dbf[at + start : at + stop].strip(b" \0").decode(encoding) or None for at in records]
-        for start, stop in (spans.get(name, (0, 0)) for name in names)
-    ]
-
-
-def declared_encoding(cpg: str) -> str:
-    """The text encoding that a ``.cpg`` file names, by name or code page; UTF-8 if it names none."""
-    name = re.sub(r"^(ansi|oem)\s*", "", cpg.strip().lower())
-    name = re.sub(r"^(\d+)$", r"cp\1", re.sub(r"^8859-?(\d+)$", r"iso8859-\1", name))
-    try:
-        return codecs.lookup(name).name
-    except (LookupError, ValueError):
-        return "utf-8"
-
-
-def unsupported_system(prj: str) -> str | None:
-    """The name of the coordinate system in a ``.prj`` file, unless that is in NAD83 or WGS84 degrees."""
-    declared = re.search(r'\b(PROJ|GEOG|GEOD|GEOC)CR?S\s*\[\s*"([^"]*)"', prj)
-    if not declared:
-        return None
-    axis = re.search(r'(?:SPHEROID|ELLIPSOID)\s*\[\s*"[^"]*"\s*,\s*(\d+)', prj)
-    in_degrees = declared[1] in ("GEOG", "GEOD") and (not axis or int(axis[1]) == SEMI_MAJOR_AXIS_M)
-    return None if in_degrees else declared[2]
+    layout = AttributeLayout.of(dbf, len(dbf))
+    records = range(layout.first, layout.first + layout.n_records * layout.record_size, layout.record_size)
+    return [layout.texts(dbf, records, name, encoding) for name in names]
