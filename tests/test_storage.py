@@ -143,7 +143,7 @@ def test_collection_is_valid_geojson_in_degrees(spark, tmp_path):
 @pytest.mark.parametrize("is_mounted", [True, False])
 def test_features_keep_their_order_across_parts_and_splits(spark, settings, tmp_path, monkeypatch, is_mounted):
     monkeypatch.setattr(Files, "is_mounted", lambda _: is_mounted)
-    monkeypatch.setattr("tractloom.sinks.geojson._BUFFER_BYTES", 7)
+    monkeypatch.setattr("tractloom.sinks.collections.PART_BYTES", 5003)
     settings({"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     target = str(tmp_path / "map.geojson")
     write_collection(

@@ -86,16 +86,28 @@ class ZonePanel:
 
 
 def zone_panel(
-    observations: DataFrame, crosswalk: DataFrame, zones: DataFrame, index: PriceIndex, years: Sequence[int]
+    observations: DataFrame,
+    crosswalk: DataFrame,
+    zones: DataFrame,
+    index: PriceIndex,
+    years: Sequence[int],
+    keys: Sequence[str] = ZONE_KEYS,
 ) -> ZonePanel:
     """Roll ``(geoid, year, rent)`` up to whole base-year dollars on every zone row.
 
     Fails, naming them, if the index lacks any of ``years`` for which a zone has an observation.
     """
+    return panel_of_medians(zone_medians(observations, crosswalk, keys), zones, index, years, keys)
+
+
+def panel_of_medians(
+    medians: DataFrame, zones: DataFrame, index: PriceIndex, years: Sequence[int], keys: Sequence[str] = ZONE_KEYS
+) -> ZonePanel:
+    """The second half of ``zone_panel``, from each zone and year's ``median`` in that year's dollars."""
     years = sorted(set(years))
     columns = [f"rent_{year}" for year in years]
     cells = (F.expr(f"max(median) FILTER (WHERE year = {year:d}) AS rent_{year}") for year in years)
-    per_zone = zone_medians(observations, crosswalk).groupBy(*ZONE_KEYS)
+    per_zone = medians.groupBy(*keys)
     # Against a stored table, unlike an aggregate, Spark can split a code that stands on many rows.
     nominal, seen = materialize_and_measure(
         per_zone.agg(*cells, F.collect_list("year").alias("observed")),
@@ -107,7 +119,7 @@ def zone_panel(
     index.require(observed)
     real = {f"rent_{year}": F.col(f"rent_{year}") * index.factor(year) for year in observed}
     return ZonePanel(
-        zones=attach_panel(zones, nominal.drop("observed").withColumns(real)),
+        zones=attach_panel(zones, nominal.drop("observed").withColumns(real), keys),
         n_zone_years=seen["n_zone_years"],
         empty_columns=[column for column, n_zones in zip(columns, seen["n_valued"]) if not n_zones],
     )

@@ -16,9 +16,10 @@ from tractloom.operators.crosswalk import (
     zone_coverage,
 )
 from tractloom.operators.panel import ZONE_KEYS, zone_medians
+from tractloom.operators.redrawing import rents_of_successors
 from tractloom.operators.skew import join_groups
 from tractloom.plans.inputs import load_index, read_estimates, read_real_rents, read_rents
-from tractloom.scope import NATION, REDRAWING_YEAR, Scope
+from tractloom.scope import NATION, Scope
 from tractloom.sources.tables import read_table
 from tractloom.storage.scratch import materialize, releasing_steps
 from tractloom.storage.store import publish
@@ -111,21 +112,7 @@ def harmonized_tract_rents(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Before the redrawing, a tract's rent is the mean of its predecessors', weighted by shared land.
     """
-    changes = read_table(spark, data_dir, "tract_changes")
-    predecessors = changes.where("shared_land > 0").selectExpr(
-        "old_geoid AS geoid", "true AS is_early", "new_geoid AS target", "double(shared_land) AS weight"
-    )
-    themselves = changes.select("new_geoid").distinct().selectExpr("new_geoid", "false", "new_geoid", "1D")
-    # Rounding must not carry a mean of equal rents past them.
-    mean = "least(greatest(sum(rent * weight) / sum(weight), min(rent)), max(rent))"
-    return (
-        read_rents(spark, data_dir)
-        .withColumn("is_early", F.expr(f"year < {REDRAWING_YEAR}"))
-        .join(predecessors.union(themselves), ["geoid", "is_early"])
-        .groupBy("target", "year")
-        .agg(F.expr("count(*) AS n_sources"), F.expr(f"{mean} AS rent"))
-        .withColumnRenamed("target", "geoid")
-    )
+    return rents_of_successors(read_rents(spark, data_dir), read_table(spark, data_dir, "tract_changes"))
 
 
 @releasing_steps()

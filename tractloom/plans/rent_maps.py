@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,12 +23,13 @@ from tractloom.operators.estimates import current_rents
 from tractloom.operators.outlines import fingerprint_of
 from tractloom.operators.panel import ZONE_KEYS, ZonePanel, zone_panel
 from tractloom.operators.prices import PriceIndex
+from tractloom.operators.redrawing import on_todays_tracts
 from tractloom.parallel import side_by_side
 from tractloom.plans.boundaries import refresh_boundaries, stored_tracts
 from tractloom.plans.history import load_observations, scoped_observations
 from tractloom.plans.zones import read_zones
 from tractloom.scope import CITY, NATION, Scope
-from tractloom.sinks.geojson import write_collection, write_feature_lines
+from tractloom.sinks.geojson import collection_target, write_collection, write_feature_lines
 from tractloom.sources.archives import (
     archive_records,
     archive_reports,
@@ -45,6 +46,7 @@ from tractloom.storage.store import Store
 log = logging.getLogger(__name__)
 
 _ESTIMATE_COLUMNS = ("estimate_id", "year", "state", "county", "tract", "rent", "fetched_at")
+_CHANGE_COLUMNS = ("old_geoid", "new_geoid", "shared_land")
 
 
 @dataclass(frozen=True)
@@ -56,6 +58,30 @@ class MapRun:
     paths: list[str]
 
 
+@dataclass(frozen=True)
+class MapInputs:
+    """A scope's current positive ``(geoid, year, rent)``, its ``(geoid, geometry)``, and the price index."""
+
+    rents: DataFrame
+    tracts: DataFrame
+    index: PriceIndex
+
+    @classmethod
+    def of_tables(cls, spark: SparkSession, data_dir: str, scope: Scope, tracts_path: str | None = None) -> MapInputs:
+        """Read them from ``data_dir``, or the tracts from a path of their own, checking each table's schema."""
+
+        def checked(name: str, *columns: str, path: str | None = None) -> DataFrame:
+            return read_checked(spark, path or table_path(data_dir, name), name, columns)
+
+        estimates = checked("survey_estimates", *_ESTIMATE_COLUMNS)
+        tracts = checked("tract_shapes", "geoid", "statefp", "countyfp", "geometry", path=tracts_path)
+        return cls(
+            current_rents(estimates.where(scope.has_place()), scope.years).select("geoid", "year", "rent"),
+            tracts.where(scope.has_place("statefp", "countyfp")).select("geoid", "geometry"),
+            PriceIndex.from_table(checked("price_index", "year", "cpi"), scope.base_year),
+        )
+
+
 @releasing_steps()
 def run_tract_map(
     spark: SparkSession,
@@ -74,6 +100,7 @@ def run_tract_map(
     quarantined in ``work_dir``, by default ``<out_path>.work``; with ``strict`` they stop the run.
     A rerun gives what a first run would, but decodes only the archives that are new.
     """
+    collection_target(spark, out_path)
     index = read_price_index(spark, index_file, scope.base_year)
     work_dir = work_dir or f"{out_path}.work"
     history, boundaries = (Store(spark, f"{work_dir}/{name}") for name in ("history", "boundaries"))
@@ -107,26 +134,49 @@ def run_zone_map(
     crosswalk is kept in ``work_dir``, by default ``<out_path>.work``, and reused while tracts and zones
     stay the same.
     """
+    collection_target(spark, out_path)
+    inputs = MapInputs.of_tables(spark, data_dir, scope)
+    zones = read_zones(spark, zones_path or table_path(data_dir, "zone_shapes"), ["zone_id", *ZONE_KEYS, "geometry"])
+    work_dir = work_dir or f"{out_path}.work"
+    panel, counts = _roll_up(inputs, zones, scope, work_dir)
+    return _publish_collection(panel, work_dir, out_path, ["zone_id"], counts)
 
-    def checked(name: str, *columns: str) -> DataFrame:
-        return read_checked(spark, table_path(data_dir, name), name, columns)
 
-    estimates = checked("survey_estimates", *_ESTIMATE_COLUMNS)
-    tracts = checked("tract_shapes", "geoid", "statefp", "countyfp", "geometry")
-    zones = read_zones(spark, zones_path or table_path(data_dir, "zone_shapes"), ["zone_id", *ZONE_KEYS, "geometry"])
-    index = PriceIndex.from_table(checked("price_index", "year", "cpi"), scope.base_year)
+@releasing_steps()
+def run_harmonized_map(
+    spark: SparkSession,
+    data_dir: str,
+    out_path: str,
+    scope: Scope = NATION,
+    zones_path: str | None = None,
+    work_dir: str | None = None,
+) -> MapRun:
+    """Like ``run_zone_map``, but with the rents from before 2020 first carried onto today's tracts.
 
+    Zones are matched with today's outlines, so the plain map loses every tract that was split or merged
+    from its earlier years. Here such a tract has the land-weighted mean of its predecessors. Features
+    also carry their ``layer``, and a property for every year.
+    """
+    collection_target(spark, out_path)
+    inputs = MapInputs.of_tables(spark, data_dir, scope)
+    columns = ["zone_id", "layer", *ZONE_KEYS, "geometry"]
+    zones = read_zones(spark, zones_path or table_path(data_dir, "zone_shapes"), columns)
+    changes = read_checked(spark, table_path(data_dir, "tract_changes"), "tract_changes", _CHANGE_COLUMNS)
+    carried = replace(inputs, rents=on_todays_tracts(materialize(inputs.rents), changes))
     work_dir = work_dir or f"{out_path}.work"
-    boundaries = Store(spark, f"{work_dir}/boundaries")
-    tracts = tracts.where(scope.has_place("statefp", "countyfp"))
-    current = current_rents(estimates.where(scope.has_place()), scope.years).select("geoid", "year", "rent")
+    panel, counts = _roll_up(carried, zones, scope, work_dir)
+    return _publish_collection(replace(panel, empty_columns=[]), work_dir, out_path, ["zone_id"], counts)
+
+
+def _roll_up(inputs: MapInputs, zones: DataFrame, scope: Scope, work_dir: str) -> tuple[ZonePanel, dict[str, int]]:
+    boundaries = Store(zones.sparkSession, f"{work_dir}/boundaries")
     (rents, counts), n_crosswalk = side_by_side(
-        spark,
-        lambda: materialize_and_measure(current, observations="count(*)"),
-        lambda: _update_crosswalk(boundaries, tracts, zones),
+        zones.sparkSession,
+        lambda: materialize_and_measure(inputs.rents, observations="count(*)"),
+        lambda: _update_crosswalk(boundaries, inputs.tracts, zones),
     )
-    panel = zone_panel(rents, boundaries.read("crosswalk"), zones, index, scope.years)
-    return _publish_collection(panel, work_dir, out_path, ["zone_id"], {**counts, "crosswalk": n_crosswalk})
+    panel = zone_panel(rents, boundaries.read("crosswalk"), zones, inputs.index, scope.years)
+    return panel, {**counts, "crosswalk": n_crosswalk}
 
 
 @releasing_steps()
@@ -172,7 +222,7 @@ def run_nationwide_map(
     n_zones = published.replace("zone_rents", panel.zones)
     write_feature_lines(published.read("zone_rents"), published, "features", by="layer")
     counts = {"observations": n_observations, **linked, "zone_years": panel.n_zone_years, "zones": n_zones}
-    return _finish(published, counts, published.folders("features"))
+    return finish_run(published, counts, published.folders("features"))
 
 
 def _update_crosswalk(store: Store, tracts: DataFrame, zones: DataFrame | None = None) -> int:
@@ -192,10 +242,11 @@ def _publish_collection(
     store = Store(panel.zones.sparkSession, f"{work_dir}/map")
     n_zones = store.replace("zone_rents", panel.zones)
     write_collection(store.read("zone_rents").drop(*panel.empty_columns), out_path, order_by)
-    return _finish(store, {**counts, "zone_years": panel.n_zone_years, "zones": n_zones}, [out_path])
+    return finish_run(store, {**counts, "zone_years": panel.n_zone_years, "zones": n_zones}, [out_path])
 
 
-def _finish(store: Store, counts: dict[str, int], paths: list[str]) -> MapRun:
+def finish_run(store: Store, counts: dict[str, int], paths: list[str]) -> MapRun:
+    """Commit the store, with its table ``zone_rents``, and report the size of each stage."""
     store.commit(row_counts=counts)
     for stage, n_rows in counts.items():
         log.log(logging.INFO if n_rows else logging.WARNING, "%s: %d rows", stage, n_rows)
@@ -208,6 +259,14 @@ def neighborhood_rent_map(spark: SparkSession, data_dir: str, out: str | None =
     return run_zone_map(spark, data_dir, f"{folder}/zones.geojson", scope).zones.drop("geometry")
 
 
+def harmonized_zone_rent_map(
+    spark: SparkSession, data_dir: str, out: str | None = None, scope: Scope = NATION
+) -> DataFrame:
+    """Write ``<out>/zones.geojson`` with ``run_harmonized_map``, and return every zone's yearly rents."""
+    folder = out or new_folder(spark, "harmonized-map")
+    return run_harmonized_map(spark, data_dir, f"{folder}/zones.geojson", scope).zones.drop("geometry")
+
+
 def stage_row_counts(spark: SparkSession, data_dir: str, scope: Scope = CITY) -> DataFrame:
     """A dry run of the tract map that counts each stage's rows, so that silent losses show."""
     responses = read_table(spark, data_dir, "survey_responses").where(scope.has_year() & scope.has_state())

@@ -1,33 +1,35 @@
-"""GeoJSON output in EPSG:4326: folders of feature lines, or one FeatureCollection file."""
+"""GeoJSON output in EPSG:4326: folders of feature lines, or FeatureCollection files."""
 
 from __future__ import annotations
 
-import os
+import posixpath
+import uuid
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tractloom.errors import InputError
 from tractloom.functions.projection import to_lonlat
+from tractloom.sinks.collections import LINE_END, upload_all, upload_in_parts
+from tractloom.sinks.uploads import Uploader, uploader_for
 from tractloom.storage.files import Files
-from tractloom.storage.scratch import releasing_steps, step_folder
+from tractloom.storage.scratch import materialize_and_measure, releasing_steps, step_folder
 from tractloom.storage.store import Store
 
-_OPENING = b'{"type":"FeatureCollection","features":[\n'
-_CLOSING = b"]}\n"
-_BUFFER_BYTES = 8 << 20
 
-
-def encode_features(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def encode_features(rows: DataFrame, keep: Sequence[str] = (), unlisted: Sequence[str] = ()) -> DataFrame:
     """Each row as a one-line ``feature``, beside the ``keep`` columns.
 
-    All columns but ``geometry`` become properties, with explicit nulls. One polygon is written as
-    a Polygon, several as a MultiPolygon, and an absent outline as a null geometry.
+    All columns but ``geometry`` and the ``unlisted`` become properties, with explicit nulls. One polygon
+    is written as a Polygon, several as a MultiPolygon, and an absent outline as a null geometry.
     """
-    properties = ", ".join(f"`{column}`" for column in rows.columns if column != "geometry")
+    properties = ", ".join(f"`{column}`" for column in rows.columns if column not in ("geometry", *unlisted))
     geometry = """CASE
         WHEN geometry IS NULL THEN 'null'
         WHEN size(geometry.polygons) = 1
@@ -55,6 +57,12 @@ def write_feature_lines(rows: DataFrame, store: Store, name: str, by: str | None
     return store.replace(name, _lines(rows, [by] if by else []), by, file_format="text")
 
 
+def collection_target(spark: SparkSession, path: str) -> tuple[Uploader, str]:
+    """The uploader and name for one file. A job calls this first, to fail before its work if there is none."""
+    folder, name = posixpath.split(path)
+    return uploader_for(spark, folder or "."), name
+
+
 @releasing_steps()
 def write_collection(rows: DataFrame, path: str, order_by: Sequence[str]) -> None:
     """Write one ordered FeatureCollection file, which replaces an earlier one only once it is complete."""
@@ -64,46 +72,45 @@ def write_collection(rows: DataFrame, path: str, order_by: Sequence[str]) -> Non
 
 
 def assemble_collection(spark: SparkSession, folder: str, path: str) -> None:
-    """Make one FeatureCollection of a folder of feature lines, with one task per part file.
+    """Make one FeatureCollection of a folder of feature lines, on a mount, on HDFS or in an object store."""
+    staged, (uploader, name) = Files(spark, folder), collection_target(spark, path)
+    files = sorted(staged.names(folder), key=lambda file: int(file.split("-")[1]))
+    stretches = [(file, 0, size) for file in files if (size := staged.size(f"{folder}/{file}"))]
+    upload_in_parts(spark, {name: stretches}, staged.qualified(folder), uploader)
+
 
-    On a mounted file system, each task writes at its own offset of the file. On one that can
-    concatenate, such as HDFS, each writes a file of its own, and the file system then unites those.
+@releasing_steps()
+def write_collections(rows: DataFrame, name: str, order_by: Sequence[str], uploader: Uploader) -> int:
+    """Write an ordered FeatureCollection for each file name in the column ``name``. Returns how many.
+
+    One sort spreads the rows evenly, so a large collection is shared by many tasks and small ones share a
+    task. The number of Spark jobs does not depend on that of the files. ``rows`` should be a stored table.
     """
-    source, target = Files(spark, folder), Files(spark, path)
-    in_place = target.is_mounted()
-    if not in_place and not target.can_concatenate(path):
-        raise InputError(f"many tasks cannot write the one file {path}; write feature lines there instead")
-    names = sorted(source.names(folder), key=lambda name: int(name.split("-")[1]))
-    sizes = {name: size for name in names if (size := source.size(f"{folder}/{name}"))}
-    if not sizes:
-        with target.publishing(path) as stream:
-            stream.write(_OPENING + _CLOSING)
-        return
-    with target.drafting(path) as draft:
-        uris = source.qualified(folder), target.qualified(draft)
-        place = partial(_place_parts, uris=uris, sizes=sizes, in_place=in_place)
-        spark.range(len(sizes), numPartitions=len(sizes)).mapInArrow(place, "id long").collect()
-        if not in_place:
-            target.concatenate(draft, [f"{draft}-{number}" for number in range(len(sizes))])
-
-
-def _place_parts(
-    batches: Iterator[pa.RecordBatch], uris: tuple[str, str], sizes: dict[str, int], in_place: bool
-) -> Iterator[pa.RecordBatch]:
-    """A repeated attempt writes the same bytes to the same place."""
-    (source, folder), (target, draft) = map(FileSystem.from_uri, uris)
-    for batch in batches:
-        for number in batch["id"].to_pylist():
-            if in_place:
-                out = open(os.open(draft, os.O_WRONLY | os.O_CREAT, 0o666), "wb")
-                out.seek(number and len(_OPENING) + sum(list(sizes.values())[:number]))
-            else:
-                out = target.open_output_stream(f"{draft}-{number}")
-            with out, source.open_input_stream(f"{folder}/{list(sizes)[number]}") as lines:
-                pending = b"" if number else _OPENING
-                while chunk := lines.read(_BUFFER_BYTES):
-                    pending = (pending + chunk).replace(b" \n", b",\n")
-                    out.write(pending[:-2])
-                    pending = pending[-2:]
-                out.write(b" \n" + _CLOSING if number == len(sizes) - 1 else pending)
-        yield batch
+    folder = step_folder(rows.sparkSession)
+    staged_uri = Files(rows.sparkSession, folder).qualified(folder)
+    features = encode_features(rows.orderBy(name, *order_by), [name], [name]).toDF("feature", "name")
+    stretches = features.mapInArrow(partial(_stage, uri=staged_uri), "name string, file string, start long, end long")
+    layouts, seen = materialize_and_measure(
+        stretches.groupBy("name").agg(
+            F.expr("sort_array(collect_list(struct(file, start, end))) AS stretches"),
+            F.expr("sum(end - start) AS n_bytes"),
+        ),
+        n_files="count(*)",
+    )
+    upload_all(layouts, staged_uri, uploader)
+    return seen["n_files"]
+
+
+def _stage(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+    """Write a task's lines to a file of this attempt's own, and say where each collection's lines lie in it."""
+    system, folder = FileSystem.from_uri(uri)
+    system.create_dir(folder)
+    file = f"{TaskContext.get().partitionId():010d}-{uuid.uuid4().hex}"
+    with system.open_output_stream(f"{folder}/{file}") as lines:
+        for batch in batches:
+            features, stretches = zip(batch["name"].to_pylist(), batch["feature"].cast(pa.binary()).to_pylist()), []
+            for name, run in groupby(features, itemgetter(0)):
+                start = lines.tell()
+                lines.write(b"".join(feature + LINE_END for _, feature in run))
+                stretches.append({"name": name, "file": file, "start": start, "end": lines.tell()})
+            yield pa.RecordBatch.from_pylist(stretches)
