@@ -104,6 +104,19 @@ def response(response_id, text, year=2020, page=0, status=200, fetched=0, state=
     return (response_id, year, state, page, status, text, day(fetched))
 
 
+def zone_file(*features) -> str:
+    """A FeatureCollection with one feature per ``(code, polygons)``, each named like its code."""
+    members = [
+        {
+            "type": "Feature",
+            "properties": {"nta_code": code, "nta_name": code},
+            "geometry": polygons and {"type": "MultiPolygon", "coordinates": polygons},
+        }
+        for code, polygons in features
+    ]
+    return json.dumps({"type": "FeatureCollection", "features": members})
+
+
 def shp_bytes(shapes) -> bytes:
     """A ``.shp`` file with one record per list of rings, written as given; None is a null shape."""
     records = b""
@@ -118,6 +131,16 @@ def shp_bytes(shapes) -> bytes:
     return struct.pack(">i20xi", 9994, 50 + len(records) // 2) + struct.pack("<ii64x", 1000, 5) + records
 
 
+def shx_bytes(shp: bytes) -> bytes:
+    """The index of a ``.shp`` file."""
+    entries, word = [], 50
+    while 2 * word < len(shp):
+        (length,) = struct.unpack_from(">4xi", shp, 2 * word)
+        entries.append(struct.pack(">ii", word, length))
+        word += 4 + length
+    return shp[:24] + struct.pack(">i", 50 + 4 * len(entries)) + shp[28:100] + b"".join(entries)
+
+
 def dbf_bytes(records: list[dict], width: int = 24) -> bytes:
     names = list(records[0]) if records else ["GEOID"]
     head = struct.pack("<B3xIHH20x", 3, len(records), 33 + 32 * len(names), 1 + width * len(names))

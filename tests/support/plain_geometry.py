@@ -6,7 +6,7 @@ import math
 from collections import defaultdict
 from fractions import Fraction
 from functools import cached_property
-from itertools import pairwise, product
+from itertools import combinations, pairwise, product
 
 
 def project(lon: float, lat: float) -> tuple[float, float]:
@@ -137,3 +137,41 @@ def components_of(nodes, neighbors: dict) -> list[set]:
             left -= front
         parts.append(part)
     return parts
+
+
+def measure_region(polygons) -> tuple[int, float, float]:
+    """The pieces, area and perimeter of what any rings enclose, by trapezoids in vertical strips.
+
+    A ring encloses what it surrounds an odd number of times, and a polygon what only its first ring does.
+    """
+    edges = [
+        ((p, r), sorted((Fraction(x), Fraction(y)) for x, y in ends))
+        for p, polygon in enumerate(polygons)
+        for r, ring in enumerate(polygon)
+        for ends in pairwise([*ring, *ring[:1]])
+    ]
+    cuts = {x for _, ends in edges for x, _ in ends}
+    cuts |= {crossing_x(one, other) for (_, one), (_, other) in combinations(edges, 2)} - {None}
+    area, perimeter, neighbors, earlier = 0, 0.0, {}, []
+    for left, right in pairwise(sorted(cuts)):
+        lines, around, borders = defaultdict(set), set(), []
+        for ring, ((x1, y1), (x2, y2)) in edges:
+            if x1 <= left and right <= x2:
+                lines[tuple(y1 + (y2 - y1) * (x - x1) / (x2 - x1) for x in (left, right))] ^= {ring}
+        for heights in sorted(lines):
+            around ^= lines[heights]
+            if bool({p for p, r in around if not r} - {p for p, r in around if r}) != len(borders) % 2:
+                borders.append(heights)
+        trapezoids = [(left, floor, roof) for floor, roof in zip(borders[::2], borders[1::2])]
+        for trapezoid in trapezoids:
+            _, floor, roof = trapezoid
+            area += (right - left) * (sum(roof) - sum(floor)) / 2
+            perimeter += sum(roof) - sum(floor) + sum(math.hypot(right - left, b - a) for a, b in (floor, roof))
+            neighbors[trapezoid] = set()
+            for other in earlier:
+                if (shared := min(roof[0], other[2][1]) - max(floor[0], other[1][1])) > 0:
+                    perimeter -= 2 * shared
+                    neighbors[trapezoid].add(other)
+                    neighbors[other].add(trapezoid)
+        earlier = trapezoids
+    return len(components_of(neighbors, neighbors)), float(area), perimeter

@@ -195,3 +195,22 @@ def fill_inward(values: dict, neighbors: dict) -> dict:
         if not any(offers.values()):
             return {key: known.get(key, (None, None)) for key in neighbors}
         known.update({key: (statistics.fmean(offered), step) for key, offered in offers.items() if offered})
+
+
+def submitted_features(data_dir: str) -> list[dict]:
+    """Each feature of the readable zone files, with its ``file_id``, ``feature_no``, properties and ``polygons``."""
+    found = []
+    for row in table_rows(data_dir, "zone_files"):
+        try:
+            document = json.loads(row["content"])
+            features = list(document["features"]) if document["type"] == "FeatureCollection" else []
+        except (TypeError, ValueError, KeyError):
+            continue
+        for number, feature in enumerate(features, start=1):
+            geometry, properties = feature.get("geometry") or {}, feature.get("properties") or {}
+            coordinates = geometry.get("coordinates") or []
+            nested = {"Polygon": [coordinates], "MultiPolygon": coordinates}.get(geometry.get("type"), [])
+            polygons = [[[point[:2] for point in ring] for ring in polygon] for polygon in nested]
+            labels = {name: properties.get(name) for name in ("nta_code", "nta_name")}
+            found.append({"file_id": row["file_id"], "feature_no": number, **labels, "polygons": polygons})
+    return found

@@ -121,3 +121,10 @@ def point_to_plane(lon: str, lat: str) -> tuple[Column, Column]:
     """One point's ``x`` and ``y`` in EPSG:2263 feet."""
     x, y = _cartesian(*_polar(lon, lat))
     return F.expr(x), F.expr(y)
+
+
+def with_evident_system(geometry: str = "geometry") -> Column:
+    """The outline, declared as EPSG:2263 feet if any position cannot be degrees, else as EPSG:4326."""
+    beyond = "v -> nanvl(abs(v[0]), 0) > 180 OR nanvl(abs(v[1]), 0) > 90"
+    in_feet = f"exists(flatten(flatten({geometry}.polygons)), {beyond})"
+    return F.col(geometry).withField("srid", F.expr(f"IF({in_feet}, {PLANE}, {WGS84})"))

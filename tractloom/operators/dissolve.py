@@ -11,23 +11,20 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractloom.errors import InputError
-from tractloom.functions.geometry import RING_TYPE, ring_area_sql, with_srid
+from tractloom.functions.geometry import ring_area_sql, with_srid
 from tractloom.functions.projection import WGS84, to_lonlat
+from tractloom.operators.assembly import inside_on_left_sql, polygons_of
 from tractloom.operators.components import connected_components
-from tractloom.operators.outlines import edges_of, edges_to_plane, upward
-from tractloom.operators.rings import nest
+from tractloom.operators.outlines import ENDS, edges_of, edges_to_plane, upward
 from tractloom.storage.scratch import materialize, materialize_and_measure
 
 # An outline is one row, and this many vertices come near the 2 GB at which Spark's rows end.
 MOST_VERTICES = 30_000_000
 
-_ENDS = ("x1", "y1", "x2", "y2")
 _IS_OUTER = "(on_left IS NULL OR on_right IS NULL)"
 
 
@@ -67,15 +64,9 @@ def dissolve(members: DataFrame, key: str) -> Union:
     )
     if seen["overlong"] is not None:
         raise InputError(f"the outline of {seen['overlong']} has over {MOST_VERTICES} vertices and cannot be one row")
-    shell_first = "transform(sort_array(collect_list(struct(-area, ring))), one -> one.ring)"
-    outlines = (
-        _rings(_in_pieces(edges.where(_IS_OUTER), pieces), key)
-        .groupBy(key, "piece")
-        .agg(F.expr(f"{shell_first} AS polygon"))
-        .groupBy(key)
-        .agg(F.expr("sort_array(collect_list(polygon)) AS polygons"))
-        .select(key, with_srid("polygons", WGS84).alias("geometry"))
-    )
+    outer = _in_pieces(edges.where(_IS_OUTER), pieces)
+    border = outer.selectExpr(key, "component AS piece", *inside_on_left_sql("on_right IS NULL"))
+    outlines = polygons_of(border, key).select(key, with_srid("polygons", WGS84).alias("geometry"))
     return Union(outlines, totals.drop("n_outer"))
 
 
@@ -86,7 +77,7 @@ def _edges_between(parts: DataFrame, key: str) -> DataFrame:
     )
     return (
         upward(edges_of(rings, [key, "node"]))
-        .groupBy(*_ENDS, key)
+        .groupBy(*ENDS, key)
         .agg(F.expr("max(IF(way = 1, node, NULL)) AS on_left"), F.expr("max(IF(way = 1, NULL, node)) AS on_right"))
     )
 
@@ -128,41 +119,3 @@ def _measure_pieces(parts: DataFrame, edges: DataFrame, pieces: DataFrame, key:
     )
     joined = faces.join(vertices, "component").join(borders, "component")
     return joined.withColumn("n_holes", F.expr("1 - (n_vertices - n_edges + n_faces)"))
-
-
-def _rings(outer: DataFrame, key: str) -> DataFrame:
-    """Each ``ring`` of each ``piece``, with its signed ``area``.
-
-    Edges run with their piece on the left. Where several leave a vertex, the sharpest turn to the right
-    stays with the same gap, so a hole that touches the shell remains a ring of its own.
-    """
-    ends = (f"IF(on_right IS NULL, {own}, {other}) AS {own}" for own, other in zip(_ENDS, _ENDS[2:] + _ENDS[:2]))
-    edges = materialize(outer.selectExpr(key, "component AS piece", *ends, "monotonically_increasing_id() AS edge"))
-    exits = edges.selectExpr("piece", "x1 AS x2", "y1 AS y2", "x2 - x1 AS dx", "y2 - y1 AS dy", "edge AS following")
-    turn = "atan2((x2 - x1) * dy - (y2 - y1) * dx, (x2 - x1) * dx + (y2 - y1) * dy)"
-    chained = materialize(
-        edges.join(exits, ["piece", "x2", "y2"])
-        .groupBy(*edges.columns)
-        .agg(F.expr(f"min_by(following, {turn}) AS following"))
-    )
-    return (
-        chained.join(connected_components(chained.select("edge", "following")).toDF("edge", "ring_id"), "edge")
-        .groupBy(key, "piece", "ring_id")
-        .agg(F.expr("sort_array(collect_list(struct(x1, y1, edge, following))) AS edges"))
-        .select(key, "piece", F.arrow_udf(_in_ring_order, RING_TYPE)("edges").alias("ring"))
-        .withColumn("area", F.expr(ring_area_sql("ring")))
-    )
-
-
-def _in_ring_order(rings: pa.Array) -> pa.Array:
-    """Each ring's vertices from its first edge on. Distances along the rings double with each pass."""
-    sizes = rings.value_lengths().to_numpy()
-    x, y, edge, following = (column.to_numpy() for column in rings.flatten().flatten())
-    by_id, firsts = np.argsort(edge), np.cumsum(sizes) - sizes
-    behind = np.argsort(by_id[np.searchsorted(edge, following, sorter=by_id)])
-    distance = np.ones(len(edge), np.int64)
-    behind[firsts], distance[firsts] = firsts, 0
-    for _ in range(int(sizes.max()).bit_length()):
-        distance, behind = distance + distance[behind], behind[behind]
-    closed = np.insert(np.argsort(behind + distance), firsts + sizes, firsts)
-    return nest(nest(pa.array(np.column_stack([x, y])[closed].ravel()), np.full(len(closed), 2)), sizes + 1)

@@ -2,28 +2,31 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractloom.errors import InputError
 from tractloom.functions.geometry import bounds, has_outline, polygon_count, vertex_count, with_srid
 from tractloom.functions.projection import PLANE, to_lonlat, to_plane
 from tractloom.operators.crosswalk import MIN_SHARE, as_own_zones, tract_outlines
 from tractloom.operators.dissolve import Union, dissolve
 from tractloom.operators.outlines import measure_outlines, prepare_outlines, vertices_of
+from tractloom.operators.repair import joinable_outlines
 from tractloom.operators.simplify import thin_polygons
 from tractloom.operators.spatial_join import overlaps_among
 from tractloom.operators.validity import check_outlines
 from tractloom.plans.inputs import read_members
 from tractloom.scope import CITY, Scope
-from tractloom.sources.geojson import parse_collections, read_zone_files, zone_features
+from tractloom.sources.geojson import parse_collections, read_large_zone_file, read_zone_files, zone_features
 from tractloom.sources.tables import read_checked, read_table
 from tractloom.storage.scratch import materialize, materialize_and_measure
 from tractloom.storage.store import open_store, publish
 
-_FEATURE_KEYS = ("file_id", "feature_no")
+log = logging.getLogger(__name__)
+
+FEATURE_KEYS = ("file_id", "feature_no")
 
 
 def _zone_table(zones: DataFrame, layer: str, *identity: str) -> DataFrame:
@@ -36,30 +39,34 @@ def read_zones(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFr
     """``columns`` of a zone table, or of the features of a file whose name ends in .geojson or .json.
 
     A file's zones are numbered by position and form the layer ``submitted``. An unreadable file is an error.
+    Faulty outlines are mended, with a warning; one that encloses nothing becomes absent.
     """
     if not path.lower().endswith((".geojson", ".json")):
         return read_checked(spark, path, "zone_shapes", columns)
-    collections, seen = materialize_and_measure(parse_collections(read_zone_files(spark, path)), problem="min(problem)")
-    if seen["problem"]:
-        raise InputError(f"{path}: {seen['problem']}")
-    zones = zone_features(collections).selectExpr("*", "bigint(feature_no) AS zone_id", "'submitted' AS layer")
-    return materialize(zones.select(*columns).hint("rebalance"))
+    zones, seen = materialize_and_measure(
+        joinable_outlines(read_large_zone_file(spark, path), ["feature_no"]),
+        n_faulty="count_if(was_mended)",
+        n_lost="count_if(geometry IS NULL)",
+    )
+    if seen["n_faulty"]:
+        log.warning("%s: mending %d faulty outlines; %d enclose nothing", path, seen["n_faulty"], seen["n_lost"])
+    return zones.selectExpr("*", "feature_no AS zone_id", "'submitted' AS layer").select(*columns)
 
 
 def ingest_zone_files(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Load GeoJSON files into the table ``zones``, and describe every feature as it was sent.
 
     Features without polygons are described but not stored. Unreadable files go to the table
-    ``rejected_files``. Nothing is repaired; ``outline_validation`` finds faulty outlines.
+    ``rejected_files``. ``outline_validation`` finds faulty outlines, and ``zone_outline_repair`` mends them.
     """
     collections = materialize(parse_collections(read_zone_files(spark, path)))
     features = materialize(zone_features(collections))
     store = open_store(spark, out, "zones")
     store.replace("rejected_files", collections.where("problem IS NOT NULL").drop("features"))
-    store.replace("zones", _zone_table(features.where(has_outline()), "submitted", *_FEATURE_KEYS))
+    store.replace("zones", _zone_table(features.where(has_outline()), "submitted", *FEATURE_KEYS))
     store.commit()
     return features.select(
-        *_FEATURE_KEYS,
+        *FEATURE_KEYS,
         "nta_code",
         "nta_name",
         "geometry_type",
@@ -72,9 +79,9 @@ def ingest_zone_files(spark: SparkSession, path: str, out: str | None = None) ->
 def outline_validation(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """A verdict on each feature of the users' zone files; the faulty ones are quarantined."""
     features = zone_features(parse_collections(read_table(spark, data_dir, "zone_files")))
-    checked = materialize(check_outlines(features, _FEATURE_KEYS))
+    checked = materialize(check_outlines(features, FEATURE_KEYS))
     publish(checked.where("verdict != 'ok'"), "rejected_features", out)
-    return checked.select(*_FEATURE_KEYS, "verdict")
+    return checked.select(*FEATURE_KEYS, "verdict")
 
 
 def identity_zones(spark: SparkSession, data_dir: str, out: str | None = None, scope: Scope = CITY) -> DataFrame:
