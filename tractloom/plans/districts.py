@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tractloom.functions.values import number, positive_number
 from tractloom.operators.estimates import current_estimates
+from tractloom.operators.intervals import median_intervals
 from tractloom.operators.panel import zone_medians
 from tractloom.operators.quantiles import Cut, exact_cuts, exact_median
 from tractloom.plans.inputs import load_index, read_current, read_estimates, read_members, read_rents
@@ -18,6 +19,8 @@ DOLLAR_MEASURES = ("rent", "income")
 OTHER_MEASURES = ("renters", "rooms", "year_built")
 # Where the rent brackets start, in dollars. The last one is open.
 BRACKET_STARTS = (0, 500, 750, 1000, 1250, 1500, 2000, 3000)
+# A published 90 percent margin of error is this many standard deviations.
+DEVIATIONS_PER_MARGIN = 1.645
 
 
 def district_year_median(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +34,24 @@ def district_year_median(spark: SparkSession, data_dir: str) -> DataFrame:
     return medians.selectExpr(*keys, "year", "n_rows AS n_tracts", "median AS median_rent")
 
 
+def district_rent_intervals(
+    spark: SparkSession, data_dir: str, scope: Scope = NATION, level: float = 0.9, n_draws: int = 1000
+) -> DataFrame:
+    """Each district's yearly median real rent, with the interval that its tracts' margins of error allow.
+
+    A map can flag the values whose interval is wide. A tract counts in a year only if both its rent and
+    its margin are positive numbers. Reruns give the same intervals.
+    """
+    index = load_index(spark, data_dir, scope.base_year)
+    measures = {"rent": positive_number("rent"), "margin": positive_number("rent_moe")}
+    current = current_estimates(read_estimates(spark, data_dir, scope), **measures).dropna(subset=list(measures))
+    real = current.withColumns({"value": index.real("rent"), "deviation": index.real("margin") / DEVIATIONS_PER_MARGIN})
+    members = real.join(read_members(spark, data_dir), "geoid")
+    return median_intervals(members, DISTRICT_YEAR, ["geoid", "year"], level, n_draws).selectExpr(
+        *DISTRICT_YEAR, "n_values AS n_tracts", "median AS median_rent", "low AS low_rent", "high AS high_rent"
+    )
+
+
 def approx_district_median(spark: SparkSession, data_dir: str, rank_error: float = 0.001) -> DataFrame:
     """A quick median of positive rents from mergeable sketches, off by at most ``rank_error``."""
     return (

@@ -14,6 +14,16 @@ WITH {ESTIMATE_VIEWS}
 SELECT district_code, year, list(rent) AS rents FROM rents JOIN members USING (geoid) GROUP BY ALL
 """
 
+DISTRICT_RENTS_WITH_MARGINS = f"""
+WITH {ESTIMATE_VIEWS},
+counted AS (
+    SELECT district_code, year, {positive('rent')} * factor AS r, {positive('rent_moe')} * factor AS m
+    FROM current_rows JOIN members USING (geoid) JOIN factors USING (year) WHERE r IS NOT NULL AND m IS NOT NULL
+)
+SELECT district_code, year, count(*) AS n_tracts, median(r) AS median_rent, list([r, m]) AS rents_and_margins
+FROM counted GROUP BY ALL
+"""
+
 MARKER_IMPACT = f"""
 WITH {ESTIMATE_VIEWS}
 SELECT district_code, year, count(*) FILTER (v < 0) AS n_markers, count(*) FILTER (v > 0) AS n_rents,
