@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tractloom.operators.rings import nest
@@ -16,27 +16,39 @@ def thin_polygons(rows: DataFrame, tolerance: float) -> DataFrame:
     """Thin the column ``polygons``, and add ``kept``: the vertices' old positions, from 0.
 
     Every dropped vertex lies within ``tolerance`` of the segment that replaces it. A ring keeps its
-    ends and at least four vertices. Rings are thinned one by one, so shared borders may part.
+    ends and at least four vertices. Rings are thinned one by one, so shared borders may part; see
+    ``shared_borders`` for outlines that adjoin.
     """
 
     @F.arrow_udf("array<array<array<int>>>")
-    def kept_positions(shapes: pa.Array) -> pa.Array:
+    def kept_by_ring(shapes: pa.Array) -> pa.Array:
         polygons = shapes.flatten()
         rings = polygons.flatten()
         points = rings.flatten().flatten().to_numpy(zero_copy_only=False).reshape(-1, 2)
-        kept = nest(_thin_rings(points, _sizes(rings), tolerance), _sizes(polygons))
+        kept = nest(_thin_rings(points, _sizes(rings), tolerance, _FEWEST_VERTICES), _sizes(polygons))
         return nest(kept, _sizes(shapes), shapes.is_null())
 
     thinned = """zip_with(polygons, kept, (polygon, by_ring) ->
         zip_with(polygon, by_ring, (ring, positions) -> transform(positions, i -> ring[i])))"""
-    return rows.withColumn("kept", kept_positions("polygons")).withColumn("polygons", F.expr(thinned))
+    return rows.withColumn("kept", kept_by_ring("polygons")).withColumn("polygons", F.expr(thinned))
+
+
+def kept_positions(chain: Column, tolerance: float, fewest: Column) -> Column:
+    """The positions, from 0, that stay of a list of points: its ends, and ``fewest`` or more if it has them."""
+
+    @F.arrow_udf("array<int>")
+    def kept(chains: pa.Array, least: pa.Array) -> pa.Array:
+        points = chains.flatten().flatten().to_numpy().reshape(-1, 2)
+        return _thin_rings(points, _sizes(chains), tolerance, least.to_numpy())
+
+    return kept(chain, fewest)
 
 
 def _sizes(lists: pa.Array) -> np.ndarray:
     return lists.value_lengths().fill_null(0).to_numpy().astype(np.int64)
 
 
-def _thin_rings(points: np.ndarray, sizes: np.ndarray, tolerance: float) -> pa.Array:
+def _thin_rings(points: np.ndarray, sizes: np.ndarray, tolerance: float, fewest: np.ndarray | int) -> pa.Array:
     """Split the open spans of all rings of a batch at once, until none strays too far."""
     ring_of = np.repeat(np.arange(len(sizes)), sizes)
     starts = np.cumsum(sizes) - sizes
@@ -50,7 +62,7 @@ def _thin_rings(points: np.ndarray, sizes: np.ndarray, tolerance: float) -> pa.A
         ring = ring_of[first]
         worst_of_ring = np.zeros(len(sizes))
         np.maximum.at(worst_of_ring, ring, distance)
-        too_few = (n_kept[ring] < _FEWEST_VERTICES) & (distance == worst_of_ring[ring])
+        too_few = (n_kept < fewest)[ring] & (distance == worst_of_ring[ring])
         split = (distance > tolerance) | too_few
         keep[farthest[split]] = True
         np.add.at(n_kept, ring[split], 1)

@@ -5,24 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractloom.functions.geometry import bounds, has_outline, vertex_count
+from tractloom.functions.geometry import bounds, has_outline, hole_count, polygon_count, vertex_count
 from tractloom.functions.projection import to_lonlat
 from tractloom.functions.tiles import ZOOMS, each_zoom, tile_x, tile_y
 from tractloom.operators.crosswalk import as_own_zones, build_crosswalk, internal_points, tract_outlines
 from tractloom.operators.panel import ZONE_KEYS, attach_panel, widen, zone_medians, zone_panel
 from tractloom.operators.prices import PriceIndex
 from tractloom.operators.quantiles import exact_median
+from tractloom.operators.shared_borders import thin_coverage
 from tractloom.operators.skew import join_groups
 from tractloom.operators.tiling import cut_into_tiles
 from tractloom.parallel import side_by_side
 from tractloom.plans.inputs import load_index, read_members, read_rents
+from tractloom.plans.rent_maps import MapInputs
 from tractloom.plans.zones import unite_districts
 from tractloom.scope import NATION, Scope
-from tractloom.sinks.geojson import assemble_collection, write_feature_lines
+from tractloom.sinks.geojson import assemble_collection, collection_target, write_collection, write_feature_lines
 from tractloom.sinks.vector_tiles import encode_tiles
 from tractloom.sources.geojson import read_feature_lines, read_written_collection
 from tractloom.sources.tables import read_table
-from tractloom.storage.scratch import materialize, releasing_steps
+from tractloom.storage.scratch import materialize, new_folder, releasing_steps
 from tractloom.storage.store import open_store, publish
 
 _TILE = ("zoom", "tile_x", "tile_y")
@@ -32,9 +34,12 @@ _MAP_LATITUDE = 85
 
 def _tract_features(tracts: DataFrame, rents: DataFrame, index: PriceIndex, scope: Scope) -> DataFrame:
     """Each tract of the scope as a zone, with its outline and its rounded real rent for every year."""
-    wanted = tracts.where(scope.has_place("statefp", "countyfp"))
+    return _with_rents(tract_outlines(tracts.where(scope.has_place("statefp", "countyfp"))), rents, index, scope)
+
+
+def _with_rents(outlines: DataFrame, rents: DataFrame, index: PriceIndex, scope: Scope) -> DataFrame:
     wide = widen(rents.withColumn("real_rent", index.real("rent")), ["geoid"], "real_rent", scope.years)
-    return as_own_zones(attach_panel(tract_outlines(wanted), wide, on=["geoid"]))
+    return as_own_zones(attach_panel(outlines, wide, on=["geoid"]))
 
 
 def geojson_export(spark: SparkSession, data_dir: str, out: str | None = None, scope: Scope = NATION) -> DataFrame:
@@ -44,20 +49,60 @@ def geojson_export(spark: SparkSession, data_dir: str, out: str | None = None, s
     """
     index = load_index(spark, data_dir, scope.base_year)
     tracts = read_table(spark, data_dir, "tract_shapes")
-    features = materialize(_tract_features(tracts, read_rents(spark, data_dir, scope), index, scope))
     store = open_store(spark, out, "tract-features")
     path = f"{store.root}/tracts.geojson"
+    collection_target(spark, path)
+    features = materialize(_tract_features(tracts, read_rents(spark, data_dir, scope), index, scope))
     write_feature_lines(features.orderBy("nta_code"), store, "features")
     assemble_collection(spark, *store.folders("features"), path)
     store.commit()
 
     rents = [f"rent_{year}" for year in scope.years]
-    properties = ", ".join(["nta_code string", "nta_name string", *(f"{name} double" for name in rents)])
-    return read_written_collection(spark, path, properties).select(
+    return read_written_collection(spark, path, _tract_properties(rents)).select(
         "nta_code", "feature_no", "nta_name", "geometry_type", vertex_count().alias("n_vertices"), *rents
     )
 
 
+def _tract_properties(rents: list[str]) -> str:
+    return ", ".join(["nta_code string", "nta_name string", *(f"{name} double" for name in rents)])
+
+
+@releasing_steps()
+def write_thinned_map(
+    spark: SparkSession,
+    data_dir: str,
+    out_path: str,
+    tolerance_ft: float = 50.0,
+    tracts_path: str | None = None,
+    scope: Scope = NATION,
+) -> None:
+    """Write the features of ``geojson_export`` to a smaller file, with borders thinned alike on both sides.
+
+    No border moves by more than ``tolerance_ft``, and no gap or overlap opens between neighbours, across
+    counties and states too. ``tracts_path`` names an outline table to use in place of ``tract_shapes``.
+    """
+    collection_target(spark, out_path)
+    inputs = MapInputs.of_tables(spark, data_dir, scope, tracts_path)
+    thinned = thin_coverage(inputs.tracts.dropDuplicates(["geoid"]), "geoid", tolerance_ft)
+    outlines = inputs.tracts.select("geoid").distinct().join(thinned, "geoid", "left")
+    write_collection(materialize(_with_rents(outlines, inputs.rents, inputs.index, scope)), out_path, ["nta_code"])
+
+
+def shared_border_rent_map(
+    spark: SparkSession, data_dir: str, out: str | None = None, tolerance_ft: float = 50.0, scope: Scope = NATION
+) -> DataFrame:
+    """Write ``<out>/tracts.geojson`` with ``write_thinned_map``, and return its features as they read back.
+
+    ``geometry`` is GeoJSON text, and ``n_vertices`` leaves out the positions that only close a ring.
+    """
+    path = f"{out or new_folder(spark, 'thinned-map')}/tracts.geojson"
+    write_thinned_map(spark, data_dir, path, tolerance_ft, scope=scope)
+    rents = [f"rent_{year}" for year in scope.years]
+    n_vertices = vertex_count() - polygon_count() - hole_count()
+    features = read_written_collection(spark, path, _tract_properties(rents), with_text=True)
+    return features.select(*ZONE_KEYS, F.expr("geometry_text AS geometry"), n_vertices.alias("n_vertices"), *rents)
+
+
 def zone_feature_lines(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write every zone as a Feature on a line of its own, and describe the lines as read back."""
     store = open_store(spark, out, "zone-features")
