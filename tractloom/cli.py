@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tractloom import plans
 from tractloom.errors import InputError
-from tractloom.plans import history, rent_maps
+from tractloom.plans import boundaries, deliveries, history, map_refresh, publishing, rent_maps, zone_files
 from tractloom.scope import CITY, NATION, RENT_VARIABLE, Scope
 from tractloom.session import build_session
 from tractloom.storage.scratch import releasing_steps
@@ -50,8 +50,22 @@ def _tract_map(spark: SparkSession, options: argparse.Namespace) -> list[str]:
 
 
 def _zone_map(spark: SparkSession, options: argparse.Namespace) -> list[str]:
-    run = rent_maps.run_zone_map(spark, options.data, options.out, _scope(options), options.zones, options.work_dir)
-    return run.paths
+    run = rent_maps.run_harmonized_map if options.harmonize else rent_maps.run_zone_map
+    return run(spark, options.data, options.out, _scope(options), options.zones, options.work_dir).paths
+
+
+def _zone_file_maps(spark: SparkSession, options: argparse.Namespace) -> list[str]:
+    return zone_files.run_zone_file_maps(spark, options.data, options.zones, options.out, _scope(options)).paths
+
+
+def _refresh_map(spark: SparkSession, options: argparse.Namespace) -> list[str]:
+    places = options.data, options.store, options.out, options.tracts, options.zones
+    return map_refresh.refresh_zone_map(spark, *places, _scope(options)).paths
+
+
+def _thinned_map(spark: SparkSession, options: argparse.Namespace) -> list[str]:
+    publishing.write_thinned_map(spark, options.data, options.out, options.feet, options.tracts, _scope(options))
+    return [options.out]
 
 
 def _nationwide_map(spark: SparkSession, options: argparse.Namespace) -> list[str]:
@@ -66,6 +80,17 @@ def _load_history(spark: SparkSession, options: argparse.Namespace) -> list[str]
     return [options.out]
 
 
+def _load_shapefiles(spark: SparkSession, options: argparse.Namespace) -> list[str]:
+    boundaries.ingest_declared_shapefiles(spark, options.archives, options.out)
+    return [options.out]
+
+
+def _load_statewide(spark: SparkSession, options: argparse.Namespace) -> list[str]:
+    folders = options.responses, options.shapefiles, options.out
+    deliveries.ingest_statewide_files(spark, *folders, options.years, options.counties)
+    return [options.out]
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> list[str]:
     job = table_jobs()[options.job]
     stores = {"out": options.store or f"{options.out}.store"} if "out" in inspect.signature(job).parameters else {}
@@ -87,6 +112,8 @@ _OPTIONS = {
     "--archives": {"required": True, "help": "folder of zipped or unpacked tract shapefiles"},
     "--index": {"required": True, "help": "CSV file headed year,cpi that includes the base year"},
     "--data": {"required": True, "help": "folder of the input tables"},
+    "--tracts": {"help": "Parquet table of tract outlines (default: tract_shapes)"},
+    "--zones": {"help": "GeoJSON zone file or Parquet zone table (default: zone_shapes)"},
     "--work-dir": {"help": "where to keep tables between runs (default: <out>.work)"},
     "--variable": {"default": RENT_VARIABLE, "help": "the measure to load (default: %(default)s)"},
     "--mask": {"type": float, "nargs": "+", "default": (), "help": "values to treat as missing"},
@@ -118,9 +145,23 @@ def _parser() -> argparse.ArgumentParser:
     )
     zone_map = command(
         "zone-map", _zone_map, "map zone medians from the tables", "GeoJSON file to write", CITY,
-        "--data", "--work-dir",
+        "--data", "--zones", "--work-dir",
+    )
+    zone_map.add_argument("--harmonize", action="store_true", help="carry rents before 2020 onto today's tracts")
+    file_maps = command(
+        "zone-file-maps", _zone_file_maps, "make a map of each user's zone file", "folder to write", NATION, "--data"
     )
-    zone_map.add_argument("--zones", help="GeoJSON zone file or Parquet zone table (default: zone_shapes)")
+    file_maps.add_argument("--zones", required=True, help="GeoJSON zone file, or a folder of them")
+    refresh = command(
+        "refresh-map", _refresh_map, "update a zone map after boundaries changed", "GeoJSON file to write", NATION,
+        "--data", "--tracts", "--zones",
+    )
+    refresh.add_argument("--store", required=True, help="where to keep the crosswalk and medians between runs")
+    thinned = command(
+        "thinned-map", _thinned_map, "map tract rents with thinned, gapless borders", "GeoJSON file to write", NATION,
+        "--data", "--tracts",
+    )
+    thinned.add_argument("--feet", type=float, default=50.0, help="how far a border may move (default: %(default)s)")
     nationwide = command(
         "nationwide-map", _nationwide_map, "map all states from raw files, restartably", "folder to write", NATION,
         "--responses", "--archives", "--index",
@@ -130,6 +171,16 @@ def _parser() -> argparse.ArgumentParser:
         "load-history", _load_history, "load response files into a table", "store to write", CITY,
         "--responses", "--variable", "--mask", "--strict",
     )
+    command(
+        "load-shapefiles", _load_shapefiles, "load shapefiles as each declares itself", "store to write", None,
+        "--archives",
+    )
+    statewide = command(
+        "load-statewide", _load_statewide, "load files too large for one worker", "store to write", None, "--responses"
+    )
+    statewide.add_argument("--shapefiles", required=True, help="folder of unpacked shapefiles, each with its .shx")
+    statewide.add_argument("--years", type=int, nargs="+", help="default: all")
+    statewide.add_argument("--counties", nargs="+", help="default: all")
     command("compact", _compact, "merge a store's pending changes, and list the folders it can spare", "store", None)
     run = command("run", _run, "run any job on the tables", "new Parquet folder for the result", None, "--data")
     run.add_argument("job", choices=sorted(table_jobs()), metavar="job", help="one of: %(choices)s")
