@@ -1,13 +1,16 @@
+import math
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from tests.llm.support import CLASHING, ODD_ROWS, corpus, invented_words
 from tests.support.compare import table_rows
+from tractloom.errors import InputError
 from tractloom.llm import queries
-from tractloom.llm.toxicity import Training, score_toxicity, train_toxicity
+from tractloom.llm.toxicity import Training, follow_regularized_leader, score_toxicity, train_toxicity
 
 LABELS = "doc_id long, toxic int"
 # Made-up insults: a word, a bigram and a skip-gram. The clean phrases have the latter's words in another order.
@@ -26,8 +29,7 @@ def examples():
 
 
 def fit(spark, rows, labels, **options):
-    training = Training(shard_bytes=200_000, **options)
-    return train_toxicity(corpus(spark, rows), spark.createDataFrame(labels, LABELS), training)
+    return train_toxicity(corpus(spark, rows), spark.createDataFrame(labels, LABELS), Training(**options))
 
 
 @pytest.fixture(scope="module")
@@ -43,11 +45,39 @@ def test_words_bigrams_and_skip_grams_are_learned_anywhere_in_a_text(spark, mode
     assert [scores[i] > 0.5 for i in range(6)] == [True] * 3 + [False] * 3
 
 
-def test_weights_are_sparse_bounded_and_independent_of_row_order(spark, examples, model):
+def test_weights_equal_a_plain_ftrl():
+    rng, training = random.Random(1), Training(epochs=3, l1=0.5, l2=0.2)
+    examples = [sorted({*rng.sample(range(1, 60), rng.randrange(6)), *[0] * (rng.random() < 0.7)}) for _ in range(300)]
+    labels = [int(bool({1, 2, 3, 4} & set(example))) for example in examples]
+    n_having, z, n = Counter(feature for example in examples for feature in example), Counter(), Counter()
+    value = {i: min(math.log((n_having[i] + 1) / 301, 0.05), 1) for i in range(60)} | {"intercept": 3.0}
+
+    def weight(i):
+        excess = max(abs(z[i]) - training.l1 * (i != "intercept"), 0)
+        return -math.copysign(excess, z[i]) / ((training.beta + math.sqrt(n[i])) / training.alpha + training.l2)
+
+    for example, label in list(zip(examples, labels)) * training.epochs:
+        weights = {i: weight(i) for i in (*example, "intercept")}
+        error = 1 / (1 + math.exp(-sum(weights[i] * value[i] for i in weights))) - label
+        for i in weights:
+            gradient = error * value[i]
+            z[i] += gradient - (math.sqrt(n[i] + gradient**2) - math.sqrt(n[i])) / training.alpha * weights[i]
+            n[i] += gradient**2
+    found, intercept = follow_regularized_leader([np.array(e, int) for e in examples], np.array(labels), 60, training)
+    assert [*found, intercept] == pytest.approx([weight(i) * value[i] for i in value]) and 0 in found
+
+
+def test_weights_are_sparse_and_the_same_under_any_order_and_task_size(spark, settings, examples, model):
     assert len(model.features) < len(fit(spark, *examples, l1=0.0).features) / 10
-    few = fit(spark, examples[0][::-1], examples[1][::-1], max_weights=3)
-    strongest = np.sort(np.argsort(-np.abs(model.weights), kind="stable")[:3])
-    assert sorted(few.weights) == sorted(model.weights[strongest]) and few.intercept == model.intercept
+    settings({"spark.sql.shuffle.partitions": "37", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    again = fit(spark, examples[0][::-1], examples[1][::-1], max_weights=len(model.weights))
+    assert [*again.features, *again.weights, again.intercept] == [*model.features, *model.weights, model.intercept]
+
+
+def test_the_sample_is_bounded_and_an_oversized_model_is_refused_not_cut(spark, examples, model):
+    assert not len(fit(spark, *examples, max_sample_bytes=1).features)
+    with pytest.raises(InputError, match="max_weights"):
+        fit(spark, *examples, max_weights=len(model.weights) - 1)
 
 
 def test_odd_rows_keep_their_columns_and_empty_texts_score_the_intercept(spark, model):

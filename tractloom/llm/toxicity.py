@@ -1,9 +1,10 @@
 """A toxicity classifier: logistic regression over hashed word n-grams, trained by FTRL-proximal.
 
 Each coordinate has its own learning rate, and the L1 term keeps nearly all weights at exactly zero
-(McMahan et al., "Ad Click Prediction: a View from the Trenches", 2013). Shards of the examples are
-fitted side by side and their weights averaged. Only the weights that are not zero are stored, so the
-features can keep all 64 bits of their hashes, and a long clean text gains nothing from collisions.
+(McMahan et al., "Ad Click Prediction: a View from the Trenches", 2013). The method learns from one example
+after another, so one task fits the one model, to a sample of bounded size; all documents are then scored
+in parallel. Only the weights that are not zero are stored, so the features can keep all 64 bits of their
+hashes, and a long clean text gains nothing from collisions.
 """
 
 from __future__ import annotations
@@ -18,12 +19,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tractloom.errors import InputError
 from tractloom.llm.arrays import ODD, eight_bytes_at, offsets_of, opens_run, pieces, scramble
 from tractloom.llm.bit_filter import BitFilter
 from tractloom.llm.documents import map_texts, readable
 from tractloom.llm.words import Words, alphanumeric
 from tractloom.operators.skew import broadcast_if_small
-from tractloom.storage.scratch import materialize_and_measure
 
 # Pairs of words this far apart: 1 is a bigram, and more is a skip-gram.
 _PAIR_DISTANCES = (1, 2)
@@ -40,14 +41,15 @@ _INTERCEPT_VALUE = 3.0
 class Training:
     """The settings of a fit.
 
-    At most ``max_examples`` labelled documents are used, chosen by a hash of their id, and the
-    ``max_weights`` largest weights are kept; that bounds what is broadcast. Within a shard, a feature
-    gets a coordinate once ``min_documents`` have it. The last four are FTRL-proximal's own.
+    The sample holds whole labelled documents, chosen by a hash: at most ``max_examples`` of them, and no
+    further one once they amount to ``max_sample_bytes``. A feature gets a coordinate if ``min_documents``
+    of them have it. A fit with more than ``max_weights`` weights is an error, which bounds what is
+    broadcast. The last four are FTRL-proximal's own.
     """
 
     max_examples: int = 20_000
+    max_sample_bytes: int = 64 << 20
     max_weights: int = 1_000_000
-    shard_bytes: int = 8 << 20
     min_documents: int = 2
     epochs: int = 8
     alpha: float = 3.0
@@ -76,24 +78,16 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, training: Training =
     one_each = usable.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = one_each.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.max_examples)
     texts = documents.select("doc_id", "text").join(broadcast_if_small(chosen, training.max_examples), "doc_id")
-    examples, seen = materialize_and_measure(
-        texts.groupBy(readable("text").alias("text")).agg(F.max("toxic").alias("toxic")),
-        n_bytes="coalesce(sum(octet_length(text)), 0)",
+    examples = texts.groupBy(readable("text").alias("text")).agg(F.max("toxic").alias("toxic"))
+    sized = examples.selectExpr("*", "xxhash64(text) AS draw", "octet_length(text) AS n_bytes")
+    sample = sized.selectExpr("*", "sum(n_bytes) OVER (ORDER BY draw) - n_bytes AS bytes_before").where(
+        F.col("bytes_before") < training.max_sample_bytes
     )
-    n_shards = max(1, math.ceil(seen["n_bytes"] / training.shard_bytes))
-    shards = examples.selectExpr("*", "xxhash64(text) AS draw", f"pmod(xxhash64(text), {n_shards}) AS shard")
-    fitted = shards.groupBy("shard").applyInArrow(lambda shard: _fit(shard, training), "feature long, weight double")
-    # Summed as decimals, so that the order in which shards arrive does not matter.
-    totals = fitted.groupBy("feature").agg(
-        F.expr("double(sum(CAST(weight AS decimal(24, 12)))) AS total"), F.count("*").alias("n_fits")
-    )
-    ranked = totals.orderBy(F.col("feature") != _INTERCEPT, F.abs("total").desc(), "feature")
-    features, sums, n_fits = (column.to_numpy() for column in ranked.limit(training.max_weights + 1).toArrow().columns)
-    if not len(features):
-        return ToxicityModel(np.empty(0, np.uint64), np.empty(0), 0.0)
-    features, weights = features.view(np.uint64), sums / n_fits[0]
-    order = 1 + np.argsort(features[1:])
-    return ToxicityModel(features[order], weights[order], float(weights[0]))
+    fitted = sample.groupBy().applyInArrow(lambda rows: _fit(rows, training), "feature long, weight double")
+    features, weights = (column.to_numpy() for column in fitted.limit(training.max_weights + 2).toArrow().columns)
+    if len(features) > training.max_weights + 1:
+        raise InputError(f"the model has more than {training.max_weights} weights; raise l1 or max_weights")
+    return ToxicityModel(features[:-1].view(np.uint64), weights[:-1], float(weights[-1:].sum()))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, into: str = "toxicity") -> DataFrame:
@@ -154,16 +148,17 @@ def _recurring(texts: pa.Array, min_documents: int) -> np.ndarray:
     return np.sort(np.concatenate(recurring))
 
 
-def _fit(shard: pa.Table, training: Training) -> pa.Table:
-    shard = shard.sort_by("draw")
-    texts = shard["text"].combine_chunks()
+def _fit(sample: pa.Table, training: Training) -> pa.Table:
+    """The weights that are not zero, and last the intercept."""
+    sample = sample.sort_by("draw")
+    texts = sample["text"].combine_chunks()
     known = _recurring(texts, training.min_documents)
     may_be_known, examples = BitFilter.of(known), []
     for piece in pieces(texts):
         owners, coordinates = _present(texts[piece], known, may_be_known)
         cuts = offsets_of(np.bincount(owners, minlength=len(texts[piece])))[1:-1]
         examples += np.split(coordinates.astype(np.int32), cuts)
-    weights, intercept = follow_regularized_leader(examples, shard["toxic"].to_numpy(), len(known), training)
+    weights, intercept = follow_regularized_leader(examples, sample["toxic"].to_numpy(), len(known), training)
     used = np.flatnonzero(weights)
     return pa.table(
         {"feature": np.append(known[used].view(np.int64), _INTERCEPT), "weight": np.append(weights[used], intercept)}
