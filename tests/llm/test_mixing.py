@@ -44,7 +44,7 @@ def rows():
 
 @pytest.fixture(scope="module")
 def mix(spark, rows):
-    return plan_mix(spark.createDataFrame(rows, SIZED), cyclic_weights(1, 2, 3), blocks_per_shard=1000)
+    return plan_mix(spark.createDataFrame(rows, SIZED), cyclic_weights(1, 2, 3), block_words=50, blocks_per_shard=400)
 
 
 def test_targets_are_capped_and_blocks_go_to_the_highest_quotients(mix):
@@ -52,8 +52,26 @@ def test_targets_are_capped_and_blocks_go_to_the_highest_quotients(mix):
     targets = {name: row.target for name, row in sources.items()}
     assert targets == pytest.approx(plain_targets({name: row.source_size for name, row in sources.items()}))
     assert sum(row.target == 3 * row.source_size > 0 for row in sources.values()) >= 2
-    n_seats = int(sum(targets.values()) / sources["hot"].block_words + 0.5)
-    assert Counter({name: row.n_blocks for name, row in sources.items()}) == highest_quotients(targets, n_seats)
+    quotas, won = mix.shard_quotas().collect(), Counter()
+    for shard in range(sources["hot"].n_shards - 1):
+        won.update({row.source: row.n_blocks for row in quotas if row.shard == shard})
+        assert won == highest_quotients(targets, won.total())
+
+
+def test_a_tiny_source_changes_neither_block_size_nor_shard_count(spark):
+    sized = spark.createDataFrame([(1, "a", 5 * 10**12), (2, "b", 10**13), (3, "tiny", 5)], SIZED)
+    sources = plan_mix(sized, cyclic_weights(1, 2, 3)).sources.collect()
+    assert {(row.block_words, row.n_shards) for row in sources} == {(1024, -(-15 * 10**12 // 2**24))}
+    assert [(row.n_blocks, row.quota) for row in sources if row.source == "tiny"] == [(1, 15)]
+
+
+def test_rows_equal_in_id_and_size_are_chosen_by_content_not_by_arrival(spark):
+    rows = [(None, f"text {i}", "only") for i in range(20)]
+    halves = [
+        mix_documents(corpus(spark, ordered, "source").coalesce(1), cyclic_weights(1), share=0.5).collect()
+        for ordered in (rows, rows[::-1])
+    ]
+    assert sorted(halves[0]) == sorted(halves[1]) and len(halves[0]) == 10
 
 
 def test_sources_come_near_their_targets_with_even_repeats(mix, rows):
@@ -76,7 +94,9 @@ def test_pieces_fill_each_shard_to_its_quota(mix):
         assert n_words == min(sources[name].block_words, sources[name].quota - block * sources[name].block_words)
     quotas = Counter({(row.shard, row.source): row.n_blocks for row in mix.shard_quotas().collect()})
     assert quotas == Counter(key[:2] for key in words) and sources["hot"].n_shards > 2
-    assert all(abs(n - sources[name].n_blocks / sources[name].n_shards) < 1 for (_, name), n in quotas.items())
+    for shard, name in quotas:
+        n_words = sum(n for key, n in words.items() if key[:2] == (shard, name))
+        assert abs(n_words - sources[name].quota / sources[name].n_shards) < sources[name].block_words
 
 
 def test_only_the_seed_changes_the_choice(spark, settings, mix, rows):

@@ -2,9 +2,10 @@
 
 The mix consists of blocks of equally many words. They are apportioned to the sources by the
 Sainte-Laguë rule: each block goes to the source with the highest ``target / (2 * blocks so far + 1)``.
-Cutting that sequence of awards at even steps gives every shard of the mix a whole number of blocks
-from each source. A source fills its blocks from its documents in a seeded order, beginning again
-when it runs out, so no document is taken twice before all are taken once.
+A source leaves the contest with the block that meets its target, which may be short. Cutting the sequence
+of awards at even steps of the quotient's inverse gives every shard of the mix a whole number of blocks
+from each source, with no row per block. A source fills its blocks from its documents in a seeded order,
+beginning again when it runs out, so no document is taken twice before all are taken once.
 
 Only the table of sources, with one row each, is ever sorted in a single task.
 """
@@ -24,8 +25,6 @@ from tractloom.storage.scratch import materialize
 
 Weigh = Callable[[Column], Column]
 
-# Blocks shrink until the smallest target holds this many, so rounding costs a source under 1%.
-_LEAST_BLOCKS_PER_SOURCE = 200
 # Where each repeat of a document begins, in words from the start of its source's quota.
 _REPEAT_STARTS = "sequence(start, quota - 1, source_size)"
 
@@ -85,11 +84,14 @@ class Mix:
 
 
 def _shard(block: str) -> str:
-    return f"(2 * CAST({block} AS decimal(19)) + 1) * n_shards DIV (2 * n_blocks)"
+    """SQL for the shard in which a source wins a block. Its quotient is that many even steps down the sequence."""
+    return f"least((2 * CAST({block} AS decimal(19)) + 1) * (block_words * n_shards) DIV (2 * quota), n_shards - 1)"
 
 
 def _first_block(shard: str) -> str:
-    return f"(2 * CAST({shard} AS decimal(19)) * n_blocks + n_shards - 1) DIV (2 * n_shards)"
+    """SQL for the blocks that a source has won before a shard: its exact share of them, rounded."""
+    share = f"(2 * CAST({shard} AS decimal(19)) * quota + block_words * n_shards - 1) DIV (2 * block_words * n_shards)"
+    return f"IF({shard} = n_shards, n_blocks, {share})"
 
 
 def plan_mix(
@@ -108,8 +110,9 @@ def plan_mix(
     the same mix under any partitioning. ``sized`` is read twice.
 
     The missing source is a source like any other. A null size counts as 0, and so does a null or
-    negative weight. Repeated rows and rows without an id are documents of their own. Further columns
-    travel along inside ``row``. An empty table gives an empty mix.
+    negative weight. Repeated rows and rows without an id are documents of their own; those equal in id and
+    size are ordered by their content. Further columns travel along inside ``row``.
+    An empty table gives an empty mix.
     """
     if share < 0 or min(max_epochs, block_words, blocks_per_shard) <= 0:
         raise InputError("the share must not be negative, and epochs, block and shard sizes must be positive")
@@ -120,6 +123,7 @@ def plan_mix(
         "named_struct('source', string(source)) AS origin",
         "greatest(bigint(size), 0) AS size",
         f"xxhash64({seed:d}L, doc_id, size) AS draw",
+        "xxhash64(string(struct(*))) AS content",
     ).withColumn("lane", F.shiftright("draw", 64 - lane_bits))
     lanes = materialize(rows.groupBy("origin", "lane").agg(F.sum("size").alias("lane_size")))
 
@@ -130,7 +134,7 @@ def plan_mix(
     lane_starts = lanes.selectExpr(
         "origin", "lane", "sum(lane_size) OVER (PARTITION BY origin ORDER BY lane) - lane_size AS lane_start"
     )
-    in_lane = "OVER (PARTITION BY origin, lane ORDER BY draw, size ROWS UNBOUNDED PRECEDING)"
+    in_lane = "OVER (PARTITION BY origin, lane ORDER BY draw, content ROWS UNBOUNDED PRECEDING)"
     placed = rows.join(lane_starts.join(sources, "origin"), ["origin", "lane"]).selectExpr(
         "row", "size", *sources.columns, f"lane_start + sum(size) {in_lane} - size AS start"
     )
@@ -164,28 +168,14 @@ def _targets(sources: DataFrame, share: float, max_epochs: float) -> DataFrame:
 
 
 def _apportion(targets: DataFrame, block_words: int, blocks_per_shard: int) -> DataFrame:
-    """Sainte-Laguë without a row per block: all but a few of each source's blocks are beyond dispute."""
-    fitting = f"floor(min(nullif(target, 0)) OVER () / {_LEAST_BLOCKS_PER_SOURCE})"
-    house = targets.selectExpr(
-        "*",
-        f"greatest(least({block_words:d}, {fitting}), 1) AS block_words",
-        "coalesce(try_divide(target, sum(target) OVER ()), 0) AS part",
-        "round(sum(target) OVER ()) AS total",
-        "count(*) OVER () AS n_sources",
-    ).selectExpr("*", "floor(total / block_words + 0.5) AS n_seats")
-    disputed = house.selectExpr("*", "floor(greatest(n_seats - n_sources, 0) * part + 0.5) AS n_certain").selectExpr(
-        "*", "n_seats - sum(n_certain) OVER () AS n_open"
-    )
-    claims = disputed.selectExpr("*", "explode(sequence(n_certain, ceil((n_seats + n_sources) * part))) AS n_held")
-    ranked = claims.selectExpr("*", "row_number() OVER (ORDER BY target / (2 * n_held + 1) DESC, origin) AS place")
-    awarded = ranked.groupBy(*disputed.columns).agg(F.expr("count_if(place <= n_open) AS n_won"))
-    return awarded.selectExpr(
+    """What ``_shard`` and ``_first_block`` need to know of each source."""
+    return targets.selectExpr("*", "least(floor(target + 0.5), floor(cap)) AS quota").selectExpr(
         "origin",
         "origin.source",
         "source_size",
         "target",
-        "block_words",
-        "n_certain + n_won AS n_blocks",
-        "least((n_certain + n_won) * block_words, floor(cap)) AS quota",
-        f"greatest(ceil(n_seats / {blocks_per_shard:d}), 1) AS n_shards",
+        f"{block_words:d}L AS block_words",
+        f"(quota + {block_words - 1:d}) DIV {block_words:d} AS n_blocks",
+        "quota",
+        f"greatest(sum(quota) OVER () - 1, 0) DIV {block_words * blocks_per_shard:d}L + 1 AS n_shards",
     )
