@@ -5,6 +5,7 @@ import pytest
 
 from tests.llm.support import corpus
 from tests.support.compare import assert_same_rows, table_rows
+from tractloom.errors import InputError
 from tractloom.llm import queries
 from tractloom.llm.line_dedup import remove_repeated_lines
 
@@ -16,15 +17,15 @@ def within(a, b, n_edits):
     return any(within(a[same + i :], b[same + j :], n_edits - 1) for i, j in ((1, 1), (1, 0), (0, 1)))
 
 
-def plain_dedup(rows, max_edits, min_chars):
+def plain_dedup(rows, max_edits):
     seen, by_length, results = set(), {}, {}
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0] or 0)):
         lines, removed = text.split("\n") if text is not None else [], []
         for number, line in enumerate(lines):
             if not line.strip():
                 continue
-            lengths = range(max(len(line) - max_edits, min_chars), len(line) + max_edits + 1)
-            others = (other for n in lengths for other in by_length.get(n, ()) if len(line) >= min_chars)
+            lengths = range(len(line) - max_edits, len(line) + max_edits + 1)
+            others = (other for n in lengths for other in by_length.get(n, ()))
             if line in seen or any(within(line, other, max_edits) for other in others):
                 removed.append(number)
             seen.add(line)
@@ -50,18 +51,18 @@ def misspelt_lines(seed, lengths, n_lines):
 
 
 @pytest.mark.parametrize(
-    "max_edits, min_chars, lengths",
+    "max_edits, lengths",
     [
-        (1, 16, [3, 15, 16, 17, 24, 63, 64, 65, 72, 128, 255, 900, 1000, 1500]),
-        (1, 1, [1, 2, 7, 8, 9]),
-        (2, 4, [3, 6, 12]),
-        (0, 1, [20]),
+        (1, [3, 15, 16, 17, 24, 63, 64, 65, 72, 128, 255, 900, 1000, 1500]),
+        (1, [1, 2, 7, 8, 9]),
+        (2, [3, 6, 12]),
+        (0, [20]),
     ],
 )
-def test_removals_equal_brute_force(spark, max_edits, min_chars, lengths):
+def test_removals_equal_brute_force(spark, max_edits, lengths):
     rows = misspelt_lines(max_edits, lengths * 3, 500 if max_edits == 1 else 100)
-    found = remove_repeated_lines(corpus(spark, rows), max_edits, min_chars)
-    assert_same_rows(found, plain_dedup(rows, max_edits, min_chars))
+    found = remove_repeated_lines(corpus(spark, rows), max_edits)
+    assert_same_rows(found, plain_dedup(rows, max_edits))
 
 
 def test_a_typo_in_a_very_long_line(spark):
@@ -69,6 +70,15 @@ def test_a_typo_in_a_very_long_line(spark):
     rows = [(1, line), (2, line[:123_456] + line[123_457:]), (3, "x" + line + "x")]
     found = remove_repeated_lines(corpus(spark, rows))
     assert_same_rows(found.select("doc_id", "n_removed"), [(1, 0), (2, 1), (3, 0)])
+    with pytest.raises(InputError, match="300002 characters"):
+        remove_repeated_lines(corpus(spark, rows), max_edits=2)
+
+
+def test_short_lines_count_and_texts_with_one_id_are_ordered_by_their_hash(spark):
+    documents = corpus(spark, [(1, "Page 1 of 20"), (2, "Page 2 of 20"), (3, "Copyright 2023"), (3, "Copyright 2024")])
+    first = documents.where("doc_id = 3").selectExpr("min_by(text, xxhash64(text))").first()[0]
+    kept = remove_repeated_lines(documents).select("doc_id", "kept_text")
+    assert_same_rows(kept, [(1, "Page 1 of 20"), (2, ""), (3, first), (3, "")])
 
 
 def test_empty_table(spark):
@@ -77,4 +87,4 @@ def test_empty_table(spark):
 
 def test_report_equals_brute_force(spark, data_dir):
     rows = [(row["doc_id"], row["text"]) for row in table_rows(data_dir, "documents")]
-    assert_same_rows(queries.repeated_lines(spark, data_dir), [row[:4] for row in plain_dedup(rows, 1, 16)])
+    assert_same_rows(queries.repeated_lines(spark, data_dir), [row[:4] for row in plain_dedup(rows, 1)])

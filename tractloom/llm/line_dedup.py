@@ -12,6 +12,7 @@ are therefore narrowed to the parts for which such a line exists, and only those
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -27,16 +28,17 @@ _LINES = r"split(text, '\n')"
 _BAND = 8
 _PARTS_PER_ROUND = 16
 _SHORT_ENOUGH = 64
+_MOST_KEYS_PER_LINE = 10**9
 
 
-def remove_repeated_lines(documents: DataFrame, max_edits: int = 1, min_chars: int = 16) -> DataFrame:
+def remove_repeated_lines(documents: DataFrame, max_edits: int = 1) -> DataFrame:
     """``(doc_id, n_lines, n_removed, kept_text, removed)`` for every input row.
 
     Lines end at line feeds and are compared as they stand. A line goes if an earlier one, by id and
-    then line number, is equal to it, or if both have ``min_chars`` characters or more and are within
-    ``max_edits`` insertions, deletions or substitutions. This is judged on the input, so the earlier
-    line may go too. ``removed`` lists line numbers from 0. Beyond one edit nothing is narrowed, and a
-    line of ``n`` characters costs about ``(2n) ** max_edits`` keys, which suits only short lines.
+    then line number, is within ``max_edits`` insertions, deletions or substitutions of it, however short
+    they are. This is judged on the input, so the earlier line may go too. ``removed`` lists line numbers
+    from 0. Beyond one edit nothing is narrowed, and a line of ``n`` characters costs up to
+    ``(2n) ** max_edits`` keys; a line that would need over a billion is an error.
 
     Blank lines stay. A null text has no lines and stays null; an empty one is one blank line. Rows
     without an id come last, and different texts with one id are ordered by a hash. A repeated row is
@@ -46,7 +48,7 @@ def remove_repeated_lines(documents: DataFrame, max_edits: int = 1, min_chars: i
     if max_edits < 0:
         raise InputError("max_edits must not be negative")
     texts = keyed_texts(documents)
-    removals = materialize_result(documents.sparkSession, lambda: _removals(texts, max_edits, min_chars))
+    removals = materialize_result(documents.sparkSession, lambda: _removals(texts, max_edits))
     marked = texts.join(removals, "doc", "left").selectExpr(
         "doc.doc_id",
         "text",
@@ -64,7 +66,7 @@ def remove_repeated_lines(documents: DataFrame, max_edits: int = 1, min_chars: i
     )
 
 
-def _removals(texts: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+def _removals(texts: DataFrame, max_edits: int) -> DataFrame:
     """``(doc, numbers)`` for the documents that lose lines."""
     lines = (
         texts.selectExpr("doc", f"posexplode({_LINES}) AS (number, rest)")
@@ -77,7 +79,7 @@ def _removals(texts: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
             "place",
             "xxhash64(rest) AS digest",
             "xxhash64(n_chars, rest) AS second_digest",
-            f"if(n_chars >= {min_chars:d}, {_half_keys()}, NULL) AS halves",
+            f"{_half_keys()} AS halves",
         )
     )
     earliest = hashed.groupBy(*digest).agg(F.expr("min(struct(place, halves)) AS first"), F.expr("count(*) AS n"))
@@ -86,8 +88,7 @@ def _removals(texts: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
     copies = join_groups(hashed.drop("halves"), copied, digest, "n", "place", "inner")
     repeats = copies.where("place > earliest").select("place")
     if max_edits:
-        originals = distinct.select("first.*").where("halves IS NOT NULL")
-        repeats = repeats.union(_near_repeats(texts, originals, max_edits))
+        repeats = repeats.union(_near_repeats(texts, distinct.select("first.*"), max_edits))
     return _numbers_by_document(repeats)
 
 
@@ -105,7 +106,7 @@ def _near_repeats(texts: DataFrame, originals: DataFrame, max_edits: int) -> Dat
         "doc", "inline(transform(numbers, number -> named_struct('number', number, 'rest', lines[number])))"
     )
     stretches = stretches.selectExpr("struct(doc, number) AS place", "0L AS context", "rest")
-    variants = _variants(_narrowed(stretches) if max_edits == 1 else materialize(stretches), max_edits)
+    variants = _variants(_narrowed(stretches) if max_edits == 1 else _whole(stretches, max_edits), max_edits)
 
     key = ["context", "variant"]
     groups = variants.groupBy(*key).agg(F.expr("min(struct(place, rest)) AS first"), F.expr("count(*) AS n"))
@@ -138,6 +139,13 @@ def _half_keys() -> str:
     return f"if(n_chars % {_BAND} = 0, array({own}, {below}), array({own}))"
 
 
+def _whole(stretches: DataFrame, max_edits: int) -> DataFrame:
+    stored, seen = materialize_and_measure(stretches, longest="coalesce(max(length(rest)), 0)")
+    if math.comb(2 * seen["longest"] + max_edits, max_edits) > _MOST_KEYS_PER_LINE:
+        raise InputError(f"a line of {seen['longest']} characters has too many variants within {max_edits} edits")
+    return stored
+
+
 def _narrowed(stretches: DataFrame) -> DataFrame:
     """Replace long stretches by those of their parts in which alone they may differ from another."""
     short = []
