@@ -5,7 +5,7 @@ import pytest
 
 from tests.llm.support import CLASHING, ODD_ROWS, ascii_lower, assert_matches_corpus_sql, corpus, invented_words
 from tests.support.compare import assert_same_rows
-from tractloom.llm import queries, queries_sql
+from tractloom.llm import decontamination, queries, queries_sql
 from tractloom.llm.decontamination import drop_contaminated, find_contamination
 from tractloom.operators import skew
 
@@ -72,3 +72,20 @@ def test_empty_tables(spark, rows, items):
 def test_report_matches_sql(spark, data_dir):
     report = queries.benchmark_contamination(spark, data_dir)
     assert_matches_corpus_sql(report, data_dir, queries_sql.BENCHMARK_CONTAMINATION)
+
+
+def test_a_prompt_that_many_items_share_is_verified_no_more_often_than_one_items(spark, monkeypatch):
+    prompt, n_candidates = "read the passage below and choose the one answer that fits best", []
+    verified = decontamination._verified
+
+    def counting(candidates):
+        n_candidates.append(candidates.count())
+        return verified(candidates)
+
+    monkeypatch.setattr(decontamination, "_verified", counting)
+    documents = corpus(spark, [(i, f"{i} {prompt} now") for i in range(50)])
+    for n_items in (1, 200):
+        items = spark.createDataFrame([(i, f"{prompt} q{i}") for i in range(n_items)], "item_id long, text string")
+        found = decontamination.find_contamination(documents, items).collect()
+        assert {(len(row.hit_words), len(row.item_ids)) for row in found} == {(12, n_items)}
+    assert n_candidates == [150, 150]

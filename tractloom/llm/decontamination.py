@@ -7,8 +7,9 @@ Kaushik, "A Primitive Operator for Similarity Joins in Data Cleaning", 2006).
 
 One pass over the corpus counts the benchmark's shingles. A second lists where the indexed ones occur,
 with the words around them. Those few rows are joined to the index, bounded by length and position,
-and verified word by word. The texts are never shuffled, and only Bloom filters of bounded size are
-broadcast, so the benchmark may be of any size.
+and verified word by word. A window that many items share, such as a common prompt, is indexed and
+verified once, and its items are attached last. The texts are never shuffled, and only what has a bounded
+size is broadcast, so the benchmark may be of any size.
 """
 
 from __future__ import annotations
@@ -81,8 +82,11 @@ def _contamination(
         return spark.sparkContext.broadcast(BitFilter.of_column(tokens, "token", n_tokens).words)
 
     def compute() -> DataFrame:
+        sources = materialize(_item_windows(benchmark, window_words))
+        # Windows that come from the very same items have the same origin.
+        windows = sources.groupBy("words").agg(F.expr("bit_xor(xxhash64(item_id)) AS origin"))
         shingles, seen = materialize_and_measure(
-            _window_shingles(benchmark, window_words, shingle_words),
+            _window_shingles(windows, shingle_words),
             n_rows="count(*)",
             narrowest="coalesce(min(width), 1)",
             longest="coalesce(max(size(words)), 1)",
@@ -101,10 +105,9 @@ def _contamination(
         sightings = scanned.selectExpr("doc", "n_words", "inline(sightings)").distinct()
         hot = hot_keys(index.select("token", "frequency").distinct(), ["token"], "frequency")
         hits = _verified(salted_join(sightings, index, ["token"], hot, "doc, position"))
-        per_document = hits.groupBy("doc").agg(
-            F.expr("collect_set(struct(start, start + size(words) - 1 AS last)) AS stretches"),
-            F.collect_set("item_id").alias("item_ids"),
-        )
+        stretches = F.expr("collect_set(struct(start, start + size(words) - 1 AS last)) AS stretches")
+        found = materialize(hits.groupBy("doc").agg(stretches, F.collect_set("origin").alias("origins")))
+        per_document = found.join(_items_found(found, sources.join(windows, "words")), "doc")
         hit_words = "array_distinct(flatten(transform(stretches, hit -> sequence(hit.start, hit.last))))"
         return scanned.join(per_document, "doc", "left").selectExpr(
             "doc",
@@ -116,25 +119,36 @@ def _contamination(
     return materialize_result(spark, compute)
 
 
-def _window_shingles(benchmark: DataFrame, window_words: int, shingle_words: int) -> DataFrame:
-    """``(item_id, words, width, place, token)`` for every shingle of every distinct window of an item."""
-
-    @F.arrow_udf("array<long>")
-    def shingle_hashes(windows: pa.Array) -> pa.Array:
-        hashes, sizes = Words(windows, alphanumeric).shingles(shingle_words)
-        return list_column(hashes.view(np.int64), sizes)
-
+def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
+    """The distinct ``(item_id, words)``."""
     lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
     items = benchmark.select(
         F.col("item_id").cast("string"), F.regexp_extract_all(lowered, F.lit(ALPHANUMERIC_WORD), 0).alias("item")
     )
     firsts = f"sequence(1, greatest(size(item) - {window_words:d} + 1, 1))"
-    windows = items.where("size(item) > 0").selectExpr(
-        "item_id", f"explode(transform({firsts}, first -> slice(item, first, {window_words:d}))) AS words"
-    )
-    hashed = windows.distinct().withColumn("tokens", shingle_hashes(F.array_join("words", " ")))
+    windows = f"explode(transform({firsts}, first -> slice(item, first, {window_words:d}))) AS words"
+    return items.where("size(item) > 0").selectExpr("item_id", windows).distinct()
+
+
+def _window_shingles(windows: DataFrame, shingle_words: int) -> DataFrame:
+    """Add ``width``, ``place`` and ``token``, with a row for every shingle of a window."""
+
+    @F.arrow_udf("array<long>")
+    def shingle_hashes(texts: pa.Array) -> pa.Array:
+        hashes, sizes = Words(texts, alphanumeric).shingles(shingle_words)
+        return list_column(hashes.view(np.int64), sizes)
+
+    hashed = windows.withColumn("tokens", shingle_hashes(F.array_join("words", " ")))
     width = f"least(size(words), {shingle_words:d}) AS width"
-    return hashed.selectExpr("item_id", "words", width, "posexplode_outer(tokens) AS (place, token)")
+    return hashed.selectExpr(*windows.columns, width, "posexplode_outer(tokens) AS (place, token)")
+
+
+def _items_found(found: DataFrame, items: DataFrame) -> DataFrame:
+    """``(doc, item_ids)`` from the ``origins`` of each document's hits. An origin that many have is salted."""
+    cited = found.selectExpr("doc", "explode(origins) AS origin")
+    hot = hot_keys(materialize(cited.groupBy("origin").count()), ["origin"], "count")
+    named = salted_join(cited, items.select("origin", "item_id").distinct(), ["origin"], hot, "doc")
+    return named.groupBy("doc").agg(F.collect_set("item_id").alias("item_ids"))
 
 
 def _prefixes(shingles: DataFrame, frequencies: DataFrame, min_containment: float) -> DataFrame:
@@ -143,7 +157,7 @@ def _prefixes(shingles: DataFrame, frequencies: DataFrame, min_containment: floa
     ranked = shingles.join(frequencies, "token", "left").selectExpr(
         "*",
         f"greatest(int(ceil({n_shingles} * {min_containment:.9f}BD)), 1) AS n_needed",
-        "row_number() OVER (PARTITION BY item_id, words ORDER BY frequency NULLS FIRST, token, place) AS rank",
+        "row_number() OVER (PARTITION BY words ORDER BY frequency NULLS FIRST, token, place) AS rank",
     )
     return ranked.where(f"rank <= {n_shingles} - n_needed + 1 AND frequency IS NOT NULL").drop("rank")
 
