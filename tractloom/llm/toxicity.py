@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractloom.errors import InputError
-from tractloom.llm.arrays import ODD, eight_bytes_at, offsets_of, opens_run, pieces, scramble
+from tractloom.llm.arrays import ODD, eight_bytes_at, offsets_of, opens_run, pieces, ranges, scramble
 from tractloom.llm.bit_filter import BitFilter
 from tractloom.llm.documents import map_texts, readable
 from tractloom.llm.words import Words, alphanumeric
@@ -31,6 +31,7 @@ _PAIR_DISTANCES = (1, 2)
 # A word's first bytes stand in for its stem, so that what is learned carries over to other endings.
 _STEM_BYTES = (4, 5, 6, 7)
 _INTERCEPT = 0
+_HASH_RANGES = 64
 # A feature has its full value of 1 if at most this share of the examples has it.
 _RARE_SHARE = 0.05
 # A larger value lets the intercept, rather than the common words, learn how rare toxic texts are.
@@ -137,22 +138,31 @@ def _present(texts: pa.Array, known: np.ndarray, may_be_known: BitFilter) -> tup
 
 
 def _recurring(texts: pa.Array, min_documents: int) -> np.ndarray:
-    """The features that enough of the texts have, in ascending order."""
-    recurring = []
-    for of_one_kind in zip(*(_features(texts[piece]) for piece in pieces(texts))):
-        once_per_text = [
-            hashes[np.unique(hashes + owners.view(np.uint64), return_index=True)[1]] for hashes, owners in of_one_kind
-        ]
-        hashes, counts = np.unique(np.concatenate(once_per_text), return_counts=True)
-        recurring.append(hashes[counts >= min_documents])
-    return np.sort(np.concatenate(recurring))
+    """The features that enough of the texts have, in ascending order. One range of hashes is merged at a time."""
+    bounds = np.arange(1, _HASH_RANGES, dtype=np.uint64) * np.uint64(2**64 // _HASH_RANGES)
+    by_piece, recurring = [], []
+    for piece in pieces(texts):
+        hashes, owners = map(np.concatenate, zip(*_features(texts[piece])))
+        order = np.argsort(hashes + owners.view(np.uint64))
+        once_per_text = np.sort(hashes[order[opens_run(hashes[order], owners[order])]])
+        enough = once_per_text[_times_seen(once_per_text) <= min_documents]
+        by_piece.append(np.split(enough, np.searchsorted(enough, bounds)))
+    for in_one_range in zip(*by_piece):
+        hashes = np.sort(np.concatenate(in_one_range))
+        recurring.append(hashes[_times_seen(hashes) == min_documents])
+    return np.concatenate(recurring)
+
+
+def _times_seen(ascending: np.ndarray) -> np.ndarray:
+    """Which occurrence of its value each item is, from 1."""
+    return ranges(1, np.diff(np.flatnonzero(opens_run(ascending)), append=len(ascending)))
 
 
 def _fit(sample: pa.Table, training: Training) -> pa.Table:
     """The weights that are not zero, and last the intercept."""
     sample = sample.sort_by("draw")
     texts = sample["text"].combine_chunks()
-    known = _recurring(texts, training.min_documents)
+    known = _recurring(texts, max(training.min_documents, 1))
     may_be_known, examples = BitFilter.of(known), []
     for piece in pieces(texts):
         owners, coordinates = _present(texts[piece], known, may_be_known)
