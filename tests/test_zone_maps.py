@@ -30,7 +30,8 @@ def around(first, n_tracts):
 def street(folder, rents, columns=None, zones=(), **tables):
     """Tables with a row of tracts, whose 2019 rents are worth twice as much in the base year."""
     columns = columns or {name: column for column, name in enumerate(rents)}
-    tracts = [{"geoid": f"36005{name}", "geometry": degrees([block(column, 0)])} for name, column in columns.items()]
+    place = {"statefp": "36", "countyfp": "005"}
+    tracts = [{"geoid": f"36005{name}", **place, "geometry": degrees([block(at, 0)])} for name, at in columns.items()]
     usual = {
         "survey_estimates": [estimate(i, f"36005{name}", 2019, str(rents[name])) for i, name in enumerate(rents)],
         "tract_shapes": tracts + tracts[:1],
@@ -94,21 +95,22 @@ def test_the_zone_map_mends_the_outlines_of_a_zone_file(spark, tmp_path):
 
 
 def test_split_and_merged_tracts_keep_their_early_years(spark, tmp_path):
-    rents = {"split": 1000, "left": 500, "right": 900, "sliver": 9999, "outside": 300, "bare": 7777}
-    changes = [("split", "east", 10), ("split", "west", 30), ("left", "merged", 30), ("right", "merged", 10)]
+    rents = {"split": 1000, "left": 500, "sliver": 9999, "outside": 300, "bare": 7777}
+    changes = [("split", "east", 10), ("split", "west", 30), ("left", "merged", 30)]
     changes += [("sliver", "merged", 0), ("unrented", "merged", 60), ("unrented", "bare", 5)]
     estimates = [estimate(i, f"36005{name}", 2019, str(rent)) for i, (name, rent) in enumerate(rents.items())]
+    links = [(f"36005{old}", f"36005{new}", land) for old, new, land in changes]
     data_dir = street(
         tmp_path,
         rents,
         {"east": 0, "west": 1, "merged": 2, "outside": 3, "bare": 4},
         [(1, "SPLIT", around(0, 2)), (2, "MERGED", around(2, 1)), (3, "SAME", around(3, 1)), (4, "BARE", around(4, 1))],
-        survey_estimates=[*estimates, estimate(9, "36005east", 2020, "1234")],
-        tract_changes=[(f"36005{old}", f"36005{new}", land) for old, new, land in changes],
+        survey_estimates=[*estimates, estimate(9, "36005east", 2020, "1234"), estimate(8, "36119abroad", 2019, "900")],
+        tract_changes=[*links, ("36119abroad", "36005merged", 10)],
     )
     out = str(tmp_path / "map.geojson")
-    everywhere = ["--state", "", "--counties", "--start", "2019", "--end", "2020"]
-    assert cli.main(["zone-map", "--harmonize", "--data", data_dir, "--out", out, *everywhere]) == 0
+    years = ["--start", "2019", "--end", "2020"]
+    assert cli.main(["zone-map", "--harmonize", "--data", data_dir, "--out", out, *years]) == 0
     assert rents_in(out) == [("SPLIT", 2000), ("MERGED", 1200), ("SAME", 600), ("BARE", None)]
     assert [feature["properties"]["rent_2020"] for feature in features(out)] == [1234, None, None, None]
 

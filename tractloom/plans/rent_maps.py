@@ -162,7 +162,9 @@ def run_harmonized_map(
     columns = ["zone_id", "layer", *ZONE_KEYS, "geometry"]
     zones = read_zones(spark, zones_path or table_path(data_dir, "zone_shapes"), columns)
     changes = read_checked(spark, table_path(data_dir, "tract_changes"), "tract_changes", _CHANGE_COLUMNS)
-    carried = replace(inputs, rents=on_todays_tracts(materialize(inputs.rents), changes))
+    # A tract's predecessors may lie in a county outside the scope.
+    everywhere = MapInputs.of_tables(spark, data_dir, replace(scope, state=None, counties=None))
+    carried = replace(inputs, rents=on_todays_tracts(materialize(everywhere.rents), changes))
     work_dir = work_dir or f"{out_path}.work"
     panel, counts = _roll_up(carried, zones, scope, work_dir)
     return _publish_collection(replace(panel, empty_columns=[]), work_dir, out_path, ["zone_id"], counts)
