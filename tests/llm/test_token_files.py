@@ -81,3 +81,10 @@ def test_report_equals_the_library(spark, data_dir, encode):
         expected.append((row["doc_id"], start, len(ids), zlib.crc32(ids)))
         start += len(ids)
     assert_same_rows(queries.token_file_round_trip(spark, data_dir), expected)
+
+
+def test_long_texts_under_consecutive_ids_spread_over_the_shards(spark, tmp_path):
+    rows = [(i, " word" * (4000 if 2000 <= i < 2100 else 4)) for i in range(5000)]
+    shards = write_token_files(corpus(spark, rows), str(tmp_path), shard_bytes=200_000).collect()
+    assert sum(shard.n_documents for shard in shards) == len(rows)
+    assert max(shard.n_tokens for shard in shards) * len(" word") <= 2 * 200_000

@@ -1,6 +1,6 @@
 """A corpus as flat files of token ids, which a training loop can map into memory.
 
-Each shard holds a range of document ids in three headerless little-endian files::
+Each shard holds a run of documents in three headerless little-endian files::
 
     <name>.tokens    every id, as uint16 if the vocabulary allows and else as uint32
     <name>.offsets   uint64: where each document begins in .tokens, then their total
@@ -43,14 +43,22 @@ _TOKENS_PER_READ = 1 << 20
 
 
 def write_token_files(
-    documents: DataFrame, folder: str, tokenizer_file: str | None = None, end_id: int = 0, shard_bytes: int = 48 << 20
+    documents: DataFrame,
+    folder: str,
+    tokenizer_file: str | None = None,
+    end_id: int = 0,
+    shard_bytes: int = 48 << 20,
+    shuffle_seed: int | None = None,
 ) -> DataFrame:
     """Encode every whole text, followed by ``end_id``, in ascending ``doc_id``. Returns the manifest.
 
+    With ``shuffle_seed``, the order is instead a pseudo-random one that reruns repeat. A row's repeats then
+    lie apart, and every shard is a fair sample of the corpus, as training needs.
+
     ``folder`` must be new, and on a file system that both Spark and pyarrow reach from every executor.
-    A shard holds about ``shard_bytes`` of text. A null text counts as empty and is the end id alone.
-    Rows without an id come last, rows with the same id are ordered by a hash of their text, and
-    repeated rows are written again. Other columns play no part. An empty table gives no shards.
+    A shard holds about ``shard_bytes`` of text, wherever the long texts lie. A null text counts as empty and
+    is the end id alone. Rows without an id come last, rows with the same id are ordered by a hash of their
+    text, and repeated rows are written again. Other columns play no part. An empty table gives no shards.
     """
     spark = documents.sparkSession
     if not 0 <= end_id < 1 << 32:
@@ -58,16 +66,17 @@ def write_token_files(
     if Files(spark, folder).exists(f"{folder}/manifest"):
         raise InputError(f"{folder} already holds a corpus")
     definition = broadcast_vocabulary(spark, tokenizer_file, "byte_bpe_50k.json")
-    texts, n_bytes = spread_texts(documents, shard_bytes // _PARTS_PER_SHARD)
+    texts, n_bytes = spread_texts(documents, shard_bytes // _PARTS_PER_SHARD if shuffle_seed is None else 1)
     to_fill_cluster = min(spark.sparkContext.defaultParallelism, n_bytes // _SMALLEST_SHARD_BYTES)
     order = [F.asc_nulls_last("doc_id"), F.col("text_hash"), F.col("part")]
-    ranged = texts.select("doc.doc_id", "doc.text_hash", "part", "text").repartitionByRange(
-        max(math.ceil(n_bytes / shard_bytes), to_fill_cluster), *order
-    )
+    if shuffle_seed is not None:
+        order.insert(0, F.xxhash64(F.lit(shuffle_seed), "doc_id", "text_hash", "part"))
+    weighed = _with_ballast(texts, bytes_per_row=math.ceil(n_bytes / max(documents.count(), 1) / 2))
+    ranged = weighed.repartitionByRange(max(math.ceil(n_bytes / shard_bytes), to_fill_cluster), *order)
     write = partial(_write_shard, uri=Files(spark, folder).qualified(folder), definition=definition, end_id=end_id)
     shards = (
         ranged.sortWithinPartitions(*order)
-        .select("doc_id", readable("text").alias("text"))
+        .select("doc_id", "text")
         .mapInArrow(write, "shard long, name string, dtype string, n_documents long, n_tokens long")
     )
     manifest = shards.selectExpr("*", "sum(n_tokens) OVER (ORDER BY shard) - n_tokens AS base")
@@ -76,6 +85,12 @@ def write_token_files(
     return spark.read.parquet(f"{folder}/manifest")
 
 
+def _with_ballast(texts: DataFrame, bytes_per_row: int) -> DataFrame:
+    """Spark cuts ranges of equally many rows. Rows with a key but no text make those ranges of equally many bytes."""
+    rows = texts.selectExpr("*", f"explode(sequence(0, nvl(octet_length(text), 0) DIV {bytes_per_row})) AS ballast")
+    return rows.select("doc.doc_id", "doc.text_hash", "part", F.when(rows.ballast == 0, readable("text")).alias("text"))
+
+
 def read_token_files(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
     """``(doc_id, start, n_tokens, ids)`` for every document; ``start`` counts all tokens before it.
 
@@ -109,7 +124,7 @@ def _write_shard(
     n_documents = n_tokens = 0
     with _shard_files(system.open_output_stream, f"{folder}/{name}") as (tokens, offsets, docs):
         offsets.write(np.zeros(1, "<u8"))
-        for batch in chain([first], batches):
+        for batch in (batch.filter(batch["text"].is_valid()) for batch in chain([first], batches)):
             for rows in (batch[piece] for piece in pieces(batch["text"], _BYTES_PER_ENCODING)):
                 ids, sizes = encoder.encode(rows["text"])
                 tokens.write(np.insert(ids.astype(dtype), np.cumsum(sizes), end_id))
