@@ -2,7 +2,7 @@
 
 Each stage takes the session, the documents that the stage before kept, and the folder of the input
 tables. All but the last return rows of their input, with all its columns and nothing changed. An
-empty table passes through every stage as an empty table.
+empty table passes through every stage as an empty table, and a very long text is judged and kept whole.
 """
 
 from __future__ import annotations
@@ -60,10 +60,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Write token files, by default below the shared folder, and list what they hold.
 
+    The documents go in a seeded order, so that every shard follows the mix and repeats lie apart.
     Returns ``(doc_id, start, n_tokens, ids_crc32)`` per input row. A null text is the end id alone.
     """
     folder = folder or new_folder(spark, "tokens")
-    write_token_files(docs, folder, end_id=0)
+    write_token_files(docs, folder, end_id=0, shuffle_seed=0)
     return token_file_summary(spark, folder)
 
 
