@@ -9,7 +9,9 @@ from tests.llm.support import CLASHING, ODD_ROWS, corpus
 from tractloom.llm.token_files import read_token_files
 from tractloom.sources.tables import table_path
 
-STORY = "the old miller and the young baker met at the river and talked there about the weather and the harvest for hours"
+STORY = (
+    "the old miller and the young baker met at the river and talked there about the weather and the harvest for hours"
+)
 QUESTION = "which of the three brothers was the first to cross the bridge"
 
 
@@ -31,7 +33,7 @@ def test_each_stage_takes_effect(spark, folder):
     ]
     corpus(spark, rows, "lang", "source").write.parquet(table_path(folder, "documents"))
     summary = corpus_pipeline.run(spark, folder, f"{folder}/tokens")
-    assert [row.doc_id for row in summary.orderBy("start").collect()] == [1, 7, 7, 7]
+    assert sorted(row.doc_id for row in summary.collect()) == [1, 7, 7, 7]
     assert read_token_files(spark, f"{folder}/tokens").count() == 4
 
 
@@ -45,3 +47,18 @@ def test_stages_take_odd_rows_and_empty_tables(spark, folder, name, n_kept):
     assert len(kept) == n_kept
     assert name == "token_files" or Counter(map(tuple, kept)) <= Counter((*row, *CLASHING) for row in rows)
     assert stage(spark, corpus(spark, [], "lang", "source"), folder).collect() == []
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_stages_keep_a_very_long_text_whole(spark, folder, name):
+    row = (1, " the river" * 200_000, "en", "a")
+    (kept,) = dict(corpus_pipeline.STAGES)[name](spark, corpus(spark, [row], "lang", "source"), folder).collect()
+    assert kept.n_tokens == 400_001 if name == "token_files" else kept[:4] == row
+
+
+def test_token_files_follow_the_mix_all_along_and_keep_repeats_apart(spark, folder):
+    rows = [(i, f"text {i}") for i in range(600)] + [(i, f"text {i}") for i in range(600, 800)] * 3
+    written = corpus_pipeline.write_tokens(spark, corpus(spark, rows), folder)
+    ids = [row.doc_id for row in written.orderBy("start").collect()]
+    assert sorted(ids) == sorted(row[0] for row in rows) and sum(a == b for a, b in zip(ids, ids[1:])) < 10
+    assert all(120 < sum(i >= 600 for i in ids[first : first + 300]) < 180 for first in range(0, 1200, 300))
