@@ -1,8 +1,12 @@
 import hashlib
+import os
 import random
 import re
 import string
 
+import pytest
+from tokenizers import Tokenizer
+
 from tests.llm.support import CLASHING, ODD_ROWS, corpus
 from tests.support.compare import assert_same_rows, table_rows
 from tractloom.llm import queries
@@ -53,6 +57,23 @@ def test_random_strings_are_exposed_by_their_token_count(spark):
     assert scan(spark, [f"use {key} here" for key in keys]) == [[("random", 4, 4 + len(key))] for key in keys]
 
 
+@pytest.mark.parametrize(
+    "alphabet",
+    [string.ascii_lowercase, string.ascii_uppercase, string.printable[:62] + "!@#$%^&*", string.printable[:94]],
+)
+def test_nine_in_ten_keys_of_any_alphabet_are_found(spark, alphabet):
+    rng = random.Random(2)
+    keys = ["".join(rng.choices(alphabet, k=32)) for _ in range(300)]
+    assert sum(map(bool, scan(spark, [f'use "{key}", please' for key in keys]))) >= 0.9 * len(keys)
+
+
+def test_the_token_test_equals_counting_with_another_tokenizer(spark):
+    tokenizer, rng = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"), random.Random(3)
+    runs = ["".join(rng.choices(["the", "ing", *"ghijklmnopqrstuvwxyz"], k=20)) for _ in range(500)]
+    expected = [len(run) / len(tokenizer.encode(run, add_special_tokens=False)) <= 1.9 for run in runs]
+    assert list(map(bool, scan(spark, runs))) == expected and 50 < sum(expected) < 450
+
+
 def test_digests_identifiers_and_prose_are_left_alone(spark):
     harmless = [
         hashlib.sha1(b"x").hexdigest().upper(),
@@ -65,6 +86,10 @@ def test_digests_identifiers_and_prose_are_left_alone(spark):
         "Donaudampfschifffahrtsgesellschaft",
         "-" * 5000,
         "token = ${FROM_ENVIRONMENT}",
+        "https://example.org/search?query=rent&page=2",
+        "mailto:first.last@example.org",
+        "request_id=123e4567-e89b-12d3-a456-426614174000;",
+        "2025-03-01T12:30:45.123456+01:00",
     ]
     assert scan(spark, harmless) == [[]] * len(harmless)
 

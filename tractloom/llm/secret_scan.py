@@ -32,13 +32,17 @@ RANDOM = "random"
 KINDS = (*KNOWN_SHAPES, RANDOM)
 
 _CANDIDATE = r"([A-Za-z0-9+/_-]{20,})={0,2}"
+# A run of any printable ASCII, without the quotes, brackets and stops around it.
+_PUNCTUATED = r"""([!#-&*+/-9=?-Z\\^_a-z|~-][!-~]{18,}[!#-&*+/-9=?-Z\\^_a-z|~-])"""
+# Punctuation ends a token in ordinary text too, so such a run must be this much less efficient.
+_PUNCTUATED_FACTOR = 0.82
+_NAMELIKE = re.compile(r"[A-Za-z0-9+/_-]{12,}")
 _HARMLESS = re.compile(
     r"""
       (?i: [0-9a-f]{32} | [0-9a-f]{40} | [0-9a-f]{56} | [0-9a-f]{64} | [0-9a-f]{96} | [0-9a-f]{128} )  # digests
     | (?i: md5 | sha-?[0-9]+ ) - .+                                # digests that name their algorithm
     | (?i: [0-9a-f]{8} (?: -[0-9a-f]{4} ){3} -[0-9a-f]{12} )       # UUIDs
     | [0-9TZ+/_-]+                                                 # numbers, dates and rulers
-    | [_/-]* (?: [A-Z]?[a-z]+ | [A-Z]+ ) [_/-]*                    # long words
     | [_/-]* (?: (?: [A-Z]?[a-z]{1,15}[0-9]{0,4} | [A-Z]{1,15}[0-9]{0,4} | [0-9]+ ) (?: [_/-]+ | $ ) )+  # names, paths
     """,
     re.VERBOSE,
@@ -59,7 +63,9 @@ def find_secrets(
     known shapes match leftmost first and may overlap one another; of an assignment, the span is the
     value. A ``random`` span is a run of 20 or more Base64 characters that no known shape covers, that
     is no digest or identifier, and that has at most ``max_chars_per_token`` under the tiktoken ranks in
-    ``ranks_file``. A null or empty text has no spans. All rows and other columns stay.
+    ``ranks_file``. So is such a run with other punctuation, if it touches no other span, is at least a third
+    letters, and has about a fifth fewer characters per token. A null or empty text has no spans. All rows
+    and other columns stay.
     """
     ranks = broadcast_vocabulary(documents.sparkSession, ranks_file, "byte_bpe_50k.tiktoken")
 
@@ -88,17 +94,28 @@ class _Scanner:
             uncovered = (m for m in matches if reach[bisect_right(known, m.start(), key=_start)] < m.end())
             random = [(RANDOM, *match.span()) for match in uncovered if self._looks_random(match[1])]
             found[row] = sorted(known + random, key=_start)
+        for row, matches in _matches(texts, _PUNCTUATED):
+            known = found[row]
+            reach = [0, *accumulate((end for _, _, end in known), max)]
+            apart = (m for m in matches if reach[bisect_right(known, m.end() - 1, key=_start)] <= m.start())
+            random = [(RANDOM, *match.span()) for match in apart if self._looks_like_a_password(match[1])]
+            found[row] = sorted(known + random, key=_start)
         return pa.array(found, pa.list_(_SPAN))
 
     def _looks_random(self, candidate: str) -> bool:
-        if _HARMLESS.fullmatch(candidate):
-            return False
+        return not _HARMLESS.fullmatch(candidate) and self._chars_per_token(candidate) <= self._max_chars_per_token
+
+    def _looks_like_a_password(self, candidate: str) -> bool:
+        rest = _NAMELIKE.sub(lambda part: "" if _HARMLESS.fullmatch(part[0]) else part[0], candidate)
+        has_letters = 20 <= len(rest) <= 3 * sum(map(str.isalpha, rest))
+        return has_letters and self._chars_per_token(rest) <= _PUNCTUATED_FACTOR * self._max_chars_per_token
+
+    def _chars_per_token(self, candidate: str) -> float:
         if self._encoding is None:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, self._ranks.splitlines())}
             self._encoding = tiktoken.Encoding("secret_scan", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
         parts = (candidate[first : first + _CHARS_PER_CALL] for first in range(0, len(candidate), _CHARS_PER_CALL))
-        n_tokens = sum(len(self._encoding.encode_ordinary(part)) for part in parts)
-        return len(candidate) <= self._max_chars_per_token * n_tokens
+        return len(candidate) / sum(len(self._encoding.encode_ordinary(part)) for part in parts)
 
 
 def _start(span: tuple[str, int, int]) -> int:
