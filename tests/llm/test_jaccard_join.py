@@ -1,7 +1,7 @@
 import random
 from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
@@ -17,12 +17,14 @@ from tests.llm.support import (
 )
 from tests.support.compare import assert_same_rows
 from tractloom.errors import InputError
-from tractloom.llm import queries, queries_sql
+from tractloom.llm import jaccard_join, queries, queries_sql
 from tractloom.llm.arrays import offsets_of, scramble
+from tractloom.llm.candidates import candidate_pairs, parity_sketches
 from tractloom.llm.jaccard_join import Tuning, drop_near_duplicates, similar_pairs, similarity_classes
 from tractloom.llm.signatures import prefix_signatures
 
 CRAMPED = Tuning(block_bytes=4000, class_limits=(3, 12), sets_per_slice=4)
+NEVER_TIGHT = Tuning(class_limits=(3, 12), sets_per_slice=2, tight_signatures=10**6)
 
 
 def shingle_set(text, n):
@@ -61,7 +63,7 @@ def drifting_copies(seed):
 
 @pytest.mark.parametrize("threshold", ["0.1", "0.5", "0.8", "0.9", "1"])
 @pytest.mark.parametrize("class_limits", [(), (0,), (0, 0), (20, 45)])
-def test_similar_sets_always_share_a_signature(threshold, class_limits):
+def test_similar_sets_always_reach_each_other_at_a_signature(threshold, class_limits):
     rng = random.Random(threshold)
     sets = [
         frozenset(rng.sample(range(size), size - rng.randrange(size // 3 + 1))) | {1000 + rng.randrange(200)}
@@ -73,12 +75,23 @@ def test_similar_sets_always_share_a_signature(threshold, class_limits):
     shared = [(token, frequency[token], i) for i, tokens in enumerate(sets) for token in tokens if frequency[token] > 1]
     tokens, frequencies, owners = np.array(shared).T
     sizes = np.array(list(map(len, sets)))
-    signatures, counts = prefix_signatures(
+    signatures, reaches, counts = prefix_signatures(
         scramble(tokens.astype(np.uint64) + np.uint64(1)), frequencies, owners, sizes, Fraction(threshold), class_limits
     )
-    of_set = list(map(set, np.split(signatures, offsets_of(counts)[1:-1])))
+    of_set = [dict(zip(signatures[first:end], reaches[first:end])) for first, end in pairwise(offsets_of(counts))]
     similar = [(a, b) for a, b in combinations(range(len(sets)), 2) if links(sets[a], sets[b], threshold)]
-    assert similar and all(of_set[a] & of_set[b] for a, b in similar)
+    assert similar
+    for a, b in similar:
+        assert any(reach >= sizes[b] and of_set[b].get(shared, 0) >= sizes[a] for shared, reach in of_set[a].items())
+
+
+def test_sketches_differ_in_no_more_bits_than_their_sets_in_tokens():
+    rng = random.Random(0)
+    sets = [set(rng.sample(range(1, 60), 50)) for _ in range(30)]
+    tokens = scramble(np.array([token for tokens in sets for token in tokens], np.uint64))
+    sketches = parity_sketches(tokens, np.repeat(np.arange(30), 50), 30).view(np.uint64)
+    for a, b in combinations(range(30), 2):
+        assert len(sets[a] ^ sets[b]) / 2 <= np.bitwise_count(sketches[a] ^ sketches[b]).sum() <= len(sets[a] ^ sets[b])
 
 
 def test_combinations_pair_fewer_unrelated_sets_than_single_tokens():
@@ -92,12 +105,32 @@ def test_combinations_pair_fewer_unrelated_sets_than_single_tokens():
     assert n_candidates((2, 3)) < n_candidates((100, 200)) / 4
 
 
-@pytest.mark.parametrize("threshold, n, tuning", [(0.9, 3, Tuning()), (0.8, 5, CRAMPED), (0.9, 2, CRAMPED)])
+@pytest.mark.parametrize(
+    "threshold, n, tuning", [(0.9, 3, Tuning()), (0.8, 5, CRAMPED), (0.9, 2, CRAMPED), (0.9, 2, NEVER_TIGHT)]
+)
 def test_classes_equal_brute_force(spark, threshold, n, tuning):
     rows = drifting_copies(n) + ODD_ROWS
     assert_same_rows(similarity_classes(corpus(spark, rows), threshold, n, tuning), plain_classes(rows, threshold, n))
 
 
+def test_pages_of_one_template_are_paired_once_and_only_if_nearly_similar(spark, monkeypatch):
+    rng, listed = random.Random(0), []
+    rows = [
+        (i, " ".join(f"w{place}" + (f"-{rng.randrange(7)}" if place % 25 == 12 else "") for place in range(200)))
+        for i in range(400)
+    ]
+
+    def recorded(*arguments):
+        pairs = candidate_pairs(*arguments)
+        listed.extend(frozenset(map(bytes, ends)) for ends in pairs.select("visitor.set_id", "host.set_id").collect())
+        return pairs
+
+    monkeypatch.setattr(jaccard_join, "candidate_pairs", recorded)
+    classes = similarity_classes(corpus(spark, rows), 0.9, 3, Tuning(class_limits=(16, 256), sets_per_slice=16))
+    assert_same_rows(classes, plain_classes(rows, 0.9, 3))
+    assert 0 < len(listed) == len(set(listed)) < len(rows)
+
+
 def test_pairs_lose_no_link_between_different_sets(spark):
     rows = drifting_copies(7) + [(2000, None), (2001, "")]
     first = {shingle_set(text, 3): doc_id for doc_id, text in sorted(rows, reverse=True) if text}

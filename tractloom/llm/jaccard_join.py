@@ -2,13 +2,15 @@
 
 1. Shingles are counted over the whole corpus. A document with too many that no other has can have
    no partner, which settles most documents. Equal sets continue as one.
-2. Sets that share a token-combination signature are candidates (see ``signatures``). Each signature
-   names the most ordinary set that has it as its hub, so every candidate pair lies in some hub's
-   circle, and no pair is ever listed.
-3. A circle is cut into slices of bounded size, and a task verifies one or two slices by multiplying
-   their incidence matrices. For classes, each slice is first verified with its hub. Only sets left
-   outside the circle's largest class then visit the other slices, so a huge group of near copies
-   costs time in proportion to its size.
+2. Sets that reach each other at a token-combination signature are candidates (see ``signatures``).
+   Each signature names the most ordinary set that has it as its hub, so every candidate pair lies in
+   some hub's circle.
+3. A circle is cut into slices of bounded size, and each slice is verified with its hub by multiplying
+   their incidence matrices. That settles small circles, and a huge group of near copies, in time in
+   proportion to their size.
+4. Sets left outside a circle's largest class may still link with other slices. Such pairs are listed by
+   id, thinned by exact bounds and kept once, and only then are shingles fetched (see ``candidates``).
+   In a tight circle, where each pair would be listed many times over, the slices are multiplied instead.
 
 Words are runs of anything but ASCII white space, with A-Z lower-cased. A text with fewer words than
 a shingle is one shingle. A null or wordless text has an empty set and links with nothing. Shingles
@@ -32,6 +34,7 @@ from pyspark.sql import functions as F
 from tractloom.errors import InputError
 from tractloom.llm.arrays import ODD, binary_column, bytes_of, list_column, offsets_of, opens_run, owners_of, scramble
 from tractloom.llm.blocks import BLOCK_BYTES, Blocks, look_up
+from tractloom.llm.candidates import SKETCH_WORDS, candidate_pairs, live_postings, parity_sketches, signature_hubs
 from tractloom.llm.documents import KEY_TYPE, keyed_rows
 from tractloom.llm.signatures import CLASS_LIMITS, least_overlap, prefix_signatures
 from tractloom.llm.tallies import FAN_OUT
@@ -40,10 +43,15 @@ from tractloom.operators.components import connected_components, smallest_reacha
 from tractloom.operators.skew import join_groups
 from tractloom.storage.scratch import materialize, materialize_and_measure, materialize_result
 
-_SETS = f"doc {KEY_TYPE}, block int, n_shingles long, set_id binary, shared binary, signatures array<long>"
+_SETS = (
+    f"doc {KEY_TYPE}, block int, n_shingles long, n_private long, set_id binary, "
+    "shared binary, sketch array<long>, signatures array<long>, reaches array<long>"
+)
 _ALL_LINKS = "set_a binary, set_b binary, a long, b long, similarity double"
 _SPANNING_LINKS = "a binary, b binary"
 _COLUMNS_PER_PRODUCT = 2048
+# A posting is far smaller than a set, so a tile of postings holds more of them than a slice.
+_SLICES_PER_TILE = 8
 
 
 @dataclass(frozen=True)
@@ -55,6 +63,18 @@ class Tuning:
     sets_per_slice: int = 256
     shingles_per_slice: int = 500_000
     fan_out: int = FAN_OUT
+    # A circle is tight if two of its sets share this many signatures on average.
+    tight_signatures: int = 4
+
+
+@dataclass(frozen=True)
+class _Circles:
+    """The sets around each hub, with their ``slice`` of ``n_slices``. A large circle has several slices."""
+
+    members: DataFrame
+    hubs: DataFrame
+    any_large: bool
+    any_loose: bool
 
 
 def similarity_classes(
@@ -93,9 +113,10 @@ def similar_pairs(
     """
     limit = _exact(threshold)
     rows, sets = _shingle_sets(documents, limit, shingle_words, tuning)
-    members, _ = _circles(sets, tuning)
-    everyone_visits = members.selectExpr("*", "set_id AS node", "slice AS party", "n_slices AS n_parties")
-    links = _verify(_visits(everyone_visits), sets, partial(_all_links, threshold=limit), _ALL_LINKS)
+    circles = _circles(sets, tuning)
+    everyone_visits = circles.members.selectExpr("*", "set_id AS node", "slice AS party", "n_slices AS n_parties")
+    meetings = _meetings(everyone_visits, circles, sets, limit, tuning)
+    links = _verify(meetings, sets, partial(_all_links, threshold=limit), _ALL_LINKS)
     pairs = links.distinct().select("a", "b", "similarity")
     known = _with_sets(rows, sets.select("set_id", "first", "n_rows"))
     return pairs, known.selectExpr("doc.doc_id", "coalesce(first, doc).doc_id AS representative")
@@ -134,11 +155,10 @@ def _shingle_sets(
     describe = partial(_describe, threshold=threshold, shingle_words=shingle_words, class_limits=tuning.class_limits)
     described = materialize(blocks.apply(describe, _SETS, frequencies))
     linkable = described.where("set_id IS NOT NULL")
-    sets = linkable.groupBy("set_id", "n_shingles").agg(
+    sets = linkable.groupBy("set_id", "n_shingles", "n_private").agg(
         F.min("doc").alias("first"),
         F.count("*").alias("n_rows"),
-        F.first("shared", ignorenulls=True).alias("shared"),
-        F.first("signatures", ignorenulls=True).alias("signatures"),
+        *(F.first(name, ignorenulls=True).alias(name) for name in ("shared", "sketch", "signatures", "reaches")),
     )
     # The many rows without a set get keys that match nothing, or they would all meet in one task.
     set_id = "coalesce(set_id, unhex(hex(xxhash64(doc, block)))) AS set_id"
@@ -180,15 +200,19 @@ def _describe(
     needed = carries[owners] & (frequencies > 1)
     shingles, owners, frequencies = shingles[needed], owners[needed], frequencies[needed]
 
-    signatures, n_signatures = prefix_signatures(shingles, frequencies, owners, sizes, threshold, class_limits)
+    signatures, reaches, n_signatures = prefix_signatures(shingles, frequencies, owners, sizes, threshold, class_limits)
+    sketches = parity_sketches(shingles, owners, len(block))
     return pa.table(
         {
             "doc": block["doc"],
             "block": block["block"],
             "n_shingles": sizes,
+            "n_private": sizes - n_shared,
             "set_id": pc.if_else(may_link, binary_column(digests, np.full(len(block), 2)), None),
             "shared": pc.if_else(carries, binary_column(shingles, np.bincount(owners, minlength=len(block))), None),
+            "sketch": pc.if_else(carries, list_column(sketches.ravel(), np.full(len(block), SKETCH_WORDS)), None),
             "signatures": pc.if_else(carries, list_column(signatures.view(np.int64), n_signatures), None),
+            "reaches": pc.if_else(carries, list_column(reaches, n_signatures), None),
         }
     )
 
@@ -198,33 +222,31 @@ def _slice_count(n_sets: str, n_shingles: str, tuning: Tuning) -> str:
     return f"least({by_size}, {n_sets})"
 
 
-def _circles(sets: DataFrame, tuning: Tuning) -> tuple[DataFrame, bool]:
-    """The sets around each hub, with their ``slice`` of ``n_slices``; and whether any circle has several."""
-    # Sets rank by how many shingles are theirs alone. Two that tie merely merge their circles.
-    n_private = "least(n_shingles - octet_length(shared) DIV 8, 127)"
-    rank = f"shiftleft({n_private}, 56) + shiftrightunsigned(xxhash64(set_id), 8) AS rank"
-    postings = sets.selectExpr("set_id", "n_shingles", rank, "signatures").selectExpr(
-        "set_id", "n_shingles", "rank", "explode(signatures) AS signature"
+def _circles(sets: DataFrame, tuning: Tuning) -> _Circles:
+    hubs = materialize(signature_hubs(sets))
+    postings = live_postings(sets, hubs).withColumn("is_hub", F.expr("rank = hub"))
+    members = materialize(postings.groupBy("hub", "set_id", "n_shingles", "is_hub").agg(F.sum("n_sets").alias("n_met")))
+    sizes = members.groupBy("hub").agg(
+        F.count("*").alias("n_sets"),
+        F.expr(_slice_count("count(*)", "sum(n_shingles)", tuning)).alias("n_slices"),
+        F.expr(f"avg(n_met) >= {tuning.tight_signatures:d} * count(*)").alias("is_tight"),
     )
-    hubs = postings.groupBy("signature").agg(F.min("rank").alias("hub"), F.count("*").alias("n_sets"))
-    found = join_groups(postings, materialize(hubs.where("n_sets > 1")), ["signature"], "n_sets", "set_id", "inner")
-    members = materialize(found.selectExpr("hub", "set_id", "n_shingles", "rank = hub AS is_hub").distinct())
-    n_slices = F.expr(_slice_count("count(*)", "sum(n_shingles)", tuning)).alias("n_slices")
-    circles, seen = materialize_and_measure(
-        members.groupBy("hub").agg(F.count("*").alias("n_sets"), n_slices).where("n_slices > 1"), n_large="count(*)"
+    large, seen = materialize_and_measure(
+        sizes.where("n_slices > 1"), n_large="count(*)", n_loose="count_if(NOT is_tight)"
     )
     if seen["n_large"]:
-        sized = join_groups(members, circles, ["hub"], "n_sets", "set_id").drop("n_sets").fillna({"n_slices": 1})
+        sized = join_groups(members, large, ["hub"], "n_sets", "set_id").fillna({"n_slices": 1, "is_tight": True})
     else:
-        sized = members.withColumn("n_slices", F.lit(1))
-    return sized.selectExpr("*", "pmod(xxhash64(set_id), n_slices) AS slice"), bool(seen["n_large"])
+        sized = members.selectExpr("*", "1 AS n_slices", "true AS is_tight")
+    sliced = sized.drop("n_sets", "n_met").selectExpr("*", "pmod(xxhash64(set_id), n_slices) AS slice")
+    return _Circles(sliced, hubs, bool(seen["n_large"]), bool(seen["n_loose"]))
 
 
 def _components(sets: DataFrame, threshold: Fraction, tuning: Tuning) -> DataFrame:
     """``(node, component)`` for the sets that have a link."""
-    members, any_large = _circles(sets, tuning)
+    circles = _circles(sets, tuning)
     forest = partial(_spanning_links, threshold=threshold)
-    with_hub = members.selectExpr(
+    with_hub = circles.members.selectExpr(
         "hub",
         "set_id",
         "set_id AS node",
@@ -235,12 +257,11 @@ def _components(sets: DataFrame, threshold: Fraction, tuning: Tuning) -> DataFra
     )
     links = materialize(_verify(with_hub, sets, forest, _SPANNING_LINKS).hint("rebalance"))
     components = connected_components(links)
-    if not any_large:
+    if not circles.any_large:
         return components
-    large = materialize(_with_nodes(members.where("n_slices > 1"), components))
-    more, seen = materialize_and_measure(
-        _verify(_visits(_parties_of_outsiders(large, tuning)), sets, forest, _SPANNING_LINKS), n_links="count(*)"
-    )
+    large = materialize(_with_nodes(circles.members.where("n_slices > 1"), components))
+    meetings = _meetings(_parties_of_outsiders(large, tuning), circles, sets, threshold, tuning)
+    more, seen = materialize_and_measure(_verify(meetings, sets, forest, _SPANNING_LINKS), n_links="count(*)")
     return connected_components(links.union(more).hint("rebalance")) if seen["n_links"] else components
 
 
@@ -265,6 +286,21 @@ def _parties_of_outsiders(members: DataFrame, tuning: Tuning) -> DataFrame:
     return members.join(per_slice, ["hub", "slice"]).selectExpr("*", party)
 
 
+def _meetings(members: DataFrame, circles: _Circles, sets: DataFrame, threshold: Fraction, tuning: Tuning) -> DataFrame:
+    """Who visits or hosts at each party and slice: everyone in a tight circle, and only candidates in a loose one."""
+    if not circles.any_loose:
+        return _visits(members)
+    members = materialize(members)
+    loose = members.where("NOT is_tight")
+    postings = live_postings(sets.join(loose.select("set_id").distinct(), "set_id"), circles.hubs)
+    pairs = candidate_pairs(loose, materialize(postings), threshold, _SLICES_PER_TILE * tuning.sets_per_slice)
+    place = "hub", "party", "slice"
+    sides = pairs.selectExpr(*place, "stack(2, visitor, true, host, false) AS (member, visits)").distinct()
+    return _visits(members.where("is_tight")).unionByName(
+        sides.selectExpr(*place, "member.*", "visits", "NOT visits AS hosts")
+    )
+
+
 def _visits(members: DataFrame) -> DataFrame:
     """Bring each party together with each slice of its circle."""
     kept = ["hub", "set_id", "node"]
@@ -315,8 +351,10 @@ def _spanning_links(meeting: pa.Table, threshold: Fraction) -> pa.Table:
 
 
 def _all_links(meeting: pa.Table, threshold: Fraction) -> pa.Table:
-    meeting = meeting.sort_by([("doc_id", "ascending"), ("set_id", "ascending"), ("visits", "ascending")])
-    a, b, similarity = _similar(meeting, threshold)
+    """Each link runs from the smaller id to the larger, whichever of the two visits."""
+    meeting = meeting.sort_by([("doc_id", "ascending"), ("set_id", "ascending")])
+    visitors, hosts, similarity = _similar(meeting, threshold)
+    a, b = np.minimum(visitors, hosts), np.maximum(visitors, hosts)
     ids, sets = meeting["doc_id"], meeting["set_id"]
     ends = {"set_a": sets.take(a), "set_b": sets.take(b), "a": ids.take(a), "b": ids.take(b)}
-    return pa.table({**ends, "similarity": similarity}).filter(a < b)
+    return pa.table({**ends, "similarity": similarity}).filter(pc.not_equal(ends["set_a"], ends["set_b"]))

@@ -8,6 +8,10 @@ al., "Local Similarity Search for Unstructured Text", 2016).
 
 To keep the combinations few, tokens combine only within their hash lane, and larger sets have more
 lanes. Two sets meet at the size level of the smaller one.
+
+The later the first signature that two sets share, the more tokens each is known to lack. That limits the
+size of a partner met there, which is the signature's reach (Xiao et al., "Efficient Similarity Joins
+for Near Duplicate Detection", 2008). Similar sets share a signature at which each reaches the other.
 """
 
 from __future__ import annotations
@@ -35,8 +39,8 @@ def prefix_signatures(
     sizes: np.ndarray,
     threshold: Fraction,
     class_limits: Sequence[int] = CLASS_LIMITS,
-) -> tuple[np.ndarray, np.ndarray]:
-    """The signatures of all sets, set by set, and how many each has.
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The signatures of all sets, set by set, the reach of each, and how many each set has.
 
     ``sizes`` are those of the whole sets. The tokens that no other set has are not passed in: they
     open each prefix and need no signature.
@@ -44,18 +48,22 @@ def prefix_signatures(
     order = np.lexsort((tokens, frequencies, owners))
     tokens, owners = tokens[order], owners[order]
     arity = 1 + np.searchsorted(class_limits, frequencies[order])
-    to_cover = np.bincount(owners, minlength=len(sizes)) - least_overlap(sizes, threshold) + 1
+    n_shared = np.bincount(owners, minlength=len(sizes))
+    to_cover = n_shared - least_overlap(sizes, threshold) + 1
     lowest, highest = (_level(bound)[owners] for bound in (least_overlap(sizes, threshold), sizes))
 
-    found = [(tokens[:0], owners[:0])]
+    found = [(tokens[:0], owners[:0], owners[:0])]
     for level in range(lowest.min(initial=64), highest.max(initial=0) + 1):
         here = (lowest <= level) & (level <= highest)
         n_lanes = _lane_count(1 << level, threshold, len(class_limits) + 1)
         arity_here = arity[here] if n_lanes else np.ones_like(arity[here])
         combined = _combinations(tokens[here], arity_here, owners[here], to_cover, max(n_lanes, 1))
-        found += [(signatures + np.uint64(level), sets) for signatures, sets in combined]
-    signatures, sets = map(np.concatenate, zip(*found))
-    return signatures[np.argsort(sets)], np.bincount(sets, minlength=len(sizes))
+        found += [(signatures + np.uint64(level), sets, n_lacking) for signatures, sets, n_lacking in combined]
+    signatures, sets, n_lacking = map(np.concatenate, zip(*found))
+    most_overlap = n_shared[sets] - n_lacking
+    reaches = most_overlap * (threshold.numerator + threshold.denominator) // threshold.numerator - sizes[sets]
+    by_set = np.argsort(sets)
+    return signatures[by_set], reaches[by_set], np.bincount(sets, minlength=len(sizes))
 
 
 def _level(sizes: np.ndarray) -> np.ndarray:
@@ -71,7 +79,8 @@ def _lane_count(size: int, threshold: Fraction, n_classes: int) -> int:
 
 def _combinations(
     tokens: np.ndarray, arity: np.ndarray, owners: np.ndarray, to_cover: np.ndarray, n_lanes: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Signatures, their sets, and how many earlier tokens a partner lacks that shares no earlier signature."""
     lane = (tokens >> np.uint64(16)) % np.uint64(n_lanes)
     by_lane = np.lexsort((lane, arity, owners))
     lane_starts = np.flatnonzero(opens_run(owners[by_lane], arity[by_lane], lane[by_lane]))
@@ -80,14 +89,14 @@ def _combinations(
     covers = np.empty(len(tokens), bool)
     covers[by_lane] = n_before >= arity[by_lane] - 1
     coverage = offsets_of(covers)[:-1]
-    in_prefix = coverage - coverage[np.searchsorted(owners, owners)] < to_cover[owners]
+    n_lacking = coverage - coverage[np.searchsorted(owners, owners)]
 
-    tokens, arity, owners = tokens[by_lane], arity[by_lane], owners[by_lane]
-    last = np.flatnonzero(in_prefix[by_lane])
+    tokens, arity, owners, n_lacking = tokens[by_lane], arity[by_lane], owners[by_lane], n_lacking[by_lane]
+    last = np.flatnonzero(n_lacking < to_cover[owners])
     signatures = tokens[last]
     for n_combined in range(1, arity.max(initial=0) + 1):
         complete = arity[last] == n_combined
-        yield signatures[complete], owners[last[complete]]
+        yield signatures[complete], owners[last[complete]], n_lacking[last[complete]]
         n_choices = np.where(complete, 0, n_before[last])
         last = ranges(last - n_choices, n_choices)
         signatures = np.repeat(scramble(signatures), n_choices) + tokens[last]
