@@ -8,6 +8,9 @@ Kanerva, "Language Geometry Using Random Indexing", 2016).
 Letters are lower-cased, and each run of anything else counts as one space. An n-gram weighs the
 number of binary digits of its count, so a word repeated endlessly cannot decide a text. All sums
 are integers, which makes the prototypes independent of partitioning.
+
+A cosine grows with the length of the text, so a paragraph in a related language outscores a greeting
+in the right one. The filter therefore holds each score against what is typical at that length.
 """
 
 from __future__ import annotations
@@ -18,7 +21,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractloom.errors import InputError
@@ -29,6 +33,14 @@ UNDETERMINED = "und"
 _GRAM_LETTERS = 3
 _GRAMS_PER_PRODUCT = 256
 _TEXTS_PER_PRODUCT = 1024
+# Two standard deviations of the cosine of unrelated vectors of 2048 dimensions.
+CHANCE_SCORE = 0.044
+# The score of a text of n distinct n-grams varies by about 1 / sqrt(n) of itself. This many of those are forgiven.
+_DEVIATIONS = 2.5
+
+# Rising numbers of distinct n-grams, and the typical score of a text that has so many.
+Curve = tuple[np.ndarray, np.ndarray]
+TypicalScores = dict[str, Curve]
 
 
 @dataclass(frozen=True)
@@ -57,8 +69,7 @@ def learn_languages(documents: DataFrame, dimensions: int = 2048, max_languages:
                 if total.any():
                     yield pa.record_batch({"lang": [language.as_py()], "vector": [total]})
 
-    labelled = documents.where("lang IS NOT NULL").select(F.col("lang").cast("string"), readable("text").alias("text"))
-    parts = labelled.mapInArrow(bundle_by_language, "lang string, vector array<long>")
+    parts = _labelled(documents).mapInArrow(bundle_by_language, "lang string, vector array<long>")
     sums = parts.select("lang", F.posexplode("vector")).groupBy("lang", "pos").agg(F.sum("col").alias("total"))
     cells = sums.limit(max_languages * dimensions + 1).toArrow().sort_by([("lang", "ascending"), ("pos", "ascending")])
     if len(cells) > max_languages * dimensions:
@@ -73,8 +84,76 @@ def identify_language(documents: DataFrame, profiles: LanguageProfiles, into: st
     null text or one without letters is ``und`` with score 0, and so is every text if no language was
     learned. All rows and other columns stay.
     """
+    return documents.withColumn(into, _verdict(documents.sparkSession, profiles, {}).dropFields("fit"))
+
+
+def typical_scores(documents: DataFrame, profiles: LanguageProfiles, min_texts: int = 20) -> TypicalScores:
+    """How the median score of each language's texts grows with their length, from all that taught ``profiles``.
+
+    Each text is held out: its vector is taken from the prototype before the two are compared. Texts are
+    classed by powers of two, and a class of fewer than ``min_texts`` is left to its neighbours. Below its shortest
+    class, a language follows the shape of all languages together. Rows without a learned ``lang`` or without
+    letters play no part, and repeated rows count again.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(profiles.prototypes)
+    names = pa.array(profiles.languages, pa.string())
+
+    def held_out_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in _parts(batch["text"]):
+                grams = _Grams(batch["text"][part])
+                vectors = grams.bundle_each(shared.value.shape[1])
+                others = shared.value[pc.index_in(batch["lang"][part], names).to_numpy()] - vectors
+                scores = np.einsum("ij,ij->i", _unit(vectors), _unit(others)).clip(0, 1).round(2)
+                yield pa.record_batch({"lang": batch["lang"][part], "n_grams": grams.n_distinct, "score": scores})
+
+    labelled = _labelled(documents).where(F.col("lang").isin(profiles.languages))
+    histogram = (
+        labelled.mapInArrow(held_out_scores, "lang string, n_grams long, score double")
+        .where("n_grams > 0")
+        .groupBy("lang", F.expr("length(bin(n_grams)) AS size_class"), "score")
+        .agg(F.expr("count(*) AS n_texts"), F.expr("sum(n_grams) AS n_grams"))
+    )
+    classes = histogram.groupingSets([["lang", "size_class"], ["size_class"]], "lang", "size_class").agg(
+        F.expr("sum(n_texts) AS n_texts"),
+        F.expr("sum(n_grams) / sum(n_texts) AS length"),
+        F.expr("percentile(score, 0.5, n_texts) AS median"),
+    )
+    curves = classes.where(F.col("n_texts") >= min_texts).groupBy("lang")
+    points = curves.agg(F.expr("sort_array(collect_list(array(length, median)))")).collect()
+    typical = {language: _plausible(*np.transpose(curve)) for language, curve in points}
+    overall = typical.pop(None, None)
+    return {language: _extended(curve, overall) for language, curve in typical.items()}
+
+
+def keep_languages(
+    documents: DataFrame,
+    profiles: LanguageProfiles,
+    languages: list[str] | None = None,
+    min_score: float = 0.1,
+    typical: TypicalScores | None = None,
+    min_fit: float = 2 / 3,
+) -> DataFrame:
+    """The rows, unchanged, whose text is in one of ``languages`` with a score of ``min_score`` or more.
+
+    With ``typical``, a text also goes if its score lies clearly below ``min_fit`` times the typical one for its
+    language and length. By default every learned language is wanted. Null and letterless texts always go.
+    """
+    wanted = [lang for lang in (profiles.languages if languages is None else languages) if lang != UNDETERMINED]
+    verdict = _verdict(documents.sparkSession, profiles, typical or {})
+    is_close = (verdict["score"] >= min_score) & (verdict["fit"] >= min_fit)
+    return documents.where(verdict["lang"].isin(wanted) & is_close)
+
+
+def _labelled(documents: DataFrame) -> DataFrame:
+    return documents.where("lang IS NOT NULL").select(F.col("lang").cast("string"), readable("text").alias("text"))
+
+
+def _verdict(spark: SparkSession, profiles: LanguageProfiles, typical: TypicalScores) -> Column:
+    """The nearest language, its score, and ``fit``: the most that this may be as a share of the typical score."""
     names, dimensions = pa.array([*profiles.languages, UNDETERMINED]), profiles.prototypes.shape[1]
-    shared = documents.sparkSession.sparkContext.broadcast(_unit(profiles.prototypes))
+    shared = spark.sparkContext.broadcast(_unit(profiles.prototypes))
+    curves = {number: typical[name] for number, name in enumerate(profiles.languages) if name in typical}
 
     def nearest(texts: pa.Array) -> pa.Array:
         grams = _Grams(texts)
@@ -82,25 +161,43 @@ def identify_language(documents: DataFrame, profiles: LanguageProfiles, into: st
         cosines[:, :-1] = (_unit(grams.bundle_each(dimensions)) @ shared.value.T).round(9)
         best = np.where(grams.has_letters, cosines.argmax(axis=1), len(names) - 1)
         scores = cosines[np.arange(len(texts)), best].clip(0, 1)
-        return pa.StructArray.from_arrays([names.take(best), scores], ["lang", "score"])
+        fits = np.full(len(texts), np.inf)
+        for number in curves.keys() & set(best.tolist()):
+            fits[best == number] = _fit(scores[best == number], grams.n_distinct[best == number], curves[number])
+        return pa.StructArray.from_arrays([names.take(best), scores, fits], ["lang", "score", "fit"])
 
-    def in_batches(texts: pa.Array) -> pa.Array:
-        firsts = range(0, len(texts), _TEXTS_PER_PRODUCT)
-        return pa.concat_arrays([nearest(texts.slice(first, _TEXTS_PER_PRODUCT)) for first in firsts])
+    def in_parts(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([nearest(texts[part]) for part in _parts(texts)])
 
-    return documents.withColumn(into, map_texts("text", in_batches, "struct<lang: string, score: double>"))
+    return map_texts("text", in_parts, "struct<lang: string, score: double, fit: double>")
 
 
-def keep_languages(
-    documents: DataFrame, profiles: LanguageProfiles, languages: list[str] | None = None, min_score: float = 0.1
-) -> DataFrame:
-    """The rows, unchanged, whose text is in one of ``languages`` with a score of ``min_score`` or more.
+def _parts(texts: pa.Array) -> Iterator[slice]:
+    """Slices that are bounded both in bytes and in texts."""
+    for piece in pieces(texts):
+        for first in range(piece.start, piece.stop, _TEXTS_PER_PRODUCT):
+            yield slice(first, min(first + _TEXTS_PER_PRODUCT, piece.stop))
 
-    By default every learned language is wanted. Null texts and those without letters always go.
-    """
-    wanted = [lang for lang in (profiles.languages if languages is None else languages) if lang != UNDETERMINED]
-    judged = identify_language(documents.select("text", F.struct("*").alias("row")), profiles)
-    return judged.where(F.col("language.lang").isin(wanted) & (F.col("language.score") >= min_score)).select("row.*")
+
+def _plausible(lengths: np.ndarray, medians: np.ndarray) -> Curve:
+    """Scores rise with length, at most like its root. A class that lies above that is swamped by copies of one text."""
+    return lengths, (medians * np.sqrt(np.maximum(lengths[:, None] / lengths, 1))).min(axis=1)
+
+
+def _extended(curve: Curve, overall: Curve) -> Curve:
+    (lengths, medians), (all_lengths, all_medians) = curve, overall
+    shorter = np.frexp(all_lengths)[1] < np.frexp(lengths[0])[1]
+    scale = medians[0] / _expected(lengths[0], overall)
+    return np.append(all_lengths[shorter], lengths), np.append(scale * all_medians[shorter], medians)
+
+
+def _expected(n_grams: np.ndarray, curve: Curve) -> np.ndarray:
+    lengths, medians = curve
+    return np.maximum(np.interp(np.sqrt(n_grams), np.sqrt([0, *lengths]), [0, *medians]), 1e-9)
+
+
+def _fit(scores: np.ndarray, n_grams: np.ndarray, curve: Curve) -> np.ndarray:
+    return scores / _expected(n_grams, curve) + _DEVIATIONS / np.sqrt(n_grams)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -143,6 +240,7 @@ class _Grams:
         firsts = np.flatnonzero(opens_run(cells))
         grams, self._owners = cells[firsts] >> owner_bits, cells[firsts] & (1 << owner_bits) - 1
         self._weights = np.frexp(np.diff(firsts, append=len(cells)))[1]
+        self.n_distinct = np.bincount(self._owners, minlength=len(texts))
         opens_gram = opens_run(grams)
         self._grams, self._columns = grams[opens_gram], np.cumsum(opens_gram) - 1
 
