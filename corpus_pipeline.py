@@ -14,23 +14,26 @@ from pyspark.sql import DataFrame, SparkSession
 from tractloom.llm.decontamination import drop_contaminated
 from tractloom.llm.documents import read_corpus_table
 from tractloom.llm.jaccard_join import drop_near_duplicates
-from tractloom.llm.language_id import keep_languages, learn_languages
+from tractloom.llm.language_id import CHANCE_SCORE, keep_languages, learn_languages, typical_scores
 from tractloom.llm.mixing import cyclic_weights, mix_documents
 from tractloom.llm.queries import token_file_summary
 from tractloom.llm.token_files import write_token_files
 from tractloom.storage.scratch import materialize_result, new_folder
 
 
-def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the texts that resemble a language which the documents' own ``lang`` labels teach.
+def filter_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: list[str] | None = None
+) -> DataFrame:
+    """Keep the texts in one of ``languages``, by default in any that the documents' own ``lang`` labels teach.
 
-    Null texts, those without letters and those with a cosine below 0.2 go. A row without ``lang`` is
-    judged like any other. If no row has one, every text with a letter stays.
+    A text goes if it is null, has no letters, or scores clearly below two thirds of what held-out texts of its
+    language and length do. A row without ``lang`` is judged like any other. If no row has one, every text
+    with a letter stays. Repeated rows stay or go together.
     """
     profiles = learn_languages(docs)
     if not profiles.languages:
         return docs.where(docs["text"].rlike(r"\p{L}"))
-    return keep_languages(docs, profiles, min_score=0.2)
+    return keep_languages(docs, profiles, languages, CHANCE_SCORE, typical_scores(docs, profiles))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,10 +80,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, token_folder: str | None = None, languages: list[str] | None = None
+) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read by the next."""
     docs = read_corpus_table(spark, sf_dir, "documents")
+    options = {filter_languages: {"languages": languages}, write_tokens: {"folder": token_folder}}
     for _, stage in STAGES:
-        options = {"folder": token_folder} if stage is write_tokens else {}
-        docs = materialize_result(spark, partial(stage, spark, docs, sf_dir, **options))
+        docs = materialize_result(spark, partial(stage, spark, docs, sf_dir, **options.get(stage, {})))
     return docs
