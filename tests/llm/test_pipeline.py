@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.support import CLASHING, ODD_ROWS, corpus
+from tests.support.compare import table_rows
 from tractloom.llm.token_files import read_token_files
 from tractloom.sources.tables import table_path
 
@@ -13,6 +14,18 @@ STORY = (
     "the old miller and the young baker met at the river and talked there about the weather and the harvest for hours"
 )
 QUESTION = "which of the three brothers was the first to cross the bridge"
+# One made-up paragraph in Italian, Dutch and Portuguese, which the shared documents do not teach.
+UNLEARNED = [
+    "La mattina presto il vecchio mugnaio scendeva al fiume per controllare la ruota del mulino, mentre i bambini "
+    "del paese correvano lungo la strada verso la scuola. Nessuno sapeva quanto sarebbe durata quella stagione di "
+    "piogge, ma tutti speravano in un buon raccolto prima dell'inverno.",
+    "Vroeg in de ochtend liep de oude molenaar naar de rivier om het rad van de molen te bekijken, terwijl de "
+    "kinderen van het dorp over de weg naar school renden. Niemand wist hoe lang het regenseizoen zou duren, maar "
+    "iedereen hoopte op een goede oogst voor de winter.",
+    "De manhã cedo o velho moleiro descia ao rio para verificar a roda do moinho, enquanto as crianças da aldeia "
+    "corriam pela estrada em direção à escola. Ninguém sabia quanto tempo duraria aquela estação de chuvas, mas "
+    "todos esperavam uma boa colheita antes do inverno.",
+]
 
 
 @pytest.fixture
@@ -37,6 +50,23 @@ def test_each_stage_takes_effect(spark, folder):
     assert read_token_files(spark, f"{folder}/tokens").count() == 4
 
 
+def test_a_short_greeting_stays_and_unlearned_or_unwanted_languages_go(spark, data_dir):
+    labelled = [(row["doc_id"], row["text"], row["lang"]) for row in table_rows(data_dir, "documents") if row["text"]]
+    added = [(-1 - i, text, None) for i, text in enumerate(["Good morning everyone", *UNLEARNED])]
+    docs = corpus(spark, labelled + added, "lang")
+    kept = {row.doc_id for row in corpus_pipeline.filter_languages(spark, docs, data_dir).collect()}
+    assert {doc_id for doc_id in kept if doc_id < 0} == {-1} and len(kept) > 0.99 * len(labelled)
+    german = Counter(row.lang for row in corpus_pipeline.filter_languages(spark, docs, data_dir, ["de"]).collect())
+    assert german["de"] > 0.95 * max(german.total(), sum(lang == "de" for *_, lang in labelled))
+
+
+def test_a_flood_of_copies_does_not_raise_the_bar_for_other_texts(spark, data_dir):
+    labelled = [(row["doc_id"], row["text"], row["lang"]) for row in table_rows(data_dir, "documents") if row["text"]]
+    copies = [(-1 - i, f"{STORY} {QUESTION} {'x' * (i % 9)}", "en") for i in range(len(labelled) // 2)]
+    kept = corpus_pipeline.filter_languages(spark, corpus(spark, labelled + copies, "lang"), data_dir)
+    assert kept.where("doc_id >= 0").count() > 0.99 * len(labelled)
+
+
 @pytest.mark.parametrize(
     "name, n_kept",
     [("language_id", 7), ("near_duplicates", 9), ("decontamination", 11), ("source_mix", 7), ("token_files", 11)],
