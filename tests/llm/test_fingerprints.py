@@ -6,13 +6,55 @@ import numpy as np
 import pytest
 
 from tests.llm.support import ODD_ROWS, corpus
+from tractloom.llm.arrays import scramble
 from tractloom.llm.fingerprints import LEAST_WINS, WINDOW_BYTES, fingerprint, likeness, select_features, window_rarity
+from tractloom.llm.words import hash_bytes
 
 
 def prose(seed, n_chars):
     return "".join(random.Random(seed).choices("eeettaaoinshrdlu   é.", k=n_chars))
 
 
+def plain_chain(text):
+    """The set bits of each filter: five for each of 160 distinct features, in the order of the text."""
+    content = text.encode()
+    starts = select_features(np.frombuffer(content, np.uint8), np.array([0, len(content)]))
+    windows = [content] if 0 < len(content) < WINDOW_BYTES else [content[at : at + WINDOW_BYTES] for at in starts]
+    chain = []
+    for number, window in enumerate(dict.fromkeys(windows)):
+        if number % 160 == 0:
+            chain.append(set())
+        code = int(scramble(hash_bytes(np.frombuffer(window, np.uint8), np.array([0]), np.array([len(window)])))[0])
+        chain[-1] |= {code >> shift & 2047 for shift in range(0, 55, 11)}
+    return chain
+
+
+def plain_likeness(first, second):
+    def shared(a, b):
+        common, chance = len(a & b), len(a) * len(b) / 2048
+        is_significant = common >= max(chance + 4 * math.sqrt(chance), min(len(a), len(b), 5))
+        return round(2048 * (common - chance) / (2048 - len(a | b))) if is_significant else 0
+
+    def matched(ours, theirs):
+        return sum(min(sum(shared(a, b) for b in theirs), len(a)) for a in ours)
+
+    n_bits = sum(map(len, first + second))
+    return (matched(first, second) + matched(second, first)) / n_bits if n_bits else 1
+
+
+def test_chains_and_their_overlap_equal_plain_sets_of_bits(spark):
+    a, b = prose(1, 9000), prose(2, 5000)
+    texts = ["", "short", a, b, a + b, b + a + b, a[:300]]
+    rows = corpus(spark, [(0, first, second) for first in texts for second in texts], "other")
+    digests = rows.select("text", "other", fingerprint("text").alias("a"), fingerprint("other").alias("b"))
+    chains = {text: plain_chain(text) for text in texts}
+    assert len(chains[a + b]) > 2
+    for text, other, digest, found in digests.select("text", "other", "a", likeness("a", "b")).collect():
+        filters = np.unpackbits(np.frombuffer(digest, np.uint8)).reshape(-1, 2048)
+        assert [set(np.flatnonzero(bits).tolist()) for bits in filters] == chains[text]
+        assert found == pytest.approx(plain_likeness(chains[text], chains[other]))
+
+
 def test_rarity_follows_each_window_entropy():
     content = (prose(0, 500) + "=" * 80 + bytes(range(40, 120)).decode()).encode()
     for start, rank in enumerate(window_rarity(np.frombuffer(content, np.uint8))):
