@@ -11,7 +11,7 @@ from tractloom.operators.prices import PriceIndex
 from tractloom.storage.store import Store
 from tractloom.streaming.estimates import follow_district_rents, follow_revision_alerts
 from tractloom.streaming.responses import follow_fetch_health, follow_observations
-from tractloom.streaming.runner import Inbox
+from tractloom.streaming.runner import Inbox, among_keys, stored_rows
 
 A, B, C = "36005000100", "36005000200", "36005000300"
 
@@ -61,6 +61,27 @@ def test_one_new_response_writes_only_its_own_rows(deliver):
     assert_same_rows(after.read("observations").groupBy("rent").count(), [(1.0, 299), (2.0, 1)])
 
 
+def test_a_batch_reads_only_the_stored_pages_near_its_keys(spark, tmp_path):
+    geoid = "format_string('%02d%09d', id % 4, id * 7919 % 600000) AS geoid"
+    rows, store = spark.range(600_000).selectExpr(geoid, "2020 AS year", "id AS rent"), Store(spark, str(tmp_path))
+    store.upsert("current", rows.select("geoid", "year"), rows, by="year")
+    batch = rows.where("rent IN (1, 3)")
+    assert_same_rows(stored_rows(store, "current", batch, ["geoid", "year"], [2020]), batch.collect())
+
+    near = store.read("current").where(among_keys(batch.select("geoid", "year"), [2020]))
+    assert len(near.collect()) == 2
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 60_000
+
+
+@pytest.mark.parametrize("n_keys", [0, 100, 200])
+def test_stored_rows_are_found_however_scattered_the_batch(spark, tmp_path, n_keys):
+    rows = spark.range(256).selectExpr("format_string('%02x0', id) AS geoid", "2020 AS year", "id AS rent")
+    store, batch = Store(spark, str(tmp_path)), rows.where(f"rent < {n_keys}")
+    store.upsert("current", rows.select("geoid", "year"), rows, by="year")
+    assert_same_rows(stored_rows(store, "current", batch, ["geoid", "year"], [2020]), batch.collect())
+
+
 def test_fetches_count_once_on_the_day_they_were_made(deliver):
     send = partial(deliver, follow_fetch_health, "survey_responses")
     good = response(1, body(), fetched=0.99)

@@ -11,6 +11,7 @@ has one writer at a time, which may write different tables side by side.
 
 An upsert writes only its own rows and keys, to ``<table>.changes``, and readers apply those. They are
 merged into the table once they amount to half of it, so all writing stays in proportion to the input.
+Such a table is sorted by its key, so a filter on the key reads only the pages that it needs.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -93,10 +94,10 @@ class Store:
         return rows.selectExpr(*(f"`{column}`" for column in schema.names))
 
     def replace(
-        self, name: str, rows: DataFrame, by: str | None = None, file_format: str = "parquet"
+        self, name: str, rows: DataFrame, by: str | None = None, file_format: str = "parquet", key: Sequence[str] = ()
     ) -> int:
-        """Make ``rows`` the whole table, in one folder per value of ``by``. Returns their count."""
-        n_rows = self._write(name, rows, [], by, file_format)
+        """Make ``rows`` the whole table, in one folder per value of ``by``, sorted by ``key``. Returns their count."""
+        n_rows = self._write(name, rows, [], by, file_format, key)
         self.clear(name + _CHANGES)
         return n_rows
 
@@ -132,7 +133,7 @@ class Store:
             changes = rows.withColumn("is_marker", F.lit(False)).unionByName(markers, allowMissingColumns=True)
             self.append(name + _CHANGES, changes.selectExpr("*", f"{self._size(name + _CHANGES)}L AS change_no"))
         else:
-            self.replace(name, rows, by)
+            self.replace(name, rows, by, key=keys.columns)
         self._tables[name] |= {"key": keys.columns, "by": by}
         if 2 * self._size(name + _CHANGES) > self._size(name):
             self.compact(name)
@@ -141,7 +142,7 @@ class Store:
         """Merge the pending upserts of these tables, or of all, into their folders."""
         for name in names or list(self._tables):
             if self._listed(name + _CHANGES):
-                self.replace(name, self.read(name), self._tables[name]["by"])
+                self.replace(name, self.read(name), self._tables[name]["by"], key=self._tables[name]["key"])
 
     def _sizes(self, name: str) -> dict[str, int]:
         return self._tables.get(name, {}).get("sizes", {})
@@ -154,12 +155,21 @@ class Store:
         self.append(name, rows.join(self.read(name, like=rows).select(key), key, "left_anti"))
 
     def _write(
-        self, name: str, rows: DataFrame, kept: list[str], by: str | None = None, file_format: str = "parquet"
+        self,
+        name: str,
+        rows: DataFrame,
+        kept: list[str],
+        by: str | None = None,
+        file_format: str = "parquet",
+        key: Sequence[str] = (),
     ) -> int:
         write = f"write=w{uuid.uuid4().hex}"
         target = f"{self.root}/{name}/{write}"
-        # Rebalancing gives a small partition one file and splits a large one between tasks.
-        arranged = rows.hint("rebalance", by) if by else rows
+        if key:
+            arranged = rows.orderBy(*dict.fromkeys([by, *key] if by else key))
+        else:
+            # Rebalancing gives a small partition one file and splits a large one between tasks.
+            arranged = rows.hint("rebalance", by) if by else rows
         written = Observation()
         counted = arranged.observe(written, F.expr("count(*) AS n_rows"))
         counted.write.save(target, file_format, partitionBy=by)

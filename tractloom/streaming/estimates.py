@@ -14,7 +14,7 @@ from tractloom.plans.districts import DISTRICT_YEAR
 from tractloom.plans.estimates import rent_versions
 from tractloom.storage.scratch import materialize
 from tractloom.storage.store import Store
-from tractloom.streaming.runner import Inbox, first_deliveries, keep_updated, stored_rows
+from tractloom.streaming.runner import Inbox, among_keys, first_deliveries, keep_updated, stored_rows
 
 _TRACT_YEAR = ["geoid", "year"]
 # A rent has moved if it changed by more than a twentieth.
@@ -42,9 +42,10 @@ def follow_district_rents(
         current = newest(both, _TRACT_YEAR, "fetched_at", "estimate_id")
         store.upsert("current", versions.select(*_TRACT_YEAR).distinct(), current, by="year")
         affected = materialize(versions.join(members, "geoid").select(*DISTRICT_YEAR).distinct())
+        needed = affected.join(members, "district_code").select(*_TRACT_YEAR)
         rents = (
             store.read("current")
-            .where(F.col("year").isin(touched) & (F.col("rent") > 0))
+            .where(among_keys(needed, touched) & (F.col("rent") > 0))
             .join(members, "geoid")
             .join(affected, list(DISTRICT_YEAR), "left_semi")
         )

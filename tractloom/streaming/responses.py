@@ -17,7 +17,7 @@ from tractloom.sources.responses import (
 )
 from tractloom.storage.scratch import materialize
 from tractloom.storage.store import Store
-from tractloom.streaming.runner import Inbox, first_deliveries, keep_updated, stored_rows
+from tractloom.streaming.runner import Inbox, among_keys, first_deliveries, keep_updated, stored_rows
 
 
 def follow_observations(spark: SparkSession, inbox: Inbox, root: str) -> StreamingQuery:
@@ -33,7 +33,7 @@ def _merge_responses(store: Store, parsed: DataFrame, years: list[int]) -> None:
     arrived = newest_usable(parsed)
     loaded = (
         store.read("requests", like=arrived.drop("records"))
-        .where(F.col("year").isin(years))
+        .where(among_keys(parsed.select(*REQUEST_KEYS), years))
         .selectExpr(*REQUEST_KEYS, "struct(fetched_at, response_id) AS loaded")
     )
     newer = materialize(

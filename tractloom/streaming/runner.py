@@ -8,8 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,6 +21,7 @@ from tractloom.storage.store import Store
 
 # Takes the store, one batch, and the years that occur in the batch.
 Merge = Callable[[Store, DataFrame, list[int]], None]
+_MOST_SPANS = 128
 
 
 @dataclass(frozen=True)
@@ -76,5 +79,26 @@ def first_deliveries(store: Store, batch: DataFrame, serial: str) -> DataFrame:
 
 def stored_rows(store: Store, name: str, like: DataFrame, key: list[str], years: list[int]) -> DataFrame:
     """The rows of a table that have the ``key`` of a row of ``like``, all of which lie in ``years``."""
-    stored = store.read(name, like=like).where(F.col("year").isin(years))
+    stored = store.read(name, like=like).where(among_keys(like.select(*key), years))
     return stored.join(like.select(*key), key, "left_semi").select(*like.columns)
+
+
+def among_keys(keys: DataFrame, years: list[int]) -> Column:
+    """A filter that every row with one of ``keys`` passes, and that Parquet can test on its statistics.
+
+    Upserted tables are sorted by key, so a scan with it skips all but the pages near these keys. Their first
+    column besides ``year`` begins with a state's code, and each state gives one span. The filter stays
+    small: a batch of very many states is looked up by its years alone.
+    """
+    columns, in_years = [name for name in keys.columns if name != "year"], F.col("year").isin(years)
+    bounds = (F.array(F.min(name), F.max(name)).alias(name) for name in columns)
+    spans = keys.groupBy(F.substring(columns[0], 1, 2)).agg(*bounds).limit(_MOST_SPANS + 1).collect()
+    if not 0 < len(spans) <= _MOST_SPANS:
+        return in_years
+    return in_years & _any_of([reduce(and_, (F.col(name).between(*span[name]) for name in columns)) for span in spans])
+
+
+def _any_of(conditions: list[Column]) -> Column:
+    """Joined as a balanced tree, since Spark and Parquet walk a filter recursively."""
+    half = len(conditions) // 2
+    return _any_of(conditions[:half]) | _any_of(conditions[half:]) if half else conditions[0]
