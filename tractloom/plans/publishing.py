@@ -58,9 +58,9 @@ def geojson_export(spark: SparkSession, data_dir: str, out: str | None = None, s
     store.commit()
 
     rents = [f"rent_{year}" for year in scope.years]
-    return read_written_collection(spark, path, _tract_properties(rents)).select(
-        "nta_code", "feature_no", "nta_name", "geometry_type", vertex_count().alias("n_vertices"), *rents
-    )
+    columns = ["nta_code", "nta_name", "geometry_type", vertex_count().alias("n_vertices"), *rents]
+    written = read_written_collection(spark, path, _tract_properties(rents), columns=columns)
+    return written.select("nta_code", "feature_no", "nta_name", "geometry_type", "n_vertices", *rents)
 
 
 def _tract_properties(rents: list[str]) -> str:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractloom.errors import InputError
@@ -115,10 +115,13 @@ def read_feature_lines(spark: SparkSession, folders: str | list[str], properties
     return parse_features(lines.toDF("feature"), properties)
 
 
-def read_written_collection(spark: SparkSession, path: str, properties: str, with_text: bool = False) -> DataFrame:
+def read_written_collection(
+    spark: SparkSession, path: str, properties: str, with_text: bool = False, columns: Sequence[Column | str] = ()
+) -> DataFrame:
     """Read a file from ``write_collection`` in parallel, adding each ``feature_no``, from 1.
 
-    ``with_text`` also adds ``geometry_text``, the geometry as the file has it.
+    ``with_text`` also adds ``geometry_text``, the geometry as the file has it. The features are stored while they
+    are numbered, so a caller that needs no outlines names the ``columns`` that it does need.
 
     Such a file has one feature per line, so Spark can split it. A feature's number is its position
     in its split plus the size of the splits before; only one row per split is put in order.
@@ -131,7 +134,8 @@ def read_written_collection(spark: SparkSession, path: str, properties: str, wit
     if with_text:
         tail = """substring_index(feature, ',"geometry":', -1)"""
         lines = lines.withColumn("geometry_text", F.expr(f"nullif(left({tail}, length({tail}) - 1), 'null')"))
-    features = materialize(parse_features(lines, properties))
+    parsed = parse_features(lines, properties)
+    features = materialize(parsed.select("split", "line_id", *columns) if columns else parsed)
     shifts = (
         features.groupBy("split")
         .agg(F.expr("count(*) AS n_lines"), F.expr("max(line_id) AS last_id"))
