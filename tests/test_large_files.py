@@ -11,8 +11,9 @@ from tests.support.builders import HEADER, block, body, write_file
 from tests.support.compare import assert_same_rows
 from tractloom.errors import InputError
 from tractloom.plans.deliveries import ingest_statewide_files
+from tractloom.plans.zones import ingest_zone_files
 from tractloom.sources.archives import archive_records, decode_archives, read_archive_files
-from tractloom.sources.geojson import parse_collections, read_large_zone_file, read_zone_files, zone_features
+from tractloom.sources.geojson import read_large_zone_file
 from tractloom.sources.json_ranges import WHOLE_FILE, array_elements
 from tractloom.sources.layers import LayerReader
 from tractloom.sources.listing import list_files
@@ -95,10 +96,46 @@ def test_a_zone_file_in_ranges_has_the_features_and_numbers_of_one_read_whole(sp
     document = json.loads(build.zone_file(*((misleading_text(rng), [[block(i, 0)]] * (i % 3)) for i in range(40))))
     decoys = {"bbox": [0, 1, 2, 3], "crs": {"type": "name", "features": [1, 2]}}
     path = write_file(tmp_path / "zones.geojson", json.dumps({**decoys, **dict(reversed(document.items()))}, indent=1))
-    whole = zone_features(parse_collections(read_zone_files(spark, path))).drop("file_id").collect()
+    whole = read_large_zone_file(spark, path, range_bytes=10**9).collect()
     assert sorted(read_large_zone_file(spark, path, range_bytes=700).collect()) == sorted(whole) and len(whole) == 40
 
 
+def test_a_folder_of_zone_files_loads_alike_whichever_of_them_are_split(spark, tmp_path):
+    good = build.zone_file(*((f"Z{i}", [[block(i, 0)]]) for i in range(9)))
+    feature = json.dumps(json.loads(good)["features"][0])
+
+    def collection(features, more=""):
+        return f'{{"type": "FeatureCollection", "title": "{"x" * 300}", {more} "features": {features}}}'
+
+    readable = [good, build.zone_file(), collection("[ ]"), collection(f'[null, 7, "text", [], {feature}]')]
+    unreadable = [
+        good[:-9],
+        good + good,
+        f"[{good}]",
+        feature[:-1] + f', "title": "{"x" * 300}"}}',
+        good.replace("FeatureCollection", "Topology"),
+        collection("null"),
+        collection(f"[{feature},]"),
+        collection(f"[{feature} {feature}]"),
+        collection(f"[{feature}, {{'single': 'quotes'}}]"),
+        collection(f"[{feature}] []"),
+        collection(f"[{feature}}}"),
+        collection(f"[{feature}]", '"crs": {"name": oops},'),
+        collection(f"[{feature}]", '"no value",'),
+    ]
+    for file_id, text in enumerate(readable + unreadable):
+        write_file(tmp_path / "in" / f"id={file_id}.geojson", text)
+    whole = ingest_zone_files(spark, str(tmp_path / "in"), str(tmp_path / "whole"))
+    split = ingest_zone_files(spark, str(tmp_path / "in"), str(tmp_path / "split"), split_bytes=256)
+    assert split.dtypes == whole.dtypes and whole.count() == 14
+    assert_same_rows(split, whole.collect())
+    of_whole, of_split = (Store(spark, str(tmp_path / name)) for name in ("whole", "split"))
+    assert of_whole.read("rejected_files").count() == len(unreadable)
+    for table in ("zones", "rejected_files"):
+        assert_same_rows(of_split.read(table), of_whole.read(table).collect())
+    assert split.where("file_id = 0").selectExpr("input_file_name()").distinct().count() > 2
+
+
 @pytest.mark.parametrize("split_bytes", [50, 1000, 10**9])
 def test_the_splits_of_a_layer_share_its_records_out_evenly(tmp_path, split_bytes):
     batches = read_splits(write_layer(tmp_path), split_bytes=split_bytes)

@@ -49,7 +49,8 @@ def rents_in(path, key="nta_code"):
     return [(feature["properties"][key], feature["properties"]["rent_2019"]) for feature in features(path)]
 
 
-def test_each_zone_file_gets_a_map_of_its_own(spark, tmp_path):
+@pytest.mark.parametrize("split_bytes", [128, 10**6])
+def test_each_zone_file_gets_a_map_of_its_own(spark, tmp_path, split_bytes):
     overlapping = [[block(-1, -1, 2.75, 3)], [block(1.25, -2, 2.25, 5)]]
     files = {
         "a/name=my zones.json&id=1.json": zone_file(
@@ -63,7 +64,7 @@ def test_each_zone_file_gets_a_map_of_its_own(spark, tmp_path):
     for name, text in files.items():
         write_file(tmp_path / "zones" / name, text)
     data_dir = street(tmp_path / "tables", {"a": 100, "b": 200, "c": 700, "d": 900})
-    run = run_zone_file_maps(spark, data_dir, str(tmp_path / "zones"), str(tmp_path / "out"), ONE_YEAR)
+    run = run_zone_file_maps(spark, data_dir, str(tmp_path / "zones"), str(tmp_path / "out"), ONE_YEAR, split_bytes)
 
     first, second = sorted(Path(*run.paths).iterdir())
     assert (first.name, second.name) == ("my_zones.1.geojson", "my_zones.2.geojson")

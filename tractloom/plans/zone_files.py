@@ -18,7 +18,8 @@ from tractloom.plans.zones import FEATURE_KEYS
 from tractloom.scope import NATION, Scope
 from tractloom.sinks.geojson import write_collections
 from tractloom.sinks.uploads import uploader_for
-from tractloom.sources.geojson import parse_collections, read_zone_files, zone_features
+from tractloom.sources.geojson import ZoneFiles, load_zone_files, parse_collections, zone_features
+from tractloom.sources.json_ranges import RANGE_BYTES
 from tractloom.sources.tables import read_table
 from tractloom.storage.scratch import materialize_and_measure, releasing_steps
 from tractloom.storage.store import Store, open_store
@@ -60,13 +61,19 @@ def zone_outline_repair(spark: SparkSession, data_dir: str, out: str | None = No
 
 @releasing_steps()
 def run_zone_file_maps(
-    spark: SparkSession, data_dir: str, zones_path: str, out_dir: str, scope: Scope = NATION
+    spark: SparkSession,
+    data_dir: str,
+    zones_path: str,
+    out_dir: str,
+    scope: Scope = NATION,
+    split_bytes: int = RANGE_BYTES,
 ) -> MapRun:
     """Make a map of yearly median rents from one GeoJSON zone file, or from each in a folder.
 
     All files go through the same few Spark jobs, and an outline that many of them share is tested against
     the tracts once. Files never affect one another, even with equal names or codes. The map of a file is
-    ``<out_dir>/maps/<its name>.<its id>.geojson`` and holds its sound features, in their order.
+    ``<out_dir>/maps/<its name>.<its id>.geojson`` and holds its sound features, in their order. A file above
+    ``split_bytes`` is parsed by many tasks, with the same result.
 
     The store ``<out_dir>/tables`` has all of those as ``zone_rents``, with the name of their ``map``.
     Files that are unreadable or hold no feature go to its table ``rejected_files``, and faulty features
@@ -77,7 +84,7 @@ def run_zone_file_maps(
     (rents, counts), (features, n_read) = side_by_side(
         spark,
         lambda: materialize_and_measure(inputs.rents, observations="count(*)"),
-        lambda: _sound_features(read_zone_files(spark, zones_path), store),
+        lambda: _sound_features(load_zone_files(spark, zones_path, split_bytes), store),
     )
     n_links = store.replace("crosswalk", _crosswalk(inputs.tracts, features))
     panel = zone_panel(rents, store.read("crosswalk"), features, inputs.index, scope.years, _FILE_ZONE)
@@ -87,20 +94,15 @@ def run_zone_file_maps(
     return finish_run(store, counts, [f"{out_dir}/maps"])
 
 
-def _sound_features(files: DataFrame, store: Store) -> tuple[DataFrame, dict[str, int]]:
+def _sound_features(loaded: ZoneFiles, store: Store) -> tuple[DataFrame, dict[str, int]]:
     """The features without a fault, after quarantining all else, and how many files and features there were."""
-    problem = F.expr("IF(size(features) = 0, 'no features', problem)")
-    collections, counts = materialize_and_measure(
-        parse_collections(files).withColumns({"problem": problem, "map": F.expr(_MAP_NAME)}),
-        files="count(*)",
-        readable_files="count_if(problem IS NULL)",
-    )
-    checked, seen = materialize_and_measure(
-        check_outlines(zone_features(collections, ["map"]).hint("rebalance"), FEATURE_KEYS), features="count(*)"
-    )
-    store.replace("rejected_files", collections.where("problem IS NOT NULL").select("file_id", "file_name", "problem"))
+    features = loaded.features.withColumn("map", F.expr(_MAP_NAME)).drop("file_name").hint("rebalance")
+    checked, seen = materialize_and_measure(check_outlines(features, FEATURE_KEYS), features="count(*)")
+    problems = loaded.files.selectExpr("file_id", "file_name", "IF(n_features = 0, 'no features', problem) AS problem")
+    n_rejected = store.replace("rejected_files", problems.where("problem IS NOT NULL"))
     store.replace("rejected_features", checked.where("verdict != 'ok'").drop("map"))
-    return checked.where("verdict = 'ok'").select(*FEATURE_KEYS, *ZONE_KEYS, "geometry", "map"), counts | seen
+    counts = {"files": loaded.n_files, "readable_files": loaded.n_files - n_rejected, **seen}
+    return checked.where("verdict = 'ok'").select(*FEATURE_KEYS, *ZONE_KEYS, "geometry", "map"), counts
 
 
 def _crosswalk(tracts: DataFrame, features: DataFrame) -> DataFrame:

@@ -19,7 +19,8 @@ from tractloom.operators.spatial_join import overlaps_among
 from tractloom.operators.validity import check_outlines
 from tractloom.plans.inputs import read_members
 from tractloom.scope import CITY, Scope
-from tractloom.sources.geojson import parse_collections, read_large_zone_file, read_zone_files, zone_features
+from tractloom.sources.geojson import load_zone_files, parse_collections, read_large_zone_file, zone_features
+from tractloom.sources.json_ranges import RANGE_BYTES
 from tractloom.sources.tables import read_checked, read_table
 from tractloom.storage.scratch import materialize, materialize_and_measure
 from tractloom.storage.store import open_store, publish
@@ -50,19 +51,22 @@ def read_zones(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFr
     )
     if seen["n_faulty"]:
         log.warning("%s: mending %d faulty outlines; %d enclose nothing", path, seen["n_faulty"], seen["n_lost"])
-    return zones.selectExpr("*", "feature_no AS zone_id", "'submitted' AS layer").select(*columns)
+    return zones.selectExpr("*", "bigint(feature_no) AS zone_id", "'submitted' AS layer").select(*columns)
 
 
-def ingest_zone_files(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+def ingest_zone_files(
+    spark: SparkSession, path: str, out: str | None = None, split_bytes: int = RANGE_BYTES
+) -> DataFrame:
     """Load GeoJSON files into the table ``zones``, and describe every feature as it was sent.
 
     Features without polygons are described but not stored. Unreadable files go to the table
     ``rejected_files``. ``outline_validation`` finds faulty outlines, and ``zone_outline_repair`` mends them.
+    A file above ``split_bytes`` is parsed by many tasks, with the same result.
     """
-    collections = materialize(parse_collections(read_zone_files(spark, path)))
-    features = materialize(zone_features(collections))
+    loaded = load_zone_files(spark, path, split_bytes)
+    features = materialize(loaded.features.drop("file_name"))
     store = open_store(spark, out, "zones")
-    store.replace("rejected_files", collections.where("problem IS NOT NULL").drop("features"))
+    store.replace("rejected_files", loaded.files.where("problem IS NOT NULL").drop("n_features"))
     store.replace("zones", _zone_table(features.where(has_outline()), "submitted", *FEATURE_KEYS))
     store.commit()
     return features.select(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,32 +13,60 @@ from tractloom.functions.documents import complete_json
 from tractloom.functions.geometry import POLYGON_TYPE, POLYGONS_TYPE, with_srid
 from tractloom.functions.projection import WGS84
 from tractloom.functions.values import evaluated_once
+from tractloom.operators.skew import broadcast_if_small
 from tractloom.sources import landing
-from tractloom.sources.json_ranges import RANGE_BYTES, WHOLE_FILE, array_elements, object_members
-from tractloom.sources.listing import list_files
+from tractloom.sources.json_ranges import RANGE_BYTES, WHOLE_FILE, array_elements, object_members, without_elements
+from tractloom.sources.listing import Listing
 from tractloom.storage.scratch import materialize, materialize_and_measure
 
 _ZONE_PROPERTIES = "nta_code string, nta_name string"
+_MALFORMED = "not a complete JSON object of the expected form"
 
 
-def read_zone_files(spark: SparkSession, path: str) -> DataFrame:
-    """``file_id``, ``file_name`` and text ``content`` of one GeoJSON file or of a folder of them."""
-    return landing.read_files(spark, path).select(
-        landing.file_id().alias("file_id"),
-        F.expr(f"coalesce({landing.tag_sql('name')}, name) AS file_name"),
-        F.expr("string(content) AS content"),
+@dataclass(frozen=True)
+class ZoneFiles:
+    """What ``n_files`` GeoJSON files hold.
+
+    ``files`` has each one's ``file_id``, ``file_name`` and ``n_features``, or the ``problem`` that makes it
+    unreadable. ``features`` has the ``zone_features`` of the readable ones, with their ``file_name``.
+    """
+
+    files: DataFrame
+    features: DataFrame
+    n_files: int
+
+
+def load_zone_files(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) -> ZoneFiles:
+    """Parse one GeoJSON file or a folder of them. A file above ``range_bytes`` is parsed by many tasks.
+
+    Which files are readable, and their features and numbers, do not depend on ``range_bytes``.
+    """
+    small, large = landing.read_small_files(spark, path, range_bytes)
+    collections, seen = materialize_and_measure(parse_collections(_named(small)), n_files="count(*)")
+    files = collections.selectExpr("file_id", "file_name", "array_size(features) AS n_features", "problem")
+    features = zone_features(collections, ["file_name"])
+    if large is None:
+        return ZoneFiles(files, features, seen["n_files"])
+    split = _parse_in_ranges(large, range_bytes)
+    return ZoneFiles(
+        files.unionByName(split.files), features.unionByName(split.features), seen["n_files"] + split.n_files
     )
 
 
+def _named(files: DataFrame, keep: str = "string(content) AS content") -> DataFrame:
+    file_name = f"coalesce({landing.tag_sql('name')}, name) AS file_name"
+    return files.select(landing.file_id().alias("file_id"), F.expr(file_name), F.expr(keep))
+
+
 def parse_collections(files: DataFrame) -> DataFrame:
     """Replace ``content`` by ``features``, the JSON text of each, or by the file's ``problem``.
 
     Features are parsed one by one later, so a faulty feature does not cost its neighbours.
     """
     document = complete_json("content", "struct<type:string,features:array<string>>")
-    problem = """CASE WHEN document IS NULL THEN 'not a complete JSON object of the expected form'
-                      WHEN NOT document.type <=> 'FeatureCollection' THEN 'not a FeatureCollection'
-                      WHEN document.features IS NULL THEN 'no features array' END"""
+    problem = f"""CASE WHEN document IS NULL THEN '{_MALFORMED}'
+                       WHEN NOT document.type <=> 'FeatureCollection' THEN 'not a FeatureCollection'
+                       WHEN document.features IS NULL THEN 'no features array' END"""
     return (
         files.withColumn("document", evaluated_once(document))
         .withColumn("problem", F.expr(problem))
@@ -57,30 +86,47 @@ def zone_features(collections: DataFrame, keep: Sequence[str] = ()) -> DataFrame
 
 
 def read_large_zone_file(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """The ``zone_features`` of one GeoJSON file of any size, parsed by many tasks. An unreadable file is an error."""
-    listing = list_files(spark, [path])
+    """The ``zone_features`` of one GeoJSON file of any size. An unreadable file is an error."""
+    loaded = load_zone_files(spark, path, range_bytes)
+    if unreadable := loaded.files.where("problem IS NOT NULL").first():
+        raise InputError(f"{path}: {unreadable.problem}")
+    return loaded.features.drop("file_id", "file_name")
+
+
+def _parse_in_ranges(listing: Listing, range_bytes: int) -> ZoneFiles:
+    """A file is well formed if each of its features is, and so is what remains without them."""
     members = object_members(listing.files.selectExpr(*WHOLE_FILE), listing.uri, range_bytes)
-    collections, seen = materialize_and_measure(
+    objects = materialize(
         members.groupBy("path", "location").agg(
             F.expr("""bool_or(name = 'type' AND opening LIKE '"FeatureCollection"%') AS is_collection"""),
-            F.expr("max(IF(name = 'features' AND opening LIKE '[%', struct(start, end), NULL)) AS features"),
-        ),
-        problem="""min(CASE WHEN is_collection IS NOT TRUE THEN 'not a FeatureCollection'
-                            WHEN features IS NULL THEN 'no features array' END)""",
+            F.expr("max(IF(name = 'features' AND opening LIKE '[%', struct(start, end), NULL)) AS span"),
+        )
     )
-    if seen["problem"]:
-        raise InputError(f"{path}: {seen['problem']}")
-    elements = array_elements(collections.select("path", "location", "features.*"), listing.uri, range_bytes)
-    is_json = F.size(complete_json("concat('[', element, ']')", "array<string>")) == 1
-    texts = elements.withColumn("is_json", is_json).selectExpr(
-        "position + 1 AS feature_no", "is_json", "element AS feature"
+    spans = objects.where("span IS NOT NULL").select("path", "location", "span.*")
+    remains = parse_collections(spans.select("path", without_elements(listing.uri).alias("content")))
+    texts = (
+        array_elements(spans, listing.uri, range_bytes, strict=False)
+        .withColumn("parsed", evaluated_once(complete_json("concat('[', element, ']')", "array<string>")))
+        .selectExpr(
+            "path", "int(position + 1) AS feature_no", "size(parsed) <=> 1 AS is_json", "get(parsed, 0) AS feature"
+        )
     )
-    features, seen = materialize_and_measure(
-        parse_features(texts, _ZONE_PROPERTIES), malformed="min(IF(is_json, NULL, feature_no))"
+    features = materialize(parse_features(texts, _ZONE_PROPERTIES))
+
+    tallies = features.groupBy("path").agg(F.expr("count(*) AS n"), F.expr("bool_and(is_json) AS is_json"))
+    problem = f"""CASE WHEN location IS NULL OR NOT is_json THEN '{_MALFORMED}'
+                       WHEN span IS NOT NULL THEN problem
+                       WHEN is_collection THEN 'no features array' ELSE 'not a FeatureCollection' END"""
+    files = materialize(
+        _named(listing.files, "path")
+        .join(objects, "path", "left")
+        .join(remains, "path", "left")
+        .join(tallies, "path", "left")
+        .withColumn("problem", F.expr(problem))
+        .selectExpr("path", "file_id", "file_name", "IF(problem IS NULL, nvl(n, 0), NULL) AS n_features", "problem")
     )
-    if seen["malformed"]:
-        raise InputError(f"{path}: feature {seen['malformed']} is not JSON")
-    return features.drop("is_json")
+    readable = broadcast_if_small(files.where("problem IS NULL").drop("n_features", "problem"), listing.n_large)
+    return ZoneFiles(files.drop("path"), features.join(readable, "path").drop("path", "is_json"), listing.n_large)
 
 
 def parse_features(texts: DataFrame, properties: str) -> DataFrame:

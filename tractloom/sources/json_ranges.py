@@ -21,7 +21,8 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tractloom.errors import InputError
@@ -52,30 +53,54 @@ _RISE = _table({b"[{": 1, b"]}": -1})
 _IS_BLANK = _table({b" \t\r\n": 1}).view(bool)
 
 
-def array_elements(spans: DataFrame, uri: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
+def array_elements(spans: DataFrame, uri: str, range_bytes: int = RANGE_BYTES, strict: bool = True) -> DataFrame:
     """``(path, position, element)``: the JSON text of each element of each span's array, numbered from 0.
 
-    A span that is not exactly one closed array fails the job, naming its file. What an element holds is not
-    checked here. No task holds more than ``range_bytes`` and the rest of its last element.
+    A span that is not exactly one closed array fails the job, naming its file; unless ``strict``, it gives one
+    row without a position or an element instead. What an element holds is not checked here. No task holds more
+    than ``range_bytes`` and the rest of its last element.
     """
-    ranges = _placed_ranges(spans, uri, "[]", range_bytes)
+    ranges, broken = _placed_ranges(spans, uri, "[]", range_bytes, strict)
     elements = ranges.mapInArrow(partial(_elements, uri=uri), "path string, position long, element binary")
-    return elements.selectExpr("path", "position", "string(element) AS element")
+    texts = elements.selectExpr("path", "position", "string(element) AS element")
+    return texts if strict else texts.unionByName(broken, allowMissingColumns=True)
 
 
 def object_members(spans: DataFrame, uri: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """The span of each value in each span's object, with its ``name`` and the ``opening`` of its text.
 
-    The values themselves are not read, so they may be of any size. An empty object has one row, without a name.
+    The values themselves are not read, so they may be of any size. An empty object has one row, without a name,
+    and a span that is not exactly one closed object has none.
     """
     schema = "path string, location string, cut long, name string, start long, opening string"
-    cuts = _placed_ranges(spans, uri, "{}", range_bytes).mapInArrow(partial(_members, uri=uri), schema)
+    ranges, _ = _placed_ranges(spans, uri, "{}", range_bytes, strict=False)
+    cuts = ranges.mapInArrow(partial(_members, uri=uri), schema)
     ended = cuts.selectExpr("* EXCEPT (cut)", "lead(cut) OVER (PARTITION BY location ORDER BY cut) AS end")
     return ended.where("end IS NOT NULL")
 
 
-def _placed_ranges(spans: DataFrame, uri: str, brackets: str, range_bytes: int) -> DataFrame:
-    """The ranges, each with the state in which it begins and the count of separating commas before it."""
+def without_elements(uri: str) -> Column:
+    """For the span of an array, the text of its whole file with that array emptied."""
+
+    @F.arrow_udf("binary")
+    def emptied(locations: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+        spans = pa.record_batch({"location": locations, "start": starts, "end": ends})
+        texts = [
+            file.read_at(span["start"], 0) + b"[]" + file.read_at(file.size() - span["end"], span["end"])
+            for span, file in _opened(iter([spans]), uri)
+        ]
+        return pa.array(texts, pa.binary())
+
+    return emptied("location", "start", "end").cast("string")
+
+
+def _placed_ranges(
+    spans: DataFrame, uri: str, brackets: str, range_bytes: int, strict: bool
+) -> tuple[DataFrame, DataFrame]:
+    """The ranges of the whole spans, and the ``path`` of each other span.
+
+    A range has the state in which it begins and the count of separating commas before it.
+    """
     n_tasks, reading = task_count(spans.sparkSession), from_arrow_type(_READING).simpleString()
     summaries = (
         spans.selectExpr("*", f"explode(sequence(start, greatest(end - 1, start), {range_bytes:d}L)) AS low")
@@ -102,9 +127,10 @@ def _placed_ranges(spans: DataFrame, uri: str, brackets: str, range_bytes: int)
         broken="min(IF(is_whole, NULL, path))",
         n_ranges="count(*)",
     )
-    if seen["broken"]:
+    if strict and seen["broken"]:
         raise InputError(f"{seen['broken']} is cut off or malformed: it lacks one complete {brackets} of JSON")
-    return placed.repartition(min(n_tasks, max(seen["n_ranges"], 1)), "location", "low")
+    ranges = placed.where("is_whole").repartition(min(n_tasks, max(seen["n_ranges"], 1)), "location", "low")
+    return ranges, placed.where("NOT is_whole").select("path").distinct()
 
 
 class _Bytes:

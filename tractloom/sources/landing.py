@@ -17,12 +17,13 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractloom.sources.listing import list_files
+from tractloom.sources.listing import Listing, list_files
 from tractloom.storage.files import Files
 
 log = logging.getLogger(__name__)
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_FILE_COLUMNS = ("path", "name", "modified_at", "content")
 
 
 def read_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -34,7 +35,18 @@ def read_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     paths = [paths] if isinstance(paths, str) else paths
     if not paths or not _can_list(spark, paths[0]):
         return scan_files(spark, paths)
-    return list_files(spark, paths).with_content().select("path", "name", "modified_at", "content")
+    return list_files(spark, paths).with_content().select(*_FILE_COLUMNS)
+
+
+def read_small_files(spark: SparkSession, path: str, most_bytes: int) -> tuple[DataFrame, Listing | None]:
+    """``read_files`` for the files of up to ``most_bytes``, and the listing of the others, if there are any.
+
+    On a file system that only Spark can open, every file is read whole.
+    """
+    if not _can_list(spark, path):
+        return scan_files(spark, path), None
+    listing = list_files(spark, [path], most_bytes)
+    return listing.small.with_content().select(*_FILE_COLUMNS), listing.large if listing.n_large else None
 
 
 def scan_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import pyarrow as pa
@@ -33,16 +33,25 @@ _ENTRIES_PER_BATCH = 10_000
 class Listing:
     """Stored ``files``, with ``name``, ``size`` and ``modified_at``, on the file system of ``uri``.
 
-    A file's ``path`` is spelled as Spark does, and its ``location`` as pyarrow does. ``n_large`` files are
-    a task's work each, and the ``n_small`` others hold ``small_bytes`` together.
+    A file's ``path`` is spelled as Spark does, and its ``location`` as pyarrow does. ``n_large`` files exceed
+    ``large_bytes`` and are a task's work each, and the ``n_small`` others hold ``small_bytes`` together.
     """
 
     files: DataFrame
     uri: str
+    large_bytes: int
     n_large: int
     n_small: int
     small_bytes: int
 
+    @property
+    def small(self) -> Listing:
+        return replace(self, files=self.files.where(f"size <= {self.large_bytes}"), n_large=0)
+
+    @property
+    def large(self) -> Listing:
+        return replace(self, files=self.files.where(f"size > {self.large_bytes}"), n_small=0, small_bytes=0)
+
     def with_content(self) -> DataFrame:
         """The files with their binary ``content``, spread so that each task reads about equally much."""
         uri, n_cores = self.uri, self.files.sparkSession.sparkContext.defaultParallelism
@@ -53,20 +62,19 @@ class Listing:
             return pa.array([_read(system, location) for location in locations.to_pylist()], pa.binary())
 
         by_size = math.ceil((self.small_bytes + self.n_small * _OPENING_BYTES) / _BYTES_PER_TASK)
-        small = self.files.where(f"size <= {_BYTES_PER_TASK}")
-        spread = small.repartition(max(by_size, min(n_cores, self.n_small), 1), "location")
+        spread = self.small.files.repartition(max(by_size, min(n_cores, self.n_small), 1), "location")
         if self.n_large:
-            large = self.files.where(f"size > {_BYTES_PER_TASK}")
-            spread = spread.union(large.repartitionByRange(self.n_large, "location"))
+            spread = spread.union(self.large.files.repartitionByRange(self.n_large, "location"))
         return spread.withColumn("content", read("location"))
 
 
-def list_files(spark: SparkSession, paths: Sequence[str]) -> Listing:
+def list_files(spark: SparkSession, paths: Sequence[str], large_bytes: int | None = None) -> Listing:
     """List one or more files or folders on one file system, with a Spark job per level of folders.
 
     Names that begin with a dot or an underscore are hidden, as in Spark's scans. A missing path is an error.
+    Files count as large above ``large_bytes``, by default what one task should read.
     """
-    storage = Files(spark, paths[0])
+    storage, large_bytes = Files(spark, paths[0]), large_bytes or _BYTES_PER_TASK
     for path in paths:
         if not storage.exists(path):
             raise InputError(f"{path} does not exist")
@@ -83,13 +91,13 @@ def list_files(spark: SparkSession, paths: Sequence[str]) -> Listing:
         entries, seen = materialize_and_measure(
             pending.mapInArrow(partial(_entries, uri=uri), _ENTRY),
             n_folders="count_if(size IS NULL)",
-            totals=f"""array(count_if(size > {_BYTES_PER_TASK}), count_if(size <= {_BYTES_PER_TASK}),
-                             coalesce(sum(IF(size <= {_BYTES_PER_TASK}, size, 0)), 0))""",
+            totals=f"""array(count_if(size > {large_bytes}), count_if(size <= {large_bytes}),
+                             coalesce(sum(IF(size <= {large_bytes}, size, 0)), 0))""",
         )
         levels.append(entries.where("size IS NOT NULL"))
         totals = [total + more for total, more in zip(totals, seen["totals"])]
         if not seen["n_folders"]:
-            return Listing(reduce(DataFrame.union, levels), uri, *totals)
+            return Listing(reduce(DataFrame.union, levels), uri, large_bytes, *totals)
         folders = entries.where("size IS NULL").select("path", "location")
         pending = folders.repartition(min(seen["n_folders"], task_count(spark)), "location")
 
