@@ -144,6 +144,13 @@ def test_the_splits_of_a_layer_share_its_records_out_evenly(tmp_path, split_byte
     assert max(map(len, batches)) <= 2 + split_bytes / 150
 
 
+def test_layers_in_hidden_folders_are_skipped(tmp_path):
+    folder = write_layer(tmp_path / "_deliveries")
+    write_layer(folder / "_temporary", shp=lambda shp: shp[:-8])
+    write_layer(folder / ".trash" / "last year")
+    assert pa.Table.from_batches(read_splits(folder))["geoid"].to_pylist() == GEOIDS
+
+
 def test_the_shapes_of_other_counties_are_never_decoded(tmp_path):
     folder = write_layer(tmp_path, shp=lambda shp: shp[:108] + b"\x63" + shp[109:])
     assert pa.Table.from_batches(read_splits(folder, ["005"]))["geoid"].to_pylist() == [

@@ -3,6 +3,9 @@
 Planning needs only the files' sizes. A task finds its share of the records by bisecting the ``.shx``
 index, reads their rows of the ``.dbf``, and then fetches from the ``.shp`` only the shapes of the wanted
 counties. So no task holds or decodes a whole layer, and records of very different sizes spread evenly.
+
+The counties are an option of the source, not a filter that Spark pushes down. Spark 4.1 shares one Python
+reader between all uses of a loaded DataFrame, so a filter pushed by one would cost the others their rows.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ from tractloom.errors import InputError
 from tractloom.operators.rings import Polygons, polygons_to_arrow
 from tractloom.sources.archives import ATTRIBUTES, RECORD_COLUMNS, RECORD_SCHEMA, typed_records
 from tractloom.sources.declarations import UnknownEncoding, UnknownSystem, declared_encoding, declared_srid
+from tractloom.sources.listing import is_hidden
 from tractloom.sources.shapefile import HEADER_BYTES, AttributeLayout, read_shape, stated_length
 from tractloom.storage.files import Files
 
@@ -82,7 +86,11 @@ class LayerReader(DataSourceReader):
     def partitions(self) -> list[Split]:
         system, folder = fs.FileSystem.from_uri(self.uri)
         entries = system.get_file_info(fs.FileSelector(folder, allow_not_found=True, recursive=True))
-        sizes = {entry.path: entry.size for entry in entries if entry.is_file and entry.base_name[0] not in "._"}
+        sizes = {
+            entry.path: entry.size
+            for entry in entries
+            if entry.is_file and not any(map(is_hidden, entry.path.removeprefix(folder).split("/")))
+        }
         stems = sorted({path[:-4] for path in sizes if path.endswith((".shp", ".shx"))})
         if not stems:
             raise InputError(f"{folder} holds no unpacked shapefile")

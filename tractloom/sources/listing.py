@@ -123,9 +123,13 @@ def _entries(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordB
             )
 
 
+def is_hidden(name: str) -> bool:
+    """Whether Spark's scans skip a file or folder of this name."""
+    return name.startswith(("_", ".")) or name.endswith("._COPYING_")
+
+
 def _is_visible(entry: fs.FileInfo) -> bool:
-    name = entry.base_name
-    return entry.type != fs.FileType.NotFound and not name.startswith(("_", ".")) and not name.endswith("._COPYING_")
+    return entry.type != fs.FileType.NotFound and not is_hidden(entry.base_name)
 
 
 def _read(system: fs.FileSystem, location: str) -> bytes:
