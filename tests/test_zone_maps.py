@@ -9,13 +9,13 @@ from tests.support import builders as build
 from tests.support import plain_jobs as plain
 from tests.support.builders import block, degrees, estimate, write_file, zone_file
 from tests.support.compare import assert_same_rows, table_rows
-from tests.support.plain_geometry import project
+from tests.support.plain_geometry import Shape, project
 from tractloom import cli
 from tractloom.errors import InputError
 from tractloom.operators import containment
 from tractloom.plans.map_refresh import refresh_zone_map
 from tractloom.plans.rent_maps import harmonized_zone_rent_map, run_zone_map
-from tractloom.plans.zone_files import run_zone_file_maps
+from tractloom.plans.zone_files import mended_zone_file_rent_map, run_zone_file_maps
 from tractloom.scope import Scope
 from tractloom.storage.store import Store
 
@@ -80,6 +80,48 @@ def test_each_zone_file_gets_a_map_of_its_own(spark, tmp_path, split_bytes):
     assert_same_rows(rejected, [(1, 2, "open_ring"), (2, 3, "no_polygon")])
 
 
+def test_mending_keeps_faulty_zones_on_their_files_maps(spark, tmp_path):
+    drawn = {
+        "sound": [[around(0, 1)]],
+        "open": [[around(0, 2)[:-1]]],
+        "line": [[around(0, 3)[:2]]],
+        "feet": [[[project(*point) for point in around(1, 2)]]],
+        "stray hole": [[around(2, 1), around(0, 1)]],
+    }
+    write_file(tmp_path / "zones" / "id=1.json", zone_file(*drawn.items()))
+    write_file(tmp_path / "zones" / "id=2.json", zone_file(("open", [[around(2, 1)[:-1]]])))
+    places = ["--data", street(tmp_path / "in", {"a": 100, "b": 200, "c": 700}), "--zones", str(tmp_path / "zones")]
+    assert cli.main(["zone-file-maps", *places, "--out", str(tmp_path / "out"), "--mend"]) == 0
+
+    first, second = sorted((tmp_path / "out" / "maps").iterdir())
+    assert rents_in(first) == [("sound", 200), ("open", 300), ("feet", 900), ("stray hole", 1400)]
+    assert [fault for fault, _ in rents_in(first, "mended_fault")] == [None, "open_ring", "out_of_range", "stray_hole"]
+    assert rents_in(second) == [("open", 1400)]
+    sound, _, in_degrees, _ = (feature["geometry"]["coordinates"] for feature in features(first))
+    assert sound == drawn["sound"][0]
+    assert all(any(point == pytest.approx(corner, abs=1e-8) for corner in around(1, 2)) for point in in_degrees[0])
+    rejected = Store(spark, str(tmp_path / "out" / "tables")).read("rejected_features")
+    assert_same_rows(rejected.select("file_id", "feature_no", "verdict"), [(1, 3, "short_ring")])
+
+
+def test_mended_maps_equal_brute_force_on_their_published_outlines(spark, data_dir, tmp_path):
+    found = mended_zone_file_rent_map(spark, data_dir, str(tmp_path))
+    store = Store(spark, str(tmp_path / "tables"))
+    zones = [row.asDict(recursive=True) for row in store.read("zone_rents").collect()]
+    for zone in zones:
+        zone.update(shape=Shape.in_plane(zone["geometry"]), key=(zone["file_id"], zone["nta_code"], zone["nta_name"]))
+    tracts = plain.tracts(data_dir)
+    memberships = [(geoid, zone["key"]) for geoid in tracts for zone in plain.containing(tracts[geoid]["shape"], zones)]
+    rents = [(*key, rent) for key, rent in plain.rents(data_dir).items()]
+    cells = plain.yearly_cells(rents, memberships, plain.price_factors(data_dir))
+    expected = [(z["file_id"], z["feature_no"], *z["key"][1:], z["mended_fault"], *cells[z["key"]]) for z in zones]
+    assert_same_rows(found, expected, 0)
+
+    handled = found.select("file_id", "feature_no").union(store.read("rejected_features")["file_id", "feature_no"])
+    assert_same_rows(handled, [(f["file_id"], f["feature_no"]) for f in plain.submitted_features(data_dir)])
+    assert any(zone["mended_fault"] for zone in zones)
+
+
 def test_the_zone_map_mends_the_outlines_of_a_zone_file(spark, tmp_path):
     drawn = {
         "sound": [[around(0, 2)[::-1]]],

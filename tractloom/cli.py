@@ -55,7 +55,8 @@ def _zone_map(spark: SparkSession, options: argparse.Namespace) -> list[str]:
 
 
 def _zone_file_maps(spark: SparkSession, options: argparse.Namespace) -> list[str]:
-    return zone_files.run_zone_file_maps(spark, options.data, options.zones, options.out, _scope(options)).paths
+    places = options.data, options.zones, options.out
+    return zone_files.run_zone_file_maps(spark, *places, _scope(options), mend=options.mend).paths
 
 
 def _refresh_map(spark: SparkSession, options: argparse.Namespace) -> list[str]:
@@ -152,6 +153,7 @@ def _parser() -> argparse.ArgumentParser:
         "zone-file-maps", _zone_file_maps, "make a map of each user's zone file", "folder to write", NATION, "--data"
     )
     file_maps.add_argument("--zones", required=True, help="GeoJSON zone file, or a folder of them")
+    file_maps.add_argument("--mend", action="store_true", help="mend faulty outlines instead of rejecting them")
     refresh = command(
         "refresh-map", _refresh_map, "update a zone map after boundaries changed", "GeoJSON file to write", NATION,
         "--data", "--tracts", "--zones",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +20,10 @@ from tractloom.plans.zones import FEATURE_KEYS
 from tractloom.scope import NATION, Scope
 from tractloom.sinks.geojson import write_collections
 from tractloom.sinks.uploads import uploader_for
-from tractloom.sources.geojson import ZoneFiles, load_zone_files, parse_collections, zone_features
+from tractloom.sources.geojson import ZoneFiles, load_zone_files, parse_collections, parse_zone_files, zone_features
 from tractloom.sources.json_ranges import RANGE_BYTES
 from tractloom.sources.tables import read_table
-from tractloom.storage.scratch import materialize_and_measure, releasing_steps
+from tractloom.storage.scratch import materialize_and_measure, new_folder, releasing_steps
 from tractloom.storage.store import Store, open_store
 
 # Equal codes and names mean the same zone only within one file.
@@ -59,7 +61,6 @@ def zone_outline_repair(spark: SparkSession, data_dir: str, out: str | None = No
     return measures.select("feature.*", "area_sqft", "perimeter_ft").union(lost)
 
 
-@releasing_steps()
 def run_zone_file_maps(
     spark: SparkSession,
     data_dir: str,
@@ -67,6 +68,7 @@ def run_zone_file_maps(
     out_dir: str,
     scope: Scope = NATION,
     split_bytes: int = RANGE_BYTES,
+    mend: bool = False,
 ) -> MapRun:
     """Make a map of yearly median rents from one GeoJSON zone file, or from each in a folder.
 
@@ -77,14 +79,36 @@ def run_zone_file_maps(
 
     The store ``<out_dir>/tables`` has all of those as ``zone_rents``, with the name of their ``map``.
     Files that are unreadable or hold no feature go to its table ``rejected_files``, and faulty features
-    to ``rejected_features``, each with the reason; ``zone_outline_repair`` can mend the latter.
+    to ``rejected_features``, each with the reason.
+
+    With ``mend``, a faulty feature is mapped with the outline that ``zone_outline_repair`` would give it, and
+    its property ``mended_fault`` says what was wrong. Only those of which nothing is left are then rejected.
     """
+    return _map_files(spark, data_dir, lambda: load_zone_files(spark, zones_path, split_bytes), out_dir, scope, mend)
+
+
+def mended_zone_file_rent_map(
+    spark: SparkSession, data_dir: str, out: str | None = None, scope: Scope = NATION
+) -> DataFrame:
+    """Map each file of the table ``zone_files`` as ``run_zone_file_maps`` does with ``mend``, and return the rents."""
+
+    def load() -> ZoneFiles:
+        return parse_zone_files(read_table(spark, data_dir, "zone_files"))
+
+    run = _map_files(spark, data_dir, load, out or new_folder(spark, "mended-maps"), scope, mend=True)
+    return run.zones.drop("geometry", "map")
+
+
+@releasing_steps()
+def _map_files(
+    spark: SparkSession, data_dir: str, load: Callable[[], ZoneFiles], out_dir: str, scope: Scope, mend: bool
+) -> MapRun:
     uploader = uploader_for(spark, f"{out_dir}/maps")
     inputs, store = MapInputs.of_tables(spark, data_dir, scope), Store(spark, f"{out_dir}/tables")
     (rents, counts), (features, n_read) = side_by_side(
         spark,
         lambda: materialize_and_measure(inputs.rents, observations="count(*)"),
-        lambda: _sound_features(load_zone_files(spark, zones_path, split_bytes), store),
+        lambda: _usable_features(load(), store, mend),
     )
     n_links = store.replace("crosswalk", _crosswalk(inputs.tracts, features))
     panel = zone_panel(rents, store.read("crosswalk"), features, inputs.index, scope.years, _FILE_ZONE)
@@ -94,15 +118,29 @@ def run_zone_file_maps(
     return finish_run(store, counts, [f"{out_dir}/maps"])
 
 
-def _sound_features(loaded: ZoneFiles, store: Store) -> tuple[DataFrame, dict[str, int]]:
-    """The features without a fault, after quarantining all else, and how many files and features there were."""
+def _usable_features(loaded: ZoneFiles, store: Store, mend: bool) -> tuple[DataFrame, dict[str, int]]:
+    """The features to map, after quarantining all else, and how many files and features there were."""
     features = loaded.features.withColumn("map", F.expr(_MAP_NAME)).drop("file_name").hint("rebalance")
     checked, seen = materialize_and_measure(check_outlines(features, FEATURE_KEYS), features="count(*)")
     problems = loaded.files.selectExpr("file_id", "file_name", "IF(n_features = 0, 'no features', problem) AS problem")
     n_rejected = store.replace("rejected_files", problems.where("problem IS NOT NULL"))
-    store.replace("rejected_features", checked.where("verdict != 'ok'").drop("map"))
-    counts = {"files": loaded.n_files, "readable_files": loaded.n_files - n_rejected, **seen}
-    return checked.where("verdict = 'ok'").select(*FEATURE_KEYS, *ZONE_KEYS, "geometry", "map"), counts
+
+    usable = checked.where("verdict = 'ok'").select(*FEATURE_KEYS, *ZONE_KEYS, "geometry", "map")
+    faulty = checked.where("verdict != 'ok'")
+    if mend:
+        saved, faulty = _mended_features(faulty)
+        usable = usable.unionByName(saved, allowMissingColumns=True)
+    store.replace("rejected_features", faulty.drop("map"))
+    return usable, {"files": loaded.n_files, "readable_files": loaded.n_files - n_rejected, **seen}
+
+
+def _mended_features(faulty: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The features that mending saves, and those of which it leaves nothing."""
+    tried = mend_outlines(faulty.withColumn("geometry", with_evident_system()), FEATURE_KEYS)
+    saved = tried.where("mended IS NOT NULL").selectExpr(
+        *FEATURE_KEYS, *ZONE_KEYS, "mended AS geometry", "map", "verdict AS mended_fault"
+    )
+    return saved, tried.where("mended IS NULL").drop("mended")
 
 
 def _crosswalk(tracts: DataFrame, features: DataFrame) -> DataFrame:

@@ -42,17 +42,22 @@ def load_zone_files(spark: SparkSession, path: str, range_bytes: int = RANGE_BYT
     Which files are readable, and their features and numbers, do not depend on ``range_bytes``.
     """
     small, large = landing.read_small_files(spark, path, range_bytes)
-    collections, seen = materialize_and_measure(parse_collections(_named(small)), n_files="count(*)")
-    files = collections.selectExpr("file_id", "file_name", "array_size(features) AS n_features", "problem")
-    features = zone_features(collections, ["file_name"])
+    whole = parse_zone_files(_named(small))
     if large is None:
-        return ZoneFiles(files, features, seen["n_files"])
+        return whole
     split = _parse_in_ranges(large, range_bytes)
     return ZoneFiles(
-        files.unionByName(split.files), features.unionByName(split.features), seen["n_files"] + split.n_files
+        whole.files.unionByName(split.files), whole.features.unionByName(split.features), whole.n_files + split.n_files
     )
 
 
+def parse_zone_files(files: DataFrame) -> ZoneFiles:
+    """Parse files that are one row each, with ``file_id``, ``file_name`` and text ``content``."""
+    collections, seen = materialize_and_measure(parse_collections(files), n_files="count(*)")
+    described = collections.selectExpr("file_id", "file_name", "array_size(features) AS n_features", "problem")
+    return ZoneFiles(described, zone_features(collections, ["file_name"]), seen["n_files"])
+
+
 def _named(files: DataFrame, keep: str = "string(content) AS content") -> DataFrame:
     file_name = f"coalesce({landing.tag_sql('name')}, name) AS file_name"
     return files.select(landing.file_id().alias("file_id"), F.expr(file_name), F.expr(keep))
