@@ -22,9 +22,9 @@ FRAGMENTS = ["Token", "api_key", "APIKEY", "paſſword", "toKen", "secret", "=",
 FRAGMENTS += ["EXAMPLE0", "0123456789ab", "abcde", "f", "x.y"]
 
 
-def plain_spans(text):
+def plain_spans(text, whole=False):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole else group))
         for kind, pattern, group, least in SHAPES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -103,9 +103,21 @@ def test_odd_rows_and_an_empty_table(spark):
 def test_report_equals_plain_patterns(spark, data_dir):
     report = {row.doc_id: row for row in queries.secret_spans(spark, data_dir).collect()}
     for document in table_rows(data_dir, "documents"):
-        row, spans = report.pop(document["doc_id"]), plain_spans(document["text"])
+        row, spans = report.pop(document["doc_id"]), plain_spans(document["text"], whole=True)
         listed = [":".join(map(str, span)) for span in spans]
         assert row[1:4] == tuple(sum(span[0] == shape[0] for span in spans) for shape in SHAPES)
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row.spans.split(","))
     assert not report
+
+
+def test_report_spans_an_assignment_from_its_keyword(spark, tmp_path):
+    expected = {
+        '😀 Token = "' + "0a" * 12 + '"': "assign:2:35,hex:11:35",
+        "API_KEY:AKIA" + "EXAMPLE0" * 2: "assign:0:28,access:8:28",
+        "password = short": "",
+    }
+    corpus(spark, list(enumerate(expected))).select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    report = sorted(queries.secret_spans(spark, str(tmp_path)).collect())
+    digests = [(spans, hashlib.sha256(spans.encode()).hexdigest()) for spans in expected.values()]
+    assert [(row.spans, row.base_sha256) for row in report] == digests

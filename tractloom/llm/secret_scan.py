@@ -55,7 +55,11 @@ _CHARS_PER_CALL = 1024
 
 
 def find_secrets(
-    documents: DataFrame, ranks_file: str | None = None, max_chars_per_token: float = 1.9, into: str = "secrets"
+    documents: DataFrame,
+    ranks_file: str | None = None,
+    max_chars_per_token: float = 1.9,
+    into: str = "secrets",
+    whole_assignments: bool = False,
 ) -> DataFrame:
     """Add ``array<struct<kind, start, end>>`` for each whole text, replacing any column of that name.
 
@@ -66,20 +70,23 @@ def find_secrets(
     ``ranks_file``. So is such a run with other punctuation, if it touches no other span, is at least a third
     letters, and has about a fifth fewer characters per token. A null or empty text has no spans. All rows
     and other columns stay.
+
+    With ``whole_assignments``, an assignment's span is its whole match, from the keyword to the value's end.
     """
     ranks = broadcast_vocabulary(documents.sparkSession, ranks_file, "byte_bpe_50k.tiktoken")
 
     @F.arrow_udf("array<struct<kind: string, start: long, end: long>>")
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(_Scanner(ranks.value, max_chars_per_token).spans, batches)
+        return map(_Scanner(ranks.value, max_chars_per_token, whole_assignments).spans, batches)
 
     return documents.withColumn(into, scan(readable("text")))
 
 
 class _Scanner:
-    def __init__(self, ranks: str, max_chars_per_token: float):
+    def __init__(self, ranks: str, max_chars_per_token: float, whole_assignments: bool):
         self._ranks = ranks
         self._max_chars_per_token = max_chars_per_token
+        self._whole_assignments = whole_assignments
         self._encoding = None
 
     def spans(self, texts: pa.Array) -> pa.Array:
@@ -100,6 +107,10 @@ class _Scanner:
             apart = (m for m in matches if reach[bisect_right(known, m.end() - 1, key=_start)] <= m.start())
             random = [(RANDOM, *match.span()) for match in apart if self._looks_like_a_password(match[1])]
             found[row] = sorted(known + random, key=_start)
+        if self._whole_assignments:
+            for row, matches in _matches(texts, KNOWN_SHAPES["assign"][0]):
+                whole = {("assign", *match.span(1)): ("assign", *match.span()) for match in matches}
+                found[row] = sorted((whole.get(span, span) for span in found[row]), key=_start_and_kind)
         return pa.array(found, pa.list_(_SPAN))
 
     def _looks_random(self, candidate: str) -> bool:
@@ -122,6 +133,10 @@ def _start(span: tuple[str, int, int]) -> int:
     return span[1]
 
 
+def _start_and_kind(span: tuple[str, int, int]) -> tuple[int, int]:
+    return span[1], KINDS.index(span[0])
+
+
 def _matches(texts: pa.Array, pattern: str) -> Iterator[tuple[int, Iterator[re.Match]]]:
     """Arrow searches the whole batch in linear time, and Python locates matches only in the rows it finds."""
     compiled = re.compile(pattern, re.ASCII)
