@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from tests.support.builders import frame
 from tests.support.compare import assert_same_rows
 from tractloom.operators.quantiles import Cut, exact_cuts, exact_median
+from tractloom.session import setting
 
 AMOUNTS = st.one_of(
     st.none(),
@@ -48,3 +49,24 @@ def test_weighted_cuts_over_all_rows(spark):
     expected = [next(v for (v, _), w in zip(pairs, running) if w * 5 >= running[-1] * k) for k in range(1, 6)]
     found = exact_cuts(frame(spark, "amount double, mass double", pairs), [], "amount", cuts, weight="mass")
     assert_same_rows(found, [(500, running[-1], *expected)], 0)
+
+
+def test_tasks_multiply_with_the_input_and_the_session_keeps_its_settings(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tractloom.parallel._SCAN_BYTES_PER_TASK", 100_000)
+    monkeypatch.setattr("tractloom.parallel._SHUFFLE_BYTES_PER_TASK", 1000)
+    context, earlier, widest = spark.sparkContext, spark.conf.getAll, []
+    for n_groups in (5000, 20_000):
+        path = f"{tmp_path}/{n_groups}"
+        spark.range(3 * n_groups).selectExpr("id DIV 3 AS key", "id AS amount").write.parquet(path)
+        context.setLocalProperty("spark.jobGroup.id", path)
+        try:
+            with setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1"):
+                found = exact_median(spark.read.parquet(path), ["key"], "amount")
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        assert found.where("n_values = 3 AND median = 3 * key + 1").count() == found.count() == n_groups
+        tracker = context.statusTracker()
+        stages = [stage for job in tracker.getJobIdsForGroup(path) for stage in tracker.getJobInfo(job).stageIds]
+        widest.append(max(info.numTasks for info in map(tracker.getStageInfo, stages) if info))
+    assert widest[1] >= 3 * widest[0]
+    assert spark.conf.getAll == earlier

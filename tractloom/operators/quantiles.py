@@ -7,7 +7,8 @@ this nearly always gives the exact answer at once. A group whose answer is still
 bucket is counted again with that bucket subdivided, until it is found.
 
 These functions run Spark jobs when called, and read their input at most twice: the values of the
-groups that need further passes are stored.
+groups that need further passes are stored. Small groups have about as many buckets as values, so
+the number of tasks follows the size of the input.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractloom.operators.skew import broadcast_if_small
+from tractloom.parallel import small_tasks
 from tractloom.storage.scratch import materialize, materialize_and_measure
 
 # Buckets per factor of e. All values from zero to a million fall into 453,000 buckets, and whole
@@ -79,14 +81,16 @@ def exact_cuts(
     )
     found = []
     while True:
-        groups, seen = materialize_and_measure(
-            _bracket_cuts(bucketed, keys, cuts, list(counts)), n_hidden=f"count_if({hidden})"
-        )
+        with small_tasks(bucketed):
+            groups, seen = materialize_and_measure(
+                _bracket_cuts(bucketed, keys, cuts, list(counts)), n_hidden=f"count_if({hidden})"
+            )
         found.append(groups.where(f"NOT {hidden}"))
         if not seen["n_hidden"]:
             return reduce(DataFrame.union, found).drop(*(f"{name}_from" for name in cuts))
         unresolved = broadcast_if_small(groups.where(hidden), seen["n_hidden"]) if keys else groups
-        bucketed = materialize(_subdivide(bucketed.drop("bucket"), unresolved, keys, list(cuts)))
+        with small_tasks(bucketed):
+            bucketed = materialize(_subdivide(bucketed.drop("bucket"), unresolved, keys, list(cuts)))
 
 
 def _bracket_cuts(

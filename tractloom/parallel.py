@@ -2,13 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
+from threading import RLock
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from tractloom.session import setting
+
+# In a hash table, a row takes some thirty times its compressed size.
+_SCAN_BYTES_PER_TASK = 16 << 20
+_SHUFFLE_BYTES_PER_TASK = 8 << 20
+# Joins and generators multiply rows, so shuffles are cut finely. Spark merges the parts that stay small.
+_PARTS_PER_SCAN_TASK = 8
+_MOST_PARTS = 20_000
+_resizing = RLock()
 
 
 def task_count(spark: SparkSession) -> int:
@@ -17,6 +29,34 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of the files that ``rows`` are computed from, as Spark has listed them."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sources = map(leaves.apply, range(leaves.size()))
+    return sum(source.relation().sizeInBytes() for source in sources if source.nodeName() == "LogicalRelation")
+
+
+@contextmanager
+def small_tasks(rows: DataFrame) -> Iterator[None]:
+    """Around an action on ``rows``, let the number of tasks grow with the input instead of their size.
+
+    Unlike ``repartition``, this keeps the aggregation before each shuffle, which absorbs hot keys. Small inputs
+    run as they would without it. Settings belong to the whole session, so threads with large inputs take turns.
+    """
+    spark, n_bytes = rows.sparkSession, scanned_bytes(rows)
+    if n_bytes <= _SCAN_BYTES_PER_TASK:
+        yield
+        return
+    n_parts = max(task_count(spark), min(_PARTS_PER_SCAN_TASK * n_bytes // _SCAN_BYTES_PER_TASK, _MOST_PARTS))
+    with (
+        _resizing,
+        setting(spark, "spark.sql.files.maxPartitionBytes", str(_SCAN_BYTES_PER_TASK)),
+        setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", str(_SHUFFLE_BYTES_PER_TASK)),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(n_parts)),
+    ):
+        yield
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Submit independent steps together, so that one's tasks fill the cores that another leaves idle.
 

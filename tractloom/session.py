@@ -47,9 +47,12 @@ def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSess
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change one SQL setting of the session until the block ends."""
-    earlier = spark.conf.get(key)
+    earlier = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, earlier)
+        if earlier is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, earlier)
