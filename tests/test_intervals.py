@@ -6,6 +6,7 @@ import pytest
 from tests.support.builders import frame
 from tests.support.compare import run_sql
 from tractloom.operators.intervals import median_intervals
+from tractloom.operators.quantiles import exact_cuts
 from tractloom.plans.districts import district_rent_intervals
 from tractloom.plans.districts_sql import DISTRICT_RENTS_WITH_MARGINS
 
@@ -43,6 +44,19 @@ def test_splitting_groups_between_tasks_changes_no_digit(spark):
     assert intervals(spark, rows[::-1], 5, n_draws=201, chunk_rows=25) == intervals(spark, rows, n_draws=201)
 
 
+def test_a_split_group_passes_on_few_values_of_each_draw(spark, monkeypatch):
+    rng, passed_on = np.random.default_rng(2), []
+    rows = [("hot", i, rng.normal(1500, 300), rng.uniform(1, 200)) for i in range(6000)]
+
+    def counting(values, *arguments):
+        passed_on.append(values.count())
+        return exact_cuts(values, *arguments)
+
+    monkeypatch.setattr("tractloom.operators.intervals.exact_cuts", counting)
+    assert intervals(spark, rows, n_draws=99, chunk_rows=300) == intervals(spark, rows, n_draws=99, chunk_rows=6000)
+    assert 0 < sum(passed_on) < 0.02 * 100 * len(rows)
+
+
 def test_district_intervals_agree_with_an_independent_simulation(spark, data_dir):
     groups = {row[:2]: row[2:] for row in run_sql(data_dir, DISTRICT_RENTS_WITH_MARGINS)[1]}
     rng, chances = np.random.default_rng(1), []

@@ -5,9 +5,9 @@ hash of its estimate's identity and of the draw's number. The result therefore d
 partitioning or retry, and an estimate that is in several groups errs alike in all of them.
 
 A task never holds more than a chunk of a group. In each draw, the group's middle values lie between
-the lowest and highest of its chunks' middle values. So a group of several chunks is drawn twice: first
-to find that bracket, then to pass on the few values inside it and a count of the others. That gives
-exactly the medians that a single chunk would.
+the lowest and highest of its chunks' middle values. So a group of several chunks is drawn three times:
+to find that bracket, to narrow it to the steps that hold the middle, and to pass on the few values in
+those steps and a count of the others. That gives exactly the medians that a single chunk would.
 """
 
 from __future__ import annotations
@@ -25,10 +25,13 @@ from pyspark.sql import functions as F
 from tractloom.errors import InputError
 from tractloom.operators.quantiles import Cut, exact_cuts
 from tractloom.operators.skew import join_groups
-from tractloom.parallel import task_count
+from tractloom.parallel import small_tasks, task_count
 from tractloom.storage.scratch import materialize, materialize_and_measure
 
 _SUMMARY = "struct<median: double, low: double, high: double>"
+# A bracket holds several percent of its group in every draw, so it is cut into this many steps.
+_STEPS = 32
+_ROWS_PER_TASK = 200_000
 
 
 def median_intervals(
@@ -50,12 +53,16 @@ def median_intervals(
     if not 0 < level < 1 or min(n_draws, chunk_rows) < 1:
         raise InputError("the level must lie between 0 and 1, and draws and chunks must not be empty")
     stream = F.xxhash64(F.lit(seed), *identity).alias("stream")
-    rows = materialize(estimates.select(*keys, *map(F.expr, ("double(value)", "double(deviation)")), stream).dropna())
+    complete = estimates.select(*keys, *map(F.expr, ("double(value)", "double(deviation)")), stream).dropna()
+    with small_tasks(complete):
+        rows = materialize(complete)
     groups, seen = materialize_and_measure(
         rows.groupBy(*keys).agg(F.expr("count(*) AS size"), F.expr(f"ceil(count(*) / {chunk_rows:d}) AS n_chunks")),
         n_split="count_if(n_chunks > 1)",
+        n_rows="coalesce(sum(size), 0)",
     )
-    group, n_tasks = [*keys, "size", "n_chunks"], task_count(estimates.sparkSession)
+    group = [*keys, "size", "n_chunks"]
+    n_tasks = max(task_count(estimates.sparkSession), seen["n_rows"] // _ROWS_PER_TASK)
     summarize = F.arrow_udf(lambda medians: _summaries(medians.flatten().to_numpy(), n_draws, level), _SUMMARY)
 
     def chunks_of(wanted: str) -> DataFrame:
@@ -76,17 +83,34 @@ def _medians_across(chunks: DataFrame, group: list[str], n_draws: int, n_tasks:
     """Each group's ``medians``, in the order of the draws."""
     keyed = chunks.select(F.struct(*group).alias("of"), "chunk", "members")
     of_type = keyed.schema["of"].dataType.simpleString()
-    brackets = (
-        keyed.repartition(n_tasks, "of", "chunk")
-        .mapInArrow(partial(_middles, n_draws=n_draws), f"of {of_type}, draw long, lower double, upper double")
+    spread = keyed.repartition(n_tasks, "of", "chunk")
+
+    def bracketed(brackets: DataFrame) -> DataFrame:
+        listed = F.expr("sort_array(collect_list(struct(draw, lower, upper, first_mark, last_mark))) AS brackets")
+        copies = brackets.groupBy("of").agg(listed).selectExpr("*", "explode(sequence(0, of.n_chunks - 1)) AS chunk")
+        return spread.join(copies.hint("merge"), ["of", "chunk"])
+
+    bracket_type = f"of {of_type}, draw long, lower double, upper double"
+    wide = (
+        spread.mapInArrow(partial(_middles, n_draws=n_draws), bracket_type)
         .groupBy("of", "draw")
         .agg(F.min("lower").alias("lower"), F.max("upper").alias("upper"))
-        .groupBy("of")
-        .agg(F.expr("sort_array(collect_list(struct(draw, lower, upper))) AS brackets"))
-        .selectExpr("*", "explode(sequence(0, of.n_chunks - 1)) AS chunk")
+        .selectExpr("*", "0 AS first_mark", f"{_STEPS} AS last_mark")
+    )
+    ranks = F.array(*(F.expr(f"sum(ranks[{inner}])") for inner in range(_STEPS - 1))).alias("ranks")
+    narrow = (
+        bracketed(wide)
+        .mapInArrow(partial(_ranked, n_draws=n_draws), f"{bracket_type}, n long, ranks array<long>")
+        .groupBy("of", "draw", "lower", "upper")
+        .agg(F.expr("sum(n) AS n"), ranks)
+        .selectExpr(
+            "*",
+            "size(filter(ranks, below -> below <= (n - 1) DIV 2)) AS first_mark",
+            "size(filter(ranks, below -> below <= n DIV 2)) + 1 AS last_mark",
+        )
     )
-    bracketed = keyed.repartition(n_tasks, "of", "chunk").join(brackets.hint("merge"), ["of", "chunk"])
-    values = bracketed.mapInArrow(partial(_clipped, n_draws=n_draws), f"of {of_type}, draw long, value double, n long")
+    value_type = f"of {of_type}, draw long, value double, n long"
+    values = bracketed(narrow).mapInArrow(partial(_clipped, n_draws=n_draws), value_type)
     middle = {"lower": Cut(1, 2), "upper": Cut(1, 2, beyond=True)}
     return (
         exact_cuts(materialize(values.select("of.*", "draw", "value", "n")), [*group, "draw"], "value", middle, "n")
@@ -129,12 +153,31 @@ def _middles(batches: Iterator[pa.RecordBatch], n_draws: int) -> Iterator[pa.Rec
             yield pa.record_batch(columns, ["of", "draw", "lower", "upper"])
 
 
+def _marks(lower: np.ndarray, upper: np.ndarray) -> np.ndarray:
+    """For each bracket, a row with its two ends and the marks between its steps, in rising order."""
+    lower, upper = lower[:, None], upper[:, None]
+    inner = lower + (upper - lower) * (np.arange(1, _STEPS) / _STEPS)
+    return np.hstack([lower, np.fmin(np.fmax(inner, lower), upper), upper])
+
+
+def _ranked(batches: Iterator[pa.RecordBatch], n_draws: int) -> Iterator[pa.RecordBatch]:
+    """How many values a chunk has in each draw, and how many of them lie below each inner mark of the bracket."""
+    for batch in batches:
+        for group, brackets, drawn in zip(batch["of"], batch["brackets"], _drawn(batch["members"], n_draws)):
+            draws, lower, upper, _, _ = (column.to_numpy() for column in brackets.values.flatten())
+            below = list(map(np.searchsorted, np.sort(drawn, axis=1), _marks(lower, upper)[:, 1:-1]))
+            cells = {"draw": draws, "lower": lower, "upper": upper, "n": np.sum(~np.isnan(drawn), axis=1)}
+            yield pa.record_batch({"of": pa.repeat(group, len(draws)), **cells, "ranks": below})
+
+
 def _clipped(batches: Iterator[pa.RecordBatch], n_draws: int) -> Iterator[pa.RecordBatch]:
     """The values inside each draw's bracket. Those outside are counted as if they lay on its nearer end."""
     for batch in batches:
         for group, brackets, drawn in zip(batch["of"], batch["brackets"], _drawn(batch["members"], n_draws)):
-            draws, lower, upper = (column.to_numpy() for column in brackets.values.flatten())
-            below, above = drawn < lower[:, None], drawn > upper[:, None]
+            draws, lower, upper, first, last = (column.to_numpy() for column in brackets.values.flatten())
+            lower, upper = _marks(lower, upper)[draws, [first, last]]
+            below = drawn <= lower[:, None]
+            above = ~below & (drawn >= upper[:, None])
             inside = np.nonzero(~below & ~above)
             n = np.concatenate([below.sum(axis=1), above.sum(axis=1), np.ones_like(inside[0])])
             cells = {"draw": np.r_[draws, draws, inside[0]], "value": np.r_[lower, upper, drawn[inside]], "n": n}
