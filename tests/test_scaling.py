@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.support.builders import body, box, feet, write_file, zones
 from tests.support.compare import assert_same_rows
 from tractloom.functions.geometry import with_srid
+from tractloom.operators import panel, quantiles
 from tractloom.operators.crosswalk import (
     build_crosswalk,
     nearest_for_uncontained,
@@ -118,3 +119,23 @@ def test_salting_changes_no_spatial_join(spark, data_dir, settings, monkeypatch,
     settings({"spark.sql.shuffle.partitions": "64"})
     monkeypatch.setattr("tractloom.operators.spatial_join._SMALLEST_SHARE", 1)
     assert_same_rows(join(*tables), unsalted)
+
+
+def test_only_the_histograms_of_large_zones_are_shuffled(spark, plan_of, monkeypatch):
+    rents = spark.range(120).selectExpr("string(id % 40) AS geoid", "id DIV 40 AS year", "nullif(id % 17, 0) AS rent")
+    crosswalk = spark.range(50).selectExpr("string(id % 40) AS geoid", "explode(array(id % 8, -1, NULL)) AS zone")
+    expected = panel.zone_medians(rents, crosswalk, ["zone"]).collect()
+    shuffled, bracket_cuts = {}, quantiles._bracket_cuts
+
+    def recording(*arguments):
+        groups = bracket_cuts(*arguments)
+        is_shuffled = any("Exchange" in line and "year" in line for line in plan_of(groups).splitlines())
+        shuffled.update({row.zone: is_shuffled for row in groups.collect()})
+        return groups
+
+    monkeypatch.setattr(quantiles, "_bracket_cuts", recording)
+    monkeypatch.setattr(panel, "_FEW_BYTES", 0)
+    for most_tracts in (5, 40):
+        monkeypatch.setattr(panel, "_MOST_GATHERED_TRACTS", most_tracts)
+        assert_same_rows(panel.zone_medians(rents, crosswalk, ["zone"]), expected, 0)
+        assert shuffled == {-1: most_tracts < 40, **dict.fromkeys(range(8), False)}

@@ -11,9 +11,14 @@ from pyspark.sql import functions as F
 from tractloom.functions.values import whole_dollars
 from tractloom.operators.prices import PriceIndex
 from tractloom.operators.quantiles import exact_median
-from tractloom.storage.scratch import materialize_and_measure
+from tractloom.operators.skew import broadcast_if_small
+from tractloom.parallel import scanned_bytes
+from tractloom.storage.scratch import materialize, materialize_and_measure
 
 ZONE_KEYS = ("nta_code", "nta_name")
+# With fewer bytes of observations, the jobs that size the zones cost more than they save.
+_FEW_BYTES = 4 << 20
+_MOST_GATHERED_TRACTS = 5000
 
 
 def zone_medians(
@@ -23,10 +28,30 @@ def zone_medians(
 
     This is an unweighted median of tract medians, not the rent of the median household. A tract
     counts once in each of its zones; one that the crosswalk lacks or gives a null key drops out.
+
+    Overlapping zones multiply the observations, and a small zone's histogram is no shorter than its values.
+    So a small zone's rows are shuffled once, to the task that finishes it; only large zones are spread.
     """
+
+    def matched(pairs: DataFrame) -> DataFrame:
+        return observations.select("geoid", "year", value).join(pairs, "geoid").select(*keys, "year", value)
+
+    def medians(rows: DataFrame) -> DataFrame:
+        return exact_median(rows, [*keys, "year"], value, counts={"n_rows": "true"})
+
     members = crosswalk.select("geoid", *keys).dropna().distinct()
-    matched = observations.select("geoid", "year", value).join(members, "geoid")
-    return exact_median(matched, [*keys, "year"], value, counts={"n_rows": "true"})
+    if scanned_bytes(observations) < _FEW_BYTES:
+        return medians(matched(members))
+    members = materialize(members)
+    sizes = members.groupBy(*keys).agg(F.expr("count(*) AS n_tracts"))
+    large, seen = materialize_and_measure(
+        sizes.where(f"n_tracts > {_MOST_GATHERED_TRACTS}").select(*keys), n_zones="count(*)"
+    )
+    if not seen["n_zones"]:
+        return medians(matched(members).repartition(*keys))
+    large = broadcast_if_small(large, seen["n_zones"])
+    gathered, spread = (matched(members.join(large, list(keys), how)) for how in ("left_anti", "left_semi"))
+    return medians(gathered.repartition(*keys)).union(medians(spread))
 
 
 def widen(
