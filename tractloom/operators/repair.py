@@ -13,6 +13,9 @@ spreads over all tasks and never has all its pairs of edges compared.
    that have the region on exactly one side.
 4. **Pieces** are found by walking along the border. A walk around a hole belongs to the smallest one
    that surrounds it. Each piece's edges are then chained into a shell and its holes.
+
+These steps shuffle every edge dozens of times. A small outline that proves to be intact is its own border,
+so it gets the same result within its row.
 """
 
 from __future__ import annotations
@@ -28,6 +31,7 @@ from tractloom.functions.projection import PLANE, to_plane, with_evident_system
 from tractloom.functions.values import evaluated_once
 from tractloom.operators.assembly import LEFT, inside_on_left_sql, polygons_of, with_following
 from tractloom.operators.components import connected_components
+from tractloom.operators.intact import in_order_sql, is_intact
 from tractloom.operators.outlines import (
     ENDS,
     FARTHEST,
@@ -63,16 +67,29 @@ def mend_outlines(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
 
     def compute() -> DataFrame:
-        numbered = materialize(shapes.withColumn("outline", F.monotonically_increasing_id()))
-        drawn = materialize(_drawn_edges(numbered))
-        edges = _cut(drawn, _merged(materialize(_nodes(drawn))))
-        outlines = polygons_of(_in_pieces(_closed(_border(edges), numbered, keys)), "outline")
-        mended = outlines.select("outline", with_srid("polygons", PLANE).alias("mended"))
-        return numbered.join(mended, "outline", "left").drop("outline")
+        projected = evaluated_once(to_plane()["polygons"])
+        tested = shapes.withColumn("projected", projected).withColumn("is_intact", is_intact("projected"))
+        numbered, seen = materialize_and_measure(
+            tested.drop("projected").withColumn("outline", F.monotonically_increasing_id()),
+            n_doubtful="count_if(NOT is_intact)",
+        )
+        kept = numbered.where("is_intact").withColumn("projected", projected)
+        kept = kept.withColumn("mended", with_srid(in_order_sql("projected"), PLANE)).drop("projected")
+        if seen["n_doubtful"]:
+            kept = kept.unionByName(_rebuilt(numbered.where("NOT is_intact"), keys))
+        return kept.drop("outline", "is_intact")
 
     return materialize_result(shapes.sparkSession, compute)
 
 
+def _rebuilt(numbered: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``mended`` to stored rows with a unique ``outline``, by finding the border of each."""
+    drawn = materialize(_drawn_edges(numbered))
+    edges = _cut(drawn, _merged(materialize(_nodes(drawn))))
+    outlines = polygons_of(_in_pieces(_closed(_border(edges), numbered, keys)), "outline")
+    return numbered.join(outlines.select("outline", with_srid("polygons", PLANE).alias("mended")), "outline", "left")
+
+
 def joinable_outlines(features: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Make each user-drawn ``geometry`` fit for the spatial joins, and say whether that ``was_mended``.
 
