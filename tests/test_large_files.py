@@ -2,6 +2,7 @@
 
 import json
 import random
+import tracemalloc
 
 import pyarrow as pa
 import pytest
@@ -12,6 +13,7 @@ from tests.support.compare import assert_same_rows
 from tractloom.errors import InputError
 from tractloom.plans.deliveries import ingest_statewide_files
 from tractloom.plans.zones import ingest_zone_files
+from tractloom.sources import json_ranges
 from tractloom.sources.archives import archive_records, decode_archives, read_archive_files
 from tractloom.sources.geojson import read_large_zone_file
 from tractloom.sources.json_ranges import WHOLE_FILE, array_elements
@@ -49,6 +51,47 @@ def read_splits(folder, counties=None, split_bytes=1000):
     return [batch for split in reader.partitions() for batch in reader.read(split)]
 
 
+def scan_as_one_range(step, path):
+    whole = {"path": path.name, "location": str(path), "low": 0, "high": path.stat().st_size}
+    ranges = pa.RecordBatch.from_pylist([{**whole, "in_string": False, "depth": 0, "n_commas": 0}])
+    return step(iter([ranges]), path.parent.as_uri())
+
+
+@pytest.mark.parametrize(
+    "step, document, n_rows",
+    [("_summaries", "[%s]", 1), ("_elements", "[%s]", 400_000), ("_members", '{"rows": [%s], "more": 1}', 3)],
+)
+def test_a_long_range_is_scanned_in_less_memory_than_its_length(tmp_path, step, document, n_rows):
+    path, line = tmp_path / "long.json", json.dumps(["Tract 1, Some County", "900", "36", "005", "000100"])
+    path.write_text(document % ",".join([line] * 400_000))
+    tracemalloc.start()
+    try:
+        sizes = [(len(batch), batch.nbytes) for batch in scan_as_one_range(getattr(json_ranges, step), path)]
+        kept, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert sum(n for n, _ in sizes) == n_rows
+    assert peak - kept + max(n_bytes for _, n_bytes in sizes) < 12 << 20 < path.stat().st_size
+
+
+@pytest.mark.parametrize("stretch_bytes", [1, 2, 7, 64])
+def test_a_range_reads_alike_wherever_its_stretches_end(tmp_path, monkeypatch, stretch_bytes):
+    def scanned(step, text):
+        write_file(tmp_path / "part.json", text)
+        return [row for batch in scan_as_one_range(step, tmp_path / "part.json") for row in batch.to_pylist()]
+
+    rng = random.Random(stretch_bytes)
+    array = json.dumps([nested_value(rng) for _ in range(12)], ensure_ascii=False, indent=1)
+    cases = [(json_ranges._summaries, text) for text in ("", array, array + array, array[len(array) // 2 :])]
+    cases.append((json_ranges._members, f'{{"a": {array}, "b,": 1, "c": {array}}}'))
+    at_once = [scanned(*case) for case in cases]
+    monkeypatch.setattr(json_ranges, "_STRETCH_BYTES", stretch_bytes)
+    assert [scanned(*case) for case in cases] == at_once
+    for text in (array, f"  {array}  ", "[ \n ]", "[0]"):
+        found = [(row["position"], json.loads(row["element"])) for row in scanned(json_ranges._elements, text)]
+        assert found == list(enumerate(json.loads(text)))
+
+
 @pytest.mark.parametrize("range_bytes", [1, 50, 100_000])
 def test_elements_equal_a_plain_parser_wherever_the_ranges_are_cut(spark, tmp_path, range_bytes):
     rng = random.Random(range_bytes)

@@ -16,7 +16,9 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
+from itertools import chain, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,10 @@ _READING = pa.struct(
     {**dict.fromkeys(("rise", "comma_level", "n_commas", "outer_level"), pa.int64()), "outer": pa.string()}
 )
 _MEMBER_NAME = re.compile(rb'\s*("(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*")\s*:\s*')
+# Scanning takes some thirty bytes of memory for each byte, so a range is scanned in short stretches.
+# It is fetched in longer ones, because every read from an object store is a request.
+_STRETCH_BYTES = 1 << 18
+_READ_BYTES = 2 << 20
 _LOOKAHEAD_BYTES = 1 << 14
 _OPENING_BYTES = 64
 
@@ -57,8 +63,8 @@ def array_elements(spans: DataFrame, uri: str, range_bytes: int = RANGE_BYTES, s
     """``(path, position, element)``: the JSON text of each element of each span's array, numbered from 0.
 
     A span that is not exactly one closed array fails the job, naming its file; unless ``strict``, it gives one
-    row without a position or an element instead. What an element holds is not checked here. No task holds more
-    than ``range_bytes`` and the rest of its last element.
+    row without a position or an element instead. What an element holds is not checked here. A task holds a few
+    megabytes and its longest element, however large the files and ``range_bytes`` are.
     """
     ranges, broken = _placed_ranges(spans, uri, "[]", range_bytes, strict)
     elements = ranges.mapInArrow(partial(_elements, uri=uri), "path string, position long, element binary")
@@ -134,18 +140,17 @@ def _placed_ranges(
 
 
 class _Bytes:
-    """A range of a file, and which of its bytes have an odd number of real quotes up to them."""
+    """A stretch of a file, and which of its bytes have an odd number of real quotes up to them."""
 
-    def __init__(self, file: pa.NativeFile, low: int, high: int):
-        self.content = np.frombuffer(file.read_at(high - low, low), np.uint8)
-        n_leading = 0
-        while n_leading < low and file.read_at(1, low - n_leading - 1) == b"\\":
-            n_leading += 1
+    def __init__(self, content: bytes, low: int, is_escaped: bool):
+        self.content, self.low = np.frombuffer(content, np.uint8), low
         # In a run of backslashes, every other one escapes the byte after it.
-        slashes = np.append(np.full(n_leading % 2, -1), np.flatnonzero(self.content == ord("\\")))
+        slashes = np.append(np.full(int(is_escaped), -1), np.flatnonzero(self.content == ord("\\")))
         run_starts = np.maximum.accumulate(np.where(np.diff(slashes, prepend=-3) > 1, slashes, -1))
+        escaped = slashes[(slashes - run_starts) % 2 == 0] + 1
         is_quote = np.append(self.content == ord('"'), False)
-        is_quote[slashes[(slashes - run_starts) % 2 == 0] + 1] = False
+        is_quote[escaped] = False
+        self.escapes_next = len(content) in escaped[-1:]
         self.n_quotes = int(np.count_nonzero(is_quote))
         self._flipped = np.logical_xor.accumulate(is_quote[:-1])
 
@@ -157,6 +162,20 @@ class _Bytes:
         return depths - (rises > 0), outside & (self.content == ord(",")), depth + int(rises.sum())
 
 
+def _stretches(file: pa.NativeFile, low: int, high: int, read_bytes: int = _READ_BYTES) -> Iterator[_Bytes]:
+    """These bytes of a file in order. Reads begin at ``read_bytes`` and double up to their usual length."""
+    n_leading = 0
+    while n_leading < low and file.read_at(1, low - n_leading - 1) == b"\\":
+        n_leading += 1
+    is_escaped = n_leading % 2 == 1
+    while low < high and (content := file.read_at(min(read_bytes, high - low), low)):
+        for at in range(0, len(content), _STRETCH_BYTES):
+            stretch = _Bytes(content[at : at + _STRETCH_BYTES], low + at, is_escaped)
+            is_escaped = stretch.escapes_next
+            yield stretch
+        low, read_bytes = low + len(content), min(2 * read_bytes, _READ_BYTES)
+
+
 def _opened(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[tuple[dict, pa.NativeFile]]:
     system, _ = FileSystem.from_uri(uri)
     for row in (row for batch in batches for row in batch.to_pylist()):
@@ -164,61 +183,91 @@ def _opened(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[tuple[dict,
             yield row, file
 
 
+@dataclass
+class _Reading:
+    """The fields of ``_READING`` for the stretches of a range so far."""
+
+    rise: int
+    comma_level: int
+    n_commas: int
+    outer_level: int
+    outer: str
+
+    def extend(self, stretch: _Bytes, is_mark: np.ndarray, in_string: bool) -> None:
+        levels, is_comma, self.rise = stretch.levels(in_string, self.rise)
+        if (lowest := int(levels[is_comma].min(initial=self.comma_level))) < self.comma_level:
+            self.comma_level, self.n_commas = lowest, 0
+        if (lowest := int(levels[is_mark].min(initial=self.outer_level))) < self.outer_level:
+            self.outer_level, self.outer = lowest, ""
+        self.n_commas += int(np.count_nonzero(levels[is_comma] == self.comma_level))
+        outer = stretch.content[is_mark & (levels == self.outer_level)]
+        self.outer += outer[: 3 - len(self.outer)].tobytes().decode("latin-1")
+
+
 def _summaries(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
     for row, file in _opened(batches, uri):
-        stretch, readings = _Bytes(file, row["low"], row["high"]), []
-        is_mark, beyond = ~_IS_BLANK.take(stretch.content), len(stretch.content) + 1
-        for in_string in (False, True):
-            levels, is_comma, rise = stretch.levels(in_string)
-            comma_level, outer_level = (int(levels[among].min(initial=beyond)) for among in (is_comma, is_mark))
-            n_commas = int(np.count_nonzero(levels[is_comma] == comma_level))
-            outer = stretch.content[is_mark & (levels == outer_level)][:3].tobytes().decode("latin-1")
-            readings.append((rise, comma_level, n_commas, outer_level, outer))
-        summary = pa.RecordBatch.from_pylist([{**row, "n_quotes": stretch.n_quotes}])
-        yield summary.append_column("readings", pa.array([readings], pa.list_(_READING)))
-
-
-def _cuts(file: pa.NativeFile, row: dict) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The range's bytes and where its outer brackets and commas lie in the file; then the same further on."""
-    low, high, in_string, depth = row["low"], row["high"], row["in_string"], row["depth"]
-    while low < file.size():
-        stretch = _Bytes(file, low, high)
+        n_quotes, beyond = 0, row["high"] - row["low"] + 1
+        readings = [_Reading(0, beyond, 0, beyond, "") for _ in range(2)]
+        for stretch in _stretches(file, row["low"], row["high"]):
+            is_mark = ~_IS_BLANK.take(stretch.content)
+            for n_open_quotes, reading in enumerate(readings):
+                reading.extend(stretch, is_mark, (n_open_quotes + n_quotes) % 2 == 1)
+            n_quotes += stretch.n_quotes
+        summary = pa.RecordBatch.from_pylist([{**row, "n_quotes": n_quotes}])
+        yield summary.append_column("readings", pa.array([list(map(vars, readings))], pa.list_(_READING)))
+
+
+def _cuts(file: pa.NativeFile, row: dict) -> Iterator[tuple[_Bytes, np.ndarray]]:
+    """The range's stretches and where the outer brackets and commas lie in each; then the same further on."""
+    in_string, depth = row["in_string"], row["depth"]
+    further = _stretches(file, row["high"], file.size(), _LOOKAHEAD_BYTES)
+    for stretch in chain(_stretches(file, row["low"], row["high"]), further):
         levels, is_comma, depth = stretch.levels(in_string, depth)
         is_cut = is_comma & (levels == 1) | (levels == 0) & ~_IS_BLANK.take(stretch.content)
-        yield stretch.content, low + np.flatnonzero(is_cut)
+        yield stretch, np.flatnonzero(is_cut)
         in_string ^= stretch.n_quotes % 2 == 1
-        low, high = high, high + min(_LOOKAHEAD_BYTES + high - row["high"], RANGE_BYTES)
+
+
+def _runs(file: pa.NativeFile, row: dict) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The elements that begin in a range, as they come to an end: a copy of their bytes, and the cuts around each."""
+    unfinished = []
+    for stretch, cuts in _cuts(file, row):
+        if is_further := stretch.low >= row["high"]:
+            if not unfinished or unfinished[0][0] == ord("]"):
+                return
+            cuts = cuts[:1]
+        if len(cuts):
+            around = np.append(0, sum(map(len, unfinished)) + cuts) if unfinished else cuts
+            if len(around) > 1:
+                yield np.concatenate([*unfinished, stretch.content]), around
+            if is_further:
+                return
+            unfinished = [stretch.content[cuts[-1] :]]
+        elif unfinished:
+            unfinished.append(stretch.content)
 
 
 def _elements(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
     for row, file in _opened(batches, uri):
-        scan = _cuts(file, row)
-        content, cuts = next(scan)
-        chunks = [content]
-        if len(cuts) and content[cuts[-1] - row["low"]] != ord("]"):
-            for more, further in scan:
-                chunks.append(more)
-                if len(further):
-                    cuts = np.append(cuts, further[0])
-                    break
-        if len(cuts) < 2:
-            continue
-        content, cuts = np.concatenate(chunks), cuts - row["low"]
-        is_first = content[cuts[0]] == ord("[")
-        if is_first and content[cuts[1]] == ord("]") and _IS_BLANK.take(content[cuts[0] + 1 : cuts[1]]).all():
-            continue
-        # With blanks for their separators, the elements are one run of bytes that needs no copying.
-        content[cuts] = ord(" ")
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
-        elements = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).cast(pa.binary())
-        positions = row["n_commas"] + (not is_first) + np.arange(len(elements))
-        paths = pa.repeat(row["path"], len(elements))
-        yield pa.record_batch({"path": paths, "position": positions, "element": elements})
+        n_commas = row["n_commas"]
+        for content, cuts in _runs(file, row):
+            is_first = content[cuts[0]] == ord("[")
+            if is_first and content[cuts[1]] == ord("]") and _IS_BLANK[content[cuts[0] + 1 : cuts[1]]].all():
+                break
+            # With blanks for their separators, the elements are one run of bytes that needs no copying.
+            content[cuts] = ord(" ")
+            buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
+            elements = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).cast(pa.binary())
+            positions = n_commas + (not is_first) + np.arange(len(elements))
+            n_commas = int(positions[-1])
+            paths = pa.repeat(row["path"], len(elements))
+            yield pa.record_batch({"path": paths, "position": positions, "element": elements})
 
 
 def _members(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
     for row, file in _opened(batches, uri):
-        for cut in next(_cuts(file, row))[1].tolist():
+        own = takewhile(lambda found: found[0].low < row["high"], _cuts(file, row))
+        for cut in (stretch.low + at for stretch, cuts in own for at in cuts.tolist()):
             text = file.read_at(_LOOKAHEAD_BYTES, cut + 1)
             named = _MEMBER_NAME.match(text)
             name, skipped = (json.loads(named[1].decode(errors="replace")), named.end()) if named else (None, 0)
