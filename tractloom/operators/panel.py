Shuffle a small district's measures once, side by side

Symptom: multi_measure_panel shuffled 369 MB for 36 MB of input.
Evidence: Rows were split into five measures first and then shuffled twice as histograms (135 and 134 MB), which for small districts are no shorter than the values.
Fix: Small districts are shuffled once by district and year, in tasks sized by their count of values, and split there; large districts and inputs under 4 MB still use spread histograms.
Effect: at 1 GB of input CPU 841 -> 849 s, shuffle 3.64 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.36 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 256 -> 179 MB; at 6 GB of input CPU 3178 -> 2716 s, shuffle 24.96 -> 8.98 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 2.22 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 328 -> 185 MB; with hot keys, at 1 GB of input CPU 930 -> 859 s, shuffle 3.26 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.36 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 256 -> 179 MB.

@@ -12,13 +12,15 @@ from tractloom.functions.values import whole_dollars
 from tractloom.operators.prices import PriceIndex
 from tractloom.operators.quantiles import exact_median
 from tractloom.operators.skew import broadcast_if_small
-from tractloom.parallel import scanned_bytes
+from tractloom.parallel import scanned_bytes, small_tasks, task_count
 from tractloom.storage.scratch import materialize, materialize_and_measure
 
 ZONE_KEYS = ("nta_code", "nta_name")
 # With fewer bytes of observations, the jobs that size the zones cost more than they save.
 _FEW_BYTES = 4 << 20
 _MOST_GATHERED_TRACTS = 5000
+# A task that finishes whole groups holds their histogram in hash tables and a sort at once.
+_GATHERED_VALUES_PER_TASK = 150_000
 
 
 def zone_medians(
@@ -54,6 +56,46 @@ def zone_medians(
     return medians(gathered.repartition(*keys)).union(medians(spread))
 
 
+def measure_medians(
+    observations: DataFrame, members: DataFrame, key: str, measures: Sequence[str], n_years: int
+) -> DataFrame:
+    """``n_values`` and the exact ``median`` per zone, year and ``measure`` that has a value.
+
+    ``observations`` has one row per ``geoid`` and ``year``, with a column for each of the ``measures``.
+    ``members`` holds distinct, complete pairs of ``geoid`` and the zone's ``key``.
+
+    A small zone's rows are shuffled once, with their measures side by side, and are taken apart in the task
+    that finishes them. Only large zones are spread, as histograms.
+    """
+
+    def medians(rows: DataFrame) -> DataFrame:
+        # Unlike unpivot, stack keeps the partitioning of its rows.
+        cells = ", ".join(f"'{name}', `{name}`" for name in measures)
+        values = rows.selectExpr(key, "year", f"stack({len(measures)}, {cells}) AS (measure, amount)")
+        return exact_median(values.where("amount IS NOT NULL"), [key, "year", "measure"], "amount")
+
+    if scanned_bytes(observations) < _FEW_BYTES:
+        return medians(observations.join(members, "geoid"))
+    members, is_large = materialize(members), f"n_tracts > {_MOST_GATHERED_TRACTS}"
+    sizes, seen = materialize_and_measure(
+        members.groupBy(key).agg(F.expr("count(*) AS n_tracts")),
+        n_large=f"count_if({is_large})",
+        n_gathered=f"coalesce(sum(IF({is_large}, 0, n_tracts)), 0)",
+    )
+    n_values = seen["n_gathered"] * n_years * len(measures)
+    n_tasks = max(task_count(members.sparkSession), n_values // _GATHERED_VALUES_PER_TASK + 1)
+    if not seen["n_large"]:
+        return medians(observations.join(members, "geoid").repartition(n_tasks, key, "year"))
+
+    large = broadcast_if_small(sizes.where(is_large).selectExpr(key, "true AS is_large"), seen["n_large"])
+    matched = observations.join(members.join(large, key, "left").fillna({"is_large": False}), "geoid")
+    with small_tasks(matched):
+        # Sorted, so that each kind of zone skips the other's pages.
+        matched = materialize(matched.select(key, "year", *measures, "is_large").sortWithinPartitions("is_large"))
+    gathered = matched.where("NOT is_large").repartition(n_tasks, key, "year")
+    return medians(gathered).union(medians(matched.where("is_large")))
+
+
 def widen(
     rows: DataFrame,
     keys: Sequence[str],

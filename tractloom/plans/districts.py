@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tractloom.functions.values import number, positive_number
 from tractloom.operators.estimates import current_estimates
 from tractloom.operators.intervals import median_intervals
-from tractloom.operators.panel import zone_medians
+from tractloom.operators.panel import measure_medians, zone_medians
 from tractloom.operators.quantiles import Cut, exact_cuts, exact_median
 from tractloom.plans.inputs import load_index, read_current, read_estimates, read_members, read_rents
 from tractloom.scope import NATION, Scope
@@ -126,16 +126,10 @@ def multi_measure_panel(spark: SparkSession, data_dir: str, scope: Scope = NATIO
     """District medians of five measures in one pass; those in dollars are in base-year dollars."""
     measures = {name: positive_number(name) for name in (*DOLLAR_MEASURES, *OTHER_MEASURES)}
     index = load_index(spark, data_dir, scope.base_year)
-    values = (
-        current_estimates(read_estimates(spark, data_dir, scope), **measures)
-        .join(read_members(spark, data_dir), "geoid")
-        .unpivot(list(DISTRICT_YEAR), list(measures), "measure", "amount")
-        .where("amount IS NOT NULL")
-    )
+    current = current_estimates(read_estimates(spark, data_dir, scope), **measures)
+    medians = measure_medians(current, read_members(spark, data_dir), "district_code", list(measures), len(scope.years))
     median = F.when(F.col("measure").isin(*DOLLAR_MEASURES), index.real("median")).otherwise(F.col("median"))
-    return exact_median(values, [*DISTRICT_YEAR, "measure"], "amount").select(
-        *DISTRICT_YEAR, "measure", F.expr("n_values AS n_tracts"), median.alias("median_value")
-    )
+    return medians.select(*DISTRICT_YEAR, "measure", F.expr("n_values AS n_tracts"), median.alias("median_value"))
 
 
 def district_rent_burden(spark: SparkSession, data_dir: str) -> DataFrame:
