@@ -125,3 +125,33 @@ def test_alerts_open_and_close_whatever_the_order_of_arrival(deliver):
     second = [estimate(5, A, 2020, "105", 3), estimate(6, B, 2020, "N/A", 0), estimate(7, C, 2019, "0", 1), *first]
     expected = [(B, 2020, 2, None, 50.0, "supplied"), (C, 2019, 2, 70.0, None, "withdrawn")]
     assert_same_rows(send(second, "after the commit").read("alerts"), expected)
+
+
+def test_a_large_batch_of_versions_is_merged_at_once_and_a_small_one_is_upserted(deliver):
+    def versions(start, n_tracts, rent):
+        return [estimate(start + i, f"36005{i:06d}", 2020, rent, start) for i in range(n_tracts)]
+
+    send = partial(deliver, follow_revision_alerts, "survey_estimates")
+    send(versions(0, 40, "100"))
+    large = send(versions(100, 20, "200") * 2)
+    assert not large.has("ends.changes") and not large.has("alerts.changes")
+    assert large.read("alerts").count() == 20
+
+    small = send(versions(900, 1, "100") + versions(100, 2, "200"))
+    assert small.folders("ends") == large.folders("ends")
+    assert_same_rows(small.read("alerts").groupBy("n_versions", "alert").count(), [(2, "moved", 19)])
+
+    last = send(versions(200, 15, None), "before the commit")
+    expected = [(3, "withdrawn", 14), (2, "moved", 5)]
+    assert_same_rows(last.read("alerts").groupBy("n_versions", "alert").count(), expected)
+    assert last.read("ends").count() == 40
+
+
+def test_versions_without_a_year_are_not_merged_across_batches(deliver):
+    send = partial(deliver, follow_revision_alerts, "survey_estimates")
+    send([estimate(0, "36", 2020, "5")])
+    send([estimate(1, A, None, "100", 1), estimate(2, A, None, "200", 2)])
+    send([estimate(3, A, None, "100", 3), estimate(4, B, 2020, None, 1)])
+    store = send([estimate(5, B, 2020, "70", 2)] * 2)
+    expected = [(A, None, 2, 100.0, 200.0, "moved"), (B, 2020, 2, None, 70.0, "supplied")]
+    assert_same_rows(store.read("alerts"), expected)

Merge a large batch of revisions in one pass

Symptom: stream_revision_alerts read 2.48 million rows for an input of 120,939.
Evidence: Each batch was deduplicated up to four times, written as pending upserts, and at once read back several times to compact them; each compaction of the ends table read 266,000 rows in 12 stages.
Fix: A batch large enough to force a compaction is grouped with the stored ends and written once, and the alerts come from one scan of the result. Smaller batches are still upserted, and find their stored rows by the batch's own keys.
Effect: at 1 GB of input CPU 1519 -> 1116 s, shuffle 3.91 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 3.56 -> 2.37 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 330 -> 331 MB; at 6 GB of input CPU 5854 -> 3206 s, shuffle 23.90 -> 17.45 GB, spill 4.67 -> 4.93 GB, read 20.94 -> 14.05 GB, longest task 37 -> 28 s, peak JVM execution memory of a task 1275 -> 906 MB; with hot keys, at 1 GB of input CPU 1693 -> 964 s, shuffle 3.88 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 2.36 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 352 -> 324 MB.

@@ -144,6 +144,14 @@ class Store:
             if self._listed(name + _CHANGES):
                 self.replace(name, self.read(name), self._tables[name]["by"], key=self._tables[name]["key"])
 
+    def would_compact(self, name: str, n_rows: int) -> bool:
+        """Whether upserting so many rows, each with a key of its own, would write the whole table anew."""
+        return 2 * (self._size(name + _CHANGES) + 2 * n_rows) > self._size(name)
+
+    def n_written(self, name: str) -> int:
+        """How many rows a table's folders hold, without pending upserts. No data is read."""
+        return self._size(name)
+
     def _sizes(self, name: str) -> dict[str, int]:
         return self._tables.get(name, {}).get("sizes", {})
 

@@ -67,22 +67,49 @@ def follow_revision_alerts(spark: SparkSession, inbox: Inbox, root: str) -> Stre
 
 
 def _merge_ends(store: Store, versions: DataFrame, years: list[int]) -> None:
-    version = "struct(fetched_at, estimate_id, IF(rent > 0, rent, NULL) AS rent)"
-    new = first_deliveries(store, versions, "estimate_id").selectExpr(
-        *_TRACT_YEAR, "1L AS n_versions", f"{version} AS oldest", f"{version} AS newest"
+    n_seen = store.n_written("seen_ids")
+    new = _as_ends(first_deliveries(store, versions, "estimate_id"))
+    n_new = store.n_written("seen_ids") - n_seen
+    # A version without a year matches no stored row, whereas grouping would merge them.
+    if store.would_compact("ends", n_new) and versions.where("year IS NULL").isEmpty():
+        _rewrite_ends(store, new)
+    else:
+        _upsert_ends(store, stored_rows(store, "ends", _as_ends(versions), _TRACT_YEAR, years), new)
+
+
+def _rewrite_ends(store: Store, new: DataFrame) -> None:
+    """Merge in one pass a batch so large that upserting it would rewrite the table anyway."""
+    store.replace("ends", _combined(store.read("ends", like=new), new), by="year", key=_TRACT_YEAR)
+    alerts = _alerts(store.read("ends").where("year IS NOT NULL"))
+    yearless = store.read("alerts", like=alerts).where("year IS NULL")
+    # Stored first, since sorting reads its input twice.
+    store.replace("alerts", materialize(alerts.union(yearless)), key=_TRACT_YEAR)
+
+
+def _upsert_ends(store: Store, stored: DataFrame, new: DataFrame) -> None:
+    ends = materialize(_combined(stored, new))
+    side_by_side(
+        store.spark,
+        lambda: store.upsert("ends", ends.select(*_TRACT_YEAR), ends, by="year"),
+        lambda: store.upsert("alerts", ends.where("n_versions > 1").select(*_TRACT_YEAR), _alerts(ends)),
     )
-    ends = materialize(
-        stored_rows(store, "ends", new, _TRACT_YEAR, years)
-        .union(new)
+
+
+def _as_ends(versions: DataFrame) -> DataFrame:
+    version = "struct(fetched_at, estimate_id, IF(rent > 0, rent, NULL) AS rent)"
+    return versions.selectExpr(*_TRACT_YEAR, "1L AS n_versions", f"{version} AS oldest", f"{version} AS newest")
+
+
+def _combined(stored: DataFrame, new: DataFrame) -> DataFrame:
+    return (
+        stored.union(new)
         .groupBy(*_TRACT_YEAR)
         .agg(F.sum("n_versions").alias("n_versions"), F.min("oldest").alias("oldest"), F.max("newest").alias("newest"))
     )
+
+
+def _alerts(ends: DataFrame) -> DataFrame:
     revised = ends.where("n_versions > 1").selectExpr(
         *_TRACT_YEAR, "n_versions", "oldest.rent AS first_rent", "newest.rent AS last_rent"
     )
-    alerts = revised.withColumn("alert", F.expr(_ALERT)).where("alert IS NOT NULL")
-    side_by_side(
-        store.spark,
-        lambda: store.upsert("ends", ends.select(*_TRACT_YEAR), ends, by="year"),
-        lambda: store.upsert("alerts", revised.select(*_TRACT_YEAR), alerts),
-    )
+    return revised.withColumn("alert", F.expr(_ALERT)).where("alert IS NOT NULL")
